@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import EXACT
-from tallyhouse.functions.text import ColumnOrName, capture, column, or_empty, strip
+from tallyhouse.functions.numbers import EXACT, MONEY
+from tallyhouse.functions.text import ColumnOrName, capture, column, let, or_empty, strip
 
 MONTH_WORDS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 # Day 0 of spreadsheet dates, and the range in which a number is taken for one (1954 to 2119).
@@ -69,6 +69,49 @@ def named_cells(names: ColumnOrName, cells: ColumnOrName, skip: Column | int = 0
     return F.array_compact(F.transform(cells, entry))
 
 
+def numbered_repeats(names: Column) -> Column:
+    """Column names made distinct: a second 'Amount' becomes 'Amount (2)'."""
+
+    def numbered(all_names: Column, name: Column, index: Column) -> Column:
+        seen = F.size(F.filter(all_names, lambda other, at: (at <= index) & (other == name)))
+        return F.when(seen > 1, F.format_string("%s (%d)", name, seen)).otherwise(name)
+
+    return let(names, lambda known: F.transform(known, lambda name, at: numbered(known, name, at)))
+
+
+def as_map(entries: ColumnOrName) -> Column:
+    """`named_cells` as a map. Of cells under the same name the last counts."""
+
+    def build(known: Column) -> Column:
+        backwards = F.reverse(known)["name"]
+        last_ones = F.filter(
+            known, lambda entry, at: F.array_position(backwards, entry["name"]) == F.size(known) - at
+        )
+        is_distinct = F.size(F.array_distinct(known["name"])) == F.size(known)
+        return F.map_from_entries(F.when(is_distinct, known).otherwise(last_ones))
+
+    return let(entries, build)
+
+
+def problem(
+    found: Column,
+    name: str,
+    computed: ColumnOrName | None = None,
+    printed: ColumnOrName | None = None,
+    **about: Column,
+) -> Column:
+    """A disagreement between what was read and what a report prints, or null if not `found`."""
+    figures = {"computed": computed, "printed": printed}
+    return F.when(
+        found,
+        F.struct(
+            F.lit(name).alias("problem"),
+            *(value.cast("string").alias(label) for label, value in about.items()),
+            *(F.lit(column(value)).try_cast(MONEY).alias(side) for side, value in figures.items()),
+        ),
+    )
+
+
 def cell_number(cell: ColumnOrName, as_type: str = EXACT) -> Column:
     """An amount as people type it: '$1,822.35', '(12.00)' for a negative, '37%' for 0.37."""
     bare = F.regexp_replace(cell, r"[,$\s]", "")

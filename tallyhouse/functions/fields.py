@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import EXACT, MONEY, RATE
+from tallyhouse.functions.text import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -147,9 +148,10 @@ def json_value(value: Column) -> Column:
     return F.to_json(value.cast("variant"))
 
 
-def to_payload(*columns: Column | str) -> Column:
+def to_payload(*columns: ColumnOrName, **named: ColumnOrName) -> Column:
     """Typed columns as a JSON object that `read_payload` reads back unchanged."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    members = (column(value).alias(name) for name, value in named.items())
+    return F.to_json(F.struct(*columns, *members), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
 def _add(

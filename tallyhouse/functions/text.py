@@ -1,5 +1,7 @@
 """Text and flag helpers with one meaning of blank, absent and unknown."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating `value` once even if a lambda mentions it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def holds(test: ColumnOrName) -> Column:
     """A flag that is never null: a test on an unknown value doesn't hold."""
     return F.coalesce(test, F.lit(False))

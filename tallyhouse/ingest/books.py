@@ -1,0 +1,194 @@
+"""Landing the bookkeeper's files: the archive of the old books, and the month-end workbooks."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.checks.old_books import (
+    BOOK_YEAR,
+    book_years,
+    ledger_differences,
+    with_fiscal_years,
+    year_coverage,
+)
+from tallyhouse.extract import close_workbooks, legacy_exports
+from tallyhouse.functions.cells import as_map
+from tallyhouse.functions.fields import to_payload
+from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.text import holds
+from tallyhouse.ingest.files import FileLoad, as_records, manifest
+from tallyhouse.ingest.pulls import log_runs
+from tallyhouse.operators.joins import stack, tagged
+from tallyhouse.results import JobResult
+from tallyhouse.session import materialize
+from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.files import MEBIBYTE, SHEET_FOLDERS, has_extension, is_larger_than, under
+from tallyhouse.sources.tables import SlicedTable
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.workbook import decode_workbooks
+
+log = logging.getLogger(__name__)
+
+MAX_EXPORT_BYTES = 50 * MEBIBYTE
+WORKBOOK_TABLES = ("sheet_rows", "deferral_lines", "deferral_checks", "discount_schedule")
+_NAMED = ("report", "basis", "period_start", "period_end", "as_of_date")
+
+
+def land_legacy_exports(warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS) -> JobResult:
+    """Land each new export in its report's table, and check the years that this affects."""
+    skip = (
+        F.when(~has_extension("csv", "iif"), "archive")
+        .when(F.isnull("report"), "bad_name")
+        .when(is_larger_than(MAX_EXPORT_BYTES), "too_large")
+        .when(F.isnotnull("ok"), "already_loaded")
+    )
+    files = legacy_exports.catalog_exports(files)
+    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings, MAX_EXPORT_BYTES)
+
+    # A year is checked as a whole, so its earlier files are read again along with the new ones.
+    years = _years_to_check(warehouse, load)
+    earlier = with_fiscal_years(load.plan.where(F.col("skipped") == "already_loaded"))
+    wanted = stack([load.attempted, earlier.join(years, BOOK_YEAR, "left_semi")]).select("file_id")
+    wanted = materialize(wanted, "wanted")
+    read = files.where(~is_larger_than(MAX_EXPORT_BYTES)).join(wanted, "file_id", "left_semi")
+    reports = legacy_exports.with_section_paths(legacy_exports.report_rows(read))
+    rows = materialize(stack([reports, legacy_exports.list_rows(read)]), "export-rows")
+
+    fields = ("file_id", *_NAMED, "kind", "label", "section_path", "list_name")
+    payload = to_payload(*fields, row="row_no", cells=as_map("cells"))
+    new_rows = load.about(rows, *_NAMED, "target_table")
+    row_key = F.concat_ws(":", "file_id", "row_no")
+    load.land(as_records(new_rows, F.col("target_table"), row_key, F.col("row_no"), payload))
+
+    counts = new_rows.groupBy("file_id").agg(
+        F.count("*").alias("rows_landed"), F.bool_or("truncated").alias("truncated")
+    )
+    outcomes = load.plan.join(counts, "file_id", "left").withColumns(
+        {
+            "outcome": F.coalesce("skipped", F.lit("loaded")),
+            "rows_landed": or_zero("rows_landed"),
+            "truncated": holds("truncated"),
+        }
+    )
+    outcomes = materialize(outcomes, "outcomes")
+    checked = materialize(book_years(load.plan, rows).join(years, BOOK_YEAR, "left_semi"), "years")
+    results = record_year_checks(warehouse, checked, rows, settings)
+
+    # A file without rows may just not have been downloaded, so it is left to be tried again.
+    filled = outcomes.where(F.col("rows_landed") > 0)
+    entry = to_payload("file_id", "folder", *_NAMED, "truncated", file="file_name")
+    load.land(as_records(filled, "legacy_files", F.col("file_key"), F.lit(0), entry))
+    load.record(filled, ~F.col("truncated"), "rows_landed")
+
+    cut_off = outcomes.where("truncated").select("folder", "file_name")
+    problems = tagged("problem", truncated=cut_off, incomplete=results.where(~F.col("is_ok")))
+    shown = ("file_id", "outcome", *_NAMED, "target_table", "rows_landed", "truncated")
+    return JobResult("legacy exports", outcomes.select(*shown), problems)
+
+
+def year_checks(warehouse: Warehouse) -> SlicedTable:
+    """The latest result for each set of old books and year."""
+    return SlicedTable(warehouse.spark, f"{warehouse.root}/checks/year_coverage", BOOK_YEAR)
+
+
+def record_year_checks(
+    warehouse: Warehouse, years: DataFrame, rows: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check these `book_years`, store the results, passed or not, and return all that are stored."""
+    table = year_checks(warehouse)
+    results = year_coverage(years, ledger_differences(years, rows), settings)
+    table.replace_slices(results, slices=years)
+    return table.read()
+
+
+def _years_to_check(warehouse: Warehouse, load: FileLoad) -> DataFrame:
+    """The years that a new file touches, and those that failed last time."""
+    years, stored = [with_fiscal_years(load.attempted)], year_checks(warehouse)
+    if stored.exists():
+        years.append(stored.read().where(~F.col("is_ok")))
+    return stack(frame.select(*BOOK_YEAR) for frame in years).distinct()
+
+
+def land_close_workbooks(warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS) -> JobResult:
+    """Land each new version of a workbook: its raw rows, deferrals, total checks and schedule.
+
+    The workbooks are the bookkeeper's record, so totals that don't tie land too, with a warning.
+    """
+    skip = F.when(F.isnotnull("ok"), "unchanged")
+    load = FileLoad(warehouse, files.where(under(SHEET_FOLDERS)), manifest(warehouse), skip, settings)
+    load.create_tables(*WORKBOOK_TABLES)
+    decoded = materialize(decode_workbooks(load.pending), "sheet-rows")
+    load.land(_workbook_records(load, decoded.where(F.isnotnull("row_no"))))
+
+    entity, opened = F.col("entity"), F.isnotnull("opened")
+    is_off = (entity == "deferral_checks") & (F.get_json_object("payload", "$.ok") == "false")
+    counts = {name: F.count_if(entity == name) for name in WORKBOOK_TABLES}
+    counts["totals_not_tied"] = F.count_if(is_off)
+    landed = load.landed().groupBy("_batch").agg(*(count.alias(name) for name, count in counts.items()))
+    readable = decoded.where(F.isnull("row_no")).select("file_id", F.lit(True).alias("opened"))
+    outcome = F.coalesce("skipped", F.when(opened, "loaded").otherwise("unreadable"))
+    outcomes = materialize(
+        load.plan.join(landed, "_batch", "left")
+        .join(readable, "file_id", "left")
+        .withColumns({"outcome": outcome, **{name: or_zero(name) for name in counts}}),
+        "outcomes",
+    )
+    # An unreadable version isn't recorded, so it is reported on every run until it is replaced.
+    load.record(outcomes.where(opened), F.lit(True), *counts)
+    _log_workbook_run(load, outcomes, settings)
+
+    rows = outcomes.withColumnRenamed("discount_schedule", "schedule_months").select(
+        "file_id", "file_key", "outcome", "sheet_rows", "deferral_lines", "schedule_months", "totals_not_tied"
+    )
+    if not_tied := rows.where(F.col("totals_not_tied") > 0).count():
+        log.warning("%d workbook(s) landed with totals that don't tie", not_tied)
+    return JobResult("close workbooks", rows, rows.where(F.col("outcome") == "unreadable"))
+
+
+def _workbook_records(load: FileLoad, sheet_rows: DataFrame) -> DataFrame:
+    def records(entity: str, rows: DataFrame, *fields: str, **renamed: Column | str) -> DataFrame:
+        version, place = F.col("file_version").cast("string"), F.concat_ws(":", "tab_index", "row_no")
+        payload = to_payload("file_id", *fields, version=version, row="row_no", **renamed)
+        row_key = F.concat_ws(":", "_batch", place)
+        return as_records(load.about(rows, "file_version"), entity, row_key, place, payload)
+
+    tab_rows = close_workbooks.month_tab_rows(sheet_rows)
+    on_tab = ("tab", "tab_month", "section")
+    lines = records(
+        "deferral_lines",
+        close_workbooks.deferral_lines(tab_rows),
+        *on_tab,
+        "original_month",
+        "original_month_text",
+        "estimate",
+        "amount_to_defer",
+        "invoice_month",
+        revised="is_revised",
+        customer="customer_name",
+        project="project_name",
+        total="job_amount",
+        percent="share_deferred",
+        notes=F.parse_json("notes"),
+    )
+    totals = records(
+        "deferral_checks",
+        close_workbooks.typed_totals(tab_rows),
+        *on_tab,
+        "kind",
+        "sheet_total",
+        "lines_total",
+        "difference",
+        lines="line_count",
+        ok="ties",
+    )
+    schedule = close_workbooks.discount_schedule(sheet_rows)
+    months = records("discount_schedule", schedule, "month", *close_workbooks.SCHEDULE_HEADERS, "note")
+    return stack([records("sheet_rows", sheet_rows, "tab", "tab_index", "cells"), lines, totals, months])
+
+
+def _log_workbook_run(load: FileLoad, outcomes: DataFrame, settings: Settings) -> None:
+    """Workbooks change once a month; the run log shows that they are still being watched."""
+    totals = outcomes.agg(*(or_zero(F.sum(name)).alias(name) for name in WORKBOOK_TABLES))
+    run = {"source_name": F.lit("vendor"), "run_id": F.lit(load.run_id), "ran_at": F.lit(settings.now)}
+    log_runs(load.warehouse, totals.unpivot([], None, "entity", "rows_loaded").withColumns(run))

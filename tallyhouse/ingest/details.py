@@ -1,0 +1,155 @@
+"""Sources whose lists are thin, so that each record's detail is fetched on its own."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.fields import field_of, json_object, json_value
+from tallyhouse.functions.text import holds, strip
+from tallyhouse.ingest.changes import identified
+from tallyhouse.ingest.pulls import PullLoad
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.results import JobResult
+from tallyhouse.session import materialize
+from tallyhouse.sources.api_pages import (
+    first_list,
+    is_answered,
+    is_object,
+    last_answers,
+    page_records,
+    with_bodies,
+)
+from tallyhouse.sources.warehouse import Warehouse
+
+_ASKED = ["_run_id", "_source_id"]
+# The pulls of the newer project API, and the landing entity that each one feeds.
+PROJECT_FEEDS = {
+    "v2_projects": "v2_projects",
+    "proposal": "v2_project_proposals",
+    "proposal_info": "v2_project_proposals",
+    "v2_purchase_orders": "v2_purchase_orders",
+    "purchase_order_detail": "v2_purchase_orders",
+}
+REFUSED_STATUSES = (403, 404)
+
+
+def land_billing(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
+    """Land the whole customer and subscription lists, and the details of changed customers.
+
+    Details are slow to fetch, so they have a cursor of their own that may trail the list's.
+    """
+    entities = ("customers", "subscriptions", "customer_detail")
+    pages = pages.where(F.col("entity").isin(*entities))
+    load = PullLoad(warehouse, "billing", pages, full_refresh=full_refresh)
+    customers, subscriptions = (
+        identified(load.pages(f"{kind}s"), F.lit(f"$.{kind}s"), f"{kind}_id", "last_modified_time")
+        for kind in ("customer", "subscription")
+    )
+    due = materialize(customers.where(_is_due()).select(*_ASKED, "_modified_at"), "due")
+    asked = load.pages("customer_detail").withColumnRenamed("request_key", "_source_id")
+    details = (
+        with_bodies(lookup(asked.where(is_answered()), due.select(*_ASKED).distinct(), _ASKED, "left_semi"))
+        .where(is_object("body", "$.customer"))
+        .withColumns(
+            {
+                "entity": F.lit("customers"),
+                "_source_id": field_of("text", "body", "customer.customer_id"),
+                "_modified_at": field_of("time", "body", "customer.last_modified_time"),
+                "_position": F.col("page_no").cast("string"),
+                "payload": F.get_json_object("response_body", "$.customer"),
+            }
+        )
+    )
+    load.land(stack([customers, subscriptions, details]))
+    # Any answer settles a customer, even the refusal that one deleted at the source gets.
+    unanswered = lookup(due, asked.select(*_ASKED).distinct(), _ASKED, "left_anti")
+    return load.finish(unanswered.withColumn("feed", F.lit("customer_detail")))
+
+
+def land_project_costs(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
+    """Land changed projects with their proposals, and changed purchase orders with their lines."""
+    entity = F.col("entity")
+    feed = F.coalesce(*(F.when(entity == pulled, fed) for pulled, fed in PROJECT_FEEDS.items()))
+    pages = pages.where(entity.isin(*PROJECT_FEEDS))
+    load = PullLoad(warehouse, "projects", pages, feed=feed, full_refresh=full_refresh)
+
+    def details(name: str, *columns: str) -> DataFrame:
+        answers = last_answers(load.pages(name).where(is_answered()))
+        return answers.select(*_ASKED, strip("response_body").alias(name), *columns)
+
+    path = F.when(entity == "v2_projects", "$.projects").otherwise("$.purchaseOrders")
+    listed = identified(load.pages("v2_projects", "v2_purchase_orders"), path, "id", "modifiedDate")
+    modified = field_of("json", "_item", "modifiedDate")
+    changed = materialize(listed.where(_is_due()).withColumn("modified", modified).drop("_item"), "changed")
+    projects, orders = (changed.where(entity == name) for name in ("v2_projects", "v2_purchase_orders"))
+
+    proposals = lookup(projects.drop("_batch", "_loaded_at"), details("proposal", "_batch", "_loaded_at"), _ASKED, "inner")
+    proposal = json_object(
+        project_id=json_value(F.col("_source_id")),
+        project_modified_date=F.col("modified"),
+        proposal=F.col("proposal"),
+        proposal_info=F.col("proposal_info"),
+    )
+    load.land(
+        lookup(proposals, details("proposal_info"), _ASKED).withColumns(
+            {"entity": F.lit("v2_project_proposals"), "payload": proposal}
+        )
+    )
+    whole_orders = lookup(orders, details("purchase_order_detail"), _ASKED, "inner").withColumns(
+        {
+            "payload": F.col("purchase_order_detail"),
+            "_modified_at": field_of("time", "try_parse_json(purchase_order_detail)", "modifiedDate"),
+        }
+    )
+    load.land(stack([projects, whole_orders]))
+
+    asked = last_answers(load.pages("proposal", "purchase_order_detail")).select(*_ASKED)
+    return load.finish(lookup(changed.dropna(subset=["_source_id"]), asked, _ASKED, "left_anti"))
+
+
+def land_device_customers(warehouse: Warehouse, pages: DataFrame) -> JobResult:
+    """Land the device vendor's customer book from its id lists and per-customer answers.
+
+    The vendor refuses to describe a terminated account, so a stub records the termination. A run
+    in which most ids are refused has lost its access, and fails rather than landing a remnant.
+    """
+    pages = pages.where(F.col("entity").isin("device_ids", "device_detail"))
+    load = PullLoad(warehouse, "vendor", pages, feed=F.lit("device_customers"))
+    path = first_list("$", "$.data", "$.items", "$.results", "$.customers")
+    ids = (
+        page_records(with_bodies(load.pages("device_ids")), path)
+        .groupBy("_batch", "_loaded_at", "_run_id", field_of("text", "_item", "customerId").alias("_source_id"))
+        .agg(F.max(field_of("json", "_item", "customerId")).alias("listed_id"))
+        .where(F.col("_source_id") != "0")
+    )
+    answers = last_answers(load.pages("device_detail")).select(*_ASKED, "http_status", "response_body")
+    customers = with_bodies(ids.join(answers, _ASKED, "left")).withColumns(
+        {
+            "entity": F.lit("device_customers"),
+            "payload": _device_payload(),
+            "_position": F.concat_ws(":", F.when(is_answered(), "detail").otherwise("stub"), "_source_id"),
+        }
+    )
+    customers = materialize(customers.drop("body", "response_body"), "device-customers")
+    refused = (
+        customers.groupBy("_batch")
+        .agg(F.count_if(F.col("http_status").isin(*REFUSED_STATUSES)).alias("refused"), F.count("*").alias("ids"))
+        .where(F.col("refused") * 2 > F.col("ids"))
+    )
+    load.land(lookup(customers.dropna(subset=["payload"]), refused, "_batch", "left_anti"))
+    return load.finish(refused=refused)
+
+
+def _is_due() -> Column:
+    """Changed at or after the cursor. A record whose time is unreadable may have changed too."""
+    return ~holds(F.col("_modified_at") < F.col("cursor"))
+
+
+def _device_payload() -> Column:
+    body, listed_id = strip("response_body"), F.col("listed_id")
+    has_id = F.try_variant_get("body", "$.customerId", "variant").isNotNull()
+    separator = F.when(body.rlike(r"^\{\s*\}"), "").otherwise(",")
+    with_id = F.concat(F.lit('{"customerId":'), listed_id, separator, F.substr(body, F.lit(2)))
+    is_terminated = (F.col("http_status") == 400) & field_of("text", "body", "message").rlike("(?i)terminated")
+    return F.when(is_answered() & is_object("body"), F.when(has_id, body).otherwise(with_id)).when(
+        is_terminated, json_object(customerId=listed_id, isTerminated=F.lit("true"))
+    )

@@ -34,6 +34,10 @@ class Model:
         frame = self.function(*frames, settings) if wants_settings else self.function(*frames)
         return frame.selectExpr(*_top_level(self.descriptions)) if self.columns else frame
 
+    def describe(self, *names: str) -> dict[str, str]:
+        """Descriptions of some columns, for a model that passes them on unchanged."""
+        return {name: self.descriptions[name] for name in names}
+
     @property
     def descriptions(self) -> dict[str, str]:
         return {**self.columns, **self.details}
@@ -42,10 +46,15 @@ class Model:
     def headline(self) -> list[str]:
         return _top_level(self.columns)
 
+    @property
+    def upstream(self) -> set["Model | str"]:
+        """Every model and raw table that this one is built from, directly or not."""
+        models = (source for source in self.inputs if isinstance(source, Model))
+        return set(self.inputs).union(*(source.upstream for source in models))
+
     @property
     def raw_tables(self) -> set[str]:
-        """The raw tables that this model is ultimately built from."""
-        return set().union(*({i} if isinstance(i, str) else i.raw_tables for i in self.inputs))
+        return {source for source in self.upstream if isinstance(source, str)}
 
 
 def model(
@@ -82,6 +91,10 @@ class Tables:
     def build(self, wanted: Model) -> DataFrame:
         return wanted(*(self.read(source) for source in wanted.inputs), settings=self.settings)
 
+    def headline(self, wanted: Model) -> DataFrame:
+        """A model without its supporting columns, which then aren't computed."""
+        return self.build(wanted).select(*wanted.headline)
+
     def read(self, source: Model | str) -> DataFrame:
         """A raw table or model, shared by all who read it."""
         with self._locks.setdefault(source, Lock()):

@@ -1,11 +1,18 @@
 """Reading many documents top to bottom at once, with windows instead of loops."""
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, column
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """`withColumns` for costly expressions, which Catalyst would copy into any filter on them."""
+    values = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.explode(values).alias("_once")).select("*", "_once.*").drop("_once")
+
+
 class Reading:
     """Window expressions over the rows of each document, in reading order.
 

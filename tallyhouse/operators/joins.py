@@ -36,6 +36,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def tagged(name: str, **frames: DataFrame) -> DataFrame:
+    """`stack`, with each frame's keyword in the column `name`."""
+    return stack(frame.select(F.lit(tag).alias(name), "*") for tag, frame in frames.items())
+
+
 def key_rows(rows: DataFrame, keys: Iterable[tuple[str, Column]], *carry: str) -> DataFrame:
     """One row per non-null (kind, key) of each row; `rule` is the key's place in `keys`."""
     entries = (F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys)

@@ -33,7 +33,7 @@ def fill_gaps(
 ) -> DataFrame:
     """Add the missing periods from a series' first through `last`, with measures of 0."""
     series = series.where(F.col(period) <= last)
-    following = F.lead(period).over(Window.orderBy(period))
+    following = F.lead(period).over(through_time(period))
     spread = series.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(last))).select(
         "*", each_period(period, "_until", step).alias("_period")
     )
@@ -47,6 +47,13 @@ def fill_gaps(
     return spread.select(F.col("_period").alias(period), *measures)
 
 
+def through_time(*period: str, whole: bool = False) -> WindowSpec:
+    """All periods in order. One task sees them all, so never use it on unaggregated rows."""
+    window = Window.orderBy(*period)
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return window.rowsBetween(*everything) if whole else window
+
+
 def to_date_in(unit: str, period: str) -> WindowSpec:
     """From the start of a period's 'month' or 'year' through the period itself."""
     return Window.partitionBy(F.trunc(period, unit)).orderBy(period)

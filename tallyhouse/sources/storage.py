@@ -15,6 +15,12 @@ def is_file(location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def qualified(location: str) -> str:
+    """The location as Spark reports it, absolute and with its scheme."""
+    file_system, path = _resolve(location)
+    return file_system.makeQualified(path).toString()
+
+
 def glob(pattern: str) -> list[str]:
     file_system, path = _resolve(pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())

@@ -32,6 +32,8 @@ from tallyhouse.operators.versions import (
 from tallyhouse.staging.records import LOADED_AT, entity_rows, record_id
 
 SALES_REPORT = "sales-by-customer-detail"
+# That report's landing tables: the one that earlier loads filled, and the one named after it.
+SALES_TABLES = ("legacy_sales_lines", "qbd_sales_by_customer_detail")
 
 
 def _printed_number(cell: Column, as_type: str, ignore: str = ",") -> Column:
@@ -95,7 +97,7 @@ def legacy_sales_lines(landed: DataFrame) -> DataFrame:
     by_id = greatest_per_key(exports, ["file_id"], BY_LOAD).select(
         "file_id", "folder", "source_file", "period_start", "period_end"
     )
-    lines = read_payload(entity_rows(landed, "legacy_sales_lines"), _SALES_LINE).where(
+    lines = read_payload(landed.where(F.col("entity").isin(*SALES_TABLES)), _SALES_LINE).where(
         (F.col("_kind") == "data") & F.col("line_date").isNotNull()
     )
     return narrowest_export(lookup(lines, by_id, "file_id", "inner"), exports, "folder", "line_date")

@@ -7,6 +7,16 @@ from tallyhouse.functions.text import capture, holds
 from tallyhouse.models import model
 
 SESSION_KEY = ("user_pseudo_id", "session_id")
+# The measures of a session, and how each is merged from those of its events.
+SESSION_MEASURES = {
+    "session_date": F.min,
+    "started_at": F.min,
+    "ended_at": F.max,
+    "page_views": F.sum,
+    "event_count": F.sum,
+    "is_engaged": F.bool_or,
+    "is_ad_click": F.bool_or,
+}
 
 
 def final_shards(events: DataFrame) -> DataFrame:
@@ -35,15 +45,7 @@ def session_events(events: DataFrame) -> DataFrame:
 
 def session_totals() -> list[Column]:
     """Aggregates that merge events, or parts of a session, in any order and grouping."""
-    return [
-        F.min("session_date").alias("session_date"),
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("page_views").alias("page_views"),
-        F.sum("event_count").alias("event_count"),
-        F.bool_or("is_engaged").alias("is_engaged"),
-        F.bool_or("is_ad_click").alias("is_ad_click"),
-    ]
+    return [merge(name).alias(name) for name, merge in SESSION_MEASURES.items()]
 
 
 @model(
