@@ -7,7 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import EXACT, MONEY
-from tallyhouse.functions.text import ColumnOrName, capture, column, let, or_empty, strip
+from tallyhouse.functions.text import (
+    ASCII_WHITE_SPACE,
+    ColumnOrName,
+    capture,
+    column,
+    let,
+    or_empty,
+    strip,
+)
 
 MONTH_WORDS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 # Day 0 of spreadsheet dates, and the range in which a number is taken for one (1954 to 2119).
@@ -18,7 +26,7 @@ _MONTH = rf"(?<![a-z])({MONTH_WORDS})[a-z]*"
 _YEAR = r"((?!0000)\d{4})(?!\d)"
 _MONTH_IN_CELL = rf"{_MONTH}(?:\.?\s*{_YEAR})?"
 _MONTH_IN_TAB = rf"{_MONTH}\d*\s+{_YEAR}"
-_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+_DECIMAL = r"^(?:--)?([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,2})?)\z"
 
 
 def trimmed(cells: ColumnOrName) -> Column:
@@ -114,11 +122,10 @@ def problem(
 
 def cell_number(cell: ColumnOrName, as_type: str = EXACT) -> Column:
     """An amount as people type it: '$1,822.35', '(12.00)' for a negative, '37%' for 0.37."""
-    bare = F.regexp_replace(cell, r"[,$\s]", "")
-    inside = F.regexp_replace(bare, r"^\((.*)\)\z", "$1")
-    digits = F.regexp_substr(F.regexp_replace(inside, r"%\z", "E-2"), F.lit(_DECIMAL))
-    number = digits.try_cast(as_type)
-    return F.when(bare.startswith("("), -number).otherwise(number)
+    bare = F.translate(cell, f",${ASCII_WHITE_SPACE}", "")
+    signed = F.regexp_replace(bare, r"^\((.*)\)\z", "-$1")
+    scaled = F.regexp_replace(signed, r"%\z", "E-2")
+    return capture(scaled, _DECIMAL).try_cast(as_type)
 
 
 def serial_date(number: ColumnOrName) -> Column:

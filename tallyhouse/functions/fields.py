@@ -105,7 +105,7 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
     # Going through a generator keeps it at one parse per row: Catalyst would otherwise copy
     # from_json into every filter and join condition that mentions one of the fields.
     frame = frame.select("*", F.inline(F.array(parsed)).alias(*slots.values()))
-    return _add(frame, fields, lambda path: (slots[path[0]], path[1:])).drop(*slots.values())
+    return _add(frame, fields, lambda path: (slots[path[0]], path[1:]), *slots.values())
 
 
 def read_items(frame: DataFrame, list_column: str, fields: Fields) -> DataFrame:
@@ -155,7 +155,10 @@ def to_payload(*columns: ColumnOrName, **named: ColumnOrName) -> Column:
 
 
 def _add(
-    frame: DataFrame, fields: Fields, locate: Callable[[list[str]], tuple[str, list[str]]]
+    frame: DataFrame,
+    fields: Fields,
+    locate: Callable[[list[str]], tuple[str, list[str]]],
+    *consumed: str,
 ) -> DataFrame:
     def read(field: Field) -> str:
         *preferred, last = (locate(path) for path in field.alternatives)
@@ -166,10 +169,9 @@ def _add(
         return f"{sql} AS `{field.name}`"
 
     stored = [field for field in fields if isinstance(field, Field)]
-    frame = frame.selectExpr("*", *map(read, stored))
+    kept = f"* EXCEPT ({', '.join(consumed)})" if consumed else "*"
+    frame = frame.selectExpr(kept, *map(read, stored))
     if refined := {field.name: field.then(F.col(field.name)) for field in stored if field.then}:
         frame = frame.withColumns(refined)
-    for field in fields:
-        if isinstance(field, Derived):
-            frame = frame.withColumn(field.name, field.compute())
-    return frame
+    derived = [field.compute().alias(field.name) for field in fields if isinstance(field, Derived)]
+    return frame.select("*", *derived) if derived else frame

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import field_of, json_object, json_value
+from tallyhouse.functions.fields import field_of, json_object, json_text, read_variant
 from tallyhouse.functions.text import holds, strip
 from tallyhouse.ingest.changes import identified
 from tallyhouse.ingest.pulls import PullLoad
@@ -44,7 +44,8 @@ def land_billing(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = Fa
         identified(load.pages(f"{kind}s"), F.lit(f"$.{kind}s"), f"{kind}_id", "last_modified_time")
         for kind in ("customer", "subscription")
     )
-    due = materialize(customers.where(_is_due()).select(*_ASKED, "_modified_at"), "due")
+    due = customers.where(_is_due(load.cursor_of("customer_detail")))
+    due = materialize(due.select(*_ASKED, "_modified_at"), "due")
     asked = load.pages("customer_detail").withColumnRenamed("request_key", "_source_id")
     details = (
         with_bodies(lookup(asked.where(is_answered()), due.select(*_ASKED).distinct(), _ASKED, "left_semi"))
@@ -78,13 +79,13 @@ def land_project_costs(warehouse: Warehouse, pages: DataFrame, full_refresh: boo
 
     path = F.when(entity == "v2_projects", "$.projects").otherwise("$.purchaseOrders")
     listed = identified(load.pages("v2_projects", "v2_purchase_orders"), path, "id", "modifiedDate")
-    modified = field_of("json", "_item", "modifiedDate")
-    changed = materialize(listed.where(_is_due()).withColumn("modified", modified).drop("_item"), "changed")
+    as_sent = [json_text("listed_id", "id"), json_text("modified", "modifiedDate")]
+    changed = materialize(read_variant(listed.where(_is_due(F.col("cursor"))), "_item", as_sent).drop("_item"), "changed")
     projects, orders = (changed.where(entity == name) for name in ("v2_projects", "v2_purchase_orders"))
 
     proposals = lookup(projects.drop("_batch", "_loaded_at"), details("proposal", "_batch", "_loaded_at"), _ASKED, "inner")
     proposal = json_object(
-        project_id=json_value(F.col("_source_id")),
+        project_id=F.col("listed_id"),
         project_modified_date=F.col("modified"),
         proposal=F.col("proposal"),
         proposal_info=F.col("proposal_info"),
@@ -139,9 +140,9 @@ def land_device_customers(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     return load.finish(refused=refused)
 
 
-def _is_due() -> Column:
+def _is_due(cursor: Column) -> Column:
     """Changed at or after the cursor. A record whose time is unreadable may have changed too."""
-    return ~holds(F.col("_modified_at") < F.col("cursor"))
+    return ~holds(F.col("_modified_at") < cursor)
 
 
 def _device_payload() -> Column:

@@ -38,7 +38,7 @@ def land(warehouse: Warehouse, source: str, records: DataFrame, batches: DataFra
     )
     present = landed(warehouse, source, batches)
     # Only a restart finds any, so the usual run shuffles no payloads.
-    if present.inputFiles() and not present.isEmpty():
+    if not present.isEmpty():
         rows = rows.join(present, _ROW_KEY, "left_anti")
     clustered = rows.sortWithinPartitions("entity", "load_date", "_source_id")
     warehouse.append(table, clustered, "entity", "load_date")
@@ -48,4 +48,4 @@ def landed(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:
     """The landed rows of these batches. A `load_date` among their columns prunes partitions."""
     rows = warehouse.own(f"raw_{source}", _SCHEMA)
     on = [name for name in ("_batch", "load_date") if name in batches.columns]
-    return rows.join(batches, on, "left_semi") if rows.inputFiles() else rows
+    return rows.join(batches, on, "left_semi")

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.text import ColumnOrName, column
+from tallyhouse.functions.text import ColumnOrName, column, holds
 from tallyhouse.ingest import landing
+from tallyhouse.operators.joins import stack
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_bodies
@@ -30,8 +30,7 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 
 def log_runs(warehouse: Warehouse, runs: DataFrame) -> None:
     """Append one row per finished pull. They go into one file, so all or none become visible."""
-    columns = run_log(warehouse).schema
-    warehouse.append("ingest_log", runs.to(columns).repartition(1))
+    warehouse.append("ingest_log", runs.to(run_log(warehouse).schema).coalesce(1))
 
 
 class PullLoad:
@@ -39,7 +38,9 @@ class PullLoad:
 
     `feed` is the entity that a pull is logged under, which lets list and detail pulls share a log
     row and a cursor. `timed_by` names the list path and time field of a source whose cursor moves
-    with each pull.
+    with each pull. A `full_refresh` ignores cursors, and goes over logged pulls again.
+
+    The windows here run over one row per pull, so the number of runs bounds them.
     """
 
     def __init__(
@@ -56,39 +57,58 @@ class PullLoad:
         self.warehouse = warehouse
         self.source = source
         self._lands_in = lands_in or source
-        self._pages = pages.where(F.col("source_name") == source).withColumnRenamed("run_id", "_run_id")
-        self._pulls = materialize(self._summarize(column(feed), timed_by, full_refresh), "pulls")
-        self._sound = self._pulls.where(~F.col("failed"))
-        self.pending = self._sound.where(~F.col("is_logged"))
+        own_pages = pages.where(F.col("source_name") == source)
+        self._pages = own_pages.withColumnRenamed("run_id", "_run_id")
+        self._is_incremental = F.lit(not full_refresh)
+        history = warehouse.raw("ingest_log", missing_ok=True).where(F.col("source_name") == source)
+        self._cursors = stored_cursors(history).selectExpr("entity AS feed", "stored_cursor")
+        pulls = _summarize(self._pages, timed_by).withColumn("feed", column(feed))
+        self._pulls = materialize(self._with_history(pulls), "pulls")
+        self._sound = self._pulls.where("NOT failed")
+        self._pending = self._sound.where("NOT is_logged")
 
     def pages(self, *entities: str) -> DataFrame:
         """The pages of the pending pulls, each once, with their pull's `cursor` and load time."""
         pages = self._pages.where(F.col("entity").isin(*entities)) if entities else self._pages
-        pulls = self.pending.select("entity", "_run_id", "feed", "_batch", "_loaded_at", "cursor")
-        return pages.join(pulls, ["entity", "_run_id"]).dropDuplicates(["entity", "_run_id", "page_no"])
+        pull = ["entity", "_run_id"]
+        stamps = self._pending.select(*pull, "feed", "_batch", "_loaded_at", "cursor")
+        return pages.join(stamps, pull).dropDuplicates([*pull, "page_no"])
+
+    def cursor_of(self, feed: str) -> Column:
+        """The stored cursor of any of the source's feeds, whether or not it has pulls."""
+        stored = self._cursors.where((F.col("feed") == feed) & self._is_incremental)
+        return stored.agg(F.max("stored_cursor")).scalar()
 
     def land(self, records: DataFrame) -> None:
-        landing.land(self.warehouse, self._lands_in, records, self.pending)
+        landing.land(self.warehouse, self._lands_in, records, self._pending)
 
     def landed(self) -> DataFrame:
         """The landed rows of all sound pulls, whether this run or an earlier one landed them."""
         return landing.landed(self.warehouse, self._lands_in, self._sound)
 
-    def finish(self, unanswered: DataFrame | None = None, refused: DataFrame | None = None) -> JobResult:
+    def finish(
+        self, unanswered: DataFrame | None = None, refused: DataFrame | None = None
+    ) -> JobResult:
         """Log the pending pulls, which moves their cursors.
 
         `unanswered` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched;
         the cursor stops at the earliest, so they stay due. `refused` batches fail and aren't logged.
         """
-        runs = self.pending.select("feed", "_run_id", "_batch", "_loaded_at", "stored_cursor").distinct()
-        problems = self._pulls.where("failed")
+        finished = self._pending.where("NOT batch_failed")
+        problems = self._pulls.where("failed AND NOT is_overtaken")
         if refused is not None:
-            runs = runs.join(refused, "_batch", "left_anti")
-            problems = problems.unionByName(self.pending.join(refused, "_batch", "left_semi"))
+            problems = problems.unionByName(finished.join(refused, "_batch", "left_semi"))
+            finished = finished.join(refused, "_batch", "left_anti")
+        about = ("feed", "_run_id", "_loaded_at", "stored_cursor")
         loaded = self.landed().groupBy("_batch").agg(
             F.count("*").alias("rows_loaded"), F.max("_modified_at").alias("newest")
         )
-        runs = runs.join(loaded, "_batch", "left")
+        runs = (
+            stack([finished.select("_batch", *about, F.lit(0).alias("rows_loaded")), loaded])
+            .groupBy("_batch")
+            .agg(*(F.max(name).alias(name) for name in (*about, "rows_loaded", "newest")))
+            .where(F.isnotnull("feed"))
+        )
 
         in_order = Window.partitionBy("feed").orderBy("_run_id")
         reached = F.max("newest").over(in_order)
@@ -99,7 +119,7 @@ class PullLoad:
             F.lit(self.source).alias("source_name"),
             F.col("feed").alias("entity"),
             F.col("_run_id").alias("run_id"),
-            or_zero("rows_loaded").alias("rows_loaded"),
+            "rows_loaded",
             F.col("_loaded_at").alias("ran_at"),
             "watermark",
             F.coalesce(F.lag("watermark").over(in_order), "stored_cursor").alias("cursor_before"),
@@ -107,35 +127,44 @@ class PullLoad:
         log_runs(self.warehouse, rows)
         return JobResult(f"{self.source} ingest", self.landed(), problems.select("entity", "_run_id"))
 
-    def _summarize(self, feed: Column, timed_by: tuple[Column, str] | None, full_refresh: bool) -> DataFrame:
-        """One row per pull. Its windows run over those rows, which the number of runs bounds."""
-        pages, newest = with_bodies(self._pages), F.lit(None).cast("timestamp")
-        if timed_by:
-            pages, newest = pages.withColumn("records", list_at(timed_by[0])), latest_time("records", timed_by[1])
-        pulls = pages.groupBy("entity", "_run_id", feed.alias("feed")).agg(
-            F.bool_or(fails_pull()).alias("failed"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.max(newest).alias("newest"),
-        )
-        is_source, logged_as = F.col("source_name") == self.source, F.col("entity").alias("feed")
-        cursors = stored_cursors(self.warehouse.raw("ingest_log", missing_ok=True).where(is_source))
-        logged = run_log(self.warehouse).where(is_source)
-        done = logged.select(logged_as, F.col("run_id").alias("_run_id"), F.lit(True).alias("is_logged"))
+    def _with_history(self, pulls: DataFrame) -> DataFrame:
+        """Add what the run log knows of each pull, and the cursor that it starts from."""
+        is_source = F.col("source_name") == self.source
+        logged = run_log(self.warehouse).where(is_source & self._is_incremental)
+        done = logged.selectExpr("entity AS feed", "run_id AS _run_id", "true AS is_logged")
 
+        in_order = Window.partitionBy("feed").orderBy("_run_id")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        same_run = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        last_logged = F.max(F.when(F.col("is_logged"), F.col("_run_id"))).over(Window.partitionBy("feed"))
         # Whatever a pull doesn't land is no newer than its cursor, so the cursor that each pull
         # starts from is a running maximum. No pull has to wait for the one before it.
-        earlier = Window.partitionBy("feed").orderBy("_run_id").rowsBetween(Window.unboundedPreceding, -1)
-        cursor = F.greatest("stored_cursor", F.max(F.when(~F.col("failed"), F.col("newest"))).over(earlier))
+        seen = F.max(F.when(~F.col("failed"), F.col("newest"))).over(earlier)
         return (
-            pulls.join(cursors.select(logged_as, "stored_cursor"), "feed", "left")
+            pulls.join(self._cursors, "feed", "left")
             .join(done.distinct(), ["feed", "_run_id"], "left")
             .withColumns(
                 {
-                    "is_logged": F.isnotnull("is_logged"),
-                    "cursor": F.when(F.lit(not full_refresh), cursor),
+                    "is_logged": holds("is_logged"),
+                    "is_overtaken": holds(F.col("_run_id") < last_logged),
+                    "batch_failed": F.bool_or("failed").over(same_run),
+                    "cursor": F.when(self._is_incremental, F.greatest("stored_cursor", seen)),
                     "_batch": F.concat_ws("/", "feed", "_run_id"),
-                    "_loaded_at": F.max("fetched_at").over(Window.partitionBy("feed", "_run_id")),
+                    "_loaded_at": F.max("fetched_at").over(same_run),
                 }
             )
             .withColumn("load_date", utc_date("_loaded_at"))
         )
+
+
+def _summarize(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
+    """One row per pull: whether it `failed`, when it was fetched, and its `newest` record."""
+    pages, newest = with_bodies(pages), F.lit(None).cast("timestamp")
+    if timed_by:
+        path, time_field = timed_by
+        pages, newest = pages.withColumn("records", list_at(path)), latest_time("records", time_field)
+    return pages.groupBy("entity", "_run_id").agg(
+        F.bool_or(fails_pull()).alias("failed"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.max(newest).alias("newest"),
+    )

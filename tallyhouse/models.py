@@ -7,7 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import materialize
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -89,7 +89,8 @@ class Tables:
         return cls(Warehouse.over(spark, data_dir), settings)
 
     def build(self, wanted: Model) -> DataFrame:
-        return wanted(*(self.read(source) for source in wanted.inputs), settings=self.settings)
+        inputs = concurrently(self.warehouse.spark, self.read, wanted.inputs)
+        return wanted(*inputs, settings=self.settings)
 
     def headline(self, wanted: Model) -> DataFrame:
         """A model without its supporting columns, which then aren't computed."""

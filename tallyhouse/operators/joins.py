@@ -25,10 +25,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
-        table = table.dropna(subset=keys)
-    key = F.struct(*keys)
-    keyed = table.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
+        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    listed = ", ".join(keys)
+    keyed = table.selectExpr(f"struct({listed}) AS _key", f"* EXCEPT ({listed})")
+    return rows.join(keyed, F.expr(f"struct({listed}) = _key"), how).drop("_key")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -33,12 +33,23 @@ def latest_version(
     return greatest_per_key(identified, [*within, "_source_id"], order)
 
 
-def latest_listed(landed: DataFrame, order: Sequence[ColumnOrName] = BY_MODIFIED) -> DataFrame:
-    """`latest_version` for a source that lists everything on each run and deletes by omission."""
+def latest_listed(
+    landed: DataFrame, order: Sequence[ColumnOrName] = BY_MODIFIED, least_share: float = 0.0
+) -> DataFrame:
+    """`latest_version` for a source that lists everything on each run and deletes by omission.
+
+    A run that lists less than `least_share` of what the fullest run did is taken to have been cut
+    short. It adds and updates records, but deletes none.
+    """
     identified = landed.where(F.col("_source_id").isNotNull())
-    loads = identified.select("_loaded_at", "_run_id").distinct()
-    newest_run = loads.agg(F.max(F.struct("_loaded_at", "_run_id"))["_run_id"]).scalar()
-    listed = identified.where(F.col("_run_id") == newest_run).select("_source_id").distinct()
+    size = F.count_distinct("_source_id") if least_share else F.lit(0)
+    runs = identified.groupBy("_run_id").agg(
+        F.struct(F.max("_loaded_at"), "_run_id").alias("stamp"), size.alias("size")
+    )
+    is_whole = F.col("size") >= runs.agg(F.max("size") * least_share).scalar()
+    newest_whole = (runs.where(is_whole) if least_share else runs).agg(F.max("stamp")).scalar()
+    recent = lookup(identified, runs.where(F.col("stamp") >= newest_whole), "_run_id", "left_semi")
+    listed = recent.select("_source_id").distinct()
     return latest_version(identified, order).join(listed, "_source_id", "left_semi")
 
 

@@ -11,6 +11,10 @@ from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.transform import publish_layer, refresh_mart, transform
 
+# Nobody looks at a new customer list before the audit is refreshed from it. If it had been cut
+# short, everyone missing would count as deleted and their accounts would lose their match.
+UNATTENDED = Settings(least_listed_share=0.5)
+
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every staging table; one row per table, with its number of rows."""
@@ -33,7 +37,7 @@ def refresh_cash_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
     return both.select("snapshot", *owed, "invoiced_last_30d", "collected_last_30d")
 
 
-def audit_from_uploads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_from_uploads(spark: SparkSession, data_dir: str, settings: Settings = UNATTENDED) -> DataFrame:
     """Land new rosters, invoices, statements and API pages, then republish the subscription audit.
 
     The result is the whole audit, with the names and addresses needed to act on it.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.checks import old_books
-from tallyhouse.checks.descriptions import description_gaps, stored_catalog
 from tallyhouse.checks.freshness import warehouse_freshness
 from tallyhouse.checks.statements import statement_differences
 from tallyhouse.extract import (
@@ -15,12 +14,11 @@ from tallyhouse.extract import (
     support_invoices,
 )
 from tallyhouse.ingest.books import record_year_checks
-from tallyhouse.ingest.feeds import publish_feeds
 from tallyhouse.ingest.financial_reports import report_load, statement_pages
 from tallyhouse.models import Tables
-from tallyhouse.plans.extract import uploads
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.files import uploads
 from tallyhouse.sources.pdf import INVOICE_FOLDER, STATEMENT_FOLDER, pdf_runs
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbook import workbook_rows
@@ -36,11 +34,6 @@ def check_statements_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.over(spark, data_dir).build(statement_differences)
 
 
-def check_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw feeds for direct use, and list what in them still lacks a description."""
-    return description_gaps(stored_catalog(spark, publish_feeds(Warehouse.over(spark, data_dir))))
-
-
 def check_section_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections of pulled statements whose rows don't add up to their printed total."""
     warehouse = Warehouse.over(spark, data_dir)

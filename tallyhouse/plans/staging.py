@@ -8,7 +8,7 @@ from tallyhouse.models import Model, Tables
 from tallyhouse.operators.joins import tagged
 from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.staging import billing, books, crm, ledger, projects, timecards, vendors, web
+from tallyhouse.staging import ads, billing, books, crm, ledger, projects, timecards, vendors, web
 from tallyhouse.staging.records import current_versions
 
 
@@ -19,6 +19,21 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(tagged("source_name", **landed))
 
 
+def stg_crm_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current CRM accounts, with their address key."""
+    return Tables.over(spark, data_dir).build(crm.accounts)
+
+
+def stg_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current CRM contacts."""
+    return Tables.over(spark, data_dir).build(crm.contacts)
+
+
+def stg_crm_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current CRM leads."""
+    return Tables.over(spark, data_dir).build(crm.leads)
+
+
 def stg_crm_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current CRM deals, each classified as won, lost or open."""
     deals = Tables.over(spark, data_dir).build(crm.deals)
@@ -43,6 +58,26 @@ def stg_billing_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.over(spark, data_dir).build(billing.subscriptions)
 
 
+def stg_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of accounts."""
+    return Tables.over(spark, data_dir).build(ledger.accounts)
+
+
+def stg_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ledger customers, with their balance and address key."""
+    return Tables.over(spark, data_dir).build(ledger.customers)
+
+
+def stg_ledger_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current suppliers, with what they are owed."""
+    return Tables.over(spark, data_dir).build(ledger.vendors)
+
+
+def stg_ledger_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current products and services, with their income and expense accounts."""
+    return Tables.over(spark, data_dir).build(ledger.products)
+
+
 def stg_ledger_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of invoices, bills, payments, estimates and purchase orders."""
     documents = _side_by_side(
@@ -126,6 +161,11 @@ def stg_project_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stg_project_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each project was sold for and expected to cost."""
+    return Tables.over(spark, data_dir).build(projects.proposals)
+
+
 def stg_project_po_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on the current purchase orders, costed and assigned to a project or to stock."""
     return Tables.over(spark, data_dir).build(projects.order_lines)
@@ -162,6 +202,16 @@ def stg_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.over(spark, data_dir).headline(web.web_sessions)
 
 
+def stg_ad_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and results per campaign and day, without restated days."""
+    return Tables.over(spark, data_dir).build(ads.ad_campaign_daily)
+
+
+def stg_ad_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad campaign as of its latest snapshot."""
+    return Tables.over(spark, data_dir).build(ads.ad_campaigns)
+
+
 def stg_vendor_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vendor account feeds in one shape."""
     accounts = _side_by_side(
@@ -218,5 +268,15 @@ def stg_inventory_deferrals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_key", "file_id", *tab, *job)
 
 
+def stg_inventory_deferral_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed totals of each deferral workbook's newest version, against their lines."""
+    return Tables.over(spark, data_dir).build(books.deferral_checks)
+
+
+def stg_discount_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of each discount schedule's newest version."""
+    return Tables.over(spark, data_dir).build(books.discount_schedule)
+
+
 def _side_by_side(tables: Tables, **models: Model) -> DataFrame:
     return tagged("entity", **{entity: tables.build(model) for entity, model in models.items()})

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import storage
+from tallyhouse.sources.storage import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,9 +28,13 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One transform compiles many more than the default 100 stages.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # These two only add detail to messages, yet slow down the building and re-planning of queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave `master` out under spark-submit."""
@@ -40,19 +46,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{_run_folder(shared, context.applicationId)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-@cache
-def _run_folder(shared: str, application_id: str) -> str:
-    return storage.make_temporary_folder(shared, prefix=f"tallyhouse-{application_id}")
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables made within, so that an endless stream doesn't pile them up."""
+    folder = TemporaryFolder(_application_folder(spark), "step")
+    outside = _step_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outside)
+        folder.discard()
 
 
 def materialize(frame: DataFrame, label: str = "rows") -> DataFrame:
@@ -68,9 +74,27 @@ def materialize(frame: DataFrame, label: str = "rows") -> DataFrame:
 
 
 def concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], jobs: int = 8
+    spark: SparkSession, action: Callable[[T], R], items: Collection[T], jobs: int = 8
 ) -> list[R]:
     """Submit independent Spark actions side by side, so small ones don't leave executors idle."""
+    if len(items) < 2:
+        return [action(item) for item in items]
     with ThreadPoolExecutor(jobs) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return _folder_in(shared, context.applicationId)
+
+
+@cache
+def _folder_in(shared: str, application_id: str) -> str:
+    return TemporaryFolder(shared, f"tallyhouse-{application_id}").location

@@ -1,5 +1,6 @@
 """What differs from one business, or one run, to the next."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -32,6 +33,8 @@ class Settings:
     monthly_recurring_deal_target: int = 28
     # An email or phone on more profiles than this is a placeholder, not a household.
     household_size: int = 4
+    # A customer list shorter than this share of the longest one deletes nobody; 0 trusts them all.
+    least_listed_share: float = 0.0
     # Billing of a settled project is fetched again once in this many days.
     recheck_days: int = 7
     # Deals created earlier have no usable stage history.
@@ -53,3 +56,12 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def read_settings(path: str, now: datetime) -> Settings:
+    """Settings from a TOML file whose keys are the fields above; those left out keep their default."""
+    with open(path, "rb") as file:
+        values = tomllib.load(file)
+    events = {kind: tuple(names) for kind, names in values.pop("lead_events", {}).items()}
+    fields = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+    return Settings(now=now, lead_events=LeadEvents(**events), **fields)

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.sources import storage
+from tallyhouse.sources.warehouse import Warehouse
 
 MEBIBYTE = 1024 * 1024
 LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
 
 
+def uploads(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    """The rows of `drop_files` in some drop folders, or in all."""
+    files = Warehouse.over(spark, data_dir).raw("drop_files")
+    return files.where(in_folder(*folders)) if folders else files
+
+
 def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under `root` in the shape of `drop_files`, with their relative path as id.
 

@@ -2,7 +2,21 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+
+
+class TemporaryFolder:
+    """A newly made folder with a name of its own. It goes when the application ends, at latest."""
+
+    def __init__(self, parent: str, prefix: str):
+        self.location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _resolve(self.location)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def exists(location: str) -> bool:
@@ -31,15 +45,6 @@ def make_folder(location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(parent: str, prefix: str) -> str:
-    """Create a folder with a name of its own, which is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
-
-
 def write_text(location: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     file_system, path = _resolve(location)
@@ -63,6 +68,6 @@ def read_text(location: str) -> str:
 
 
 def _resolve(location: str):
-    spark = SparkSession.active()
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    context = SparkContext.getOrCreate()
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

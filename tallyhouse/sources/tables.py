@@ -111,21 +111,25 @@ class SlicedTable(Table):
         self._commit(folder, rows.schema, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        schema, versions = self.schema, self._live()
-        rows = self._read_versions(self.path, versions, schema)
-        if len(versions) > 1:
-            keys = StructType([schema[name] for name in self.slice_by])
-            lists = [self._slices_of(folder) for folder in versions]
-            newest = (
-                self._read_versions(f"{self.path}/slices", lists, keys)
-                .groupBy(*self.slice_by)
-                .agg(F.max(VERSION).alias(VERSION))
-            )
-            rows = lookup(rows, newest, [*self.slice_by, VERSION], "left_semi", match_nulls=True)
+        schema = self.schema
+        rows = self._read_versions(self.path, self._live(), schema)
+        if len(self._versions()) > 1:
+            rows = lookup(rows, self._owners(), [*self.slice_by, VERSION], "left_semi", match_nulls=True)
         return rows.select(*schema.names)
 
     def _live(self) -> list[str]:
-        return self._versions()
+        *earlier, last = self._versions()
+        owners = self._owners().select(VERSION).distinct().collect() if earlier else []
+        in_use = tuple(f"={version}" for (version,) in owners)
+        return [*(folder for folder in earlier if folder.endswith(in_use)), last]
+
+    def _owners(self) -> DataFrame:
+        """The version that last replaced each slice."""
+        schema = self.schema
+        keys = StructType([schema[name] for name in self.slice_by])
+        lists = [self._slices_of(folder) for folder in self._versions()]
+        slices = self._read_versions(f"{self.path}/slices", lists, keys)
+        return slices.groupBy(*self.slice_by).agg(F.max(VERSION).alias(VERSION))
 
     def _slices_of(self, folder: str) -> str:
         return f"{self.path}/slices/{folder.rpartition('/')[2]}"

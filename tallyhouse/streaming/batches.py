@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import short_lived_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -15,13 +16,18 @@ def start(
     apply: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Resume a stream from its checkpoint; it stops once it has caught up, unless run `every`….
+    """Resume a stream from its checkpoint, to run `every` so often or else until it has caught up.
 
     Spark may hand over a batch again after a stop, so `apply` must be safe to repeat.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            apply(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
