@@ -78,7 +78,7 @@ def operating_scorecard(
             money_total("closed_revenue").alias("closed_revenue"),
             money_total("written_business").alias("written_business"),
             total("consults").alias("consults"),
-            total("open_hours").cast(RATE).alias("open_hours"),
+            total("open_hours").try_cast(RATE).alias("open_hours"),
             money_total("open_revenue").alias("open_revenue"),
             money_total("commercial_open_revenue").alias("commercial_open_revenue"),
             *(F.max(name).alias(name) for name in _RATES),

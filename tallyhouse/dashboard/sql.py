@@ -226,7 +226,7 @@ FROM {current("billing", "invoices")}
 
 EXPENSE_COVERAGE = f"""
 SELECT measure, {month("dated")} AS month, count(*) AS records, {total("amount")} AS revenue,
-    100 * revenue / 275000 AS expense_share_pct
+    100 * coalesce(sum(amount), 0) / 275000 AS expense_share_pct
 FROM (SELECT 'next_billing' AS measure, next_billing_on AS dated, amount
     FROM ({SUBSCRIPTIONS}) WHERE status = 'live'
     UNION ALL SELECT 'invoiced', invoice_date, total
@@ -245,9 +245,9 @@ FROM (SELECT *, coalesce(ended_on, {TODAY}) AS until FROM ({SUBSCRIPTIONS})) GRO
 
 SUBSCRIPTION_REVENUE = f"""
 SELECT month, {count("is_new")} AS new_invoices, {total("earned")} AS revenue,
-    {total("earned", "is_new")} AS new_revenue, revenue - new_revenue AS existing_revenue,
+    {total("earned", "is_new")} AS new_revenue, {total("earned", "is_new IS NOT TRUE")} AS existing_revenue,
     {total("earned", "ended_on IS NOT NULL")} AS ended_revenue, count(DISTINCT customer_id) AS customers,
-    {divide("revenue", "customers")} AS revenue_per_customer
+    {divide("coalesce(sum(earned), 0)", "customers")} AS revenue_per_customer
 FROM (SELECT {month("invoice_date")} AS month, {month("activated_on")} = month AS is_new, ended_on,
         customer_id, if(i.status NOT IN ('Draft', 'Void'), sub_total, 0) AS earned
     FROM ({_INVOICES}) i LEFT JOIN ({SUBSCRIPTIONS}) USING (subscription_id)
@@ -260,15 +260,15 @@ SELECT if(due_date < {TODAY} AND status IN ('Open', 'Partially Paid'), 'Overdue'
     if(recurs, 'Subscription', 'Invoice') AS invoice_type,
     {_tier(f"({TODAY} - invoice_date)", 20, 60, 90, 180)} AS age_tier, count(*) AS invoices,
     {total("total")} AS total_value, {total("sub_total * discount_percent * 0.01")} AS discount_amount,
-    total_value / invoices AS avg_sale
+    coalesce(sum(total), 0) / invoices AS avg_sale
 FROM ({_INVOICES}) GROUP BY 1, 2, 3
 """
 
 INVOICES_TO_DATE = f"""
 SELECT invoice_date, count(*) AS invoices, {total("total")} AS invoice_value,
-    sum(invoices) OVER mtd::BIGINT AS mtd_invoices, sum(invoice_value) OVER mtd::{MONEY} AS mtd_value,
-    sum(invoices) OVER ytd::BIGINT AS ytd_invoices, sum(invoice_value) OVER ytd::{MONEY} AS ytd_value,
-    sum({total("sub_total", "recurs")}) OVER ytd::{MONEY} AS ytd_subscription_revenue
+    sum(invoices) OVER mtd::BIGINT AS mtd_invoices, sum(coalesce(sum(total), 0)) OVER mtd::{MONEY} AS mtd_value,
+    sum(invoices) OVER ytd::BIGINT AS ytd_invoices, sum(coalesce(sum(total), 0)) OVER ytd::{MONEY} AS ytd_value,
+    sum(coalesce(sum(sub_total) FILTER (recurs), 0)) OVER ytd::{MONEY} AS ytd_subscription_revenue
 FROM ({_INVOICES}) WHERE invoice_date IS NOT NULL GROUP BY invoice_date
 WINDOW mtd AS (PARTITION BY {month("invoice_date")} ORDER BY invoice_date),
     ytd AS (PARTITION BY year(invoice_date) ORDER BY invoice_date)

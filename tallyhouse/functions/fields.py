@@ -1,9 +1,9 @@
 """Typed columns from JSON payloads, declared as lists of fields.
 
 A field is the scalar at a dotted path. Whatever is absent, an object, a list or not of the
-declared type reads as null and never fails a job. Values pass through Spark's VARIANT type
-because, unlike the string-based JSON functions, it keeps decimals exact and can tell the text
-'{...}' from an object.
+declared type reads as null and never fails a job. Most values are parsed as strings, which is
+cheapest. Numbers and lists pass through Spark's VARIANT type, because the string-based JSON
+functions round decimals to doubles and can't tell the text '{...}' from an object.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +25,7 @@ _CLOCK = r"\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
 _IS_NUMBER = r"<text> RLIKE r'^[+-]?(\d+\.?\d*|\.\d+)\z' OR schema_of_variant(<value>) = 'DOUBLE'"
 _WITH_SECONDS = r"regexp_replace(<text>, '^(.{16})(?!:)', '$1:00')"
 _WITH_ZONE = rf"regexp_replace({_WITH_SECONDS}, r'^.{{19}}[.\d]*\z', '$0Z')"
-_IS_NESTED = "left(<text>, 1) IN ('{', '[') AND schema_of_variant(<value>) <> 'STRING'"
+_IS_NESTED = "substr(<text>, 1, 1) IN ('{', '[') AND schema_of_variant(<value>) <> 'STRING'"
 READERS = {
     "text": f"if({_IS_NESTED}, NULL, <text>)",
     "number": f"if({_IS_NUMBER}, try_cast(<text> AS {EXACT}), NULL)",
@@ -40,6 +40,10 @@ READERS = {
     "items": "try_variant_get(<value>, '$', 'array<variant>')",
     "json": "if(is_variant_null(<value>), NULL, to_json(<value>))",
 }
+_READ_FROM_TEXT = ("text", "integer", "boolean", "flag", "date", "time")
+
+type Keys = tuple[str, ...]
+type Layout = str | dict[str, Layout]
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,8 @@ class Field:
     then: Callable[[Column], Column] | None = None
 
     @property
-    def alternatives(self) -> list[list[str]]:
-        return [path.split(".") for path in self.paths.split(" | ")]
+    def alternatives(self) -> list[Keys]:
+        return [tuple(path.split(".")) for path in self.paths.split(" | ")]
 
 
 @dataclass(frozen=True)
@@ -99,13 +103,22 @@ def describe(*field_lists: Fields) -> dict[str, str]:
 
 def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") -> DataFrame:
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
-    paths = (path for field in fields if isinstance(field, Field) for path in field.alternatives)
-    slots = {key: f"_json{n}" for n, key in enumerate(dict.fromkeys(path[0] for path in paths))}
-    parsed = F.from_json(payload, ", ".join(f"`{key}` variant" for key in slots), STRICT_JSON)
+    layout = _layout([(path, field.kind) for field in _stored(fields) for path in field.alternatives])
+    parsed = F.from_json(payload, _ddl(layout), STRICT_JSON)
+
+    def locate(path: Keys) -> tuple[str, str]:
+        node, depth = layout, 0
+        while isinstance(node, dict):
+            node, depth = node[path[depth]], depth + 1
+        place = ".".join(f"`{key}`" for key in ("_parsed", *path[:depth]))
+        if node == "variant":
+            return _in_variant(place, path[depth:])
+        # Only a text that starts like an object or a list needs this second look.
+        return place, _in_variant(f"try_parse_json({payload})", path)[1]
+
     # Going through a generator keeps it at one parse per row: Catalyst would otherwise copy
     # from_json into every filter and join condition that mentions one of the fields.
-    frame = frame.select("*", F.inline(F.array(parsed)).alias(*slots.values()))
-    return _add(frame, fields, lambda path: (slots[path[0]], path[1:]), *slots.values())
+    return _add(frame.select("*", F.explode(F.array(parsed)).alias("_parsed")), fields, locate, "_parsed")
 
 
 def read_items(frame: DataFrame, list_column: str, fields: Fields) -> DataFrame:
@@ -117,16 +130,15 @@ def read_items(frame: DataFrame, list_column: str, fields: Fields) -> DataFrame:
 
 def read_variant(frame: DataFrame, variant: str, fields: Fields) -> DataFrame:
     """Add `fields`, read from a VARIANT column."""
-    return _add(frame, fields, lambda path: (variant, path))
+    paths = dict.fromkeys(path for field in _stored(fields) for path in field.alternatives)
+    texts = {path: f"_text{index}" for index, path in enumerate(paths)}
+    frame = frame.selectExpr("*", *(f"{_in_variant(variant, path)[0]} AS {texts[path]}" for path in paths))
+    return _add(frame, fields, lambda path: (texts[path], _in_variant(variant, path)[1]), *texts.values())
 
 
-def field_sql(kind: str, variant: str, keys: Sequence[str] | str) -> str:
+def field_sql(kind: str, variant: str, path: str) -> str:
     """SQL that reads one field of a VARIANT column or lambda variable."""
-    keys = keys.split(".") if isinstance(keys, str) else keys
-    path = "".join(f'["{key}"]' for key in keys)
-    value = f"try_variant_get({variant}, '${path}')" if keys else variant
-    as_text = f"try_variant_get({variant}, '${path}', 'string')"
-    return READERS[kind].replace("<text>", as_text).replace("<value>", value)
+    return _reader(kind, *_in_variant(variant, tuple(path.split("."))))
 
 
 def field_of(kind: str, variant: str, path: str) -> Column:
@@ -154,23 +166,47 @@ def to_payload(*columns: ColumnOrName, **named: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns, *members), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
+def _stored(fields: Fields) -> list[Field]:
+    return [field for field in fields if isinstance(field, Field)]
+
+
+def _layout(wanted: list[tuple[Keys, str]]) -> Layout:
+    """What to parse a value as, given the (path, kind) pairs that are read from it."""
+    if all(path for path, _ in wanted):
+        keys = dict.fromkeys(path[0] for path, _ in wanted)
+        return {key: _layout([(path[1:], kind) for path, kind in wanted if path[0] == key]) for key in keys}
+    return "string" if all(not path and kind in _READ_FROM_TEXT for path, kind in wanted) else "variant"
+
+
+def _ddl(layout: Layout) -> str:
+    if isinstance(layout, str):
+        return layout
+    return f"struct<{', '.join(f'`{key}` {_ddl(inner)}' for key, inner in layout.items())}>"
+
+
+def _in_variant(variant: str, keys: Keys) -> tuple[str, str]:
+    """SQL for the text and for the value at a path within a VARIANT."""
+    path = "".join(f'["{key}"]' for key in keys)
+    value = f"try_variant_get({variant}, '${path}')" if keys else variant
+    return f"try_variant_get({variant}, '${path}', 'string')", value
+
+
+def _reader(kind: str, as_text: str, value: str) -> str:
+    return READERS[kind].replace("<text>", as_text).replace("<value>", value)
+
+
 def _add(
-    frame: DataFrame,
-    fields: Fields,
-    locate: Callable[[list[str]], tuple[str, list[str]]],
-    *consumed: str,
+    frame: DataFrame, fields: Fields, locate: Callable[[Keys], tuple[str, str]], *consumed: str
 ) -> DataFrame:
     def read(field: Field) -> str:
-        *preferred, last = (locate(path) for path in field.alternatives)
-        sql = field_sql(field.kind, *last)
+        *preferred, last = map(locate, field.alternatives)
+        sql = _reader(field.kind, *last)
         for place in reversed(preferred):
-            is_scalar = f"{field_sql('text', *place)} IS NOT NULL"
-            sql = f"if({is_scalar}, {field_sql(field.kind, *place)}, {sql})"
+            sql = f"if({_reader('text', *place)} IS NOT NULL, {_reader(field.kind, *place)}, {sql})"
         return f"{sql} AS `{field.name}`"
 
-    stored = [field for field in fields if isinstance(field, Field)]
-    kept = f"* EXCEPT ({', '.join(consumed)})" if consumed else "*"
-    frame = frame.selectExpr(kept, *map(read, stored))
+    stored = _stored(fields)
+    frame = frame.selectExpr(f"* EXCEPT ({', '.join(consumed)})", *map(read, stored))
     if refined := {field.name: field.then(F.col(field.name)) for field in stored if field.then}:
         frame = frame.withColumns(refined)
     derived = [field.compute().alias(field.name) for field in fields if isinstance(field, Derived)]

@@ -14,7 +14,8 @@ RATE = "decimal(18,6)"
 
 
 def money(amount: ColumnOrName) -> Column:
-    return column(amount).cast(MONEY)
+    """Rounded to cents. One absurd amount makes its total unknown rather than failing the job."""
+    return column(amount).try_cast(MONEY)
 
 
 def or_zero(amount: ColumnOrName) -> Column:
@@ -37,7 +38,7 @@ def product(small: ColumnOrName, amount: ColumnOrName) -> Column:
 
 def quotient(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """Decimal division to thirteen places; null when dividing by zero or null."""
-    return F.try_divide(column(part).cast(EXACT), column(whole).cast(EXACT))
+    return F.try_divide(column(part).try_cast(EXACT), column(whole).try_cast(EXACT))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ from tallyhouse.operators.joins import stack, tagged
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.files import MEBIBYTE, SHEET_FOLDERS, has_extension, is_larger_than, under
+from tallyhouse.sources.files import MEBIBYTE, SHEET_FOLDERS, has_extension, is_larger_than, only, under
 from tallyhouse.sources.tables import SlicedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbook import decode_workbooks
@@ -44,14 +44,13 @@ def land_legacy_exports(warehouse: Warehouse, files: DataFrame, settings: Settin
         .when(F.isnotnull("ok"), "already_loaded")
     )
     files = legacy_exports.catalog_exports(files)
-    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings, MAX_EXPORT_BYTES)
+    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings)
 
     # A year is checked as a whole, so its earlier files are read again along with the new ones.
     years = _years_to_check(warehouse, load)
     earlier = with_fiscal_years(load.plan.where(F.col("skipped") == "already_loaded"))
-    wanted = stack([load.attempted, earlier.join(years, BOOK_YEAR, "left_semi")]).select("file_id")
-    wanted = materialize(wanted, "wanted")
-    read = files.where(~is_larger_than(MAX_EXPORT_BYTES)).join(wanted, "file_id", "left_semi")
+    wanted = stack([load.attempted, earlier.join(years, BOOK_YEAR, "left_semi")])
+    read = only(files, wanted)
     reports = legacy_exports.with_section_paths(legacy_exports.report_rows(read))
     rows = materialize(stack([reports, legacy_exports.list_rows(read)]), "export-rows")
 
@@ -190,5 +189,5 @@ def _workbook_records(load: FileLoad, sheet_rows: DataFrame) -> DataFrame:
 def _log_workbook_run(load: FileLoad, outcomes: DataFrame, settings: Settings) -> None:
     """Workbooks change once a month; the run log shows that they are still being watched."""
     totals = outcomes.agg(*(or_zero(F.sum(name)).alias(name) for name in WORKBOOK_TABLES))
-    run = {"source_name": F.lit("vendor"), "run_id": F.lit(load.run_id), "ran_at": F.lit(settings.now)}
-    log_runs(load.warehouse, totals.unpivot([], None, "entity", "rows_loaded").withColumns(run))
+    run = {"run_id": F.lit(load.run_id), "ran_at": F.lit(settings.now)}
+    log_runs(load.warehouse, "vendor", totals.unpivot([], None, "entity", "rows_loaded").withColumns(run))

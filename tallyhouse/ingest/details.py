@@ -132,7 +132,7 @@ def land_device_customers(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     )
     customers = materialize(customers.drop("body", "response_body"), "device-customers")
     refused = (
-        customers.groupBy("_batch")
+        customers.groupBy("_batch", "entity", "_run_id")
         .agg(F.count_if(F.col("http_status").isin(*REFUSED_STATUSES)).alias("refused"), F.count("*").alias("ids"))
         .where(F.col("refused") * 2 > F.col("ids"))
     )

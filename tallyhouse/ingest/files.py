@@ -1,5 +1,7 @@
 """The bookkeeping that every file source shares: what to skip, landing, and the manifest."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyhouse.ingest import landing
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 from tallyhouse.settings import Settings
-from tallyhouse.sources.files import file_key, is_larger_than
+from tallyhouse.sources.files import file_key, only
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.records import entity_rows
 
@@ -49,7 +51,6 @@ class FileLoad:
         history: DataFrame,
         skip: Column,
         settings: Settings,
-        max_bytes: int | None = None,
     ):
         self.warehouse = warehouse
         self.run_id = f"files-{settings.now:%Y-%m-%dT%H:%M:%S}"
@@ -67,9 +68,12 @@ class FileLoad:
         )
         self.plan = materialize(plan, "file-plan")
         self.attempted = self.plan.where(F.isnull("skipped"))
-        # The size test is repeated here because it reaches the scan, which a join doesn't.
-        readable = files if max_bytes is None else files.where(~is_larger_than(max_bytes))
-        self.pending = readable.join(self.attempted, "file_id", "left_semi")
+        self._files = files
+
+    @cached_property
+    def pending(self) -> DataFrame:
+        """The attempted files with their bytes."""
+        return only(self._files, self.attempted)
 
     def about(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows of attempted files, with their file's load stamps and these `plan` columns."""

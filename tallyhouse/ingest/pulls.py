@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.text import ColumnOrName, column, holds
@@ -13,6 +14,8 @@ from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_
 from tallyhouse.sources.schemas import INGEST_LOG
 from tallyhouse.sources.warehouse import Warehouse
 
+_LOG_SCHEMA = f"{INGEST_LOG}, cursor_before timestamp"
+
 
 def stored_cursors(run_log: DataFrame) -> DataFrame:
     """Each entity's most recently recorded watermark. An operator may have set it back."""
@@ -25,12 +28,13 @@ def stored_cursors(run_log: DataFrame) -> DataFrame:
 
 def run_log(warehouse: Warehouse) -> DataFrame:
     """The pulls that have been landed under the warehouse's root."""
-    return warehouse.own("ingest_log", f"{INGEST_LOG}, cursor_before timestamp")
+    return warehouse.own("ingest_log", _LOG_SCHEMA)
 
 
-def log_runs(warehouse: Warehouse, runs: DataFrame) -> None:
+def log_runs(warehouse: Warehouse, source: str, runs: DataFrame) -> None:
     """Append one row per finished pull. They go into one file, so all or none become visible."""
-    warehouse.append("ingest_log", runs.to(run_log(warehouse).schema).coalesce(1))
+    rows = runs.to(StructType.fromDDL(_LOG_SCHEMA)).drop("source_name")
+    warehouse.append("ingest_log", rows.coalesce(1), within=f"source_name={source}")
 
 
 class PullLoad:
@@ -95,9 +99,10 @@ class PullLoad:
         the cursor stops at the earliest, so they stay due. `refused` batches fail and aren't logged.
         """
         finished = self._pending.where("NOT batch_failed")
-        problems = self._pulls.where("failed AND NOT is_overtaken")
+        # A failure stops being reported once a later pull has been logged, which made up for it.
+        problems = self._pulls.where("failed AND NOT is_overtaken").select("entity", "_run_id")
         if refused is not None:
-            problems = problems.unionByName(finished.join(refused, "_batch", "left_semi"))
+            problems = stack([problems, refused.drop("_batch")])
             finished = finished.join(refused, "_batch", "left_anti")
         about = ("feed", "_run_id", "_loaded_at", "stored_cursor")
         loaded = self.landed().groupBy("_batch").agg(
@@ -116,7 +121,6 @@ class PullLoad:
             waiting = unanswered.groupBy("feed").agg(F.min("_modified_at").alias("waiting_since"))
             runs, reached = runs.join(waiting, "feed", "left"), F.least(reached, "waiting_since")
         rows = runs.withColumn("watermark", F.greatest("stored_cursor", reached)).select(
-            F.lit(self.source).alias("source_name"),
             F.col("feed").alias("entity"),
             F.col("_run_id").alias("run_id"),
             "rows_loaded",
@@ -124,8 +128,8 @@ class PullLoad:
             "watermark",
             F.coalesce(F.lag("watermark").over(in_order), "stored_cursor").alias("cursor_before"),
         )
-        log_runs(self.warehouse, rows)
-        return JobResult(f"{self.source} ingest", self.landed(), problems.select("entity", "_run_id"))
+        log_runs(self.warehouse, self.source, rows)
+        return JobResult(f"{self.source} ingest", self.landed(), problems)
 
     def _with_history(self, pulls: DataFrame) -> DataFrame:
         """Add what the run log knows of each pull, and the cursor that it starts from."""

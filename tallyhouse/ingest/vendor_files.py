@@ -47,7 +47,7 @@ def land_uploads(warehouse: Warehouse, files: DataFrame, settings: Settings = DE
     files = files.where(in_folder(*REPORT_TABLES) & is_larger_than(0))
     logged = upload_log(warehouse).select("file_key", "status", F.col("reason").alias("logged_reason"))
     skip = F.when(F.isnotnull("status"), "seen").when(is_larger_than(MAX_REPORT_BYTES), "too_large")
-    load = FileLoad(warehouse, files, logged, skip, settings, MAX_REPORT_BYTES)
+    load = FileLoad(warehouse, files, logged, skip, settings)
     _land_reports(load)
 
     # Opening a CSV in a text editor and saving it is a common enough mistake to be named.
@@ -82,7 +82,7 @@ def land_shared_folders(warehouse: Warehouse, files: DataFrame, settings: Settin
     """Land the new and changed reports of folders whose files stay in place, and retry failures."""
     skip = F.when(is_larger_than(MAX_REPORT_BYTES), "too_large").when(F.col("ok"), "already_loaded")
     files = files.where(in_folder(*REPORT_TABLES))
-    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings, MAX_REPORT_BYTES)
+    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings)
     _land_reports(load)
 
     is_loaded = F.isnull("skipped") & (F.col("records") > 0)
@@ -103,7 +103,7 @@ def land_statements(warehouse: Warehouse, files: DataFrame, settings: Settings =
         .when(F.col("ok"), "already_loaded")
     )
     files = files.where(in_folder(STATEMENT_FOLDER))
-    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings, MAX_STATEMENT_BYTES)
+    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings)
     printed = materialize(statement_rows(pdf_runs(load.pending)), "statement-rows")
     is_sound = holds(F.size("problems") == 0)
     checked = load.plan.join(statement_summaries(printed), "file_id", "left")

@@ -1,5 +1,7 @@
 """Whole builds, and refreshes that run from new input through to a published mart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ingest import changes, details, vendor_files
@@ -7,6 +9,7 @@ from tallyhouse.marts.audit import kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.models import Tables
 from tallyhouse.operators.joins import tagged
+from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.transform import publish_layer, refresh_mart, transform
@@ -43,8 +46,16 @@ def audit_from_uploads(spark: SparkSession, data_dir: str, settings: Settings =
     The result is the whole audit, with the names and addresses needed to act on it.
     """
     warehouse = Warehouse.over(spark, data_dir)
-    for land_files in (vendor_files.land_shared_folders, vendor_files.land_statements):
-        land_files(warehouse, warehouse.raw("drop_files"), settings).or_warn()
-    for land in (details.land_device_customers, details.land_billing, changes.land_crm, changes.land_ledger):
-        land(warehouse, warehouse.raw("api_pages")).or_warn()
+    pages, files = warehouse.raw("api_pages"), warehouse.raw("drop_files")
+    jobs_by_table = [
+        [
+            partial(vendor_files.land_shared_folders, warehouse, files, settings),
+            partial(vendor_files.land_statements, warehouse, files, settings),
+            partial(details.land_device_customers, warehouse, pages),
+        ],
+        [partial(details.land_billing, warehouse, pages)],
+        [partial(changes.land_crm, warehouse, pages)],
+        [partial(changes.land_ledger, warehouse, pages)],
+    ]
+    concurrently(spark, lambda jobs: [job().or_warn() for job in jobs], jobs_by_table)
     return refresh_mart(warehouse, kpi_subscription_audit, settings)

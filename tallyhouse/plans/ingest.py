@@ -34,8 +34,8 @@ def ingest_ledger(spark: SparkSession, data_dir: str, full_refresh: bool = False
 def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log that landing the CRM and the ledger leaves, with each pull's cursors."""
     warehouse = Warehouse.over(spark, data_dir)
-    for land in (changes.land_crm, changes.land_ledger):
-        land(warehouse, warehouse.raw("api_pages")).or_warn()
+    pages, jobs = warehouse.raw("api_pages"), (changes.land_crm, changes.land_ledger)
+    concurrently(spark, lambda land: land(warehouse, pages).or_warn(), jobs)
     pull = ("source_name", "entity", "run_id", "rows_loaded", "ran_at", "cursor_before")
     return run_log(warehouse).select(*pull, F.col("watermark").alias("cursor_after"))
 

@@ -140,7 +140,7 @@ def stg_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_project_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opportunities, quotes and the projects of both API generations."""
+    """Opportunities and the projects of both API generations with their client, and quotes."""
     records = _side_by_side(
         Tables.over(spark, data_dir),
         opportunities=projects.opportunities,
@@ -153,7 +153,7 @@ def stg_project_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("opportunity_id", "project_id", "quote_id").alias("record_id"),
         F.col("number").alias("record_number"),
         F.col("name").alias("record_name"),
-        "client_name",
+        F.when(F.col("entity") != "quotes", F.col("client_name")).alias("client_name"),
         "status",
         "price",
         "cost",

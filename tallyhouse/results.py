@@ -34,5 +34,5 @@ class JobResult:
         return self.rows
 
     def _summary(self) -> str | None:
-        count = self.problems.count()
-        return f"{self.job} finished with {count} problem(s)" if count else None
+        count, example = self.problems.selectExpr("count(*)", "min(to_json(struct(*)))").first()
+        return f"{self.job} finished with {count} problem(s), such as {example}" if count else None

@@ -12,6 +12,7 @@ from tallyhouse.sources.warehouse import Warehouse
 MEBIBYTE = 1024 * 1024
 LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
+FEW_FILES = 1_000
 
 
 def uploads(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
@@ -27,7 +28,9 @@ def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     reason; the modified time tells versions apart.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    path = F.regexp_replace("path", f"^{re.escape(storage.qualified(root))}/", "")
+    # Taken from the metadata column, so that a filter on it prunes files before they are opened.
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(location, f"^{re.escape(storage.qualified(root))}/", "")
     return files.select(
         path.alias("file_id"),
         F.regexp_extract(path, "^(.*)/", 1).alias("folder"),
@@ -41,6 +44,23 @@ def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files whose `file_id` is in `wanted`, reading as few other files' bytes as possible.
+
+    A join would drop the others only after reading them. A nightly run wants a few files out of a
+    large archive, so up to `FEW_FILES` ids become a filter that reaches the scan. Beyond that, the
+    scan gets the range of their sizes and times, and a join does the rest.
+    """
+    ids = [file_id for (file_id,) in wanted.select("file_id").take(FEW_FILES + 1)]
+    if len(ids) <= FEW_FILES:
+        quoted = ("'" + re.sub(r"['\\{]", r"\\\g<0>", file_id) + "'" for file_id in ids)
+        return files.where(f"file_id IN ({', '.join(quoted) or 'NULL'})")
+    largest, oldest = wanted.agg(F.max(or_zero("size_bytes")), F.min(F.unix_micros("modified_at"))).first()
+    fits = F.isnull("size_bytes") | (F.col("size_bytes") <= largest)
+    in_range = fits & (F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    return files.where(in_range).join(wanted, "file_id", "left_semi")
+
+
 def has_extension(*extensions: str) -> Column:
     return F.col("file_name").rlike(rf"(?i)\.({'|'.join(extensions)})\z")
 

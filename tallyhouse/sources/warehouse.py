@@ -1,7 +1,7 @@
 """Where one business's tables live.
 
     <root>/raw_<source>.parquet/entity=…/load_date=…   append-only landing tables
-    <root>/ingest_log.parquet                          run log and cursors
+    <root>/ingest_log.parquet/source_name=…            run log and cursors
     <root>/feeds/<name>                                web events and ad transfers
     <root>/<layer>/<name>                              staging, marts, checks and stream state
 """
@@ -62,8 +62,9 @@ class Warehouse:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def append(self, name: str, rows: DataFrame, *partition_by: str) -> None:
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+    def append(self, name: str, rows: DataFrame, *partition_by: str, within: str = "") -> None:
+        """Append to a table. Writers that keep `within` their own partition can run side by side."""
+        rows.write.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/{within}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that arrive in it."""

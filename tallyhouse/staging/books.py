@@ -54,6 +54,7 @@ _EXPORT = (
 _SALES_LINE = (
     record_id("line_key", "File and row number together."),
     _FILE_ID,
+    integer("file_row", "row", "Row number in that file."),
     text("_kind", "kind"),
     text("line_date", "cells.Date", "Date of the sale.", us_date),
     text("transaction_type", "cells.Type", "Invoice, sales receipt or credit memo."),
@@ -105,7 +106,7 @@ def legacy_sales_lines(landed: DataFrame) -> DataFrame:
 
 _WORKBOOK_ROW = (
     _FILE_ID,
-    text("_version", "version"),
+    text("version", "version", "The version of the workbook."),
     integer("sheet_row", "row", "Row number on the tab."),
     LOADED_AT,
 )
@@ -167,7 +168,7 @@ _SCHEDULE_MONTH = (
 
 def _newest_workbooks(landed: DataFrame, entity: str, fields: Fields) -> DataFrame:
     rows = read_payload(entity_rows(landed, entity), fields)
-    return latest_file_version(rows, "file_id", "_version")
+    return latest_file_version(rows, "file_id", "version")
 
 
 @model(

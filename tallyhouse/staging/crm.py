@@ -153,6 +153,7 @@ deals = record_model(
     (
         record_id("deal_id", "The deal's id in the CRM."),
         text("deal_name", "Deal_Name", "Title of the deal."),
+        text("description", "Description", "The salesperson's notes."),
         text("stage", "Stage", "Sales or delivery stage."),
         Derived("outcome", _outcome, "won, lost or open, by stage. An unknown stage is open."),
         text("sales_process", "Pipeline", "The set of stages that the deal moves through."),

@@ -55,6 +55,7 @@ _VENDOR = _ref("vendor", "VendorRef", "the vendor")
 _NUMBER = text("doc_number", "DocNumber", "Number printed on the document.")
 _DATE = day("txn_date", "TxnDate", "Date of the document.")
 _TOTAL = number("total_amount", "TotalAmt", "Total of the document; 0 if it was voided.")
+_NOTE = text("private_note", "PrivateNote", "The bookkeeper's note, which isn't printed.")
 _DUE = (
     day("due_date", "DueDate", "When payment is due."),
     number("balance", "Balance", "Amount still unpaid."),
@@ -125,6 +126,7 @@ invoices = record_model(
         _DATE,
         *_CUSTOMER,
         _TOTAL,
+        _NOTE,
         *_DUE,
         Derived("is_paid", lambda: or_zero("balance") == 0, "Whether nothing is left to pay."),
         text("currency", "CurrencyRef.value", "Currency code."),
@@ -142,6 +144,7 @@ bills = record_model(
         _DATE,
         *_VENDOR,
         _TOTAL,
+        _NOTE,
         *_DUE,
         *_STAMPS,
     ),
@@ -157,6 +160,7 @@ payments = record_model(
         _DATE,
         *_CUSTOMER,
         _TOTAL,
+        _NOTE,
         number("unapplied_amount", "UnappliedAmt", "Amount not yet applied to an invoice."),
         *_STAMPS,
     ),
@@ -172,6 +176,7 @@ estimates = record_model(
         _DATE,
         *_CUSTOMER,
         _TOTAL,
+        _NOTE,
         text("status", "TxnStatus", "Whether it is pending, accepted, closed or rejected."),
         day("expiration_date", "ExpirationDate", "When the offer lapses."),
         *_STAMPS,
@@ -188,6 +193,7 @@ purchase_orders = record_model(
         _DATE,
         *_VENDOR,
         _TOTAL,
+        _NOTE,
         text("status", "POStatus", "Whether it is open or closed."),
         *_STAMPS,
     ),

@@ -22,7 +22,7 @@ from tallyhouse.functions.fields import (
     time,
 )
 from tallyhouse.functions.numbers import money, or_zero, percent, product
-from tallyhouse.functions.text import holds, non_blank, non_empty
+from tallyhouse.functions.text import holds, let, non_blank, non_empty
 from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.staging.records import child_model, record_id, record_model
 
@@ -74,6 +74,7 @@ quotes = record_model(
         record_id("quote_id", "The quote's id."),
         text("number", "quoteNumber | number", "Number printed on the quote."),
         _NAME,
+        _CLIENT,
         text("status", f"state.name | state | {_SYSTEM_STATE}", "State of the quote."),
         amount("price", "price | totalPrice | total", "Quoted price."),
         amount("cost", "cost | totalCost", "Estimated cost."),
@@ -139,6 +140,7 @@ order_lines = child_model(
         text("order_number", "number", "Number of the order."),
         text("order_status", "status.name | status", "Status of the order."),
         time("ordered_at", "orderedDate", "When it was placed."),
+        time("modified_at", "modifiedDate", "When the order last changed."),
     ),
     list_path="products",
     child=(
@@ -168,7 +170,8 @@ def _payment_terms() -> Column:
             {order} IS NULL AS is_last, {order} AS rank, place,
             coalesce({term}, {change_order}) AS label))"""
     )
-    return non_empty(F.array_join(F.sort_array(ranked)["label"], " + "))
+    labels = F.array_compact(F.sort_array(ranked)["label"])
+    return let(labels, lambda known: F.when(F.size(known) > 0, F.array_join(known, " + ")))
 
 
 def _has_change_order() -> Column:

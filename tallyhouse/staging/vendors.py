@@ -87,6 +87,8 @@ device_accounts = record_model(
         text("state", "State", "State of the installation."),
         text("zip", "Postal Code", "ZIP of the installation, as typed."),
         _ADDRESS_KEY,
+        text("station_prefix", "CS Account Prefix", "First part of its station account."),
+        text("station_number", "CS Account Number", "Second part of its station account."),
         text("station_account", "SC_ACCOUNT", "The station account that its alarms go to."),
         text("service_package", "Service Package", "The vendor's plan."),
         text("started_on", "Join Date (EDT)", "When it was opened.", us_date),
@@ -238,6 +240,7 @@ _printed_lines = record_model(
         amount("amount", "amount", "Amount for the whole period; negative for a credit."),
         text("invoice_number", "invoice_number", "The invoice that the section belongs to."),
         integer("line_no", "line", "Position on the statement."),
+        text("file_id", "file_id", "The statement file."),
         text("source_file", "file", "Name of the statement file."),
     ),
 )

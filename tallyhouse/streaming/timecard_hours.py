@@ -46,5 +46,5 @@ def apply_batch(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
 
 def _per_pull(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*HOURS_KEY, "_run_id").agg(
-        F.sum("hours").cast(EXACT).alias("hours"), F.max("_loaded_at").alias("_loaded_at")
+        F.sum("hours").try_cast(EXACT).alias("hours"), F.max("_loaded_at").alias("_loaded_at")
     )

@@ -120,11 +120,11 @@ def stopping_before_append(number):
     """Expect the job within to be killed just before its `number`th append to any table."""
     append, calls = Warehouse.append, []
 
-    def counted(*arguments):
+    def counted(*arguments, **options):
         calls.append(arguments)
         if len(calls) == number:
             raise Stopped
-        append(*arguments)
+        append(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "append", counted)

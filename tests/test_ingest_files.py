@@ -4,8 +4,11 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tallyhouse import Settings, Tables
 from tallyhouse.ingest import books, feeds, vendor_files
+from tallyhouse.sources.files import read_drop_folder
 from tallyhouse.staging import books as staged_books
 from tallyhouse.staging import vendors
 from tests.files import ITEM_INVOICE, RECURRING_REPORT, STATEMENT, grid, pdf, workbook
@@ -67,6 +70,19 @@ def test_shared_folders_skip_loaded_files_and_retry_failed_ones(warehouse):
     ]
 
 
+@pytest.mark.parametrize("few_files", [0, 10])
+def test_skipped_files_are_never_opened(spark, warehouse, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr("tallyhouse.sources.files.FEW_FILES", few_files)
+    folder = tmp_path / "drop" / "statements"
+    folder.mkdir(parents=True)
+    (folder / "it's a+b ${x} 100%.pdf").write_bytes(pdf(grid(STATEMENT)))
+    (folder / "scan.tiff").write_bytes(bytes(100_000))
+    listed = read_drop_folder(spark, str(tmp_path / "drop"))
+    (folder / "scan.tiff").unlink()
+    result = vendor_files.land_statements(warehouse, listed)
+    assert rows(result.rows, "outcome", "lines_landed") == [("loaded", 4), ("not_pdf", 0)]
+
+
 def test_a_statement_lands_whole_or_not_at_all(warehouse):
     texts = {"sound": STATEMENT, "off": STATEMENT.replace("; 3.25", "; 3.26")}
     uploads = [upload(name, "statements/a.pdf", pdf(grid(text), backwards=True)) for name, text in texts.items()]

@@ -156,7 +156,7 @@ def test_terminated_devices_land_as_stubs_and_a_mostly_refused_run_fails(warehou
         {"customerId": 2, "isTerminated": True},
     ]
     assert rows(run_log(warehouse), "run_id", "rows_loaded") == [("run-01", 2)]
-    assert {run for _, run in rows(result.problems)} == {"run-02"}
+    assert rows(result.problems, "_run_id", "refused", "ids") == [("run-02", 3, 4)]
 
 
 def test_a_device_run_whose_details_failed_is_not_logged(warehouse):
@@ -165,7 +165,7 @@ def test_a_device_run_whose_details_failed_is_not_logged(warehouse):
         page("vendor", "device_detail", 1, 1, None, 502, "1"),
     ]
     result = details.land_device_customers(warehouse, frame(pages, "api_pages"))
-    assert rows(result.problems) == [("device_detail", "run-01")]
+    assert rows(result.problems, "entity", "_run_id") == [("device_detail", "run-01")]
     assert run_log(warehouse).isEmpty()
 
 
