@@ -29,7 +29,12 @@ OCCASIONAL_FEEDS = (
     "legacy_sales_lines",
     "file_manifest",
 )
-WATCHED_TABLES = (*(f"raw_{source}" for source in SOURCES), "web_events", "ad_stats", "ad_campaigns")
+WATCHED_TABLES = (
+    *(f"raw_{source}" for source in SOURCES),
+    "web_events",
+    "ad_stats",
+    "ad_campaigns",
+)
 
 
 def warehouse_freshness(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:

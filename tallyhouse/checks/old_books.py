@@ -32,7 +32,8 @@ def with_fiscal_years(exports: DataFrame) -> DataFrame:
 
 def book_years(exports: DataFrame, rows: DataFrame) -> DataFrame:
     """`with_fiscal_years` for the exports that have report rows, with `truncated`."""
-    return with_fiscal_years(exports).join(rows.select("file_id", "truncated").distinct(), "file_id")
+    files_read = rows.select("file_id", "truncated").distinct()
+    return with_fiscal_years(exports).join(files_read, "file_id")
 
 
 def ledger_differences(years: DataFrame, rows: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def ledger_differences(years: DataFrame, rows: DataFrame) -> DataFrame:
     account = F.lower(F.when(is_ledger, totalled).otherwise(F.col("label")))
     balance = F.when(is_ledger, _amount("Balance")).otherwise(_amount("Debit") - _amount("Credit"))
     depths = F.sequence(F.lit(1), F.size(F.split("account", ":")))
-    ancestry = F.transform(depths, lambda depth: F.call_function("substring_index", "account", F.lit(":"), depth))
+    ancestry = F.transform(
+        depths, lambda depth: F.call_function("substring_index", "account", F.lit(":"), depth)
+    )
     off_by = F.abs(F.col("trial_balance") - or_zero("general_ledger"))
     return (
         lookup(rows.where(F.isnotnull("label")), pairs, "file_id", "inner")
@@ -71,7 +74,9 @@ def ledger_differences(years: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def year_coverage(years: DataFrame, differences: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def year_coverage(
+    years: DataFrame, differences: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per set of books and year: whether it has a trial balance and a whole ledger."""
     is_ledger = F.col("is_ledger")
     is_covered = holds(F.col("covered_through") == _day_of_year(12, 31))
@@ -87,7 +92,8 @@ def year_coverage(years: DataFrame, differences: DataFrame, settings: Settings =
             total("differences").alias("differences"),
         )
         .withColumn(
-            "is_ok", F.col("has_trial_balance") & (F.col("differences") == 0) & (is_covered | is_waived)
+            "is_ok",
+            F.col("has_trial_balance") & (F.col("differences") == 0) & (is_covered | is_waived),
         )
     )
 
@@ -101,9 +107,14 @@ def _covered(years: DataFrame) -> DataFrame:
         years.where(F.col("is_ledger") & ~F.col("truncated"))
         .groupBy(*BOOK_YEAR, F.greatest("period_start", new_year).alias("first"))
         .agg(F.max(F.least("period_end", _day_of_year(12, 31))).alias("last"))
-        .withColumns({"reach": F.max("last").over(in_order), "next_first": F.lead("first").over(in_order)})
+        .withColumns(
+            {"reach": F.max("last").over(in_order), "next_first": F.lead("first").over(in_order)}
+        )
         .groupBy(*BOOK_YEAR)
-        .agg(F.min("first").alias("first"), F.min(F.when(is_before_gap, F.col("reach"))).alias("covered_through"))
+        .agg(
+            F.min("first").alias("first"),
+            F.min(F.when(is_before_gap, F.col("reach"))).alias("covered_through"),
+        )
         .where(F.col("first") == new_year)
     )
 
@@ -114,5 +125,7 @@ def _day_of_year(month: int, day: int) -> Column:
 
 def _amount(header: str) -> Column:
     """The amount under a header, which may have a date stacked on top; blank is 0."""
-    under_header = F.filter("cells", lambda cell: F.substring_index(cell["name"], " | ", -1) == header)
+    under_header = F.filter(
+        "cells", lambda cell: F.substring_index(cell["name"], " | ", -1) == header
+    )
     return or_zero(cell_number(F.get(under_header, 0)["value"]))

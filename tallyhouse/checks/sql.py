@@ -12,9 +12,12 @@ SELECT *, ({TODAY} - newest::DATE)::INT AS age_days,
         AS max_age_days,
     coalesce(newest < TIMESTAMP '2026-10-14 09:15:00' - to_days(max_age_days), true) AS is_stale,
     CASE WHEN NOT is_stale THEN NULL
-        WHEN max_age_days = 45 THEN 'Put the vendor''s latest statement or invoice in its drop folder.'
-        WHEN source_name IN ('web', 'ads') THEN 'Check that the platform''s daily export still runs.'
-        ELSE 'Find out why the ' || source_name || ' ingest stopped, and run it again.' END AS remedy
+        WHEN max_age_days = 45 THEN
+            'Put the vendor''s latest statement or invoice in its drop folder.'
+        WHEN source_name IN ('web',
+        'ads') THEN 'Check that the platform''s daily export still runs.'
+        ELSE 'Find out why the ' || source_name || ' ingest stopped, and run it again.' END
+            AS remedy
 FROM (
     SELECT source_name, entity, {utc("max(_loaded_at)")} AS newest
     FROM (SELECT source_name, entity, _loaded_at FROM ({ALL_LANDED})
@@ -31,13 +34,16 @@ FROM (
 
 _earned = partial(group_total, "ProfitAndLoss")
 _held = partial(group_total, "BalanceSheet")
-_NET_INCOME = "max(amount) FILTER (line_type = 'account' AND label = 'Net Income' AND report = '{}')".format
+_NET_INCOME = (
+    "max(amount) FILTER (line_type = 'account' AND label = 'Net Income' AND report = '{}')".format
+)
 
 STATEMENT_DIFFERENCES = f"""
 WITH lines AS (
     SELECT * REPLACE (coalesce(amount, 0) AS amount) FROM ({REPORT_LINES}) WHERE month IS NOT NULL
 ), months AS (
-    SELECT month, {_earned("Income")} - {_earned("COGS")} AS margin, {_earned("GrossProfit")} AS gross,
+    SELECT month, {_earned("Income")} - {_earned("COGS")} AS margin,
+        {_earned("GrossProfit")} AS gross,
         {_earned("Expenses")} AS expenses, {_earned("NetOperatingIncome")} AS operating,
         {_earned("OtherIncome")} - {_earned("OtherExpenses")} AS sundry,
         {_earned("NetOtherIncome")} AS other, {_earned("NetIncome")} AS net,

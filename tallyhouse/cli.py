@@ -7,7 +7,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.ingest import books, changes, details, feeds, vendor_files
+from tallyhouse.ingest import (
+    billing,
+    changes,
+    devices,
+    feeds,
+    legacy,
+    projects,
+    statements,
+    vendor_files,
+    workbooks,
+)
 from tallyhouse.ingest.financial_reports import land_financial_reports
 from tallyhouse.ingest.sweep import billing_worklist
 from tallyhouse.ingest.timecards import land_timecards
@@ -25,21 +35,21 @@ log = logging.getLogger(__name__)
 CURSOR_JOBS = {
     "crm": changes.land_crm,
     "ledger": changes.land_ledger,
-    "billing": details.land_billing,
-    "project-costs": details.land_project_costs,
+    "billing": billing.land_billing,
+    "project-costs": projects.land_project_costs,
 }
 WHOLE_PULL_JOBS = {
-    "project-lists": changes.land_project_lists,
-    "devices": details.land_device_customers,
+    "project-lists": projects.land_project_lists,
+    "devices": devices.land_device_customers,
     "timecards": land_timecards,
     "reports": land_financial_reports,
 }
 FILE_JOBS = {
     "uploads": vendor_files.land_uploads,
     "shared-folders": vendor_files.land_shared_folders,
-    "statements": vendor_files.land_statements,
-    "legacy": books.land_legacy_exports,
-    "workbooks": books.land_close_workbooks,
+    "statements": statements.land_statements,
+    "legacy": legacy.land_legacy_exports,
+    "workbooks": workbooks.land_close_workbooks,
 }
 STREAMS = {
     "crm-state": (latest_state.start, "raw_crm"),
@@ -78,14 +88,18 @@ def _land_pages(warehouse: Warehouse, _: Settings, options: argparse.Namespace)
     return [land(source) for source in options.sources]
 
 
-def _land_files(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> list[JobResult]:
+def _land_files(
+    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
+) -> list[JobResult]:
     folder = options.folder
     files = read_drop_folder(warehouse.spark, folder) if folder else warehouse.raw("drop_files")
     return [FILE_JOBS[kind](warehouse, files, settings) for kind in options.kinds]
 
 
 def _load_events(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> list[JobResult]:
-    feeds.load_event_shards(warehouse, feeds.read_event_shards(warehouse.spark, options.folder, options.shards))
+    feeds.load_event_shards(
+        warehouse, feeds.read_event_shards(warehouse.spark, options.folder, options.shards)
+    )
     return []
 
 
@@ -102,7 +116,9 @@ def _sweep(warehouse: Warehouse, settings: Settings, _: argparse.Namespace) -> l
     return []
 
 
-def _transform(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> list[JobResult]:
+def _transform(
+    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
+) -> list[JobResult]:
     if options.validate:
         log.info("%d models are valid", len(validate(warehouse, settings, options.models)))
         return []
@@ -111,7 +127,9 @@ def _transform(warehouse: Warehouse, settings: Settings, options: argparse.Names
     return [result]
 
 
-def _stream(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> list[JobResult]:
+def _stream(
+    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
+) -> list[JobResult]:
     start, table = STREAMS[options.name]
     extra = [settings] if start is file_drop.start else []
     rows = warehouse.stream(table, options.files_per_batch)
@@ -124,7 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="the warehouse's folder")
     parser.add_argument("--base", help="a folder of raw tables to work on top of; it is only read")
     parser.add_argument(
-        "--as-of", required=True, type=datetime.fromisoformat, help="the time of the run; UTC if it has no zone"
+        "--as-of",
+        required=True,
+        type=datetime.fromisoformat,
+        help="the time of the run; UTC if it has no zone",
     )
     parser.add_argument("--settings", help="a TOML file with the business's own settings")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -149,12 +170,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("accounts", nargs="+", type=int)
     command.set_defaults(run=_load_ads)
 
-    command = commands.add_parser("sweep", help="list the projects whose billing is due to be fetched")
+    command = commands.add_parser(
+        "sweep", help="list the projects whose billing is due to be fetched"
+    )
     command.set_defaults(run=_sweep)
 
     command = commands.add_parser("transform", help="publish staging and marts, then run the gates")
     command.add_argument("models", nargs="*", help="rebuild only these")
-    command.add_argument("--validate", action="store_true", help="analyze the models; write nothing")
+    command.add_argument(
+        "--validate", action="store_true", help="analyze the models; write nothing"
+    )
     command.set_defaults(run=_transform)
 
     command = commands.add_parser("stream", help="keep a live table current")

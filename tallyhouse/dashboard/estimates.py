@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_of, week_ending
 from tallyhouse.marts.sales import real_deals
 from tallyhouse.models import model
+from tallyhouse.operators.periods import each_grain
 from tallyhouse.staging import crm, web
 
 # The estimated median is off by at most one rank in this many.
@@ -17,9 +18,7 @@ REGISTER_BITS = 15
 @model(crm.deals)
 def days_to_win(deals: DataFrame) -> DataFrame:
     """The median days from creating a deal to winning it, per month and year of closing."""
-    periods = F.stack(
-        F.lit(2), F.lit("month"), month_of("closed_date"), F.lit("year"), F.trunc("closed_date", "year")
-    )
+    periods = each_grain(month=month_of("closed_date"), year=F.trunc("closed_date", "year"))
     return (
         real_deals(deals)
         .where(F.col("outcome") == "won")
@@ -45,9 +44,7 @@ def web_users(sessions: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip an id that is the empty string.
         F.hll_sketch_agg(F.xxhash64("user_pseudo_id"), REGISTER_BITS).alias("visitors"),
     )
-    periods = F.stack(
-        F.lit(2), F.lit("week"), week_ending("session_date"), F.lit("month"), month_of("session_date")
-    )
+    periods = each_grain(week=week_ending("session_date"), month=month_of("session_date"))
     channels = F.array_distinct(F.array("channel_group", F.lit("(all)")))
     return (
         daily.select("*", periods.alias("grain", "period"))

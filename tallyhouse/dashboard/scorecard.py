@@ -48,7 +48,12 @@ def written_business(deals: DataFrame) -> DataFrame:
 
 
 @model(
-    closed_revenue, written_business, crm.sales_trackers, weekly_sales, weekly_delivery, weekly_churn
+    closed_revenue,
+    written_business,
+    crm.sales_trackers,
+    weekly_sales,
+    weekly_delivery,
+    weekly_churn,
 )
 def operating_scorecard(
     closed: DataFrame,

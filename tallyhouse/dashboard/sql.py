@@ -50,7 +50,8 @@ FROM ({DEALS_WITH_FIELDS})
 DEAL_PROFILES = f"""
 SELECT deal_id, age_days, {_tier("age_days", 60, 120, 180, 360)} AS age_tier,
     {_tier("amount", 10_000, 20_000, 30_000, 40_000)} AS amount_tier,
-    if(probability < 100, expected_revenue * 0.003, 0)::{RATE} AS labor_hours, man_days, is_recurring,
+    if(probability < 100, expected_revenue * 0.003, 0)::{RATE} AS labor_hours, man_days,
+    is_recurring,
     CASE len(used) WHEN 0 THEN 'none' WHEN 1 THEN used[1] ELSE 'combined' END AS activity_mix,
     if({CHANNEL} IN {MARKETING_CHANNELS}, amount, 0)::{MONEY} AS marketing_amount
 FROM (SELECT *, list_distinct([if({number("Tasks_Involved")} = 1, 'tasks', NULL),
@@ -73,9 +74,11 @@ FROM ({_DEALS}) GROUP BY 1, 2
 """
 
 SALES_FORECAST = f"""
-SELECT {TODAY} AS as_of_date, {count("won AND recent")} AS won_365d, {count("lost AND recent")} AS lost_365d,
+SELECT {TODAY} AS as_of_date, {count("won AND recent")} AS won_365d,
+    {count("lost AND recent")} AS lost_365d,
     {count("created_date > DATE '2025-10-14'")} AS created_365d,
-    {count(f"shown = 'open' AND closing_date BETWEEN {TODAY} AND DATE '2027-01-11'")} AS open_next_90d,
+    {count(f"shown = 'open' AND closing_date BETWEEN {TODAY} AND DATE '2027-01-11'")}
+        AS open_next_90d,
     {divide("100 * won_365d", "won_365d + lost_365d")} AS win_rate_pct,
     avg(amount) FILTER (won AND recent) AS avg_won_size,
     win_rate_pct / 100 * open_next_90d AS predicted_wins,
@@ -108,7 +111,8 @@ SELECT created_year, week_number, won_amount,
     52 * sum(commercial_amount) OVER so_far / week_number AS commercial_run_rate, recurring_pct,
     lag(recurring_pct) OVER (ORDER BY created_year, week_number) AS previous_recurring_pct
 FROM (SELECT year(created_date)::INT AS created_year, {_week_number("created_date")} AS week_number,
-        {total("amount", "won")} AS won_amount, {total("amount", "won AND commercial")} AS commercial_amount,
+        {total("amount", "won")} AS won_amount,
+        {total("amount", "won AND commercial")} AS commercial_amount,
         100 * {divide(count("is_recurring"), count("won"))} AS recurring_pct
     FROM ({_DEALS}) WHERE created_date IS NOT NULL GROUP BY 1, 2)
 WINDOW so_far AS (PARTITION BY created_year ORDER BY week_number)
@@ -121,7 +125,8 @@ FROM ({_DEALS}) WHERE commercial AND probability BETWEEN 1 AND 99 GROUP BY 1, 2,
 """
 
 CLOSED_REVENUE = f"""
-SELECT deal_id, deal_name, owner_name, stage, closing_date, {saturday("closing_date")} AS week_ending, amount
+SELECT deal_id, deal_name, owner_name, stage, closing_date,
+    {saturday("closing_date")} AS week_ending, amount
 FROM ({_DEALS}) WHERE probability = 100 AND {equals("Test_Record", "false")}
     AND closing_date BETWEEN DATE '2025-04-14' AND {TODAY}
 """
@@ -144,7 +149,8 @@ WITH history AS (
         FROM {current("crm", "stage_history")})
     WHERE changed IS NOT NULL)
 SELECT week_ending, deal_id, history_id, h.stage, h.probability, revenue AS expected_revenue,
-    if(h.probability < 100, revenue, NULL) AS open_revenue, (open_revenue * 0.0033)::{RATE} AS open_hours,
+    if(h.probability < 100, revenue, NULL) AS open_revenue,
+    (open_revenue * 0.0033)::{RATE} AS open_hours,
     if(h.probability = 100 AND {_CLOSED_THIS_YEAR}, revenue, NULL) AS accrued_revenue
 FROM history h JOIN ({DEALS_WITH_FIELDS}) USING (deal_id)
 JOIN {saturdays("DATE '2025-04-19'")} ON created_date BETWEEN DATE '2023-01-01' AND week_ending
@@ -181,13 +187,15 @@ WHERE {saturday("finished")} = week_ending GROUP BY week_ending
 """
 
 OPEN_HOURS_BY_OWNER = f"""
-SELECT week_ending, owner_name, count(*) AS open_deals, {total("open_hours", as_type=RATE)} AS open_hours
+SELECT week_ending, owner_name, count(*) AS open_deals,
+    {total("open_hours", as_type=RATE)} AS open_hours
 FROM {_SNAPSHOTS} WHERE s.probability < 100 AND week_ending BETWEEN DATE '2025-10-14' AND {TODAY}
 GROUP BY 1, 2
 """
 
 WEEKLY_CHURN = f"""
-SELECT week_ending, count(activated_on) AS base_subscriptions, count(ended_on) AS ended_subscriptions,
+SELECT week_ending, count(activated_on) AS base_subscriptions,
+    count(ended_on) AS ended_subscriptions,
     {divide("100 * ended_subscriptions", "base_subscriptions")} AS churn_pct
 FROM {saturdays("DATE '2023-10-14'")} LEFT JOIN ({SUBSCRIPTIONS}) ON activated_on <= week_ending
     AND (ended_on IS NULL OR ended_on + INTERVAL 12 MONTH >= week_ending)
@@ -196,7 +204,8 @@ GROUP BY week_ending
 
 
 def _of_week(value: str, source: str, where: str = "true", as_type: str = MONEY) -> str:
-    return f"(SELECT {total(value, where, as_type)} FROM {source} x WHERE x.week_ending = w.week_ending)"
+    summed = total(value, where, as_type)
+    return f"(SELECT {summed} FROM {source} x WHERE x.week_ending = w.week_ending)"
 
 
 OPERATING_SCORECARD = f"""
@@ -218,7 +227,8 @@ LEFT JOIN ({WEEKLY_DELIVERY}) USING (week_ending) LEFT JOIN ({WEEKLY_CHURN}) USI
 
 _INVOICES = f"""
 SELECT {text("subscription_id")} AS subscription_id, {text("status")} AS status,
-    coalesce({trim("subscription_id")} <> '', false) AS recurs, {day("invoice_date")} AS invoice_date,
+    coalesce({trim("subscription_id")} <> '', false) AS recurs,
+    {day("invoice_date")} AS invoice_date,
     {day("due_date")} AS due_date, {number("sub_total")} AS sub_total, {number("total")} AS total,
     {number("discount_percent")}::{RATE} AS discount_percent
 FROM {current("billing", "invoices")}
@@ -245,8 +255,10 @@ FROM (SELECT *, coalesce(ended_on, {TODAY}) AS until FROM ({SUBSCRIPTIONS})) GRO
 
 SUBSCRIPTION_REVENUE = f"""
 SELECT month, {count("is_new")} AS new_invoices, {total("earned")} AS revenue,
-    {total("earned", "is_new")} AS new_revenue, {total("earned", "is_new IS NOT TRUE")} AS existing_revenue,
-    {total("earned", "ended_on IS NOT NULL")} AS ended_revenue, count(DISTINCT customer_id) AS customers,
+    {total("earned", "is_new")} AS new_revenue,
+    {total("earned", "is_new IS NOT TRUE")} AS existing_revenue,
+    {total("earned", "ended_on IS NOT NULL")} AS ended_revenue,
+    count(DISTINCT customer_id) AS customers,
     {divide("coalesce(sum(earned), 0)", "customers")} AS revenue_per_customer
 FROM (SELECT {month("invoice_date")} AS month, {month("activated_on")} = month AS is_new, ended_on,
         customer_id, if(i.status NOT IN ('Draft', 'Void'), sub_total, 0) AS earned
@@ -256,18 +268,22 @@ GROUP BY month
 """
 
 INVOICE_STATUS = f"""
-SELECT if(due_date < {TODAY} AND status IN ('Open', 'Partially Paid'), 'Overdue', status) AS derived_status,
+SELECT if(due_date < {TODAY} AND status IN ('Open', 'Partially Paid'), 'Overdue',
+    status) AS derived_status,
     if(recurs, 'Subscription', 'Invoice') AS invoice_type,
     {_tier(f"({TODAY} - invoice_date)", 20, 60, 90, 180)} AS age_tier, count(*) AS invoices,
-    {total("total")} AS total_value, {total("sub_total * discount_percent * 0.01")} AS discount_amount,
+    {total("total")} AS total_value,
+    {total("sub_total * discount_percent * 0.01")} AS discount_amount,
     coalesce(sum(total), 0) / invoices AS avg_sale
 FROM ({_INVOICES}) GROUP BY 1, 2, 3
 """
 
 INVOICES_TO_DATE = f"""
 SELECT invoice_date, count(*) AS invoices, {total("total")} AS invoice_value,
-    sum(invoices) OVER mtd::BIGINT AS mtd_invoices, sum(coalesce(sum(total), 0)) OVER mtd::{MONEY} AS mtd_value,
-    sum(invoices) OVER ytd::BIGINT AS ytd_invoices, sum(coalesce(sum(total), 0)) OVER ytd::{MONEY} AS ytd_value,
+    sum(invoices) OVER mtd::BIGINT AS mtd_invoices,
+    sum(coalesce(sum(total), 0)) OVER mtd::{MONEY} AS mtd_value,
+    sum(invoices) OVER ytd::BIGINT AS ytd_invoices,
+    sum(coalesce(sum(total), 0)) OVER ytd::{MONEY} AS ytd_value,
     sum(coalesce(sum(sub_total) FILTER (recurs), 0)) OVER ytd::{MONEY} AS ytd_subscription_revenue
 FROM ({_INVOICES}) WHERE invoice_date IS NOT NULL GROUP BY invoice_date
 WINDOW mtd AS (PARTITION BY {month("invoice_date")} ORDER BY invoice_date),

@@ -56,13 +56,14 @@ def weekly_churn(subscriptions: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(billing.subscriptions, billing.invoices)
-def expense_coverage(subscriptions: DataFrame, invoices: DataFrame, settings: Settings) -> DataFrame:
+def expense_coverage(
+    subscriptions: DataFrame, invoices: DataFrame, settings: Settings
+) -> DataFrame:
     """Upcoming subscription billing, and this year's invoices, as shares of monthly expense."""
-    upcoming = subscriptions.where("is_live").select(F.col("next_billing_on").alias("day"), "amount")
-    this_year = F.col("invoice_date").between(settings.today.replace(month=1, day=1), settings.today)
-    invoiced = invoices.where(this_year).select(
-        F.col("invoice_date").alias("day"), F.col("total").alias("amount")
-    )
+    upcoming = subscriptions.where("is_live").selectExpr("next_billing_on AS day", "amount")
+    new_year = settings.today.replace(month=1, day=1)
+    this_year = F.col("invoice_date").between(new_year, settings.today)
+    invoiced = invoices.where(this_year).selectExpr("invoice_date AS day", "total AS amount")
     expense = F.lit(settings.monthly_operating_expense)
     return (
         tagged("measure", next_billing=upcoming, invoiced=invoiced)

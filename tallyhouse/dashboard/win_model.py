@@ -82,7 +82,7 @@ def win_probabilities(deals: DataFrame) -> DataFrame:
 
 def report_quality(scored: DataFrame) -> Quality:
     """Measure `win_probabilities` on its test deals, and log the result."""
-    test = scored.where(F.col("split") == "test").withColumn("label", F.col("is_won").cast("double"))
+    test = scored.where("split = 'test'").withColumn("label", F.col("is_won").cast("double"))
     deals, win_rate, mean = test.agg(F.count("*"), F.avg("label"), F.avg("win_probability")).first()
     has_both_outcomes = deals > 0 and 0 < win_rate < 1
     ranking = BinaryClassificationEvaluator(rawPredictionCol="win_probability")

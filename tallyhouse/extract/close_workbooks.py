@@ -74,7 +74,9 @@ def month_tab_rows(sheet_rows: DataFrame) -> DataFrame:
     then the job's amount stands under '$ to Defer', with the share and the deferral to its right.
     """
     tab, lone = _tab(), F.col("lone")
-    is_header = holds(F.array_contains("labels", "customer") & F.array_contains("labels", "original month"))
+    is_header = holds(
+        F.array_contains("labels", "customer") & F.array_contains("labels", "original month")
+    )
     is_title = is_upper_case(lone) | lone.rlike(r"(?i)^(parts|merch)( deferral)?\z")
     is_value = cell_number(lone, "double").isNotNull() | cell_month(lone).isNotNull()
     section = F.upper(F.regexp_replace(lone, r"(?i) deferral\z", ""))
@@ -84,7 +86,9 @@ def month_tab_rows(sheet_rows: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "labels": F.transform("cells", folded),
-                "lone": F.when(F.size(F.array_compact("cells")) == 1, strip(F.element_at("cells", -1))),
+                "lone": F.when(
+                    F.size(F.array_compact("cells")) == 1, strip(F.element_at("cells", -1))
+                ),
             }
         )
         .withColumns(
@@ -99,8 +103,10 @@ def month_tab_rows(sheet_rows: DataFrame) -> DataFrame:
     )
 
     defer_at, share_at = F.col("defer_at"), position("header", "%")
-    share, deferral = cell_number(F.get("cells", defer_at)), cell_number(F.get("cells", defer_at + 1))
-    rows = rows.withColumn("is_shifted", share_at.isNull() & (share > 0) & (share <= 1) & deferral.isNotNull())
+    share = cell_number(F.get("cells", defer_at))
+    deferral = cell_number(F.get("cells", defer_at + 1))
+    is_shifted = share_at.isNull() & (share > 0) & (share <= 1) & deferral.isNotNull()
+    rows = rows.withColumn("is_shifted", is_shifted)
 
     def place(shift: int, as_headed: Column) -> Column:
         return F.when(F.col("is_shifted"), defer_at + shift).otherwise(as_headed)
@@ -119,10 +125,16 @@ def month_tab_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def deferral_lines(tab_rows: DataFrame) -> DataFrame:
     """One row per job among `month_tab_rows`. Cells that aren't read stay in `notes`, as JSON."""
-    texts = {"project_name": "project (if any)", "estimate": "estimate", "invoice_month": "invoice month"}
+    texts = {
+        "project_name": "project (if any)",
+        "estimate": "estimate",
+        "invoice_month": "invoice month",
+    }
     headed = (position("header", label) for label in ("customer", "original month"))
     read = F.array("job_at", "share_at", "defer_at", *headed)
-    others = F.transform("cells", lambda cell, index: F.when(~holds(F.array_contains("read", index + 1)), cell))
+    others = F.transform(
+        "cells", lambda cell, index: F.when(~holds(F.array_contains("read", index + 1)), cell)
+    )
     notes = named_cells(numbered_repeats(F.col("header")), others)
     original_month = cell_under("header", "original month")
     return (
@@ -160,7 +172,8 @@ def typed_totals(tab_rows: DataFrame) -> DataFrame:
     # A block's lines are the tab's so far, less those there were at the last header or total.
     before = tab.latest_above(F.when(F.col("is_header") | F.col("is_total"), F.col("so_far")))
     block = F.struct(
-        *((F.col(f"so_far.{part}") - or_zero(f"before.{part}")).alias(part) for part in ("lines", "sum"))
+        (F.col("so_far.lines") - or_zero("before.lines")).alias("lines"),
+        (F.col("so_far.sum") - or_zero("before.sum")).alias("sum"),
     )
 
     def ties(lines: str) -> Column:
@@ -172,7 +185,9 @@ def typed_totals(tab_rows: DataFrame) -> DataFrame:
         .withColumn("is_total", F.isnull("customer_name") & (is_labelled | is_bare))
         .withColumn("before", before)
         .where("is_total")
-        .withColumns({"block": block, "sheet_total": F.coalesce(labelled_total, _amount(F.col("lone")))})
+        .withColumns(
+            {"block": block, "sheet_total": F.coalesce(labelled_total, _amount(F.col("lone")))}
+        )
         .where(is_labelled | (F.col("block.lines") > 0) | ties("so_far"))
         .withColumn("covered", F.when(covers_tab, F.col("so_far")).otherwise(F.col("block")))
         .select(
@@ -198,7 +213,9 @@ def discount_schedule(sheet_rows: DataFrame) -> DataFrame:
     note = non_empty(F.array_join(cells_after("cells", F.size("header")), " "))
     return (
         sheet_rows.where(in_folder(DISCOUNTS_FOLDER) & (folded("tab") == SCHEDULE_TAB))
-        .withColumns({"header": _tab().first_above(header), "first": F.get(F.array_compact("cells"), 0)})
+        .withColumns(
+            {"header": _tab().first_above(header), "first": F.get(F.array_compact("cells"), 0)}
+        )
         .withColumn("month", cell_month("first"))
         .dropna(subset=["header", "month"])
         .select(*_PLACE, "month", *amounts, note.alias("note"))
@@ -210,7 +227,9 @@ def _tab() -> Reading:
 
 
 def _with_tab_month(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.withColumns({"tab_month": tab_month("tab"), "is_revised": is_revised_tab("tab")})
+    return sheet_rows.withColumns(
+        {"tab_month": tab_month("tab"), "is_revised": is_revised_tab("tab")}
+    )
 
 
 def _amount(cell: Column) -> Column:

@@ -88,13 +88,19 @@ def report_rows(files: DataFrame) -> DataFrame:
         .otherwise("data")
     )
     cells = named_cells("layout.names", "cells", skip=F.col("layout.is_labelled").cast("int"))
-    return body.select("file_id", "row_no", kind.alias("kind"), "label", cells.alias("cells"), "truncated")
+    return body.select(
+        "file_id", "row_no", kind.alias("kind"), "label", cells.alias("cells"), "truncated"
+    )
 
 
 def outline(rows: DataFrame) -> DataFrame:
     """The labelled `report_rows` and each file's first, without the bulk of plain transactions."""
     is_first = Reading("file_id", order="row_no").previous("row_no").isNull()
-    return rows.withColumn("is_first", is_first).where("is_first OR label IS NOT NULL").drop("is_first")
+    return (
+        rows.withColumn("is_first", is_first)
+        .where("is_first OR label IS NOT NULL")
+        .drop("is_first")
+    )
 
 
 def with_section_paths(rows: DataFrame) -> DataFrame:
@@ -104,7 +110,8 @@ def with_section_paths(rows: DataFrame) -> DataFrame:
     can hold. The rows stream past it in the partitions that `report_rows` made, one per file.
     """
     schema = StructType(list(rows.schema)).add("section_path", ArrayType(StringType()))
-    return rows.sortWithinPartitions("file_id", "row_no").mapInArrow(shipped(_track_sections), schema)
+    in_order = rows.sortWithinPartitions("file_id", "row_no")
+    return in_order.mapInArrow(shipped(_track_sections), schema)
 
 
 def list_rows(files: DataFrame) -> DataFrame:
@@ -118,7 +125,9 @@ def list_rows(files: DataFrame) -> DataFrame:
         .withColumn("list_name", F.regexp_replace(first, "^!", ""))
         .withColumn("names", same_tag.carry("cells", is_header))
         .where(~is_header)
-        .select("file_id", "row_no", "list_name", named_cells("names", "cells", skip=1).alias("cells"))
+        .select(
+            "file_id", "row_no", "list_name", named_cells("names", "cells", skip=1).alias("cells")
+        )
     )
 
 
@@ -144,7 +153,8 @@ def _track_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     file_read, path = None, ()
     for batch in batches:
         paths = []
-        for file_id, kind, label in zip(*batch.select(["file_id", "kind", "label"]).to_pydict().values()):
+        columns = (batch[name].to_pylist() for name in ("file_id", "kind", "label"))
+        for file_id, kind, label in zip(*columns):
             if file_id != file_read:
                 file_read, path = file_id, ()
             if kind == "total":

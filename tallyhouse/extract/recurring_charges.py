@@ -57,6 +57,7 @@ def recurring_charges(runs: DataFrame) -> DataFrame:
         cell_number(first_matching("cells", AMOUNT), RATE).alias("bill_price"),
     )
     amount = first_matching(cells_after("cells", position("cells", F.col("frequency"))), AMOUNT)
+    account = F.regexp_replace(first_matching("cells", ACCOUNT), " +", "-")
     return (
         rows.withColumns({"header": report.carry(header, is_header), "amount": amount})
         .where(F.isnotnull("header") & ~is_header & (F.size("dates") >= 3) & F.isnotnull("amount"))
@@ -70,6 +71,6 @@ def recurring_charges(runs: DataFrame) -> DataFrame:
             F.get("dates", 1).alias("next_invoice"),
             "frequency",
             cell_number("amount", RATE).alias("monthly_amount"),
-            or_empty(F.regexp_replace(first_matching("cells", ACCOUNT), " +", "-")).alias("account_no"),
+            or_empty(account).alias("account_no"),
         )
     )

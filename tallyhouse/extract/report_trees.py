@@ -7,7 +7,7 @@ from decimal import Decimal
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_date
@@ -41,18 +41,8 @@ def statement_lines(pages: DataFrame, *keep: str) -> DataFrame:
     Only the walk down the tree is Python. It numbers the sections, and notes on each line the
     section that it `adds_to` and, on a total, the section with rows that it is the `total_of`.
     """
-
-    def column_date(name: str) -> str:
-        entries = f"filter({field_sql('items', 'c', 'MetaData')}, m -> {field_sql('text', 'm', 'Name')} = '{name}')"
-        return field_sql("text", f"get({entries}, 0)", "Value")
-
-    periods = F.expr(
-        f"""transform({field_sql("items", "body", "Columns.Column")},
-            c -> struct({column_date("StartDate")} AS first, {column_date("EndDate")} AS last))"""
-    )
-    lines = expand_rows(
-        pages.withColumn("periods", periods), _flatten, ["response_body"], _LINES, [*PAGE, *keep, "periods"]
-    )
+    dated = pages.withColumn("periods", _column_periods())
+    lines = expand_rows(dated, _flatten, ["response_body"], _LINES, [*PAGE, *keep, "periods"])
     return (
         lines.select("*", F.posexplode("periods").alias("column", "period"))
         .where("column > 0 AND period.first IS NOT NULL AND period.last IS NOT NULL")
@@ -76,25 +66,42 @@ def section_differences(lines: DataFrame) -> DataFrame:
     roles = F.stack(F.lit(2), "adds_to", F.lit(False), "total_of", F.lit(True))
     is_total = F.col("is_total")
     computed, printed = total("amount", ~is_total), total("amount", is_total)
+    total_line = F.max(F.when(is_total, F.struct("row_seq", "section_path")))
     return (
         lines.select("*", roles.alias("section", "is_total"))
         .where(F.isnotnull("section"))
         .groupBy(*PAGE, "section", "column", "period_start")
         .agg(
-            F.max(F.when(is_total, F.struct("row_seq", "section_path"))).alias("total_line"),
-            computed.alias("computed"),
-            printed.alias("printed"),
+            total_line.alias("total_line"),
+            money(computed).alias("computed"),
+            money(printed).alias("printed"),
+            (total_line.isNotNull() & (F.abs(computed - printed) > TOLERANCE)).alias("is_off"),
         )
-        .where(F.isnotnull("total_line") & (F.abs(F.col("computed") - F.col("printed")) > TOLERANCE))
-        .select(*PAGE, "total_line.*", "period_start", money("computed"), money("printed"))
+        .where("is_off")
+        .select(*PAGE, "total_line.*", "period_start", "computed", "printed")
     )
 
 
+def _column_periods() -> Column:
+    """The first and last day of each of a statement's columns, as its metadata gives them."""
+
+    def fact(name: str) -> str:
+        is_named = f"{field_sql('text', 'entry', 'Name')} = '{name}'"
+        entries = f"filter({field_sql('items', 'heading', 'MetaData')}, entry -> {is_named})"
+        return field_sql("text", f"get({entries}, 0)", "Value")
+
+    headings = field_sql("items", "body", "Columns.Column")
+    period = f"struct({fact('StartDate')} AS first, {fact('EndDate')} AS last)"
+    return F.expr(f"transform({headings}, heading -> {period})")
+
+
 def _flatten(body: str) -> Iterator[tuple]:
-    report = json.loads(body, parse_int=str, parse_float=lambda text: format(Decimal(text), "f"))
+    report = json.loads(body, parse_int=str, parse_float=_without_exponent)
     section_numbers = count(1)
 
-    def walk(holder: object, sections: tuple, group: str | None, parent: int | None) -> Iterator[tuple]:
+    def walk(
+        holder: object, sections: tuple, group: str | None, parent: int | None
+    ) -> Iterator[tuple]:
         depth = len(sections)
         for row in _at(holder, list, "Rows", "Row") or ():
             own_group = _at(row, str, "group") or group
@@ -124,6 +131,10 @@ def _cells(row: object) -> tuple | None:
     return values[0], _at(cells[0], str, "id"), amounts
 
 
+def _without_exponent(number: str) -> str:
+    return number if _PLAIN_NUMBER.fullmatch(number) else f"{float(number):.9f}"
+
+
 def _at(node: object, expected: type, *path: str):
     for key in path:
         node = node.get(key) if isinstance(node, dict) else None

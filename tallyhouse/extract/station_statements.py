@@ -81,6 +81,7 @@ def statement_lines(rows: DataFrame) -> DataFrame:
     name = F.when(width > 4, F.slice("cells", 1, 1)).otherwise(F.filter("above", is_upper_case))
     street = F.when(width > 4, F.slice("cells", 2, width - 4)).otherwise(F.slice("cells", 1, 1))
     service = F.regexp_replace(_from_right(3), ACCOUNT_PREFIX, "")
+    name_wraps = F.filter("wraps", is_upper_case)
     service_wraps = F.filter("wraps", lambda text: ~is_upper_case(text))
     return (
         rows.withColumns({"line_no": statement.count("is_line"), "invoice": invoice})
@@ -90,7 +91,7 @@ def statement_lines(rows: DataFrame) -> DataFrame:
             F.col("line_no").cast("int"),
             "statement_date",
             "section",
-            non_empty(F.concat_ws(" ", name, F.filter("wraps", is_upper_case))).alias("customer_name"),
+            non_empty(F.concat_ws(" ", name, name_wraps)).alias("customer_name"),
             F.array_join(street, " ").alias("street"),
             capture(_from_right(3), ACCOUNT_PREFIX).alias("account_number"),
             F.concat_ws(" ", service, service_wraps).alias("service"),
@@ -110,6 +111,7 @@ def statement_summaries(rows: DataFrame) -> DataFrame:
     amount = cell_number(_from_right(1), MONEY)
     is_summary = (F.size("cells") == 8) & (F.get("cells", 0) == "Totals")
     due = cell_after("cells", "Total Amount Due =")
+    first_due = F.min_by(due, F.when(due.isNotNull(), F.col("row_no")))
 
     def last(value: Column, where: Column) -> Column:
         return F.max_by(value, F.when(where, F.col("row_no")))
@@ -126,7 +128,7 @@ def statement_summaries(rows: DataFrame) -> DataFrame:
         rows.withColumn("amount", amount)
         .groupBy("file_id", "statement_date")
         .agg(
-            cell_number(F.min_by(due, F.when(due.isNotNull(), F.col("row_no"))), MONEY).alias("total_due"),
+            cell_number(first_due, MONEY).alias("total_due"),
             F.count_if("is_line").alias("line_count"),
             money_total("amount", F.col("is_line")).alias("lines_amount"),
             last(F.col("cells"), is_summary).alias("summary"),

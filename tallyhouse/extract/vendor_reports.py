@@ -80,7 +80,9 @@ def shape_records(rows: DataFrame, formats: Mapping[str, ReportFormat] = FORMATS
     """One row per record: its `entity`, `record_id`, and filled cells by name as `record`."""
 
     def by_format(choose: Callable[[ReportFormat], Column]) -> Column:
-        return F.coalesce(*(F.when(in_folder(folder), choose(each)) for folder, each in formats.items()))
+        return F.coalesce(
+            *(F.when(in_folder(folder), choose(each)) for folder, each in formats.items())
+        )
 
     report, row = Reading("file_id", order="row_no"), F.col("record")
     declared = by_format(lambda each: F.lit(list(each.columns) or None).cast("array<string>"))
@@ -106,7 +108,9 @@ def _amended(row: Column, layout: ReportFormat) -> Column:
     if layout.amend is None:
         return row
     changes = layout.amend(row)
-    changed = F.create_map(*(part for name, cell in changes.items() for part in (F.lit(name), cell)))
+    changed = F.create_map(
+        *(part for name, cell in changes.items() for part in (F.lit(name), cell))
+    )
     return F.map_concat(
         F.map_filter(row, lambda name, _: ~name.isin(*changes)),
         F.map_filter(changed, lambda _, cell: cell.isNotNull()),

@@ -72,7 +72,9 @@ def named_cells(names: ColumnOrName, cells: ColumnOrName, skip: Column | int = 0
     def entry(cell: Column, index: Column) -> Column:
         name = F.get(names, index)
         name = F.when(name != "", name).otherwise(F.concat(F.lit("col"), index))
-        return F.when((cell != "") & (index >= skip), F.struct(name.alias("name"), cell.alias("value")))
+        return F.when(
+            (cell != "") & (index >= skip), F.struct(name.alias("name"), cell.alias("value"))
+        )
 
     return F.array_compact(F.transform(cells, entry))
 
@@ -93,7 +95,8 @@ def as_map(entries: ColumnOrName) -> Column:
     def build(known: Column) -> Column:
         backwards = F.reverse(known)["name"]
         last_ones = F.filter(
-            known, lambda entry, at: F.array_position(backwards, entry["name"]) == F.size(known) - at
+            known,
+            lambda entry, at: F.array_position(backwards, entry["name"]) == F.size(known) - at,
         )
         is_distinct = F.size(F.array_distinct(known["name"])) == F.size(known)
         return F.map_from_entries(F.when(is_distinct, known).otherwise(last_ones))

@@ -9,6 +9,7 @@ functions round decimals to doubles and can't tell the text '{...}' from an obje
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
 _IS_NUMBER = r"<text> RLIKE r'^[+-]?(\d+\.?\d*|\.\d+)\z' OR schema_of_variant(<value>) = 'DOUBLE'"
+_IS_TIME = rf"<text> RLIKE r'^{_DAY}[T ]{_CLOCK}\z'"
 _WITH_SECONDS = r"regexp_replace(<text>, '^(.{16})(?!:)', '$1:00')"
 _WITH_ZONE = rf"regexp_replace({_WITH_SECONDS}, r'^.{{19}}[.\d]*\z', '$0Z')"
 _IS_NESTED = "substr(<text>, 1, 1) IN ('{', '[') AND schema_of_variant(<value>) <> 'STRING'"
@@ -36,7 +38,7 @@ READERS = {
     "boolean": "CASE <text> WHEN 'true' THEN true WHEN 'false' THEN false END",
     "flag": "<text> <=> 'true'",
     "date": rf"try_cast(regexp_extract(<text>, r'^{_DAY}\z', 0) AS date)",
-    "time": rf"if(<text> RLIKE r'^{_DAY}[T ]{_CLOCK}\z', try_cast({_WITH_ZONE} AS timestamp), NULL)",
+    "time": f"if({_IS_TIME}, try_cast({_WITH_ZONE} AS timestamp), NULL)",
     "items": "try_variant_get(<value>, '$', 'array<variant>')",
     "json": "if(is_variant_null(<value>), NULL, to_json(<value>))",
 }
@@ -46,6 +48,13 @@ type Keys = tuple[str, ...]
 type Layout = str | dict[str, Layout]
 
 
+class _Place(NamedTuple):
+    """SQL for what stands at a path: as text, and as a VARIANT."""
+
+    text: str
+    value: str
+
+
 @dataclass(frozen=True)
 class Field:
     """A column read from JSON.
@@ -103,10 +112,11 @@ def describe(*field_lists: Fields) -> dict[str, str]:
 
 def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") -> DataFrame:
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
-    layout = _layout([(path, field.kind) for field in _stored(fields) for path in field.alternatives])
+    wanted = [(path, field.kind) for field in _stored(fields) for path in field.alternatives]
+    layout = _layout(wanted)
     parsed = F.from_json(payload, _ddl(layout), STRICT_JSON)
 
-    def locate(path: Keys) -> tuple[str, str]:
+    def locate(path: Keys) -> _Place:
         node, depth = layout, 0
         while isinstance(node, dict):
             node, depth = node[path[depth]], depth + 1
@@ -114,11 +124,12 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
         if node == "variant":
             return _in_variant(place, path[depth:])
         # Only a text that starts like an object or a list needs this second look.
-        return place, _in_variant(f"try_parse_json({payload})", path)[1]
+        return _Place(place, _in_variant(f"try_parse_json({payload})", path).value)
 
     # Going through a generator keeps it at one parse per row: Catalyst would otherwise copy
     # from_json into every filter and join condition that mentions one of the fields.
-    return _add(frame.select("*", F.explode(F.array(parsed)).alias("_parsed")), fields, locate, "_parsed")
+    frame = frame.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    return _add(frame, fields, locate, "_parsed")
 
 
 def read_items(frame: DataFrame, list_column: str, fields: Fields) -> DataFrame:
@@ -132,13 +143,17 @@ def read_variant(frame: DataFrame, variant: str, fields: Fields) -> DataFrame:
     """Add `fields`, read from a VARIANT column."""
     paths = dict.fromkeys(path for field in _stored(fields) for path in field.alternatives)
     texts = {path: f"_text{index}" for index, path in enumerate(paths)}
-    frame = frame.selectExpr("*", *(f"{_in_variant(variant, path)[0]} AS {texts[path]}" for path in paths))
-    return _add(frame, fields, lambda path: (texts[path], _in_variant(variant, path)[1]), *texts.values())
+    extracted = (f"{_in_variant(variant, path).text} AS {name}" for path, name in texts.items())
+
+    def locate(path: Keys) -> _Place:
+        return _Place(texts[path], _in_variant(variant, path).value)
+
+    return _add(frame.selectExpr("*", *extracted), fields, locate, *texts.values())
 
 
 def field_sql(kind: str, variant: str, path: str) -> str:
     """SQL that reads one field of a VARIANT column or lambda variable."""
-    return _reader(kind, *_in_variant(variant, tuple(path.split("."))))
+    return _reader(kind, _in_variant(variant, tuple(path.split("."))))
 
 
 def field_of(kind: str, variant: str, path: str) -> Column:
@@ -146,7 +161,7 @@ def field_of(kind: str, variant: str, path: str) -> Column:
     return F.expr(field_sql(kind, variant, path))
 
 
-def json_object(**members: Column) -> Column:
+def json_object(**members: ColumnOrName) -> Column:
     """A JSON object put together from members that are JSON text already."""
     pairs = (
         F.concat(F.lit(f'"{name}":'), F.coalesce(value, F.lit("null")))
@@ -155,9 +170,9 @@ def json_object(**members: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
 
 
-def json_value(value: Column) -> Column:
+def json_value(value: ColumnOrName) -> Column:
     """A text or number as JSON text."""
-    return F.to_json(value.cast("variant"))
+    return F.to_json(column(value).cast("variant"))
 
 
 def to_payload(*columns: ColumnOrName, **named: ColumnOrName) -> Column:
@@ -174,8 +189,12 @@ def _layout(wanted: list[tuple[Keys, str]]) -> Layout:
     """What to parse a value as, given the (path, kind) pairs that are read from it."""
     if all(path for path, _ in wanted):
         keys = dict.fromkeys(path[0] for path, _ in wanted)
-        return {key: _layout([(path[1:], kind) for path, kind in wanted if path[0] == key]) for key in keys}
-    return "string" if all(not path and kind in _READ_FROM_TEXT for path, kind in wanted) else "variant"
+        return {
+            key: _layout([(path[1:], kind) for path, kind in wanted if path[0] == key])
+            for key in keys
+        }
+    is_plain = all(not path and kind in _READ_FROM_TEXT for path, kind in wanted)
+    return "string" if is_plain else "variant"
 
 
 def _ddl(layout: Layout) -> str:
@@ -184,25 +203,24 @@ def _ddl(layout: Layout) -> str:
     return f"struct<{', '.join(f'`{key}` {_ddl(inner)}' for key, inner in layout.items())}>"
 
 
-def _in_variant(variant: str, keys: Keys) -> tuple[str, str]:
-    """SQL for the text and for the value at a path within a VARIANT."""
+def _in_variant(variant: str, keys: Keys) -> _Place:
     path = "".join(f'["{key}"]' for key in keys)
     value = f"try_variant_get({variant}, '${path}')" if keys else variant
-    return f"try_variant_get({variant}, '${path}', 'string')", value
+    return _Place(f"try_variant_get({variant}, '${path}', 'string')", value)
 
 
-def _reader(kind: str, as_text: str, value: str) -> str:
-    return READERS[kind].replace("<text>", as_text).replace("<value>", value)
+def _reader(kind: str, place: _Place) -> str:
+    return READERS[kind].replace("<text>", place.text).replace("<value>", place.value)
 
 
 def _add(
-    frame: DataFrame, fields: Fields, locate: Callable[[Keys], tuple[str, str]], *consumed: str
+    frame: DataFrame, fields: Fields, locate: Callable[[Keys], _Place], *consumed: str
 ) -> DataFrame:
     def read(field: Field) -> str:
         *preferred, last = map(locate, field.alternatives)
-        sql = _reader(field.kind, *last)
+        sql = _reader(field.kind, last)
         for place in reversed(preferred):
-            sql = f"if({_reader('text', *place)} IS NOT NULL, {_reader(field.kind, *place)}, {sql})"
+            sql = f"if({_reader('text', place)} IS NOT NULL, {_reader(field.kind, place)}, {sql})"
         return f"{sql} AS `{field.name}`"
 
     stored = _stored(fields)

@@ -4,6 +4,8 @@ Each package's `sql` module states what its models compute as plain SQL over the
 no thought for scale and no code in common with them. The tests hold the two against each other.
 """
 
+from collections.abc import Callable
+
 MONEY = "DECIMAL(18,2)"
 RATE = "DECIMAL(18,6)"
 TODAY = "DATE '2026-10-14'"
@@ -55,6 +57,15 @@ def equals(paths: str, value: str, of: str = "p") -> str:
     return f"coalesce({text(paths, of)} = '{value}', false)"
 
 
+def boolean(paths: str, of: str = "p") -> str:
+    return f"CASE {text(paths, of)} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def columns(read: Callable[[str, str], str], of: str = "p", /, **paths: str) -> str:
+    """Select-list items that read each path in the same way."""
+    return ", ".join(f"{read(path, of)} AS {name}" for name, path in paths.items())
+
+
 def elements(path: str, of: str = "p") -> str:
     """Select-list items that unnest a JSON list into `e`, with its place `n` from 0."""
     listed = f"json_extract({of}, '$.{path}[*]')"
@@ -70,8 +81,8 @@ def landed(source: str, entity: str) -> str:
 def current(source: str, entity: str) -> str:
     is_timed = source != "vendor" and entity not in ("budgets", "v2_project_billing")
     modified = "_modified_at DESC NULLS LAST," if is_timed else ""
-    return f"""(FROM {landed(source, entity)} WHERE id IS NOT NULL QUALIFY
-        row_number() OVER (PARTITION BY id ORDER BY {modified} _loaded_at DESC, payload DESC) = 1)"""
+    return f"""(FROM {landed(source, entity)} WHERE id IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY {modified} _loaded_at DESC, payload DESC) = 1)"""
 
 
 def trim(value: str) -> str:
@@ -126,7 +137,11 @@ def address_key(street: str, zip_code: str) -> str:
     )
     name = rf"regexp_replace({name}, '\b(?:(n)orth|(s)outh)?(?:(e)ast|(w)est)?\b', '\1\2\3\4', 'g')"
     name = rf"regexp_replace({name}, '\b({fillers})\b|[^a-z0-9]', '', 'g')"
-    pieces = (rf"regexp_extract({street}, '^\s*(\d+)', 1)", name, rf"regexp_extract({zip_code}, '\d{{5}}')")
+    pieces = (
+        rf"regexp_extract({street}, '^\s*(\d+)', 1)",
+        name,
+        rf"regexp_extract({zip_code}, '\d{{5}}')",
+    )
     return " || '|' || ".join(f"coalesce({piece}, '')" for piece in pieces)
 
 

@@ -1,6 +1,6 @@
 """Text and flag helpers with one meaning of blank, absent and unknown."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,12 @@ def after(text: ColumnOrName, separator: str) -> Column:
     return F.substr(text, F.length(before) + len(separator) + 1)
 
 
+def translated(text: ColumnOrName, meanings: Mapping[str, str]) -> Column:
+    """What a text stands for in a small fixed table; null if it isn't listed."""
+    entries = (F.lit(side) for entry in meanings.items() for side in entry)
+    return F.try_element_at(F.create_map(*entries), text)
+
+
 def is_upper_case(text: ColumnOrName) -> Column:
     """Has letters, and all of them are capitals."""
     text = column(text)

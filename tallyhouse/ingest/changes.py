@@ -1,55 +1,43 @@
-"""Sources whose lists hold whole records: the CRM, the ledger and the older project API."""
+"""Landing the CRM and the ledger, of which only records changed since the last pull are kept."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import read_variant, text, time
 from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.results import JobResult
-from tallyhouse.sources.api_pages import first_list, page_records, with_bodies
+from tallyhouse.sources.api_pages import listed_records
 from tallyhouse.sources.warehouse import Warehouse
 
-PROJECT_LISTS = ("opportunities", "projects", "quotes")
+# Where each source's records keep their id and their modified time.
+RECORD_FIELDS = {"crm": ("id", "Modified_Time"), "ledger": ("Id", "MetaData.LastUpdatedTime")}
 
 
 def land_crm(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
     """Land changed CRM records. A full refresh ignores the cursors."""
-    return _land_changes(warehouse, "crm", pages, F.lit("$.data"), "id", "Modified_Time", full_refresh)
+    return _land_changes(warehouse, "crm", pages, F.lit("$.data"), full_refresh)
 
 
 def land_ledger(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
     """Land changed accounting records. A full refresh ignores the cursors."""
-    # The list is named after the entity, but in the API's own capitalization.
-    names = F.map_keys(F.try_variant_get("body", "$.QueryResponse", "map<string,boolean>"))
-    is_entity = F.filter(names, lambda name: (F.lower(name) == F.lower("entity")) & name.rlike(r"^[\w -]+\z"))
-    path = F.concat(F.lit("$.QueryResponse."), F.get(is_entity, 0))
-    return _land_changes(warehouse, "ledger", pages, path, "Id", "MetaData.LastUpdatedTime", full_refresh)
-
-
-def land_project_lists(warehouse: Warehouse, pages: DataFrame) -> JobResult:
-    """Land the older project API's lists whole; it can't be asked for changes alone."""
-    load = PullLoad(warehouse, "projects", pages.where(F.col("entity").isin(*PROJECT_LISTS)))
-    path = first_list("$", F.concat(F.lit("$."), "entity"), "$.items")
-    load.land(identified(load.pages(), path, "id", "modifiedDate"))
-    return load.finish()
-
-
-def identified(pages: DataFrame, path: Column, id_field: str, time_field: str) -> DataFrame:
-    """The records listed on these pages, with their `_source_id` and `_modified_at`."""
-    envelope = [text("_source_id", id_field), time("_modified_at", time_field)]
-    return read_variant(page_records(with_bodies(pages), path), "_item", envelope)
+    return _land_changes(warehouse, "ledger", pages, _ledger_list(), full_refresh)
 
 
 def _land_changes(
-    warehouse: Warehouse,
-    source: str,
-    pages: DataFrame,
-    path: Column,
-    id_field: str,
-    time_field: str,
-    full_refresh: bool,
+    warehouse: Warehouse, source: str, pages: DataFrame, path: Column, full_refresh: bool
 ) -> JobResult:
-    load = PullLoad(warehouse, source, pages, timed_by=(path, time_field), full_refresh=full_refresh)
-    records = identified(load.pages(), path, id_field, time_field)
+    id_field, time_field = RECORD_FIELDS[source]
+    timed_by = (path, time_field)
+    load = PullLoad(warehouse, source, pages, timed_by=timed_by, full_refresh=full_refresh)
+    records = listed_records(load.pages(), path, id_field, time_field)
     load.land(records.where(F.isnull("cursor") | (F.col("_modified_at") > F.col("cursor"))))
     return load.finish()
+
+
+def _ledger_list() -> Column:
+    """The path of a page's list, which is named after its entity in the API's own capitals."""
+
+    def names_entity(key: Column) -> Column:
+        return (F.lower(key) == F.lower("entity")) & key.rlike(r"^[\w -]+\z")
+
+    keys = F.map_keys(F.try_variant_get("body", "$.QueryResponse", "map<string,boolean>"))
+    return F.concat(F.lit("$.QueryResponse."), F.get(F.filter(keys, names_entity), 0))

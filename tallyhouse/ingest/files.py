@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import flag, read_payload, to_payload
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.ingest import landing
+from tallyhouse.functions.text import ColumnOrName, column
+from tallyhouse.ingest.landing import Landing, landed_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 from tallyhouse.settings import Settings
@@ -31,11 +32,16 @@ def manifest(warehouse: Warehouse) -> DataFrame:
 
 def with_landed_counts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Add `records`: how many the landing tables hold for each file version (`_batch`)."""
-    landed = landing.landed(warehouse, _SOURCE, files).where(F.col("entity") != MANIFEST)
+    landed = landed_rows(warehouse, _SOURCE, files).where(F.col("entity") != MANIFEST)
     counts = landed.groupBy("_batch").agg(F.count("*").alias("records"))
     return files.join(counts, "_batch", "left").withColumn("records", or_zero("records"))
 
 
+def load_outcome(is_loaded: Column) -> Column:
+    """Why a file of a `FileLoad` was skipped, or else whether it 'loaded' or 'failed'."""
+    return F.coalesce("skipped", F.when(is_loaded, "loaded").otherwise("failed"))
+
+
 class FileLoad:
     """One run over some files: extract from `pending`, `land` the records, then `record` the files.
 
@@ -69,6 +75,7 @@ class FileLoad:
         self.plan = materialize(plan, "file-plan")
         self.attempted = self.plan.where(F.isnull("skipped"))
         self._files = files
+        self._landing = Landing(warehouse, _SOURCE, self.attempted)
 
     @cached_property
     def pending(self) -> DataFrame:
@@ -81,30 +88,34 @@ class FileLoad:
         return lookup(rows, files, "file_id", "inner")
 
     def create_tables(self, *entities: str) -> None:
-        landing.create_tables(self.warehouse, _SOURCE, *entities)
+        self._landing.create_tables(*entities)
 
     def land(self, records: DataFrame) -> None:
-        landing.land(self.warehouse, _SOURCE, records, self.attempted)
+        self._landing.append(records)
 
     def landed(self) -> DataFrame:
-        return landing.landed(self.warehouse, _SOURCE, self.attempted)
+        return landed_rows(self.warehouse, _SOURCE, self.attempted)
 
     def record(self, outcomes: DataFrame, ok: Column, *facts: str) -> None:
         """Add a manifest row for each attempted file among `outcomes`, which extend `plan`."""
         payload = to_payload("file_id", F.col("file_name").alias("file"), ok.alias("ok"), *facts)
         attempt = F.concat_ws(":", "_run_id", ok)
         attempted = outcomes.where(F.isnull("skipped"))
-        self.land(as_records(attempted, MANIFEST, F.col("file_key"), attempt, payload))
+        self.land(as_records(attempted, MANIFEST, "file_key", attempt, payload))
 
 
 def as_records(
-    rows: DataFrame, entity: Column | str, source_id: Column, position: Column, payload: Column
+    rows: DataFrame,
+    entity: Column | str,
+    source_id: ColumnOrName,
+    position: ColumnOrName,
+    payload: Column,
 ) -> DataFrame:
     """Rows that carry a `FileLoad`'s stamps, in the landing envelope."""
     return rows.select(
         F.lit(entity).alias("entity"),
-        source_id.alias("_source_id"),
-        position.cast("string").alias("_position"),
+        column(source_id).alias("_source_id"),
+        column(position).cast("string").alias("_position"),
         payload.alias("payload"),
         "_batch",
         "_run_id",

@@ -45,30 +45,36 @@ def land_financial_reports(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     lines = materialize(statement_lines(pages, "basis", "_batch", "_run_id", "_loaded_at"), "lines")
     mismatches = materialize(section_differences(lines).groupBy(*PAGE).count(), "mismatches")
     lines = lines.withColumn("amount", money("amount"))
+    whole = _whole_statements(pages.join(mismatches, list(PAGE), "left"))
+    load.land(stack([whole, _line_records(lines)]))
+    if count := mismatches.count():
+        log.warning("%d statement(s) landed with sections that don't add up", count)
+    return replace(load.finish(), rows=lines)
 
-    whole = json_object(
-        report=json_value(F.col("report")),
+
+def _whole_statements(pages: DataFrame) -> DataFrame:
+    payload = json_object(
+        report=json_value("report"),
         section_mismatches=json_value(or_zero("count")),
-        statement=F.col("response_body"),
+        statement="response_body",
     )
-    reports = pages.join(mismatches, list(PAGE), "left").withColumns(
+    return pages.withColumns(
         {
             "entity": F.lit("reports"),
             "_source_id": F.concat_ws(":", "report", "page_no"),
             "_position": F.col("page_no").cast("string"),
-            "payload": whole,
+            "payload": payload,
         }
     )
-    fields = ("report", "basis", "period_start", "period_end", "row_seq", "depth", "section_path")
-    line = to_payload(*fields, F.col("report_group").alias("group"), "label", "account_id", "line_type", "amount")
-    flat = lines.withColumns(
+
+
+def _line_records(lines: DataFrame) -> DataFrame:
+    column = ("report", "basis", "period_start", "period_end")
+    line = ("row_seq", "depth", "section_path", "label", "account_id", "line_type")
+    return lines.withColumns(
         {
             "entity": F.lit("report_lines"),
             "_position": F.concat_ws(":", "page_no", "row_seq", "column"),
-            "payload": line,
+            "payload": to_payload(*column, *line, "amount", group="report_group"),
         }
     )
-    load.land(stack([reports, flat]))
-    if count := mismatches.count():
-        log.warning("%d statement(s) landed with sections that don't add up", count)
-    return replace(load.finish(), rows=lines)

@@ -12,40 +12,37 @@ _SCHEMA = f"{LANDING}, {PROVENANCE}, load_date date"
 _ROW_KEY = ["entity", "_batch", "_position"]
 
 
-def create_tables(warehouse: Warehouse, source: str, *entities: str) -> None:
-    """Make sure that these landing tables exist, even if nothing has ever landed in them."""
-    for entity in entities:
-        storage.make_folder(f"{warehouse.path(f'raw_{source}')}/entity={entity}")
+def landed_rows(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:
+    """The landed rows of these batches. A `load_date` among their columns prunes partitions."""
+    on = [name for name in ("_batch", "load_date") if name in batches.columns]
+    return warehouse.own(f"raw_{source}", _SCHEMA).join(batches, on, "left_semi")
 
 
-def land(warehouse: Warehouse, source: str, records: DataFrame, batches: DataFrame) -> None:
-    """Append the `records` of these `batches` that aren't in the landing table yet.
+class Landing:
+    """Appends the records of some batches to a source's landing table, skipping those it has.
 
-    A batch is a pull or a file, and a record is known by its `_batch` and `_position` in it. So
-    a replay adds nothing, while records that the source itself repeats are all kept.
+    A batch is a pull or a file, and a record is known by its `_batch` and its `_position` in it.
+    So a replay adds nothing, while records that the source itself repeats are all kept.
     """
-    table = f"raw_{source}"
-    if "_modified_at" not in records.columns:
-        records = records.withColumn("_modified_at", F.lit(None).cast("timestamp"))
-    rows = records.select(
-        *_ROW_KEY,
-        "_source_id",
-        "payload",
-        "_modified_at",
-        "_loaded_at",
-        "_run_id",
-        utc_date("_loaded_at").alias("load_date"),
-    )
-    present = landed(warehouse, source, batches)
-    # Only a restart finds any, so the usual run shuffles no payloads.
-    if not present.isEmpty():
-        rows = rows.join(present, _ROW_KEY, "left_anti")
-    clustered = rows.sortWithinPartitions("entity", "load_date", "_source_id")
-    warehouse.append(table, clustered, "entity", "load_date")
-
-
-def landed(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:
-    """The landed rows of these batches. A `load_date` among their columns prunes partitions."""
-    rows = warehouse.own(f"raw_{source}", _SCHEMA)
-    on = [name for name in ("_batch", "load_date") if name in batches.columns]
-    return rows.join(batches, on, "left_semi")
+
+    def __init__(self, warehouse: Warehouse, source: str, batches: DataFrame):
+        self._warehouse = warehouse
+        self._table = f"raw_{source}"
+        # Only a restart finds any, so the usual run has no need to shuffle payloads into a join.
+        earlier = landed_rows(warehouse, source, batches)
+        self._earlier = None if earlier.isEmpty() else earlier
+
+    def create_tables(self, *entities: str) -> None:
+        """Make sure that these entities' tables exist, even if nothing ever lands in them."""
+        for entity in entities:
+            storage.make_folder(f"{self._warehouse.path(self._table)}/entity={entity}")
+
+    def append(self, records: DataFrame) -> None:
+        if "_modified_at" not in records.columns:
+            records = records.withColumn("_modified_at", F.lit(None).cast("timestamp"))
+        envelope = ("_source_id", "payload", "_modified_at", "_loaded_at", "_run_id")
+        rows = records.select(*_ROW_KEY, *envelope, utc_date("_loaded_at").alias("load_date"))
+        if self._earlier is not None:
+            rows = rows.join(self._earlier, _ROW_KEY, "left_anti")
+        clustered = rows.sortWithinPartitions("entity", "load_date", "_source_id")
+        self._warehouse.append(self._table, clustered, "entity", "load_date")

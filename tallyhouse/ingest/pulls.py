@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.text import ColumnOrName, column, holds
-from tallyhouse.ingest import landing
-from tallyhouse.operators.joins import stack
+from tallyhouse.ingest.landing import Landing, landed_rows
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_bodies
@@ -26,6 +26,11 @@ def stored_cursors(run_log: DataFrame) -> DataFrame:
     )
 
 
+def is_due(cursor: Column) -> Column:
+    """Whether a listed record's detail is wanted: it isn't known to be older than the cursor."""
+    return ~holds(F.col("_modified_at") < cursor)
+
+
 def run_log(warehouse: Warehouse) -> DataFrame:
     """The pulls that have been landed under the warehouse's root."""
     return warehouse.own("ingest_log", _LOG_SCHEMA)
@@ -70,13 +75,14 @@ class PullLoad:
         self._pulls = materialize(self._with_history(pulls), "pulls")
         self._sound = self._pulls.where("NOT failed")
         self._pending = self._sound.where("NOT is_logged")
+        self._landing = Landing(warehouse, self._lands_in, self._pending)
 
     def pages(self, *entities: str) -> DataFrame:
         """The pages of the pending pulls, each once, with their pull's `cursor` and load time."""
         pages = self._pages.where(F.col("entity").isin(*entities)) if entities else self._pages
         pull = ["entity", "_run_id"]
         stamps = self._pending.select(*pull, "feed", "_batch", "_loaded_at", "cursor")
-        return pages.join(stamps, pull).dropDuplicates([*pull, "page_no"])
+        return lookup(pages, stamps, pull, "inner").dropDuplicates([*pull, "page_no"])
 
     def cursor_of(self, feed: str) -> Column:
         """The stored cursor of any of the source's feeds, whether or not it has pulls."""
@@ -84,11 +90,11 @@ class PullLoad:
         return stored.agg(F.max("stored_cursor")).scalar()
 
     def land(self, records: DataFrame) -> None:
-        landing.land(self.warehouse, self._lands_in, records, self._pending)
+        self._landing.append(records)
 
     def landed(self) -> DataFrame:
         """The landed rows of all sound pulls, whether this run or an earlier one landed them."""
-        return landing.landed(self.warehouse, self._lands_in, self._sound)
+        return landed_rows(self.warehouse, self._lands_in, self._sound)
 
     def finish(
         self, unanswered: DataFrame | None = None, refused: DataFrame | None = None
@@ -96,7 +102,8 @@ class PullLoad:
         """Log the pending pulls, which moves their cursors.
 
         `unanswered` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched;
-        the cursor stops at the earliest, so they stay due. `refused` batches fail and aren't logged.
+        the cursor stops at the earliest, so that they stay due. `refused` are batches that the job
+        itself found fault with; they are reported instead of being logged.
         """
         finished = self._pending.where("NOT batch_failed")
         # A failure stops being reported once a later pull has been logged, which made up for it.
@@ -140,7 +147,8 @@ class PullLoad:
         in_order = Window.partitionBy("feed").orderBy("_run_id")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         same_run = in_order.rangeBetween(Window.currentRow, Window.currentRow)
-        last_logged = F.max(F.when(F.col("is_logged"), F.col("_run_id"))).over(Window.partitionBy("feed"))
+        logged_run = F.when(F.col("is_logged"), F.col("_run_id"))
+        last_logged = F.max(logged_run).over(Window.partitionBy("feed"))
         # Whatever a pull doesn't land is no newer than its cursor, so the cursor that each pull
         # starts from is a running maximum. No pull has to wait for the one before it.
         seen = F.max(F.when(~F.col("failed"), F.col("newest"))).over(earlier)
@@ -166,7 +174,8 @@ def _summarize(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFra
     pages, newest = with_bodies(pages), F.lit(None).cast("timestamp")
     if timed_by:
         path, time_field = timed_by
-        pages, newest = pages.withColumn("records", list_at(path)), latest_time("records", time_field)
+        pages = pages.withColumn("records", list_at(path))
+        newest = latest_time("records", time_field)
     return pages.groupBy("entity", "_run_id").agg(
         F.bool_or(fails_pull()).alias("failed"),
         F.max("fetched_at").alias("fetched_at"),

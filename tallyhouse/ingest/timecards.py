@@ -21,30 +21,41 @@ def land_timecards(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     Staging reads a day from its newest marked pull, so a stop in between changes nothing.
     """
     load = PullLoad(warehouse, "timecards", pages, feed=F.lit("timecards"))
-    day = F.col("work_date")
-    pages = load.pages().withColumnRenamed("request_key", "work_date").where(iso_date(day).isNotNull())
+    dated = load.pages().withColumnRenamed("request_key", "work_date")
+    dated = dated.where(iso_date("work_date").isNotNull())
+    load.land(_cards(dated))
+    load.land(_markers(dated, entity_rows(load.landed(), "timecards")))
+    return load.finish()
+
 
+def _cards(pages: DataFrame) -> DataFrame:
     # The API answers some page numbers with a page that it has sent already.
     content = F.sha2(field_of("json", "body", "results"), 256)
     answered = with_bodies(pages.where(is_answered())).withColumn("content", content)
     distinct = greatest_per_key(answered, ["_run_id", "work_date", "content"], [-F.col("page_no")])
-    names = (non_blank(field_of("text", "_item", f"employee{part}Name")) for part in ("First", "Last"))
-    key = F.concat(day, F.lit("|"), F.concat_ws(" ", *names))
-    card = json_object(key=json_value(key), work_date=json_value(day), record=F.col("payload"))
+
+    first = non_blank(field_of("text", "_item", "employeeFirstName"))
+    last = non_blank(field_of("text", "_item", "employeeLastName"))
+    key = F.concat("work_date", F.lit("|"), F.concat_ws(" ", first, last))
+    card = json_object(key=json_value(key), work_date=json_value("work_date"), record="payload")
     cards = page_records(distinct, F.lit("$.results"))
-    load.land(cards.withColumns({"entity": F.lit("timecards"), "_source_id": key, "payload": card}))
+    return cards.withColumns({"entity": F.lit("timecards"), "_source_id": key, "payload": card})
 
-    landed = entity_rows(load.landed(), "timecards").withColumn("work_date", F.substring("_source_id", 1, 10))
-    days = (
-        stack([pages, landed])
+
+def _markers(pages: DataFrame, landed_cards: DataFrame) -> DataFrame:
+    """One marker per run and day that has a page, even an empty one."""
+    cards = landed_cards.withColumn("work_date", F.substring_index("_source_id", "|", 1))
+    return (
+        stack([pages, cards])
         .groupBy("_batch", "_run_id", "_loaded_at", "work_date")
         .agg(F.count("_position").alias("employees"), F.count("page_no").alias("pages"))
         .where(F.col("pages") > 0)
-    )
-    marker = to_payload("work_date", "employees", "pages")
-    load.land(
-        days.withColumns(
-            {"entity": F.lit("timecard_days"), "_source_id": day, "_position": day, "payload": marker}
+        .withColumns(
+            {
+                "entity": F.lit("timecard_days"),
+                "_source_id": F.col("work_date"),
+                "_position": F.col("work_date"),
+                "payload": to_payload("work_date", "employees", "pages"),
+            }
         )
     )
-    return load.finish()

@@ -1,25 +1,20 @@
-"""Landing the vendors' uploads: their six reports, and the station's monthly statements."""
+"""Landing the vendors' uploads: six reports, each with a drop folder of its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.extract.recurring_charges import recurring_charges
-from tallyhouse.extract.station_statements import (
-    statement_lines,
-    statement_rows,
-    statement_summaries,
-)
 from tallyhouse.extract.support_invoices import keyed_accounts
 from tallyhouse.extract.vendor_reports import FORMATS, report_records
 from tallyhouse.functions.fields import to_payload
 from tallyhouse.functions.text import holds, non_empty
-from tallyhouse.ingest.files import FileLoad, as_records, manifest, with_landed_counts
+from tallyhouse.ingest.files import FileLoad, as_records, load_outcome, manifest, with_landed_counts
 from tallyhouse.operators.joins import stack
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.files import MEBIBYTE, has_extension, in_folder, is_larger_than
-from tallyhouse.sources.pdf import INVOICE_FOLDER, RECURRING_FOLDER, STATEMENT_FOLDER, pdf_runs
+from tallyhouse.sources.files import MEBIBYTE, in_folder, is_larger_than
+from tallyhouse.sources.pdf import INVOICE_FOLDER, RECURRING_FOLDER, pdf_runs
 from tallyhouse.sources.warehouse import Warehouse
 
 # The drop folders, and the landing table of the report that belongs in each.
@@ -29,7 +24,6 @@ REPORT_TABLES = {
     INVOICE_FOLDER: "support_accounts",
 }
 MAX_REPORT_BYTES = 25 * MEBIBYTE
-MAX_STATEMENT_BYTES = 20 * MEBIBYTE
 
 UPLOAD_LOG = "upload_log"
 _UPLOAD_LOG_SCHEMA = """
@@ -38,21 +32,23 @@ _UPLOAD_LOG_SCHEMA = """
 """
 
 
-def land_uploads(warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS) -> JobResult:
+def land_uploads(
+    warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS
+) -> JobResult:
     """Land each upload once, or quarantine it: the upload log says which, and why.
 
     This is for drop folders that people upload to. A rejected file is not tried again; whoever
     sent it uploads a better one. Empty files are uploads still under way, and are ignored.
     """
     files = files.where(in_folder(*REPORT_TABLES) & is_larger_than(0))
-    logged = upload_log(warehouse).select("file_key", "status", F.col("reason").alias("logged_reason"))
+    logged = upload_log(warehouse).selectExpr("file_key", "status", "reason AS logged_reason")
     skip = F.when(F.isnotnull("status"), "seen").when(is_larger_than(MAX_REPORT_BYTES), "too_large")
     load = FileLoad(warehouse, files, logged, skip, settings)
     _land_reports(load)
 
     # Opening a CSV in a text editor and saving it is a common enough mistake to be named.
     is_rich_text = F.decode("file_bytes", "ISO-8859-1").rlike(r"^\s*\{\\rtf")
-    rich_text = load.pending.where(is_rich_text).select("file_id", F.lit(True).alias("is_rich_text"))
+    rich_text = load.pending.where(is_rich_text).selectExpr("file_id", "true AS is_rich_text")
     reason = (
         F.when(F.col("skipped") == "seen", F.col("logged_reason"))
         .when(F.col("skipped") == "too_large", "too_large")
@@ -78,7 +74,9 @@ def upload_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.own(UPLOAD_LOG, _UPLOAD_LOG_SCHEMA)
 
 
-def land_shared_folders(warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS) -> JobResult:
+def land_shared_folders(
+    warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS
+) -> JobResult:
     """Land the new and changed reports of folders whose files stay in place, and retry failures."""
     skip = F.when(is_larger_than(MAX_REPORT_BYTES), "too_large").when(F.col("ok"), "already_loaded")
     files = files.where(in_folder(*REPORT_TABLES))
@@ -87,7 +85,10 @@ def land_shared_folders(warehouse: Warehouse, files: DataFrame, settings: Settin
 
     is_loaded = F.isnull("skipped") & (F.col("records") > 0)
     outcomes = with_landed_counts(warehouse, load.plan).withColumns(
-        {"outcome": _outcome(is_loaded), "rows_landed": F.when(is_loaded, F.col("records")).otherwise(0)}
+        {
+            "outcome": load_outcome(is_loaded),
+            "rows_landed": F.when(is_loaded, F.col("records")).otherwise(0),
+        }
     )
     outcomes = materialize(outcomes, "outcomes")
     load.record(outcomes, is_loaded, "rows_landed")
@@ -95,47 +96,16 @@ def land_shared_folders(warehouse: Warehouse, files: DataFrame, settings: Settin
     return JobResult("shared folders", rows, rows.where(F.col("outcome") == "failed"))
 
 
-def land_statements(warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS) -> JobResult:
-    """Land the lines of each new statement, but only if they agree with its printed totals."""
-    skip = (
-        F.when(~has_extension("pdf"), "not_pdf")
-        .when(is_larger_than(MAX_STATEMENT_BYTES), "too_large")
-        .when(F.col("ok"), "already_loaded")
-    )
-    files = files.where(in_folder(STATEMENT_FOLDER))
-    load = FileLoad(warehouse, files, manifest(warehouse), skip, settings)
-    printed = materialize(statement_rows(pdf_runs(load.pending)), "statement-rows")
-    is_sound = holds(F.size("problems") == 0)
-    checked = load.plan.join(statement_summaries(printed), "file_id", "left")
-    outcomes = materialize(checked.withColumn("outcome", _outcome(is_sound)), "outcomes")
-
-    lines = statement_lines(printed.join(outcomes.where(is_sound), "file_id", "left_semi"))
-    fields = (name for name in lines.columns if name != "line_no")
-    payload = to_payload(*fields, line="line_no", file="file_name")
-    line_key = F.concat_ws(":", "file_id", "line_no")
-    load.land(
-        as_records(load.about(lines, "file_name"), "station_statement_lines", line_key, F.col("line_no"), payload)
-    )
-    load.record(outcomes, is_sound, "statement_date", "total_due", "problems")
-    rows = outcomes.select(
-        "file_id",
-        "outcome",
-        *(F.when(is_sound, F.col(name)).alias(name) for name in ("statement_date", "total_due")),
-        F.when(is_sound, F.col("line_count")).otherwise(0).alias("lines_landed"),
-        F.when(is_sound, F.col("lines_amount")).alias("lines_amount"),
-    )
-    failed = outcomes.where(F.col("outcome") == "failed")
-    return JobResult("station statements", rows, failed.select("file_id", "file_name", "problems"))
-
-
-def _outcome(is_loaded: Column) -> Column:
-    return F.coalesce("skipped", F.when(is_loaded, "loaded").otherwise("failed"))
-
-
 def _land_reports(load: FileLoad) -> None:
     """Land the records of all six formats, with the field names that staging reads."""
     load.create_tables(*REPORT_TABLES.values())
+    tabular = load.about(report_records(load.pending))
+    records = as_records(tabular, F.col("entity"), "record_id", "row_no", F.to_json("record"))
     runs = materialize(pdf_runs(load.pending), "runs")
+    load.land(stack([records, _recurring_charges(load, runs), _support_accounts(load, runs)]))
+
+
+def _recurring_charges(load: FileLoad, runs: DataFrame) -> DataFrame:
     line_key = F.concat_ws("-", *map(non_empty, ("customer_no", "resource", "account_no")))
     charge = to_payload(
         LINE_KEY=line_key,
@@ -152,6 +122,11 @@ def _land_reports(load: FileLoad) -> None:
         FRQ="frequency",
         MONTHLY_AMOUNT="monthly_amount",
     )
+    charges = load.about(recurring_charges(runs))
+    return as_records(charges, REPORT_TABLES[RECURRING_FOLDER], line_key, "row_no", charge)
+
+
+def _support_accounts(load: FileLoad, runs: DataFrame) -> DataFrame:
     account = to_payload(
         ACCOUNT="account_key",
         SUBSCRIBER="subscriber",
@@ -161,13 +136,5 @@ def _land_reports(load: FileLoad) -> None:
         TIER="tier",
         RATE="rate",
     )
-    tabular, charges, accounts = map(
-        load.about, (report_records(load.pending), recurring_charges(runs), keyed_accounts(runs))
-    )
-    row_no, item_no = F.col("row_no"), F.col("item_no")
-    records = [
-        as_records(tabular, F.col("entity"), F.col("record_id"), row_no, F.to_json("record")),
-        as_records(charges, REPORT_TABLES[RECURRING_FOLDER], line_key, row_no, charge),
-        as_records(accounts, REPORT_TABLES[INVOICE_FOLDER], F.col("account_key"), item_no, account),
-    ]
-    load.land(stack(records))
+    accounts = load.about(keyed_accounts(runs))
+    return as_records(accounts, REPORT_TABLES[INVOICE_FOLDER], "account_key", "item_no", account)

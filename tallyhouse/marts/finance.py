@@ -168,7 +168,12 @@ def kpi_financial_monthly(lines: DataFrame, budgets: DataFrame, settings: Settin
         .groupBy("month", "report", "report_group")
         .agg(outermost_total(F.col("amount")).alias("total"))
         .groupBy("month")
-        .agg(*(group_total(report, group).alias(name) for name, (report, group, _) in HEADLINES.items()))
+        .agg(
+            *(
+                group_total(report, group).alias(name)
+                for name, (report, group, _) in HEADLINES.items()
+            )
+        )
     )
     return headlines.join(_budget_by_month(lines, budgets), "month", "left").withColumns(
         {
@@ -247,7 +252,10 @@ def kpi_financial_margins(lines: DataFrame, monthly: DataFrame) -> DataFrame:
         sales["equipment"].alias("sales_merchandise"),
         sales["parts"].alias("sales_parts"),
         sales["labor"].alias("sales_services"),
-        *(percent(sales[name] - costs[name], sales[name]).alias(f"{name}_margin_pct") for name in sales),
+        *(
+            percent(sales[name] - costs[name], sales[name]).alias(f"{name}_margin_pct")
+            for name in sales
+        ),
         percent(monitoring_net, monitoring_gross).alias("monitoring_margin_pct"),
         greatest_line(BALANCE_SHEET, "account", CUSTOMER_DEPOSITS).alias("customer_deposits"),
     )

@@ -57,7 +57,8 @@ def kpi_crm_phone_index(
     for link in ("contact_id", "account_id"):
         records = lookup(records, _deal_lists(deals, link), link)
     lists = F.array_compact(F.array("deals_by_contact_id", "deals_by_account_id"))
-    return records.withColumn("deals", let(F.sort_array(F.flatten(lists)), _without_repeats)["deal"])
+    merged = let(F.sort_array(F.flatten(lists)), _without_repeats)
+    return records.withColumn("deals", merged["deal"])
 
 
 def _deal_lists(deals: DataFrame, link: str) -> DataFrame:

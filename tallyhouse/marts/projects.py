@@ -180,7 +180,7 @@ def match_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         "same_amount_payments": "Ledger payments of its amount, from any customer, since then.",
         "payment_date": "Date of the earliest of them.",
         "payment_customer": "Who made that payment. Compare with the client before trusting it.",
-        "next_step": "check_quickbooks if it may be paid already, not_sent for a draft, or collect.",
+        "next_step": "check_quickbooks if it may be paid, not_sent for a draft, else collect.",
     },
     details={
         **projects.invoices.describe(

@@ -46,7 +46,10 @@ def deal_flow() -> list[Column]:
     counts = {event: F.count_if(F.col("event") == event) for event in ("created", "won", "lost")}
     return [
         *(count.alias(f"deals_{event}") for event, count in counts.items()),
-        *(money_total("amount", F.col("event") == event).alias(f"{event}_amount") for event in counts),
+        *(
+            money_total("amount", F.col("event") == event).alias(f"{event}_amount")
+            for event in counts
+        ),
         percent(counts["won"], counts["won"] + counts["lost"]).alias("close_rate_pct"),
     ]
 
@@ -99,7 +102,8 @@ def kpi_sales_monthly(deals: DataFrame, leads: DataFrame, settings: Settings) ->
 def kpi_sales_weekly(deals: DataFrame, leads: DataFrame, settings: Settings) -> DataFrame:
     """Sales activity by week, with the close rate and a trailing four-week won amount."""
     this_week = saturday_of(settings.today)
-    weeks = _funnel(deals, leads, settings.today, "week_ending", week_ending).agg(*_funnel_measures())
+    by_week = _funnel(deals, leads, settings.today, "week_ending", week_ending)
+    weeks = by_week.agg(*_funnel_measures())
     series = _since_first_creation(weeks, "week_ending", this_week)
     four_weeks = through_time("week_ending").rowsBetween(-3, 0)
     return fill_gaps(series, "week_ending", WEEK, this_week, ["close_rate_pct"]).withColumns(

@@ -4,12 +4,10 @@ from collections.abc import Callable
 
 from tallyhouse.functions.sql import (
     MONEY,
-    RATE,
     TODAY,
     count,
     current,
     day,
-    elements,
     equals,
     folded,
     month,
@@ -21,7 +19,6 @@ from tallyhouse.functions.sql import (
     time,
     total,
     trim,
-    utc,
 )
 from tallyhouse.matching import sql as matching
 from tallyhouse.staging import sql as staging
@@ -29,7 +26,8 @@ from tallyhouse.staging import sql as staging
 THIS_MONTH = month(TODAY)
 CHANNEL = f"nullif(upper({trim(text('Marketing_Channel'))}), '')"
 MARKETING_CHANNELS = """('GOOGLE ADS (PAID)', 'GOOGLE LSA (PAID)', 'GOOGLE/BING ORGANIC',
-    'GOOGLE BUSINESS PROFILE', 'HOUZZ', 'EMAIL/NEWSLETTER', 'WEBSITE INQUIRY', 'DIRECT (PHONE/WALK-IN)')"""
+    'GOOGLE BUSINESS PROFILE', 'HOUZZ', 'EMAIL/NEWSLETTER', 'WEBSITE INQUIRY',
+    'DIRECT (PHONE/WALK-IN)')"""
 
 _REAL_DEALS = f"""
 SELECT *, {CHANNEL} AS channel, {text("Contact_Name.id")} AS contact_id,
@@ -38,11 +36,8 @@ SELECT *, {CHANNEL} AS channel, {text("Contact_Name.id")} AS contact_id,
 FROM ({staging.DEALS_WITH_FIELDS}) WHERE NOT is_test
 """
 JOB_VISITS = f"""
-SELECT {text("What_Id.id")} AS deal_id, {number("Duration_Man_Hrs")} AS man_hours,
-    {time("Start_DateTime")}::DATE AS started_on, {time("End_DateTime")}::DATE AS ended_on
-FROM {current("crm", "meetings")}
-WHERE {equals("$se_module", "Deals")} AND {trim(text("Event_Status"))} IN ('Ready to Bill', 'Complete')
-    AND {trim(text("Event_Type"))} IN ('Install - Warranty / Punchout', 'Finish Out', 'Finish-Out ($$$)')
+SELECT deal_id, man_hours, start_at::DATE AS started_on, end_at::DATE AS ended_on
+FROM ({staging.CRM_MEETINGS}) WHERE is_job_visit
 """
 
 SUBSCRIPTION_AUDIT = f"""
@@ -66,12 +61,14 @@ LEFT JOIN evidence m ON m.system = 'ledger' AND m.customer_id = l.customer_id
 """
 
 CASH = f"""
-SELECT {TODAY} AS as_of_date, {total("balance", "ar")} AS ar_total, {count("ar")} AS ar_open_invoices,
+SELECT {TODAY} AS as_of_date, {total("balance", "ar")} AS ar_total,
+    {count("ar")} AS ar_open_invoices,
     {total("balance", "ar AND (late <= 0 OR late IS NULL)")} AS ar_current,
     {total("balance", "ar AND late BETWEEN 1 AND 30")} AS ar_1_30,
     {total("balance", "ar AND late BETWEEN 31 AND 60")} AS ar_31_60,
     {total("balance", "ar AND late BETWEEN 61 AND 90")} AS ar_61_90,
-    {total("balance", "ar AND late > 90")} AS ar_over_90, {count("ar AND late > 0")} AS ar_overdue_invoices,
+    {total("balance", "ar AND late > 90")} AS ar_over_90,
+    {count("ar AND late > 0")} AS ar_overdue_invoices,
     {total("balance", "ap")} AS ap_total, {total("balance", "ap AND late > 0")} AS ap_overdue,
     {total("amount", "entity = 'invoice' AND age <= 30")} AS invoiced_last_30d,
     {total("amount", "entity = 'invoice' AND age <= 90")} AS invoiced_last_90d,
@@ -92,10 +89,12 @@ FROM (
     SELECT {month("txn_date")} AS month, document_id, amount, l.entity AS source,
         coalesce(l.account_id, {text("ExpenseAccountRef.value", "i.p")}) AS account_id,
         coalesce(l.account_name, {text("ExpenseAccountRef.name", "i.p")}) AS account_name,
-        if(source = 'bill' OR {equals("EntityRef.type", "Vendor", "l.p")}, party_id, NULL) AS vendor_id,
+        if(source = 'bill' OR {equals("EntityRef.type", "Vendor", "l.p")}, party_id,
+        NULL) AS vendor_id,
         party_name AS vendor_name,
         if(source = 'purchase', {text("PaymentType", "l.p")}, NULL) AS payment_type
-    FROM ({staging.LEDGER_LINES_WITH_FIELDS}) l LEFT JOIN {current("ledger", "item")} i ON i.id = item_id
+    FROM ({staging.LEDGER_LINES_WITH_FIELDS}) l LEFT JOIN {current("ledger", "item")} i
+        ON i.id = item_id
     WHERE source <> 'invoice' AND txn_date IS NOT NULL)
 LEFT JOIN {current("ledger", "account")} a ON a.id = account_id GROUP BY ALL
 """
@@ -104,13 +103,16 @@ LEFT JOIN {current("ledger", "account")} a ON a.id = account_id GROUP BY ALL
 def _funnel(period_of: Callable[[str], str], last: str, step: str) -> str:
     """Each period with the deals that were created, closed or due in it."""
     created = f"{period_of('created_date')} = period"
-    won, lost = (f"outcome = '{end}' AND {period_of('closed_date')} = period" for end in ("won", "lost"))
+    won, lost = (
+        f"outcome = '{end}' AND {period_of('closed_date')} = period" for end in ("won", "lost")
+    )
     closing = f"outcome = 'open' AND {period_of('closing_date')} = period"
     return f"""
     WITH deals AS ({_REAL_DEALS}),
     leads AS (SELECT {time("Created_Time")}::DATE AS created_date FROM {current("crm", "leads")}),
     periods AS (
-        SELECT unnest(generate_series({period_of("first_day")}, {last}, INTERVAL {step}))::DATE AS period
+        SELECT unnest(generate_series({period_of("first_day")}, {last}, INTERVAL {step}))::DATE
+            AS period
         FROM (SELECT coalesce(min(created_date), {TODAY}) AS first_day
             FROM (SELECT created_date FROM deals UNION ALL FROM leads)))
     SELECT period, (SELECT count(*) FROM leads WHERE {created}) AS leads_created,
@@ -142,7 +144,8 @@ MARKETING_ATTRIBUTION = f"""
 WITH deals AS ({_REAL_DEALS})
 SELECT {saturday("dated")} AS week_ending, coalesce(channel, '(unset)') AS marketing_channel,
     marketing_channel IN {MARKETING_CHANNELS} AS is_marketing_sourced,
-    {count("step = 'created'")} AS deals_created, {total("amount", "step = 'created'")} AS created_amount,
+    {count("step = 'created'")} AS deals_created,
+    {total("amount", "step = 'created'")} AS created_amount,
     {count("step = 'won'")} AS deals_won, {total("amount", "step = 'won'")} AS won_amount,
     {count("step = 'lost'")} AS deals_lost,
     {percent("deals_won", "deals_won + deals_lost")} AS close_rate_pct
@@ -160,29 +163,20 @@ SELECT deal_id, created_date,
         WHEN channel IN {MARKETING_CHANNELS} THEN 'Marketing & website'
         WHEN channel = 'UNKNOWN/CAN''T DETERMINE' THEN 'Unattributed / unknown'
         WHEN unreviewed THEN 'Not reviewed' ELSE 'Other (unmapped)' END AS channel_group,
-    unreviewed AND is_service_call AS channel_inferred, is_service_call, outcome, amount, contact_id,
+    unreviewed AND is_service_call AS channel_inferred, is_service_call, outcome, amount,
+    contact_id,
     if(contact_id IS NULL, NULL, min(created_date) OVER (PARTITION BY contact_id))
         AS contact_first_deal_date
 FROM (SELECT *, coalesce(channel = 'NOT REVIEWED', true) AS unreviewed FROM ({_REAL_DEALS}))
 """
 
 PAID_MEDIA = f"""
-WITH campaigns AS (
-    SELECT campaign_id, campaign_name AS name, campaign_status,
-        campaign_advertising_channel_type AS channel_type
-    FROM ad_campaigns QUALIFY row_number() OVER (PARTITION BY campaign_id
-        ORDER BY partition_time DESC, name DESC, campaign_status DESC, channel_type DESC) = 1
-), kept AS (FROM ad_stats WHERE segments_date = {utc("partition_time")}::DATE)
-SELECT segments_date AS report_date, campaign_id,
-    if(channel_type = 'LOCAL_SERVICES' AND name LIKE 'LocalServicesCampaign:%', 'Local Services Ads',
-        coalesce(name, 'campaign ' || campaign_id)) AS campaign_name,
-    channel_type, campaign_status,
-    (sum(metrics_cost_micros)::DECIMAL(24,0) * 0.000001)::{MONEY} AS cost,
-    sum(metrics_clicks)::BIGINT AS clicks, sum(metrics_impressions)::BIGINT AS impressions,
-    sum(metrics_interactions)::BIGINT AS interactions, sum(metrics_conversions) AS conversions,
-    sum(metrics_conversions_value) AS conversions_value,
-    (SELECT {utc("max(partition_time)")} FROM kept) AS data_through
-FROM kept LEFT JOIN campaigns USING (campaign_id) GROUP BY 1, 2, 3, 4, 5
+WITH daily AS ({staging.AD_CAMPAIGN_DAILY}), campaigns AS ({staging.AD_CAMPAIGNS})
+SELECT report_date, campaign_id,
+    coalesce(campaign_name, 'campaign ' || campaign_id) AS campaign_name, channel_type,
+    campaign_status, cost, clicks, impressions, interactions, conversions, conversions_value,
+    max(daily.loaded_at) OVER () AS data_through
+FROM daily LEFT JOIN campaigns USING (campaign_id)
 """
 
 WEBSITE_TRAFFIC = f"""
@@ -193,7 +187,8 @@ SELECT session_date, channel_group, source, medium, campaign, count(*) AS sessio
         AS key_event_sessions,
     {count("form")} AS form_sessions, {count("phone")} AS phone_sessions,
     {count("booking")} AS booking_sessions
-FROM (SELECT *, 'form_submission' IN event_names AS form, 'visit_bookings' IN event_names AS booking,
+FROM (SELECT *, 'form_submission' IN event_names AS form,
+    'visit_bookings' IN event_names AS booking,
     event_names && ['phone_call', 'phone_link_click'] AS phone FROM ({staging.WEB_SESSIONS}))
 GROUP BY ALL
 """
@@ -203,10 +198,12 @@ WITH numbers AS (
     SELECT 'lead' AS record_type, id, NULL AS account, {text("Phone")} AS phone
     FROM {current("crm", "leads")}
     UNION ALL SELECT 'account', id, id, {text("Phone")} FROM {current("crm", "accounts")}
-    UNION ALL SELECT 'contact', id, {text("Account_Name.id")}, unnest([{text("Phone")}, {text("Mobile")}])
+    UNION ALL SELECT 'contact', id, {text("Account_Name.id")},
+        unnest([{text("Phone")}, {text("Mobile")}])
     FROM {current("crm", "contacts")}
 ), records AS (
-    SELECT DISTINCT sha256('phone-salt:' || right(digits, 10)) AS phone_key, record_type, id, account
+    SELECT DISTINCT sha256('phone-salt:' || right(digits, 10)) AS phone_key, record_type, id,
+        account
     FROM (SELECT *, regexp_replace(regexp_replace(lower(phone),
         '(x|ext|ext\.|extension|#) *\d+ *$', ''), '\D', '', 'g') AS digits FROM numbers)
     WHERE regexp_full_match(digits, '1?[2-9]..[2-9]......'))
@@ -215,7 +212,8 @@ SELECT phone_key, record_type, id AS record_id,
     coalesce((SELECT list(struct_pack(deal_id, created_date, outcome, amount, is_service_call)
             ORDER BY created_date NULLS FIRST, deal_id)
         FROM ({_REAL_DEALS}) d
-        WHERE d.account_id = r.account OR record_type = 'contact' AND d.contact_id = r.id), []) AS deals
+        WHERE d.account_id = r.account OR record_type = 'contact' AND d.contact_id = r.id),
+        []) AS deals
 FROM records r
 """
 
@@ -238,11 +236,13 @@ FROM lines l
 
 FINANCIAL_CATEGORIES = f"""
 WITH {_BOOKS}, actual AS (
-    SELECT *, string_split(section_path, ' > ') AS pieces, if(depth <= 1, label, pieces[2]) AS category,
+    SELECT *, string_split(section_path, ' > ') AS pieces,
+        if(depth <= 1, label, pieces[2]) AS category,
         CASE WHEN depth <= 1 THEN NULL WHEN depth = 2 THEN label ELSE pieces[3] END AS subcategory
     FROM posted WHERE month IS NOT NULL
 ), places AS (
-    FROM actual QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY month DESC, row_seq) = 1)
+    FROM actual QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY month DESC,
+        row_seq) = 1)
 SELECT month, month < {THIS_MONTH} AS is_complete_month, report_group, category, subcategory,
     sum(amount)::{MONEY} AS amount, sum(planned)::{MONEY} AS budget_amount
 FROM (SELECT month, report_group, category, subcategory, amount, NULL AS planned FROM actual
@@ -270,11 +270,13 @@ WITH {_BOOKS}, planned AS (
         budget_net_operating_income + {_budgeted("OtherIncome")} - {_budgeted("OtherExpenses")}
             AS budget_net_income,
         {count("report IS NULL")} AS budget_lines_unplaced
-    FROM budget LEFT JOIN (SELECT DISTINCT account_id, report, report_group FROM posted) USING (account_id)
+    FROM budget LEFT JOIN (SELECT DISTINCT account_id, report, report_group
+    FROM posted) USING (account_id)
     GROUP BY month)
 FROM (
     SELECT month, month < {THIS_MONTH} AS is_complete_month,
-        {group_total("ProfitAndLoss", "Income")} AS income, {group_total("ProfitAndLoss", "COGS")} AS cogs,
+        {group_total("ProfitAndLoss", "Income")} AS income,
+        {group_total("ProfitAndLoss", "COGS")} AS cogs,
         {group_total("ProfitAndLoss", "GrossProfit")} AS gross_profit,
         {group_total("ProfitAndLoss", "Expenses")} AS expenses,
         {group_total("ProfitAndLoss", "NetOperatingIncome")} AS net_operating_income,
@@ -295,17 +297,20 @@ LEFT JOIN planned USING (month)
 
 
 def _line(label: str, line_type: str = "account", report: str = "ProfitAndLoss") -> str:
-    return f"max(amount) FILTER (report = '{report}' AND line_type = '{line_type}' AND label = '{label}')"
+    wanted = f"report = '{report}' AND line_type = '{line_type}' AND label = '{label}'"
+    return f"max(amount) FILTER ({wanted})"
 
 
 def _named(label: str) -> str:
-    return f"coalesce(greatest({_line(f'Total {label}', 'total')}, {_line(label, 'total')}), {_line(label)})"
+    totals = f"greatest({_line(f'Total {label}', 'total')}, {_line(label, 'total')})"
+    return f"coalesce({totals}, {_line(label)})"
 
 
 def _margin(sales: str, *costs: str) -> str:
     return percent(" - ".join([sales, *(f"coalesce({_named(cost)}, 0)" for cost in costs)]), sales)
 
 
+_MONITORING = "Security Monitoring Income"
 FINANCIAL_MARGINS = f"""
 SELECT month, {percent("gross_profit", "income")} AS gross_margin_pct,
     {_named("Merchandise Sales")} AS sales_merchandise, {_named("Parts Sales")} AS sales_parts,
@@ -316,8 +321,7 @@ SELECT month, {percent("gross_profit", "income")} AS gross_margin_pct,
     {_margin("sales_merchandise", "Merchandise Cost", "Legacy Cost")} AS equipment_margin_pct,
     {_margin("sales_parts", "Parts Cost")} AS parts_margin_pct,
     {_margin("sales_services", "Direct Labor", "Outsourced Labor")} AS labor_margin_pct,
-    {percent(_line("Total Security Monitoring Income", "total"), _line("Security Monitoring Income"))}
-        AS monitoring_margin_pct,
+    {percent(_line(f"Total {_MONITORING}", "total"), _line(_MONITORING))} AS monitoring_margin_pct,
     {_line("CUSTOMER DEPOSITS", report="BalanceSheet")} AS customer_deposits
 FROM ({FINANCIAL_MONTHLY}) JOIN ({staging.REPORT_LINES}) USING (month)
 GROUP BY month, gross_profit, income
@@ -341,16 +345,13 @@ FROM matched LEFT JOIN billed USING (customer_id)
 
 JOB_COSTING = f"""
 WITH proposals AS (
-    SELECT id, {number("proposal.summary.price")} AS price, {number("proposal.summary.cost")} AS cost,
-        {number("proposal.summary.productCost")} AS product_cost,
-        nullif({trim(text("proposal_info.quoteNumber, proposal_info.dataTags.quoteNumber"))}, '')
-            AS quote_number
-    FROM {current("projects", "v2_project_proposals")}
+    SELECT project_id AS id, quote_number, sold_price AS price, sold_cost AS cost,
+        sold_product_cost AS product_cost
+    FROM ({staging.PROJECT_PROPOSALS})
 ), bought AS (
-    SELECT {text("projectId", "e")} AS project, count(DISTINCT id) AS purchase_orders,
-        sum(({number("quantity", "e")}::{RATE} * {number("unitCost", "e")})::{MONEY})::{MONEY} AS spent
-    FROM (SELECT id, {elements("products")} FROM {current("projects", "v2_purchase_orders")})
-    GROUP BY ALL
+    SELECT project_id AS project, count(DISTINCT purchase_order_id) AS purchase_orders,
+        sum(line_cost)::{MONEY} AS spent
+    FROM ({staging.ORDER_LINES}) GROUP BY ALL
 ), numbered AS (
     SELECT {trim(text("QB_Estimate_Num"))} AS quote_number, count(*) AS deals,
         if(deals = 1, min(deal_id), NULL) AS deal, min({number("FO_Hours_Sold")}) AS hours_sold
@@ -362,18 +363,21 @@ SELECT j.id AS project_id, quote_number, price::{MONEY} AS sold_price, cost::{MO
     {percent("price - cost", "price")} AS sold_margin_pct, cost > price AS cost_above_price,
     spent AS actual_equipment_cost, purchase_orders,
     (spent - product_cost)::{MONEY} AS equipment_cost_over_sold,
-    CASE WHEN proposals.id IS NULL THEN 'no proposal' WHEN quote_number IS NULL THEN 'no quote number'
+    CASE WHEN proposals.id IS NULL THEN 'no proposal' WHEN quote_number IS NULL THEN
+        'no quote number'
         WHEN deals IS NULL THEN 'no deal with this estimate number'
         WHEN deals > 1 THEN 'several deals' ELSE 'linked' END AS link_status,
     deal AS deal_id, job_visits, hours::{MONEY} AS hours_worked,
     (hours - hours_sold)::{MONEY} AS hours_over_sold
 FROM {current("projects", "v2_projects")} j LEFT JOIN proposals ON proposals.id = j.id
-LEFT JOIN bought ON project = j.id LEFT JOIN numbered USING (quote_number) LEFT JOIN worked USING (deal)
+LEFT JOIN bought ON project = j.id LEFT JOIN numbered USING (quote_number) LEFT
+JOIN worked USING (deal)
 """
 
 PROJECT_RECEIVABLES = f"""
 WITH payments AS (
-    SELECT id, {day("TxnDate")} AS paid_on, {number("TotalAmt")} AS paid, {text("CustomerRef.name")} AS payer
+    SELECT id, {day("TxnDate")} AS paid_on, {number("TotalAmt")} AS paid,
+        {text("CustomerRef.name")} AS payer
     FROM {current("ledger", "payment")})
 SELECT item_id AS invoice_id, project_id, {text("clientName")} AS client_name, status, open_balance,
     coalesce(status = 'Overdue' OR due_date < {TODAY}, false) AS is_past_due,
@@ -382,7 +386,8 @@ SELECT item_id AS invoice_id, project_id, {text("clientName")} AS client_name, s
     first(payer ORDER BY paid_on, payments.id) AS payment_customer,
     CASE WHEN same_amount_payments > 0 THEN 'check_quickbooks' WHEN status = 'Draft' THEN 'not_sent'
         ELSE 'collect' END AS next_step
-FROM ({staging.PROJECT_BILLING}) LEFT JOIN {current("projects", "v2_projects")} j ON j.id = project_id
+FROM ({staging.PROJECT_BILLING}) LEFT JOIN {current("projects", "v2_projects")} j
+    ON j.id = project_id
 LEFT JOIN payments ON abs(paid - amount) < 0.01
     AND paid_on >= coalesce(billing_date, shared_date, DATE '2000-01-01') - 7
 WHERE kind = 'invoice' AND NOT is_archived AND open_balance > 0.5
@@ -392,7 +397,8 @@ GROUP BY 1, 2, 3, 4, 5, 6, 7
 
 RECEIVABLES_GOAL = f"""
 WITH ancient AS (
-    FROM ({staging.LEDGER_DOCUMENTS}) WHERE entity = 'invoice' AND balance > 0 AND {TODAY} - due_date > 365)
+    FROM ({staging.LEDGER_DOCUMENTS})
+    WHERE entity = 'invoice' AND balance > 0 AND {TODAY} - due_date > 365)
 SELECT as_of_date, ar_total, ar_over_90, {percent("ar_over_90", "ar_total")} AS ar_over_90_pct,
     {percent("collected_last_90d", "invoiced_last_90d")} AS collected_90d_pct,
     (ar_over_90 - 25000)::{MONEY} AS gap_to_ceiling, ar_over_90 <= 25000 AS is_met,

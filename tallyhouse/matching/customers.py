@@ -65,10 +65,12 @@ def address_index(profiles: DataFrame, accounts: DataFrame, customers: DataFrame
 def station_addresses(roster: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station account's complete address: as billed if possible, else as on its roster."""
     billed = roster.where(F.col("vendor") == "station").select(
-        F.col("account_no").alias("station_account"), complete_address("address_key").alias("billed")
+        F.col("account_no").alias("station_account"),
+        complete_address("address_key").alias("billed"),
     )
     listed = stations.select(
-        F.col("account_id").alias("station_account"), complete_address("address_key").alias("listed")
+        F.col("account_id").alias("station_account"),
+        complete_address("address_key").alias("listed"),
     )
     return (
         stack([billed, listed])

@@ -9,6 +9,7 @@ from tallyhouse.functions.numbers import money, quotient
 from tallyhouse.functions.text import distinct_list
 from tallyhouse.models import model
 from tallyhouse.operators.joins import stack
+from tallyhouse.settings import Settings
 from tallyhouse.staging import vendors
 
 ACCOUNT_KEY = ["vendor", "account_no"]
@@ -69,9 +70,15 @@ def statement_monthly_cost(statement_lines: DataFrame) -> DataFrame:
     reused=True,
 )
 def vendor_roster(
-    statement_lines: DataFrame, stations: DataFrame, devices: DataFrame, support: DataFrame
+    statement_lines: DataFrame,
+    stations: DataFrame,
+    devices: DataFrame,
+    support: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """One row per vendor and billed account. A property under three vendors is three costs."""
+    if settings.newest_support_invoice_only:
+        support = support.where(F.col("loaded_at") == support.agg(F.max("loaded_at")).scalar())
     accounts = stack(
         [_station(statement_lines, stations, devices), _device(devices), _support(support)]
     )

@@ -16,6 +16,8 @@ from tallyhouse.functions.sql import (
 )
 from tallyhouse.staging.sql import (
     BILLING_CUSTOMERS,
+    CRM_ACCOUNTS,
+    LEDGER_CUSTOMERS,
     LEDGER_LINES_WITH_FIELDS,
     STATION_STATEMENT,
     SUBSCRIPTIONS,
@@ -35,7 +37,8 @@ def _keys(name: str) -> str:
     return f"""{spaced(plain)} AS name_key,
         {spaced(rf"regexp_replace({plain}, '(?s)^(.*?),(.*)', '\2 \1')")} AS inverted_key,
         list_filter(string_split({letters}, ' '), lambda word: length(word) >= 3) AS name_words,
-        {folded("email")} AS email_key, if(length({digits}) >= 10, right({digits}, 10), NULL) AS phone_key"""
+        {folded("email")} AS email_key,
+        if(length({digits}) >= 10, right({digits}, 10), NULL) AS phone_key"""
 
 
 def _overlaps(name: str) -> str:
@@ -49,17 +52,9 @@ def _sole_holder(holders: str, key: str, wanted: str, via: str) -> str:
 
 
 _CRM_ACCOUNTS = f"""
-SELECT id, {text("Account_Name")} AS display_name,
-    {address_key(text("Billing_Street"), text("Billing_Code"))} AS address_key
-FROM {current("crm", "accounts")}
-"""
-_LEDGER_CUSTOMERS = f"""
-SELECT *, {_keys("display_name")} FROM (
-    SELECT id AS customer_id, {text("DisplayName")} AS display_name,
-        {text("PrimaryEmailAddr.Address")} AS email, {text("PrimaryPhone.FreeFormNumber")} AS phone,
-        {address_key(text("BillAddr.Line1"), text("BillAddr.PostalCode"))} AS address_key
-    FROM {current("ledger", "customer")})
+SELECT account_id AS id, account_name AS display_name, address_key FROM ({CRM_ACCOUNTS})
 """
+_LEDGER_CUSTOMERS = f"SELECT *, {_keys('display_name')} FROM ({LEDGER_CUSTOMERS})"
 _ELIGIBLE = f"""
 SELECT *, {address_key("street", "zip")} AS address_key, {_keys("display_name")}
 FROM ({BILLING_CUSTOMERS})
@@ -70,7 +65,8 @@ ADDRESS_KEYS = f"""
 SELECT *, {is_complete("address_key")} AS is_complete FROM (
     SELECT 'crm' AS system, id AS record_id, address_key FROM ({_CRM_ACCOUNTS})
     UNION ALL SELECT 'ledger', customer_id, address_key FROM ({_LEDGER_CUSTOMERS})
-    UNION ALL SELECT 'device', id, {address_key(text("installAddress.street1"), text("installAddress.zip"))}
+    UNION ALL SELECT 'device', id,
+        {address_key(text("installAddress.street1"), text("installAddress.zip"))}
     FROM {current("vendor", "device_customers")})
 """
 
@@ -99,7 +95,8 @@ FROM (
         coalesce(r.street, least_street) AS street, true AS active,
         coalesce(r.zip, (SELECT min(d.zip) FROM accounts d
             WHERE d.entity = 'device_customers' AND d.station_account = account_number)) AS zip
-    FROM billed LEFT JOIN accounts r ON entity = 'station_accounts' AND r.account_id = account_number
+    FROM billed LEFT JOIN accounts r
+        ON entity = 'station_accounts' AND r.account_id = account_number
     UNION ALL BY NAME
     SELECT *, 'device' AS vendor, {text("servicePlanInfo.packageDescription")} AS account_type,
         {money("servicePlanInfo.totalServicePrice")} AS monthly_cost,
@@ -111,7 +108,8 @@ FROM (
     FROM accounts WHERE entity = 'support_accounts')
 """
 _KEYED_ROSTER = f"""
-SELECT *, if({is_complete("address_key")}, address_key, NULL) AS whole_address, {_keys("subscriber_name")}
+SELECT *, if({is_complete("address_key")}, address_key, NULL) AS whole_address,
+    {_keys("subscriber_name")}
 FROM ({VENDOR_ROSTER})
 """
 
@@ -120,9 +118,11 @@ WITH profiles AS ({_ELIGIBLE})
 FROM (
     SELECT address_key, customer_id, display_name, 'billing' AS route FROM profiles
     UNION ALL SELECT o.address_key, b.customer_id, b.display_name, 'crm'
-    FROM ({_CRM_ACCOUNTS}) o JOIN profiles b ON {folded("o.display_name")} = {folded("b.display_name")}
+    FROM ({_CRM_ACCOUNTS}) o JOIN profiles b
+        ON {folded("o.display_name")} = {folded("b.display_name")}
     UNION ALL SELECT o.address_key, b.customer_id, b.display_name, 'ledger'
-    FROM ({_LEDGER_CUSTOMERS}) o JOIN profiles b ON {folded("o.display_name")} = {folded("b.display_name")})
+    FROM ({_LEDGER_CUSTOMERS}) o JOIN profiles b
+        ON {folded("o.display_name")} = {folded("b.display_name")})
 WHERE {is_complete("address_key")}
 QUALIFY row_number() OVER (PARTITION BY address_key ORDER BY route, customer_id) = 1
 """
@@ -140,7 +140,8 @@ bridged AS (
         coalesce(
             (SELECT {{id: customer_id, name: display_name, via: route}} FROM addresses i
                 WHERE i.address_key = a.address_key),
-            {_sole_holder("addresses", "address_key", "station_address", "sc_account")}) AS by_address,
+            {_sole_holder("addresses", "address_key", "station_address", "sc_account")})
+                AS by_address,
         coalesce({_sole_holder("profiles", "email_key", "email_key", "email")},
             {_sole_holder("profiles", "phone_key", "phone_key", "phone")}) AS by_contact,
         coalesce({_sole_holder("profiles", "name_key", "name_key", "name")},
@@ -196,7 +197,8 @@ FROM profiles LEFT JOIN scores USING (customer_id) GROUP BY ALL
 PROFILE_GROUPS = f"""
 WITH RECURSIVE {_TWINS}, reach AS (
     SELECT customer_id, twin FROM twins
-    UNION SELECT reach.customer_id, twins.twin FROM reach JOIN twins ON twins.customer_id = reach.twin)
+    UNION SELECT reach.customer_id, twins.twin FROM reach JOIN twins
+        ON twins.customer_id = reach.twin)
 SELECT reach.customer_id, min(twin) AS group_id, count(*) AS group_size,
     sum(live)::BIGINT AS live_subscriptions
 FROM reach JOIN profiles ON profiles.customer_id = twin GROUP BY ALL

@@ -50,5 +50,5 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.select(F.col("node").alias(name), F.col("component").alias("_to")), name)
+    merged = lookup(rows, merges.selectExpr(f"node AS {name}", "component AS _to"), name)
     return merged.withColumn(name, F.coalesce("_to", name)).drop("_to")

@@ -74,7 +74,9 @@ def waterfall_hits(
     return lookup(key_rows(rows, rules, *carry), index, ["kind", "key"], "inner")
 
 
-def events_since(rows: DataFrame, events: DataFrame, on: str, day: str, detail: Column) -> DataFrame:
+def events_since(
+    rows: DataFrame, events: DataFrame, on: str, day: str, detail: Column
+) -> DataFrame:
     """Add `event_count` and `first_event`: the events with a row's key on or after its day.
 
     Both frames have the columns `on` and `day`. `first_event` holds the day and the least
@@ -87,7 +89,11 @@ def events_since(rows: DataFrame, events: DataFrame, on: str, day: str, detail:
         stack([happened, rows.select(on, day)])
         .dropna(subset=[on, day])
         .groupBy(on, day)
-        .agg(F.count("event").alias("events"), F.min("event").alias("event"), F.count("*").alias("all"))
+        .agg(
+            F.count("event").alias("events"),
+            F.min("event").alias("event"),
+            F.count("*").alias("all"),
+        )
     )
     onwards = Window.partitionBy(on).orderBy(F.desc(day))
     answers = days.withColumns(

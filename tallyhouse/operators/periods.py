@@ -23,6 +23,11 @@ def each_period(first: ColumnOrName, last: ColumnOrName, step: str) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last, F.expr(step))))
 
 
+def each_grain(**periods: Column) -> Column:
+    """Generator: a (grain, period) row per keyword, to report at several grains in one pass."""
+    return F.explode(F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values())))
+
+
 def saturdays(spark: SparkSession, first: date, last: date) -> DataFrame:
     weeks = each_period(F.lit(first), F.lit(last), WEEK)
     return spark.range(1, numPartitions=1).select(weeks.alias("week_ending"))

@@ -15,7 +15,7 @@ from tallyhouse.functions.text import ColumnOrName, column
 ROWS_PER_BATCH = 10_000
 
 
-def shipped[F: Callable](function: F) -> F:
+def shipped(function: Callable) -> Callable:
     """Send a function's code along with the tasks, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest import changes, details, vendor_files
+from tallyhouse.ingest import billing, changes, devices, statements, vendor_files
 from tallyhouse.marts.audit import kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.models import Tables
@@ -24,12 +24,16 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_layer(Tables.over(spark, data_dir), "staging")
 
 
-def transform_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transform_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily transform; one row per published mart and per check that gates the build."""
     return transform(Warehouse.over(spark, data_dir), settings).or_warn()
 
 
-def refresh_cash_end_to_end(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_cash_end_to_end(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Carry new accounting pages through to the cash mart; its headlines before and after."""
     warehouse = Warehouse.over(spark, data_dir)
     before = Tables(warehouse, settings).publish(kpi_cash, "marts")
@@ -40,7 +44,9 @@ def refresh_cash_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
     return both.select("snapshot", *owed, "invoiced_last_30d", "collected_last_30d")
 
 
-def audit_from_uploads(spark: SparkSession, data_dir: str, settings: Settings = UNATTENDED) -> DataFrame:
+def audit_from_uploads(
+    spark: SparkSession, data_dir: str, settings: Settings = UNATTENDED
+) -> DataFrame:
     """Land new rosters, invoices, statements and API pages, then republish the subscription audit.
 
     The result is the whole audit, with the names and addresses needed to act on it.
@@ -50,10 +56,10 @@ def audit_from_uploads(spark: SparkSession, data_dir: str, settings: Settings =
     jobs_by_table = [
         [
             partial(vendor_files.land_shared_folders, warehouse, files, settings),
-            partial(vendor_files.land_statements, warehouse, files, settings),
-            partial(details.land_device_customers, warehouse, pages),
+            partial(statements.land_statements, warehouse, files, settings),
+            partial(devices.land_device_customers, warehouse, pages),
         ],
-        [partial(details.land_billing, warehouse, pages)],
+        [partial(billing.land_billing, warehouse, pages)],
         [partial(changes.land_crm, warehouse, pages)],
         [partial(changes.land_ledger, warehouse, pages)],
     ]

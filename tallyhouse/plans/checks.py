@@ -13,8 +13,8 @@ from tallyhouse.extract import (
     station_statements,
     support_invoices,
 )
-from tallyhouse.ingest.books import record_year_checks
 from tallyhouse.ingest.financial_reports import report_load, statement_pages
+from tallyhouse.ingest.legacy import record_year_checks
 from tallyhouse.models import Tables
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
@@ -75,7 +75,9 @@ def reconcile_legacy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return old_books.ledger_differences(*_old_books(uploads(spark, data_dir)))
 
 
-def check_year_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_year_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each year of each set of old books is completely and consistently exported."""
     warehouse = Warehouse.over(spark, data_dir)
     return record_year_checks(warehouse, *_old_books(warehouse.raw("drop_files")), settings)

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import boolean, day, integer, read_payload
-from tallyhouse.ingest import books, changes, details, feeds, vendor_files
+from tallyhouse.ingest import (
+    billing,
+    changes,
+    devices,
+    feeds,
+    legacy,
+    projects,
+    statements,
+    vendor_files,
+    workbooks,
+)
 from tallyhouse.ingest.financial_reports import land_financial_reports
 from tallyhouse.ingest.pulls import run_log
 from tallyhouse.ingest.sweep import billing_worklist
@@ -42,30 +52,31 @@ def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land billing's customer and subscription lists, and the details of changed customers."""
-    is_detail = F.col("_batch").startswith("customer_detail/")
-    landed = _from_pages(spark, data_dir, details.land_billing)
-    return landed.select(*_ENVELOPE, is_detail.alias("is_detail"))
+    landed = _from_pages(spark, data_dir, billing.land_billing)
+    return landed.select(*_ENVELOPE, billing.is_detail().alias("is_detail"))
 
 
 def ingest_project_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the older project API's opportunities, projects and quotes."""
-    return _from_pages(spark, data_dir, changes.land_project_lists).select(*_ENVELOPE)
+    return _from_pages(spark, data_dir, projects.land_project_lists).select(*_ENVELOPE)
 
 
 def ingest_project_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land changed projects with their proposals, and changed purchase orders."""
-    return _from_pages(spark, data_dir, details.land_project_costs).select(*_ENVELOPE)
+    return _from_pages(spark, data_dir, projects.land_project_costs).select(*_ENVELOPE)
 
 
-def project_billing_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def project_billing_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish tonight's list of projects whose billing must be fetched again."""
     return Tables.over(spark, data_dir, settings).publish(billing_worklist, "worklists")
 
 
 def ingest_device_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the device vendor's customers, with a stub for each terminated account."""
-    landed = _from_pages(spark, data_dir, details.land_device_customers)
-    is_stub = F.col("_position").startswith("stub:").alias("is_stub")
+    landed = _from_pages(spark, data_dir, devices.land_device_customers)
+    is_stub = devices.is_stub().alias("is_stub")
     customers = read_payload(landed, [boolean("is_terminated", "isTerminated")])
     return customers.select("_run_id", "_source_id", is_stub, "is_terminated", "payload")
 
@@ -73,7 +84,8 @@ def ingest_device_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each pulled day's timecards and its marker."""
     employees = integer("employees", "employees", then=lambda count: count.cast("bigint"))
-    landed = read_payload(_from_pages(spark, data_dir, land_timecards), [day("work_date", "work_date"), employees])
+    landed = _from_pages(spark, data_dir, land_timecards)
+    landed = read_payload(landed, [day("work_date", "work_date"), employees])
     return landed.select("entity", "_source_id", "_run_id", "work_date", "employees", "payload")
 
 
@@ -97,17 +109,17 @@ def ingest_folder_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_station_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each new station statement that agrees with its own totals."""
-    return _from_files(spark, data_dir, vendor_files.land_statements)
+    return _from_files(spark, data_dir, statements.land_statements)
 
 
 def ingest_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog and land the archive of the old books, flagging files that were cut off."""
-    return _from_files(spark, data_dir, books.land_legacy_exports)
+    return _from_files(spark, data_dir, legacy.land_legacy_exports)
 
 
 def ingest_close_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each new version of the month-end workbooks."""
-    return _from_files(spark, data_dir, books.land_close_workbooks)
+    return _from_files(spark, data_dir, workbooks.land_close_workbooks)
 
 
 def load_web_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +152,9 @@ def load_ad_account_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.warn_of_partial_accounts(accounts)
 
 
-def _from_pages(spark: SparkSession, data_dir: str, job: Callable[..., JobResult], *options) -> DataFrame:
+def _from_pages(
+    spark: SparkSession, data_dir: str, job: Callable[..., JobResult], *options
+) -> DataFrame:
     warehouse = Warehouse.over(spark, data_dir)
     return job(warehouse, warehouse.raw("api_pages"), *options).or_warn()
 

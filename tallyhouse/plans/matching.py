@@ -31,7 +31,9 @@ def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, email and phone keys of every billing profile and ledger customer."""
     tables = Tables.over(spark, data_dir)
-    people = tagged("system", billing=tables.build(billing.customers), ledger=tables.build(ledger.customers))
+    people = tagged(
+        "system", billing=tables.build(billing.customers), ledger=tables.build(ledger.customers)
+    )
     return people.select(
         "system",
         "customer_id",
@@ -63,12 +65,16 @@ def match_ledger_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_account(Tables.over(spark, data_dir), customers.ledger_matches)
 
 
-def duplicate_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every billing profile, with the live subscriptions that sit on a twin of it."""
     return Tables.over(spark, data_dir, settings).build(profiles.duplicate_profiles)
 
 
-def duplicate_profile_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_profile_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The merge queue: groups of profiles linked by chains of shared names, emails or phones."""
     return Tables.over(spark, data_dir, settings).build(profiles.profile_groups)
 

@@ -50,7 +50,9 @@ def stg_crm_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_billing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing profiles that the source still lists, each in its best version."""
     customers = Tables.over(spark, data_dir).build(billing.customers)
-    return customers.select("customer_id", "display_name", "email", "phone", "street", "zip", "loaded_at")
+    return customers.select(
+        "customer_id", "display_name", "email", "phone", "street", "zip", "loaded_at"
+    )
 
 
 def stg_billing_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,13 +252,23 @@ def stg_station_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Tables.over(spark, data_dir).build(vendors.station_statement_lines)
     statement = ("statement_date", "is_latest_statement", "section")
     account = ("customer_name", "street", "account_number")
-    return lines.select("line_key", *statement, *account, "service", "period_start", "period_end", "amount")
+    return lines.select(
+        "line_key", *statement, *account, "service", "period_start", "period_end", "amount"
+    )
 
 
 def stg_legacy_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history of the old books, each date from the narrowest export that covers it."""
     lines = Tables.over(spark, data_dir).build(books.legacy_sales_lines)
-    sale = ("line_date", "customer_name", "job_name", "item_code", "quantity", "unit_price", "amount")
+    sale = (
+        "line_date",
+        "customer_name",
+        "job_name",
+        "item_code",
+        "quantity",
+        "unit_price",
+        "amount",
+    )
     return lines.select("line_key", "folder", "source_file", *sale)
 
 

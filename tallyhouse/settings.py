@@ -35,6 +35,8 @@ class Settings:
     household_size: int = 4
     # A customer list shorter than this share of the longest one deletes nobody; 0 trusts them all.
     least_listed_share: float = 0.0
+    # Whether the audit forgets support accounts that the vendor's newest invoice no longer lists.
+    newest_support_invoice_only: bool = False
     # Billing of a settled project is fetched again once in this many days.
     recheck_days: int = 7
     # Deals created earlier have no usable stage history.
@@ -59,9 +61,11 @@ DEFAULTS = Settings()
 
 
 def read_settings(path: str, now: datetime) -> Settings:
-    """Settings from a TOML file whose keys are the fields above; those left out keep their default."""
+    """Settings from a TOML file keyed by field name. Those left out keep their default."""
     with open(path, "rb") as file:
         values = tomllib.load(file)
     events = {kind: tuple(names) for kind, names in values.pop("lead_events", {}).items()}
-    fields = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+    fields = {
+        name: tuple(value) if isinstance(value, list) else value for name, value in values.items()
+    }
     return Settings(now=now, lead_events=LeadEvents(**events), **fields)

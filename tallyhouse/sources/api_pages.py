@@ -7,10 +7,12 @@ Fetching is left to whatever can talk to the source. It saves each response as a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import field_sql
+from tallyhouse.functions.fields import field_sql, read_variant, text, time
 from tallyhouse.operators.documents import computed_once
 from tallyhouse.operators.versions import greatest_per_key
 
+# What pairs a listed record with its detail page.
+REQUEST = ["_run_id", "request_key"]
 # A fraction with more digits than a double holds.
 _LONG_FRACTION = r"(?<![\d.])(?=[\d.]{17})\d+\.\d"
 
@@ -69,12 +71,19 @@ def page_records(pages: DataFrame, path: Column) -> DataFrame:
     )
 
 
+def listed_records(pages: DataFrame, path: Column, id_field: str, time_field: str) -> DataFrame:
+    """`page_records` of unparsed pages, with their `_source_id` and `_modified_at`."""
+    envelope = [text("_source_id", id_field), time("_modified_at", time_field)]
+    return read_variant(page_records(with_bodies(pages), path), "_item", envelope).drop("_item")
+
+
 def latest_time(records: str, field: str) -> Column:
     """The greatest readable time among a column's list of records."""
-    return F.expr(f"array_max(transform({records}, record -> {field_sql('time', 'record', field)}))")
+    return F.expr(
+        f"array_max(transform({records}, record -> {field_sql('time', 'record', field)}))"
+    )
 
 
 def last_answers(pages: DataFrame) -> DataFrame:
-    """Each run's last page for every id asked for, which becomes its `_source_id`."""
-    asked = pages.withColumnRenamed("request_key", "_source_id").dropna(subset=["_source_id"])
-    return greatest_per_key(asked, ["_run_id", "_source_id"], ["page_no"])
+    """The last page of each request, for detail fetches that were retried."""
+    return greatest_per_key(pages.dropna(subset=["request_key"]), REQUEST, ["page_no"])

@@ -30,7 +30,9 @@ def described(schema: StructType, descriptions: Mapping[str, str]) -> StructType
         for field in data_type:
             path = prefix + field.name
             comment = {"comment": descriptions[path]} if path in descriptions else {}
-            fields.append(StructField(field.name, annotate(field.dataType, f"{path}."), True, comment))
+            fields.append(
+                StructField(field.name, annotate(field.dataType, f"{path}."), True, comment)
+            )
         return StructType(fields)
 
     return annotate(schema, "")

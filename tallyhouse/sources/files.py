@@ -55,7 +55,9 @@ def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
     if len(ids) <= FEW_FILES:
         quoted = ("'" + re.sub(r"['\\{]", r"\\\g<0>", file_id) + "'" for file_id in ids)
         return files.where(f"file_id IN ({', '.join(quoted) or 'NULL'})")
-    largest, oldest = wanted.agg(F.max(or_zero("size_bytes")), F.min(F.unix_micros("modified_at"))).first()
+    largest, oldest = wanted.agg(
+        F.max(or_zero("size_bytes")), F.min(F.unix_micros("modified_at"))
+    ).first()
     fits = F.isnull("size_bytes") | (F.col("size_bytes") <= largest)
     in_range = fits & (F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
     return files.where(in_range).join(wanted, "file_id", "left_semi")

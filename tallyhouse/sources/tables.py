@@ -83,14 +83,20 @@ class Table:
         return f"{self.path}/{VERSION}={number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
 
     def _commit(self, folder: str, schema: StructType, **facts) -> None:
-        storage.write_text(f"{folder}/{MARKER}", json.dumps({**facts, "schema": schema.jsonValue()}))
+        storage.write_text(
+            f"{folder}/{MARKER}", json.dumps({**facts, "schema": schema.jsonValue()})
+        )
 
 
 class SlicedTable(Table):
     """A table in which a load replaces only its own slices, such as shards or days."""
 
     def __init__(
-        self, spark: SparkSession, path: str, slice_by: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        slice_by: Sequence[str],
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.slice_by = list(slice_by)
@@ -114,7 +120,9 @@ class SlicedTable(Table):
         schema = self.schema
         rows = self._read_versions(self.path, self._live(), schema)
         if len(self._versions()) > 1:
-            rows = lookup(rows, self._owners(), [*self.slice_by, VERSION], "left_semi", match_nulls=True)
+            rows = lookup(
+                rows, self._owners(), [*self.slice_by, VERSION], "left_semi", match_nulls=True
+            )
         return rows.select(*schema.names)
 
     def _live(self) -> list[str]:

@@ -63,7 +63,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame, *partition_by: str, within: str = "") -> None:
-        """Append to a table. Writers that keep `within` their own partition can run side by side."""
+        """Append to a table. Writers that stay `within` separate partitions can run at once."""
         rows.write.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/{within}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

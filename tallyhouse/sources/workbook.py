@@ -3,7 +3,6 @@
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -15,10 +14,14 @@ from tallyhouse.operators.python_rows import expand_rows
 from tallyhouse.sources.files import has_extension
 
 _ROWS = pa.schema(
-    {"tab_index": pa.int32(), "tab": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string())}
+    {
+        "tab_index": pa.int32(),
+        "tab": pa.string(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
 )
 _OPENED = (None, None, None, None)
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, RuntimeError)
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 
 
@@ -40,7 +43,10 @@ def _read(data: bytes) -> list[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             return [_OPENED, *_rows(archive)]
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage surfaces as almost any error, from the archive, its codecs or the XML in it.
         return []
 
 
@@ -57,7 +63,7 @@ def _rows(archive: zipfile.ZipFile) -> Iterator[tuple]:
         for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
     }
     strings = "xl/sharedStrings.xml"
-    shared = [_text(item) for item in elements(strings, "si")] if strings in archive.namelist() else []
+    shared = list(map(_text, elements(strings, "si"))) if strings in archive.namelist() else []
     for tab_index, sheet in enumerate(elements("xl/workbook.xml", "sheet")):
         about = {key.rpartition("}")[2]: value for key, value in sheet.items()}
         row_no = 0

@@ -60,7 +60,9 @@ subscriptions = record_model(
         record_id("subscription_id", "The subscription's id in billing."),
         text("subscription_name", "name", "Product and plan, as billing displays them."),
         text("status", "status", "Status in billing, such as live, cancelled or expired."),
-        Derived("is_live", lambda: F.col("status").eqNullSafe("live"), "Whether it is being billed."),
+        Derived(
+            "is_live", lambda: F.col("status").eqNullSafe("live"), "Whether it is being billed."
+        ),
         text("customer_id", "customer_id", "The profile that holds it."),
         text("customer_name", "customer_name", "That profile's name."),
         text("email", "email", "That profile's email, lower-cased.", F.lower),
@@ -91,7 +93,9 @@ invoices = record_model(
     (
         record_id("invoice_id", "The invoice's id in billing."),
         text("customer_id", "customer_id", "The profile invoiced."),
-        text("subscription_id", "subscription_id", "The subscription invoiced; blank for one-offs."),
+        text(
+            "subscription_id", "subscription_id", "The subscription invoiced; blank for one-offs."
+        ),
         Derived(
             "is_subscription",
             lambda: non_blank("subscription_id").isNotNull(),

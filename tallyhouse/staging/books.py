@@ -60,7 +60,9 @@ _SALES_LINE = (
     text("transaction_type", "cells.Type", "Invoice, sales receipt or credit memo."),
     text("transaction_number", "cells.Num", "Number of that document."),
     text("full_name", "cells.Name", "Customer and job as printed, joined by a colon."),
-    Derived("customer_name", lambda: strip(F.substring_index("full_name", ":", 1)), "The customer."),
+    Derived(
+        "customer_name", lambda: strip(F.substring_index("full_name", ":", 1)), "The customer."
+    ),
     Derived("job_name", lambda: non_blank(after("full_name", ":")), "The job, if there is one."),
     text("item", "cells.Item", "Item code and description as printed."),
     Derived("item_code", lambda: strip(F.substring_index("item", "(", 1)), "The item code."),
@@ -72,7 +74,9 @@ _SALES_LINE = (
         "Price per unit, or the percentage of a discount line.",
         lambda cell: _printed_number(cell, RATE, ignore=",%"),
     ),
-    text("amount", "cells.Amount", "Amount of the line.", lambda cell: _printed_number(cell, MONEY)),
+    text(
+        "amount", "cells.Amount", "Amount of the line.", lambda cell: _printed_number(cell, MONEY)
+    ),
     LOADED_AT,
 )
 
@@ -101,7 +105,9 @@ def legacy_sales_lines(landed: DataFrame) -> DataFrame:
     lines = read_payload(landed.where(F.col("entity").isin(*SALES_TABLES)), _SALES_LINE).where(
         (F.col("_kind") == "data") & F.col("line_date").isNotNull()
     )
-    return narrowest_export(lookup(lines, by_id, "file_id", "inner"), exports, "folder", "line_date")
+    return narrowest_export(
+        lookup(lines, by_id, "file_id", "inner"), exports, "folder", "line_date"
+    )
 
 
 _WORKBOOK_ROW = (

@@ -229,7 +229,9 @@ def _line_model(entity: str, description: str, kinds: tuple[str, ...], party: Fi
             for kind in kinds
         )
         kept = lines.where(F.col("detail_type").isin(*kinds))
-        return read_variant(kept.withColumn("_detail", F.coalesce(*by_kind)), "_detail", _LINE_DETAIL)
+        return read_variant(
+            kept.withColumn("_detail", F.coalesce(*by_kind)), "_detail", _LINE_DETAIL
+        )
 
     return child_model(
         f"{entity}_lines",
@@ -256,7 +258,9 @@ purchase_lines = _line_model(
         text("payment_type", "PaymentType", "Card, check or cash."),
         *_ref("paid_from_account", "AccountRef", "the account that paid"),
         *_ref("payee", "EntityRef", "the payee"),
-        text("payee_type", "EntityRef.type", "Whether the payee is a vendor, customer or employee."),
+        text(
+            "payee_type", "EntityRef.type", "Whether the payee is a vendor, customer or employee."
+        ),
     ),
 )
 

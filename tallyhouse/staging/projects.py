@@ -121,7 +121,9 @@ proposals = record_model(
         number("sold_price", "proposal.summary.price", "Price as sold."),
         number("sold_cost", "proposal.summary.cost", "Cost as sold."),
         Derived("sold_margin", lambda: F.expr("sold_price - sold_cost"), "Price less cost."),
-        Derived("sold_margin_pct", lambda: percent("sold_margin", "sold_price"), "Margin over price."),
+        Derived(
+            "sold_margin_pct", lambda: percent("sold_margin", "sold_price"), "Margin over price."
+        ),
         number("sold_product_price", "proposal.summary.productPrice", "Price of the equipment."),
         number("sold_product_cost", "proposal.summary.productCost", "Cost of the equipment."),
         number("sold_labor_price", "proposal.summary.laborPrice", "Price of the labor."),
@@ -145,7 +147,9 @@ order_lines = child_model(
     list_path="products",
     child=(
         Derived("line_no", lambda: F.col("_index") + 1, "Position on the order, from 1."),
-        text("project_id", "projectId", "The project it was bought for; null for stock.", non_empty),
+        text(
+            "project_id", "projectId", "The project it was bought for; null for stock.", non_empty
+        ),
         text("brand", "brand", "Brand of the product."),
         text("model", "model", "Model of the product."),
         number("quantity", "quantity", "Units ordered."),

@@ -40,21 +40,17 @@ def version_order(source: str, entity: str) -> Sequence[str]:
 def current_versions(landed: DataFrame) -> DataFrame:
     """The current row of every record of any `source_name` and entity, and its `versions`.
 
-    Copies of a version are merged first. That step is keyed by the payload too, so it spreads a
-    much-changed record over many tasks, and the second gets only what each of them has reduced.
+    Versions are told apart by a digest, so that the payloads themselves are shuffled only once.
     """
-    record = ("source_name", "entity", "_source_id")
-    is_untimed = F.col("source_name").isin(*UNTIMED_SOURCES) | F.col("entity").isin(*UNTIMED_ENTITIES)
-    times = F.struct(F.when(~is_untimed, F.col("_modified_at")).alias("modified"), "_loaded_at")
-    newest = F.max(F.struct("copy.times", "payload", "copy._modified_at"))
-    return (
-        landed.dropna(subset=["_source_id"])
-        .groupBy(*record, "payload")
-        .agg(F.max(F.struct(times.alias("times"), "_modified_at")).alias("copy"))
-        .groupBy(*record)
-        .agg(newest.alias("row"), F.count("*").alias("versions"))
-        .select(*record, "row.payload", "row._modified_at", "row.times._loaded_at", "versions")
-    )
+    within = ["source_name", "entity"]
+    source, entity = map(F.col, within)
+    is_untimed = source.isin(*UNTIMED_SOURCES) | entity.isin(*UNTIMED_ENTITIES)
+    order = [F.when(~is_untimed, F.col("_modified_at")), *BY_LOAD, "_modified_at"]
+    record = [*within, "_source_id"]
+    digest = F.unhex(F.sha2("payload", 256))
+    versions = landed.groupBy(*record).agg(F.count_distinct(digest).alias("versions"))
+    current = latest_version(landed, order, within).join(versions, record)
+    return current.select(*record, "payload", "_modified_at", "_loaded_at", "versions")
 
 
 def record_model(source: str, entity: str, description: str, fields: Fields) -> Model:

@@ -3,8 +3,11 @@
 from tallyhouse.functions.sql import (
     MONEY,
     RATE,
+    address_key,
     as_date,
     as_number,
+    boolean,
+    columns,
     count,
     current,
     day,
@@ -13,6 +16,7 @@ from tallyhouse.functions.sql import (
     landed,
     money,
     number,
+    percent,
     text,
     time,
     trim,
@@ -23,6 +27,7 @@ ALL_LANDED = " UNION ALL ".join(
     f"SELECT '{source}' AS source_name, * FROM raw_{source}"
     for source in ("crm", "billing", "ledger", "projects", "timecards", "vendor")
 )
+_LOADED = f"{utc('_loaded_at')} AS loaded_at"
 
 CURRENT_RECORDS = f"""
 SELECT source_name, entity, _source_id, payload,
@@ -36,6 +41,46 @@ QUALIFY row_number() OVER (record ORDER BY
     r._loaded_at DESC, payload DESC, r._modified_at DESC NULLS LAST) = 1
 """
 
+_OWNED = f"""{columns(text, owner_name="Owner.name", owner_email="Owner.email")},
+    {time("Created_Time")} AS created_at, created_at::DATE AS created_date,
+    {time("Modified_Time")} AS modified_at, {_LOADED}"""
+_PERSON = f"""{columns(text, first_name="First_Name", last_name="Last_Name")},
+    {text("Full_Name")} AS full_name, lower({text("Email")}) AS email, {text("Phone")} AS phone"""
+
+CRM_ACCOUNTS = f"""
+SELECT id AS account_id,
+    {columns(text, account_name="Account_Name", industry="Industry", phone="Phone")},
+    {columns(text, website="Website", street="Billing_Street", city="Billing_City")},
+    {columns(text, state="Billing_State", zip="Billing_Code")},
+    {address_key("street", "zip")} AS address_key, {_OWNED}
+FROM {current("crm", "accounts")}
+"""
+
+CRM_CONTACTS = f"""
+SELECT id AS contact_id, {_PERSON}, {text("Mobile")} AS mobile,
+    {columns(text, account_id="Account_Name.id", account_name="Account_Name.name")}, {_OWNED}
+FROM {current("crm", "contacts")}
+"""
+
+CRM_LEADS = f"""
+SELECT id AS lead_id, {_PERSON},
+    {columns(text, company="Company", lead_source="Lead_Source", lead_status="Lead_Status")},
+    {columns(text, industry="Industry", city="City", state="State")}, {_OWNED}
+FROM {current("crm", "leads")}
+"""
+
+CRM_MEETINGS = f"""
+SELECT id AS meeting_id, {text("$se_module")} AS attached_to,
+    if(attached_to = 'Deals', {text("What_Id.id")}, NULL) AS deal_id,
+    {trim(text("Event_Type"))} AS event_type, {trim(text("Event_Status"))} AS event_status,
+    coalesce(event_type IN ('Install - Warranty / Punchout', 'Finish Out', 'Finish-Out ($$$)')
+        AND event_status IN ('Ready to Bill', 'Complete'), false) AS is_job_visit,
+    {columns(time, start_at="Start_DateTime", end_at="End_DateTime")},
+    {number("Duration_Man_Hrs")} AS man_hours, {number("Num_Resources")}::INT AS technicians,
+    {text("Owner.name")} AS owner_name, {time("Modified_Time")} AS modified_at, {_LOADED}
+FROM {current("crm", "meetings")}
+"""
+
 DEALS_WITH_FIELDS = f"""
 SELECT id AS deal_id, {text("Stage")} AS stage,
     CASE WHEN regexp_full_match(stage,
@@ -59,7 +104,7 @@ BILLING_CUSTOMERS = f"""
 WITH versions AS (FROM {landed("billing", "customers")} WHERE id IS NOT NULL)
 SELECT id AS customer_id, {text("display_name")} AS display_name, lower({text("email")}) AS email,
     {text("phone")} AS phone, {text("billing_address.address")} AS street,
-    {text("billing_address.zip")} AS zip, {utc("_loaded_at")} AS loaded_at
+    {text("billing_address.zip")} AS zip, {_LOADED}
 FROM versions WHERE id IN (SELECT id FROM versions WHERE _run_id =
     (SELECT _run_id FROM versions ORDER BY _loaded_at DESC, _run_id DESC LIMIT 1))
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY
@@ -67,14 +112,56 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY
 """
 
 SUBSCRIPTIONS = f"""
-SELECT id AS subscription_id, {text("customer_id")} AS customer_id, {text("status")} AS status,
-    {text("plan_name")} AS plan_name, {number("amount")} AS amount,
-    {day("activated_at")} AS activated_on, {day("next_billing_at")} AS next_billing_on,
-    if(status = 'expired', {day("expires_at")}, {day("cancelled_at")}) AS ended_on,
-    {time("created_time")}::DATE AS created_date
+SELECT id AS subscription_id, {columns(text, subscription_name="name", status="status")},
+    {equals("status", "live")} AS is_live,
+    {columns(text, customer_id="customer_id", customer_name="customer_name")},
+    lower({text("email")}) AS email, {columns(text, plan_code="plan_code", plan_name="plan_name")},
+    {number("amount")} AS amount, {text("interval_unit")} AS interval_unit,
+    {number("interval")}::INT AS interval_count,
+    {columns(day, activated_on="activated_at", next_billing_on="next_billing_at")},
+    {columns(day, expires_on="expires_at", cancelled_on="cancelled_at")},
+    if(status = 'expired', expires_on, cancelled_on) AS ended_on,
+    {time("created_time")} AS created_at, created_at::DATE AS created_date,
+    {time("last_modified_time")} AS modified_at, {_LOADED}
 FROM {current("billing", "subscriptions")}
 """
 
+_LEDGER_STAMPS = f"""{time("MetaData.CreateTime")} AS created_at,
+    {time("MetaData.LastUpdatedTime")} AS modified_at, {_LOADED}"""
+_PARTY = f"""{columns(text, display_name="DisplayName", company_name="CompanyName")},
+    lower({text("PrimaryEmailAddr.Address")}) AS email,
+    {text("PrimaryPhone.FreeFormNumber")} AS phone, {number("Balance")} AS balance,
+    {boolean("Active")} AS is_active"""
+
+LEDGER_ACCOUNTS = f"""
+SELECT id AS account_id, {columns(text, account_name="Name", account_type="AccountType")},
+    {columns(text, account_sub_type="AccountSubType", classification="Classification")},
+    {number("CurrentBalance")} AS current_balance, {boolean("Active")} AS is_active,
+    {_LEDGER_STAMPS}
+FROM {current("ledger", "account")}
+"""
+
+LEDGER_CUSTOMERS = f"""
+SELECT id AS customer_id, {_PARTY},
+    {columns(text, street="BillAddr.Line1", city="BillAddr.City", zip="BillAddr.PostalCode")},
+    {address_key("street", "zip")} AS address_key, {_LEDGER_STAMPS}
+FROM {current("ledger", "customer")}
+"""
+
+LEDGER_VENDORS = f"""
+SELECT id AS vendor_id, {_PARTY}, {_LEDGER_STAMPS} FROM {current("ledger", "vendor")}
+"""
+
+LEDGER_ITEMS = f"""
+SELECT id AS item_id, {columns(text, item_name="Name", item_type="Type")},
+    {columns(number, unit_price="UnitPrice", purchase_cost="PurchaseCost")},
+    {boolean("Active")} AS is_active, {text("IncomeAccountRef.value")} AS income_account_id,
+    {text("IncomeAccountRef.name")} AS income_account_name,
+    {text("ExpenseAccountRef.value")} AS expense_account_id,
+    {text("ExpenseAccountRef.name")} AS expense_account_name, {_LEDGER_STAMPS}
+FROM {current("ledger", "item")}
+"""
+
 LEDGER_DOCUMENTS = " UNION ALL ".join(
     f"""
     SELECT entity, id AS document_id, {day("TxnDate")} AS txn_date, {day(due)} AS due_date,
@@ -97,7 +184,8 @@ LEDGER_DOCUMENTS = " UNION ALL ".join(
 LEDGER_LINES_WITH_FIELDS = " UNION ALL ".join(
     f"""
     SELECT entity, id AS document_id, n::INT AS line_no,
-        id || '-' || coalesce({text("Id", "e")}, n::VARCHAR) AS line_id, {day("TxnDate")} AS txn_date,
+        id || '-' || coalesce({text("Id", "e")}, n::VARCHAR) AS line_id,
+        {day("TxnDate")} AS txn_date,
         {text(f"{party}.value")} AS party_id, {text(f"{party}.name")} AS party_name,
         {money("Amount", "e")} AS amount, {text("AccountRef.value", "d")} AS account_id,
         {text("AccountRef.name", "d")} AS account_name, {text("ItemRef.value", "d")} AS item_id,
@@ -117,19 +205,21 @@ LEDGER_LINES = f"SELECT * EXCLUDE (p) FROM ({LEDGER_LINES_WITH_FIELDS})"
 
 BUDGET_LINES = f"""
 SELECT id AS budget_id, {text("Name")} AS budget_name, {text("BudgetType")} AS budget_type,
-    CASE {text("Active")} WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active,
+    {boolean("Active")} AS is_active,
     {text("AccountRef.value", "e")} AS account_id, {text("AccountRef.name", "e")} AS account_name,
     {day("BudgetDate", "e")} AS month, {number("Amount", "e")} AS amount,
-    {utc("_loaded_at")} AS loaded_at
+    {_LOADED}
 FROM (SELECT *, {elements("BudgetDetail")} FROM {current("ledger", "budgets")})
 """
 
 REPORT_LINES = f"""
-SELECT {text("report")} AS report, {day("period_start")} AS month, {day("period_end")} AS period_end,
+SELECT {text("report")} AS report, {day("period_start")} AS month,
+    {day("period_end")} AS period_end,
     {number("row_seq")}::INT AS row_seq, {number("depth")}::INT AS depth,
-    {text("section_path")} AS section_path, {text("group")} AS report_group, {text("label")} AS label,
+    {text("section_path")} AS section_path, {text("group")} AS report_group,
+    {text("label")} AS label,
     {text("account_id")} AS account_id, {text("line_type")} AS line_type,
-    {money("amount")} AS amount, {utc("_loaded_at")} AS loaded_at
+    {money("amount")} AS amount, {_LOADED}
 FROM {landed("ledger", "report_lines")} WHERE report IS NOT NULL
 QUALIFY _loaded_at = max(_loaded_at) OVER (PARTITION BY report)
 """
@@ -159,13 +249,41 @@ FROM (
     FROM {current("projects", "v2_projects")})
 """
 
+PROJECT_PROPOSALS = f"""
+SELECT id AS project_id,
+    nullif({trim(text("proposal_info.quoteNumber, proposal_info.dataTags.quoteNumber"))}, '')
+        AS quote_number,
+    {text("proposal_info.quoteStateName")} AS quote_state,
+    {columns(number, "s", sold_price="price", sold_cost="cost")},
+    sold_price - sold_cost AS sold_margin,
+    {percent("sold_margin", "sold_price")} AS sold_margin_pct,
+    {columns(number, "s", sold_product_price="productPrice", sold_product_cost="productCost")},
+    {columns(number, "s", sold_labor_price="laborPrice", sold_labor_cost="laborCost")},
+    {time("project_modified_date")} AS project_modified_at, {_LOADED}
+FROM (SELECT *, json_extract(p, '$.proposal.summary') AS s
+    FROM {current("projects", "v2_project_proposals")})
+"""
+
+ORDER_LINES = f"""
+SELECT id AS purchase_order_id,
+    {columns(text, order_number="number", order_status="status.name, status")},
+    {columns(time, ordered_at="orderedDate", modified_at="modifiedDate")}, (n + 1)::INT AS line_no,
+    nullif({text("projectId", "e")}, '') AS project_id,
+    {columns(text, "e", brand="brand", model="model")},
+    {columns(number, "e", quantity="quantity", received_quantity="receivedQuantity")},
+    {number("unitCost", "e")} AS unit_cost, (quantity::{RATE} * unit_cost)::{MONEY} AS line_cost,
+    {_LOADED}
+FROM (SELECT *, {elements("products")} FROM {current("projects", "v2_purchase_orders")})
+"""
+
 _BILLED = current("projects", "v2_project_billing")
 _TERMS = f"(SELECT e AS t, n AS place FROM (SELECT {elements('paymentPaymentTerms', 'i.e')}))"
 PROJECT_BILLING = f"""
 SELECT kind, {text("id", "e")} AS item_id, id AS project_id, status, amount, open_balance,
     is_archived, billing_date, due_date, shared_date, payment_terms, has_change_order
 FROM (
-    SELECT *, 'invoice' AS kind, {text("status", "e")} AS status, {money("totalAmount", "e")} AS amount,
+    SELECT *, 'invoice' AS kind, {text("status", "e")} AS status,
+        {money("totalAmount", "e")} AS amount,
         (amount - coalesce({number("paidAmount", "e")}, 0))::{MONEY} AS open_balance,
         {equals("archived", "true", "e")} AS is_archived,
         {as_date(text("billingDate", "e") + "[:10]")} AS billing_date,
@@ -177,7 +295,8 @@ FROM (
         EXISTS (FROM {_TERMS} WHERE {text("changeOrderId", "t")} IS NOT NULL) AS has_change_order
     FROM (SELECT *, {elements("invoices")} FROM {_BILLED}) i
     UNION ALL BY NAME
-    SELECT *, 'change_order' AS kind, {text("state", "e")} AS status, {money("price", "e")} AS amount
+    SELECT *, 'change_order' AS kind, {text("state", "e")} AS status,
+        {money("price", "e")} AS amount
     FROM (SELECT *, {elements("change_orders")} FROM {_BILLED}))
 WHERE item_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY kind, item_id ORDER BY _loaded_at DESC, id DESC, n) = 1
@@ -201,7 +320,8 @@ _PARAMETER = "list_filter(event_params, lambda entry: entry.key = '{}')[1].value
 WEB_SESSIONS_WITH_END = f"""
 WITH hits AS (
     SELECT *, {_PARAMETER("ga_session_id")}.int_value AS session_id,
-        {_PARAMETER("page_location")}.string_value AS page, {_PARAMETER("session_engaged")} AS engaged,
+        {_PARAMETER("page_location")}.string_value AS page,
+        {_PARAMETER("session_engaged")} AS engaged,
         session_traffic_source_last_click.cross_channel_campaign AS c, collected_traffic_source AS u
     FROM web_events WHERE regexp_full_match(shard_suffix, '[0-9]{{8}}')
 ), sessions AS (
@@ -231,9 +351,32 @@ FROM sessions
 """
 WEB_SESSIONS = f"SELECT * EXCLUDE (ended_at) FROM ({WEB_SESSIONS_WITH_END})"
 
+AD_CAMPAIGN_DAILY = f"""
+SELECT segments_date AS report_date, campaign_id, min(customer_id) AS customer_id,
+    (sum(metrics_cost_micros)::DECIMAL(24,0) * 0.000001)::{MONEY} AS cost,
+    sum(metrics_clicks)::BIGINT AS clicks, sum(metrics_impressions)::BIGINT AS impressions,
+    sum(metrics_interactions)::BIGINT AS interactions, sum(metrics_conversions) AS conversions,
+    sum(metrics_conversions_value) AS conversions_value, {utc("max(partition_time)")} AS loaded_at
+FROM ad_stats WHERE segments_date = {utc("partition_time")}::DATE GROUP BY 1, 2
+"""
+
+AD_CAMPAIGNS = f"""
+SELECT campaign_id, customer_id,
+    if(c.campaign_advertising_channel_type = 'LOCAL_SERVICES'
+        AND c.campaign_name LIKE 'LocalServicesCampaign:%', 'Local Services Ads', c.campaign_name)
+        AS campaign_name,
+    campaign_status, campaign_advertising_channel_type AS channel_type,
+    (campaign_budget_amount_micros::DECIMAL(24,0) * 0.000001)::{MONEY} AS daily_budget,
+    {utc("campaign_start_date_time")}::DATE AS start_date, {utc("partition_time")} AS loaded_at
+FROM ad_campaigns c QUALIFY row_number() OVER (PARTITION BY campaign_id
+    ORDER BY partition_time DESC, c.campaign_name DESC, campaign_status DESC, channel_type DESC,
+        daily_budget DESC, campaign_start_date_time DESC, customer_id DESC) = 1
+"""
+
 
 def _person(first: str, last: str, company: str) -> str:
-    return f"coalesce(nullif({trim(f"concat_ws(' ', {text(first)}, {text(last)})")}, ''), {text(company)})"
+    joined = f"concat_ws(' ', {text(first)}, {text(last)})"
+    return f"coalesce(nullif({trim(joined)}, ''), {text(company)})"
 
 
 VENDOR_ACCOUNTS_WITH_FIELDS = rf"""
@@ -248,12 +391,14 @@ FROM (
     FROM {current("vendor", "device_customers")}
     UNION ALL BY NAME
     SELECT *, {_person("First Name", "Last Name", "Customer Company Name")} AS subscriber_name,
-        {text("Street 1")} AS street, {text("Postal Code")} AS zip, {text("Primary E-Mail")} AS email,
+        {text("Street 1")} AS street, {text("Postal Code")} AS zip,
+        {text("Primary E-Mail")} AS email,
         coalesce({trim(text("Pending Termination Date (EDT)"))}, '') = '' AS is_active,
         {text("SC_ACCOUNT")} AS station_account
     FROM {current("vendor", "device_accounts")}
     UNION ALL BY NAME
-    SELECT *, string_split({text("SUBSCRIBER")}, '|') AS parts, {trim("parts[1]")} AS subscriber_name,
+    SELECT *, string_split({text("SUBSCRIBER")}, '|') AS parts,
+        {trim("parts[1]")} AS subscriber_name,
         {trim("parts[2]")} AS street,
         nullif(regexp_extract({trim("parts[4]")}, '(\d{{5}})(-\d{{4}})?$', 1), '') AS zip,
         {text("CONTACT")} AS phone, {equals("STATUS", "Active")} AS is_active
@@ -264,7 +409,8 @@ FROM (
         replace(nullif(regexp_extract(packed, '\[(.*?)\]', 1), ''), '/', '-') AS station_account
     FROM {current("vendor", "station_status")}
     UNION ALL BY NAME
-    SELECT *, {text("SUBSCRIBER")} AS subscriber_name, {text("STREET")} AS street, true AS is_active,
+    SELECT *, {text("SUBSCRIBER")} AS subscriber_name, {text("STREET")} AS street,
+        true AS is_active,
         nullif(regexp_extract({text("CITY_STATE_ZIP")}, '\b\d{{5}}\b'), '') AS zip
     FROM {current("vendor", "support_accounts")})
 """
@@ -286,11 +432,13 @@ STATION_STATEMENT = rf"""
 SELECT line_key, statement_date,
     coalesce(statement_date = max(statement_date) OVER (), false) AS is_latest_statement,
     section, customer_name, street,
-    coalesce(printed, max(printed) OVER (PARTITION BY statement_date, section, customer_name, street))
+    coalesce(printed,
+    max(printed) OVER (PARTITION BY statement_date, section, customer_name, street))
         AS account_number,
     {text("service")} AS service, {day("period_start")} AS period_start,
     {day("period_end")} AS period_end, {money("amount")} AS amount
-FROM (SELECT id AS line_key, p, {day("statement_date")} AS statement_date, {text("section")} AS section,
+FROM (SELECT id AS line_key, p, {day("statement_date")} AS statement_date,
+    {text("section")} AS section,
         {text("customer_name")} AS customer_name, {text("street")} AS street,
         regexp_replace({text("account_number")}, '^([A-Z]\d{{4}})(\d+)$', '\1-\2') AS printed
     FROM {current("vendor", "station_statement_lines")})
@@ -317,7 +465,8 @@ SELECT id AS line_key, folder, source_file, line_date,
     {trim("string_split(full_name, ':')[1]")} AS customer_name,
     nullif({trim("regexp_extract(full_name, '(?s):(.*)', 1)")}, '') AS job_name,
     {trim(f"string_split({text('cells.Item')}, '(')[1]")} AS item_code,
-    {_cell_number("Qty")}::{RATE} AS quantity, {_cell_number("Sales Price", ",%")}::{RATE} AS unit_price,
+    {_cell_number("Qty")}::{RATE} AS quantity,
+    {_cell_number("Sales Price", ",%")}::{RATE} AS unit_price,
     {_cell_number("Amount")}::{MONEY} AS amount
 FROM lines JOIN exports own USING (file_id)
 WHERE line_date IS NOT NULL AND NOT EXISTS (
@@ -326,16 +475,43 @@ WHERE line_date IS NOT NULL AND NOT EXISTS (
         AND other.last_day - other.first_day < own.last_day - own.first_day)
 """
 
+
+def _newest_workbooks(entity: str) -> str:
+    return f"""(SELECT id, p, {columns(text, file_id="file_id", version="version")},
+        {number("row")}::INT AS sheet_row, {_LOADED}
+    FROM {landed("vendor", entity)} QUALIFY version =
+        first(version) OVER (PARTITION BY file_id ORDER BY _loaded_at DESC, version DESC))"""
+
+
 INVENTORY_DEFERRALS = rf"""
 WITH lines AS (
-    SELECT id, p, {text("file_id")} AS file_id, {text("version")} AS version,
-        {day("tab_month")} AS tab_month, {equals("revised", "true")} AS is_revised
-    FROM {landed("vendor", "deferral_lines")}
-    QUALIFY version = first(version) OVER (PARTITION BY file_id ORDER BY _loaded_at DESC, version DESC))
+    SELECT *, {day("tab_month")} AS tab_month, {equals("revised", "true")} AS is_revised
+    FROM {_newest_workbooks("deferral_lines")})
 SELECT id AS line_key, file_id, tab_month, is_revised,
     NOT is_revised AND bool_or(is_revised) OVER (PARTITION BY file_id, tab_month) AS is_superseded,
     {text("section")} AS section, {text("customer")} AS customer_name,
-    regexp_replace({text("estimate")}, '\.0$', '') AS estimate_number, {money("total")} AS job_amount,
+    regexp_replace({text("estimate")}, '\.0$', '') AS estimate_number,
+    {money("total")} AS job_amount,
     {number("percent")}::DOUBLE AS share_deferred, {money("amount_to_defer")} AS amount_to_defer
 FROM lines
 """
+
+DEFERRAL_CHECKS = f"""
+SELECT id AS check_key, {day("tab_month")} AS tab_month,
+    {columns(text, tab="tab", section="section", total_kind="kind")},
+    {number("lines")}::INT AS line_count,
+    {columns(money, sheet_total="sheet_total", lines_total="lines_total", difference="difference")},
+    {boolean("ok")} AS ties, * EXCLUDE (id, p)
+FROM {_newest_workbooks("deferral_checks")}
+"""
+
+_SCHEDULE_AMOUNTS = (
+    "discount_3yr discount_5yr discount_total deferred_3yr deferred_5yr deferred_month_total "
+    "deferred_cumulative amortized_3yr amortized_5yr amortization_month_total "
+    "amortized_cumulative balance_check"
+).split()
+DISCOUNT_SCHEDULE = f"""
+SELECT {day("month")} AS month, {columns(money, **{name: name for name in _SCHEDULE_AMOUNTS})},
+    {text("note")} AS note, * EXCLUDE (id, p)
+FROM {_newest_workbooks("discount_schedule")}
+"""

@@ -29,7 +29,9 @@ def _packed_piece(index: int) -> Column:
 
 
 _SUBSCRIBER = Derived("subscriber_name", _person_or_company, "The person, else the company.")
-_ADDRESS_KEY = Derived("address_key", lambda: address_key("street", "zip"), "house|street|zip match key.")
+_ADDRESS_KEY = Derived(
+    "address_key", lambda: address_key("street", "zip"), "house|street|zip match key."
+)
 _CITY = Derived("city", lambda: strip(capture("city_line", "^([^,]+),")), "City in that line.")
 _STATE = Derived("state", lambda: capture("city_line", r",\s*([A-Za-z]+)"), "State in that line.")
 _STATION_STATUS = (
@@ -144,7 +146,9 @@ support_accounts = record_model(
         _ADDRESS_KEY,
         text("service_tier", "TIER", "The vendor's service level."),
         number("monthly_rate", "RATE", "What we pay for it a month."),
-        Derived("is_active", lambda: F.lit(True), "Always true: only active accounts are invoiced."),
+        Derived(
+            "is_active", lambda: F.lit(True), "Always true: only active accounts are invoiced."
+        ),
     ),
 )
 

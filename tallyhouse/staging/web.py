@@ -75,22 +75,14 @@ def session_totals() -> list[Column]:
 )
 def web_sessions(events: DataFrame) -> DataFrame:
     """One row per web session. A session is what the analytics tag says, whatever its gaps."""
-    click = F.col("session_traffic_source_last_click.cross_channel_campaign")
-    ad_campaign = F.col("session_traffic_source_last_click.google_ads_campaign.campaign_name")
-    tags = F.col("collected_traffic_source").dropFields("gclid")
-    page = _parameter("page_location")["string_value"]
-    has_click = F.coalesce(click["source"], click["medium"], click["default_channel_group"])
-    has_tags = F.coalesce(tags["manual_source"], tags["manual_medium"])
-    is_page = F.col("event_name").isin("session_start", "page_view") & page.isNotNull()
-
+    firsts = _first_touches()
     sessions = (
         session_events(events)
+        .withColumns(firsts)
         .groupBy(*SESSION_KEY)
         .agg(
             *session_totals(),
-            _earliest(click.withField("ad_campaign", ad_campaign), has_click.isNotNull()).alias("click"),
-            _earliest(tags, has_tags.isNotNull()).alias("tags"),
-            _earliest(page, is_page).alias("landing_page"),
+            *(F.min(name)["value"].alias(name) for name in firsts),
             F.min("device_category").alias("device_category"),
             F.sort_array(F.collect_set("event_name")).alias("event_names"),
         )
@@ -115,6 +107,20 @@ def _parameter(key: str) -> Column:
     return F.get("event_params", place - 1)["value"]
 
 
-def _earliest(value: Column, where: Column) -> Column:
-    """Aggregate: the value on the earliest qualifying event; of simultaneous ones, the least."""
-    return F.min(F.when(where, F.struct("event_timestamp", value.alias("value"))))["value"]
+def _first_touches() -> dict[str, Column]:
+    """An event's click, tags and page if it has them, each behind its time: the least is first."""
+
+    def timed(value: Column, known: Column) -> Column:
+        return F.when(known.isNotNull(), F.struct("event_timestamp", value.alias("value")))
+
+    click = F.col("session_traffic_source_last_click.cross_channel_campaign")
+    ad_campaign = F.col("session_traffic_source_last_click.google_ads_campaign.campaign_name")
+    origin = F.coalesce(click["source"], click["medium"], click["default_channel_group"])
+    tags = F.col("collected_traffic_source").dropFields("gclid")
+    is_page = F.col("event_name").isin("session_start", "page_view")
+    page = F.when(is_page, _parameter("page_location")["string_value"])
+    return {
+        "click": timed(click.withField("ad_campaign", ad_campaign), origin),
+        "tags": timed(tags, F.coalesce(tags["manual_source"], tags["manual_medium"])),
+        "landing_page": timed(page, page),
+    }

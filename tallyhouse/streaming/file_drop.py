@@ -16,7 +16,10 @@ NAME = "file_drop"
 
 
 def start(
-    warehouse: Warehouse, uploads: DataFrame, every: str | None = None, settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    every: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Land or quarantine a stream of uploads. A rejected file holds nothing else back."""
 

@@ -65,11 +65,14 @@ def publish_layer(tables: Tables, layer: str, only: Collection[str] = ()) -> Dat
 def refresh_mart(warehouse: Warehouse, mart: Model, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace one mart and just the staging tables that it is built from; return the mart."""
     tables = Tables(warehouse, settings)
-    publish_layer(tables, "staging", [model.name for model in STAGING_MODELS if model in mart.upstream])
+    needed = [model.name for model in STAGING_MODELS if model in mart.upstream]
+    publish_layer(tables, "staging", needed)
     return tables.publish(mart, "marts")
 
 
-def validate(warehouse: Warehouse, settings: Settings = DEFAULTS, only: Collection[str] = ()) -> list[str]:
+def validate(
+    warehouse: Warehouse, settings: Settings = DEFAULTS, only: Collection[str] = ()
+) -> list[str]:
     """Analyze the models and their descriptions without computing or writing anything."""
     tables = Tables(warehouse, settings, lazy=True)
     models = [model for layer in LAYERS for model in _buildable(warehouse, layer, only)]
@@ -104,5 +107,8 @@ def _gates(tables: Tables) -> dict[str, DataFrame]:
 
 
 def _counts(spark: SparkSession, names: Iterable[str], counts: list[int]) -> DataFrame:
-    columns = {"table_name": pa.array(list(names), pa.string()), "row_count": pa.array(counts, pa.int64())}
+    columns = {
+        "table_name": pa.array(list(names), pa.string()),
+        "row_count": pa.array(counts, pa.int64()),
+    }
     return spark.createDataFrame(pa.table(columns))

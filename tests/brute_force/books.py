@@ -20,7 +20,9 @@ def number(cell):
 
 def named(file):
     """(report, basis, start, end, as-of) taken off the end of a valid name; else None."""
-    stem = re.fullmatch(r"qbd_([a-z0-9]+(?:[-_][a-z0-9]+)*)\.(?:csv|iif)(?:\.csv)?", file["file_name"].lower())
+    stem = re.fullmatch(
+        r"qbd_([a-z0-9]+(?:[-_][a-z0-9]+)*)\.(?:csv|iif)(?:\.csv)?", file["file_name"].lower()
+    )
     if not stem:
         return None
     words, days = stem[1].split("_"), []
@@ -29,12 +31,20 @@ def named(file):
     while re.fullmatch(r"\d{4}-\d\d-\d\d", words[-1]):
         days.insert(0, date.fromisoformat(words.pop()))
     basis = words.pop() if words[-1] in ("accrual", "cash") else None
-    return "_".join(words), basis, *{0: [None] * 3, 1: [None, None, *days], 2: [*days, None]}[len(days)]
+    return (
+        "_".join(words),
+        basis,
+        *{0: [None] * 3, 1: [None, None, *days], 2: [*days, None]}[len(days)],
+    )
 
 
 def _entries(names, cells, skip):
     pairs = enumerate(zip_longest(names, cells))
-    return [{"name": name or f"col{at}", "value": cell} for at, (name, cell) in pairs if cell and at >= skip]
+    return [
+        {"name": name or f"col{at}", "value": cell}
+        for at, (name, cell) in pairs
+        if cell and at >= skip
+    ]
 
 
 def report_rows(file):
@@ -42,11 +52,19 @@ def report_rows(file):
         return
     rows = [[cell.strip() for cell in cells] or [""] for cells in csv_records(file)] + [[""], [""]]
     labelled, names, top = not rows[0][0], rows[0], 1
-    if labelled and not rows[1][0] and any(rows[1]) and all(number(cell) is None for cell in rows[1]):
+    if (
+        labelled
+        and not rows[1][0]
+        and any(rows[1])
+        and all(number(cell) is None for cell in rows[1])
+    ):
         spread = accumulate(names + [""] * max(map(len, rows)), lambda left, cell: cell or left)
         names, top = [" | ".join(filter(None, pair)) for pair in zip_longest(spread, rows[1])], 2
     repeats = (names[: at + 1].count(name) for at, name in enumerate(names))
-    names = [f"{name} ({times})" if name and times > 1 else name for name, times in zip(names, list(repeats))]
+    names = [
+        f"{name} ({times})" if name and times > 1 else name
+        for name, times in zip(names, list(repeats))
+    ]
     path = []
     for row_no, (first, *rest) in enumerate(rows[top:], top + 1):
         if not (first or any(rest)):
@@ -54,20 +72,31 @@ def report_rows(file):
         kind = first_that_holds(
             grand_total=first == "TOTAL",
             total=labelled and first.startswith("Total "),
-            section=labelled and first and not any(rest[:-1] if rest[2:] and number(rest[-1]) is not None else rest),
+            section=labelled
+            and first
+            and not any(rest[:-1] if rest[2:] and number(rest[-1]) is not None else rest),
             data=True,
         )
         if kind == "total" and first[6:].lower() in map(str.lower, path):
             while path.pop().lower() != first[6:].lower():
                 continue
-        yield row_no, kind, first if labelled and first else None, path[:], _entries(names, [first, *rest], labelled)
+        yield (
+            row_no,
+            kind,
+            first if labelled and first else None,
+            path[:],
+            _entries(names, [first, *rest], labelled),
+        )
         path += [first] * (kind == "section")
 
 
 def list_rows(file):
     if not (named(file) and file["file_name"].lower().endswith(".iif")):
         return
-    rows = [[cell.strip() for cell in line.split("\t")] for line in re.split(r"\r\n|\r|\n", file_text(file))]
+    rows = [
+        [cell.strip() for cell in line.split("\t")]
+        for line in re.split(r"\r\n|\r|\n", file_text(file))
+    ]
     for row_no, cells in enumerate(rows, 1):
         if any(cells) and not cells[0].startswith("!"):
             headers = [[], *(above for above in rows[:row_no] if above[0] == f"!{cells[0]}")]
@@ -75,7 +104,9 @@ def list_rows(file):
 
 
 def extract_sectioned_reports(tables):
-    return [(file["file_id"], *row) for file in files(tables, "legacy/") for row in report_rows(file)]
+    return [
+        (file["file_id"], *row) for file in files(tables, "legacy/") for row in report_rows(file)
+    ]
 
 
 def extract_tagged_lists(tables):
@@ -90,7 +121,15 @@ def check_truncated_exports(tables):
     for file in files(tables, "legacy/"):
         if named(file) and _is_truncated(file):
             report, _, start, end, _ = named(file)
-            yield file["file_id"], file["folder"], file["file_name"], report, start, end, len(list(report_rows(file)))
+            yield (
+                file["file_id"],
+                file["folder"],
+                file["file_name"],
+                report,
+                start,
+                end,
+                len(list(report_rows(file))),
+            )
 
 
 def ingest_legacy_exports(tables):
@@ -105,7 +144,11 @@ def ingest_legacy_exports(tables):
             loaded=True,
         )
         catalogued = (*pieces, "qbd_" + pieces[0].replace("-", "_")) if pieces else [None] * 6
-        landed = (len([*report_rows(file), *list_rows(file)]), _is_truncated(file)) if outcome == "loaded" else (0, False)
+        landed = (
+            (len([*report_rows(file), *list_rows(file)]), _is_truncated(file))
+            if outcome == "loaded"
+            else (0, False)
+        )
         yield file["file_id"], outcome, *catalogued, *landed
 
 
@@ -115,8 +158,14 @@ def _book_years(tables):
     for file in sorted(files(tables, "legacy/"), key=lambda file: file["file_id"]):
         if any(report_rows(file)):
             report, _, start, end, as_of = named(file)
-            start, end = {"trial-balance": (as_of, as_of), "general-ledger": (start, end)}.get(report, (None, None))
-            days = [start + timedelta(offset) for offset in range((end - start).days + 1)] if start else []
+            start, end = {"trial-balance": (as_of, as_of), "general-ledger": (start, end)}.get(
+                report, (None, None)
+            )
+            days = (
+                [start + timedelta(offset) for offset in range((end - start).days + 1)]
+                if start
+                else []
+            )
             for year in {day.year for day in days}:
                 kind = "truncated" if report == "general-ledger" and _is_truncated(file) else report
                 years[file["folder"], year][kind].append((file, days))
@@ -144,8 +193,12 @@ def reconcile_legacy_ledger(tables):
             for _, kind, label, path, cells in report_rows(ledgers[-1])
             if kind == "total"
         }
-        for account in {parent for leaf in leaves for parent in accumulate(leaf.split(":"), "{}:{}".format)}:
-            rolled_up = sum(value for leaf, value in leaves.items() if f"{leaf}:".startswith(f"{account}:"))
+        for account in {
+            parent for leaf in leaves for parent in accumulate(leaf.split(":"), "{}:{}".format)
+        }:
+            rolled_up = sum(
+                value for leaf, value in leaves.items() if f"{leaf}:".startswith(f"{account}:")
+            )
             if abs(rolled_up - totals.get(account, 0)) > Decimal("0.01"):
                 yield folder, year, account, rolled_up, totals.get(account)
 
@@ -158,8 +211,18 @@ def check_year_coverage(tables):
         while day in covered:
             through, day = day, day + timedelta(1)
         balanced = any(days == [date(year, 12, 31)] for _, days in found["trial-balance"])
-        is_ok = balanced and not differences[folder, year] and (day.year > year or 2011 <= year <= 2014)
-        yield folder, year, balanced, through, len(found["truncated"]), differences[folder, year], is_ok
+        is_ok = (
+            balanced and not differences[folder, year] and (day.year > year or 2011 <= year <= 2014)
+        )
+        yield (
+            folder,
+            year,
+            balanced,
+            through,
+            len(found["truncated"]),
+            differences[folder, year],
+            is_ok,
+        )
 
 
 def _serial(cell):
@@ -170,7 +233,11 @@ def _serial(cell):
 def _month_words(text):
     """(month, the text after its word) for each month word."""
     words = re.finditer("[a-z]+", (text or "").lower())
-    return [(MONTHS.index(word[0][:3]) + 1, text[word.end() :]) for word in words if word[0][:3] in MONTHS]
+    return [
+        (MONTHS.index(word[0][:3]) + 1, text[word.end() :])
+        for word in words
+        if word[0][:3] in MONTHS
+    ]
 
 
 def _month(cell, tab_month=None):
@@ -180,16 +247,28 @@ def _month(cell, tab_month=None):
         if year := re.match(r"\.? *(\d{4})(?!\d)", rest):
             return date(int(year[1]), month, 1)
         if tab_month:
-            return max(day for back in (0, 1) if (day := date(tab_month.year - back, month, 1)) <= tab_month)
+            return max(
+                day
+                for back in (0, 1)
+                if (day := date(tab_month.year - back, month, 1)) <= tab_month
+            )
     return None
 
 
 def _tabs(tables, folder):
     for file in files(tables, folder):
         for tab_index, (name, rows) in enumerate(tabs(file) or []):
-            years = ((month, re.match(r"\d*\s+(\d{4})", rest)) for month, rest in _month_words(name))
+            years = (
+                (month, re.match(r"\d*\s+(\d{4})", rest)) for month, rest in _month_words(name)
+            )
             tab_month = next((date(int(year[1]), month, 1) for month, year in years if year), None)
-            yield (file["file_id"], tab_index), name, tab_month, bool(tab_month) and "revised" in name.lower(), rows
+            yield (
+                (file["file_id"], tab_index),
+                name,
+                tab_month,
+                bool(tab_month) and "revised" in name.lower(),
+                rows,
+            )
 
 
 def type_sheet_cells(tables):
@@ -198,7 +277,16 @@ def type_sheet_cells(tables):
             for index, cell in enumerate(cells):
                 if cell:
                     value = None if number(cell) is None else float(number(cell))
-                    yield *tab, row_no, index, value, _serial(cell), _month(cell, tab_month), tab_month, revised
+                    yield (
+                        *tab,
+                        row_no,
+                        index,
+                        value,
+                        _serial(cell),
+                        _month(cell, tab_month),
+                        tab_month,
+                        revised,
+                    )
 
 
 def _labels(cells):
@@ -223,18 +311,38 @@ def _jobs(rows, tab_month):
         row = dict(zip(header, cells))
         if not row.get("customer") or sum(map(bool, cells)) < 2:
             continue
-        lone = [earlier[-1].strip() for earlier in above if len(earlier) < 3 and sum(map(bool, earlier)) == 1]
+        lone = [
+            earlier[-1].strip()
+            for earlier in above
+            if len(earlier) < 3 and sum(map(bool, earlier)) == 1
+        ]
         titles = [
             text.upper().removesuffix(" DEFERRAL")
             for text in lone
-            if (text.isupper() or text.lower().removesuffix(" deferral") in ("parts", "merch")) and not _month(text)
+            if (text.isupper() or text.lower().removesuffix(" deferral") in ("parts", "merch"))
+            and not _month(text)
+        ]
+        values = [
+            number(cell)
+            for cell in (row.get("total") or row.get("cost"), row.get("%"), row.get("$ to defer"))
         ]
-        values = [number(cell) for cell in (row.get("total") or row.get("cost"), row.get("%"), row.get("$ to defer"))]
         if "%" not in header and "$ to defer" in header:
-            shifted = [number(cell) for cell in (cells + [None] * 30)[header.index("$ to defer") :][:3]]
+            shifted = [
+                number(cell) for cell in (cells + [None] * 30)[header.index("$ to defer") :][:3]
+            ]
             values = shifted if None not in shifted[1:] and 0 < shifted[1] <= 1 else values
-        figures = cents(values[0]), None if values[1] is None else float(values[1]), cents(values[2])
-        yield row_no, (titles or [None])[-1], row["customer"].strip(), _month(row.get("original month"), tab_month), *figures
+        figures = (
+            cents(values[0]),
+            None if values[1] is None else float(values[1]),
+            cents(values[2]),
+        )
+        yield (
+            row_no,
+            (titles or [None])[-1],
+            row["customer"].strip(),
+            _month(row.get("original month"), tab_month),
+            *figures,
+        )
 
 
 def extract_deferral_lines(tables):
@@ -256,13 +364,26 @@ def check_sheet_totals(tables):
             since = max(line for line in breaks if line < row_no)
             breaks.append(row_no)
             block = [value for line, value in deferred.items() if since < line < row_no]
-            typed = (number(cell) for cell in cells[_labels(cells).index("total") if labelled else 0 :])
+            typed = (
+                number(cell) for cell in cells[_labels(cells).index("total") if labelled else 0 :]
+            )
             total = next((value for value in typed if value is not None), None)
-            block_ties, whole_ties = (total is not None and abs(sum(lines) - total) < 0.015 for lines in (block, whole))
+            block_ties, whole_ties = (
+                total is not None and abs(sum(lines) - total) < 0.015 for lines in (block, whole)
+            )
             kind, lines = ("tab", whole) if whole_ties and not block_ties else ("section", block)
             if labelled or block or whole_ties:
                 gap = None if total is None else sum(lines) - total
-                yield *tab, row_no, kind, len(lines), cents(total), sum(lines), cents(gap), block_ties or whole_ties
+                yield (
+                    *tab,
+                    row_no,
+                    kind,
+                    len(lines),
+                    cents(total),
+                    sum(lines),
+                    cents(gap),
+                    block_ties or whole_ties,
+                )
 
 
 def extract_discount_schedule(tables):
@@ -278,7 +399,13 @@ def extract_discount_schedule(tables):
             (top, header), month = tops[0], _month(next(filter(None, cells)))
             if month and row_no > top:
                 amounts = (cents(number(dict(zip(header, cells)).get(label))) for label in headers)
-                yield *tab, row_no, month, *amounts, " ".join(filter(None, cells[len(header) :])) or None
+                yield (
+                    *tab,
+                    row_no,
+                    month,
+                    *amounts,
+                    " ".join(filter(None, cells[len(header) :])) or None,
+                )
 
 
 def ingest_close_workbooks(tables):
@@ -287,8 +414,13 @@ def ingest_close_workbooks(tables):
     found = (extract_deferral_lines(tables), extract_discount_schedule(tables), untied)
     counts = [Counter(row[0] for row in rows) for rows in found]
     for file in files(tables, "sheets/"):
-        outcome = first_that_holds(unchanged=file_key(file) in tried, unreadable=tabs(file) is None, loaded=True)
+        outcome = first_that_holds(
+            unchanged=file_key(file) in tried, unreadable=tabs(file) is None, loaded=True
+        )
         landed = 0, 0, 0, 0
         if outcome == "loaded":
-            landed = sum(len(rows) for _, rows in tabs(file)), *(count[file["file_id"]] for count in counts)
+            landed = (
+                sum(len(rows) for _, rows in tabs(file)),
+                *(count[file["file_id"]] for count in counts),
+            )
         yield file["file_id"], file_key(file), outcome, *landed

@@ -38,12 +38,19 @@ def file_text(file):
 def csv_records(file):
     text = file_text(file)
     delimited = [line for line in text.splitlines()[:50] if re.search("[\t,]", line)] or [""]
-    tabbed = delimited[0].count("\t") > delimited[0].count(",") and not file["folder"].startswith("legacy/")
+    tabbed = (
+        delimited[0].count("\t") > delimited[0].count(",")
+        and not file["folder"].startswith("legacy/")
+    )
     return list(csv.reader(io.StringIO(text, newline=""), delimiter="\t" if tabbed else ","))
 
 
 def csv_rows(file):
-    return [(row_no, cells) for row_no, cells in enumerate(csv_records(file), 1) if "".join(cells).strip()]
+    return [
+        (row_no, cells)
+        for row_no, cells in enumerate(csv_records(file), 1)
+        if "".join(cells).strip()
+    ]
 
 
 def tabs(file):
@@ -59,10 +66,17 @@ def tabs(file):
     def plain(xml):
         return html.unescape(re.sub("<[^>]*>", "", xml))
 
-    shared = [plain(item) for item in re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)]
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
+    shared = [
+        plain(item)
+        for item in re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
+    ]
+    targets = dict(
+        re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"])
+    )
     found = []
-    for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
+    for name, link in re.findall(
+        r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]
+    ):
         grid = {}
         for letter, row_no, kind, xml in re.findall(
             r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S
@@ -70,7 +84,10 @@ def tabs(file):
             value = shared[int(plain(xml))] if kind == ' t="s"' else plain(xml)
             if value.strip():
                 grid.setdefault(int(row_no), {})[COLUMNS.index(letter)] = value
-        rows = [(row_no, [row.get(index) for index in range(max(row) + 1)]) for row_no, row in grid.items()]
+        rows = [
+            (row_no, [row.get(index) for index in range(max(row) + 1)])
+            for row_no, row in grid.items()
+        ]
         found.append((html.unescape(name), rows))
     return found
 
@@ -84,7 +101,9 @@ def pdf_runs(file):
 @cache
 def _pdf_runs(data, probe):
     drawn = []
-    for page, (about, stream) in enumerate(re.findall(rb"<<([^<]*)>>\nstream\n(.*?)\nendstream", data, re.S), 1):
+    for page, (about, stream) in enumerate(
+        re.findall(rb"<<([^<]*)>>\nstream\n(.*?)\nendstream", data, re.S), 1
+    ):
         for line in (zlib.decompress(stream) if b"Flate" in about else stream).split(b"BT ")[1:]:
             x, y, shown = re.search(rb"(\S+) (\S+) T[dm] (.*) T[jJ]", line, re.S).groups()
             codes = b"".join(
@@ -94,11 +113,16 @@ def _pdf_runs(data, probe):
             drawn.append((page, -float(y), float(x), codes))
 
     def shifted(codes, offset):
-        table = {code: chr((code + offset) % 256) if 32 <= (code + offset) % 256 < 127 else "" for code in set(codes)}
+        table = {
+            code: chr((code + offset) % 256) if 32 <= (code + offset) % 256 < 127 else ""
+            for code in set(codes)
+        }
         return codes.decode("latin-1").translate(table)
 
     everything = b"".join(run[3] for run in drawn)
-    offset = next((offset for offset in range(-128, 128) if probe in shifted(everything, offset)), None)
+    offset = next(
+        (offset for offset in range(-128, 128) if probe in shifted(everything, offset)), None
+    )
     if offset is None:
         return []
     runs = [(*run[:3], text) for run in drawn if (text := shifted(run[3], offset).strip())]
@@ -117,7 +141,11 @@ def _pdf_runs(data, probe):
 
 
 def literal_bytes(literal):
-    return re.sub(rb"\\(\d{3}|.)", lambda escape: bytes([int(escape[1], 8)]) if escape[1][1:] else escape[1], literal)
+    return re.sub(
+        rb"\\(\d{3}|.)",
+        lambda escape: bytes([int(escape[1], 8)]) if escape[1][1:] else escape[1],
+        literal,
+    )
 
 
 def pdf_rows(file):
@@ -128,7 +156,11 @@ def pdf_rows(file):
 
 
 def extract_delimited_rows(tables):
-    return [(file["file_id"], *row) for file in files(tables, extension=".csv") for row in csv_rows(file)]
+    return [
+        (file["file_id"], *row)
+        for file in files(tables, extension=".csv")
+        for row in csv_rows(file)
+    ]
 
 
 def extract_workbook_rows(tables):

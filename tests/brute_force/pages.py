@@ -78,14 +78,21 @@ def stored_cursor(tables, source, entity):
 
 def _changes(tables, source):
     """(log row, landed rows) of each pull, applied one after the other."""
-    id_key, time_path = ("id", ["Modified_Time"]) if source == "crm" else ("Id", ["MetaData", "LastUpdatedTime"])
+    id_key, time_path = (
+        ("id", ["Modified_Time"]) if source == "crm" else ("Id", ["MetaData", "LastUpdatedTime"])
+    )
     cursors = {}
     for (entity, run), pages in pulls(tables, source).items():
         before = cursors.get(entity) or stored_cursor(tables, source, entity)
         rows = []
         for page in pages:
-            named = {key.lower(): value for key, value in (at(page["body"], "QueryResponse") or {}).items()}
-            for record in objects(at(page["body"], "data") if source == "crm" else named.get(entity)):
+            named = {
+                key.lower(): value
+                for key, value in (at(page["body"], "QueryResponse") or {}).items()
+            }
+            for record in objects(
+                at(page["body"], "data") if source == "crm" else named.get(entity)
+            ):
                 time = instant(record, *time_path)
                 if before is None or (time and time > before):
                     rows.append((entity, text(record, id_key), time, run, record))
@@ -120,7 +127,14 @@ def ingest_billing(tables):
         for page in sound.get(("customer_detail", run), []):
             detail = at(page["body"], "customer")
             if page["request_key"] in due and isinstance(detail, dict):
-                yield entity, text(detail, "customer_id"), instant(detail, "last_modified_time"), run, detail, True
+                yield (
+                    entity,
+                    text(detail, "customer_id"),
+                    instant(detail, "last_modified_time"),
+                    run,
+                    detail,
+                    True,
+                )
 
 
 def ingest_project_lists(tables):
@@ -142,7 +156,9 @@ def ingest_project_costs(tables):
     lists = {"v2_projects": "projects", "v2_purchase_orders": "purchaseOrders"}
     for (entity, run), pages in sound.items():
         cursor = stored_cursor(tables, "projects", entity)
-        for record in (record for page in pages for record in objects(at(page["body"], lists.get(entity)))):
+        for record in (
+            record for page in pages for record in objects(at(page["body"], lists.get(entity)))
+        ):
             own_id, time = text(record, "id"), instant(record, "modifiedDate")
             if time and cursor and time < cursor:
                 continue
@@ -152,8 +168,13 @@ def ingest_project_costs(tables):
                 continue
             yield entity, own_id, time, run, record
             if ("proposal", run, own_id) in details:
-                wrapped = {"project_id": own_id, "project_modified_date": record.get("modifiedDate")}
-                wrapped |= {kind: details.get((kind, run, own_id)) for kind in ("proposal", "proposal_info")}
+                wrapped = {
+                    "project_id": own_id,
+                    "project_modified_date": record.get("modifiedDate"),
+                }
+                wrapped |= {
+                    kind: details.get((kind, run, own_id)) for kind in ("proposal", "proposal_info")
+                }
                 yield "v2_project_proposals", own_id, time, run, wrapped
 
 
@@ -163,7 +184,9 @@ def ingest_device_customers(tables):
         ids = {
             text(record, "customerId"): record["customerId"]
             for body in (page["body"] for page in sound["device_ids", run])
-            for record in objects(body, *(at(body, key) for key in ("data", "items", "results", "customers")))
+            for record in objects(
+                body, *(at(body, key) for key in ("data", "items", "results", "customers"))
+            )
             if text(record, "customerId") not in (None, "0")
         }
         pages = sound.get(("device_detail", run), [])
@@ -174,7 +197,10 @@ def ingest_device_customers(tables):
             if isinstance(body := page["body"], dict):
                 ended = {"true": True, "false": False}.get(text(body, "isTerminated"))
                 yield run, key, False, ended, {"customerId": ids[key]} | body
-            elif page["http_status"] == 400 and "terminated" in (text(page["answer"], "message") or "").lower():
+            elif (
+                page["http_status"] == 400
+                and "terminated" in (text(page["answer"], "message") or "").lower()
+            ):
                 yield run, key, True, True, {"customerId": ids[key], "isTerminated": True}
 
 
@@ -187,7 +213,9 @@ def ingest_timecards(tables):
             lists = {json.dumps(at(page["body"], "results"), sort_keys=True) for page in own}
             cards = [card for listed in lists for card in objects(json.loads(listed))]
             for card in cards:
-                names = ((text(card, f"employee{part}Name") or "").strip() for part in ("First", "Last"))
+                names = (
+                    (text(card, f"employee{part}Name") or "").strip() for part in ("First", "Last")
+                )
                 key = f"{day}|{' '.join(filter(None, names))}"
                 payload = {"key": key, "work_date": day, "record": card}
                 yield "timecards", key, run, date.fromisoformat(day), None, payload
@@ -209,19 +237,31 @@ def _statements(tables):
                 yield len(path), path, own_group, "account", header, None
             yield from lines(row, inner, own_group)
             if summary := at(row, "Summary", "ColData"):
-                parts = [child.get("ColData") or at(child, "Summary", "ColData") for child in children]
+                parts = [
+                    child.get("ColData") or at(child, "Summary", "ColData") for child in children
+                ]
                 yield len(path), inner, own_group, "total", summary, parts and [header, *parts]
 
     for (report, run), pages in pulls(tables, "reports").items():
         for page in pages:
             columns = at(page["body"], "Columns", "Column") or []
-            about = [{entry["Name"]: entry["Value"] for entry in column.get("MetaData", [])} for column in columns]
+            about = [
+                {entry["Name"]: entry["Value"] for entry in column.get("MetaData", [])}
+                for column in columns
+            ]
             months = {
-                index: (date.fromisoformat(facts["StartDate"]), date.fromisoformat(facts["EndDate"]))
+                index: (
+                    date.fromisoformat(facts["StartDate"]),
+                    date.fromisoformat(facts["EndDate"]),
+                )
                 for index, facts in enumerate(about)
                 if index and {"StartDate", "EndDate"} <= facts.keys()
             }
-            yield (run, report, page["page_no"]), months, enumerate(lines(page["body"], [], None), 1)
+            yield (
+                (run, report, page["page_no"]),
+                months,
+                enumerate(lines(page["body"], [], None), 1),
+            )
 
 
 def _cell(cells, index):
@@ -231,7 +271,14 @@ def _cell(cells, index):
 def ingest_financial_reports(tables):
     for key, months, lines in _statements(tables):
         for row_seq, (depth, path, group, kind, cells, _) in lines:
-            line = depth, " > ".join(filter(None, path)), group, text(cells[0], "value"), text(cells[0], "id"), kind
+            line = (
+                depth,
+                " > ".join(filter(None, path)),
+                group,
+                text(cells[0], "value"),
+                text(cells[0], "id"),
+                kind,
+            )
             for index, period in months.items():
                 yield *key, row_seq, *period, *line, cents(_cell(cells, index))
 
@@ -240,14 +287,26 @@ def check_section_totals(tables):
     for key, months, lines in _statements(tables):
         for row_seq, (_, path, _, _, cells, parts) in lines:
             for index, (start, _) in months.items() if parts else ():
-                computed, printed = sum(_cell(part, index) or 0 for part in parts), _cell(cells, index) or 0
+                computed, printed = (
+                    sum(_cell(part, index) or 0 for part in parts),
+                    _cell(cells, index) or 0,
+                )
                 if abs(computed - printed) > Decimal("0.01"):
-                    yield *key, row_seq, " > ".join(filter(None, path)), start, cents(computed), cents(printed)
+                    yield (
+                        *key,
+                        row_seq,
+                        " > ".join(filter(None, path)),
+                        start,
+                        cents(computed),
+                        cents(printed),
+                    )
 
 
 def project_billing_sweep(tables):
     def current(entity, *times):
-        rows = [row for row in tables["raw_projects"] if row["entity"] == entity and row["_source_id"]]
+        rows = [
+            row for row in tables["raw_projects"] if row["entity"] == entity and row["_source_id"]
+        ]
         never = datetime.min.replace(tzinfo=UTC)
         rows.sort(key=lambda row: (*(row[time] or never for time in times), row["payload"]))
         return {row["_source_id"]: json.loads(row["payload"]) for row in rows}
@@ -256,10 +315,13 @@ def project_billing_sweep(tables):
     for key, project in current("v2_projects", "_modified_at", "_loaded_at").items():
         reasons = {
             "new": key not in billed,
-            "modified": instant(project, "modifiedDate") != instant(billed, key, "project_modified_date"),
+            "modified": instant(project, "modifiedDate") != instant(
+                billed, key, "project_modified_date"
+            ),
             "open": not text(project, "completedDate"),
             "unpaid": any(
-                (number(invoice, "totalAmount") or 0) - (number(invoice, "paidAmount") or 0) > Decimal("0.005")
+                (number(invoice, "totalAmount") or 0) - (number(invoice, "paidAmount") or 0)
+                > Decimal("0.005")
                 for invoice in objects(at(billed, key, "invoices"))
                 if text(invoice, "archived") != "true"
             ),

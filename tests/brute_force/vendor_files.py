@@ -9,7 +9,12 @@ from itertools import takewhile
 
 from tests.brute_force.decoding import csv_rows, files, pdf_rows, pdf_runs, tabs
 
-TABULAR_FOLDERS = ("station/allaccounts", "station/customercount", "device/customerlist", "device/billing")
+TABULAR_FOLDERS = (
+    "station/allaccounts",
+    "station/customercount",
+    "device/customerlist",
+    "device/billing",
+)
 REPORT_FOLDERS = (*TABULAR_FOLDERS, "station/recurring", "support/invoice")
 DAY = r"\d\d/\d\d/\d\d"
 
@@ -32,22 +37,34 @@ def shape_vendor_records(tables):
         if report == "customercount":
             rows.insert(0, (0, ["CONTRACT", "SUBSCRIBER", "STATUS", "STARTED"]))
         for row_no, cells in rows[1:]:
-            row = dict.fromkeys(("STARTED", "Customer ID", "Charge Amount"), "") | dict(zip(rows[0][1], cells))
+            row = dict.fromkeys(("STARTED", "Customer ID", "Charge Amount"), "") | dict(
+                zip(rows[0][1], cells)
+            )
             if report == "allaccounts":
                 key, passes = "ACCOUNT", re.match(r"\d{4}-\d\d-\d\d", row["STARTED"])
             elif report == "customercount":
-                key, passes = "CONTRACT", all(cells[:4]) and like(r"\d\d?/\d\d?/\d{4}", [row["STARTED"]])
+                key, passes = (
+                    "CONTRACT",
+                    all(cells[:4]) and like(r"\d\d?/\d\d?/\d{4}", [row["STARTED"]]),
+                )
             elif report == "customerlist":
                 row["Customer ID"] = re.sub(r".*?(\d+)\)$", r"\1", row["Customer ID"])
-                row["CS Account Number"] = re.sub(r'^="(.*)"$', r"\1", row.get("CS Account Number", ""))
+                row["CS Account Number"] = re.sub(
+                    r'^="(.*)"$', r"\1", row.get("CS Account Number", "")
+                )
                 parts = row.get("CS Account Prefix"), row["CS Account Number"]
                 row["SC_ACCOUNT"] = "-".join(parts) if all(parts) else ""
                 key, passes = "Customer ID", row["Customer ID"].isdigit()
             else:
-                row["CHARGE_KEY"] = "-".join(row.get(name, "") for name in ("Customer ID", "Charge Description", "Charge Date"))
+                row["CHARGE_KEY"] = "-".join(
+                    row.get(name, "")
+                    for name in ("Customer ID", "Charge Description", "Charge Date")
+                )
                 key, passes = "CHARGE_KEY", like(r"-?\d+(\.\d+)?", [row["Charge Amount"]])
             if passes:
-                fields = [{"name": name, "value": value} for name, value in sorted(row.items()) if value]
+                fields = [
+                    {"name": name, "value": value} for name, value in sorted(row.items()) if value
+                ]
                 yield file["file_id"], row_no, row.get(key) or None, fields
 
 
@@ -64,28 +81,60 @@ def extract_invoice_items(tables):
             numbers = like(r"\d+(\.\d\d)?", rest)
             words = [run for run in rest if run not in numbers]
             if len(numbers) > 2 and words:
-                name, *address = words[min((at for at, word in enumerate(words) if "|" in word), default=0) :]
+                name, *address = words[
+                    min((at for at, word in enumerate(words) if "|" in word), default=0) :
+                ]
                 zips = [at for at, word in enumerate(address) if re.search(r"\b\d{5}\b", word)]
                 city_line = address.pop(zips[-1]) if zips else ""
-                yield file["file_id"], item_no, tier, *_sides(name), " ".join(address), city_line, amount(numbers[1])
+                yield (
+                    file["file_id"],
+                    item_no,
+                    tier,
+                    *_sides(name),
+                    " ".join(address),
+                    city_line,
+                    amount(numbers[1]),
+                )
 
 
 def _tiered(file):
     """(accounts, stated counts, subtotals), found by cutting up the invoice's text."""
     runs = [run[3] for run in pdf_runs(file)]
-    listed = takewhile("PLATFORM AND INCLUDED SERVICES".__ne__, runs[runs.index("SERVICE DETAIL") :])
+    listed = takewhile(
+        "PLATFORM AND INCLUDED SERVICES".__ne__, runs[runs.index("SERVICE DETAIL") :]
+    )
     text = "".join(f"{run}\n" for run in listed)
-    subtotals = {tier: amount(value) for tier, value in re.findall(r"(?m)^(.+) subtotal\n(.+)$", text)}
-    text = re.sub(r"(?m)^(.+ subtotal\n.+|IN\d+|Page \d+ of \d+|SERVICE DETAIL|CLIENT, LOC.*|ACCOUNT|AMOUNT)\n", "", text)
-    pieces = [None, None, *re.split(r"(?m)^(.+?)(?: +CONTINUED)?\n(\d+) services *\|.*each *\|.*\n", text)]
+    subtotals = {
+        tier: amount(value) for tier, value in re.findall(r"(?m)^(.+) subtotal\n(.+)$", text)
+    }
+    text = re.sub(
+        r"(?m)^(.+ subtotal\n.+|IN\d+|Page \d+ of \d+|SERVICE DETAIL"
+        r"|CLIENT, LOC.*|ACCOUNT|AMOUNT)\n",
+        "",
+        text,
+    )
+    pieces = [
+        None,
+        None,
+        *re.split(r"(?m)^(.+?)(?: +CONTINUED)?\n(\d+) services *\|.*each *\|.*\n", text),
+    ]
     accounts, stated = [], {}
     for tier, count, body in zip(pieces[::3], pieces[1::3], pieces[2::3]):
         if tier:
             stated.setdefault(tier, int(count))
-        for before, name, rate in re.findall(r"((?:[^|\n]*\n)*)(.*\|.*\n(?:.*\n)*?)(-?\$?[\d,]+\.\d\d)\n", body):
+        for before, name, rate in re.findall(
+            r"((?:[^|\n]*\n)*)(.*\|.*\n(?:.*\n)*?)(-?\$?[\d,]+\.\d\d)\n", body
+        ):
             place = re.search(r"(?m)^(.+), ([^,\n]+, [A-Z]{2})(?:,( \d{5})(?:-\d{4})?)?$", before)
             address = (place[1], place[2] + (place[3] or "")) if place else ("", "")
-            accounts.append((tier, *_sides(" ".join(name.splitlines()).replace("*", "")), *address, amount(rate)))
+            accounts.append(
+                (
+                    tier,
+                    *_sides(" ".join(name.splitlines()).replace("*", "")),
+                    *address,
+                    amount(rate),
+                )
+            )
     return accounts, stated, subtotals
 
 
@@ -96,7 +145,10 @@ def _tiered_files(tables):
 
 def extract_tiered_invoices(tables):
     for file in _tiered_files(tables):
-        yield from ((file["file_id"], item_no, *account) for item_no, account in enumerate(_tiered(file)[0], 1))
+        yield from (
+            (file["file_id"], item_no, *account)
+            for item_no, account in enumerate(_tiered(file)[0], 1)
+        )
 
 
 def _street_and_key(subscriber, label, street, city_line):
@@ -121,12 +173,17 @@ def check_invoice_tiers(tables):
             if subtotals.get(tier, sum(rates)) != sum(rates):
                 yield file_id, "subtotal", tier, sum(rates), subtotals[tier]
         keys = Counter(_street_and_key(*account[1:5])[1] for account in accounts)
-        yield from ((file_id, "duplicate_key", key, times, None) for key, times in keys.items() if times > 1)
+        yield from (
+            (file_id, "duplicate_key", key, times, None) for key, times in keys.items() if times > 1
+        )
 
 
 def assign_account_keys(tables):
     unsound = {row[0] for row in check_invoice_tiers(tables)}
-    for file_id, item_no, _, *account, rate in (*extract_invoice_items(tables), *extract_tiered_invoices(tables)):
+    for file_id, item_no, _, *account, rate in (
+        *extract_invoice_items(tables),
+        *extract_tiered_invoices(tables),
+    ):
         if file_id not in unsound:
             yield file_id, item_no, *_street_and_key(*account), rate
 
@@ -144,9 +201,15 @@ def extract_recurring_charges(tables):
             method = _beside("Pmt Mthd:", rows[start]) or ""
             method = rows[start][0] if method.endswith(":") else method
             for [wrapped] in (row for row in rows[start + 1 : start + 2] if len(row) == 1):
-                name, method = (name, method + wrapped) if method.endswith("-") else (f"{name} {wrapped}", method)
+                name, method = (
+                    (name, method + wrapped)
+                    if method.endswith("-")
+                    else (f"{name} {wrapped}", method)
+                )
             for row_no, row in enumerate(rows[start + 1 : end], start + 2):
-                priced = re.search(r"\t(\d+[A-Z])\t(?:.*?\t)??([\d,]+\.\d+)\t", "\t".join(["", *row, ""]))
+                priced = re.search(
+                    r"\t(\d+[A-Z])\t(?:.*?\t)??([\d,]+\.\d+)\t", "\t".join(["", *row, ""])
+                )
                 if priced and len(like(DAY, row)) > 2:
                     account = "".join(like(r"A\d+ \d+", row)[:1]).replace(" ", "-")
                     service = *row[:2], like(DAY, row)[0], priced[1], amount(priced[2]), account
@@ -174,10 +237,20 @@ def _statement_lines(rows):
             continue
         *name, street, service, period, charged = row
         wraps = [below[0] for below in takewhile(lambda below: len(below) == 1, rows[index + 1 :])]
-        name = (name or list(filter(str.isupper, rows[index - 1]))) + list(filter(str.isupper, wraps))
+        name = (name or list(filter(str.isupper, rows[index - 1]))) + list(
+            filter(str.isupper, wraps)
+        )
         account, service = re.fullmatch(r"(?:([A-Z]\d{5,}) )?(.*)", service).groups()
         service = " ".join([service, *(wrap for wrap in wraps if not wrap.isupper())])
-        yield section, " ".join(name) or None, street, account, service, *map(_day, period.split(" - ")), amount(charged)
+        yield (
+            section,
+            " ".join(name) or None,
+            street,
+            account,
+            service,
+            *map(_day, period.split(" - ")),
+            amount(charged),
+        )
 
 
 def extract_statement_lines(tables):
@@ -188,12 +261,20 @@ def extract_statement_lines(tables):
 
 
 def check_statement_totals(tables):
-    totals = {"activation": "Total Activations:", "disconnect": "Total Disconnects", "recurring": "Total Recurring Charges"}
+    totals = {
+        "activation": "Total Activations:",
+        "disconnect": "Total Disconnects",
+        "recurring": "Total Recurring Charges",
+    }
     for file in filter(pdf_rows, files(tables, "statements")):
         rows = pdf_rows(file)
         lines, due = list(_statement_lines(rows)), _beside("Total Amount Due =", *rows)
         summary = next((row for row in rows if len(row) == 8 and row[0] == "Totals"), None)
-        missing = {"no_summary": not summary, "no_amount_due": not due, "no_date": not _beside("Stmt Date:", *rows)}
+        missing = {
+            "no_summary": not summary,
+            "no_amount_due": not due,
+            "no_date": not _beside("Stmt Date:", *rows),
+        }
         sides = {"amount_due": (amount(summary[7]), amount(due))} if summary and due else {}
         for place, (section, label) in zip((1, 3, 5), totals.items()):
             amounts = [line[-1] for line in lines if line[0] == section]
@@ -202,17 +283,22 @@ def check_statement_totals(tables):
             sides |= {f"sum:{section}": (sum(amounts), printed[0])} if printed else {}
             sides |= {f"count:{section}": (len(amounts), amount(summary[place]))} if summary else {}
         yield from ((file["file_id"], name, None, None) for name, holds in missing.items() if holds)
-        yield from ((file["file_id"], name, *pair) for name, pair in sides.items() if pair[0] != pair[1])
+        yield from (
+            (file["file_id"], name, *pair) for name, pair in sides.items() if pair[0] != pair[1]
+        )
 
 
 def file_key(file):
     stamp = file["md5_checksum"] or f"{file['modified_at']:%Y-%m-%dT%H:%M:%SZ}"
-    return f"{file['file_id']}:{file['file_version'] if file['folder'].startswith('sheets/') else stamp}"
+    version = file["file_version"] if file["folder"].startswith("sheets/") else stamp
+    return f"{file['file_id']}:{version}"
 
 
 def attempts(tables, only_ok):
     rows = (row for row in tables["raw_vendor"] if row["entity"] == "file_manifest")
-    return {row["_source_id"] for row in rows if not only_ok or json.loads(row["payload"])["ok"] is True}
+    return {
+        row["_source_id"] for row in rows if not only_ok or json.loads(row["payload"])["ok"] is True
+    }
 
 
 def first_that_holds(**outcomes):
@@ -234,7 +320,11 @@ def ingest_vendor_drop(tables):
                 rich_text=(file["file_bytes"] or b"").lstrip().startswith(b"{\\rtf"),
                 no_records=True,
             )
-            outcome = ("processed", None, counts[file["file_id"]]) if reason == "fine" else ("rejected", reason, 0)
+            outcome = (
+                ("processed", None, counts[file["file_id"]])
+                if reason == "fine"
+                else ("rejected", reason, 0)
+            )
             yield file["file_id"], file["folder"], *outcome
 
 
@@ -250,11 +340,19 @@ def ingest_folder_drops(tables):
             loaded=counts[file["file_id"]],
             failed=True,
         )
-        yield file["file_id"], file_key(file), outcome, counts[file["file_id"]] if outcome == "loaded" else 0
+        yield (
+            file["file_id"],
+            file_key(file),
+            outcome,
+            counts[file["file_id"]] if outcome == "loaded" else 0,
+        )
 
 
 def ingest_station_statements(tables):
-    unsound, loaded = {row[0] for row in check_statement_totals(tables)}, attempts(tables, only_ok=True)
+    unsound, loaded = (
+        {row[0] for row in check_statement_totals(tables)},
+        attempts(tables, only_ok=True),
+    )
     for file in files(tables, "statements"):
         rows = pdf_rows(file)
         outcome = first_that_holds(
@@ -267,5 +365,10 @@ def ingest_station_statements(tables):
         facts = None, None, 0, None
         if outcome == "loaded":
             amounts = [line[-1] for line in _statement_lines(rows)]
-            facts = _day(_beside("Stmt Date:", *rows)), amount(_beside("Total Amount Due =", *rows)), len(amounts), sum(amounts)
+            facts = (
+                _day(_beside("Stmt Date:", *rows)),
+                amount(_beside("Total Amount Due =", *rows)),
+                len(amounts),
+                sum(amounts),
+            )
         yield file["file_id"], outcome, *facts

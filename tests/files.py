@@ -25,17 +25,25 @@ def workbook(tabs, inline=False):
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def row(number, values):
-        cells = (cell(f"{letter}{number}", value) for letter, value in zip(COLUMNS, values) if value is not None)
+        cells = (
+            cell(f"{letter}{number}", value)
+            for letter, value in zip(COLUMNS, values)
+            if value is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     sheets, links = [], []
     for index, (name, rows) in enumerate(tabs.items()):
         part = f"worksheets/sheet{len(tabs) - index}.xml"
         body = "".join(row(number, values) for number, values in enumerate(rows, 1))
-        parts[f"xl/{part}"] = f'<worksheet xmlns="urn:main"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/{part}"] = (
+            f'<worksheet xmlns="urn:main"><sheetData>{body}</sheetData></worksheet>'
+        )
         sheets.append(f'<sheet name={quoteattr(name)} r:id="link{index}"/>')
         links.append(f'<Relationship Id="link{index}" Target="{"/xl/" * inline}{part}"/>')
-    parts["xl/workbook.xml"] = f'<workbook xmlns:r="urn:links"><sheets>{"".join(sheets)}</sheets></workbook>'
+    parts["xl/workbook.xml"] = (
+        f'<workbook xmlns:r="urn:links"><sheets>{"".join(sheets)}</sheets></workbook>'
+    )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{''.join(links)}</Relationships>"
     if strings:
         parts["xl/sharedStrings.xml"] = f"<sst>{''.join(strings)}</sst>"
@@ -49,7 +57,8 @@ def workbook(tabs, inline=False):
 def pdf_of_streams(*contents, compress=False):
     about = b"/Filter /FlateDecode" if compress else b""
     objects = (
-        b"%d 0 obj\n<< %s >>\nstream\n%s\nendstream\nendobj\n" % (number, about, zlib.compress(content) if compress else content)
+        b"%d 0 obj\n<< %s >>\nstream\n%s\nendstream\nendobj\n"
+        % (number, about, zlib.compress(content) if compress else content)
         for number, content in enumerate(contents, 1)
     )
     return b"%PDF-1.4\n" + b"".join(objects)
@@ -65,7 +74,8 @@ def pdf(*pages, offset=0, compress=False, backwards=False):
 
     def content(rows):
         runs = [
-            f"BT /F1 7 Tf {30 + 140 * column} {800 - 12 * line - 1.5 * (column % 2)} Td {string(text)} Tj ET"
+            f"BT /F1 7 Tf {30 + 140 * column} {800 - 12 * line - 1.5 * (column % 2)} Td "
+            f"{string(text)} Tj ET"
             for line, cells in enumerate(rows)
             for column, text in enumerate(cells)
         ]

@@ -47,7 +47,14 @@ def _json(value):
 
 def landed(entity, source_id, payload, modified=None, loaded=1, run=None):
     """A landing row; `modified` and `loaded` are days."""
-    return entity, source_id, _json(payload), modified and at(modified), at(loaded), run or f"run-{loaded:02}"
+    return (
+        entity,
+        source_id,
+        _json(payload),
+        modified and at(modified),
+        at(loaded),
+        run or f"run-{loaded:02}",
+    )
 
 
 def page(source, entity, run, page_no, body, status=200, key=None):
@@ -83,7 +90,9 @@ def upload(file_id, path, data, **listing):
 def evaluate(expression, values, data_type="string"):
     """`expression` of a column named `value`, for each of these values."""
     inputs = frame(enumerate(values), f"place int, value {data_type}")
-    return [result for _, result in sorted(rows(inputs.select("place", expression.alias("result"))))]
+    return [
+        result for _, result in sorted(rows(inputs.select("place", expression.alias("result"))))
+    ]
 
 
 def rows(result, *columns):
@@ -107,7 +116,9 @@ def _comparable(value):
 def assert_same_rows(actual, expected):
     """Equal as multisets, with doubles compared to ten digits."""
     actual, expected = (Counter(map(_comparable, side)) for side in (actual, expected))
-    surplus, missing = (sorted(side, key=str)[:3] for side in (actual - expected, expected - actual))
+    surplus, missing = (
+        sorted(side, key=str)[:3] for side in (actual - expected, expected - actual)
+    )
     assert (surplus, missing) == ([], [])
 
 

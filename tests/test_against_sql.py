@@ -18,21 +18,36 @@ STATEMENTS = {
     ingest.load_web_event_shards: ingest_sql.EVENTS_PER_DATE,
     ingest.load_ad_account_feeds: ingest_sql.TRANSFERS_PER_ACCOUNT,
     staging.current_records: staging_sql.CURRENT_RECORDS,
+    staging.stg_crm_accounts: staging_sql.CRM_ACCOUNTS,
+    staging.stg_crm_contacts: staging_sql.CRM_CONTACTS,
+    staging.stg_crm_leads: staging_sql.CRM_LEADS,
     staging.stg_crm_deals: staging_sql.CRM_DEALS,
+    staging.stg_crm_meetings: staging_sql.CRM_MEETINGS,
     staging.stg_billing_customers: staging_sql.BILLING_CUSTOMERS,
+    staging.stg_billing_subscriptions: staging_sql.SUBSCRIPTIONS,
+    staging.stg_ledger_accounts: staging_sql.LEDGER_ACCOUNTS,
+    staging.stg_ledger_customers: staging_sql.LEDGER_CUSTOMERS,
+    staging.stg_ledger_vendors: staging_sql.LEDGER_VENDORS,
+    staging.stg_ledger_items: staging_sql.LEDGER_ITEMS,
     staging.stg_ledger_documents: staging_sql.LEDGER_DOCUMENTS,
     staging.stg_ledger_lines: staging_sql.LEDGER_LINES,
     staging.stg_ledger_budgets: staging_sql.BUDGET_LINES,
     staging.stg_report_lines: staging_sql.REPORT_LINES,
     staging.stg_project_records: staging_sql.PROJECT_RECORDS,
+    staging.stg_project_proposals: staging_sql.PROJECT_PROPOSALS,
+    staging.stg_project_po_lines: staging_sql.ORDER_LINES,
     staging.stg_project_billing: staging_sql.PROJECT_BILLING,
     staging.stg_timecard_hours: staging_sql.TIMECARD_HOURS,
     staging.stg_web_sessions: staging_sql.WEB_SESSIONS,
+    staging.stg_ad_campaign_daily: staging_sql.AD_CAMPAIGN_DAILY,
+    staging.stg_ad_campaigns: staging_sql.AD_CAMPAIGNS,
     staging.stg_vendor_accounts: staging_sql.VENDOR_ACCOUNTS,
     staging.stg_vendor_charges: staging_sql.VENDOR_CHARGES,
     staging.stg_station_statement: staging_sql.STATION_STATEMENT,
     staging.stg_legacy_sales_lines: staging_sql.LEGACY_SALES_LINES,
     staging.stg_inventory_deferrals: staging_sql.INVENTORY_DEFERRALS,
+    staging.stg_inventory_deferral_checks: staging_sql.DEFERRAL_CHECKS,
+    staging.stg_discount_schedule: staging_sql.DISCOUNT_SCHEDULE,
     matching.standardize_addresses: matching_sql.ADDRESS_KEYS,
     matching.standardize_identities: matching_sql.IDENTITY_KEYS,
     matching.vendor_roster: matching_sql.VENDOR_ROSTER,

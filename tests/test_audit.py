@@ -4,27 +4,51 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse import Tables, Warehouse
+from tallyhouse import Settings, Tables, Warehouse
 from tallyhouse.marts.audit import kpi_subscription_audit
-from tests.helpers import add_rows, landed
+from tallyhouse.matching.roster import vendor_roster
+from tallyhouse.plans import marts
+from tests.helpers import add_rows, assert_same_rows, landed, rows
 
 
 def profile(key, name, street=None, **contact):
-    return landed("customers", key, {"display_name": name, "billing_address": {"address": street, "zip": "23000"}, **contact})
+    return landed(
+        "customers",
+        key,
+        {"display_name": name, "billing_address": {"address": street, "zip": "23000"}, **contact},
+    )
 
 
 def device(key, name, street=None, **fields):
-    return landed("device_customers", key, {"companyName": name, "installAddress": {"street1": street, "zip": "23000"}, **fields})
+    return landed(
+        "device_customers",
+        key,
+        {"companyName": name, "installAddress": {"street1": street, "zip": "23000"}, **fields},
+    )
 
 
 def statement_line(key, account, amount, last_day, statement="2026-09-25"):
-    line = {"statement_date": statement, "section": "recurring", "customer_name": "KIT", "account_number": account}
-    return landed("station_statement_lines", key, line | {"amount": amount, "period_start": "2026-10-01", "period_end": last_day})
+    line = {
+        "statement_date": statement,
+        "section": "recurring",
+        "customer_name": "KIT",
+        "account_number": account,
+    }
+    return landed(
+        "station_statement_lines",
+        key,
+        line | {"amount": amount, "period_start": "2026-10-01", "period_end": last_day},
+    )
 
 
 def monitoring_invoice(customer, total):
-    line = {"DetailType": "SalesItemLineDetail", "SalesItemLineDetail": {"ItemRef": {"value": "fee"}}}
-    return landed("invoice", customer, {"CustomerRef": {"value": customer}, "TotalAmt": total, "Line": [line]})
+    line = {
+        "DetailType": "SalesItemLineDetail",
+        "SalesItemLineDetail": {"ItemRef": {"value": "fee"}},
+    }
+    return landed(
+        "invoice", customer, {"CustomerRef": {"value": customer}, "TotalAmt": total, "Line": [line]}
+    )
 
 
 BILLING = [
@@ -39,11 +63,18 @@ BILLING = [
     profile("namesake 2", "SAM REED"),
     profile("retired", "Gil Thorne **", "7 Bay St"),
     profile("kit", "Kit Lark", "8 Ivy St"),
-    *(landed("subscriptions", key, {"customer_id": key, "status": "live", "amount": 30}) for key in ("ada", "di", "eve twin", "kit")),
+    *(
+        landed("subscriptions", key, {"customer_id": key, "status": "live", "amount": 30})
+        for key in ("ada", "di", "eve twin", "kit")
+    ),
     landed("subscriptions", "bo", {"customer_id": "bo", "status": "cancelled"}),
 ]
 LEDGER = [
-    landed("customer", "cy", {"DisplayName": "cy marlow ", "BillAddr": {"Line1": "3 Ash Rd", "PostalCode": "23000"}}),
+    landed(
+        "customer",
+        "cy",
+        {"DisplayName": "cy marlow ", "BillAddr": {"Line1": "3 Ash Rd", "PostalCode": "23000"}},
+    ),
     landed("customer", "bo", {"DisplayName": "Quill, Bo"}),
     landed("customer", "eve", {"DisplayName": "Eve Northcott"}),
     landed("item", "fee", {"IncomeAccountRef": {"name": "Security Monitoring Income"}}),
@@ -71,18 +102,35 @@ VENDOR = [
     statement_line("4", None, 99, None),
     statement_line("5", "A10009", 5, "2026-10-31", statement="2026-08-25"),
 ]
-CRM = [landed("accounts", "1", {"Account_Name": "BO QUILL", "Billing_Street": "2 Oak Lane", "Billing_Code": "23000"})]
+CRM = [
+    landed(
+        "accounts",
+        "1",
+        {"Account_Name": "BO QUILL", "Billing_Street": "2 Oak Lane", "Billing_Code": "23000"},
+    )
+]
 
 
 @pytest.fixture(scope="module")
 def audit(spark, tmp_path_factory):
     warehouse = Warehouse.over(spark, str(tmp_path_factory.mktemp("town")))
-    add_rows(warehouse, raw_billing=BILLING * 2, raw_ledger=LEDGER, raw_vendor=VENDOR * 2, raw_crm=CRM)
+    add_rows(
+        warehouse, raw_billing=BILLING * 2, raw_ledger=LEDGER, raw_vendor=VENDOR * 2, raw_crm=CRM
+    )
     return Tables(warehouse).build(kpi_subscription_audit).toArrow().to_pylist()
 
 
 def test_every_route_and_finding(audit):
-    found = [(row["account_no"], row["customer_id"], row["match_via"], row["name_overlaps"], row["finding"]) for row in audit]
+    found = [
+        (
+            row["account_no"],
+            row["customer_id"],
+            row["match_via"],
+            row["name_overlaps"],
+            row["finding"],
+        )
+        for row in audit
+    ]
     assert sorted(found) == [
         ("A1000-8", "kit", "billing", True, "OK"),
         ("ambiguous", None, None, None, "BILLED_NO_MATCH"),
@@ -102,3 +150,22 @@ def test_every_route_and_finding(audit):
 def test_costs_are_spread_over_their_months_and_unknown_costs_stay_null(audit):
     costs = {row["account_no"]: row["monthly_cost"] for row in audit}
     assert (costs["A1000-8"], costs["inverted"]) == (Decimal("10.02"), None)
+
+
+def test_the_worklist_is_the_audits_leak_with_names_and_addresses(result_of):
+    audit = result_of(marts.kpi_subscription_audit)
+    worklist = result_of(marts.subscription_leak_worklist)
+    leak = [row for row in audit.to_pylist() if row["finding"] == "BILLED_NO_SUBSCRIPTION"]
+    assert_same_rows(worklist.select(audit.column_names).to_pylist(), leak)
+    assert {"subscriber_name", "street", "customer_name"} < set(worklist.column_names)
+
+
+@pytest.mark.parametrize("newest_only, expected", [(False, ["kept", "left"]), (True, ["kept"])])
+def test_support_accounts_can_be_limited_to_the_newest_invoice(warehouse, newest_only, expected):
+    invoiced = [("kept", 1), ("left", 1), ("kept", 2)]
+    add_rows(
+        warehouse,
+        raw_vendor=[landed("support_accounts", key, {}, loaded=day) for key, day in invoiced],
+    )
+    tables = Tables(warehouse, Settings(newest_support_invoice_only=newest_only))
+    assert rows(tables.build(vendor_roster), "account_no") == [(key,) for key in expected]

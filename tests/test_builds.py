@@ -19,7 +19,9 @@ def test_staging_publishes_all_its_tables_whole(result_of, job):
     current = Counter(f"{row['source_name']}_{row['entity']}" for row in records)
     per_record = (counts.keys() & current.keys()) - {"billing_customers"}
     assert (len(counts), len(per_record)) == (45, 28)
-    assert {name: counts[name] for name in per_record} == {name: current[name] for name in per_record}
+    assert {name: counts[name] for name in per_record} == {
+        name: current[name] for name in per_record
+    }
 
 
 @pytest.mark.parametrize("job", [builds.transform_warehouse])
@@ -32,18 +34,25 @@ def test_the_transform_publishes_every_mart_and_reports_each_gate(result_of, job
     found = result_of(job).to_pylist()
     assert {row["object_name"]: row["row_count"] for row in found} == expected
     for row in found:
-        assert row["status"] == ("published" if row["kind"] == "mart" else "failed" if row["row_count"] else "passed")
+        assert row["status"] == (
+            "published" if row["kind"] == "mart" else "failed" if row["row_count"] else "passed"
+        )
 
 
 @pytest.mark.parametrize("job", [builds.audit_from_uploads])
 def test_refreshing_the_audit_adds_accounts_without_losing_matches(result_of, job):
     before, after = (
-        {(row["vendor"], row["account_no"]): row["customer_id"] for row in result_of(audit).to_pylist()}
+        {
+            (row["vendor"], row["account_no"]): row["customer_id"]
+            for row in result_of(audit).to_pylist()
+        }
         for audit in (marts.kpi_subscription_audit, job)
     )
     still_billed = [account for account in before.keys() & after.keys() if before[account]]
     assert len(after) == result_of(job).num_rows and after.keys() - before.keys()
-    assert sum(after[account] is not None for account in still_billed) >= 0.95 * len(still_billed) > 0
+    assert (
+        sum(after[account] is not None for account in still_billed) >= 0.95 * len(still_billed) > 0
+    )
 
 
 def test_the_cash_refresh_replaces_changed_documents_and_adds_new_ones(spark, warehouse):
@@ -53,29 +62,47 @@ def test_the_cash_refresh_replaces_changed_documents_and_adds_new_ones(spark, wa
     pulled = [invoice("paid", 0, 5), invoice("new", 7, 5), invoice(None, 1000, 5)]
     add_rows(
         warehouse,
-        raw_ledger=[landed("invoice", key, invoice(key, 10, 1), modified=1) for key in ("paid", "open")],
+        raw_ledger=[
+            landed("invoice", key, invoice(key, 10, 1), modified=1) for key in ("paid", "open")
+        ],
         api_pages=[page("ledger", "invoice", 6, 1, {"QueryResponse": {"Invoice": pulled}})],
     )
     refreshed = builds.refresh_cash_end_to_end(spark, warehouse.base)
-    assert rows(refreshed, "snapshot", "ar_open_invoices", "ar_total") == [("after", 2, 17), ("before", 2, 20)]
+    assert rows(refreshed, "snapshot", "ar_open_invoices", "ar_total") == [
+        ("after", 2, 17),
+        ("before", 2, 20),
+    ]
 
 
 @pytest.fixture
 def run(spark, warehouse):
     def run(*arguments, as_of="2026-10-14T09:15"):
-        return main(["--root", warehouse.root, "--base", warehouse.base, "--as-of", as_of, *arguments], spark)
+        return main(
+            ["--root", warehouse.root, "--base", warehouse.base, "--as-of", as_of, *arguments],
+            spark,
+        )
 
     return run
 
 
 def test_a_business_with_one_source_gets_its_models_and_a_stale_feed_fails_the_run(warehouse, run):
-    stat = {"partition_time": at(13), "segments_date": at(13).date(), "campaign_id": 7, "metrics_cost_micros": 5_000_000}
-    add_rows(warehouse, ad_stats=[stat], ad_campaigns=[{"partition_time": at(13), "campaign_id": 8}])
+    stat = {
+        "partition_time": at(13),
+        "segments_date": at(13).date(),
+        "campaign_id": 7,
+        "metrics_cost_micros": 5_000_000,
+    }
+    add_rows(
+        warehouse, ad_stats=[stat], ad_campaigns=[{"partition_time": at(13), "campaign_id": 8}]
+    )
     assert run("transform") == 0
     assert run("transform", "kpi_paid_media", as_of="2026-10-20") == 1
     assert [len(table.expired()) for table in warehouse.tables("staging")] == [0, 0]
     [mart] = warehouse.tables("marts")
-    assert (rows(mart.read(), "campaign_name", "cost"), len(mart.expired())) == ([("campaign 7", 5)], 1)
+    assert (rows(mart.read(), "campaign_name", "cost"), len(mart.expired())) == (
+        [("campaign 7", 5)],
+        1,
+    )
 
 
 def test_validating_writes_nothing(warehouse, run, monkeypatch):
@@ -87,7 +114,9 @@ def test_validating_writes_nothing(warehouse, run, monkeypatch):
         run("transform", "kpi_typo")
 
 
-def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(warehouse, run, tmp_path):
+def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(
+    warehouse, run, tmp_path
+):
     folder = tmp_path / "drop" / "station" / "customercount"
     folder.mkdir(parents=True)
     (folder / "good.csv").write_text("51,Ada,Active,3/14/2019")
@@ -99,7 +128,17 @@ def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(war
 
 def test_settings_come_from_a_file(warehouse, run, tmp_path):
     done = {"completedDate": "2026-01-01T00:00:00Z"}
-    add_rows(warehouse, raw_projects=[landed(entity, key, done) for entity in ("v2_projects", "v2_project_billing") for key in "ab"])
+    add_rows(
+        warehouse,
+        raw_projects=[
+            landed(entity, key, done)
+            for entity in ("v2_projects", "v2_project_billing")
+            for key in "ab"
+        ],
+    )
     (tmp_path / "settings.toml").write_text("recheck_days = 1\ntotals_only_years = [2012]\n")
     assert run("--settings", str(tmp_path / "settings.toml"), "sweep") == 0
-    assert rows(warehouse.table("worklists", "billing_worklist").read()) == [("a", "recheck"), ("b", "recheck")]
+    assert rows(warehouse.table("worklists", "billing_worklist").read()) == [
+        ("a", "recheck"),
+        ("b", "recheck"),
+    ]

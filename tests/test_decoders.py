@@ -24,7 +24,9 @@ def tables_of(cells, min_cells=0):
 
 
 def uploads(path, contents):
-    return frame([upload(str(number), path, data) for number, data in enumerate(contents)], "drop_files")
+    return frame(
+        [upload(str(number), path, data) for number, data in enumerate(contents)], "drop_files"
+    )
 
 
 @few_examples
@@ -42,14 +44,20 @@ def test_delimited_files_round_trip_in_every_encoding(table):
         written("\t").encode("utf-16"),
         codecs.BOM_UTF16_BE + written(",").encode("utf-16-be"),
     ]
-    files = uploads("device/billing/a.CSV", contents).union(uploads("legacy/x/a.csv", [written(",").encode("cp1252")]))
+    files = uploads("device/billing/a.CSV", contents).union(
+        uploads("legacy/x/a.csv", [written(",").encode("cp1252")])
+    )
     filled = [(row_no, cells) for row_no, cells in enumerate(table, 1) if "".join(cells).strip()]
     assert_same_rows(rows(delimited_rows(files), "row_no", "cells"), filled * 4)
 
 
 def test_bytes_that_are_not_utf8_depend_on_the_folder():
-    files = uploads("legacy/x/a.csv", [b"\x80\x81,a\tb\tc"]).union(uploads("device/billing/a.csv", [b"\x80,a"]))
-    assert_same_rows(rows(delimited_rows(files), "cells"), [(["\x80\x81", "a\tb\tc"],), (["�", "a"],)])
+    files = uploads("legacy/x/a.csv", [b"\x80\x81,a\tb\tc"]).union(
+        uploads("device/billing/a.csv", [b"\x80,a"])
+    )
+    assert_same_rows(
+        rows(delimited_rows(files), "cells"), [(["\x80\x81", "a\tb\tc"],), (["�", "a"],)]
+    )
 
 
 @few_examples
@@ -57,7 +65,9 @@ def test_bytes_that_are_not_utf8_depend_on_the_folder():
 def test_workbooks_round_trip_with_their_gaps(table):
     expected = []
     for row_no, values in enumerate(table, 1):
-        cells = [str(value) if value is not None and str(value).strip() else None for value in values]
+        cells = [
+            str(value) if value is not None and str(value).strip() else None for value in values
+        ]
         while cells and cells[-1] is None:
             cells.pop()
         expected += [(1, " Second ", row_no, cells)] if cells else []
@@ -69,15 +79,28 @@ def test_workbooks_round_trip_with_their_gaps(table):
 def test_damaged_workbooks_give_nothing_and_stop_nothing():
     sound = workbook({"Tab": [["a"]]})
     # Deliberately corrupted files, made up for the test.
-    contents = [workbook({"Tab": []}), None, b"", b"<html>", sound[:200], sound.replace(b"<v>0</v>", b"<v>7</v>")]
-    assert rows(decode_workbooks(uploads("sheets/x/a.xlsx", contents)), "file_id", "row_no") == [("0", None)]
+    contents = [
+        workbook({"Tab": []}),
+        None,
+        b"",
+        b"<html>",
+        sound[:200],
+        sound.replace(b"<v>0</v>", b"<v>7</v>"),
+    ]
+    assert rows(
+        decode_workbooks(uploads("sheets/x/a.xlsx", contents)), "file_id", "row_no"
+    ) == [("0", None)]
 
 
 @few_examples
 @given(tables_of(st.text("aZ9()\\%<", min_size=1, max_size=6), min_cells=1))
 def test_pdf_tables_round_trip_whatever_the_font_and_drawing_order(table):
     pages = [["CENTRAL STATION"], *table[:2]], table[2:]
-    contents = [pdf(*pages), pdf(*pages, offset=29, compress=True, backwards=True), pdf(*pages, offset=-100)]
+    contents = [
+        pdf(*pages),
+        pdf(*pages, offset=29, compress=True, backwards=True),
+        pdf(*pages, offset=-100),
+    ]
     found = visual_rows(pdf_runs(uploads("statements/a.pdf", contents)))
     assert_same_rows(rows(found, "row_no", "cells"), list(enumerate([*pages[0], *pages[1]], 1)) * 3)
 
@@ -108,7 +131,11 @@ def test_a_files_key_changes_with_its_version():
         upload("b", "statements/a.pdf", None, modified_at=at(3, 23)),
         upload("c", "sheets/deferrals/a.xlsx", None, md5_checksum="abc", file_version=7),
     ]
-    assert rows(frame(files, "drop_files"), file_key()) == [("a:abc",), ("b:2026-10-03T23:00:00Z",), ("c:7",)]
+    assert rows(frame(files, "drop_files"), file_key()) == [
+        ("a:abc",),
+        ("b:2026-10-03T23:00:00Z",),
+        ("c:7",),
+    ]
 
 
 def test_a_folder_tree_reads_as_a_table_of_uploads(spark, tmp_path):
@@ -117,4 +144,6 @@ def test_a_folder_tree_reads_as_a_table_of_uploads(spark, tmp_path):
     (folder / "May charges.csv").write_text("a,b")
     files = read_drop_folder(spark, str(tmp_path / "drop zone"))
     assert files.dtypes == frame([], "drop_files").dtypes
-    assert rows(files, "folder", "file_name", "file_bytes") == [("device/billing", "May charges.csv", b"a,b")]
+    assert rows(files, "folder", "file_name", "file_bytes") == [
+        ("device/billing", "May charges.csv", b"a,b")
+    ]

@@ -48,13 +48,21 @@ def test_the_win_model_ranks_held_out_deals_and_is_calibrated(spark, data_root):
 
 
 def deal(key, year, stage, **fields):
-    return landed("deals", key, {"Created_Time": f"{year}-06-01T00:00:00Z", "Stage": stage, **fields})
+    return landed(
+        "deals", key, {"Created_Time": f"{year}-06-01T00:00:00Z", "Stage": stage, **fields}
+    )
 
 
 def test_the_win_model_learns_from_training_deals_only_and_scores_odd_ones(warehouse):
     taught = {"Referral": "Closed Won", "Flyer": "Closed Lost"}
-    deals = [deal(f"{source}{n}", 2025, stage, Lead_Source=source) for source, stage in taught.items() for n in range(20)]
-    deals += [deal(f"late{n}", 2026, "Closed Won", Lead_Source="Flyer", Probability=n) for n in range(99)]
+    deals = [
+        deal(f"{source}{n}", 2025, stage, Lead_Source=source)
+        for source, stage in taught.items()
+        for n in range(20)
+    ]
+    deals += [
+        deal(f"late{n}", 2026, "Closed Won", Lead_Source="Flyer", Probability=n) for n in range(99)
+    ]
     deals += [deal("odd", 2026, None, Lead_Source="Unseen", Amount=-5), deal("bare", 2025, None)]
     add_rows(warehouse, raw_crm=deals)
     scores = dict(rows(Tables(warehouse).build(win_probabilities), "deal_id", "win_probability"))

@@ -14,14 +14,25 @@ from tallyhouse.extract.vendor_reports import report_records
 from tallyhouse.session import materialize
 from tallyhouse.sources.pdf import pdf_runs
 from tallyhouse.sources.workbook import workbook_rows
-from tests.files import ITEM_INVOICE, RECURRING_REPORT, STATEMENT, TIERED_INVOICE, grid, pdf, workbook
+from tests.files import (
+    ITEM_INVOICE,
+    RECURRING_REPORT,
+    STATEMENT,
+    TIERED_INVOICE,
+    grid,
+    pdf,
+    workbook,
+)
 from tests.helpers import assert_same_rows, frame, rows, upload
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
 def runs(folder, **texts):
-    files = [upload(name, f"{folder}/a.pdf", pdf(grid(text)[:4], grid(text)[4:])) for name, text in texts.items()]
+    files = [
+        upload(name, f"{folder}/a.pdf", pdf(grid(text)[:4], grid(text)[4:]))
+        for name, text in texts.items()
+    ]
     return pdf_runs(frame(files, "drop_files"))
 
 
@@ -30,36 +41,79 @@ def files(contents):
 
 
 def test_tabular_reports_lose_their_titles_separators_and_footers():
-    roster = [["Roster"], ["ACCOUNT", "STARTED", "NOTE", "NOTE"], ["A1", "2020-01-02T00:00", "x", "y"], ["-"], ["1", "all"]]
+    roster = [
+        ["Roster"],
+        ["ACCOUNT", "STARTED", "NOTE", "NOTE"],
+        ["A1", "2020-01-02T00:00", "x", "y"],
+        ["-"],
+        ["1", "all"],
+    ]
     reports = {
         "station/allaccounts/a.xlsx": workbook({"First": roster, "Second": roster}),
-        "station/customercount/a.csv": "sep=,\n51, Ada ,Active,3/14/2019\n52,,Active,3/14/2019\n0,1,520,67\n",
+        "station/customercount/a.csv": "sep=,\n51, Ada ,Active,3/14/2019\n"
+        "52,,Active,3/14/2019\n0,1,520,67\n",
         "device/customerlist/a.csv": "List\nCustomer ID,CS Account Prefix,CS Account Number\n"
         '"=LINK(""x?id=7"",7)",A1,"=""009"""\n8,A1,"="""""\nTotal,2\n',
-        "device/billing/a.csv": "Charge Amount\tCustomer ID\tCharge Date\n-8.27\t7\t2026-09-01\n$9\t7\t\n",
+        "device/billing/a.csv": "Charge Amount\tCustomer ID\tCharge Date\n"
+        "-8.27\t7\t2026-09-01\n$9\t7\t\n",
     }
-    charge = {"Charge Amount": "-8.27", "Customer ID": "7", "Charge Date": "2026-09-01", "CHARGE_KEY": "7--2026-09-01"}
-    assert {key: dict(record) for key, record in rows(report_records(files(reports)), "record_id", "record")} == {
+    charge = {
+        "Charge Amount": "-8.27",
+        "Customer ID": "7",
+        "Charge Date": "2026-09-01",
+        "CHARGE_KEY": "7--2026-09-01",
+    }
+    assert {
+        key: dict(record)
+        for key, record in rows(report_records(files(reports)), "record_id", "record")
+    } == {
         "A1": {"ACCOUNT": "A1", "STARTED": "2020-01-02T00:00", "NOTE": "y"},
         "51": {"CONTRACT": "51", "SUBSCRIBER": "Ada", "STATUS": "Active", "STARTED": "3/14/2019"},
-        "7": {"Customer ID": "7", "CS Account Prefix": "A1", "CS Account Number": "009", "SC_ACCOUNT": "A1-009"},
+        "7": {
+            "Customer ID": "7",
+            "CS Account Prefix": "A1",
+            "CS Account Number": "009",
+            "SC_ACCOUNT": "A1-009",
+        },
         "8": {"Customer ID": "8", "CS Account Prefix": "A1"},
         "7--2026-09-01": charge,
     }
 
 
 def test_invoice_items_are_identified_by_content():
-    items = support_invoices.itemized_accounts(runs("support/invoice", old=ITEM_INVOICE, new=TIERED_INVOICE + ITEM_INVOICE))
+    items = support_invoices.itemized_accounts(
+        runs("support/invoice", old=ITEM_INVOICE, new=TIERED_INVOICE + ITEM_INVOICE)
+    )
     assert rows(items) == [
-        ("old", 1, "Standard", "Vane, Ada", "Boat House", "and 35 40 Demo Pl", "Elm, VA 23000", Decimal("14.50")),
+        (
+            "old",
+            1,
+            "Standard",
+            "Vane, Ada",
+            "Boat House",
+            "and 35 40 Demo Pl",
+            "Elm, VA 23000",
+            Decimal("14.50"),
+        ),
         ("old", 3, "Priority", "Quill, Bo", "", "Sample Road 12", "", Decimal("26.50")),
     ]
 
 
 def test_tiered_accounts_run_across_page_breaks_and_wrapped_labels():
-    accounts = support_invoices.tiered_accounts(runs("support/invoice", old=ITEM_INVOICE, new=TIERED_INVOICE))
+    accounts = support_invoices.tiered_accounts(
+        runs("support/invoice", old=ITEM_INVOICE, new=TIERED_INVOICE)
+    )
     assert rows(accounts) == [
-        ("new", 1, "Standard", "Vane, Ada", "Pool House and Barn", "5 Elm St, Unit 2", "Elm, VA 23000", Decimal("24.99")),
+        (
+            "new",
+            1,
+            "Standard",
+            "Vane, Ada",
+            "Pool House and Barn",
+            "5 Elm St, Unit 2",
+            "Elm, VA 23000",
+            Decimal("24.99"),
+        ),
         ("new", 2, "Standard", "Quill, Bo", "Home", "", "", Decimal("24.99")),
         ("new", 3, "Priority", "Marlow, Cy", "", "Oak Road 7", "Ash, NC", Decimal("13.99")),
     ]
@@ -70,7 +124,9 @@ def test_a_tiered_invoice_with_any_problem_gives_no_keyed_accounts():
         "support/invoice",
         sound=TIERED_INVOICE,
         misadded=TIERED_INVOICE.replace("49.98", "49.99"),
-        doubled=TIERED_INVOICE.replace("Marlow, Cy |; 13.99", "Marlow, Cy |; 13.99; Quill, Bo | Home; 13.99"),
+        doubled=TIERED_INVOICE.replace(
+            "Marlow, Cy |; 13.99", "Marlow, Cy |; 13.99; Quill, Bo | Home; 13.99"
+        ),
         blank="Remote Support; SERVICE DETAIL",
     )
     assert rows(support_invoices.tier_problems(invoices)) == [
@@ -88,15 +144,34 @@ def test_a_tiered_invoice_with_any_problem_gives_no_keyed_accounts():
 
 def test_recurring_charges_take_the_customer_above_them():
     charges = recurring_charges(runs("station/recurring", report=RECURRING_REPORT))
-    assert rows(charges, "customer_no", "subscriber", "payment_method", "frequency", "monthly_amount", "account_no") == [
+    assert rows(
+        charges,
+        "customer_no",
+        "subscriber",
+        "payment_method",
+        "frequency",
+        "monthly_amount",
+        "account_no",
+    ) == [
         ("7-1", "ADA VANE", "BANK-DRAFT", "1Y", Decimal("4.58333"), "A1000-1"),
         ("7-2", "BO QUILL AND SONS", "", "3M", Decimal("1200.5"), ""),
     ]
 
 
 def test_statement_lines_rejoin_wrapped_and_straddling_names():
-    lines = station_statements.statement_lines(station_statements.statement_rows(runs("statements", one=STATEMENT)))
-    assert rows(lines, "line_no", "section", "customer_name", "account_number", "service", "amount", "invoice_number") == [
+    lines = station_statements.statement_lines(
+        station_statements.statement_rows(runs("statements", one=STATEMENT))
+    )
+    assert rows(
+        lines,
+        "line_no",
+        "section",
+        "customer_name",
+        "account_number",
+        "service",
+        "amount",
+        "invoice_number",
+    ) == [
         (1, "activation", "ADA VANE", "A10001", "Setup", Decimal("6.50"), "SI1"),
         (2, "disconnect", "BO QUILL", "A10002", "Monitoring", Decimal("-5.83"), None),
         (3, "recurring", "CY AND DI MARLOW", "A10003", "Alarm with Radio", 1000, "SI2"),
@@ -109,11 +184,18 @@ def test_every_disagreement_of_a_statement_with_itself_is_listed():
         "statements",
         sound=STATEMENT,
         misread=STATEMENT.replace("09/16/26 - ", "").replace("=; 1,020.40", "=; 20.40"),
-        bare=STATEMENT.replace("Stmt", "").replace("Total Amount", "").partition("Total Recurring")[0],
+        bare=STATEMENT.replace("Stmt", "")
+        .replace("Total Amount", "")
+        .partition("Total Recurring")[0],
+    )
+    summaries = station_statements.statement_summaries(
+        station_statements.statement_rows(statements)
     )
-    summaries = station_statements.statement_summaries(station_statements.statement_rows(statements))
     assert rows(summaries, "file_id", F.inline("problems")) == [
-        *(("bare", name, None, None) for name in ("no_amount_due", "no_date", "no_summary", "no_total:recurring")),
+        *(
+            ("bare", name, None, None)
+            for name in ("no_amount_due", "no_date", "no_summary", "no_total:recurring")
+        ),
         ("misread", "amount_due", Decimal("1020.40"), Decimal("20.40")),
         ("misread", "count:activation", 0, 1),
         ("misread", "sum:activation", 0, Decimal("6.50")),
@@ -142,12 +224,22 @@ def test_a_total_closes_the_innermost_section_of_its_name():
 
 def test_an_export_that_reaches_the_row_limit_is_truncated_even_with_a_total():
     blanks = "\n" * (legacy_exports.EXPORT_ROW_LIMIT - 2)
-    exports = files({"legacy/a/qbd_cut.csv": f"A\n\n{blanks}TOTAL\n", "legacy/a/qbd_whole.csv": f"A\n{blanks}TOTAL\n"})
-    assert [cut for _, cut in rows(legacy_exports.report_rows(exports), "file_id", "truncated")] == [True, False]
+    exports = files(
+        {
+            "legacy/a/qbd_cut.csv": f"A\n\n{blanks}TOTAL\n",
+            "legacy/a/qbd_whole.csv": f"A\n{blanks}TOTAL\n",
+        }
+    )
+    assert [
+        cut for _, cut in rows(legacy_exports.report_rows(exports), "file_id", "truncated")
+    ] == [True, False]
 
 
 def test_each_kind_of_list_line_has_its_own_header():
-    lists = 'CUST\tearly\n!ACCNT\tNAME\t\n!CUST\tWHO\n\nACCNT\t"Cash\tx\ty\n!ACCNT\tTITLE\nACCNT\tBank\nCUST\tAda\n'
+    lists = (
+        'CUST\tearly\n!ACCNT\tNAME\t\n!CUST\tWHO\n\nACCNT\t"Cash\tx\ty\n'
+        "!ACCNT\tTITLE\nACCNT\tBank\nCUST\tAda\n"
+    )
     found = legacy_exports.list_rows(files({"legacy/a/QBD_Lists.IIF": lists}))
     assert rows(found, "row_no", "list_name", "cells.name", "cells.value") == [
         (1, "CUST", ["col1"], ["early"]),
@@ -158,17 +250,32 @@ def test_each_kind_of_list_line_has_its_own_header():
 
 
 def test_old_books_are_reconciled_at_every_level_and_checked_for_gaps():
-    ledger = ",Type,Memo,Balance\nSavings\nTax\nTotal Tax,,,25.01\nTotal Savings,,,30\nExtra\nTotal Extra,,,9\n"
+    ledger = (
+        ",Type,Memo,Balance\nSavings\nTax\nTotal Tax,,,25.01\nTotal Savings,,,30\n"
+        "Extra\nTotal Extra,,,9\n"
+    )
     balance = ',Dec 31\n,Debit,Credit\nSavings:Tax,99,\nSAVINGS:TAX,25,\nSales,,"$1,000"\nIdle,0,\n'
-    periods = ("2012-03-01_2012-12-31", "2019-12-01_2020-06-30", "2020-02-01_2020-02-09", "2020-07-01_2020-08-31", "2020-09-02_2020-12-31")
+    periods = (
+        "2012-03-01_2012-12-31",
+        "2019-12-01_2020-06-30",
+        "2020-02-01_2020-02-09",
+        "2020-07-01_2020-08-31",
+        "2020-09-02_2020-12-31",
+    )
     exports = files(
         {f"legacy/a/qbd_general-ledger_accrual_{period}.csv": ledger for period in periods}
-        | {"legacy/a/qbd_trial-balance_2020-12-31.csv": balance, "legacy/a/qbd_trial-balance_2013-12-31.csv": balance}
+        | {
+            "legacy/a/qbd_trial-balance_2020-12-31.csv": balance,
+            "legacy/a/qbd_trial-balance_2013-12-31.csv": balance,
+        }
     )
     read = materialize(legacy_exports.with_section_paths(legacy_exports.report_rows(exports)))
     years = old_books.book_years(legacy_exports.catalog_exports(exports), read)
     differences = old_books.ledger_differences(years, read)
-    assert rows(differences.drop("folder")) == [(2020, "sales", -1000, None), (2020, "savings", 25, 30)]
+    assert rows(differences.drop("folder")) == [
+        (2020, "sales", -1000, None),
+        (2020, "savings", 25, 30),
+    ]
     assert rows(old_books.year_coverage(years, differences).drop("folder")) == [
         (2012, False, None, 0, 0, False),
         (2013, True, None, 0, 0, True),
@@ -197,7 +304,16 @@ def test_a_month_tab_holds_several_tables_and_totals():
     tab_rows = close_workbooks.month_tab_rows(workbook_rows(book))
     lines = close_workbooks.deferral_lines(tab_rows)
     notes = json.dumps({"notes": "call", "col6": "stray"}, separators=(",", ":"))
-    assert rows(lines, "customer_name", "section", "original_month", "job_amount", "share_deferred", "amount_to_defer", "notes") == [
+    assert rows(
+        lines,
+        "customer_name",
+        "section",
+        "original_month",
+        "job_amount",
+        "share_deferred",
+        "amount_to_defer",
+        "notes",
+    ) == [
         ("Ada", "PARTS", date(2017, 12, 1), 1000, 0.5, 500, notes),
         ("Bo", "MERCH", date(2026, 3, 1), 80, 0.25, 20, None),
         ("Cy", "MERCH", None, None, None, -5, None),
@@ -205,7 +321,11 @@ def test_a_month_tab_holds_several_tables_and_totals():
     totals = close_workbooks.typed_totals(tab_rows)
     assert_same_rows(
         rows(totals, "row_no", "kind", "line_count", "difference", "ties"),
-        [(6, "section", 1, 1, False), (11, "section", 2, Decimal("-0.01"), True), (13, "tab", 3, 0, True)],
+        [
+            (6, "section", 1, 1, False),
+            (11, "section", 2, Decimal("-0.01"), True),
+            (13, "tab", 3, 0, True),
+        ],
     )
 
 

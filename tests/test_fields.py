@@ -4,12 +4,27 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import Field, items, json_object, json_value, number, read_items, read_payload, text
+from tallyhouse.functions.fields import (
+    Field,
+    items,
+    json_object,
+    json_value,
+    number,
+    read_items,
+    read_payload,
+    text,
+)
 from tests.helpers import evaluate, frame, rows
 
 NOON = datetime(2026, 10, 1, 12, tzinfo=UTC)
 READINGS = {
-    "text": {'"a b"': "a b", '""': "", '"{x}"': "{x}", "51200009000000000421": "51200009000000000421", "true": "true"},
+    "text": {
+        '"a b"': "a b",
+        '""': "",
+        '"{x}"': "{x}",
+        "51200009000000000421": "51200009000000000421",
+        "true": "true",
+    },
     "number": {
         "1234567890123456.789": Decimal("1234567890123456.789"),
         '"-12.50"': Decimal("-12.5"),
@@ -23,7 +38,12 @@ READINGS = {
     "money": {"0.125": Decimal("0.13"), "-0.125": Decimal("-0.13"), '"n/a"': None},
     "integer": {"50": 50, '"50.0"': 50, "12.5": None, "99999999999": None},
     "boolean": {"true": True, "false": False, '"yes"': None, "1": None},
-    "date": {'"2024-02-29"': date(2024, 2, 29), '"2023-02-29"': None, '"2026"': None, '"2026-1-5"': None},
+    "date": {
+        '"2024-02-29"': date(2024, 2, 29),
+        '"2023-02-29"': None,
+        '"2026"': None,
+        '"2026-1-5"': None,
+    },
     "time": {
         '"2026-10-01T12:00:00Z"': NOON,
         '"2026-10-01T08:00:00-04:00"': NOON,
@@ -55,12 +75,19 @@ def test_text_that_is_not_a_json_object_has_no_fields(spark):
 
 
 def test_alternatives_pass_over_objects_but_not_over_junk(spark):
-    payloads = ['{"a": {"x": 1}, "b": 2}', '{"a": "TBD", "b": 2}', '{"a": null, "b": "3"}', '{"a": 4, "b": 2}']
+    payloads = [
+        '{"a": {"x": 1}, "b": 2}',
+        '{"a": "TBD", "b": 2}',
+        '{"a": null, "b": "3"}',
+        '{"a": 4, "b": 2}',
+    ]
     assert read(payloads, number("value", "a | b")) == [2, None, 3, 4]
 
 
 def test_list_elements_keep_their_position_whatever_they_are(spark):
-    payloads = frame([('{"l": [{"v": "a"}, null, 5, {"v": "b"}]}',), ('{"l": {"v": "c"}}',)], "payload string")
+    payloads = frame(
+        [('{"l": [{"v": "a"}, null, 5, {"v": "b"}]}',), ('{"l": {"v": "c"}}',)], "payload string"
+    )
     elements = read_items(read_payload(payloads, [items("l", "l")]), "l", [text("v", "v")])
     assert rows(elements, "_index", "v") == [(0, "a"), (1, None), (2, None), (3, "b")]
 

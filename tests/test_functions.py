@@ -37,22 +37,33 @@ def test_only_addresses_with_all_three_pieces_are_complete():
 
 def test_name_keys():
     check(keys.name_key("value"), {"Vane (Cabin), Ada-Mé": "vane ada m", " (x) ": None, None: None})
-    check(keys.inverted_name_key("value"), {"Vane (a, b), Ada, Jr": "ada jr vane", "Ada Vane": "ada vane"})
+    check(
+        keys.inverted_name_key("value"),
+        {"Vane (a, b), Ada, Jr": "ada jr vane", "Ada Vane": "ada vane"},
+    )
     check(keys.name_words("value"), {"Al O'Neil & Mary-Jo 42": ["oneil", "maryjo"], None: []})
 
 
 def test_names_overlap_on_a_word_of_three_letters_and_are_unknown_without_a_name():
-    check(keys.names_overlap(F.lit("Bo Vane"), "value"), {"VANES LLC": True, "Bo Quill": False, None: None})
+    check(
+        keys.names_overlap(F.lit("Bo Vane"), "value"),
+        {"VANES LLC": True, "Bo Quill": False, None: None},
+    )
 
 
 def test_phone_keys_take_the_last_ten_digits():
-    check(keys.phone_key("value"), {"+1 804-555-0142": "8045550142", "804-555-0142 x9": "0455501429", "555": None})
+    check(
+        keys.phone_key("value"),
+        {"+1 804-555-0142": "8045550142", "804-555-0142 x9": "0455501429", "555": None},
+    )
 
 
 def test_hashed_phones_agree_across_spellings_and_skip_invalid_numbers():
     spellings = ("(804) 555-0142", "+1 804-555-0142", "804.555.0142 Ext. 204", "18045550142 #7")
     invalid = ("", None, "555-0142", "+44 20 7946 0958", "0045550142", "8041550142")
-    cases = dict.fromkeys(spellings, sha256(b"pepper:8045550142").hexdigest()) | dict.fromkeys(invalid)
+    cases = dict.fromkeys(
+        spellings, sha256(b"pepper:8045550142").hexdigest()
+    ) | dict.fromkeys(invalid)
     check(keys.hashed_phone("value", "pepper"), cases)
 
 
@@ -73,9 +84,19 @@ def test_account_keys_skip_empty_pieces():
 
 
 def test_typed_amounts():
-    readable = {"$ 1,822.35 ": "1822.35", "(12.00)": "-12", "37%": "0.37", "(5%)": "-0.05", "(-5)": "5", "1.5E-2": "0.015"}
+    readable = {
+        "$ 1,822.35 ": "1822.35",
+        "(12.00)": "-12",
+        "37%": "0.37",
+        "(5%)": "-0.05",
+        "(-5)": "5",
+        "1.5E-2": "0.015",
+    }
     cases = {typed: Decimal(value) for typed, value in readable.items()}
-    check(cells.cell_number("value"), cases | dict.fromkeys(("#REF!", "(12", "NaN", "1.2.3", "$", None)))
+    check(
+        cells.cell_number("value"),
+        cases | dict.fromkeys(("#REF!", "(12", "NaN", "1.2.3", "$", None)),
+    )
 
 
 def test_typed_months_without_a_year_look_back_from_their_tab():
@@ -91,9 +112,16 @@ def test_typed_months_without_a_year_look_back_from_their_tab():
 
 
 def test_tab_names():
-    months = {"Revised April 2024": date(2024, 4, 1), "Dec31 2017": date(2017, 12, 1), "April": None}
+    months = {
+        "Revised April 2024": date(2024, 4, 1),
+        "Dec31 2017": date(2017, 12, 1),
+        "April": None,
+    }
     check(cells.tab_month("value"), months)
-    check(cells.is_revised_tab("value"), {"April 2024 REVISED": True, "April 2024": False, "Revised": False})
+    check(
+        cells.is_revised_tab("value"),
+        {"April 2024 REVISED": True, "April 2024": False, "Revised": False},
+    )
 
 
 def test_repeated_column_names_are_numbered():
@@ -108,11 +136,20 @@ def test_weeks_end_on_saturday_and_week_one_holds_new_year():
 
 
 def test_the_date_of_a_time_is_its_date_in_utc():
-    check(dates.utc_date("value"), {at(1, 23): date(2026, 10, 1), at(2, 0): date(2026, 10, 2)}, "timestamp")
+    check(
+        dates.utc_date("value"),
+        {at(1, 23): date(2026, 10, 1), at(2, 0): date(2026, 10, 2)},
+        "timestamp",
+    )
 
 
 def test_two_digit_years():
-    cases = {"01/02/68": date(2068, 1, 2), "01/02/69": date(1969, 1, 2), "02/30/20": None, "n/a/xx": None}
+    cases = {
+        "01/02/68": date(2068, 1, 2),
+        "01/02/69": date(1969, 1, 2),
+        "02/30/20": None,
+        "n/a/xx": None,
+    }
     check(dates.short_date("value", last_century_from=69), cases)
 
 

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import Settings, Tables
-from tallyhouse.ingest import books, feeds, vendor_files
+from tallyhouse.ingest import feeds, legacy, statements, vendor_files, workbooks
 from tallyhouse.sources.files import read_drop_folder
-from tallyhouse.staging import books as staged_books
-from tallyhouse.staging import vendors
+from tallyhouse.staging import books, vendors
 from tests.files import ITEM_INVOICE, RECURRING_REPORT, STATEMENT, grid, pdf, workbook
 from tests.helpers import at, frame, rows, stopping_before_append, upload
 
@@ -18,7 +17,9 @@ NEXT_DAY = Settings(now=at(15))
 
 
 def status_report(file_id, status, **listing):
-    return upload(file_id, "station/customercount/a.csv", f"51,Ada [A1/2],{status},3/14/2019", **listing)
+    return upload(
+        file_id, "station/customercount/a.csv", f"51,Ada [A1/2],{status},3/14/2019", **listing
+    )
 
 
 def test_bad_uploads_are_quarantined_and_a_restart_lands_nothing_twice(warehouse):
@@ -52,16 +53,30 @@ def test_bad_uploads_are_quarantined_and_a_restart_lands_nothing_twice(warehouse
     assert len(list(Path(warehouse.path("raw_vendor")).glob("entity=*"))) == 6
 
     tables = Tables(warehouse)
-    assert rows(tables.build(vendors.station_status), "station_account", "is_active") == [("A1-2", True)]
-    assert ("40|demo|23000", Decimal("14.5")) in rows(tables.build(vendors.support_accounts), "address_key", "monthly_rate")
-    assert ("A1000-1", date(1998, 5, 12)) in rows(tables.build(vendors.station_recurring), "account_no", "activated_on")
+    assert rows(
+        tables.build(vendors.station_status), "station_account", "is_active"
+    ) == [("A1-2", True)]
+    assert ("40|demo|23000", Decimal("14.5")) in rows(
+        tables.build(vendors.support_accounts), "address_key", "monthly_rate"
+    )
+    assert ("A1000-1", date(1998, 5, 12)) in rows(
+        tables.build(vendors.station_recurring), "account_no", "activated_on"
+    )
 
 
 def test_shared_folders_skip_loaded_files_and_retry_failed_ones(warehouse):
-    first = [status_report("same", "Active"), status_report("edited", "Active"), status_report("late", "", file_bytes=None)]
+    first = [
+        status_report("same", "Active"),
+        status_report("edited", "Active"),
+        status_report("late", "", file_bytes=None),
+    ]
     result = vendor_files.land_shared_folders(warehouse, frame(first, "drop_files"))
     assert rows(result.problems, "file_id") == [("late",)]
-    second = [first[0], status_report("edited", "Closed", modified_at=at(2)), status_report("late", "Active")]
+    second = [
+        first[0],
+        status_report("edited", "Closed", modified_at=at(2)),
+        status_report("late", "Active"),
+    ]
     result = vendor_files.land_shared_folders(warehouse, frame(second, "drop_files"), NEXT_DAY)
     assert rows(result.or_raise(), "file_id", "outcome", "rows_landed") == [
         ("edited", "loaded", 1),
@@ -70,6 +85,14 @@ def test_shared_folders_skip_loaded_files_and_retry_failed_ones(warehouse):
     ]
 
 
+@pytest.fixture
+def large_files_cannot_be_read(spark):
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "50000")
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+@pytest.mark.usefixtures("large_files_cannot_be_read")
 @pytest.mark.parametrize("few_files", [0, 10])
 def test_skipped_files_are_never_opened(spark, warehouse, tmp_path, monkeypatch, few_files):
     monkeypatch.setattr("tallyhouse.sources.files.FEW_FILES", few_files)
@@ -78,64 +101,94 @@ def test_skipped_files_are_never_opened(spark, warehouse, tmp_path, monkeypatch,
     (folder / "it's a+b ${x} 100%.pdf").write_bytes(pdf(grid(STATEMENT)))
     (folder / "scan.tiff").write_bytes(bytes(100_000))
     listed = read_drop_folder(spark, str(tmp_path / "drop"))
-    (folder / "scan.tiff").unlink()
-    result = vendor_files.land_statements(warehouse, listed)
+    with pytest.raises(Exception, match="scan.tiff"):
+        listed.select("file_bytes").collect()
+    result = statements.land_statements(warehouse, listed)
     assert rows(result.rows, "outcome", "lines_landed") == [("loaded", 4), ("not_pdf", 0)]
 
 
 def test_a_statement_lands_whole_or_not_at_all(warehouse):
     texts = {"sound": STATEMENT, "off": STATEMENT.replace("; 3.25", "; 3.26")}
-    uploads = [upload(name, "statements/a.pdf", pdf(grid(text), backwards=True)) for name, text in texts.items()]
+    uploads = [
+        upload(name, "statements/a.pdf", pdf(grid(text), backwards=True))
+        for name, text in texts.items()
+    ]
     files = frame([*uploads, upload("mail", "statements/body.txt", "Hello")], "drop_files")
-    assert rows(vendor_files.land_statements(warehouse, files).rows) == [
+    assert rows(statements.land_statements(warehouse, files).rows) == [
         ("mail", "not_pdf", None, None, 0, None),
         ("off", "failed", None, None, 0, None),
         ("sound", "loaded", date(2026, 9, 25), Decimal("1020.40"), 4, Decimal("1003.92")),
     ]
-    again = vendor_files.land_statements(warehouse, files, NEXT_DAY)
+    again = statements.land_statements(warehouse, files, NEXT_DAY)
     assert rows(again.rows, "outcome") == [("already_loaded",), ("failed",), ("not_pdf",)]
     assert rows(again.problems, "problems.problem") == [(["sum:recurring"],)]
     lines = Tables(warehouse).build(vendors.station_statement_lines)
-    assert rows(lines, "line_no", "account_number") == [(1, "A1000-1"), (2, "A1000-2"), (3, "A1000-3"), (4, None)]
+    assert rows(lines, "line_no", "account_number") == [
+        (1, "A1000-1"),
+        (2, "A1000-2"),
+        (3, "A1000-3"),
+        (4, None),
+    ]
 
 
 def test_an_incomplete_year_is_checked_again_when_its_missing_export_arrives(warehouse):
     exports = {
         "trial-balance_2020-12-31": ",Debit,Credit\nCash,5,\n",
-        "sales-by-customer-detail_2020-01-01_2020-12-31": ',Date,Name,Amount\n,03/04/2020,Ada: Barn,"1,200.50"\n',
+        "sales-by-customer-detail_2020-01-01_2020-12-31": ",Date,Name,Amount\n"
+        ',03/04/2020,Ada: Barn,"1,200.50"\n',
         "general-ledger_2020-01-01_2020-12-31": ",Type,Memo,Balance\nCash\nTotal Cash,,,5\n",
     }
     files = [upload(name, f"legacy/a/qbd_{name}.csv", text) for name, text in exports.items()]
-    first = books.land_legacy_exports(warehouse, frame(files[:2], "drop_files"))
+    first = legacy.land_legacy_exports(warehouse, frame(files[:2], "drop_files"))
     assert rows(first.problems, "problem", "fiscal_year") == [("incomplete", 2020)]
-    second = books.land_legacy_exports(warehouse, frame(files, "drop_files"), NEXT_DAY)
-    assert rows(second.or_raise(), "outcome", "rows_landed") == [("already_loaded", 0), ("already_loaded", 0), ("loaded", 2)]
-    assert rows(books.year_checks(warehouse).read(), "fiscal_year", "is_ok") == [(2020, True)]
-    sales = Tables(warehouse).build(staged_books.legacy_sales_lines)
-    assert rows(sales, "customer_name", "job_name", "amount") == [("Ada", "Barn", Decimal("1200.50"))]
+    second = legacy.land_legacy_exports(warehouse, frame(files, "drop_files"), NEXT_DAY)
+    assert rows(second.or_raise(), "outcome", "rows_landed") == [
+        ("already_loaded", 0),
+        ("already_loaded", 0),
+        ("loaded", 2),
+    ]
+    assert rows(legacy.year_checks(warehouse).read(), "fiscal_year", "is_ok") == [(2020, True)]
+    sales = Tables(warehouse).build(books.legacy_sales_lines)
+    assert rows(sales, "customer_name", "job_name", "amount") == [
+        ("Ada", "Barn", Decimal("1200.50"))
+    ]
 
 
 def test_a_workbook_version_is_recorded_last_and_replaces_the_one_before(warehouse, caplog):
     def version(number, deferred):
-        tab = [["Original Month", "Customer", "$ to Defer", "Notes"], ["May", "Ada", deferred, "hi"], ["Total", None, 10]]
-        book = upload("book", "sheets/deferrals/a.xlsx", workbook({"June 2026": tab}), file_version=number)
+        tab = [
+            ["Original Month", "Customer", "$ to Defer", "Notes"],
+            ["May", "Ada", deferred, "hi"],
+            ["Total", None, 10],
+        ]
+        book = upload(
+            "book", "sheets/deferrals/a.xlsx", workbook({"June 2026": tab}), file_version=number
+        )
         return frame([book, upload("page", "sheets/deferrals/b.xlsx", "<html>")], "drop_files")
 
     with stopping_before_append(2):
-        books.land_close_workbooks(warehouse, version(1, 10))
+        workbooks.land_close_workbooks(warehouse, version(1, 10))
     for number, deferred, settings in ((1, 10, Settings()), (2, 12, NEXT_DAY)):
-        result = books.land_close_workbooks(warehouse, version(number, deferred), settings)
-        assert rows(result.rows.drop("file_key")) == [("book", "loaded", 3, 1, 0, number - 1), ("page", "unreadable", 0, 0, 0, 0)]
+        result = workbooks.land_close_workbooks(warehouse, version(number, deferred), settings)
+        assert rows(result.rows.drop("file_key")) == [
+            ("book", "loaded", 3, 1, 0, number - 1),
+            ("page", "unreadable", 0, 0, 0, 0),
+        ]
     assert "don't tie" in caplog.text
     tables = Tables(warehouse)
-    lines = tables.build(staged_books.inventory_deferrals)
-    assert rows(lines, "original_month", "amount_to_defer", "notes") == [(date(2026, 5, 1), 12, '{"notes":"hi"}')]
-    assert rows(tables.build(staged_books.deferral_checks), "difference", "ties") == [(2, False)]
+    lines = tables.build(books.inventory_deferrals)
+    assert rows(lines, "original_month", "amount_to_defer", "notes") == [
+        (date(2026, 5, 1), 12, '{"notes":"hi"}')
+    ]
+    assert rows(tables.build(books.deferral_checks), "difference", "ties") == [(2, False)]
 
 
 def test_a_reloaded_event_shard_replaces_only_its_own_rows(spark, warehouse, tmp_path):
     def export(folder, suffix, *days):
-        events = frame([{"event_date": date(2026, 10, day), "event_name": "view"} for day in days], "web_events")
+        events = frame(
+            [{"event_date": date(2026, 10, day), "event_name": "view"} for day in days],
+            "web_events",
+        )
         events.drop("shard_suffix").write.parquet(str(tmp_path / folder / f"events_{suffix}"))
 
     export("first", "20261001", 1, 1)
@@ -143,16 +196,27 @@ def test_a_reloaded_event_shard_replaces_only_its_own_rows(spark, warehouse, tmp
     export("first", "intraday_20261003", 3)
     export("again", "20261002", 2)
     for folder, expected in (("first", 4), ("again", 3), ("again", 3)):
-        feeds.load_event_shards(warehouse, feeds.read_event_shards(spark, str(tmp_path / folder), "*"))
+        feeds.load_event_shards(
+            warehouse, feeds.read_event_shards(spark, str(tmp_path / folder), "*")
+        )
         assert warehouse.raw("web_events").count() == expected
 
 
 def test_an_ad_account_that_has_not_landed_is_skipped(spark, warehouse, tmp_path, caplog):
     def stats(account, day, clicks):
-        return frame([{"customer_id": account, "partition_time": at(day), "metrics_clicks": clicks}], "ad_stats")
+        return frame(
+            [{"customer_id": account, "partition_time": at(day), "metrics_clicks": clicks}],
+            "ad_stats",
+        )
 
     stats(1, 1, 10).union(stats(1, 2, 20)).write.parquet(str(tmp_path / "stats_1"))
     stats(2, 2, 30).write.parquet(str(tmp_path / "stats_2"))
-    feeds.load_ad_report(warehouse, "stats", feeds.read_account_feeds(spark, str(tmp_path), "stats", [1, 2, 3]))
+    feeds.load_ad_report(
+        warehouse, "stats", feeds.read_account_feeds(spark, str(tmp_path), "stats", [1, 2, 3])
+    )
     assert "account 3" in caplog.text
-    assert rows(feeds.load_ad_report(warehouse, "stats", stats(1, 2, 21)), "metrics_clicks") == [(10,), (21,), (30,)]
+    assert rows(feeds.load_ad_report(warehouse, "stats", stats(1, 2, 21)), "metrics_clicks") == [
+        (10,),
+        (21,),
+        (30,),
+    ]

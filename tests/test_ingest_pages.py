@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse import Settings, Tables
-from tallyhouse.ingest import changes, details
+from tallyhouse.ingest import billing, changes, devices
 from tallyhouse.ingest.financial_reports import land_financial_reports
+from tallyhouse.ingest.projects import land_project_costs, land_project_lists
 from tallyhouse.ingest.pulls import run_log
 from tallyhouse.ingest.sweep import billing_worklist
 from tallyhouse.ingest.timecards import land_timecards
@@ -28,7 +29,10 @@ def deals(run, page_no, *records, status=200):
 
 @pytest.fixture
 def crm_pages(warehouse):
-    set_back = [("crm", "deals", f"old-{day}", 0, at(day), mark and at(mark)) for day, mark in ((1, 9), (2, 2), (3, None))]
+    set_back = [
+        ("crm", "deals", f"old-{day}", 0, at(day), mark and at(mark))
+        for day, mark in ((1, 9), (2, 2), (3, None))
+    ]
     add_rows(warehouse, ingest_log=set_back)
     pages = [
         *[deals(10, 1, ("old", 2), ("a", 3), ("a", 3), ("undated", None))] * 2,
@@ -42,13 +46,20 @@ def crm_pages(warehouse):
     return frame(pages, "api_pages")
 
 
-CRM_LANDED = [("51200009000000000421", "run-10"), ("a", "run-10"), ("a", "run-10"), (None, "run-12")]
+CRM_LANDED = [
+    ("51200009000000000421", "run-10"),
+    ("a", "run-10"),
+    ("a", "run-10"),
+    (None, "run-12"),
+]
 
 
 def test_pulls_land_in_order_from_the_stored_cursor(warehouse, crm_pages):
     result = changes.land_crm(warehouse, crm_pages)
     assert rows(result.rows, "_source_id", "_run_id") == CRM_LANDED
-    assert rows(run_log(warehouse), "entity", "run_id", "rows_loaded", "cursor_before", "watermark") == [
+    assert rows(
+        run_log(warehouse), "entity", "run_id", "rows_loaded", "cursor_before", "watermark"
+    ) == [
         ("deals", "run-10", 2, at(2), at(3)),
         ("deals", "run-12", 1, at(3), at(4)),
         ("deals", "run-13", 0, at(4), at(4)),
@@ -71,11 +82,15 @@ def test_a_stop_before_the_log_and_a_replay_both_land_nothing_twice(warehouse, c
 
 def test_a_full_refresh_adds_what_the_cursors_held_back(warehouse, crm_pages):
     changes.land_crm(warehouse, crm_pages)
-    assert changes.land_crm(warehouse, crm_pages, full_refresh=True).rows.count() == len(CRM_LANDED) + 3
+    assert changes.land_crm(
+        warehouse, crm_pages, full_refresh=True
+    ).rows.count() == len(CRM_LANDED) + 3
 
 
 def test_an_empty_pull_creates_the_table_and_is_logged(warehouse):
-    changes.land_ledger(warehouse, frame([page("ledger", "vendor", 1, 1, {"QueryResponse": {}})], "api_pages"))
+    changes.land_ledger(
+        warehouse, frame([page("ledger", "vendor", 1, 1, {"QueryResponse": {}})], "api_pages")
+    )
     assert warehouse.raw("raw_ledger").isEmpty()
     assert rows(run_log(warehouse), "entity", "rows_loaded") == [("vendor", 0)]
 
@@ -83,7 +98,13 @@ def test_an_empty_pull_creates_the_table_and_is_logged(warehouse):
 def test_landing_keeps_amounts_exactly(warehouse):
     records = ['{"Id":"1","TotalAmt":32.0}', '{"Id":"2","TotalAmt":1234567890123456.78}']
     pages = [
-        page("ledger", "purchaseorder", 1, number, f'{{"QueryResponse": {{"Bill": [{{}}], "PurchaseOrder": [{record}]}}}}')
+        page(
+            "ledger",
+            "purchaseorder",
+            1,
+            number,
+            f'{{"QueryResponse": {{"Bill": [{{}}], "PurchaseOrder": [{record}]}}}}',
+        )
         for number, record in enumerate(records)
     ]
     result = changes.land_ledger(warehouse, frame(pages, "api_pages"))
@@ -91,24 +112,44 @@ def test_landing_keeps_amounts_exactly(warehouse):
 
 
 def test_project_lists_come_in_any_wrapper(warehouse):
-    bodies = [[{"id": 1}], {"quotes": [{"id": 2}], "items": [{"id": 9}]}, {"quotes": 0, "items": [{"id": 3}]}, {"id": 4}]
+    bodies = [
+        [{"id": 1}],
+        {"quotes": [{"id": 2}], "items": [{"id": 9}]},
+        {"quotes": 0, "items": [{"id": 3}]},
+        {"id": 4},
+    ]
     pages = [page("projects", "quotes", 1, number, body) for number, body in enumerate(bodies)]
-    result = changes.land_project_lists(warehouse, frame(pages, "api_pages"))
+    result = land_project_lists(warehouse, frame(pages, "api_pages"))
     assert rows(result.rows, "_source_id") == [("1",), ("2",), ("3",)]
 
 
 def test_the_detail_cursor_stops_at_a_customer_that_was_never_fetched(warehouse):
     add_rows(warehouse, ingest_log=[("billing", "customer_detail", "old", 0, at(1), at(3))])
     days = {"unchanged": 2, "at cursor": 3, "deleted": 4, "unfetched": 5, "newest": 6}
-    listed = {key: {"customer_id": key, "last_modified_time": stamp(day)} for key, day in days.items()}
+    listed = {
+        key: {"customer_id": key, "last_modified_time": stamp(day)} for key, day in days.items()
+    }
     pages = [
-        page("billing", "customer_detail", 9, day, {"customer": listed[key]}, 400 if key == "deleted" else 200, key)
+        page(
+            "billing",
+            "customer_detail",
+            9,
+            day,
+            {"customer": listed[key]},
+            400 if key == "deleted" else 200,
+            key,
+        )
         for key, day in days.items()
         if key != "unfetched"
     ]
-    pages.append(page("billing", "customers", 9, 1, {"customers": [*listed.values(), listed["newest"]]}))
-    result = details.land_billing(warehouse, frame(pages, "api_pages"))
-    assert rows(result.rows.where("_batch LIKE 'customer_detail%'"), "_source_id") == [("at cursor",), ("newest",)]
+    pages.append(
+        page("billing", "customers", 9, 1, {"customers": [*listed.values(), listed["newest"]]})
+    )
+    result = billing.land_billing(warehouse, frame(pages, "api_pages"))
+    assert rows(result.rows.where("_batch LIKE 'customer_detail%'"), "_source_id") == [
+        ("at cursor",),
+        ("newest",),
+    ]
     assert rows(run_log(warehouse), "entity", "rows_loaded", "watermark") == [
         ("customer_detail", 2, at(5)),
         ("customers", 6, at(6)),
@@ -122,25 +163,44 @@ def test_proposals_land_before_their_projects_and_reach_staging(warehouse):
         [
             page("projects", "v2_projects", 9, 1, {"projects": listed}),
             page("projects", "proposal", 9, 1, {"summary": {"price": 1}}, key="sold"),
-            page("projects", "proposal", 9, 2, {"summary": {"price": 200, "cost": 150}}, key="sold"),
+            page(
+                "projects", "proposal", 9, 2, {"summary": {"price": 200, "cost": 150}}, key="sold"
+            ),
             page("projects", "proposal", 9, 3, {"title": "Not Found"}, 404, "unsold"),
             page("projects", "v2_purchase_orders", 9, 1, {"purchaseOrders": [{"id": "po"}]}),
-            page("projects", "purchase_order_detail", 9, 1, {"products": [{"quantity": 3, "unitCost": 0.335}]}, key="po"),
+            page(
+                "projects",
+                "purchase_order_detail",
+                9,
+                1,
+                {"products": [{"quantity": 3, "unitCost": 0.335}]},
+                key="po",
+            ),
         ],
         "api_pages",
     )
     with stopping_before_append(2):
-        details.land_project_costs(warehouse, pages)
+        land_project_costs(warehouse, pages)
     assert rows(warehouse.raw("raw_projects"), "entity") == [("v2_project_proposals",)]
-    assert details.land_project_costs(warehouse, pages).rows.count() == 4
+    assert land_project_costs(warehouse, pages).rows.count() == 4
     tables = Tables(warehouse)
-    assert rows(tables.build(projects.proposals), "project_id", "sold_margin_pct", "project_modified_at") == [("sold", 25.0, at(5))]
-    assert rows(tables.build(projects.order_lines), "line_no", "line_cost") == [(1, Decimal("1.01"))]
+    assert rows(
+        tables.build(projects.proposals), "project_id", "sold_margin_pct", "project_modified_at"
+    ) == [("sold", 25.0, at(5))]
+    assert rows(tables.build(projects.order_lines), "line_no", "line_cost") == [
+        (1, Decimal("1.01"))
+    ]
 
 
 def test_terminated_devices_land_as_stubs_and_a_mostly_refused_run_fails(warehouse):
     answers = {
-        1: {"1": (200, {}), "2": (400, {"message": "TERMINATED"}), "3": (403, {}), "4": (404, {}), "9": (200, {})},
+        1: {
+            "1": (200, {}),
+            "2": (400, {"message": "TERMINATED"}),
+            "3": (403, {}),
+            "4": (404, {}),
+            "9": (200, {}),
+        },
         2: {"1": (200, {}), "2": (403, {}), "3": (403, {}), "4": (404, {})},
     }
     pages = [
@@ -150,7 +210,7 @@ def test_terminated_devices_land_as_stubs_and_a_mostly_refused_run_fails(warehou
     ]
     ids = {"results": [{"customerId": key} for key in (1, 1, 2, 3, 4, 0, None)]}
     pages += [page("vendor", "device_ids", run, 1, ids) for run in answers]
-    result = details.land_device_customers(warehouse, frame(pages, "api_pages"))
+    result = devices.land_device_customers(warehouse, frame(pages, "api_pages"))
     assert [json.loads(payload) for (payload,) in rows(result.rows, "payload")] == [
         {"customerId": 1},
         {"customerId": 2, "isTerminated": True},
@@ -164,15 +224,21 @@ def test_a_device_run_whose_details_failed_is_not_logged(warehouse):
         page("vendor", "device_ids", 1, 1, [{"customerId": 1}]),
         page("vendor", "device_detail", 1, 1, None, 502, "1"),
     ]
-    result = details.land_device_customers(warehouse, frame(pages, "api_pages"))
+    result = devices.land_device_customers(warehouse, frame(pages, "api_pages"))
     assert rows(result.problems, "entity", "_run_id") == [("device_detail", "run-01")]
     assert run_log(warehouse).isEmpty()
 
 
 def test_a_stop_before_the_marker_leaves_the_days_earlier_pull_in_force(warehouse):
     def pull(run, hours):
-        card = {"employeeLastName": " Vane", "timecardData": [{"payItems": [{"payItemName": "PTO", "payItemHours": hours}]}]}
-        return [page("timecards", "timecards", run, number, {"results": [card, card]}, key="2026-10-01") for number in (0, 1)]
+        card = {
+            "employeeLastName": " Vane",
+            "timecardData": [{"payItems": [{"payItemName": "PTO", "payItemHours": hours}]}],
+        }
+        return [
+            page("timecards", "timecards", run, number, {"results": [card, card]}, key="2026-10-01")
+            for number in (0, 1)
+        ]
 
     def hours():
         return rows(Tables(warehouse).build(timecards.timecard_hours), "last_name", "hours")
@@ -190,17 +256,40 @@ def test_a_statement_that_does_not_add_up_still_lands_and_reaches_staging(wareho
     def cells(*values):
         return {"ColData": [{"value": value} for value in values]}
 
-    dates = [{"Name": "StartDate", "Value": "2026-08-01"}, {"Name": "EndDate", "Value": "2026-08-31"}]
-    inner = {"Header": cells("Sales", "4"), "Rows": {"Row": [cells("Parts", "6.005")]}, "Summary": cells("Total Sales", 10)}
-    outer = {"group": "Income", "Header": cells("Income", ""), "Rows": {"Row": [inner, cells("Idle")]}, "Summary": cells("Total", "12")}
-    report = {"Columns": {"Column": [{}, {"MetaData": dates}, {}]}, "Rows": {"Row": [outer, {"Summary": cells("Net", "12")}]}}
-    land_financial_reports(warehouse, frame([page("reports", "ProfitAndLoss", 1, 1, report)], "api_pages"))
+    dates = [
+        {"Name": "StartDate", "Value": "2026-08-01"},
+        {"Name": "EndDate", "Value": "2026-08-31"},
+    ]
+    inner = {
+        "Header": cells("Sales", "4"),
+        "Rows": {"Row": [cells("Parts", "6.005")]},
+        "Summary": cells("Total Sales", 10),
+    }
+    outer = {
+        "group": "Income",
+        "Header": cells("Income", ""),
+        "Rows": {"Row": [inner, cells("Idle")]},
+        "Summary": cells("Total", "12"),
+    }
+    report = {
+        "Columns": {"Column": [{}, {"MetaData": dates}, {}]},
+        "Rows": {"Row": [outer, {"Summary": cells("Net", "12")}]},
+    }
+    land_financial_reports(
+        warehouse, frame([page("reports", "ProfitAndLoss", 1, 1, report)], "api_pages")
+    )
 
     assert "don't add up" in caplog.text
     [(whole,)] = rows(warehouse.raw("raw_ledger").where("entity = 'reports'"), "payload")
-    assert json.loads(whole) == {"report": "ProfitAndLoss", "section_mismatches": 1, "statement": report}
+    assert json.loads(whole) == {
+        "report": "ProfitAndLoss",
+        "section_mismatches": 1,
+        "statement": report,
+    }
     lines = Tables(warehouse).build(ledger.report_lines)
-    assert rows(lines, "row_seq", "depth", "section_path", "report_group", "line_type", "amount") == [
+    assert rows(
+        lines, "row_seq", "depth", "section_path", "report_group", "line_type", "amount"
+    ) == [
         (1, 1, "Income", "Income", "account", 4),
         (2, 2, "Income > Sales", "Income", "account", Decimal("6.01")),
         (3, 1, "Income > Sales", "Income", "total", 10),
@@ -219,13 +308,23 @@ def test_unsettled_projects_are_swept_daily_and_settled_ones_once_a_week(warehou
         "settled": [{"totalAmount": 10, "paidAmount": 9.995}, {"totalAmount": 5, "archived": True}],
     }
     changed = {"modified": {"modifiedDate": None}, "open": {"completedDate": ""}}
-    records = [landed("v2_projects", key, done | changed.get(key, {})) for key in ("new", *invoices)]
+    records = [
+        landed("v2_projects", key, done | changed.get(key, {})) for key in ("new", *invoices)
+    ]
     records += [
-        landed("v2_project_billing", key, {"project_modified_date": "2026-09-30T20:00:00-04:00", "invoices": billed})
+        landed(
+            "v2_project_billing",
+            key,
+            {"project_modified_date": "2026-09-30T20:00:00-04:00", "invoices": billed},
+        )
         for key, billed in invoices.items()
     ]
     add_rows(warehouse, raw_projects=records)
     inputs = [Tables(warehouse).read(source) for source in billing_worklist.inputs]
-    week = [row for day in range(7) for row in rows(billing_worklist(*inputs, settings=Settings(at(1) + timedelta(day))))]
+    week = [
+        row
+        for day in range(7)
+        for row in rows(billing_worklist(*inputs, settings=Settings(at(1) + timedelta(day))))
+    ]
     daily = [(reason, reason) for reason in ("new", "modified", "open", "unpaid")]
     assert sorted(week) == sorted([*daily * 7, ("settled", "recheck")])

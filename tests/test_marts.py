@@ -24,40 +24,72 @@ def test_cash_is_one_row_of_zeros_without_input(warehouse):
 
 def test_the_funnel_starts_this_month_if_nothing_has_a_creation_time(warehouse):
     deal = landed("deals", "1", {"Stage": "Closed Won", "Closing_Date": "2020-01-01"})
-    months = rows(build(warehouse, sales.kpi_sales_monthly, raw_crm=[deal]), "month", "deals_won", "win_rate_pct")
-    assert months == [(date(*month, 1), 0, None) for month in ((2026, 10), (2026, 11), (2026, 12), (2027, 1))]
+    months = rows(
+        build(warehouse, sales.kpi_sales_monthly, raw_crm=[deal]),
+        "month",
+        "deals_won",
+        "win_rate_pct",
+    )
+    assert months == [
+        (date(*month, 1), 0, None) for month in ((2026, 10), (2026, 11), (2026, 12), (2027, 1))
+    ]
 
 
 def test_an_account_in_two_groups_is_budgeted_in_both_totals_but_in_one_category(warehouse):
     def line(month, group, line_type):
-        fields = {"report": "ProfitAndLoss", "period_start": month, "group": group, "line_type": line_type}
-        return landed("report_lines", None, fields | {"account_id": "7", "label": "Vans", "depth": 1})
-
-    planned = [{"BudgetDate": "2026-01-01", "Amount": 10, "AccountRef": {"value": key}} for key in ("7", "unseen")]
+        fields = {
+            "report": "ProfitAndLoss",
+            "period_start": month,
+            "group": group,
+            "line_type": line_type,
+        }
+        return landed(
+            "report_lines", None, fields | {"account_id": "7", "label": "Vans", "depth": 1}
+        )
+
+    planned = [
+        {"BudgetDate": "2026-01-01", "Amount": 10, "AccountRef": {"value": key}}
+        for key in ("7", "unseen")
+    ]
     books = [
         line("2026-01-01", "COGS", "account"),
         line("2026-01-01", "COGS", "total"),
         line("2026-02-01", "Expenses", "account"),
-        landed("budgets", "1", {"Active": True, "BudgetType": "ProfitAndLoss", "BudgetDetail": planned}),
+        landed(
+            "budgets", "1", {"Active": True, "BudgetType": "ProfitAndLoss", "BudgetDetail": planned}
+        ),
     ]
     monthly = build(warehouse, finance.kpi_financial_monthly, raw_ledger=books)
     assert rows(monthly, "budget_net_income", "budget_lines_unplaced") == [(-20, 1)]
-    categories = build(warehouse, finance.kpi_financial_categories).where("budget_amount IS NOT NULL")
+    categories = build(warehouse, finance.kpi_financial_categories).where(
+        "budget_amount IS NOT NULL"
+    )
     assert rows(categories, "report_group", "amount", "budget_amount") == [("Expenses", None, 10)]
 
 
 def test_a_payment_matches_within_a_cent_and_up_to_a_week_early(warehouse):
     invoices = [
-        {"id": str(amount), "status": "Sent", "totalAmount": amount, "billingDate": "2026-10-08T00:00:00"}
+        {
+            "id": str(amount),
+            "status": "Sent",
+            "totalAmount": amount,
+            "billingDate": "2026-10-08T00:00:00",
+        }
         for amount in (99.99, 100.0, 100.01)
     ]
-    paid = {"b": (100.004, "2026-10-01"), "a": (100, "2026-10-01"), "too early": (100, "2026-09-30")}
+    paid = {
+        "b": (100.004, "2026-10-01"),
+        "a": (100, "2026-10-01"),
+        "too early": (100, "2026-09-30"),
+    }
     payments = [
         landed("payment", key, {"TotalAmt": amount, "TxnDate": day, "CustomerRef": {"name": key}})
         for key, (amount, day) in paid.items()
     ]
     billed = [landed("v2_project_billing", "p", {"invoices": invoices})]
-    found = build(warehouse, projects.kpi_project_receivables, raw_projects=billed, raw_ledger=payments)
+    found = build(
+        warehouse, projects.kpi_project_receivables, raw_projects=billed, raw_ledger=payments
+    )
     assert rows(found, "invoice_id", "same_amount_payments", "payment_customer") == [
         ("100.0", 2, "a"),
         ("100.01", 1, "b"),
@@ -71,7 +103,15 @@ def test_a_deal_reached_through_both_contact_and_account_is_listed_once(warehous
     records = [
         landed("contacts", "ada", contact),
         landed("leads", "ada", contact),
-        landed("deals", "both", {"Account_Name": {"id": "firm"}, "Contact_Name": {"id": "ada"}, "Created_Time": at(1).isoformat()}),
+        landed(
+            "deals",
+            "both",
+            {
+                "Account_Name": {"id": "firm"},
+                "Contact_Name": {"id": "ada"},
+                "Created_Time": at(1).isoformat(),
+            },
+        ),
         landed("deals", "undated", {"Contact_Name": {"id": "ada"}}),
         landed("deals", "test", {"Contact_Name": {"id": "ada"}, "Test_Record": True}),
     ]
@@ -86,11 +126,17 @@ def test_a_deal_reached_through_both_contact_and_account_is_listed_once(warehous
 def test_a_change_on_a_saturday_shows_twice_unless_it_is_the_last(warehouse):
     changed = {"a": "09-14", "b": "09-15", "c": "09-26", "d": "10-10"}
     history = [
-        landed("stage_history", key, {"Deal_Id": "1", "Probability": 50, "Modified_Time": f"2026-{day}T12:00:00Z"})
+        landed(
+            "stage_history",
+            key,
+            {"Deal_Id": "1", "Probability": 50, "Modified_Time": f"2026-{day}T12:00:00Z"},
+        )
         for key, day in changed.items()
     ]
     deal = landed("deals", "1", {"Created_Time": "2026-09-01T00:00:00Z"})
-    weeks = rows(build(warehouse, weekly_snapshots, raw_crm=[deal, *history]), "week_ending", "history_id")
+    weeks = rows(
+        build(warehouse, weekly_snapshots, raw_crm=[deal, *history]), "week_ending", "history_id"
+    )
     assert [(f"{week:%m-%d}", key) for week, key in sorted(weeks)] == [
         ("09-19", "b"),
         ("09-26", "b"),
@@ -104,7 +150,11 @@ def test_a_change_on_a_saturday_shows_twice_unless_it_is_the_last(warehouse):
 def test_a_quiet_source_that_still_runs_is_fresh(warehouse):
     add_rows(
         warehouse,
-        raw_crm=[landed("quiet", "1", {}), landed("stopped", "1", {}, loaded=10), landed("just", "1", {}, loaded=11)],
+        raw_crm=[
+            landed("quiet", "1", {}),
+            landed("stopped", "1", {}, loaded=10),
+            landed("just", "1", {}, loaded=11),
+        ],
         raw_vendor=[landed("support_accounts", "1", {}), landed("station_status", "1", {})],
         ingest_log=[("crm", "quiet", "run", 0, at(13), None)],
         ad_stats=[],

@@ -27,30 +27,49 @@ def test_a_late_landing_never_beats_a_later_modified_time():
         (None, "no id", 9, 9),
     )
     assert rows(versions.latest_version(history), "payload") == [("b",), ("new",)]
-    assert rows(versions.latest_version(history, versions.BY_LOAD), "payload") == [("b",), ("undated",)]
+    assert rows(versions.latest_version(history, versions.BY_LOAD), "payload") == [
+        ("b",),
+        ("undated",),
+    ]
 
 
 def test_a_record_missing_from_the_newest_list_is_deleted_unless_that_list_is_cut_short():
-    history = log(*((key, "x", 1, 1) for key in "abcde"), *((key, "x", 1, 2) for key in "abcd"), ("f", "x", 3, 3))
+    history = log(
+        *((key, "x", 1, 1) for key in "abcde"),
+        *((key, "x", 1, 2) for key in "abcd"),
+        ("f", "x", 3, 3),
+    )
     assert rows(versions.latest_listed(history), "_source_id") == [("f",)]
     guarded = versions.latest_listed(history, least_share=0.5)
     assert rows(guarded, "_source_id") == [(key,) for key in "abcdf"]
 
 
 def test_older_snapshots_never_fill_the_gaps_of_the_newest():
-    history = log(("1", "P&L", None, 1), ("2", "P&L", None, 2), ("2", "P&L", None, 2), ("3", "cash", None, 1))
-    assert rows(versions.latest_snapshot(history, "payload"), "_source_id") == [("2",), ("2",), ("3",)]
+    history = log(
+        ("1", "P&L", None, 1), ("2", "P&L", None, 2), ("2", "P&L", None, 2), ("3", "cash", None, 1)
+    )
+    assert rows(versions.latest_snapshot(history, "payload"), "_source_id") == [
+        ("2",),
+        ("2",),
+        ("3",),
+    ]
 
 
 def test_a_files_newest_version_is_the_last_loaded_not_the_highest():
-    history = log(("f", "9", None, 1), ("f", "3", None, 2), ("g", "1", None, 1), ("g", None, None, 2))
-    assert rows(versions.latest_file_version(history, "_source_id", "payload"), "payload") == [("3",)]
+    history = log(
+        ("f", "9", None, 1), ("f", "3", None, 2), ("g", "1", None, 1), ("g", None, None, 2)
+    )
+    assert rows(
+        versions.latest_file_version(history, "_source_id", "payload"), "payload"
+    ) == [("3",)]
 
 
 def test_an_empty_pull_erases_its_day_and_an_unmarked_one_is_ignored():
     cards = log(("mon", "first", None, 1), ("tue", "first", None, 1), ("tue", "unmarked", None, 3))
     markers = log(("mon", "", None, 1), ("mon", "", None, 2), ("tue", "", None, 1))
-    assert rows(versions.latest_pull(cards, markers, "_source_id"), "_source_id", "payload") == [("tue", "first")]
+    assert rows(versions.latest_pull(cards, markers, "_source_id"), "_source_id", "payload") == [
+        ("tue", "first")
+    ]
 
 
 def test_only_a_strictly_shorter_export_displaces_a_line():
@@ -58,7 +77,12 @@ def test_only_a_strictly_shorter_export_displaces_a_line():
         return name, books, date(2020, 1, first), date(2020, 1, last)
 
     exports = frame(
-        [export("long", 1, 31), export("x", 1, 10), export("y", 5, 14), export("other books", 20, 20, "b")],
+        [
+            export("long", 1, 31),
+            export("x", 1, 10),
+            export("y", 5, 14),
+            export("other books", 20, 20, "b"),
+        ],
         "name string, books string, period_start date, period_end date",
     )
     days = F.explode(F.array(F.lit(date(2020, 1, 7)), F.lit(date(2020, 1, 20))))
@@ -68,7 +92,10 @@ def test_only_a_strictly_shorter_export_displaces_a_line():
 
 
 def test_null_keys_match_only_when_asked_to():
-    left, table = frame([(None,), (1,)], "k int"), frame([(None, "null"), (1, "one")], "k int, v string")
+    left, table = (
+        frame([(None,), (1,)], "k int"),
+        frame([(None, "null"), (1, "one")], "k int, v string"),
+    )
     assert rows(lookup(left, table, "k")) == [(1, "one"), (None, None)]
     assert rows(lookup(left, table, "k", match_nulls=True)) == [(1, "one"), (None, "null")]
 
@@ -83,7 +110,9 @@ def test_a_hot_key_is_split_even_when_looked_up_in_its_own_totals(spark):
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    skewed = session.range(0, 60_000, 1, 8).selectExpr("md5(string(id)) AS text", "if(id % 3 = 0, 0, id) AS k")
+    skewed = session.range(0, 60_000, 1, 8).selectExpr(
+        "md5(string(id)) AS text", "if(id % 3 = 0, 0, id) AS k"
+    )
     joined = lookup(skewed, skewed.groupBy("k").count(), "k").agg(F.sum("count"), F.max("text"))
     assert joined.collect()[0][0] == 20_000**2 + 40_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -99,12 +128,18 @@ def test_events_since_equals_pairing_every_row_with_every_event():
 
     def sample():
         days = [None, *(date(2026, 1, 1) + timedelta(offset) for offset in range(12))]
-        return [(number, draw.choice([1, 1, 2, 3, None]), draw.choice(days)) for number in range(120)]
+        return [
+            (number, draw.choice([1, 1, 2, 3, None]), draw.choice(days)) for number in range(120)
+        ]
 
     asked, events = sample(), sample()
     expected = []
     for number, key, day in asked:
-        later = [(on, other) for other, its_key, on in events if key and day and on and its_key == key and on >= day]
+        later = [
+            (on, other)
+            for other, its_key, on in events
+            if key and day and on and its_key == key and on >= day
+        ]
         expected.append((number, len(later), min(later)[1] if later else None))
     frames = (frame(side, "id int, k int, day date") for side in (asked, events))
     answered = events_since(*frames, "k", "day", F.col("id"))
@@ -112,9 +147,16 @@ def test_events_since_equals_pairing_every_row_with_every_event():
 
 
 def test_gaps_in_a_series_are_filled_through_its_last_period():
-    series = frame([(date(2026, month, 1), 5, 0.5) for month in (1, 3, 9)], "month date, n int, rate double")
+    series = frame(
+        [(date(2026, month, 1), 5, 0.5) for month in (1, 3, 9)], "month date, n int, rate double"
+    )
     filled = fill_gaps(series, "month", MONTH, date(2026, 4, 1), keep_null=["rate"])
-    assert rows(filled, F.month("month"), "n", "rate") == [(1, 5, 0.5), (2, 0, None), (3, 5, 0.5), (4, 0, None)]
+    assert rows(filled, F.month("month"), "n", "rate") == [
+        (1, 5, 0.5),
+        (2, 0, None),
+        (3, 5, 0.5),
+        (4, 0, None),
+    ]
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges():
@@ -128,7 +170,9 @@ def test_components_of_a_long_chain_a_hub_and_random_edges():
     for a, b in edges:
         merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
         groups |= dict.fromkeys(merged, merged)
-    found = connected_components(frame([*edges, *edges[:9], (7_000, 7_000), (8_000, None)], "a int, b int"))
+    found = connected_components(
+        frame([*edges, *edges[:9], (7_000, 7_000), (8_000, None)], "a int, b int")
+    )
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert_same_rows(rows(members, "nodes"), [(sorted(group),) for group in set(groups.values())])
 

@@ -8,7 +8,11 @@ from tallyhouse import Tables, Warehouse
 from tallyhouse.dashboard.scorecard import operating_scorecard
 from tallyhouse.marts import MARTS
 from tallyhouse.plans.checks import check_freshness
-from tallyhouse.plans.extract import extract_sectioned_reports, extract_statement_lines, extract_tiered_invoices
+from tallyhouse.plans.extract import (
+    extract_sectioned_reports,
+    extract_statement_lines,
+    extract_tiered_invoices,
+)
 from tallyhouse.staging import books, crm
 
 
@@ -25,13 +29,17 @@ def tables(spark, data_dir):
     return Tables(Warehouse.over(session, data_dir), lazy=True)
 
 
-@pytest.mark.parametrize("model", [*MARTS, operating_scorecard, books.legacy_sales_lines], ids=lambda model: model.name)
+@pytest.mark.parametrize(
+    "model", [*MARTS, operating_scorecard, books.legacy_sales_lines], ids=lambda model: model.name
+)
 def test_nothing_is_paired_with_everything_or_broadcast_unchecked(tables, model):
     assert not re.findall(r"Cartesian\w*|Broadcast\w*|\w*EvalPython", plan(tables.build(model)))
 
 
 def test_versions_are_thinned_out_before_the_shuffle_and_parsed_after_it(tables):
-    steps = re.findall(r"from_json|Exchange|Partial|EqualTo\(entity,deals\)", plan(tables.build(crm.deals)))
+    steps = re.findall(
+        r"from_json|Exchange|Partial|EqualTo\(entity,deals\)", plan(tables.build(crm.deals))
+    )
     assert steps == ["from_json", "Exchange", "Partial", "EqualTo(entity,deals)"]
 
 
@@ -39,6 +47,8 @@ def test_the_freshness_check_reads_no_payloads(spark, data_dir):
     assert "payload" not in plan(check_freshness(spark, data_dir))
 
 
-@pytest.mark.parametrize("read", [extract_sectioned_reports, extract_statement_lines, extract_tiered_invoices])
+@pytest.mark.parametrize(
+    "read", [extract_sectioned_reports, extract_statement_lines, extract_tiered_invoices]
+)
 def test_the_rows_of_a_document_are_shuffled_once(spark, data_dir, read):
     assert plan(read(spark, data_dir)).count("Exchange hashpartitioning") == 1

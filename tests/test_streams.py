@@ -25,7 +25,9 @@ def feed(warehouse, stream, table, *arrivals):
         return start(warehouse, name, source, apply_and_die, every)
 
     add_rows(warehouse, **{table: arrivals[0]})
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="Stopped"
+    ):
         patch.setattr(batches, "start", start_dying)
         stream.start(warehouse, warehouse.stream(table)).awaitTermination()
     for arrival in arrivals[1:]:
@@ -42,19 +44,28 @@ def shuffled_thirds(data_root, table):
 def test_latest_state_equals_the_batch_choice(warehouse, data_root):
     feed(warehouse, latest_state, "raw_crm", *shuffled_thirds(data_root, "raw_crm"))
     state = latest_state.table(warehouse).read()
-    assert_same_rows(rows(state), rows(latest_version(warehouse.raw("raw_crm"), within=["entity"]), *state.columns))
+    assert_same_rows(
+        rows(state),
+        rows(latest_version(warehouse.raw("raw_crm"), within=["entity"]), *state.columns),
+    )
 
 
 def test_sessions_split_over_batches_add_up(warehouse, data_root):
     feed(warehouse, web_sessions, "web_events", *shuffled_thirds(data_root, "web_events"))
     sessions = web_sessions.table(warehouse).read()
-    assert_same_rows(rows(sessions), rows(Tables(warehouse).build(web.web_sessions), *sessions.columns))
+    assert_same_rows(
+        rows(sessions), rows(Tables(warehouse).build(web.web_sessions), *sessions.columns)
+    )
 
 
 def test_each_finished_pull_replaces_its_day_whenever_its_parts_arrive(warehouse):
     def card(day, run, hours):
-        record = {"timecardData": [{"payItems": [{"payItemName": "Overtime", "payItemHours": hours}]}]}
-        return landed("timecards", None, {"work_date": f"2026-10-0{day}", "record": record}, loaded=run)
+        record = {
+            "timecardData": [{"payItems": [{"payItemName": "Overtime", "payItemHours": hours}]}]
+        }
+        return landed(
+            "timecards", None, {"work_date": f"2026-10-0{day}", "record": record}, loaded=run
+        )
 
     def marker(day, run):
         return landed("timecard_days", f"2026-10-0{day}", {}, loaded=run)
@@ -63,7 +74,15 @@ def test_each_finished_pull_replaces_its_day_whenever_its_parts_arrive(warehouse
         warehouse,
         timecard_hours,
         "raw_timecards",
-        [card(1, 5, 1), marker(1, 5), card(2, 5, 2), marker(2, 5), marker(3, 6), card(4, 5, 4), marker(4, 5)],
+        [
+            card(1, 5, 1),
+            marker(1, 5),
+            card(2, 5, 2),
+            marker(2, 5),
+            marker(3, 6),
+            card(4, 5, 4),
+            marker(4, 5),
+        ],
         [card(1, 5, 1), marker(2, 6), card(3, 6, 3), card(4, 7, 99)],
         [card(3, 5, 99), marker(3, 5)],
     )
@@ -77,7 +96,13 @@ def test_uploads_land_once_and_a_rejected_one_holds_nothing_back(warehouse):
         return upload(file_id, "station/customercount/a.csv", text)
 
     line = "51,Ada,Active,3/14/2019\n"
-    feed(warehouse, file_drop, "drop_files", [report("a", line * 2), report("bad", "junk")], [report("b", line)])
+    feed(
+        warehouse,
+        file_drop,
+        "drop_files",
+        [report("a", line * 2), report("bad", "junk")],
+        [report("b", line)],
+    )
     assert rows(file_drop.outcomes(warehouse), "file_id", "status", "records") == [
         ("a", "processed", 2),
         ("b", "processed", 1),

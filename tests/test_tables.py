@@ -13,7 +13,9 @@ def test_a_failed_replacement_leaves_the_published_table_in_force(spark, warehou
     table = warehouse.table("marts", "t")
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(8).select(F.expr("if(id < 7, id, raise_error('stopped midway')) AS id")))
+        table.replace(
+            spark.range(8).select(F.expr("if(id < 7, id, raise_error('stopped midway')) AS id"))
+        )
     assert table.read().count() == 2
     table.replace(spark.range(3))
     assert (table.read().count(), len(table.expired())) == (3, 1)
@@ -27,7 +29,9 @@ def test_descriptions_are_stored_with_the_table_and_gaps_are_found(spark, wareho
 
     in_footer = spark.read.parquet(*published.inputFiles()).schema
     assert in_footer["id"].metadata == {"comment": "The id."}
-    assert in_footer["deals"].dataType.elementType["owner"].dataType["name"].metadata == {"comment": "Who sold it."}
+    assert in_footer["deals"].dataType.elementType["owner"].dataType["name"].metadata == {
+        "comment": "Who sold it."
+    }
     assert rows(description_gaps(stored_catalog(spark, warehouse.tables("marts")))) == [
         ("column", "t.deals"),
         ("column", "t.deals.amount"),
@@ -49,7 +53,10 @@ def test_published_tables_can_be_queried_by_name(spark, warehouse):
 
 
 def test_a_load_replaces_its_own_slices_only_and_may_empty_one(spark, tmp_path):
-    table, schema = SlicedTable(spark, str(tmp_path), ["shard"], ["day"]), "shard string, day int, n int"
+    table, schema = (
+        SlicedTable(spark, str(tmp_path), ["shard"], ["day"]),
+        "shard string, day int, n int",
+    )
     table.replace_slices(frame([("a", 1, 1), ("a", 2, 2), ("b", 2, 3), ("c", 2, 4)], schema))
     table.replace_slices(frame([("a", 1, 5)], schema))
     table.replace_slices(frame([], schema), slices=frame([("c",)], "shard string"))
