@@ -1,16 +1,23 @@
 """Building blocks of the cross-check SQL, in DuckDB's dialect.
 
 Each package's `sql` module states what its models compute as plain SQL over the raw tables, with
-no thought for scale and no code in common with them. The tests hold the two against each other.
+no thought for scale and nothing in common with them but their word lists. The tests hold the two
+against each other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+
+from tallyhouse.functions.keys import DIRECTIONS, STREET_FILLERS
 
 MONEY = "DECIMAL(18,2)"
 RATE = "DECIMAL(18,6)"
 TODAY = "DATE '2026-10-14'"
 
 
+def listed(values: Iterable[str]) -> str:
+    return "(" + ", ".join("'" + value.replace("'", "''") + "'" for value in values) + ")"
+
+
 def _path(path: str) -> str:
     return "'$" + "".join(f'."{key}"' for key in path.split(".")) + "'"
 
@@ -68,8 +75,8 @@ def columns(read: Callable[[str, str], str], of: str = "p", /, **paths: str) ->
 
 def elements(path: str, of: str = "p") -> str:
     """Select-list items that unnest a JSON list into `e`, with its place `n` from 0."""
-    listed = f"json_extract({of}, '$.{path}[*]')"
-    return f"unnest({listed}) AS e, unnest(range(len({listed}))) AS n"
+    found = f"json_extract({of}, '$.{path}[*]')"
+    return f"unnest({found}) AS e, unnest(range(len({found}))) AS n"
 
 
 def landed(source: str, entity: str) -> str:
@@ -131,11 +138,9 @@ def saturdays(first: str) -> str:
 
 def address_key(street: str, zip_code: str) -> str:
     name = rf"lower(regexp_extract({street}, '(?s)^\s*\d+\s+(.*)', 1))"
-    fillers = (
-        "st|street|rd|road|dr|drive|ln|lane|ct|court|cir|circle|pl|place|ave|avenue|blvd|boulevard"
-        "|way|ter|terrace|trl|trail|pkwy|parkway|hwy|highway|apt|unit|ste|suite"
-    )
-    name = rf"regexp_replace({name}, '\b(?:(n)orth|(s)outh)?(?:(e)ast|(w)est)?\b', '\1\2\3\4', 'g')"
+    for word, short in DIRECTIONS.items():
+        name = rf"regexp_replace({name}, '\b{word}\b', '{short}', 'g')"
+    fillers = "|".join(STREET_FILLERS)
     name = rf"regexp_replace({name}, '\b({fillers})\b|[^a-z0-9]', '', 'g')"
     pieces = (
         rf"regexp_extract({street}, '^\s*(\d+)', 1)",

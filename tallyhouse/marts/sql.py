@@ -10,6 +10,7 @@ from tallyhouse.functions.sql import (
     day,
     equals,
     folded,
+    listed,
     month,
     number,
     percent,
@@ -20,14 +21,13 @@ from tallyhouse.functions.sql import (
     total,
     trim,
 )
+from tallyhouse.marts.marketing import CHANNEL_GROUPS, MARKETING
 from tallyhouse.matching import sql as matching
 from tallyhouse.staging import sql as staging
 
 THIS_MONTH = month(TODAY)
 CHANNEL = f"nullif(upper({trim(text('Marketing_Channel'))}), '')"
-MARKETING_CHANNELS = """('GOOGLE ADS (PAID)', 'GOOGLE LSA (PAID)', 'GOOGLE/BING ORGANIC',
-    'GOOGLE BUSINESS PROFILE', 'HOUZZ', 'EMAIL/NEWSLETTER', 'WEBSITE INQUIRY',
-    'DIRECT (PHONE/WALK-IN)')"""
+MARKETING_CHANNELS = listed(CHANNEL_GROUPS[MARKETING])
 
 _REAL_DEALS = f"""
 SELECT *, {CHANNEL} AS channel, {text("Contact_Name.id")} AS contact_id,

@@ -1,9 +1,13 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node is replaced by the member of its neighbourhood that has the least hash. A fresh
-hash per pass shrinks any graph, long chains included, by a constant share in expectation, so the
-number of passes is logarithmic and the edge list never grows.
+pass every node is replaced by the least-ranked member of its neighbourhood. Random ranks shrink any
+graph, long chains included, by a constant share in expectation, so the number of passes is
+logarithmic and the edge list never grows.
+
+Each ranking is used twice. The first time gives a hub the least rank around it, and the second
+then draws in all of its spokes at once. The very first pass ranks by the nodes' own order, which
+settles in one go the stars that are linked to their least node.
 """
 
 from itertools import count
@@ -21,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `component` is one of the component's nodes; which one is arbitrary but repeatable.
     """
     merges = []
-    for seed in count():
+    for number in count(1):
         edges = materialize(_simple(edges), "edges")
         if merges and edges.isEmpty():
             break
-        merges.append(materialize(_representatives(edges, seed), "merges"))
+        merges.append(materialize(_representatives(edges, seed=number // 2), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     # Later passes are smaller, so composing them last to first touches the big ones only once.
@@ -42,7 +46,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     least = F.least(ranked("a"), ranked("b")).alias("least")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least)

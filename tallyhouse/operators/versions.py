@@ -42,14 +42,17 @@ def latest_listed(
     short. It adds and updates records, but deletes none.
     """
     identified = landed.where(F.col("_source_id").isNotNull())
-    size = F.count_distinct("_source_id") if least_share else F.lit(0)
-    runs = identified.groupBy("_run_id").agg(
-        F.struct(F.max("_loaded_at"), "_run_id").alias("stamp"), size.alias("size")
-    )
-    is_whole = F.col("size") >= runs.agg(F.max("size") * least_share).scalar()
-    newest_whole = (runs.where(is_whole) if least_share else runs).agg(F.max("stamp")).scalar()
-    recent = lookup(identified, runs.where(F.col("stamp") >= newest_whole), "_run_id", "left_semi")
-    listed = recent.select("_source_id").distinct()
+    runs = identified.groupBy("_run_id")
+    stamp = F.struct(F.max("_loaded_at").alias("_loaded_at"), "_run_id").alias("stamp")
+    if least_share:
+        sized = runs.agg(stamp, F.count_distinct("_source_id").alias("size"))
+        whole = sized.where(F.col("size") >= sized.agg(F.max("size") * least_share).scalar())
+    else:
+        whole = runs.agg(stamp)
+    newest = whole.agg(F.max("stamp")).scalar()
+    is_in_newest = F.col("_run_id") == newest["_run_id"]
+    came_since = F.col("_loaded_at") > newest["_loaded_at"]
+    listed = identified.where(is_in_newest | came_since).select("_source_id").distinct()
     return latest_version(identified, order).join(listed, "_source_id", "left_semi")
 
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.sql import (
     elements,
     equals,
     landed,
+    listed,
     money,
     number,
     percent,
@@ -22,6 +23,7 @@ from tallyhouse.functions.sql import (
     trim,
     utc,
 )
+from tallyhouse.staging.crm import JOB_VISIT_STATUSES, JOB_VISIT_TYPES, LOST_STAGES, WON_STAGES
 
 ALL_LANDED = " UNION ALL ".join(
     f"SELECT '{source}' AS source_name, * FROM raw_{source}"
@@ -73,8 +75,8 @@ CRM_MEETINGS = f"""
 SELECT id AS meeting_id, {text("$se_module")} AS attached_to,
     if(attached_to = 'Deals', {text("What_Id.id")}, NULL) AS deal_id,
     {trim(text("Event_Type"))} AS event_type, {trim(text("Event_Status"))} AS event_status,
-    coalesce(event_type IN ('Install - Warranty / Punchout', 'Finish Out', 'Finish-Out ($$$)')
-        AND event_status IN ('Ready to Bill', 'Complete'), false) AS is_job_visit,
+    coalesce(event_type IN {listed(JOB_VISIT_TYPES)}
+        AND event_status IN {listed(JOB_VISIT_STATUSES)}, false) AS is_job_visit,
     {columns(time, start_at="Start_DateTime", end_at="End_DateTime")},
     {number("Duration_Man_Hrs")} AS man_hours, {number("Num_Resources")}::INT AS technicians,
     {text("Owner.name")} AS owner_name, {time("Modified_Time")} AS modified_at, {_LOADED}
@@ -83,13 +85,8 @@ FROM {current("crm", "meetings")}
 
 DEALS_WITH_FIELDS = f"""
 SELECT id AS deal_id, {text("Stage")} AS stage,
-    CASE WHEN regexp_full_match(stage,
-            'Closed Won( - (Service|Design Retainer|Not Ready|Cash and Carry))?|Change Order'
-            || '|Tentatively[ _]Scheduled|Rough-In( Scheduled| Complete)?|Punch Out( Scheduled)?'
-            || '|(Trim|Finish)(-Out| Out Scheduled|-Out Complete)|Finish Out Complete'
-            || '|Service Call (Scheduled|Complete)|Installation Complete') THEN 'won'
-        WHEN regexp_full_match(stage, 'Closed Lost( to Competition| - Unable to Contact)?'
-            || '|Client (decided not to do work|in holding pattern)') THEN 'lost'
+    CASE WHEN stage IN {listed(WON_STAGES)} THEN 'won'
+        WHEN stage IN {listed(LOST_STAGES)} THEN 'lost'
         ELSE 'open' END AS outcome,
     {money("Amount")} AS amount, {number("Probability")}::INT AS probability,
     {money("Expected_Revenue")} AS expected_revenue, {time("Created_Time")}::DATE AS created_date,
