@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a job finished but left something for a person to fix."""
+"""The command line. It exits with 3 if a job finished but left something for a person to fix."""
 
 import argparse
 import logging
@@ -32,6 +32,9 @@ from tallyhouse.transform import transform, validate
 
 log = logging.getLogger(__name__)
 
+# Python itself exits with 1 on a crash, and argparse with 2 on bad usage.
+NEEDS_ATTENTION = 3
+
 CURSOR_JOBS = {
     "crm": changes.land_crm,
     "ledger": changes.land_ledger,
@@ -67,15 +70,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = read_settings(options.settings, now) if options.settings else Settings(now)
     warehouse = Warehouse(spark or build_session(), options.root, options.base)
 
-    failures = 0
+    exit_code = 0
     for result in options.run(warehouse, settings, options):
         try:
             result.or_raise()
         except JobFailed as failure:
             log.error("%s", failure)
             result.problems.show(truncate=False)
-            failures += 1
-    return min(failures, 1)
+            exit_code = NEEDS_ATTENTION
+    return exit_code
 
 
 def _land_pages(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> list[JobResult]:

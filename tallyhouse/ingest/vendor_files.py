@@ -37,8 +37,8 @@ def land_uploads(
 ) -> JobResult:
     """Land each upload once, or quarantine it: the upload log says which, and why.
 
-    This is for drop folders that people upload to. A rejected file is not tried again; whoever
-    sent it uploads a better one. Empty files are uploads still under way, and are ignored.
+    This is for drop folders that people upload to. A rejected file is reported once and not tried
+    again; whoever sent it uploads a better one. Empty files are still under way, and are ignored.
     """
     files = files.where(in_folder(*REPORT_TABLES) & is_larger_than(0))
     logged = upload_log(warehouse).selectExpr("file_key", "status", "reason AS logged_reason")
@@ -66,7 +66,8 @@ def land_uploads(
     news = outcomes.where(~holds(F.col("skipped") == "seen"))
     warehouse.append(UPLOAD_LOG, news.select(*upload_log(warehouse).columns))
     rows = outcomes.select("file_id", "folder", "status", "reason", "records")
-    return JobResult("vendor uploads", rows, rows.where(F.col("status") == "rejected"))
+    rejected = news.dropna(subset=["reason"]).select("file_id", "folder", "file_name", "reason")
+    return JobResult("vendor uploads", rows, rejected)
 
 
 def upload_log(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli import NEEDS_ATTENTION, main
 from tallyhouse.marts import MARTS
 from tallyhouse.plans import builds, checks, marts, staging
 from tests.helpers import add_rows, at, landed, page, rows
@@ -96,7 +96,7 @@ def test_a_business_with_one_source_gets_its_models_and_a_stale_feed_fails_the_r
         warehouse, ad_stats=[stat], ad_campaigns=[{"partition_time": at(13), "campaign_id": 8}]
     )
     assert run("transform") == 0
-    assert run("transform", "kpi_paid_media", as_of="2026-10-20") == 1
+    assert run("transform", "kpi_paid_media", as_of="2026-10-20") == NEEDS_ATTENTION
     assert [len(table.expired()) for table in warehouse.tables("staging")] == [0, 0]
     [mart] = warehouse.tables("marts")
     assert (rows(mart.read(), "campaign_name", "cost"), len(mart.expired())) == (
@@ -121,7 +121,7 @@ def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(
     folder.mkdir(parents=True)
     (folder / "good.csv").write_text("51,Ada,Active,3/14/2019")
     (folder / "bad.csv").write_text("junk")
-    assert run("land-files", "uploads", "--folder", str(tmp_path / "drop")) == 1
+    assert run("land-files", "uploads", "--folder", str(tmp_path / "drop")) == NEEDS_ATTENTION
     [(payload,)] = rows(warehouse.raw("raw_vendor"), "payload")
     assert json.loads(payload)["SUBSCRIBER"] == "Ada"
 

@@ -38,8 +38,9 @@ def test_bad_uploads_are_quarantined_and_a_restart_lands_nothing_twice(warehouse
     )
     with stopping_before_append(2):
         vendor_files.land_uploads(warehouse, files)
-    for _ in range(2):
+    for newly_rejected in (3, 0):
         result = vendor_files.land_uploads(warehouse, files, NEXT_DAY)
+        assert result.problems.count() == newly_rejected
         assert rows(result.rows, "file_id", "reason", "records") == [
             ("charges", None, 2),
             ("edited", "rich_text", 0),
@@ -49,7 +50,7 @@ def test_bad_uploads_are_quarantined_and_a_restart_lands_nothing_twice(warehouse
             ("newer", None, 1),
             ("older", None, 1),
         ]
-    assert (vendor_files.upload_log(warehouse).count(), result.problems.count()) == (7, 3)
+    assert vendor_files.upload_log(warehouse).count() == 7
     assert len(list(Path(warehouse.path("raw_vendor")).glob("entity=*"))) == 6
 
     tables = Tables(warehouse)
