@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import as_map, named_cells, trimmed
 from tallyhouse.functions.text import capture, non_blank, or_empty
-from tallyhouse.operators.documents import Reading, computed_once
+from tallyhouse.operators.documents import Reading
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.sources.delimited import delimited_rows
 from tallyhouse.sources.files import in_folder
 from tallyhouse.sources.workbook import workbook_rows

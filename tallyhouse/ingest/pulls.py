@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.text import ColumnOrName, column, holds
 from tallyhouse.ingest.landing import Landing, landed_rows
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.tuning import spread
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_bodies
@@ -171,7 +172,8 @@ class PullLoad:
 
 def _summarize(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
     """One row per pull: whether it `failed`, when it was fetched, and its `newest` record."""
-    pages, newest = with_bodies(pages), F.lit(None).cast("timestamp")
+    pages = with_bodies(spread(pages, "_run_id", "page_no"))
+    newest = F.lit(None).cast("timestamp")
     if timed_by:
         path, time_field = timed_by
         pages = pages.withColumn("records", list_at(path))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import field_sql, read_variant, text, time
-from tallyhouse.operators.documents import computed_once
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.operators.versions import greatest_per_key
 
 # What pairs a listed record with its detail page.

@@ -6,6 +6,8 @@
     <root>/<layer>/<name>                              staging, marts, checks and stream state
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import stack
@@ -26,7 +28,8 @@ class Warehouse:
     """A warehouse at `root`, optionally on top of the read-only raw tables in `base`.
 
     With a base, a raw table is the base's rows plus whatever has been appended under the root.
-    That is a working copy of any size for free: jobs run for real, and the base never changes.
+    That is a working copy of any size for free: jobs run for real, and the base never changes. A
+    feed that has been loaded under the root takes the place of the base's.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -64,7 +67,10 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, *partition_by: str, within: str = "") -> None:
         """Append to a table. Writers that stay `within` separate partitions can run at once."""
-        rows.write.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/{within}")
+        # Hadoop commits whatever it finds staged under this number, which is 0 for every job. With
+        # a number of its own, an append can't pick up the finished tasks of one that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/{within}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that arrive in it."""

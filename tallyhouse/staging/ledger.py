@@ -22,6 +22,7 @@ from tallyhouse.functions.fields import (
 from tallyhouse.functions.keys import address_key
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.models import Model, model
+from tallyhouse.operators.tuning import spread
 from tallyhouse.operators.versions import latest_snapshot
 from tallyhouse.staging.records import LOADED_AT, child_model, entity_rows, record_id, record_model
 
@@ -304,5 +305,5 @@ _REPORT_LINE = (
 @model("raw_ledger", columns=describe([_REPORT], _REPORT_LINE), reused=True)
 def report_lines(landed: DataFrame) -> DataFrame:
     """One row per line and month of the newest whole pull of each financial statement."""
-    pulls = read_payload(entity_rows(landed, "report_lines"), [_REPORT])
+    pulls = read_payload(spread(entity_rows(landed, "report_lines"), "payload"), [_REPORT])
     return read_payload(latest_snapshot(pulls, "report"), _REPORT_LINE)

@@ -8,6 +8,7 @@ from tallyhouse.functions.fields import day, items, number, read_items, read_pay
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.text import strip
 from tallyhouse.models import model
+from tallyhouse.operators.tuning import spread
 from tallyhouse.operators.versions import latest_pull
 from tallyhouse.staging.records import entity_rows
 
@@ -26,7 +27,7 @@ _PAY_ITEM = (text("pay_item", "payItemName"), number("hours", "payItemHours"))
 
 def pay_items(landed: DataFrame) -> DataFrame:
     """The named pay items on the timecards of every pull, finished or not."""
-    cards = read_payload(entity_rows(landed, "timecards"), _CARD)
+    cards = read_payload(spread(entity_rows(landed, "timecards"), "payload"), _CARD)
     entries = read_items(cards, "_entries", [items("_pay_items", "payItems")])
     named = read_items(entries, "_pay_items", _PAY_ITEM).dropna(subset=["pay_item"])
     return named.select(*HOURS_KEY, "hours", "_run_id", "_loaded_at")

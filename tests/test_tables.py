@@ -21,6 +21,13 @@ def test_a_failed_replacement_leaves_the_published_table_in_force(spark, warehou
     assert (table.read().count(), len(table.expired())) == (3, 1)
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, warehouse):
+    finished_task = "_temporary/0/task_202610140915000000000000000000000_0001_m_000000"
+    spark.range(5).write.parquet(f"{warehouse.path('t')}/{finished_task}")
+    warehouse.append("t", spark.range(5))
+    assert warehouse.own("t", "id bigint").count() == 5
+
+
 def test_descriptions_are_stored_with_the_table_and_gaps_are_found(spark, warehouse):
     nested = frame([], "id int, deals array<struct<amount int, owner struct<name string>>>")
     descriptions = {"id": "The id.", "deals": " ", "deals.owner.name": "Who sold it."}
