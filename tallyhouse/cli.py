@@ -12,20 +12,21 @@ from tallyhouse.ingest import (
     changes,
     devices,
     feeds,
+    financial_reports,
     legacy,
     projects,
     statements,
+    sweep,
+    timecards,
     vendor_files,
     workbooks,
 )
-from tallyhouse.ingest.financial_reports import land_financial_reports
-from tallyhouse.ingest.sweep import billing_worklist
-from tallyhouse.ingest.timecards import land_timecards
 from tallyhouse.models import Tables
+from tallyhouse.reports import REPORTS, publish_reports
 from tallyhouse.results import JobFailed, JobResult
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings, read_settings
-from tallyhouse.sources.files import read_drop_folder
+from tallyhouse.sources.files import read_drop_folder, stream_drop_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import file_drop, latest_state, timecard_hours, web_sessions
 from tallyhouse.transform import transform, validate
@@ -44,8 +45,8 @@ CURSOR_JOBS = {
 WHOLE_PULL_JOBS = {
     "project-lists": projects.land_project_lists,
     "devices": devices.land_device_customers,
-    "timecards": land_timecards,
-    "reports": land_financial_reports,
+    "timecards": timecards.land_timecards,
+    "reports": financial_reports.land_financial_reports,
 }
 FILE_JOBS = {
     "uploads": vendor_files.land_uploads,
@@ -54,11 +55,10 @@ FILE_JOBS = {
     "legacy": legacy.land_legacy_exports,
     "workbooks": workbooks.land_close_workbooks,
 }
-STREAMS = {
+LIVE_TABLES = {
     "crm-state": (latest_state.start, "raw_crm"),
     "timecard-hours": (timecard_hours.start, "raw_timecards"),
     "web-sessions": (web_sessions.start, "web_events"),
-    "file-drop": (file_drop.start, "drop_files"),
 }
 
 
@@ -66,78 +66,81 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    now = options.as_of if options.as_of.tzinfo else options.as_of.replace(tzinfo=UTC)
-    settings = read_settings(options.settings, now) if options.settings else Settings(now)
-    warehouse = Warehouse(spark or build_session(), options.root, options.base)
-
-    exit_code = 0
-    for result in options.run(warehouse, settings, options):
+    commands = Commands(spark or build_session(), options)
+    options.run(commands)
+    return commands.exit_code
+
+
+class Commands:
+    """One method per command, all acting on the warehouse that the options name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        now = options.as_of if options.as_of.tzinfo else options.as_of.replace(tzinfo=UTC)
+        self.spark = spark
+        self.options = options
+        self.settings = read_settings(options.settings, now) if options.settings else Settings(now)
+        self.warehouse = Warehouse(spark, options.root, options.base)
+        self.exit_code = 0
+
+    def land_pages(self) -> None:
+        pages = self.warehouse.raw("api_pages")
+        for source in self.options.sources:
+            if source in CURSOR_JOBS:
+                self._note(CURSOR_JOBS[source](self.warehouse, pages, self.options.full_refresh))
+            else:
+                self._note(WHOLE_PULL_JOBS[source](self.warehouse, pages))
+
+    def land_files(self) -> None:
+        folder = self.options.folder
+        files = read_drop_folder(self.spark, folder) if folder else self.warehouse.raw("drop_files")
+        for kind in self.options.kinds:
+            self._note(FILE_JOBS[kind](self.warehouse, files, self.settings))
+
+    def load_events(self) -> None:
+        events = feeds.read_event_shards(self.spark, self.options.folder, self.options.shards)
+        feeds.load_event_shards(self.warehouse, events)
+
+    def load_ads(self) -> None:
+        folder, accounts = self.options.folder, self.options.accounts
+        for report in feeds.AD_REPORTS:
+            rows = feeds.read_account_feeds(self.spark, folder, report, accounts)
+            if rows is not None:
+                feeds.load_ad_report(self.warehouse, report, rows)
+
+    def sweep(self) -> None:
+        Tables(self.warehouse, self.settings).publish(sweep.billing_worklist, "worklists")
+
+    def transform(self) -> None:
+        arguments = (self.warehouse, self.settings, self.options.models)
+        if self.options.validate:
+            log.info("%d models are valid", len(validate(*arguments)))
+            return
+        result = transform(*arguments)
+        result.rows.show(truncate=False)
+        self._note(result)
+
+    def report(self) -> None:
+        for published in publish_reports(self.warehouse, self.options.names, self.settings):
+            published.show()
+
+    def stream(self) -> None:
+        start, table = LIVE_TABLES[self.options.name]
+        rows = self.warehouse.stream(table, self.options.files_per_batch)
+        start(self.warehouse, rows, self.options.every).awaitTermination()
+
+    def watch(self) -> None:
+        warehouse, folder = self.warehouse, self.options.folder
+        files = stream_drop_folder(self.spark, folder) if folder else warehouse.stream("drop_files")
+        file_drop.start(warehouse, files, self.options.every, self.settings).awaitTermination()
+
+    def _note(self, result: JobResult) -> None:
+        """Show a job's problems, and carry on with the next job."""
         try:
             result.or_raise()
         except JobFailed as failure:
             log.error("%s", failure)
             result.problems.show(truncate=False)
-            exit_code = NEEDS_ATTENTION
-    return exit_code
-
-
-def _land_pages(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> list[JobResult]:
-    def land(source: str) -> JobResult:
-        pages = warehouse.raw("api_pages")
-        if source in CURSOR_JOBS:
-            return CURSOR_JOBS[source](warehouse, pages, options.full_refresh)
-        return WHOLE_PULL_JOBS[source](warehouse, pages)
-
-    return [land(source) for source in options.sources]
-
-
-def _land_files(
-    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
-) -> list[JobResult]:
-    folder = options.folder
-    files = read_drop_folder(warehouse.spark, folder) if folder else warehouse.raw("drop_files")
-    return [FILE_JOBS[kind](warehouse, files, settings) for kind in options.kinds]
-
-
-def _load_events(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> list[JobResult]:
-    feeds.load_event_shards(
-        warehouse, feeds.read_event_shards(warehouse.spark, options.folder, options.shards)
-    )
-    return []
-
-
-def _load_ads(warehouse: Warehouse, _: Settings, options: argparse.Namespace) -> list[JobResult]:
-    for report in feeds.AD_REPORTS:
-        rows = feeds.read_account_feeds(warehouse.spark, options.folder, report, options.accounts)
-        if rows is not None:
-            feeds.load_ad_report(warehouse, report, rows)
-    return []
-
-
-def _sweep(warehouse: Warehouse, settings: Settings, _: argparse.Namespace) -> list[JobResult]:
-    Tables(warehouse, settings).publish(billing_worklist, "worklists")
-    return []
-
-
-def _transform(
-    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
-) -> list[JobResult]:
-    if options.validate:
-        log.info("%d models are valid", len(validate(warehouse, settings, options.models)))
-        return []
-    result = transform(warehouse, settings, options.models)
-    result.rows.show(100, truncate=False)
-    return [result]
-
-
-def _stream(
-    warehouse: Warehouse, settings: Settings, options: argparse.Namespace
-) -> list[JobResult]:
-    start, table = STREAMS[options.name]
-    extra = [settings] if start is file_drop.start else []
-    rows = warehouse.stream(table, options.files_per_batch)
-    start(warehouse, rows, options.every, *extra).awaitTermination()
-    return []
+            self.exit_code = NEEDS_ATTENTION
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,42 +155,49 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--settings", help="a TOML file with the business's own settings")
     commands = parser.add_subparsers(required=True, metavar="command")
+    instead_of_table = "read this folder tree instead of the drop_files table"
+    how_often = "such as '5 minutes'; without it, stop once caught up"
 
     command = commands.add_parser("land-pages", help="land saved API responses")
     command.add_argument("sources", nargs="+", choices=[*CURSOR_JOBS, *WHOLE_PULL_JOBS])
     command.add_argument("--full-refresh", action="store_true", help="ignore the cursors")
-    command.set_defaults(run=_land_pages)
+    command.set_defaults(run=Commands.land_pages)
 
     command = commands.add_parser("land-files", help="land uploaded reports")
     command.add_argument("kinds", nargs="+", choices=FILE_JOBS)
-    command.add_argument("--folder", help="read this folder tree instead of the drop_files table")
-    command.set_defaults(run=_land_files)
+    command.add_argument("--folder", help=instead_of_table)
+    command.set_defaults(run=Commands.land_files)
 
     command = commands.add_parser("load-events", help="load daily shards of web events")
     command.add_argument("folder", help="holds a folder events_<suffix> per shard")
     command.add_argument("--shards", default="[0-9]*", help="a glob for the suffixes to load")
-    command.set_defaults(run=_load_events)
+    command.set_defaults(run=Commands.load_events)
 
     command = commands.add_parser("load-ads", help="load the ad accounts' transfers")
     command.add_argument("folder", help="holds folders stats_<account> and campaigns_<account>")
     command.add_argument("accounts", nargs="+", type=int)
-    command.set_defaults(run=_load_ads)
+    command.set_defaults(run=Commands.load_ads)
 
-    command = commands.add_parser(
-        "sweep", help="list the projects whose billing is due to be fetched"
-    )
-    command.set_defaults(run=_sweep)
+    command = commands.add_parser("sweep", help="list the projects whose billing should be fetched")
+    command.set_defaults(run=Commands.sweep)
 
     command = commands.add_parser("transform", help="publish staging and marts, then run the gates")
     command.add_argument("models", nargs="*", help="rebuild only these")
-    command.add_argument(
-        "--validate", action="store_true", help="analyze the models; write nothing"
-    )
-    command.set_defaults(run=_transform)
+    command.add_argument("--validate", action="store_true", help="analyze only; write nothing")
+    command.set_defaults(run=Commands.transform)
+
+    command = commands.add_parser("report", help="publish and show goals or dashboard measures")
+    command.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
+    command.set_defaults(run=Commands.report)
 
     command = commands.add_parser("stream", help="keep a live table current")
-    command.add_argument("name", choices=STREAMS)
-    command.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
-    command.add_argument("--files-per-batch", type=int)
-    command.set_defaults(run=_stream)
+    command.add_argument("name", choices=LIVE_TABLES)
+    command.add_argument("--every", help=how_often)
+    command.add_argument("--files-per-batch", type=int, help="take a backlog in batches this big")
+    command.set_defaults(run=Commands.stream)
+
+    command = commands.add_parser("watch", help="land vendor uploads as they arrive")
+    command.add_argument("--folder", help=instead_of_table)
+    command.add_argument("--every", help=how_often)
+    command.set_defaults(run=Commands.watch)
     return parser

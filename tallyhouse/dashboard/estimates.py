@@ -16,7 +16,7 @@ REGISTER_BITS = 15
 
 
 @model(crm.deals)
-def days_to_win(deals: DataFrame) -> DataFrame:
+def approx_days_to_win(deals: DataFrame) -> DataFrame:
     """The median days from creating a deal to winning it, per month and year of closing."""
     periods = each_grain(month=month_of("closed_date"), year=F.trunc("closed_date", "year"))
     return (
@@ -34,7 +34,7 @@ def days_to_win(deals: DataFrame) -> DataFrame:
 
 
 @model(web.web_sessions)
-def web_users(sessions: DataFrame) -> DataFrame:
+def approx_web_users(sessions: DataFrame) -> DataFrame:
     """Distinct visitors per week and month, by channel and for all channels together.
 
     Sessions are sketched once, per day and channel; every coarser row merges those sketches.

@@ -267,6 +267,16 @@ FROM (SELECT {month("invoice_date")} AS month, {month("activated_on")} = month A
 GROUP BY month
 """
 
+LIFETIME_VALUE = f"""
+WITH subscriptions AS ({SUBSCRIPTIONS}),
+issued AS (FROM ({_INVOICES}) WHERE status NOT IN ('Draft', 'Void'))
+SELECT plan_name, count(DISTINCT subscription_id) AS ended_subscriptions,
+    count(issued.status) AS invoices, {total("sub_total")} AS lifetime_value,
+    coalesce(sum(sub_total), 0) / ended_subscriptions AS value_per_subscription,
+    {divide("coalesce(sum(sub_total), 0)", "invoices")} AS value_per_invoice
+FROM subscriptions LEFT JOIN issued USING (subscription_id) WHERE ended_on IS NOT NULL GROUP BY 1
+"""
+
 INVOICE_STATUS = f"""
 SELECT if(due_date < {TODAY} AND status IN ('Open', 'Partially Paid'), 'Overdue',
     status) AS derived_status,

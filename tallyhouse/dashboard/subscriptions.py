@@ -1,6 +1,6 @@
 """Recurring revenue: subscriptions, their churn, and the invoices that billing raises."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import (
@@ -56,7 +56,7 @@ def weekly_churn(subscriptions: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(billing.subscriptions, billing.invoices)
-def expense_coverage(
+def recurring_revenue_coverage(
     subscriptions: DataFrame, invoices: DataFrame, settings: Settings
 ) -> DataFrame:
     """Upcoming subscription billing, and this year's invoices, as shares of monthly expense."""
@@ -77,7 +77,7 @@ def expense_coverage(
 
 
 @model(billing.subscriptions)
-def lifecycle(subscriptions: DataFrame, settings: Settings) -> DataFrame:
+def subscription_lifecycle(subscriptions: DataFrame, settings: Settings) -> DataFrame:
     """Live, cancelled and churned subscriptions per plan, and how many full months they last."""
     start, end = F.col("created_date"), F.coalesce("ended_on", F.lit(settings.today))
     full_months = months_apart(start, end) - (F.day(end) < F.day(start)).cast("int")
@@ -93,12 +93,12 @@ def lifecycle(subscriptions: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(billing.invoices, billing.subscriptions)
-def monthly_revenue(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def subscription_revenue(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Subscription revenue per month, split into new and existing, and per customer."""
     billed = invoices.where("is_subscription AND invoice_date IS NOT NULL").select(
         "subscription_id",
         month_of("invoice_date").alias("month"),
-        F.when(~F.col("status").isin(*UNISSUED_STATUSES), F.col("sub_total")).alias("earned"),
+        F.when(_is_issued(), F.col("sub_total")).alias("earned"),
     )
     known = subscriptions.select("subscription_id", "customer_id", "activated_on", "ended_on")
     is_new = holds(month_of("activated_on") == F.col("month"))
@@ -118,8 +118,30 @@ def monthly_revenue(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+@model(billing.invoices, billing.subscriptions)
+def subscription_lifetime_value(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What the subscriptions that have ended brought in over their whole life, per plan."""
+    earnings = (
+        invoices.where(_is_issued())
+        .groupBy("subscription_id")
+        .agg(F.count("*").alias("issued"), F.sum("sub_total").alias("earned"))
+    )
+    return (
+        subscriptions.dropna(subset=["ended_on"])
+        .join(earnings, "subscription_id", "left")
+        .groupBy("plan_name")
+        .agg(
+            F.count("*").alias("ended_subscriptions"),
+            total("issued").alias("invoices"),
+            money_total("earned").alias("lifetime_value"),
+            ratio(total("earned"), F.count("*")).alias("value_per_subscription"),
+            ratio(total("earned"), total("issued")).alias("value_per_invoice"),
+        )
+    )
+
+
 @model(billing.invoices)
-def invoice_status(invoices: DataFrame, settings: Settings) -> DataFrame:
+def invoice_status_metrics(invoices: DataFrame, settings: Settings) -> DataFrame:
     """Invoices counted and valued by status, type and age. Unpaid past its due date is overdue."""
     today, status = F.lit(settings.today), F.col("status")
     is_overdue = (F.col("due_date") < today) & status.isin(*UNPAID_STATUSES)
@@ -137,7 +159,7 @@ def invoice_status(invoices: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(billing.invoices)
-def period_to_date(invoices: DataFrame) -> DataFrame:
+def invoice_period_to_date(invoices: DataFrame) -> DataFrame:
     """Month-to-date and year-to-date invoice counts and values for every invoicing day."""
     days = (
         invoices.dropna(subset=["invoice_date"])
@@ -159,3 +181,7 @@ def period_to_date(invoices: DataFrame) -> DataFrame:
         money(F.sum("value").over(year)).alias("ytd_value"),
         money(F.sum("recurring").over(year)).alias("ytd_subscription_revenue"),
     )
+
+
+def _is_issued() -> Column:
+    return ~F.col("status").isin(*UNISSUED_STATUSES)

@@ -64,6 +64,13 @@ def examples(deals: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(examples)
+def deal_win_model(deals: DataFrame) -> DataFrame:
+    """Every real deal's learned chance of being won. Quality on held-out deals is logged."""
+    scored = win_probabilities(deals)
+    log.info("deal win model on held-out deals: %s", held_out_quality(scored))
+    return scored
+
+
 def win_probabilities(deals: DataFrame) -> DataFrame:
     """Every example's chance of being won, by logistic regression on the training deals."""
     is_training, result = F.col("split") == "train", ["deal_id", "split", "is_won"]
@@ -80,12 +87,10 @@ def win_probabilities(deals: DataFrame) -> DataFrame:
     return scored.select(*result, vector_to_array("probability")[1].alias("win_probability"))
 
 
-def report_quality(scored: DataFrame) -> Quality:
-    """Measure `win_probabilities` on its test deals, and log the result."""
+def held_out_quality(scored: DataFrame) -> Quality:
+    """Measure `win_probabilities` on its test deals."""
     test = scored.where("split = 'test'").withColumn("label", F.col("is_won").cast("double"))
     deals, win_rate, mean = test.agg(F.count("*"), F.avg("label"), F.avg("win_probability")).first()
     has_both_outcomes = deals > 0 and 0 < win_rate < 1
     ranking = BinaryClassificationEvaluator(rawPredictionCol="win_probability")
-    quality = Quality(deals, win_rate, mean, ranking.evaluate(test) if has_both_outcomes else None)
-    log.info("deal win model on held-out deals: %s", quality)
-    return quality
+    return Quality(deals, win_rate, mean, ranking.evaluate(test) if has_both_outcomes else None)

@@ -90,3 +90,9 @@ def kpi_subscription_audit(
             "finding": finding(),
         }
     )
+
+
+@model(kpi_subscription_audit, columns=kpi_subscription_audit.descriptions)
+def subscription_leak_worklist(audit: DataFrame) -> DataFrame:
+    """The accounts that nobody pays for, with the names and addresses needed to follow them up."""
+    return audit.where(F.col("finding") == LEAK)

@@ -17,7 +17,7 @@ from tallyhouse.settings import Settings
 
 
 @model(kpi_cash)
-def receivables(cash: DataFrame, settings: Settings) -> DataFrame:
+def goal_receivables(cash: DataFrame, settings: Settings) -> DataFrame:
     """Receivables over 90 days against their ceiling, with the 90-day collection rate."""
     gap = F.col("ar_over_90") - settings.receivables_ceiling
     return cash.select(
@@ -34,7 +34,7 @@ def receivables(cash: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(kpi_financial_monthly)
-def net_income(monthly: DataFrame, settings: Settings) -> DataFrame:
+def goal_net_income(monthly: DataFrame, settings: Settings) -> DataFrame:
     """Net income against budget since January of last year. No budget is neither met nor missed."""
     actual = F.when(F.col("is_complete_month"), F.col("net_income"))
     budget = F.when(F.col("is_complete_month"), F.col("budget_net_income"))
@@ -52,7 +52,7 @@ def net_income(monthly: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(kpi_sales_monthly)
-def won_revenue(monthly: DataFrame, settings: Settings) -> DataFrame:
+def goal_won_revenue(monthly: DataFrame, settings: Settings) -> DataFrame:
     """Won revenue against its target, from a year back to two months ahead.
 
     Open deals that should have closed in a past month are overdue, not a forecast.
@@ -76,7 +76,7 @@ def won_revenue(monthly: DataFrame, settings: Settings) -> DataFrame:
 
 
 @model(kpi_subscription_audit)
-def subscription_leak(audit: DataFrame) -> DataFrame:
+def goal_subscription_leak(audit: DataFrame) -> DataFrame:
     """The size of the leak and of the merge queue, and how far their matches can be trusted."""
     return (
         audit.where(F.col("finding").isin(LEAK, DUPLICATE_PROFILE))

@@ -86,7 +86,7 @@ def duplicate_profiles(profiles: DataFrame, twins: DataFrame) -> DataFrame:
 
 
 @model(subscribed_profiles, shared_keys)
-def profile_groups(profiles: DataFrame, keys: DataFrame) -> DataFrame:
+def duplicate_profile_groups(profiles: DataFrame, keys: DataFrame) -> DataFrame:
     """The merge queue: profiles linked by any chain of shared names, emails or phones."""
     # Linking each holder to the key's first connects the same profiles as linking every pair.
     links = keys.select(F.col("customer_id").alias("a"), F.col("first_holder").alias("b"))

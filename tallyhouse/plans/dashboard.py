@@ -9,19 +9,17 @@ from tallyhouse.settings import DEFAULTS, Settings
 
 def deal_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every deal by age, size, labor, recurring revenue and the activities spent on it."""
-    profiled = Tables.over(spark, data_dir, settings).build(deals.profiled_deals)
-    size = ("age_days", "age_tier", "amount_tier", "labor_hours", "man_days")
-    return profiled.select("deal_id", *size, "is_recurring", "activity_mix", "marketing_amount")
+    return Tables.over(spark, data_dir, settings).build(deals.deal_profile)
 
 
 def deal_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Wins, losses, deal size and sales cycle per salesperson and year."""
-    return Tables.over(spark, data_dir, settings).build(deals.outcomes)
+    return Tables.over(spark, data_dir, settings).build(deals.deal_outcomes)
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The next 90 days of sales, predicted from the trailing year."""
-    return Tables.over(spark, data_dir, settings).build(deals.forecast)
+    return Tables.over(spark, data_dir, settings).build(deals.sales_forecast)
 
 
 def activity_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +56,14 @@ def deal_weekly_snapshots(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every deal's stage as of each Saturday of the last 18 months."""
-    weeks = Tables.over(spark, data_dir, settings).build(snapshots.weekly_snapshots)
-    values = ("expected_revenue", "open_revenue", "open_hours", "accrued_revenue")
-    return weeks.select("week_ending", "deal_id", "history_id", "stage", "probability", *values)
+    return Tables.over(spark, data_dir, settings).build(snapshots.deal_weekly_snapshots)
 
 
 def weekly_run_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sales and recurring-revenue deals at an annual rate, as of each Saturday."""
-    weeks = Tables.over(spark, data_dir, settings).build(snapshots.weekly_sales)
-    return weeks.drop("open_hours", "open_revenue", "commercial_open_revenue")
+    return Tables.over(spark, data_dir, settings).build(snapshots.weekly_run_rates)
 
 
 def weekly_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,45 +94,48 @@ def recurring_revenue_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upcoming subscription billing and this year's invoices as shares of monthly expense."""
-    return Tables.over(spark, data_dir, settings).build(subscriptions.expense_coverage)
+    return Tables.over(spark, data_dir, settings).build(subscriptions.recurring_revenue_coverage)
 
 
 def subscription_lifecycle(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Live, cancelled and churned subscriptions, and their lifetime, per plan."""
-    return Tables.over(spark, data_dir, settings).build(subscriptions.lifecycle)
+    return Tables.over(spark, data_dir, settings).build(subscriptions.subscription_lifecycle)
 
 
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly subscription revenue, split into new and existing."""
-    return Tables.over(spark, data_dir).build(subscriptions.monthly_revenue)
+    return Tables.over(spark, data_dir).build(subscriptions.subscription_revenue)
+
+
+def subscription_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the subscriptions that have ended brought in over their whole life, per plan."""
+    return Tables.over(spark, data_dir).build(subscriptions.subscription_lifetime_value)
 
 
 def invoice_status_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Billing invoices counted and valued by status, type and age."""
-    return Tables.over(spark, data_dir, settings).build(subscriptions.invoice_status)
+    return Tables.over(spark, data_dir, settings).build(subscriptions.invoice_status_metrics)
 
 
 def invoice_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date and year-to-date invoice counts and values for every invoicing day."""
-    return Tables.over(spark, data_dir).build(subscriptions.period_to_date)
+    return Tables.over(spark, data_dir).build(subscriptions.invoice_period_to_date)
 
 
 def approx_days_to_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median days to win a deal, per month and year."""
-    return Tables.over(spark, data_dir).build(estimates.days_to_win)
+    return Tables.over(spark, data_dir).build(estimates.approx_days_to_win)
 
 
 def approx_web_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per week and month, by channel and overall."""
-    return Tables.over(spark, data_dir).build(estimates.web_users)
+    return Tables.over(spark, data_dir).build(estimates.approx_web_users)
 
 
 def deal_win_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every real deal's learned chance of being won. Quality on held-out deals is logged."""
-    scored = Tables.over(spark, data_dir, settings).build(win_model.win_probabilities)
-    win_model.report_quality(scored)
-    return scored
+    return Tables.over(spark, data_dir, settings).build(win_model.deal_win_model)

@@ -1,7 +1,6 @@
 """The marts, each published with its descriptions and read back, and the goals set on them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.marts import audit, cash, finance, goals, marketing, phone_index, projects, sales
 from tallyhouse.models import Model, Tables
@@ -115,34 +114,33 @@ def subscription_leak_worklist(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The accounts that nobody pays for, with the names and addresses needed to follow them up."""
-    accounts = Tables.over(spark, data_dir, settings).build(audit.kpi_subscription_audit)
-    return accounts.where(F.col("finding") == audit.LEAK)
+    return Tables.over(spark, data_dir, settings).build(audit.subscription_leak_worklist)
 
 
 def goal_receivables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Receivables over 90 days against their ceiling."""
-    return Tables.over(spark, data_dir, settings).build(goals.receivables)
+    return Tables.over(spark, data_dir, settings).build(goals.goal_receivables)
 
 
 def goal_net_income(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's net income against its budget, and the year to date."""
-    return Tables.over(spark, data_dir, settings).build(goals.net_income)
+    return Tables.over(spark, data_dir, settings).build(goals.goal_net_income)
 
 
 def goal_won_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Won revenue against the monthly target, with overdue open deals kept apart."""
-    return Tables.over(spark, data_dir, settings).build(goals.won_revenue)
+    return Tables.over(spark, data_dir, settings).build(goals.goal_won_revenue)
 
 
 def goal_subscription_leak(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The size of the subscription leak and of the queue of profiles to merge."""
-    return Tables.over(spark, data_dir, settings).build(goals.subscription_leak)
+    return Tables.over(spark, data_dir, settings).build(goals.goal_subscription_leak)
 
 
 def _published(tables: Tables, mart: Model) -> DataFrame:

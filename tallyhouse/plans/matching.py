@@ -76,7 +76,7 @@ def duplicate_profile_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The merge queue: groups of profiles linked by chains of shared names, emails or phones."""
-    return Tables.over(spark, data_dir, settings).build(profiles.profile_groups)
+    return Tables.over(spark, data_dir, settings).build(profiles.duplicate_profile_groups)
 
 
 def payment_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.sources import storage
@@ -14,6 +15,8 @@ LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
 FEW_FILES = 1_000
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def uploads(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     """The rows of `drop_files` in some drop folders, or in all."""
@@ -27,21 +30,12 @@ def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     A file is opened only by a query that uses its bytes. There is no checksum for the same
     reason; the modified time tells versions apart.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Taken from the metadata column, so that a filter on it prunes files before they are opened.
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(location, f"^{re.escape(storage.qualified(root))}/", "")
-    return files.select(
-        path.alias("file_id"),
-        F.regexp_extract(path, "^(.*)/", 1).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.lit("application/octet-stream").alias("mime_type"),
-        F.col("length").alias("size_bytes"),
-        F.lit(None).cast("string").alias("md5_checksum"),
-        F.unix_millis("modificationTime").alias("file_version"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return _as_uploads(spark.read, root)
+
+
+def stream_drop_folder(spark: SparkSession, root: str) -> DataFrame:
+    """`read_drop_folder` as a stream of the files that appear. One changed in place isn't seen."""
+    return _as_uploads(spark.readStream, root)
 
 
 def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -76,7 +70,8 @@ def under(prefix: str) -> Column:
 
 
 def is_larger_than(limit: int) -> Column:
-    return or_zero("size_bytes") > limit
+    """An unknown size counts as 0. Written without coalesce, so that it can reach the scan."""
+    return F.isnotnull("size_bytes") & (F.col("size_bytes") > limit)
 
 
 def file_key() -> Column:
@@ -85,3 +80,21 @@ def file_key() -> Column:
     modified = F.concat(F.translate(utc_time.cast("string"), " ", "T"), F.lit("Z"))
     version = F.when(under(SHEET_FOLDERS), F.col("file_version").cast("string"))
     return F.concat_ws(":", "file_id", F.coalesce(version, "md5_checksum", modified))
+
+
+def _as_uploads(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    # Taken from the metadata column, so that a filter on it prunes files before they are opened.
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(location, f"^{re.escape(storage.qualified(root))}/", "")
+    return files.select(
+        path.alias("file_id"),
+        F.regexp_extract(path, "^(.*)/", 1).alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.lit("application/octet-stream").alias("mime_type"),
+        F.col("length").alias("size_bytes"),
+        F.lit(None).cast("string").alias("md5_checksum"),
+        F.unix_millis("modificationTime").alias("file_version"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )

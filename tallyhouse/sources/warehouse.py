@@ -3,7 +3,7 @@
     <root>/raw_<source>.parquet/entity=…/load_date=…   append-only landing tables
     <root>/ingest_log.parquet/source_name=…            run log and cursors
     <root>/feeds/<name>                                web events and ad transfers
-    <root>/<layer>/<name>                              staging, marts, checks and stream state
+    <root>/<layer>/<name>                              staging, marts, gates, reports, live tables
 """
 
 import secrets
@@ -46,12 +46,12 @@ class Warehouse:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return bool(self._locations(name)) or self._is_loaded_feed(name)
+        return bool(self._locations(name)) or self._loaded_feed(name) is not None
 
     def raw(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A raw table, read with its declared schema. With `missing_ok`, absent means empty."""
-        if self._is_loaded_feed(name):
-            return self.feed(name).read()
+        if feed := self._loaded_feed(name):
+            return feed.read()
         locations = self._locations(name)
         if not locations and not missing_ok:
             raise FileNotFoundError(f"no table {name} in {self.base or self.root}")
@@ -102,8 +102,10 @@ class Warehouse:
         paths = (f"{folder}/{name}.parquet" for folder in (self.base, self.root) if folder)
         return [path for path in paths if storage.exists(path)]
 
-    def _is_loaded_feed(self, name: str) -> bool:
-        return name in FEEDS and self.feed(name).exists()
+    def _loaded_feed(self, name: str) -> SlicedTable | None:
+        folders = filter(None, (self.root, self.base)) if name in FEEDS else ()
+        feeds = (Warehouse(self.spark, folder).feed(name) for folder in folders)
+        return next((feed for feed in feeds if feed.exists()), None)
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -31,13 +31,18 @@ def transform(
     """Rebuild the warehouse, or `only` the models named; one result row per mart and gate.
 
     The gates run last and withdraw nothing: figures with a known flaw are of more use than
-    yesterday's, as long as the run is reported as failed.
+    yesterday's, as long as the run is reported as failed. What failed is kept in the `gates` layer.
     """
     tables = Tables(warehouse, settings)
     publish_layer(tables, "staging", only)
     marts = publish_layer(tables, "marts", only)
     gates = _gates(tables)
-    failures = concurrently(warehouse.spark, DataFrame.count, gates.values())
+
+    def count_failures(gate: str) -> int:
+        table = warehouse.table("gates", gate)
+        return table.replace(gates[gate], "The rows that failed this gate in the last run.").count()
+
+    failures = concurrently(warehouse.spark, count_failures, gates)
     status = (
         F.when(F.col("kind") == "mart", "published")
         .when(F.col("row_count") == 0, "passed")

@@ -96,6 +96,7 @@ STATEMENTS = {
     dashboard.recurring_revenue_coverage: dashboard_sql.EXPENSE_COVERAGE,
     dashboard.subscription_lifecycle: dashboard_sql.SUBSCRIPTION_LIFECYCLE,
     dashboard.subscription_revenue: dashboard_sql.SUBSCRIPTION_REVENUE,
+    dashboard.subscription_lifetime_value: dashboard_sql.LIFETIME_VALUE,
     dashboard.invoice_status_metrics: dashboard_sql.INVOICE_STATUS,
     dashboard.invoice_period_to_date: dashboard_sql.INVOICES_TO_DATE,
     checks.check_freshness: checks_sql.FEED_FRESHNESS,

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import Tables
 from tallyhouse.cli import NEEDS_ATTENTION, main
 from tallyhouse.marts import MARTS
+from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.plans import builds, checks, marts, staging
 from tests.helpers import add_rows, at, landed, page, rows
 
@@ -98,6 +100,7 @@ def test_a_business_with_one_source_gets_its_models_and_a_stale_feed_fails_the_r
     assert run("transform") == 0
     assert run("transform", "kpi_paid_media", as_of="2026-10-20") == NEEDS_ATTENTION
     assert [len(table.expired()) for table in warehouse.tables("staging")] == [0, 0]
+    assert rows(warehouse.table("gates", "check_freshness").read(), "age_days") == [(7,), (7,)]
     [mart] = warehouse.tables("marts")
     assert (rows(mart.read(), "campaign_name", "cost"), len(mart.expired())) == (
         [("campaign 7", 5)],
@@ -126,6 +129,23 @@ def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(
     assert json.loads(payload)["SUBSCRIBER"] == "Ada"
 
 
+def test_a_watched_folder_lands_each_new_file_once(warehouse, run, tmp_path):
+    folder = tmp_path / "drop" / "station" / "customercount"
+    folder.mkdir(parents=True)
+    for contract in ("51", "52"):
+        (folder / f"{contract}.csv").write_text(f"{contract},Ada,Active,3/14/2019")
+        assert run("watch", "--folder", str(tmp_path / "drop")) == 0
+    assert rows(warehouse.raw("raw_vendor"), "_source_id") == [("51",), ("52",)]
+
+
+def test_a_report_is_built_from_the_published_mart_not_from_newer_raw_rows(warehouse, run):
+    add_rows(warehouse, raw_ledger=[landed("invoice", "1", {"Balance": 10})])
+    Tables(warehouse).publish(kpi_cash, "marts")
+    add_rows(warehouse, raw_ledger=[landed("invoice", "2", {"Balance": 5})])
+    assert run("report", "goal_receivables") == 0
+    assert rows(warehouse.table("reports", "goal_receivables").read(), "ar_total") == [(10,)]
+
+
 def test_settings_come_from_a_file(warehouse, run, tmp_path):
     done = {"completedDate": "2026-01-01T00:00:00Z"}
     add_rows(

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from tallyhouse import Tables
-from tallyhouse.dashboard.win_model import report_quality, win_probabilities
+from tallyhouse.dashboard.win_model import deal_win_model, held_out_quality
 from tallyhouse.functions.dates import saturday_of
 from tallyhouse.plans import dashboard, staging
 from tests.helpers import add_rows, landed, rows
@@ -41,7 +41,7 @@ def test_estimated_visitors_are_within_five_percent(result_of):
 
 
 def test_the_win_model_ranks_held_out_deals_and_is_calibrated(spark, data_root):
-    quality = report_quality(dashboard.deal_win_model(spark, str(data_root / "sf0.1")))
+    quality = held_out_quality(dashboard.deal_win_model(spark, str(data_root / "sf0.1")))
     assert quality.deals >= 500
     assert quality.area_under_roc >= 0.70
     assert abs(quality.mean_probability - quality.win_rate) <= 0.05
@@ -65,13 +65,13 @@ def test_the_win_model_learns_from_training_deals_only_and_scores_odd_ones(wareh
     ]
     deals += [deal("odd", 2026, None, Lead_Source="Unseen", Amount=-5), deal("bare", 2025, None)]
     add_rows(warehouse, raw_crm=deals)
-    scores = dict(rows(Tables(warehouse).build(win_probabilities), "deal_id", "win_probability"))
+    scores = dict(rows(Tables(warehouse).build(deal_win_model), "deal_id", "win_probability"))
     assert scores["late0"] == scores["late98"] == scores["Flyer0"] < 0.5 < scores["Referral0"]
     assert 0 < scores["odd"] < 1 and 0 < scores["bare"] < 1
 
 
 def test_without_both_outcomes_to_learn_from_every_deal_gets_the_base_rate(warehouse):
     add_rows(warehouse, raw_crm=[deal("1", 2026, "Closed Won"), deal("2", 2025, None)])
-    scored = Tables(warehouse).build(win_probabilities)
+    scored = Tables(warehouse).build(deal_win_model)
     assert rows(scored) == [("1", "test", True, 0.5), ("2", "open", None, 0.5)]
-    assert report_quality(scored).area_under_roc is None
+    assert held_out_quality(scored).area_under_roc is None

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import Settings, Tables
+from tallyhouse import Settings, Tables, Warehouse
 from tallyhouse.ingest import feeds, legacy, statements, vendor_files, workbooks
 from tallyhouse.sources.files import read_drop_folder
 from tallyhouse.staging import books, vendors
@@ -201,6 +201,7 @@ def test_a_reloaded_event_shard_replaces_only_its_own_rows(spark, warehouse, tmp
             warehouse, feeds.read_event_shards(spark, str(tmp_path / folder), "*")
         )
         assert warehouse.raw("web_events").count() == expected
+    assert Warehouse.over(spark, warehouse.root).raw("web_events").count() == 3
 
 
 def test_an_ad_account_that_has_not_landed_is_skipped(spark, warehouse, tmp_path, caplog):
