@@ -32,7 +32,7 @@ _LINES = pa.schema(
         "amounts": pa.list_(pa.string()),
     }
 )
-_PLAIN_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)", re.ASCII)
+_PLAIN_NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)", re.ASCII)
 
 
 def statement_lines(pages: DataFrame, *keep: str) -> DataFrame:

@@ -26,7 +26,7 @@ _MONTH = rf"(?<![a-z])({MONTH_WORDS})[a-z]*"
 _YEAR = r"((?!0000)\d{4})(?!\d)"
 _MONTH_IN_CELL = rf"{_MONTH}(?:\.?\s*{_YEAR})?"
 _MONTH_IN_TAB = rf"{_MONTH}\d*\s+{_YEAR}"
-_DECIMAL = r"^(?:--)?([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,2})?)\z"
+_DECIMAL = r"^(?:--)?([+-]?(?:\d+(\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?)\z"
 
 
 def trimmed(cells: ColumnOrName) -> Column:

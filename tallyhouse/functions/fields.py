@@ -23,7 +23,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # too lenient: they take 'yes' for true and '2026' for a date.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
-_IS_NUMBER = r"<text> RLIKE r'^[+-]?(\d+\.?\d*|\.\d+)\z' OR schema_of_variant(<value>) = 'DOUBLE'"
+_IS_NUMBER = r"<text> RLIKE r'^[+-]?(\d+(\.\d*)?|\.\d+)\z' OR schema_of_variant(<value>) = 'DOUBLE'"
 _IS_TIME = rf"<text> RLIKE r'^{_DAY}[T ]{_CLOCK}\z'"
 _WITH_SECONDS = r"regexp_replace(<text>, '^(.{16})(?!:)', '$1:00')"
 _WITH_ZONE = rf"regexp_replace({_WITH_SECONDS}, r'^.{{19}}[.\d]*\z', '$0Z')"

@@ -24,7 +24,7 @@ STREET_FILLERS = (
 
 ZIP_WORD = r"(?<!\w)(\d{5})(?!\w)"
 _COMPLETE_ADDRESS = r"^\d+\|[a-z0-9]+\|\d{5}$"
-_EXTENSION = r"(?i)\s*(?:x|ext\.?|extension|#)\s*\d+\s*\z"
+_EXTENSION = r"(?i)(?:x|ext\.?|extension|#)\s*\d+\s*\z"
 
 
 def address_key(street: ColumnOrName, zip_code: ColumnOrName) -> Column:

@@ -40,7 +40,7 @@ MONITORING_INCOME = "Security Monitoring Income"
 CUSTOMER_DEPOSITS = "CUSTOMER DEPOSITS"
 
 _MONTH = {"month": "The month."}
-_COMPLETE = {"is_complete_month": "Whether the month is over. Don't judge one that isn't."}
+_COMPLETE = {"is_complete_month": "Whether the month is over; until then its figures grow."}
 
 
 def is_line(report: str, line_type: str) -> Column:

@@ -38,7 +38,7 @@ SALES_TABLES = ("legacy_sales_lines", "qbd_sales_by_customer_detail")
 
 def _printed_number(cell: Column, as_type: str, ignore: str = ",") -> Column:
     digits = F.translate(cell, ignore, "")
-    return F.regexp_extract(digits, r"^[+-]?(\d+\.?\d*|\.\d+)\z", 0).try_cast(as_type)
+    return F.regexp_extract(digits, r"^[+-]?(\d+(\.\d*)?|\.\d+)\z", 0).try_cast(as_type)
 
 
 _FILE_ID = text("file_id", "file_id", "The file it was read from.")

@@ -132,8 +132,8 @@ def test_a_rejected_upload_fails_the_command_after_the_good_ones_have_landed(
 def test_a_watched_folder_lands_each_new_file_once(warehouse, run, tmp_path):
     folder = tmp_path / "drop" / "station" / "customercount"
     folder.mkdir(parents=True)
-    for contract in ("51", "52"):
-        (folder / f"{contract}.csv").write_text(f"{contract},Ada,Active,3/14/2019")
+    for number in ("51", "52"):
+        (folder / f"{number}.csv").write_text(f"{number},Ada,Active,3/14/2019")
         assert run("watch", "--folder", str(tmp_path / "drop")) == 0
     assert rows(warehouse.raw("raw_vendor"), "_source_id") == [("51",), ("52",)]
 
