@@ -138,4 +138,7 @@ def _without_exponent(number: str) -> str:
 def _at(node: object, expected: type, *path: str):
     for key in path:
         node = node.get(key) if isinstance(node, dict) else None
+    if isinstance(node, str) and not node.isascii():
+        # JSON can escape half of a surrogate pair, which no Spark string can hold.
+        node = node.encode(errors="replace").decode()
     return node if isinstance(node, expected) else None

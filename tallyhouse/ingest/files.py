@@ -60,16 +60,13 @@ class FileLoad:
     ):
         self.warehouse = warehouse
         self.run_id = f"files-{settings.now:%Y-%m-%dT%H:%M:%S}"
-        # Staging prefers the row loaded last. Backdating each file by a microsecond per second of
-        # its age lets the newest upload win, in whatever order or batches a run meets them.
-        age = F.unix_seconds(F.lit(settings.now)) - F.unix_seconds("modified_at")
         listing = files.drop("file_bytes").withColumn("file_key", file_key())
         plan = listing.join(history, "file_key", "left").withColumns(
             {
                 "skipped": skip,
                 "_batch": F.col("file_key"),
                 "_run_id": F.lit(self.run_id),
-                "_loaded_at": F.timestamp_micros(F.unix_micros(F.lit(settings.now)) - age),
+                "_loaded_at": _load_time(F.lit(settings.now)),
             }
         )
         self.plan = materialize(plan, "file-plan")
@@ -121,3 +118,13 @@ def as_records(
         "_run_id",
         "_loaded_at",
     )
+
+
+def _load_time(now: Column) -> Column:
+    """About `now`, but in the order in which files were modified, and never before that.
+
+    Staging prefers the row loaded last. Backdating each file by a microsecond per second of its
+    age lets the newest upload win, in whatever order or batches a run meets them.
+    """
+    age = F.unix_seconds(now) - F.unix_seconds("modified_at")
+    return F.greatest(F.timestamp_micros(F.unix_micros(now) - age), F.col("modified_at"))

@@ -5,9 +5,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Settings, Tables, Warehouse
 from tallyhouse.ingest import feeds, legacy, statements, vendor_files, workbooks
+from tallyhouse.ingest.files import FileLoad, manifest
 from tallyhouse.sources.files import read_drop_folder
 from tallyhouse.staging import books, vendors
 from tests.files import ITEM_INVOICE, RECURRING_REPORT, STATEMENT, grid, pdf, workbook
@@ -65,6 +67,13 @@ def test_bad_uploads_are_quarantined_and_a_restart_lands_nothing_twice(warehouse
     )
 
 
+def test_a_file_that_arrives_after_the_run_began_is_not_loaded_before_it_existed(warehouse):
+    files = [status_report("early", "Active"), status_report("late", "Active", modified_at=at(20))]
+    load = FileLoad(warehouse, frame(files, "drop_files"), manifest(warehouse), F.lit(""), NEXT_DAY)
+    [(_, early), (_, late)] = rows(load.plan, "file_id", "_loaded_at")
+    assert at(14, 23) < early <= NEXT_DAY.now and late == at(20)
+
+
 def test_shared_folders_skip_loaded_files_and_retry_failed_ones(warehouse):
     first = [
         status_report("same", "Active"),

@@ -268,7 +268,7 @@ def test_a_statement_that_does_not_add_up_still_lands_and_reaches_staging(wareho
     outer = {
         "group": "Income",
         "Header": cells("Income", ""),
-        "Rows": {"Row": [inner, cells("Idle")]},
+        "Rows": {"Row": [inner, cells("Idle \ud800")]},
         "Summary": cells("Total", "12"),
     }
     report = {
