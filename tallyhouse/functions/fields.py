@@ -27,9 +27,11 @@ _IS_NUMBER = r"<text> RLIKE r'^[+-]?(\d+(\.\d*)?|\.\d+)\z' OR schema_of_variant(
 _IS_TIME = rf"<text> RLIKE r'^{_DAY}[T ]{_CLOCK}\z'"
 _WITH_SECONDS = r"regexp_replace(<text>, '^(.{16})(?!:)', '$1:00')"
 _WITH_ZONE = rf"regexp_replace({_WITH_SECONDS}, r'^.{{19}}[.\d]*\z', '$0Z')"
-_IS_NESTED = "substr(<text>, 1, 1) IN ('{', '[') AND schema_of_variant(<value>) <> 'STRING'"
+_LOOKS_NESTED = "substr(<text>, 1, 1) IN ('{', '[')"
+# In a branch rather than after an AND, or Spark would compute <value> up front for every row.
+_UNLESS_NESTED = "if(schema_of_variant(<value>) <> 'STRING', NULL, <text>)"
 READERS = {
-    "text": f"if({_IS_NESTED}, NULL, <text>)",
+    "text": f"if({_LOOKS_NESTED}, {_UNLESS_NESTED}, <text>)",
     "number": f"if({_IS_NUMBER}, try_cast(<text> AS {EXACT}), NULL)",
     "money": f"if({_IS_NUMBER}, try_cast(<text> AS {MONEY}), NULL)",
     "rate": f"if({_IS_NUMBER}, try_cast(<text> AS {RATE}), NULL)",

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import tagged
 from tallyhouse.session import concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.transform import publish_layer, refresh_mart, transform
+from tallyhouse.transform import publish_layer, refresh_mart, row_counts, transform
 
 # Nobody looks at a new customer list before the audit is refreshed from it. If it had been cut
 # short, everyone missing would count as deleted and their accounts would lose their match.
@@ -21,7 +21,7 @@ UNATTENDED = Settings(least_listed_share=0.5)
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every staging table; one row per table, with its number of rows."""
-    return publish_layer(Tables.over(spark, data_dir), "staging")
+    return row_counts(spark, publish_layer(Tables.over(spark, data_dir), "staging"))
 
 
 def transform_warehouse(

@@ -1,9 +1,9 @@
 """The daily transform: publish staging, then the marts, then run the checks that gate the build."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Mapping
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +12,9 @@ from tallyhouse.checks.freshness import warehouse_freshness
 from tallyhouse.checks.statements import statement_differences
 from tallyhouse.marts import MARTS
 from tallyhouse.models import Model, Tables
-from tallyhouse.operators.joins import tagged
+from tallyhouse.operators.joins import stack, tagged
 from tallyhouse.results import JobResult
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.descriptions import described
 from tallyhouse.sources.warehouse import Warehouse
@@ -33,38 +33,42 @@ def transform(
     The gates run last and withdraw nothing: figures with a known flaw are of more use than
     yesterday's, as long as the run is reported as failed. What failed is kept in the `gates` layer.
     """
-    tables = Tables(warehouse, settings)
+    spark, tables = warehouse.spark, Tables(warehouse, settings)
     publish_layer(tables, "staging", only)
     marts = publish_layer(tables, "marts", only)
-    gates = _gates(tables)
-
-    def count_failures(gate: str) -> int:
-        table = warehouse.table("gates", gate)
-        return table.replace(gates[gate], "The rows that failed this gate in the last run.").count()
-
-    failures = concurrently(warehouse.spark, count_failures, gates)
+    gates = _run_gates(tables)
     status = (
         F.when(F.col("kind") == "mart", "published")
         .when(F.col("row_count") == 0, "passed")
         .otherwise("failed")
     )
-    rows = tagged("kind", mart=marts, gate=_counts(warehouse.spark, gates, failures)).select(
-        F.col("table_name").alias("object_name"), "kind", status.alias("status"), "row_count"
-    )
+    counts = tagged("kind", mart=row_counts(spark, marts), gate=row_counts(spark, gates))
+    name = F.col("table_name").alias("object_name")
+    rows = materialize(counts.select(name, "kind", status.alias("status"), "row_count"), "summary")
     return JobResult("transform", rows, rows.where(F.col("status") == "failed"))
 
 
-def publish_layer(tables: Tables, layer: str, only: Collection[str] = ()) -> DataFrame:
-    """Replace a layer's tables; one row per table written, with its rows as read back.
+def publish_layer(tables: Tables, layer: str, only: Collection[str] = ()) -> dict[str, DataFrame]:
+    """Replace a layer's tables, and return those written by name, as read back.
 
     Models that aren't chosen are read as they were last published.
     """
-    spark = tables.warehouse.spark
     chosen = _buildable(tables.warehouse, layer, only)
     for model in set(LAYERS[layer]) - set(chosen):
         tables.use_published(model, layer)
-    counts = concurrently(spark, lambda model: tables.publish(model, layer).count(), chosen)
-    return _counts(spark, (model.name for model in chosen), counts)
+    published = concurrently(tables.warehouse.spark, partial(tables.publish, layer=layer), chosen)
+    return {model.name: table for model, table in zip(chosen, published)}
+
+
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(`table_name`, `row_count`) for each table, empty ones too, all counted by one job."""
+    names = F.explode(F.lit(list(tables)).cast("array<string>")).alias("table_name")
+    zeros = spark.range(1, numPartitions=1).select(names, F.lit(0).alias("rows"))
+    ones = (
+        table.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
+        for name, table in tables.items()
+    )
+    return stack([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
 def refresh_mart(warehouse: Warehouse, mart: Model, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,8 +102,8 @@ def _buildable(warehouse: Warehouse, layer: str, only: Collection[str]) -> list[
     return [model for model in chosen if model.name not in skipped]
 
 
-def _gates(tables: Tables) -> dict[str, DataFrame]:
-    """The rows that fail each gate."""
+def _run_gates(tables: Tables) -> dict[str, DataFrame]:
+    """Store the rows that fail each gate, and return them by gate."""
     warehouse = tables.warehouse
     published = [table for layer in LAYERS for table in warehouse.tables(layer)]
     gates = {
@@ -108,12 +112,8 @@ def _gates(tables: Tables) -> dict[str, DataFrame]:
     }
     if all(map(warehouse.has, statement_differences.raw_tables)):
         gates["check_statements_tie"] = tables.build(statement_differences)
-    return gates
 
+    def store(gate: str) -> DataFrame:
+        return warehouse.table("gates", gate).replace(gates[gate], "What failed the gate last run.")
 
-def _counts(spark: SparkSession, names: Iterable[str], counts: list[int]) -> DataFrame:
-    columns = {
-        "table_name": pa.array(list(names), pa.string()),
-        "row_count": pa.array(counts, pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+    return dict(zip(gates, concurrently(warehouse.spark, store, gates)))
