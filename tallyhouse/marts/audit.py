@@ -81,8 +81,9 @@ def kpi_subscription_audit(
         "has_monitoring_revenue", F.lit(True)
     )
     accounts = roster.join(in_billing, ACCOUNT_KEY, "left").join(in_ledger, ACCOUNT_KEY, "left")
-    accounts = lookup(accounts, subscriptions.join(twins, "customer_id", "full"), "customer_id")
-    return lookup(accounts, revenue, "ledger_customer_id").withColumns(
+    profiles = subscriptions.join(twins, "customer_id", "full")
+    accounts = lookup(accounts, profiles, "customer_id", salt="account_no")
+    return lookup(accounts, revenue, "ledger_customer_id", salt="account_no").withColumns(
         {
             "active_subscriptions": or_zero("active_subscriptions"),
             "subscription_amount": money(or_zero("subscription_amount")),

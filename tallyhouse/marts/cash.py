@@ -105,7 +105,7 @@ def kpi_expenses_monthly(
     lines = tagged("source", bill=bill_lines, purchase=purchase_lines).dropna(subset=["txn_date"])
     item_accounts = products.select("item_id", "expense_account_id", "expense_account_name")
     spend = (
-        lookup(lines, item_accounts, "item_id")
+        lookup(lines, item_accounts, "item_id", salt="document_id")
         .groupBy(
             month_of("txn_date").alias("month"),
             F.coalesce("account_id", "expense_account_id").alias("account_id"),

@@ -98,7 +98,7 @@ def kpi_financial_statements(lines: DataFrame, budgets: DataFrame, settings: Set
             "is_complete_month": holds(is_whole),
         }
     )
-    return lookup(lines, budgeted, ["month", "budgeted_account"])
+    return lookup(lines, budgeted, ["month", "budgeted_account"], salt="row_seq")
 
 
 @model(

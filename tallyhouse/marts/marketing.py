@@ -92,7 +92,7 @@ def kpi_deal_attribution(deals: DataFrame) -> DataFrame:
     first_deals = deals.groupBy("contact_id").agg(
         F.min("created_date").alias("contact_first_deal_date")
     )
-    return lookup(deals, first_deals, "contact_id").withColumns(
+    return lookup(deals, first_deals, "contact_id", salt="deal_id").withColumns(
         {"channel_group": group.otherwise("Other (unmapped)"), "channel_inferred": inferred}
     )
 

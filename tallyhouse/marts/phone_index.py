@@ -55,7 +55,7 @@ def kpi_crm_phone_index(
     # 'Same account or same contact' would be a nested-loop join. Two lookups of ready-made lists
     # are not. Accounts have the longer lists, so they come last and are never shuffled again.
     for link in ("contact_id", "account_id"):
-        records = lookup(records, _deal_lists(deals, link), link)
+        records = lookup(records, _deal_lists(deals, link), link, salt="record_id")
     lists = F.array_compact(F.array("deals_by_contact_id", "deals_by_account_id"))
     merged = let(F.sort_array(F.flatten(lists)), _without_repeats)
     return records.withColumn("deals", merged["deal"])

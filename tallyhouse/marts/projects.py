@@ -52,7 +52,7 @@ def kpi_project_margin(quoted: DataFrame, customers: DataFrame, invoices: DataFr
         money(total("balance")).alias("ar_balance"),
     )
     clients = by_name.join(project_counts, "client").join(balances, "customer_id", "left")
-    return lookup(quoted, clients, "client").withColumns(
+    return lookup(quoted, clients, "client", salt="project_id").withColumns(
         {
             "project_name": F.col("name"),
             "quoted_price": F.col("price"),
@@ -80,7 +80,8 @@ def link_deals(sold: DataFrame, deals: DataFrame) -> DataFrame:
         .when(F.col("deals") > 1, "several deals")
         .otherwise("linked")
     )
-    return lookup(sold, by_number, "quote_number").withColumn("link_status", status)
+    linked = lookup(sold, by_number, "quote_number", salt="project_id")
+    return linked.withColumn("link_status", status)
 
 
 @model(
@@ -129,7 +130,7 @@ def kpi_project_job_costing(
     is_linked = F.isnotnull("deal_id")
     hours = F.when(is_linked, or_zero("man_hours"))
     amounts = ("sold_price", "sold_cost", "sold_margin", "sold_product_cost", "sold_labor_cost")
-    return lookup(link_deals(sold, deals), visits, "deal_id").withColumns(
+    return lookup(link_deals(sold, deals), visits, "deal_id", salt="project_id").withColumns(
         {
             **{name: money(name) for name in amounts},
             "cost_above_price": F.col("sold_cost") > F.col("sold_price"),

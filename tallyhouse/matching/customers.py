@@ -103,7 +103,7 @@ def billing_matches(
             unique_key_index(profiles, unique_keys, _CUSTOMER),
         ]
     )
-    accounts = lookup(roster, stations, "station_account")
+    accounts = lookup(roster, stations, "station_account", salt="account_no")
     via = F.when(F.col("rule") == 1, "sc_account").otherwise(F.coalesce("route", "kind"))
     candidates = (
         waterfall_hits(accounts, rules, index, *_ACCOUNT)

@@ -14,7 +14,9 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
+    *,
     match_nulls: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, however skewed `rows` is.
 
@@ -22,13 +24,21 @@ def lookup(
     partitions of `rows`. It can split only a join that reads straight from two shuffles, which
     is not so when the table has just been grouped by the same key. Joining on a struct of the
     keys gives the join shuffles of its own.
+
+    Null is often the hottest key of all. Unless nulls are to match, such rows are dropped before
+    the shuffle if the join would drop them, and otherwise scattered by the column `salt`.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    listed, is_known = ", ".join(keys), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    scatter = "0"
     if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    listed = ", ".join(keys)
-    keyed = table.selectExpr(f"struct({listed}) AS _key", f"* EXCEPT ({listed})")
-    return rows.join(keyed, F.expr(f"struct({listed}) = _key"), how).drop("_key")
+        table = table.where(is_known)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(is_known)
+        elif salt:
+            scatter = f"if({is_known}, 0, hash({salt}))"
+    keyed = table.selectExpr(f"struct({listed}, 0 AS salt) AS _key", f"* EXCEPT ({listed})")
+    return rows.join(keyed, F.expr(f"struct({listed}, {scatter} AS salt) = _key"), how).drop("_key")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,14 +4,17 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Tables
 from tallyhouse.cli import NEEDS_ATTENTION, main
 from tallyhouse.marts import MARTS
 from tallyhouse.marts.cash import kpi_cash
-from tallyhouse.plans import builds, checks, marts, staging
-from tests.helpers import add_rows, at, landed, page, rows
+from tallyhouse.marts.sql import CASH
+from tallyhouse.plans import builds, checks, ingest, marts, staging
+from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows
 
 
 @pytest.mark.parametrize("job", [builds.build_staging])
@@ -57,6 +60,30 @@ def test_refreshing_the_audit_adds_accounts_without_losing_matches(result_of, jo
     )
 
 
+@pytest.mark.parametrize("job", [builds.refresh_cash_end_to_end])
+def test_refreshed_cash_is_cash_over_the_old_and_the_new_rows(result_of, data_dir, job):
+    given = {
+        name: pq.read_table(f"{data_dir}/{name}.parquet") for name in ("raw_ledger", "api_pages")
+    }
+    pulled = """SELECT entity, run_id AS _run_id, max(fetched_at) AS _loaded_at FROM api_pages
+        WHERE source_name = 'ledger' GROUP BY ALL"""
+    ledgers = {
+        "before": "FROM earlier",
+        "after": f"FROM earlier UNION ALL BY NAME FROM fresh NATURAL JOIN ({pulled})",
+    }
+    with duckdb.connect() as database:
+        database.register("earlier", given["raw_ledger"])
+        database.register("api_pages", given["api_pages"])
+        database.register("fresh", result_of(ingest.ingest_ledger))
+        figures = ", ".join(result_of(job).column_names[1:])
+        snapshots = (
+            f"(WITH raw_ledger AS ({ledger}) SELECT '{name}', {figures} FROM ({CASH}))"
+            for name, ledger in ledgers.items()
+        )
+        expected = database.sql(" UNION ALL ".join(snapshots)).fetchall()
+    assert_same_rows([tuple(row.values()) for row in result_of(job).to_pylist()], expected)
+
+
 def test_the_cash_refresh_replaces_changed_documents_and_adds_new_ones(spark, warehouse):
     def invoice(key, balance, day):
         return {"Id": key, "Balance": balance, "MetaData": {"LastUpdatedTime": at(day).isoformat()}}

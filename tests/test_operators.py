@@ -100,7 +100,9 @@ def test_null_keys_match_only_when_asked_to():
     assert rows(lookup(left, table, "k", match_nulls=True)) == [(1, "one"), (None, "null")]
 
 
-def test_a_hot_key_is_split_even_when_looked_up_in_its_own_totals(spark):
+@pytest.fixture
+def session(spark):
+    """A session that treats a few kilobytes as it would treat gigabytes."""
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -110,6 +112,19 @@ def test_a_hot_key_is_split_even_when_looked_up_in_its_own_totals(spark):
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+def test_rows_without_a_key_are_scattered_over_the_tasks(session):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    keyless = session.range(9_000).selectExpr("id", "if(id % 3 = 0, id, NULL) AS k")
+    joined = lookup(keyless, keyless.groupBy("k").count(), "k", salt="id")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("count")).collect()
+    assert max(size for _, size, _ in tasks) < 500
+    assert sum(found for _, _, found in tasks) == 3_000
+
+
+def test_a_hot_key_is_split_even_when_looked_up_in_its_own_totals(session):
     skewed = session.range(0, 60_000, 1, 8).selectExpr(
         "md5(string(id)) AS text", "if(id % 3 = 0, 0, id) AS k"
     )
