@@ -22,6 +22,7 @@ from tallyhouse.ingest import (
     workbooks,
 )
 from tallyhouse.models import Tables
+from tallyhouse.refresh import refresh_audit, refresh_cash
 from tallyhouse.reports import REPORTS, publish_reports
 from tallyhouse.results import JobFailed, JobResult
 from tallyhouse.session import build_session
@@ -55,6 +56,7 @@ FILE_JOBS = {
     "legacy": legacy.land_legacy_exports,
     "workbooks": workbooks.land_close_workbooks,
 }
+REFRESHES = {"cash": refresh_cash, "audit": refresh_audit}
 LIVE_TABLES = {
     "crm-state": (latest_state.start, "raw_crm"),
     "timecard-hours": (timecard_hours.start, "raw_timecards"),
@@ -119,6 +121,9 @@ class Commands:
         result.rows.show(truncate=False)
         self._note(result)
 
+    def refresh(self) -> None:
+        self._note(REFRESHES[self.options.mart](self.warehouse, self.settings))
+
     def report(self) -> None:
         for published in publish_reports(self.warehouse, self.options.names, self.settings):
             published.show()
@@ -186,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--validate", action="store_true", help="analyze only; write nothing")
     command.set_defaults(run=Commands.transform)
 
+    command = commands.add_parser("refresh", help="land one mart's new input and republish it")
+    command.add_argument("mart", choices=REFRESHES)
+    command.set_defaults(run=Commands.refresh)
+
     command = commands.add_parser("report", help="publish and show goals or dashboard measures")
     command.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     command.set_defaults(run=Commands.report)

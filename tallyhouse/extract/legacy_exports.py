@@ -107,10 +107,10 @@ def with_section_paths(rows: DataFrame) -> DataFrame:
     """Add `section_path` to `report_rows`: the sections open around each row, outermost first.
 
     Sections nest to any depth and may reuse a name, so closing one takes a stack, which no window
-    can hold. The rows stream past it in the partitions that `report_rows` made, one per file.
+    can hold. The rows stream past it; straight from `report_rows` they need no further shuffle.
     """
     schema = StructType(list(rows.schema)).add("section_path", ArrayType(StringType()))
-    in_order = rows.sortWithinPartitions("file_id", "row_no")
+    in_order = rows.repartition("file_id").sortWithinPartitions("file_id", "row_no")
     return in_order.mapInArrow(shipped(_track_sections), schema)
 
 

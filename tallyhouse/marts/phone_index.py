@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import hashed_phone
-from tallyhouse.functions.text import let
+from tallyhouse.functions.text import holds
 from tallyhouse.marts.sales import real_deals
 from tallyhouse.models import model
 from tallyhouse.operators.joins import lookup, tagged
@@ -56,17 +56,20 @@ def kpi_crm_phone_index(
     # are not. Accounts have the longer lists, so they come last and are never shuffled again.
     for link in ("contact_id", "account_id"):
         records = lookup(records, _deal_lists(deals, link), link, salt="record_id")
-    lists = F.array_compact(F.array("deals_by_contact_id", "deals_by_account_id"))
-    merged = let(F.sort_array(F.flatten(lists)), _without_repeats)
-    return records.withColumn("deals", merged["deal"])
+    return records.withColumn("deals", _merged_deals())
 
 
 def _deal_lists(deals: DataFrame, link: str) -> DataFrame:
-    sortable = F.struct("created_date", F.struct(*_DEAL).alias("deal"))
+    """The real deals of each account or contact, in order."""
+    sortable = F.struct("created_date", F.struct(*_DEAL).alias("deal"), "account_id")
     linked = real_deals(deals).dropna(subset=[link])
-    return linked.groupBy(link).agg(F.collect_list(sortable).alias(f"deals_by_{link}"))
+    return linked.groupBy(link).agg(F.sort_array(F.collect_list(sortable)).alias(f"by_{link}"))
 
 
-def _without_repeats(ordered: Column) -> Column:
-    """For a sorted array, in linear time. array_distinct compares every pair of structs."""
-    return F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1)))
+def _merged_deals() -> Column:
+    """An account's list is sorted again only for a contact who has deals outside the account."""
+    of_account = F.coalesce("by_account_id", F.array())
+    account = F.col("account_id")
+    others = F.filter("by_contact_id", lambda deal: ~holds(deal["account_id"] == account))
+    both = F.sort_array(F.concat(of_account, others))
+    return F.when(F.size(others) > 0, both).otherwise(of_account)["deal"]

@@ -1,22 +1,14 @@
 """Whole builds, and refreshes that run from new input through to a published mart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest import billing, changes, devices, statements, vendor_files
-from tallyhouse.marts.audit import kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.models import Tables
 from tallyhouse.operators.joins import tagged
-from tallyhouse.session import concurrently
+from tallyhouse.refresh import refresh_audit, refresh_cash
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.transform import publish_layer, refresh_mart, row_counts, transform
-
-# Nobody looks at a new customer list before the audit is refreshed from it. If it had been cut
-# short, everyone missing would count as deleted and their accounts would lose their match.
-UNATTENDED = Settings(least_listed_share=0.5)
+from tallyhouse.transform import publish_layer, row_counts, transform
 
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,31 +29,17 @@ def refresh_cash_end_to_end(
     """Carry new accounting pages through to the cash mart; its headlines before and after."""
     warehouse = Warehouse.over(spark, data_dir)
     before = Tables(warehouse, settings).publish(kpi_cash, "marts")
-    changes.land_ledger(warehouse, warehouse.raw("api_pages")).or_warn()
-    after = refresh_mart(warehouse, kpi_cash, settings)
+    after = refresh_cash(warehouse, settings).or_warn()
     owed = ("ar_open_invoices", "ar_total", "ar_over_90", "ap_total")
     both = tagged("snapshot", before=before, after=after)
     return both.select("snapshot", *owed, "invoiced_last_30d", "collected_last_30d")
 
 
 def audit_from_uploads(
-    spark: SparkSession, data_dir: str, settings: Settings = UNATTENDED
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Land new rosters, invoices, statements and API pages, then republish the subscription audit.
 
     The result is the whole audit, with the names and addresses needed to act on it.
     """
-    warehouse = Warehouse.over(spark, data_dir)
-    pages, files = warehouse.raw("api_pages"), warehouse.raw("drop_files")
-    jobs_by_table = [
-        [
-            partial(vendor_files.land_shared_folders, warehouse, files, settings),
-            partial(statements.land_statements, warehouse, files, settings),
-            partial(devices.land_device_customers, warehouse, pages),
-        ],
-        [partial(billing.land_billing, warehouse, pages)],
-        [partial(changes.land_crm, warehouse, pages)],
-        [partial(changes.land_ledger, warehouse, pages)],
-    ]
-    concurrently(spark, lambda jobs: [job().or_warn() for job in jobs], jobs_by_table)
-    return refresh_mart(warehouse, kpi_subscription_audit, settings)
+    return refresh_audit(Warehouse.over(spark, data_dir), settings).or_warn()

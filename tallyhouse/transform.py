@@ -71,14 +71,6 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return stack([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
-def refresh_mart(warehouse: Warehouse, mart: Model, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace one mart and just the staging tables that it is built from; return the mart."""
-    tables = Tables(warehouse, settings)
-    needed = [model.name for model in STAGING_MODELS if model in mart.upstream]
-    publish_layer(tables, "staging", needed)
-    return tables.publish(mart, "marts")
-
-
 def validate(
     warehouse: Warehouse, settings: Settings = DEFAULTS, only: Collection[str] = ()
 ) -> list[str]:

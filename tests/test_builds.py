@@ -14,7 +14,8 @@ from tallyhouse.marts import MARTS
 from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.marts.sql import CASH
 from tallyhouse.plans import builds, checks, ingest, marts, staging
-from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows
+from tallyhouse.refresh import refresh_cash
+from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows, stopping_before_append
 
 
 @pytest.mark.parametrize("job", [builds.build_staging])
@@ -84,7 +85,7 @@ def test_refreshed_cash_is_cash_over_the_old_and_the_new_rows(result_of, data_di
     assert_same_rows([tuple(row.values()) for row in result_of(job).to_pylist()], expected)
 
 
-def test_the_cash_refresh_replaces_changed_documents_and_adds_new_ones(spark, warehouse):
+def test_the_cash_refresh_gives_the_same_figures_after_a_stop_and_after_a_replay(warehouse):
     def invoice(key, balance, day):
         return {"Id": key, "Balance": balance, "MetaData": {"LastUpdatedTime": at(day).isoformat()}}
 
@@ -96,11 +97,12 @@ def test_the_cash_refresh_replaces_changed_documents_and_adds_new_ones(spark, wa
         ],
         api_pages=[page("ledger", "invoice", 6, 1, {"QueryResponse": {"Invoice": pulled}})],
     )
-    refreshed = builds.refresh_cash_end_to_end(spark, warehouse.base)
-    assert rows(refreshed, "snapshot", "ar_open_invoices", "ar_total") == [
-        ("after", 2, 17),
-        ("before", 2, 20),
-    ]
+    with stopping_before_append(2):
+        refresh_cash(warehouse)
+    for _ in range(2):
+        assert rows(refresh_cash(warehouse).or_raise(), "ar_open_invoices", "ar_total") == [(2, 17)]
+    staged = [table.name for table in warehouse.tables("staging")]
+    assert staged == ["ledger_bill", "ledger_invoice", "ledger_payment"]
 
 
 @pytest.fixture
