@@ -22,7 +22,7 @@ MONTH_WORDS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 SERIAL_EPOCH = date(1899, 12, 30)
 SERIAL_RANGE = (20_000, 80_000)
 
-_MONTH = rf"(?<![a-z])({MONTH_WORDS})[a-z]*"
+_MONTH = rf"(?<!\pL)({MONTH_WORDS})[a-z]*+(?!\pL)"
 _YEAR = r"((?!0000)\d{4})(?!\d)"
 _MONTH_IN_CELL = rf"{_MONTH}(?:\.?\s*{_YEAR})?"
 _MONTH_IN_TAB = rf"{_MONTH}\d*\s+{_YEAR}"

@@ -232,7 +232,7 @@ def _serial(cell):
 
 def _month_words(text):
     """(month, the text after its word) for each month word."""
-    words = re.finditer("[a-z]+", (text or "").lower())
+    words = re.finditer(r"(?<![^\W\d_])[a-z]+(?![^\W\d_])", (text or "").lower())
     return [
         (MONTHS.index(word[0][:3]) + 1, text[word.end() :])
         for word in words

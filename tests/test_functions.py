@@ -106,6 +106,7 @@ def test_typed_months_without_a_year_look_back_from_their_tab():
         "due in JAN": date(2018, 1, 1),
         "Sept. 2016": date(2016, 9, 1),
         "Omar": None,
+        "Marée": None,
         "20000": None,
     }
     check(cells.cell_month("value", not_after=F.lit(date(2018, 1, 1))), cases)
