@@ -11,7 +11,7 @@ from tallyhouse.functions.text import holds, non_empty
 from tallyhouse.ingest.files import FileLoad, as_records, load_outcome, manifest, with_landed_counts
 from tallyhouse.operators.joins import stack
 from tallyhouse.results import JobResult
-from tallyhouse.session import materialize
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.files import MEBIBYTE, in_folder, is_larger_than
 from tallyhouse.sources.pdf import INVOICE_FOLDER, RECURRING_FOLDER, pdf_runs
@@ -100,10 +100,18 @@ def land_shared_folders(
 def _land_reports(load: FileLoad) -> None:
     """Land the records of all six formats, with the field names that staging reads."""
     load.create_tables(*REPORT_TABLES.values())
-    tabular = load.about(report_records(load.pending))
-    records = as_records(tabular, F.col("entity"), "record_id", "row_no", F.to_json("record"))
-    runs = materialize(pdf_runs(load.pending), "runs")
-    load.land(stack([records, _recurring_charges(load, runs), _support_accounts(load, runs)]))
+    files, readers = load.pending, (_tabular_records, _pdf_records)
+    load.land(stack(concurrently(files.sparkSession, lambda read: read(load, files), readers)))
+
+
+def _tabular_records(load: FileLoad, files: DataFrame) -> DataFrame:
+    records = load.about(report_records(files))
+    return as_records(records, F.col("entity"), "record_id", "row_no", F.to_json("record"))
+
+
+def _pdf_records(load: FileLoad, files: DataFrame) -> DataFrame:
+    runs = materialize(pdf_runs(files), "runs")
+    return stack([_recurring_charges(load, runs), _support_accounts(load, runs)])
 
 
 def _recurring_charges(load: FileLoad, runs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -80,7 +80,11 @@ def concurrently[T, R](
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(jobs) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapped once per item, so that each thread gets its own copy of Spark's local properties.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]
 
 
