@@ -1,10 +1,11 @@
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.checks.descriptions import description_gaps, stored_catalog
-from tallyhouse.session import CHECKPOINT_SETTING, materialize, short_lived_scratch
+from tallyhouse.session import CHECKPOINT_SETTING, concurrently, materialize, short_lived_scratch
 from tallyhouse.sources.tables import MergedTable, SlicedTable
 from tests.helpers import frame, rows
 
@@ -96,3 +97,22 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
         assert Path(path.removeprefix("file:")).exists()
     assert not Path(path.removeprefix("file:")).exists()
     assert lasting.count() == 3
+
+
+def test_short_lived_scratch_covers_actions_that_run_side_by_side(spark):
+    with short_lived_scratch(spark):
+        tables = concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+        files = [Path(path.removeprefix("file:")) for made in tables for path in made.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_actions_that_run_side_by_side_keep_their_job_properties_apart(spark):
+    context, both_labelled = spark.sparkContext, Barrier(2, timeout=60)
+
+    def label(description):
+        context.setJobDescription(description)
+        both_labelled.wait()
+        return context.getLocalProperty("spark.job.description")
+
+    assert concurrently(spark, label, ["first", "second"]) == ["first", "second"]
