@@ -23,7 +23,8 @@ def spark():
         # Hundreds of tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", conf)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
