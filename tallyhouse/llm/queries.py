@@ -1,11 +1,20 @@
 """Each operator on a folder of tables, with production settings and digests for bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import PerWorker
+from tallyhouse.llm.boilerplate import remove_boilerplate
 from tallyhouse.llm.byte_bpe import BytePairEncoding
+from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.credentials import KINDS, find_secrets
+from tallyhouse.llm.minhash import Similarity
+from tallyhouse.llm.nbsvm import Classifier
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.quality import MIN_SCORE, fit_quality, is_held_out, quality_score
+from tallyhouse.llm.search import quantize, top_inner_products
+from tallyhouse.llm.sharding import assign_shards, even_layout, placement
 from tallyhouse.llm.token_shards import read_documents, write_token_shards
 from tallyhouse.llm.tokens import ID, WordEncoder, vocabulary_file, word_encoder
 from tallyhouse.session import scratch_path
@@ -13,6 +22,8 @@ from tallyhouse.session import scratch_path
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 1
+SHARDS = 40
+RECORD_HEADER_BYTES = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +34,12 @@ def training_encoder(spark: SparkSession) -> PerWorker[WordEncoder]:
     return word_encoder(spark, vocabulary_file(WORD_VOCABULARY), END_ID)
 
 
+def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Classifier:
+    """Fitted to the labels in `folder`, but for the fifth that is held out to judge it by."""
+    labels = read_table(spark, folder, "labels")
+    return fit_quality(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 ids."""
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), training_encoder(spark))
@@ -48,3 +65,60 @@ def token_shard_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_shards(read_table(spark, sf_dir, "documents"), folder, training_encoder(spark))
     stored = read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from training."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = quality_score(F.col("text"), quality_classifier(spark, docs, sf_dir))
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where links are shingle sets that are at least 85% alike."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), Similarity(percent=85))
+
+
+def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place among 40 shards, and its shard once a 41st opens a sixth region."""
+    digests = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    grown = placement(F.col("doc_id"), even_layout(SHARDS + 1))["shard"]
+    return assign_shards(digests, even_layout(SHARDS)).withColumn("grown_shard", grown)
+
+
+def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that its source repeats on many pages."""
+    cleaned = remove_boilerplate(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "source", "text", "lines_removed")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets. `base_sha256` covers the kinds that need no partner."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*names))
+
+    strong = [kind.name for kind in KINDS if kind.is_strong]
+    return find_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
