@@ -85,7 +85,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._split = regex.compile(pattern).findall
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache()
         self._tokens = pa.array(list(ranks), pa.binary())
         self._token_ids = to_binary(np.array(list(ranks.values()), ID), np.arange(len(ranks) + 1))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
@@ -106,7 +106,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         split = [pa.array([self._split(text.as_py() or "")], PIECES) for text in texts]
-        return to_binary(*self._cache.encode(pa.concat_arrays(split)))
+        return to_binary(*self._cache.encode(pa.concat_arrays(split), self._encode_pieces))
 
     def decode(self, values: pa.Array) -> pa.BinaryArray:
         ids, starts = from_binary(values.fill_null(b""), ID)

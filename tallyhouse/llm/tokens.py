@@ -38,11 +38,13 @@ class PieceCache:
     two are equal, so a collision costs time and nothing else. A full cache starts afresh.
     """
 
-    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray], size: int = CACHE_BYTES):
-        self._encode, self._size = encode, size
+    def __init__(self, size: int = CACHE_BYTES):
+        self._size = size
         self._forget()
 
-    def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.ListArray, encode_new: Callable[[pa.StringArray], pa.BinaryArray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text start."""
         if self._pieces.nbytes + self._ids.nbytes > self._size:
             self._forget()
@@ -55,7 +57,7 @@ class PieceCache:
             entries[missed] = len(self._pieces) + new.indices.to_numpy()
             self._entry_in[slots[missed]] = entries[missed]
             self._pieces = pa.concat_arrays([self._pieces, new.dictionary])
-            self._ids = pa.concat_arrays([self._ids, self._encode(new.dictionary)])
+            self._ids = pa.concat_arrays([self._ids, encode_new(new.dictionary)])
         ids, piece_starts = from_binary(self._ids.take(entries), ID)
         return ids, piece_starts[starts_of(texts.value_lengths().to_numpy())]
 
@@ -73,7 +75,7 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._cache = PieceCache(self._encode_words)
+        self._cache = PieceCache()
         suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
@@ -83,7 +85,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where those of each text start."""
         words = pc.ascii_split_whitespace(self._eased(texts.cast(pa.string()).fill_null("")))
-        ids, starts = self._cache.encode(words)
+        ids, starts = self._cache.encode(words, self._encode_words)
         return np.insert(ids, starts[1:], self._end_id), starts + np.arange(len(starts))
 
     def _eased(self, texts: pa.StringArray) -> pa.StringArray:

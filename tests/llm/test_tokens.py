@@ -43,10 +43,11 @@ def test_pieces_with_one_hash_keep_their_own_ids_whether_or_not_the_cache_overfl
     def middle_digit(pieces):
         return pa.array([int(piece[8]).to_bytes(4, "little") for piece in pieces.to_pylist()])
 
-    cache = PieceCache(middle_digit, size)
+    cache = PieceCache(size)
     for digits in ("121", "2123", "31"):
         pieces = [f"abcdefgh{digit}abcdefgh" for digit in digits]
-        assert cache.encode(pa.array([pieces]))[0].tolist() == [int(digit) for digit in digits]
+        ids, _ = cache.encode(pa.array([pieces]), middle_digit)
+        assert ids.tolist() == [int(digit) for digit in digits]
 
 
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
