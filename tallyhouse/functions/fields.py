@@ -172,6 +172,12 @@ def json_object(**members: ColumnOrName) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
 
 
+def with_member(trimmed: Column, name: str, value: ColumnOrName) -> Column:
+    """A JSON object with one more member in front; null if the value's JSON text is."""
+    separator = F.when(trimmed.rlike(r"^\{\s*\}"), "").otherwise(",")
+    return F.concat(F.lit(f'{{"{name}":'), value, separator, F.substr(trimmed, F.lit(2)))
+
+
 def json_value(value: ColumnOrName) -> Column:
     """A text or number as JSON text."""
     return F.to_json(column(value).cast("variant"))

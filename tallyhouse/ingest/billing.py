@@ -1,46 +1,73 @@
 """Landing the billing system, whose customer list lacks the address that a detail fetch has."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import read_variant, text, time
+from tallyhouse.functions.fields import (
+    field_of,
+    json_text,
+    read_payload,
+    read_variant,
+    text,
+    time,
+    with_member,
+)
 from tallyhouse.ingest.pulls import PullLoad, is_due
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.sources.api_pages import (
     REQUEST,
+    TOO_MANY_REQUESTS,
     is_answered,
+    is_gone,
     is_object,
     listed_records,
+    text_at,
     with_bodies,
 )
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.staging.records import entity_rows
 
 DETAILS = "customer_detail"
+# With status 400, billing's error code for a customer who has been merged or deleted.
+NO_SUCH_CUSTOMER = 3004
+# A list with fewer customers than this share of the one before it is reported.
+SHARP_DROP = 0.5
 _MODIFIED = "last_modified_time"
 
 
 def land_billing(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
     """Land the whole customer and subscription lists, and the details of changed customers.
 
-    Details are slow to fetch, so they have a cursor of their own that may trail the list's.
+    Details are slow to fetch, so they have a cursor of their own that may trail the list's. They may
+    be saved and landed long after their list.
+    """
+    return land_with_outcomes(warehouse, pages, full_refresh)[0]
+
+
+def land_with_outcomes(
+    warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False
+) -> tuple[JobResult, DataFrame]:
+    """`land_billing`, and what became of each customer (`request_key`) in the runs that it opened.
+
+    The `outcome` is not_due, landed, gone, throttled or unanswered. The last two stay due.
     """
     pages = pages.where(F.col("entity").isin("customers", "subscriptions", DETAILS))
-    load = PullLoad(warehouse, "billing", pages, full_refresh=full_refresh)
+    load = PullLoad(warehouse, "billing", pages, paired=True, full_refresh=full_refresh)
     customers = _listed(load, "customers", "customer_id")
     subscriptions = _listed(load, "subscriptions", "subscription_id")
 
-    due = customers.where(is_due(load.cursor_of(DETAILS)))
-    due = due.select("_run_id", F.col("_source_id").alias("request_key"), "_modified_at")
-    due = materialize(due, "due-customers")
-    answers = load.pages(DETAILS)
-    wanted = lookup(answers, due.select(*REQUEST).distinct(), REQUEST, "left_semi")
-    load.land(stack([customers, subscriptions, _details(wanted)]))
+    answers = with_bodies(load.pages(DETAILS))
+    outcomes = materialize(_outcomes(customers, answers, load.cursor_of(DETAILS)), "customers")
+    due = outcomes.where("outcome = 'landed'").select(*REQUEST, "listed_time")
+    load.land(stack([customers, subscriptions, _details(load.pages(DETAILS), due)]))
 
-    # Any answer settles a customer, even the refusal that one deleted at the source gets.
-    unanswered = lookup(due, answers.select(*REQUEST).distinct(), REQUEST, "left_anti")
-    return load.finish(unanswered.withColumn("feed", F.lit(DETAILS)))
+    unsettled = outcomes.where("outcome IN ('throttled', 'unanswered')")
+    result = load.finish(unsettled.withColumn("feed", F.lit(DETAILS)))
+    return replace(result, problems=stack([result.problems, _sharp_drop(warehouse)])), outcomes
 
 
 def is_detail() -> Column:
@@ -52,16 +79,69 @@ def _listed(load: PullLoad, entity: str, id_field: str) -> DataFrame:
     return listed_records(load.pages(entity), F.lit(f"$.{entity}"), id_field, _MODIFIED)
 
 
-def _details(pages: DataFrame) -> DataFrame:
-    envelope = [
-        text("_source_id", "customer.customer_id"),
-        time("_modified_at", f"customer.{_MODIFIED}"),
-    ]
-    described = with_bodies(pages.where(is_answered())).where(is_object("body", "$.customer"))
-    return read_variant(described, "body", envelope).withColumns(
+def _outcomes(customers: DataFrame, answers: DataFrame, cursor: Column) -> DataFrame:
+    status = F.col("http_status")
+    is_unknown = (status == 400) & (field_of("integer", "body", "code") == NO_SUCH_CUSTOMER)
+    listed = read_payload(customers, [json_text("listed_time", _MODIFIED)]).select(
+        "_run_id",
+        F.col("_source_id").alias("request_key"),
+        is_due(cursor).alias("is_due"),
+        F.struct("_modified_at", "listed_time").alias("version"),
+    )
+    answered = answers.select(
+        *REQUEST,
+        is_answered().alias("landed"),
+        (is_gone() | is_unknown).alias("gone"),
+        (status == TOO_MANY_REQUESTS).alias("throttled"),
+    )
+    outcome = F.when(~F.bool_or("is_due"), "not_due")
+    for name in ("landed", "gone", "throttled"):
+        outcome = outcome.when(F.bool_or(name), name)
+    return (
+        stack([listed, answered])
+        .dropna(subset=["request_key"])
+        .groupBy(*REQUEST)
+        .agg(outcome.otherwise("unanswered").alias("outcome"), F.max("version").alias("version"))
+        .where(F.isnotnull("version"))
+        .select(*REQUEST, "outcome", "version.*")
+    )
+
+
+def _details(pages: DataFrame, due: DataFrame) -> DataFrame:
+    """A detail without a modified time takes its list record's. Otherwise that one would win."""
+    wanted = with_bodies(lookup(pages.where(is_answered()), due, REQUEST, "inner"))
+    record = F.coalesce(text_at(F.lit("$.customer")), field_of("json", "body", "customer"))
+    lacks_time = F.try_variant_get("body", f"$.customer.{_MODIFIED}", "variant").isNull()
+    stamped = F.when(lacks_time, with_member(record, _MODIFIED, "listed_time"))
+    details = read_variant(
+        wanted.where(is_object("body", "$.customer")),
+        "body",
+        [text("_source_id", "customer.customer_id")],
+    ).withColumns(
         {
             "entity": F.lit("customers"),
             "_position": F.col("page_no").cast("string"),
-            "payload": F.get_json_object("response_body", "$.customer"),
+            "payload": F.coalesce(stamped, record),
         }
     )
+    return read_payload(details, [time("_modified_at", _MODIFIED)])
+
+
+def _sharp_drop(warehouse: Warehouse) -> DataFrame:
+    """A row if the newest list is far shorter than the one before it. No data depends on this.
+
+    Everyone missing from a list counts as deleted, so a person should see whether it was cut short.
+    """
+    customers = entity_rows(warehouse.raw("raw_billing"), "customers")
+    runs = customers.groupBy("_run_id").agg(F.max("_loaded_at").alias("ran_at"))
+    last_two = runs.orderBy(F.desc("ran_at"), F.desc("_run_id")).limit(2)
+    run = F.struct("ran_at", "_run_id", "listed")
+    return (
+        customers.join(last_two, "_run_id")
+        .groupBy("entity", "ran_at", "_run_id")
+        .agg(F.count_distinct("_source_id").alias("listed"))
+        .groupBy("entity")
+        .agg(F.max(run).alias("newest"), F.min(run)["listed"].alias("listed_before"))
+        .select("entity", "newest._run_id", "newest.listed", "listed_before")
+        .where(F.col("listed") < F.col("listed_before") * SHARP_DROP)
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.ingest.budgets import BUDGETS
 from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.results import JobResult
 from tallyhouse.sources.api_pages import listed_records
@@ -18,7 +19,8 @@ def land_crm(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False)
 
 
 def land_ledger(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
-    """Land changed accounting records. A full refresh ignores the cursors."""
+    """Land changed accounting records other than budgets. A full refresh ignores the cursors."""
+    pages = pages.where(F.col("entity") != BUDGETS)
     return _land_changes(warehouse, "ledger", pages, _ledger_list(), full_refresh)
 
 

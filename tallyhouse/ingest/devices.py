@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import field_of, json_object, json_text, read_variant, text
+from tallyhouse.functions.fields import (
+    field_of,
+    json_object,
+    json_text,
+    read_variant,
+    text,
+    with_member,
+)
 from tallyhouse.functions.text import strip
 from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.operators.joins import lookup
@@ -32,7 +39,7 @@ def land_device_customers(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     ever. A run in which most ids are refused has lost its access: it fails and lands nothing.
     """
     pages = pages.where(F.col("entity").isin("device_ids", "device_detail"))
-    load = PullLoad(warehouse, "vendor", pages, feed=F.lit(ENTITY))
+    load = PullLoad(warehouse, "vendor", pages, feed=F.lit(ENTITY), paired=True)
     customers = materialize(_customers(load), "device-customers")
     refused_runs = (
         customers.groupBy("_batch", "entity", "_run_id")
@@ -85,7 +92,4 @@ def _with_its_id() -> Column:
     """The answer's object, with the id that was asked for added in front if it has none."""
     body = strip("response_body")
     has_id = F.try_variant_get("body", "$.customerId", "variant").isNotNull()
-    separator = F.when(body.rlike(r"^\{\s*\}"), "").otherwise(",")
-    members = F.substr(body, F.lit(2))
-    with_id = F.concat(F.lit('{"customerId":'), "listed_id", separator, members)
-    return F.when(has_id, body).otherwise(with_id)
+    return F.when(has_id, body).otherwise(with_member(body, "customerId", "listed_id"))

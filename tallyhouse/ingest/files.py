@@ -42,6 +42,11 @@ def load_outcome(is_loaded: Column) -> Column:
     return F.coalesce("skipped", F.when(is_loaded, "loaded").otherwise("failed"))
 
 
+def needs_attention() -> Column:
+    """Whether a `load_outcome` leaves a file's records missing from the warehouse."""
+    return F.col("outcome").isin("failed", "too_large")
+
+
 class FileLoad:
     """One run over some files: extract from `pending`, `land` the records, then `record` the files.
 
@@ -65,6 +70,7 @@ class FileLoad:
             {
                 "skipped": skip,
                 "_batch": F.col("file_key"),
+                "_not_before": F.col("modified_at"),
                 "_run_id": F.lit(self.run_id),
                 "_loaded_at": _load_time(F.lit(settings.now)),
             }

@@ -15,15 +15,14 @@ _ROW_KEY = ["entity", "_batch", "_position"]
 def landed_rows(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:
     """The landed rows of these batches.
 
-    Only some partitions are read if the batches have a `load_date`, or a `modified_at` before
-    which they can't have landed.
+    Older partitions are skipped if the batches have a `_not_before`: a time before which they can't
+    have landed.
     """
     rows = warehouse.own(f"raw_{source}", _SCHEMA)
-    if "modified_at" in batches.columns:
-        earliest = batches.agg(F.min(utc_date("modified_at"))).scalar()
+    if "_not_before" in batches.columns:
+        earliest = batches.agg(F.min(utc_date("_not_before"))).scalar()
         rows = rows.where(F.col("load_date") >= earliest)
-    on = [name for name in ("_batch", "load_date") if name in batches.columns]
-    return rows.join(batches, on, "left_semi")
+    return rows.join(batches, "_batch", "left_semi")
 
 
 class Landing:

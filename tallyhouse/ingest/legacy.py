@@ -10,16 +10,15 @@ from tallyhouse.functions.cells import as_map
 from tallyhouse.functions.fields import to_payload
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import holds
-from tallyhouse.ingest.files import FileLoad, as_records, manifest
+from tallyhouse.ingest.files import FileLoad, as_records, manifest, needs_attention
 from tallyhouse.operators.joins import stack, tagged
 from tallyhouse.results import JobResult
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.files import MEBIBYTE, has_extension, is_larger_than, only
+from tallyhouse.sources.files import has_extension, is_larger_than, only
 from tallyhouse.sources.tables import SlicedTable
 from tallyhouse.sources.warehouse import Warehouse
 
-MAX_EXPORT_BYTES = 50 * MEBIBYTE
 _FROM_NAME = ("report", "basis", "period_start", "period_end", "as_of_date")
 
 
@@ -30,7 +29,7 @@ def land_legacy_exports(
     skip = (
         F.when(~has_extension("csv", "iif"), "archive")
         .when(F.isnull("report"), "bad_name")
-        .when(is_larger_than(MAX_EXPORT_BYTES), "too_large")
+        .when(is_larger_than(settings.max_export_bytes), "too_large")
         .when(F.isnotnull("ok"), "already_loaded")
     )
     files = legacy_exports.catalog_exports(files)
@@ -44,10 +43,14 @@ def land_legacy_exports(
 
     steps = [lambda: _land_rows(load, rows), check_years]
     outcomes, checked = concurrently(warehouse.spark, lambda step: step(), steps)
-    _record_files(load, outcomes)
+    _record_files(load, files, outcomes)
 
-    cut_off = outcomes.where("truncated").select("folder", "file_name")
-    problems = tagged("problem", truncated=cut_off, incomplete=checked.where("NOT is_ok"))
+    problems = tagged(
+        "problem",
+        truncated=outcomes.where("truncated").select("folder", "file_name"),
+        too_large=outcomes.where(needs_attention()).select("folder", "file_name"),
+        incomplete=checked.where("NOT is_ok"),
+    )
     shown = ("file_id", "outcome", *_FROM_NAME, "target_table", "rows_landed", "truncated")
     return JobResult("legacy exports", outcomes.select(*shown), problems)
 
@@ -88,7 +91,7 @@ def _export_rows(files: DataFrame) -> DataFrame:
 
 def _land_rows(load: FileLoad, rows: DataFrame) -> DataFrame:
     """Land the rows of the new files, and return every file's outcome."""
-    fields = ("file_id", *_FROM_NAME, "kind", "label", "section_path", "list_name")
+    fields = ("file_id", "file_key", *_FROM_NAME, "kind", "label", "section_path", "list_name")
     payload = to_payload(*fields, row="row_no", cells=as_map("cells"))
     row_key = F.concat_ws(":", "file_id", "row_no")
     new_rows = load.about(rows, *_FROM_NAME, "target_table")
@@ -107,9 +110,11 @@ def _land_rows(load: FileLoad, rows: DataFrame) -> DataFrame:
     return materialize(outcomes, "outcomes")
 
 
-def _record_files(load: FileLoad, outcomes: DataFrame) -> None:
-    """A file without rows may just not have been downloaded, so it is left to be tried again."""
-    filled = outcomes.where(F.col("rows_landed") > 0)
-    entry = to_payload("file_id", "folder", *_FROM_NAME, "truncated", file="file_name")
-    load.land(as_records(filled, "legacy_files", "file_key", F.lit(0), entry))
-    load.record(filled, ~F.col("truncated"), "rows_landed")
+def _record_files(load: FileLoad, files: DataFrame, outcomes: DataFrame) -> None:
+    """Record the attempted files, even empty ones, but leave those not yet downloaded for next time."""
+    attempted = outcomes.where(F.isnull("skipped"))
+    absent = only(files, attempted.where(F.col("rows_landed") == 0)).where(F.isnull("file_bytes"))
+    read = materialize(attempted.join(absent, "file_id", "left_anti"), "read-files")
+    entry = to_payload("file_id", "file_key", "folder", *_FROM_NAME, "truncated", file="file_name")
+    load.land(as_records(read, "legacy_files", "file_key", F.lit(0), entry))
+    load.record(read, ~F.col("truncated"), "rows_landed")

@@ -13,6 +13,7 @@ from tallyhouse.sources.api_pages import (
     REQUEST,
     first_list,
     is_answered,
+    is_gone,
     last_answers,
     listed_records,
 )
@@ -45,7 +46,7 @@ def land_project_costs(
     """Land changed projects, their proposals first, and changed orders with their lines."""
     pages = pages.where(F.col("entity").isin(*FEEDS))
     feed = translated("entity", FEEDS)
-    load = PullLoad(warehouse, "projects", pages, feed=feed, full_refresh=full_refresh)
+    load = PullLoad(warehouse, "projects", pages, feed=feed, paired=True, full_refresh=full_refresh)
 
     path = translated("entity", {PROJECTS: "$.projects", ORDERS: "$.purchaseOrders"})
     listed = listed_records(load.pages(PROJECTS, ORDERS), path, "id", "modifiedDate")
@@ -54,10 +55,25 @@ def land_project_costs(
     projects, orders = entity_rows(changed, PROJECTS), entity_rows(changed, ORDERS)
     load.land(_proposals(load, projects))
     load.land(stack([projects, _whole_orders(load, orders)]))
+    requested = changed.dropna(subset=["request_key"])
+    return load.finish(lookup(requested, _settled(load), ["feed", *REQUEST], "left_anti"))
 
-    answers = load.pages("proposal", "purchase_order_detail").select(*REQUEST).distinct()
-    unanswered = lookup(changed.dropna(subset=["request_key"]), answers, REQUEST, "left_anti")
-    return load.finish(unanswered)
+
+def _settled(load: PullLoad) -> DataFrame:
+    """The listed records, by their list's `feed`, for which there is nothing left to fetch.
+
+    Any other answer, such as a refusal or throttling, leaves a record due.
+    """
+    pull = F.col("entity")
+    answers = load.pages("proposal", "proposal_info", "purchase_order_detail")
+    feed = F.when(pull == "purchase_order_detail", ORDERS).otherwise(PROJECTS).alias("feed")
+    is_final = (pull == "purchase_order_detail") | ((pull == "proposal") & is_gone())
+    return (
+        answers.where(is_answered() | is_gone())
+        .groupBy(feed, *REQUEST)
+        .agg((F.bool_or(is_final) | (F.min(pull) != F.max(pull))).alias("has_every_part"))
+        .where("has_every_part")
+    )
 
 
 def _details(load: PullLoad, entity: str, *columns: str) -> DataFrame:
@@ -79,7 +95,11 @@ def _proposals(load: PullLoad, projects: DataFrame) -> DataFrame:
         proposal_info="proposal_info",
     )
     described = lookup(proposed, _details(load, "proposal_info"), REQUEST)
-    return described.withColumns({"entity": F.lit(PROPOSALS), "payload": wrapped})
+    # A place of its own lets the whole record land too, if the information is fetched later.
+    position = F.concat_ws(":", "_position", F.when(F.isnull("proposal_info"), "bare"))
+    return described.withColumns(
+        {"entity": F.lit(PROPOSALS), "payload": wrapped, "_position": position}
+    )
 
 
 def _whole_orders(load: PullLoad, orders: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
-"""The bookkeeping that every API source shares: failed pulls, cursors and the run log."""
+"""The bookkeeping that every API source shares: what is new, failed pulls, cursors and the run log.
+
+Two small tables hold it. `ingest_log` has the row counts and cursors of the pulls that landed.
+`examined_pulls` has every pull that has been looked at, with the number of pages it had then. A pull
+is new until it is in there with all of its pages, so a slow fetch can be landed bit by bit.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import ColumnOrName, column, holds
 from tallyhouse.ingest.landing import Landing, landed_rows
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.tuning import spread
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_bodies
@@ -16,6 +20,9 @@ from tallyhouse.sources.schemas import INGEST_LOG
 from tallyhouse.sources.warehouse import Warehouse
 
 _LOG_SCHEMA = f"{INGEST_LOG}, cursor_before timestamp"
+_EXAMINED = "examined_pulls"
+_EXAMINED_SCHEMA = "entity string, _run_id string, pages bigint, failed boolean"
+_PULL = ["entity", "_run_id"]
 
 
 def stored_cursors(run_log: DataFrame) -> DataFrame:
@@ -38,17 +45,17 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 
 
 def log_runs(warehouse: Warehouse, source: str, runs: DataFrame) -> None:
-    """Append one row per finished pull. They go into one file, so all or none become visible."""
-    rows = runs.to(StructType.fromDDL(_LOG_SCHEMA)).drop("source_name")
-    warehouse.append("ingest_log", rows.coalesce(1), within=f"source_name={source}")
+    """Append one row per finished pull."""
+    _append(warehouse, "ingest_log", source, runs.to(StructType.fromDDL(_LOG_SCHEMA)))
 
 
 class PullLoad:
     """One run over a source's saved pages: `land` their records, then `finish`.
 
     `feed` is the entity that a pull is logged under, which lets list and detail pulls share a log
-    row and a cursor. `timed_by` names the list path and time field of a source whose cursor moves
-    with each pull. A `full_refresh` ignores cursors, and goes over logged pulls again.
+    row and a cursor. If the pulls of a run are `paired`, as a list is with its details, a new page in
+    one opens them all again. `timed_by` names the list path and time field of a source whose cursor
+    moves with each pull. A `full_refresh` ignores cursors, and goes over all pulls again.
 
     The windows here run over one row per pull, so the number of runs bounds them.
     """
@@ -61,29 +68,33 @@ class PullLoad:
         *,
         lands_in: str | None = None,
         feed: ColumnOrName = "entity",
+        paired: bool = False,
         timed_by: tuple[Column, str] | None = None,
         full_refresh: bool = False,
     ):
         self.warehouse = warehouse
         self.source = source
         self._lands_in = lands_in or source
-        own_pages = pages.where(F.col("source_name") == source)
-        self._pages = own_pages.withColumnRenamed("run_id", "_run_id")
+        self._feed = column(feed)
+        self._is_own = F.col("source_name") == source
         self._is_incremental = F.lit(not full_refresh)
-        history = warehouse.raw("ingest_log", missing_ok=True).where(F.col("source_name") == source)
+        history = warehouse.raw("ingest_log", missing_ok=True).where(self._is_own)
         self._cursors = stored_cursors(history).selectExpr("entity AS feed", "stored_cursor")
-        pulls = _summarize(self._pages, timed_by).withColumn("feed", column(feed))
-        self._pulls = materialize(self._with_history(pulls), "pulls")
+
+        saved = pages.where(self._is_own).withColumnRenamed("run_id", "_run_id")
+        self._saved_pulls = self._pulls_of(saved)
+        self._pages = saved.where(self._is_open(paired))
+        findings = F.bool_or("failed").alias("failed"), F.max("newest").alias("newest")
+        examined = self._pulls_of(_with_findings(self._pages, timed_by), *findings)
+        self._pulls = materialize(self._with_history(examined), "pulls")
         self._sound = self._pulls.where("NOT failed")
-        self._pending = self._sound.where("NOT is_logged")
-        self._landing = Landing(warehouse, self._lands_in, self._pending)
+        self._landing = Landing(warehouse, self._lands_in, self._sound)
 
     def pages(self, *entities: str) -> DataFrame:
-        """The pages of the pending pulls, each once, with their pull's `cursor` and load time."""
+        """The pages of the open, sound pulls, each once, with their pull's `cursor` and load time."""
         pages = self._pages.where(F.col("entity").isin(*entities)) if entities else self._pages
-        pull = ["entity", "_run_id"]
-        stamps = self._pending.select(*pull, "feed", "_batch", "_loaded_at", "cursor")
-        return lookup(pages, stamps, pull, "inner").dropDuplicates([*pull, "page_no"])
+        stamps = self._sound.select(*_PULL, "feed", "_batch", "_loaded_at", "cursor")
+        return lookup(pages, stamps, _PULL, "inner").dropDuplicates([*_PULL, "page_no"])
 
     def cursor_of(self, feed: str) -> Column:
         """The stored cursor of any of the source's feeds, whether or not it has pulls."""
@@ -94,92 +105,154 @@ class PullLoad:
         self._landing.append(records)
 
     def landed(self) -> DataFrame:
-        """The landed rows of all sound pulls, whether this run or an earlier one landed them."""
+        """The landed rows of the open pulls, whether this run or an earlier one landed them."""
         return landed_rows(self.warehouse, self._lands_in, self._sound)
 
     def finish(
-        self, unanswered: DataFrame | None = None, refused: DataFrame | None = None
+        self,
+        unsettled: DataFrame | None = None,
+        refused: DataFrame | None = None,
+        counted: Column | None = None,
     ) -> JobResult:
-        """Log the pending pulls, which moves their cursors.
+        """Log the open pulls, which moves their cursors. The result has the rows of all saved pulls.
 
-        `unanswered` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched;
-        the cursor stops at the earliest, so that they stay due. `refused` are batches that the job
-        itself found fault with; they are reported instead of being logged.
+        `unsettled` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched; the
+        cursor stops at the earliest, so that they stay due. `refused` are batches that the job itself
+        found fault with; they are reported instead of being logged. `counted` tells records from any
+        other rows that the job lands.
         """
-        finished = self._pending.where("NOT batch_failed")
-        # A failure stops being reported once a later pull has been logged, which made up for it.
-        problems = self._pulls.where("failed AND NOT is_overtaken").select("entity", "_run_id")
+        pulls = self._pulls
         if refused is not None:
-            problems = stack([problems, refused.drop("_batch")])
-            finished = finished.join(refused, "_batch", "left_anti")
-        about = ("feed", "_run_id", "_loaded_at", "stored_cursor")
-        loaded = self.landed().groupBy("_batch").agg(
-            F.count("*").alias("rows_loaded"), F.max("_modified_at").alias("newest")
-        )
-        runs = (
-            stack([finished.select("_batch", *about, F.lit(0).alias("rows_loaded")), loaded])
-            .groupBy("_batch")
-            .agg(*(F.max(name).alias(name) for name in (*about, "rows_loaded", "newest")))
-            .where(F.isnotnull("feed"))
+            marks = refused.select("_batch", F.lit(True).alias("is_refused"))
+            pulls = pulls.join(marks, "_batch", "left").withColumn(
+                "batch_failed", F.col("batch_failed") | holds("is_refused")
+            )
+        landed = self.landed() if counted is None else self.landed().where(counted)
+        finished = pulls.where("NOT batch_failed")
+        log_runs(self.warehouse, self.source, _log_rows(finished, landed, unsettled))
+
+        # A refused pull stays open, so that it is judged and reported again.
+        examined = pulls if refused is None else pulls.where(~holds("is_refused"))
+        _append(self.warehouse, _EXAMINED, self.source, examined.select(*_PULL, "pages", "failed"))
+        failed = self._failures()
+        return JobResult(
+            f"{self.source} ingest",
+            landed_rows(self.warehouse, self._lands_in, self._saved_pulls),
+            failed if refused is None else stack([failed, refused.drop("_batch")]),
         )
 
-        in_order = Window.partitionBy("feed").orderBy("_run_id")
-        reached = F.max("newest").over(in_order)
-        if unanswered is not None:
-            waiting = unanswered.groupBy("feed").agg(F.min("_modified_at").alias("waiting_since"))
-            runs, reached = runs.join(waiting, "feed", "left"), F.least(reached, "waiting_since")
-        rows = runs.withColumn("watermark", F.greatest("stored_cursor", reached)).select(
-            F.col("feed").alias("entity"),
-            F.col("_run_id").alias("run_id"),
-            "rows_loaded",
-            F.col("_loaded_at").alias("ran_at"),
-            "watermark",
-            F.coalesce(F.lag("watermark").over(in_order), "stored_cursor").alias("cursor_before"),
+    def _pulls_of(self, pages: DataFrame, *findings: Column) -> DataFrame:
+        """One row per pull. Without `findings` this reads none of the bodies."""
+        return (
+            pages.groupBy(*_PULL)
+            .agg(
+                F.count_distinct("page_no").alias("pages"),
+                F.min("fetched_at").alias("_not_before"),
+                F.max("fetched_at").alias("fetched_at"),
+                *findings,
+            )
+            .withColumn("feed", self._feed)
+            .withColumn("_batch", F.concat_ws("/", "feed", "_run_id"))
         )
-        log_runs(self.warehouse, self.source, rows)
-        return JobResult(f"{self.source} ingest", self.landed(), problems)
+
+    def _examined(self) -> DataFrame:
+        stored = self.warehouse.own(_EXAMINED, f"{_EXAMINED_SCHEMA}, source_name string")
+        return stored.where(self._is_own)
+
+    def _is_open(self, paired: bool) -> Column:
+        """Picks the pages of the new pulls. It is made of literals, so that it reaches the scan."""
+        known = self._examined().where(self._is_incremental)
+        new = self._saved_pulls.join(known, [*_PULL, "pages"], "left_anti").select(*_PULL).collect()
+        in_new_run = F.col("_run_id").isin(sorted({run for _, run in new}))
+        is_new_pull = F.concat_ws("/", *_PULL).isin(["/".join(pull) for pull in new])
+        return in_new_run if paired else in_new_run & is_new_pull
 
     def _with_history(self, pulls: DataFrame) -> DataFrame:
         """Add what the run log knows of each pull, and the cursor that it starts from."""
-        is_source = F.col("source_name") == self.source
-        logged = run_log(self.warehouse).where(is_source & self._is_incremental)
-        done = logged.selectExpr("entity AS feed", "run_id AS _run_id", "true AS is_logged")
-
+        logged = (
+            run_log(self.warehouse)
+            .where(self._is_own)
+            .groupBy(F.concat_ws("/", "entity", "run_id").alias("_batch"))
+            .agg(F.sum("rows_loaded").alias("rows_logged"))
+        )
         in_order = Window.partitionBy("feed").orderBy("_run_id")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         same_run = in_order.rangeBetween(Window.currentRow, Window.currentRow)
-        logged_run = F.when(F.col("is_logged"), F.col("_run_id"))
-        last_logged = F.max(logged_run).over(Window.partitionBy("feed"))
         # Whatever a pull doesn't land is no newer than its cursor, so the cursor that each pull
         # starts from is a running maximum. No pull has to wait for the one before it.
         seen = F.max(F.when(~F.col("failed"), F.col("newest"))).over(earlier)
         return (
             pulls.join(self._cursors, "feed", "left")
-            .join(done.distinct(), ["feed", "_run_id"], "left")
+            .join(logged, "_batch", "left")
             .withColumns(
                 {
-                    "is_logged": holds("is_logged"),
-                    "is_overtaken": holds(F.col("_run_id") < last_logged),
                     "batch_failed": F.bool_or("failed").over(same_run),
                     "cursor": F.when(self._is_incremental, F.greatest("stored_cursor", seen)),
-                    "_batch": F.concat_ws("/", "feed", "_run_id"),
                     "_loaded_at": F.max("fetched_at").over(same_run),
                 }
             )
-            .withColumn("load_date", utc_date("_loaded_at"))
+        )
+
+    def _failures(self) -> DataFrame:
+        """The failed pulls, until a later run of their feed has gone through and made up for them."""
+        outcomes = self._examined().join(self._saved_pulls, [*_PULL, "pages"])
+        run_failed = F.bool_or("failed").over(Window.partitionBy("feed", "_run_id"))
+        last_sound = F.max(F.when(~F.col("run_failed"), F.col("_run_id"))).over(Window.partitionBy("feed"))
+        return (
+            outcomes.repartition("feed")
+            .withColumn("run_failed", run_failed)
+            .withColumn("is_made_up_for", holds(F.col("_run_id") < last_sound))
+            .where("failed AND NOT is_made_up_for")
+            .select(*_PULL)
+            .union(self._pulls.where("failed").select(*_PULL))
+            .distinct()
         )
 
 
-def _summarize(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
-    """One row per pull: whether it `failed`, when it was fetched, and its `newest` record."""
-    pages = with_bodies(spread(pages, "_run_id", "page_no"))
-    newest = F.lit(None).cast("timestamp")
+def _with_findings(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
+    """Add whether a page has `failed` its pull, and the time of its `newest` record."""
+    pages, newest = with_bodies(pages), F.lit(None).cast("timestamp")
     if timed_by:
         path, time_field = timed_by
         pages = pages.withColumn("records", list_at(path))
         newest = latest_time("records", time_field)
-    return pages.groupBy("entity", "_run_id").agg(
-        F.bool_or(fails_pull()).alias("failed"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.max(newest).alias("newest"),
+    return pages.withColumns({"failed": fails_pull(), "newest": newest})
+
+
+def _log_rows(pulls: DataFrame, landed: DataFrame, unsettled: DataFrame | None) -> DataFrame:
+    """A row per batch. One that was logged before gets another only for new rows or a new cursor."""
+    about = ("feed", "_run_id", "_loaded_at", "stored_cursor", "rows_logged")
+    loaded = landed.groupBy("_batch").agg(
+        F.count("*").alias("rows_landed"), F.max("_modified_at").alias("newest")
+    )
+    runs = (
+        stack([pulls.select("_batch", *about, F.lit(0).alias("rows_landed")), loaded])
+        .groupBy("_batch")
+        .agg(*(F.max(name).alias(name) for name in (*about, "rows_landed", "newest")))
+        .where(F.isnotnull("feed"))
     )
+
+    in_order = Window.partitionBy("feed").orderBy("_run_id")
+    reached = F.max("newest").over(in_order)
+    if unsettled is not None:
+        waiting = unsettled.groupBy("feed").agg(F.min("_modified_at").alias("waiting_since"))
+        runs = runs.join(waiting, "feed", "left")
+        reached = F.when(reached.isNotNull(), F.least(reached, "waiting_since"))
+    return (
+        runs.withColumn("watermark", F.greatest("stored_cursor", reached))
+        .withColumns(
+            {
+                "entity": F.col("feed"),
+                "run_id": F.col("_run_id"),
+                "rows_loaded": F.col("rows_landed") - or_zero("rows_logged"),
+                "ran_at": F.col("_loaded_at"),
+                "cursor_before": F.coalesce(F.lag("watermark").over(in_order), "stored_cursor"),
+            }
+        )
+        .where("rows_logged IS NULL OR rows_loaded > 0 OR NOT watermark <=> cursor_before")
+    )
+
+
+def _append(warehouse: Warehouse, table: str, source: str, rows: DataFrame) -> None:
+    """The rows, one per pull, go into one file, so that all or none become visible."""
+    warehouse.append(table, rows.drop("source_name").coalesce(1), within=f"source_name={source}")

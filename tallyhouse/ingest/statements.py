@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.extract import station_statements
 from tallyhouse.functions.fields import to_payload
 from tallyhouse.functions.text import holds
-from tallyhouse.ingest.files import FileLoad, as_records, load_outcome, manifest
+from tallyhouse.ingest.files import FileLoad, as_records, load_outcome, manifest, needs_attention
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.files import MEBIBYTE, has_extension, in_folder, is_larger_than
+from tallyhouse.sources.files import has_extension, in_folder, is_larger_than
 from tallyhouse.sources.pdf import STATEMENT_FOLDER, pdf_runs
 from tallyhouse.sources.warehouse import Warehouse
 
-MAX_STATEMENT_BYTES = 20 * MEBIBYTE
-
 
 def land_statements(
     warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS
@@ -23,7 +21,7 @@ def land_statements(
     """Land the lines of each new statement, but only if they agree with its printed totals."""
     skip = (
         F.when(~has_extension("pdf"), "not_pdf")
-        .when(is_larger_than(MAX_STATEMENT_BYTES), "too_large")
+        .when(is_larger_than(settings.max_statement_bytes), "too_large")
         .when(F.col("ok"), "already_loaded")
     )
     files = files.where(in_folder(STATEMENT_FOLDER))
@@ -44,8 +42,8 @@ def land_statements(
         F.when(is_sound, F.col("line_count")).otherwise(0).alias("lines_landed"),
         F.when(is_sound, F.col("lines_amount")).alias("lines_amount"),
     )
-    failed = outcomes.where(F.col("outcome") == "failed")
-    return JobResult("station statements", rows, failed.select("file_id", "file_name", "problems"))
+    problems = outcomes.where(needs_attention()).select("file_id", "file_name", "outcome", "problems")
+    return JobResult("station statements", rows, problems)
 
 
 def _lines(load: FileLoad, printed: DataFrame) -> DataFrame:

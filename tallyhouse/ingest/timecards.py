@@ -25,7 +25,7 @@ def land_timecards(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     dated = dated.where(iso_date("work_date").isNotNull())
     load.land(_cards(dated))
     load.land(_markers(dated, entity_rows(load.landed(), "timecards")))
-    return load.finish()
+    return load.finish(counted=F.col("entity") == "timecards")
 
 
 def _cards(pages: DataFrame) -> DataFrame:

@@ -8,12 +8,20 @@ from tallyhouse.extract.support_invoices import keyed_accounts
 from tallyhouse.extract.vendor_reports import FORMATS, report_records
 from tallyhouse.functions.fields import to_payload
 from tallyhouse.functions.text import holds, non_empty
-from tallyhouse.ingest.files import FileLoad, as_records, load_outcome, manifest, with_landed_counts
+from tallyhouse.ingest.files import (
+    FileLoad,
+    as_records,
+    load_outcome,
+    manifest,
+    needs_attention,
+    with_landed_counts,
+)
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.results import JobResult
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.files import MEBIBYTE, in_folder, is_larger_than
+from tallyhouse.sources.files import in_folder, is_larger_than
 from tallyhouse.sources.pdf import INVOICE_FOLDER, RECURRING_FOLDER, pdf_runs
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,7 +31,6 @@ REPORT_TABLES = {
     RECURRING_FOLDER: "station_recurring",
     INVOICE_FOLDER: "support_accounts",
 }
-MAX_REPORT_BYTES = 25 * MEBIBYTE
 
 UPLOAD_LOG = "upload_log"
 _UPLOAD_LOG_SCHEMA = """
@@ -38,11 +45,14 @@ def land_uploads(
     """Land each upload once, or quarantine it: the upload log says which, and why.
 
     This is for drop folders that people upload to. A rejected file is reported once and not tried
-    again; whoever sent it uploads a better one. Empty files are still under way, and are ignored.
+    again, unless it was too large and the limit has been raised; whoever sent it uploads a better one.
+    Empty files are still under way, and are ignored.
     """
     files = files.where(in_folder(*REPORT_TABLES) & is_larger_than(0))
     logged = upload_log(warehouse).selectExpr("file_key", "status", "reason AS logged_reason")
-    skip = F.when(F.isnotnull("status"), "seen").when(is_larger_than(MAX_REPORT_BYTES), "too_large")
+    too_large = is_larger_than(settings.max_report_bytes)
+    fits_now = holds(F.col("logged_reason") == "too_large") & ~too_large
+    skip = F.when(F.isnotnull("status") & ~fits_now, "seen").when(too_large, "too_large")
     load = FileLoad(warehouse, files, logged, skip, settings)
     _land_reports(load)
 
@@ -71,15 +81,17 @@ def land_uploads(
 
 
 def upload_log(warehouse: Warehouse) -> DataFrame:
-    """One row per upload that has been processed or quarantined."""
-    return warehouse.own(UPLOAD_LOG, _UPLOAD_LOG_SCHEMA)
+    """One row per upload that has been processed or quarantined, as of its last attempt."""
+    attempts = warehouse.own(UPLOAD_LOG, _UPLOAD_LOG_SCHEMA)
+    return greatest_per_key(attempts, ["file_key"], [~F.col("reason").eqNullSafe("too_large")])
 
 
 def land_shared_folders(
     warehouse: Warehouse, files: DataFrame, settings: Settings = DEFAULTS
 ) -> JobResult:
     """Land the new and changed reports of folders whose files stay in place, and retry failures."""
-    skip = F.when(is_larger_than(MAX_REPORT_BYTES), "too_large").when(F.col("ok"), "already_loaded")
+    too_large = is_larger_than(settings.max_report_bytes)
+    skip = F.when(too_large, "too_large").when(F.col("ok"), "already_loaded")
     files = files.where(in_folder(*REPORT_TABLES))
     load = FileLoad(warehouse, files, manifest(warehouse), skip, settings)
     _land_reports(load)
@@ -94,7 +106,7 @@ def land_shared_folders(
     outcomes = materialize(outcomes, "outcomes")
     load.record(outcomes, is_loaded, "rows_landed")
     rows = outcomes.select("file_id", "file_key", "outcome", "rows_landed")
-    return JobResult("shared folders", rows, rows.where(F.col("outcome") == "failed"))
+    return JobResult("shared folders", rows, rows.where(needs_attention()))
 
 
 def _land_reports(load: FileLoad) -> None:

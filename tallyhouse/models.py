@@ -5,8 +5,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.functions.text import holds
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
@@ -74,12 +75,24 @@ def _top_level(descriptions: Mapping[str, str]) -> list[str]:
 
 
 class Tables:
-    """The models of one warehouse as DataFrames. With `lazy`, nothing is computed or written."""
+    """The models of one warehouse as DataFrames.
 
-    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS, lazy: bool = False):
+    With `lazy`, nothing is computed or written. With `missing_ok`, an absent raw table is empty. With
+    `landed_by`, rows that landed later are left out, which rebuilds the models as they were then.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        settings: Settings = DEFAULTS,
+        *,
+        lazy: bool = False,
+        missing_ok: bool = False,
+        landed_by: Column | None = None,
+    ):
         self.warehouse = warehouse
         self.settings = settings
-        self._lazy = lazy
+        self._lazy, self._missing_ok, self._landed_by = lazy, missing_ok, landed_by
         self._frames: dict[Model | str, DataFrame] = {}
         self._locks: dict[Model | str, Lock] = {}
 
@@ -118,6 +131,8 @@ class Tables:
 
     def _load(self, source: Model | str) -> DataFrame:
         if isinstance(source, str):
-            return self.warehouse.raw(source)
+            rows = self.warehouse.raw(source, self._missing_ok)
+            is_cut_off = self._landed_by is not None and "_loaded_at" in rows.columns
+            return rows.where(~holds(rows["_loaded_at"] > self._landed_by)) if is_cut_off else rows
         frame = self.build(source)
         return materialize(frame, source.name) if source.reused and not self._lazy else frame

@@ -34,12 +34,13 @@ def saturdays(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def fill_gaps(
-    series: DataFrame, period: str, step: str, last: date, keep_null: Sequence[str] = ()
+    series: DataFrame, period: str, step: str, last: date | None = None, keep_null: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the missing periods from a series' first through `last`, with measures of 0."""
-    series = series.where(F.col(period) <= last)
+    """Add the missing periods from a series' first through `last` or its own, with measures of 0."""
+    series = series.where(F.col(period) <= last) if last else series
     following = F.lead(period).over(through_time(period))
-    spread = series.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(last))).select(
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last), F.col(period))
+    spread = series.withColumn("_until", until).select(
         "*", each_period(period, "_until", step).alias("_period")
     )
     is_own = F.col("_period") == F.col(period)
@@ -62,3 +63,9 @@ def through_time(*period: str, whole: bool = False) -> WindowSpec:
 def to_date_in(unit: str, period: str) -> WindowSpec:
     """From the start of a period's 'month' or 'year' through the period itself."""
     return Window.partitionBy(F.trunc(period, unit)).orderBy(period)
+
+
+def month_before(value: Column, in_order: WindowSpec) -> Column:
+    """A value in the calendar month before a row's `month`; null if that month has no row."""
+    is_adjacent = F.lag("month").over(in_order) == F.add_months("month", -1)
+    return F.when(is_adjacent, F.lag(value).over(in_order))

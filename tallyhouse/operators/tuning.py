@@ -3,28 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size one task is quick enough. From the second on, per core, a table has enough
-# row groups to keep every core busy by itself.
-WORTH_SPREADING_BYTES = 512 * 1024
-SPLITS_BY_ITSELF_BYTES = 32 * 1024**2
-
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """`withColumns` for costly expressions, which Catalyst would copy into any filter on them."""
     values = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
     kept = (name for name in rows.columns if name not in columns)
     return rows.select(*kept, F.explode(values).alias("_once")).select("*", "_once.*").drop("_once")
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a small table among all cores before costly work on its rows.
-
-    A scan can't split a Parquet row group, so such a table would be one task's. Large tables and
-    streams are left alone.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    is_small = WORTH_SPREADING_BYTES < size < cores * SPLITS_BY_ITSELF_BYTES
-    return rows.repartition(cores, *by) if is_small else rows

@@ -33,35 +33,25 @@ def latest_version(
     return greatest_per_key(identified, [*within, "_source_id"], order)
 
 
-def latest_listed(
-    landed: DataFrame, order: Sequence[ColumnOrName] = BY_MODIFIED, least_share: float = 0.0
-) -> DataFrame:
-    """`latest_version` for a source that lists everything on each run and deletes by omission.
-
-    A run that lists less than `least_share` of what the fullest run did is taken to have been cut
-    short. It adds and updates records, but deletes none.
-    """
+def latest_listed(landed: DataFrame, order: Sequence[ColumnOrName] = BY_MODIFIED) -> DataFrame:
+    """`latest_version` for a source that lists everything on each run and deletes by omission."""
     identified = landed.where(F.col("_source_id").isNotNull())
-    runs = identified.groupBy("_run_id")
-    stamp = F.struct(F.max("_loaded_at").alias("_loaded_at"), "_run_id").alias("stamp")
-    if least_share:
-        sized = runs.agg(stamp, F.count_distinct("_source_id").alias("size"))
-        whole = sized.where(F.col("size") >= sized.agg(F.max("size") * least_share).scalar())
-    else:
-        whole = runs.agg(stamp)
-    newest = whole.agg(F.max("stamp")).scalar()
-    is_in_newest = F.col("_run_id") == newest["_run_id"]
-    came_since = F.col("_loaded_at") > newest["_loaded_at"]
-    listed = identified.where(is_in_newest | came_since).select("_source_id").distinct()
+    runs = identified.groupBy("_run_id").agg(F.max("_loaded_at").alias("_loaded_at"))
+    newest = runs.agg(F.max(F.struct("_loaded_at", "_run_id"))["_run_id"]).scalar()
+    listed = identified.where(F.col("_run_id") == newest).select("_source_id").distinct()
     return latest_version(identified, order).join(listed, "_source_id", "left_semi")
 
 
-def latest_snapshot(landed: DataFrame, group: str) -> DataFrame:
-    """Every row of each group's newest load. Older loads never fill its gaps."""
+def newest_loads(landed: DataFrame, group: str) -> DataFrame:
+    """When each group was last loaded."""
     grouped = landed.where(F.col(group).isNotNull())
-    newest = grouped.groupBy(group).agg(F.max("_loaded_at").alias("_loaded_at"))
+    return grouped.groupBy(group).agg(F.max("_loaded_at").alias("_loaded_at"))
+
+
+def latest_snapshot(landed: DataFrame, group: str, newest: DataFrame) -> DataFrame:
+    """Every row of the groups' `newest_loads`. Older loads never fill their gaps."""
     # Most of the table is superseded loads; this drops them at the scan instead of the join.
-    recent = grouped.where(F.col("_loaded_at") >= newest.agg(F.min("_loaded_at")).scalar())
+    recent = landed.where(F.col("_loaded_at") >= newest.agg(F.min("_loaded_at")).scalar())
     return lookup(recent, newest, [group, "_loaded_at"], "left_semi")
 
 

@@ -4,6 +4,8 @@ import tomllib
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+MEBIBYTE = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LeadEvents:
@@ -33,20 +35,26 @@ class Settings:
     monthly_recurring_deal_target: int = 28
     # An email or phone on more profiles than this is a placeholder, not a household.
     household_size: int = 4
-    # A customer list shorter than this share of the longest one deletes nobody; 0 trusts them all.
-    least_listed_share: float = 0.0
+    # One task decodes a whole file. Larger ones than this are reported instead of being loaded.
+    max_report_bytes: int = 25 * MEBIBYTE
+    max_statement_bytes: int = 20 * MEBIBYTE
+    max_export_bytes: int = 50 * MEBIBYTE
     # Whether the audit forgets support accounts that the vendor's newest invoice no longer lists.
     newest_support_invoice_only: bool = False
     # Billing of a settled project is fetched again once in this many days.
     recheck_days: int = 7
     # Deals created earlier have no usable stage history.
     stage_history_since: date = date(2023, 1, 1)
+    # When the subscription leak was last reported; its movement is shown from then.
+    last_report_at: datetime = datetime(2026, 10, 12, 9, 15, tzinfo=UTC)
+    # The first day that is kept in the current ledger rather than in the old books.
+    books_moved_on: date = date(2022, 4, 1)
     # Years whose old books were condensed, so that no full general ledger exists.
     totals_only_years: tuple[int, ...] = (2011, 2012, 2013, 2014)
 
     def __post_init__(self) -> None:
-        if self.now.tzinfo is None:
-            raise ValueError("now needs a time zone")
+        if self.now.tzinfo is None or self.last_report_at.tzinfo is None:
+            raise ValueError("now and last_report_at need a time zone")
 
     @property
     def today(self) -> date:

@@ -13,12 +13,13 @@ from tallyhouse.operators.versions import greatest_per_key
 
 # What pairs a listed record with its detail page.
 REQUEST = ["_run_id", "request_key"]
+NOT_FOUND, GONE, TOO_MANY_REQUESTS = 404, 410, 429
 # A fraction with more digits than a double holds.
 _LONG_FRACTION = r"(?<![\d.])(?=[\d.]{17})\d+\.\d"
 
 
 def with_bodies(pages: DataFrame) -> DataFrame:
-    """Add `body`: the parsed response, or null if it isn't JSON."""
+    """Add `body`: the parsed response, or null if it isn't JSON. A repeated key's last value counts."""
     # The parser stops after one value; wrapping it makes trailing garbage an error.
     wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), "response_body", F.lit("}]")))
     return computed_once(pages, body=F.try_variant_get(wrapped, "$[0].body", "variant"))
@@ -33,6 +34,11 @@ def is_answered() -> Column:
     return (F.col("http_status") == 200) & F.isnotnull("response_body")
 
 
+def is_gone() -> Column:
+    """Whether a request was for something that no longer exists, so that asking again is no use."""
+    return F.col("http_status").isin(NOT_FOUND, GONE)
+
+
 def is_object(variant: str, path: str = "$") -> Column:
     return F.try_variant_get(variant, path, "struct<>").isNotNull()
 
@@ -47,15 +53,25 @@ def first_list(*paths: Column | str) -> Column:
     return F.coalesce(*(F.when(list_at(F.lit(path)).isNotNull(), F.lit(path)) for path in paths))
 
 
-def page_records(pages: DataFrame, path: Column) -> DataFrame:
-    """One row per object in each page's list: parsed as `_item`, as text in `payload`.
+def text_at(path: Column) -> Column:
+    """The JSON at a path as the source wrote it, with its key order and number forms.
 
-    The text keeps the source's key order and number forms. It passes through doubles on the way,
-    so a page with longer fractions is written out from the parsed form, which is exact.
+    It is null where it could differ from the parsed `body`: this reader passes numbers through
+    doubles, and of a repeated key on the path it would follow the first.
     """
     body = F.col("response_body")
-    listed = F.call_function("get_json_object", body, path)
-    texts = F.when(~body.rlike(_LONG_FRACTION), F.from_json(listed, "array<string>"))
+
+    def is_repeated(key: Column) -> Column:
+        quoted = F.concat(F.lit('"'), key, F.lit('"'))
+        return F.call_function("substring_index", body, quoted, F.lit(2)) != body
+
+    may_differ = F.exists(F.split(path, r"\."), is_repeated) | body.rlike(_LONG_FRACTION)
+    return F.when(~may_differ, F.call_function("get_json_object", body, path))
+
+
+def page_records(pages: DataFrame, path: Column) -> DataFrame:
+    """One row per object in each page's list: parsed as `_item`, as text in `payload`."""
+    texts = F.from_json(text_at(path), "array<string>")
     pairs = F.arrays_zip(list_at(path).alias("parsed"), F.coalesce(texts, F.array()).alias("text"))
     return (
         pages.select("*", F.posexplode(pairs).alias("_index", "pair"))

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.sources import storage
 from tallyhouse.sources.warehouse import Warehouse
 
-MEBIBYTE = 1024 * 1024
 LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
-FEW_FILES = 1_000
 
+_IN_FOLDER = "in_folder"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,22 +37,19 @@ def stream_drop_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The files whose `file_id` is in `wanted`, reading as few other files' bytes as possible.
+    """The files whose `file_id` is in `wanted`, which also has their `modified_at`.
 
-    A join would drop the others only after reading them. A nightly run wants a few files out of a
-    large archive, so up to `FEW_FILES` ids become a filter that reaches the scan. Beyond that, the
-    scan gets the range of their sizes and times, and a join does the rest.
+    In a folder, no other file is opened: the ids become a filter on its listing. Spark holds that
+    listing in memory anyway, and they are no more than a part of it. In a table, bytes can be skipped
+    only by the row group, so the scan gets the oldest time and a join does the rest.
     """
-    ids = [file_id for (file_id,) in wanted.select("file_id").take(FEW_FILES + 1)]
-    if len(ids) <= FEW_FILES:
+    if files.schema["file_bytes"].metadata.get(_IN_FOLDER):
+        ids = (file_id for (file_id,) in wanted.select("file_id").toLocalIterator())
         quoted = ("'" + re.sub(r"['\\{]", r"\\\g<0>", file_id) + "'" for file_id in ids)
         return files.where(f"file_id IN ({', '.join(quoted) or 'NULL'})")
-    largest, oldest = wanted.agg(
-        F.max(or_zero("size_bytes")), F.min(F.unix_micros("modified_at"))
-    ).first()
-    fits = F.isnull("size_bytes") | (F.col("size_bytes") <= largest)
-    in_range = fits & (F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-    return files.where(in_range).join(wanted, "file_id", "left_semi")
+    oldest = wanted.agg(F.min("modified_at")).scalar()
+    ids = wanted.select("file_id").distinct()
+    return files.where(F.col("modified_at") >= oldest).join(ids, "file_id", "left_semi")
 
 
 def has_extension(*extensions: str) -> Column:
@@ -96,5 +91,5 @@ def _as_uploads(reader: DataFrameReader | DataStreamReader, root: str) -> DataFr
         F.lit(None).cast("string").alias("md5_checksum"),
         F.unix_millis("modificationTime").alias("file_version"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+        F.col("content").alias("file_bytes", metadata={_IN_FOLDER: True}),
     )

@@ -6,6 +6,11 @@ LANDING = """
     entity string, _source_id string, payload string,
     _modified_at timestamp, _loaded_at timestamp, _run_id string
 """
+# The same with its partition columns last, which is where a stream puts them once it finds any.
+PARTITIONED_LANDING = """
+    _source_id string, payload string, _modified_at timestamp, _loaded_at timestamp,
+    _run_id string, entity string, load_date date
+"""
 # Where a landed row came from: its pull or file, and its place in it.
 PROVENANCE = "_batch string, _position string"
 

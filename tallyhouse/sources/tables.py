@@ -8,7 +8,9 @@ remove. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ MARKER = "_table.json"
 VERSION = "_version"
 
 
+class Batch(NamedTuple):
+    """A micro-batch. A stream that starts from a new checkpoint is a new one, and counts from 0."""
+
+    stream: str
+    number: int
+
+
 class Table:
     """A table that is replaced whole, with its descriptions."""
 
@@ -50,10 +59,10 @@ class Table:
         """Version folders that `read` no longer uses."""
         return sorted(set(self._versions()) - set(self._live()))
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this micro-batch, or a later one, has been applied already."""
-        applied = self._facts().get("batch_id") if self.exists() else None
-        return batch_id is not None and applied is not None and batch_id <= applied
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this micro-batch, or a later one of its stream, has been applied already."""
+        last = self._last_batch() if batch else None
+        return last is not None and batch.stream == last.stream and batch.number <= last.number
 
     @property
     def schema(self) -> StructType:
@@ -70,6 +79,10 @@ class Table:
     def _live(self) -> list[str]:
         return self._versions()[-1:]
 
+    def _last_batch(self) -> Batch | None:
+        applied = self._facts().get("batch") if self.exists() else None
+        return Batch(*applied) if applied else None
+
     def _facts(self) -> dict:
         versions = self._versions()
         if not versions:
@@ -89,7 +102,11 @@ class Table:
 
 
 class SlicedTable(Table):
-    """A table in which a load replaces only its own slices, such as shards or days."""
+    """A table in which a load replaces only its own slices, such as shards or days.
+
+    Each load stores the version that now holds each slice, and its marker names the versions that hold
+    any. A read opens that one list, and only for the versions that have lost some of their slices.
+    """
 
     def __init__(
         self,
@@ -103,48 +120,91 @@ class SlicedTable(Table):
         self.partition_by = list(partition_by)
 
     def replace_slices(
-        self, rows: DataFrame, slices: DataFrame | None = None, batch_id: int | None = None
+        self, rows: DataFrame, slices: DataFrame | None = None, batch: Batch | None = None
     ) -> None:
         """Replace the slices that `rows` has, or the given `slices`, which may end up empty."""
-        if self.has_batch(batch_id):
+        if self.has_batch(batch):
             return
         folder = self._new_version()
+        version = folder.rpartition("=")[2]
         # Rebalancing gives a partition few files, yet splits one that is too big for a task.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         balanced.write.partitionBy(*self.partition_by).parquet(folder)
-        replaced = (rows if slices is None else slices).select(*self.slice_by).distinct()
-        replaced.write.parquet(self._slices_of(folder))
-        self._commit(folder, rows.schema, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
-        schema = self.schema
-        rows = self._read_versions(self.path, self._live(), schema)
-        if len(self._versions()) > 1:
-            rows = lookup(
-                rows, self._owners(), [*self.slice_by, VERSION], "left_semi", match_nulls=True
-            )
+        replaced = (rows if slices is None else slices).select(*self.slice_by).distinct()
+        owners = replaced.withColumn(VERSION, F.lit(version))
+        intact, worn = [], []
+        if self.exists():
+            owners, intact, worn = self._carry_forward(owners)
+        owners.write.parquet(self._slices_of(folder))
+        self._commit(folder, rows.schema, batch=batch, intact=[*intact, version], worn=worn)
+        storage.write_text(f"{self.path}/loads/{version}.txt", version)
+
+    def read(self, versions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of them that some `versions` loaded."""
+        facts, schema = self._facts(), self.schema
+        intact, worn = (
+            [self._folder_of(version) for version in facts[state] if version in (versions or [version])]
+            for state in ("intact", "worn")
+        )
+        rows = self._read_versions(intact, schema)
+        if worn:
+            key = [*self.slice_by, VERSION]
+            stored = self._read_versions(worn, schema)
+            rows = rows.unionByName(lookup(stored, self._owners(), key, "left_semi", match_nulls=True))
         return rows.select(*schema.names)
 
+    def slices(self, versions: Collection[str]) -> DataFrame:
+        """The slices that these versions loaded and that no later one has replaced."""
+        return self._owners().where(F.col(VERSION).isin(*versions)).drop(VERSION)
+
+    def stream_loads(self, loads_per_batch: int) -> DataFrame:
+        """A stream with the `version` of each load, from when that has been committed."""
+        options = {"pathGlobFilter": "*.txt", "maxFilesPerTrigger": loads_per_batch}
+        return self.spark.readStream.options(**options).text(f"{self.path}/loads").toDF("version")
+
+    def _carry_forward(self, loaded: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+        """The slices' owners after a load, and the earlier versions that keep all and some of theirs."""
+        owners = (
+            self._owners()
+            .withColumn("before", F.col(VERSION))
+            .unionByName(loaded, allowMissingColumns=True)
+            .groupBy(*self.slice_by)
+            .agg(F.max(VERSION).alias(VERSION), F.max("before").alias("before"))
+        )
+        stays = F.col(VERSION) == F.col("before")
+        losers = owners.dropna(subset=["before"]).groupBy("before").agg(
+            F.bool_or(stays).alias("keeps_some"), F.bool_and(stays).alias("keeps_all")
+        )
+        keeps_some = dict(losers.where("NOT keeps_all").drop("keeps_all").collect())
+        facts = self._facts()
+        intact = [version for version in facts["intact"] if version not in keeps_some]
+        worn = [version for version in {*facts["worn"], *keeps_some} if keeps_some.get(version, True)]
+        return owners.drop("before"), intact, sorted(worn)
+
     def _live(self) -> list[str]:
-        *earlier, last = self._versions()
-        owners = self._owners().select(VERSION).distinct().collect() if earlier else []
-        in_use = tuple(f"={version}" for (version,) in owners)
-        return [*(folder for folder in earlier if folder.endswith(in_use)), last]
+        facts = self._facts()
+        return sorted(map(self._folder_of, facts["intact"] + facts["worn"]))
 
     def _owners(self) -> DataFrame:
         """The version that last replaced each slice."""
         schema = self.schema
-        keys = StructType([schema[name] for name in self.slice_by])
-        lists = [self._slices_of(folder) for folder in self._versions()]
-        slices = self._read_versions(f"{self.path}/slices", lists, keys)
-        return slices.groupBy(*self.slice_by).agg(F.max(VERSION).alias(VERSION))
+        keys = StructType([schema[name] for name in self.slice_by]).add(VERSION, "string")
+        return self.spark.read.schema(keys).parquet(self._slices_of(self._versions()[-1]))
+
+    def _folder_of(self, version: str) -> str:
+        return f"{self._location}/{VERSION}={version}"
+
+    @cached_property
+    def _location(self) -> str:
+        return storage.qualified(self.path)
 
     def _slices_of(self, folder: str) -> str:
-        return f"{self.path}/slices/{folder.rpartition('/')[2]}"
+        return f"{self.path}/slices/{folder.rpartition('=')[2]}"
 
-    def _read_versions(self, base: str, folders: list[str], schema: StructType) -> DataFrame:
+    def _read_versions(self, folders: list[str], schema: StructType) -> DataFrame:
         with_version = StructType(list(schema)).add(VERSION, "string")
-        return self.spark.read.schema(with_version).option("basePath", base).parquet(*folders)
+        return self.spark.read.schema(with_version).option("basePath", self.path).parquet(*folders)
 
 
 class MergedTable(Table):
@@ -152,7 +212,8 @@ class MergedTable(Table):
 
     `merge` reduces any rows to one per key, and must give the same result however they are
     batched. An upsert stores just the changed keys and `read` merges them in; after
-    `compact_after` such versions the table is written out whole again.
+    `compact_after` such versions the table is written out whole again. A new stream reads its input
+    from the beginning, so its first batch starts the table afresh.
     """
 
     _WHOLE = "-whole"
@@ -168,15 +229,15 @@ class MergedTable(Table):
         self.merge = merge
         self.compact_after = compact_after
 
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        if self.has_batch(batch_id):
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        if self.has_batch(batch):
             return
-        live = self._live()
+        live = [] if batch and batch.number == 0 else self._live()
         compact = len(live) > self.compact_after
         rows = self.merge(changes.unionByName(super().read()) if compact else changes)
         folder = self._new_version(self._WHOLE if compact or not live else "")
         rows.write.parquet(folder)
-        self._commit(folder, rows.schema, batch_id=batch_id)
+        self._commit(folder, rows.schema, batch=batch)
 
     def read(self) -> DataFrame:
         rows = super().read()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import scratch_path
 from tallyhouse.sources import storage
-from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.sources.schemas import LANDING, PARTITIONED_LANDING, RAW_TABLES
 from tallyhouse.sources.tables import SlicedTable, Table
 
 # Feeds that are reloaded slice by slice: (what makes a slice, partition column).
@@ -36,6 +36,8 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.base = base
+        # JSON may repeat a key. Without this, Spark would take all of such a text for unreadable.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
@@ -46,11 +48,11 @@ class Warehouse:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return bool(self._locations(name)) or self._loaded_feed(name) is not None
+        return bool(self._locations(name)) or self.loaded_feed(name) is not None
 
     def raw(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A raw table, read with its declared schema. With `missing_ok`, absent means empty."""
-        if feed := self._loaded_feed(name):
+        if feed := self.loaded_feed(name):
             return feed.read()
         locations = self._locations(name)
         if not locations and not missing_ok:
@@ -73,17 +75,28 @@ class Warehouse:
         writer.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/{within}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A raw table as a stream of the files that arrive in it."""
-        locations = self._locations(name)
-        if not locations:
+        """A raw table as a stream of the files that arrive in it. For a feed, see `loaded_feed`.
+
+        A checkpoint is tied to its sources, so the root is one of them even before it has any rows.
+        """
+        if not self._locations(name):
             raise FileNotFoundError(f"no table {name} in {self.base or self.root}")
+        storage.make_folder(self.path(name))
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.schema(RAW_TABLES[name]).options(**options)
-        return stack(reader.parquet(_streamable(path)) for path in locations).drop("load_date")
+        schema = PARTITIONED_LANDING if RAW_TABLES[name] == LANDING else RAW_TABLES[name]
+        reader = self.spark.readStream.schema(schema).options(**options)
+        sources = (reader.parquet(_streamable(path)) for path in self._locations(name))
+        return stack(sources).drop("load_date")
 
     def feed(self, name: str) -> SlicedTable:
         return SlicedTable(self.spark, f"{self.root}/feeds/{name}", *FEEDS[name])
 
+    def loaded_feed(self, name: str) -> SlicedTable | None:
+        """The feed that stands in for a raw table, if one has been loaded."""
+        folders = filter(None, (self.root, self.base)) if name in FEEDS else ()
+        feeds = (Warehouse(self.spark, folder).feed(name) for folder in folders)
+        return next((feed for feed in feeds if feed.exists()), None)
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
@@ -102,11 +115,6 @@ class Warehouse:
         paths = (f"{folder}/{name}.parquet" for folder in (self.base, self.root) if folder)
         return [path for path in paths if storage.exists(path)]
 
-    def _loaded_feed(self, name: str) -> SlicedTable | None:
-        folders = filter(None, (self.root, self.base)) if name in FEEDS else ()
-        feeds = (Warehouse(self.spark, folder).feed(name) for folder in folders)
-        return next((feed for feed in feeds if feed.exists()), None)
-
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 

@@ -17,7 +17,6 @@ from tallyhouse.functions.fields import (
 from tallyhouse.functions.text import non_blank
 from tallyhouse.models import model
 from tallyhouse.operators.versions import latest_listed
-from tallyhouse.settings import Settings
 from tallyhouse.staging.records import LOADED_AT, entity_rows, record_id, record_model
 
 _CREATED = time("created_at", "created_time", "When the record was created in billing.")
@@ -40,7 +39,7 @@ _CUSTOMER = (
 
 
 @model("raw_billing", name="billing_customers", columns=describe(_CUSTOMER))
-def customers(landed: DataFrame, settings: Settings) -> DataFrame:
+def customers(landed: DataFrame) -> DataFrame:
     """One row per billing profile that the newest run still lists; the others were deleted.
 
     Only detail fetches carry an address, so among equally recent versions one with an address
@@ -49,7 +48,7 @@ def customers(landed: DataFrame, settings: Settings) -> DataFrame:
     has_address = text("_has_address", "billing_address.address", then=F.isnotnull)
     versions = read_payload(entity_rows(landed, "customers"), [has_address])
     order = ["_modified_at", "_has_address", "_loaded_at", "payload"]
-    return read_payload(latest_listed(versions, order, settings.least_listed_share), _CUSTOMER)
+    return read_payload(latest_listed(versions, order), _CUSTOMER)
 
 
 subscriptions = record_model(

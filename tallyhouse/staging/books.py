@@ -19,7 +19,7 @@ from tallyhouse.functions.fields import (
     text,
 )
 from tallyhouse.functions.numbers import MONEY, RATE
-from tallyhouse.functions.text import after, non_blank, strip
+from tallyhouse.functions.text import after, non_blank, or_empty, strip
 from tallyhouse.models import model
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.versions import (
@@ -42,8 +42,11 @@ def _printed_number(cell: Column, as_type: str, ignore: str = ",") -> Column:
 
 
 _FILE_ID = text("file_id", "file_id", "The file it was read from.")
+# Tells apart the versions of a file that was replaced in place. Earlier loads don't have it.
+_FILE_KEY = text("_file_key", "file_key", then=or_empty)
 _EXPORT = (
     _FILE_ID,
+    _FILE_KEY,
     text("source_file", "file"),
     text("folder", "folder"),
     text("report", "report"),
@@ -54,6 +57,7 @@ _EXPORT = (
 _SALES_LINE = (
     record_id("line_key", "File and row number together."),
     _FILE_ID,
+    _FILE_KEY,
     integer("file_row", "row", "Row number in that file."),
     text("_kind", "kind"),
     text("line_date", "cells.Date", "Date of the sale.", us_date),
@@ -99,15 +103,14 @@ def legacy_sales_lines(landed: DataFrame) -> DataFrame:
         (F.col("report") == SALES_REPORT) & ~F.col("truncated")
     )
     exports = greatest_per_key(whole, ["folder", "source_file"], BY_LOAD)
-    by_id = greatest_per_key(exports, ["file_id"], BY_LOAD).select(
-        "file_id", "folder", "source_file", "period_start", "period_end"
+    version = ["file_id", "_file_key"]
+    by_id = greatest_per_key(exports, version, BY_LOAD).select(
+        *version, "folder", "source_file", "period_start", "period_end"
     )
     lines = read_payload(landed.where(F.col("entity").isin(*SALES_TABLES)), _SALES_LINE).where(
         (F.col("_kind") == "data") & F.col("line_date").isNotNull()
     )
-    return narrowest_export(
-        lookup(lines, by_id, "file_id", "inner"), exports, "folder", "line_date"
-    )
+    return narrowest_export(lookup(lines, by_id, version, "inner"), exports, "folder", "line_date")
 
 
 _WORKBOOK_ROW = (
@@ -199,4 +202,9 @@ def deferral_checks(landed: DataFrame) -> DataFrame:
 @model("raw_vendor", columns=describe(_SCHEDULE_MONTH))
 def discount_schedule(landed: DataFrame) -> DataFrame:
     """One row per month of each schedule of deferred and amortized discounts, as written."""
+    return schedule_rows(landed)
+
+
+def schedule_rows(landed: DataFrame) -> DataFrame:
+    """The rows of `discount_schedule`, with their landing columns."""
     return _newest_workbooks(landed, "discount_schedule", _SCHEDULE_MONTH)

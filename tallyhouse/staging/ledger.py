@@ -22,8 +22,7 @@ from tallyhouse.functions.fields import (
 from tallyhouse.functions.keys import address_key
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.models import Model, model
-from tallyhouse.operators.tuning import spread
-from tallyhouse.operators.versions import latest_snapshot
+from tallyhouse.operators.versions import latest_snapshot, newest_loads
 from tallyhouse.staging.records import LOADED_AT, child_model, entity_rows, record_id, record_model
 
 # Kinds of document line that carry money of their own, unlike subtotals, discounts and notes.
@@ -302,8 +301,17 @@ _REPORT_LINE = (
 )
 
 
-@model("raw_ledger", columns=describe([_REPORT], _REPORT_LINE), reused=True)
-def report_lines(landed: DataFrame) -> DataFrame:
+def _pulled_lines(landed: DataFrame) -> DataFrame:
+    return read_payload(entity_rows(landed, "report_lines"), [_REPORT])
+
+
+@model("raw_ledger", reused=True)
+def newest_report_loads(landed: DataFrame) -> DataFrame:
+    """When each financial statement was last landed."""
+    return newest_loads(_pulled_lines(landed), "report")
+
+
+@model("raw_ledger", newest_report_loads, columns=describe([_REPORT], _REPORT_LINE), reused=True)
+def report_lines(landed: DataFrame, newest: DataFrame) -> DataFrame:
     """One row per line and month of the newest whole pull of each financial statement."""
-    pulls = read_payload(spread(entity_rows(landed, "report_lines"), "payload"), [_REPORT])
-    return read_payload(latest_snapshot(pulls, "report"), _REPORT_LINE)
+    return read_payload(latest_snapshot(_pulled_lines(landed), "report", newest), _REPORT_LINE)

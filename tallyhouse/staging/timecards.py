@@ -8,16 +8,17 @@ from tallyhouse.functions.fields import day, items, number, read_items, read_pay
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.text import strip
 from tallyhouse.models import model
-from tallyhouse.operators.tuning import spread
 from tallyhouse.operators.versions import latest_pull
 from tallyhouse.staging.records import entity_rows
 
+OVERTIME = "Overtime"
 # Pay items for time actually worked, as opposed to leave.
-ON_THE_CLOCK = ("Hourly Regular", "Overtime")
+ON_THE_CLOCK = ("Hourly Regular", OVERTIME)
 HOURS_KEY = ("work_date", "first_name", "last_name", "pay_item")
 
+_WORK_DATE = day("work_date", "work_date")
 _CARD = (
-    day("work_date", "work_date"),
+    _WORK_DATE,
     text("first_name", "record.employeeFirstName", then=strip),
     text("last_name", "record.employeeLastName", then=strip),
     items("_entries", "record.timecardData"),
@@ -26,8 +27,8 @@ _PAY_ITEM = (text("pay_item", "payItemName"), number("hours", "payItemHours"))
 
 
 def pay_items(landed: DataFrame) -> DataFrame:
-    """The named pay items on the timecards of every pull, finished or not."""
-    cards = read_payload(spread(entity_rows(landed, "timecards"), "payload"), _CARD)
+    """The named pay items on the timecards among some landed rows."""
+    cards = read_payload(entity_rows(landed, "timecards"), _CARD)
     entries = read_items(cards, "_entries", [items("_pay_items", "payItems")])
     named = read_items(entries, "_pay_items", _PAY_ITEM).dropna(subset=["pay_item"])
     return named.select(*HOURS_KEY, "hours", "_run_id", "_loaded_at")
@@ -39,12 +40,10 @@ def day_markers(landed: DataFrame) -> DataFrame:
     return markers.select(iso_date("_source_id").alias("work_date"), "_run_id", "_loaded_at")
 
 
-def daily_hours(pulled: DataFrame, markers: DataFrame) -> DataFrame:
-    """Hours per day, employee and pay item, from each day's newest finished pull."""
-    return (
-        latest_pull(pulled, markers, "work_date")
-        .groupBy(*HOURS_KEY)
-        .agg(money(F.sum("hours")).alias("hours"), F.max("_loaded_at").alias("loaded_at"))
+def daily_hours(pulled: DataFrame) -> DataFrame:
+    """Hours per day, employee and pay item."""
+    return pulled.groupBy(*HOURS_KEY).agg(
+        money(F.sum("hours")).alias("hours"), F.max("_loaded_at").alias("loaded_at")
     )
 
 
@@ -65,7 +64,10 @@ def daily_hours(pulled: DataFrame, markers: DataFrame) -> DataFrame:
 )
 def timecard_hours(landed: DataFrame) -> DataFrame:
     """Hours per day, employee and pay item. Each day comes from its newest finished pull alone."""
-    return daily_hours(pay_items(landed), day_markers(landed)).withColumns(
+    # Most timecards belong to superseded pulls, so they go before their lists are parsed.
+    dated = read_payload(entity_rows(landed, "timecards"), [_WORK_DATE])
+    in_force = latest_pull(dated, day_markers(landed), "work_date").drop("work_date")
+    return daily_hours(pay_items(in_force)).withColumns(
         {
             "is_time_on_clock": F.col("pay_item").isin(*ON_THE_CLOCK),
             "employee_name": strip(F.concat_ws(" ", "first_name", "last_name")),

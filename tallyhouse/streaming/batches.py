@@ -1,11 +1,14 @@
 """Running a function on each micro-batch of a stream."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import short_lived_scratch
+from tallyhouse.sources import storage
+from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -13,22 +16,24 @@ def start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, Batch], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Resume a stream from its checkpoint, to run `every` so often or else until it has caught up.
 
     Spark may hand over a batch again after a stop, so `apply` must be safe to repeat.
     """
+    checkpoint = f"{warehouse.root}/checkpoints/{name}"
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
         with short_lived_scratch(warehouse.spark):
-            apply(batch, batch_id)
+            apply(rows, Batch(query_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ingest.files import with_landed_counts
-from tallyhouse.ingest.vendor_files import MAX_REPORT_BYTES, REPORT_TABLES, land_uploads, upload_log
+from tallyhouse.ingest.vendor_files import REPORT_TABLES, land_uploads, upload_log
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.files import in_folder, is_larger_than
+from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches
 
@@ -24,11 +25,12 @@ def start(
 ) -> StreamingQuery:
     """Land or quarantine a stream of uploads. A rejected file holds nothing else back."""
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, _: Batch) -> None:
         # A batch can't be read column by column, and most steps want the listing without bytes.
         land_uploads(warehouse, materialize(batch, "uploads"), settings).or_warn()
 
-    uploads, too_large = uploads.where(in_folder(*REPORT_TABLES)), is_larger_than(MAX_REPORT_BYTES)
+    uploads = uploads.where(in_folder(*REPORT_TABLES))
+    too_large = is_larger_than(settings.max_report_bytes)
     unread = uploads.where(too_large).drop("file_bytes")
     return batches.start(warehouse, NAME, stack([uploads.where(~too_large), unread]), apply, every)
 

@@ -15,6 +15,13 @@ def table(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse.spark, f"{warehouse.root}/live/{NAME}", _newest)
 
 
+def follow(
+    warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """`start` on the warehouse's own landing table."""
+    return start(warehouse, warehouse.stream("raw_crm", files_per_batch), every)
+
+
 def start(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of landed rows. An old version that lands late never replaces a newer one."""
     changes = landed.select("entity", "_source_id", "payload", "_modified_at", "_loaded_at")

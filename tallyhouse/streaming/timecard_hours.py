@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import EXACT
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.versions import latest_pull
 from tallyhouse.session import materialize
-from tallyhouse.sources.tables import MergedTable, SlicedTable
+from tallyhouse.sources.tables import Batch, MergedTable, SlicedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.timecards import HOURS_KEY, daily_hours, day_markers, pay_items
 from tallyhouse.streaming import batches
@@ -21,11 +22,18 @@ def table(warehouse: Warehouse) -> SlicedTable:
     return SlicedTable(warehouse.spark, f"{warehouse.root}/live/{NAME}", slice_by=["work_date"])
 
 
+def follow(
+    warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """`start` on the warehouse's own landing table."""
+    return start(warehouse, warehouse.stream("raw_timecards", files_per_batch), every)
+
+
 def start(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     return batches.start(warehouse, NAME, landed, partial(apply_batch, warehouse), every)
 
 
-def apply_batch(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
+def apply_batch(warehouse: Warehouse, landed: DataFrame, batch: Batch) -> None:
     """Recompute the days that a batch touches, and no others.
 
     A pull's marker and timecards may arrive in different batches and in either order, so the
@@ -33,15 +41,15 @@ def apply_batch(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     """
     pulls = MergedTable(warehouse.spark, f"{warehouse.root}/live/_timecard_pulls", _per_pull)
     arrived = materialize(_per_pull(stack([pay_items(landed), day_markers(landed)])), "arrived")
-    pulls.upsert(arrived, batch_id)
+    pulls.upsert(arrived, batch)
 
     days = arrived.select("work_date").distinct()
     # Pulls reach back only a few weeks, so this lets the scan skip all older row groups.
     recent = pulls.read().where(F.col("work_date") >= days.agg(F.min("work_date")).scalar())
     touched = recent.join(days, "work_date", "left_semi")
     is_marker = F.isnull("pay_item")
-    hours = daily_hours(touched.where(~is_marker), touched.where(is_marker))
-    table(warehouse).replace_slices(hours, slices=days, batch_id=batch_id)
+    hours = daily_hours(latest_pull(touched.where(~is_marker), touched.where(is_marker), "work_date"))
+    table(warehouse).replace_slices(hours, slices=days, batch=batch)
 
 
 def _per_pull(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,31 @@
-"""Web sessions, kept up to date as their events arrive."""
+"""Web sessions, kept up to date as their events arrive or their shards are loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.tables import MergedTable
+from tallyhouse.sources.tables import Batch, MergedTable, SlicedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.web import SESSION_KEY, SESSION_MEASURES, session_events, session_totals
 from tallyhouse.streaming import batches
 
 NAME = "web_sessions"
+BY_SHARD = "web_sessions_by_shard"
+LOADS_PER_BATCH = 100
+
+
+def sessions(warehouse: Warehouse) -> DataFrame:
+    """Every session, as far as `follow` has come."""
+    by_shard = _shard_table(warehouse)
+    return _add_up(by_shard.read()) if by_shard.exists() else table(warehouse).read()
+
+
+def follow(
+    warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Follow the warehouse's events: its loaded feed if it has one, or else its raw table."""
+    if feed := warehouse.loaded_feed("web_events"):
+        return _follow_loads(warehouse, feed, every, files_per_batch or LOADS_PER_BATCH)
+    return start(warehouse, warehouse.stream("web_events", files_per_batch), every)
 
 
 def table(warehouse: Warehouse) -> MergedTable:
@@ -21,5 +38,23 @@ def start(warehouse: Warehouse, events: DataFrame, every: str | None = None) ->
     return batches.start(warehouse, NAME, parts, table(warehouse).upsert, every)
 
 
+def _follow_loads(
+    warehouse: Warehouse, feed: SlicedTable, every: str | None, loads_per_batch: int
+) -> StreamingQuery:
+    """A shard that is loaded again replaces its events, so each one's part of a session is kept."""
+
+    def apply(loads: DataFrame, batch: Batch) -> None:
+        versions = [version for (version,) in loads.collect()]
+        by_shard = session_events(feed.read(versions)).groupBy(*SESSION_KEY, *feed.slice_by)
+        parts = by_shard.agg(*session_totals())
+        _shard_table(warehouse).replace_slices(parts, feed.slices(versions), batch)
+
+    return batches.start(warehouse, BY_SHARD, feed.stream_loads(loads_per_batch), apply, every)
+
+
+def _shard_table(warehouse: Warehouse) -> SlicedTable:
+    return SlicedTable(warehouse.spark, f"{warehouse.root}/live/{BY_SHARD}", ["shard_suffix"])
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SESSION_KEY).agg(*session_totals())

@@ -3,7 +3,8 @@
 import json
 from collections import Counter
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,6 +58,11 @@ def landed(entity, source_id, payload, modified=None, loaded=1, run=None):
     )
 
 
+def records(**entities):
+    """One landing row per record, given each entity's payloads by id."""
+    return [landed(entity, *record) for entity, each in entities.items() for record in each.items()]
+
+
 def page(source, entity, run, page_no, body, status=200, key=None):
     """A saved API page of the run on day `run`."""
     return {
@@ -101,6 +107,19 @@ def rows(result, *columns):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=str)
 
 
+def figures(result, *columns):
+    """The rows, none repeated, as one would write them down: dates as text, numbers to four places."""
+
+    def plain(value):
+        if isinstance(value, float | Decimal):
+            return round(float(value), 4)
+        return value.isoformat() if isinstance(value, date) else value
+
+    found = [tuple(map(plain, row)) for row in rows(result, *columns)]
+    assert len(set(found)) == len(found)
+    return set(found)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.10g}")

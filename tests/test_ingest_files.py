@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import Settings, Tables, Warehouse
 from tallyhouse.ingest import feeds, legacy, statements, vendor_files, workbooks
 from tallyhouse.ingest.files import FileLoad, manifest
-from tallyhouse.sources.files import read_drop_folder
+from tallyhouse.sources.files import only, read_drop_folder
 from tallyhouse.staging import books, vendors
 from tests.files import ITEM_INVOICE, RECURRING_REPORT, STATEMENT, grid, pdf, workbook
 from tests.helpers import at, frame, rows, stopping_before_append, upload
@@ -95,26 +95,59 @@ def test_shared_folders_skip_loaded_files_and_retry_failed_ones(warehouse):
     ]
 
 
-@pytest.fixture
-def large_files_cannot_be_read(spark):
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "50000")
-    yield
-    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
-
-
-@pytest.mark.usefixtures("large_files_cannot_be_read")
-@pytest.mark.parametrize("few_files", [0, 10])
-def test_skipped_files_are_never_opened(spark, warehouse, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr("tallyhouse.sources.files.FEW_FILES", few_files)
-    folder = tmp_path / "drop" / "statements"
-    folder.mkdir(parents=True)
-    (folder / "it's a+b ${x} 100%.pdf").write_bytes(pdf(grid(STATEMENT)))
-    (folder / "scan.tiff").write_bytes(bytes(100_000))
-    listed = read_drop_folder(spark, str(tmp_path / "drop"))
-    with pytest.raises(Exception, match="scan.tiff"):
-        listed.select("file_bytes").collect()
-    result = statements.land_statements(warehouse, listed)
-    assert rows(result.rows, "outcome", "lines_landed") == [("loaded", 4), ("not_pdf", 0)]
+def test_a_file_that_is_not_wanted_stays_unopened_however_many_are(spark, tmp_path):
+    for name in ("it's a+b ${x} 100%", *map(str, range(1200))):
+        (tmp_path / f"{name}.csv").write_text("wanted")
+    (tmp_path / "loaded.csv").write_text("x")
+    listed = read_drop_folder(spark, str(tmp_path))
+    # It is the smallest and the newest. With a wrong checksum beside it, opening it fails.
+    (tmp_path / ".loaded.csv.crc").write_bytes(b"crc\0\0\0\2\0....")
+    is_loaded = F.col("file_id") == "loaded.csv"
+    with pytest.raises(Exception, match="loaded.csv"):
+        listed.where(is_loaded).collect()
+    assert rows(only(listed, listed.where(~is_loaded)), "file_bytes") == [(b"wanted",)] * 1201
+
+
+@pytest.mark.parametrize(
+    ("land", "path"),
+    [
+        (vendor_files.land_shared_folders, "station/customercount/a.csv"),
+        (statements.land_statements, "statements/a.pdf"),
+        (legacy.land_legacy_exports, "legacy/a/qbd_items.csv"),
+    ],
+)
+def test_a_file_that_is_too_large_is_a_problem(warehouse, land, path):
+    files = frame([upload("huge", path, "x", size_bytes=10**9)], "drop_files")
+    [problem] = rows(land(warehouse, files).problems)
+    assert "too_large" in problem
+
+
+def test_an_upload_that_was_too_large_lands_once_the_limit_is_raised(warehouse):
+    files = frame([status_report("huge", "Active", size_bytes=10**9)], "drop_files")
+    vendor_files.land_uploads(warehouse, files)
+    vendor_files.land_uploads(warehouse, files, Settings(max_report_bytes=10**9)).or_raise()
+    assert rows(vendor_files.upload_log(warehouse), "status", "records") == [("processed", 1)]
+
+
+def test_a_corrected_export_replaces_its_sales_and_an_empty_one_is_loaded_once(warehouse):
+    def folder(amount, day):
+        sales = "legacy/a/qbd_sales-by-customer-detail_2020-01-01_2020-12-31.csv"
+        lines = f",Date,Name,Amount\n,03/04/2020,Ada,{amount}\n"
+        files = [
+            upload("sales", sales, lines, modified_at=at(day)),
+            upload("empty", "legacy/a/qbd_items.csv", ",Item,Price,Cost\n"),
+            upload("not downloaded", "legacy/a/qbd_terms.csv", None),
+        ]
+        return frame(files, "drop_files")
+
+    legacy.land_legacy_exports(warehouse, folder("10.00", 1))
+    again = legacy.land_legacy_exports(warehouse, folder("12.00", 2), NEXT_DAY)
+    assert rows(again.rows, "file_id", "outcome") == [
+        ("empty", "already_loaded"),
+        ("not downloaded", "loaded"),
+        ("sales", "loaded"),
+    ]
+    assert rows(Tables(warehouse).build(books.legacy_sales_lines), "amount") == [(12,)]
 
 
 def test_a_statement_lands_whole_or_not_at_all(warehouse):

@@ -135,7 +135,7 @@ def test_the_detail_cursor_stops_at_a_customer_that_was_never_fetched(warehouse)
             "customer_detail",
             9,
             day,
-            {"customer": listed[key]},
+            {"code": 3004} if key == "deleted" else {"customer": listed[key]},
             400 if key == "deleted" else 200,
             key,
         )

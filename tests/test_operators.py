@@ -33,22 +33,21 @@ def test_a_late_landing_never_beats_a_later_modified_time():
     ]
 
 
-def test_a_record_missing_from_the_newest_list_is_deleted_unless_that_list_is_cut_short():
+def test_a_record_missing_from_the_newest_list_is_deleted_however_short_that_list_is():
     history = log(
         *((key, "x", 1, 1) for key in "abcde"),
         *((key, "x", 1, 2) for key in "abcd"),
         ("f", "x", 3, 3),
     )
     assert rows(versions.latest_listed(history), "_source_id") == [("f",)]
-    guarded = versions.latest_listed(history, least_share=0.5)
-    assert rows(guarded, "_source_id") == [(key,) for key in "abcdf"]
 
 
 def test_older_snapshots_never_fill_the_gaps_of_the_newest():
     history = log(
         ("1", "P&L", None, 1), ("2", "P&L", None, 2), ("2", "P&L", None, 2), ("3", "cash", None, 1)
     )
-    assert rows(versions.latest_snapshot(history, "payload"), "_source_id") == [
+    newest = versions.newest_loads(history, "payload")
+    assert rows(versions.latest_snapshot(history, "payload", newest), "_source_id") == [
         ("2",),
         ("2",),
         ("3",),

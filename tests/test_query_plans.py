@@ -13,7 +13,7 @@ from tallyhouse.plans.extract import (
     extract_statement_lines,
     extract_tiered_invoices,
 )
-from tallyhouse.staging import books, crm
+from tallyhouse.staging import books, crm, timecards
 
 
 def plan(result):
@@ -43,6 +43,11 @@ def test_versions_are_thinned_out_before_the_shuffle_and_parsed_after_it(tables)
     assert steps == ["from_json", "Exchange", "Partial", "EqualTo(entity,deals)"]
 
 
+def test_superseded_timecards_are_dropped_before_their_lists_are_unnested(tables):
+    steps = re.findall(r"posexplode|LeftSemi", plan(tables.build(timecards.timecard_hours)))
+    assert steps == ["posexplode", "posexplode", "LeftSemi"]
+
+
 def test_the_freshness_check_reads_no_payloads(spark, data_dir):
     assert "payload" not in plan(check_freshness(spark, data_dir))
 

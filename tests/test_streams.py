@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Tables
+from tallyhouse.ingest import changes, feeds
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.staging import timecards, web
 from tallyhouse.streaming import batches, file_drop, latest_state, timecard_hours, web_sessions
-from tests.helpers import Stopped, add_rows, assert_same_rows, landed, rows, upload
+from tests.helpers import Stopped, add_rows, assert_same_rows, frame, landed, page, rows, upload
 
 
 def feed(warehouse, stream, table, *arrivals):
@@ -41,6 +42,13 @@ def shuffled_thirds(data_root, table):
     return everything[::3], everything[1::3], everything[2::3]
 
 
+def assert_sessions_are_current(warehouse):
+    sessions = web_sessions.sessions(warehouse)
+    assert_same_rows(
+        rows(sessions), rows(Tables(warehouse).build(web.web_sessions), *sessions.columns)
+    )
+
+
 def test_latest_state_equals_the_batch_choice(warehouse, data_root):
     feed(warehouse, latest_state, "raw_crm", *shuffled_thirds(data_root, "raw_crm"))
     state = latest_state.table(warehouse).read()
@@ -52,10 +60,50 @@ def test_latest_state_equals_the_batch_choice(warehouse, data_root):
 
 def test_sessions_split_over_batches_add_up(warehouse, data_root):
     feed(warehouse, web_sessions, "web_events", *shuffled_thirds(data_root, "web_events"))
-    sessions = web_sessions.table(warehouse).read()
-    assert_same_rows(
-        rows(sessions), rows(Tables(warehouse).build(web.web_sessions), *sessions.columns)
-    )
+    assert_sessions_are_current(warehouse)
+
+
+def test_a_stream_over_a_base_resumes_after_the_first_rows_land_under_the_root(warehouse):
+    add_rows(warehouse, raw_crm=[landed("deals", "old", {})])
+    latest_state.follow(warehouse).awaitTermination()
+    pulled = page("crm", "leads", 2, 1, {"data": [{"id": "new"}]})
+    changes.land_crm(warehouse, frame([pulled], "api_pages"))
+    latest_state.follow(warehouse).awaitTermination()
+    state = latest_state.table(warehouse).read()
+    assert rows(state, "entity", "_source_id") == [("deals", "old"), ("leads", "new")]
+
+
+def test_a_running_stream_sees_the_first_rows_that_land_under_the_root(warehouse):
+    add_rows(warehouse, raw_crm=[landed("deals", "old", {})])
+    running = latest_state.follow(warehouse, every="1 second")
+    try:
+        pulled = page("crm", "leads", 2, 1, {"data": [{"id": "new"}]})
+        changes.land_crm(warehouse, frame([pulled], "api_pages"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(latest_state.table(warehouse).read(), "entity") == [("deals",), ("leads",)]
+
+
+def test_a_new_checkpoint_neither_skips_nor_doubles_anything(warehouse, data_root, monkeypatch):
+    first, second, _ = shuffled_thirds(data_root, "web_events")
+    add_rows(warehouse, web_events=first)
+    web_sessions.follow(warehouse).awaitTermination()
+    add_rows(warehouse, web_events=second)
+    start = batches.start
+    monkeypatch.setattr(batches, "start", lambda owner, _, *rest: start(owner, "afresh", *rest))
+    web_sessions.follow(warehouse).awaitTermination()
+    assert_sessions_are_current(warehouse)
+
+
+def test_sessions_follow_shards_that_are_loaded_and_loaded_again(warehouse, data_root):
+    first, second, third = shuffled_thirds(data_root, "web_events")
+    add_rows(warehouse, web_events=third)
+    web_sessions.follow(warehouse).awaitTermination()
+    for load in (first, [event for event in second if event["shard_suffix"] > "20260901"]):
+        feeds.load_event_shards(warehouse, frame(load, "web_events"))
+        web_sessions.follow(warehouse).awaitTermination()
+        assert_sessions_are_current(warehouse)
 
 
 def test_each_finished_pull_replaces_its_day_whenever_its_parts_arrive(warehouse):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.checks.descriptions import description_gaps, stored_catalog
 from tallyhouse.session import CHECKPOINT_SETTING, concurrently, materialize, short_lived_scratch
-from tallyhouse.sources.tables import MergedTable, SlicedTable
+from tallyhouse.sources.tables import Batch, MergedTable, SlicedTable
 from tests.helpers import frame, rows
 
 
@@ -73,13 +73,31 @@ def test_a_load_replaces_its_own_slices_only_and_may_empty_one(spark, tmp_path):
     assert (rows(table.read()), len(table.expired())) == ([("a", 1, 5), ("b", 3, 6)], 1)
 
 
+def test_a_read_opens_one_list_of_slices_and_only_if_a_version_is_partly_replaced(spark, tmp_path):
+    def after_loading(*shards):
+        table.replace_slices(frame([(shard, 1) for shard in shards], "shard string, n int"))
+        read = table.read()
+        lists = {Path(file).parent for file in read.inputFiles() if "/slices/" in file}
+        return read.count(), len(lists), len(table.expired())
+
+    table = SlicedTable(spark, str(tmp_path), ["shard"])
+    assert [after_loading(*shards) for shards in ("ab", "c", "a", "d", "bc")] == [
+        (2, 0, 0),
+        (3, 0, 0),
+        (3, 1, 0),
+        (4, 1, 0),
+        (4, 0, 2),
+    ]
+
+
 def test_upserts_survive_compaction_and_ignore_replayed_batches(spark, tmp_path):
     def add_up(parts):
         return parts.groupBy("key").agg(F.sum("n").alias("n"))
 
     table = MergedTable(spark, str(tmp_path), add_up, compact_after=2)
-    for batch_id in (0, 1, 1, 2, 3, 2, 4):
-        table.upsert(frame([("all", 1), (str(batch_id % 2), 1)], "key string, n bigint"), batch_id)
+    for number in (0, 1, 1, 2, 3, 2, 4):
+        counts = frame([("all", 1), (str(number % 2), 1)], "key string, n bigint")
+        table.upsert(counts, Batch("stream", number))
     assert rows(table.read()) == [("0", 3), ("1", 2), ("all", 5)]
     assert len(table.expired()) == 3
 
