@@ -79,13 +79,25 @@ def feed_freshness(
     )
 
 
+def feed_times(table: str, rows: DataFrame) -> DataFrame:
+    """The `source_name`, `entity` and time (`at`) of each row of one of the `WATCHED_TABLES`."""
+    source, entity, at = _feed_of(table)
+    rows = final_shards(rows) if table == "web_events" else rows
+    return rows.select(F.lit(source).alias("source_name"), entity.alias("entity"), at.alias("at"))
+
+
 def _signs_of_life(table: str, rows: DataFrame) -> DataFrame:
-    def sign(source: str, entity: Column, at: Column) -> list[Column]:
-        return [F.lit(source).alias("source_name"), entity.alias("entity"), at.alias("at")]
+    """`feed_times`, but a platform's export is listed even while it has no rows."""
+    if table.startswith("raw_"):
+        return feed_times(table, rows)
+    source, entity, _ = _feed_of(table)
+    newest = F.lit(source).alias("source_name"), entity.alias("entity"), F.max("at").alias("at")
+    return feed_times(table, rows).agg(*newest)
+
 
+def _feed_of(table: str) -> tuple[str, Column, Column]:
     if table == "web_events":
-        newest = F.timestamp_micros(F.max("event_timestamp"))
-        return final_shards(rows).agg(*sign("web", F.lit("events"), newest))
+        return "web", F.lit("events"), F.timestamp_micros("event_timestamp")
     if table.startswith("ad_"):
-        return rows.agg(*sign("ads", F.lit(table.removeprefix("ad_")), F.max("partition_time")))
-    return rows.select(*sign(table.removeprefix("raw_"), F.col("entity"), F.col("_loaded_at")))
+        return "ads", F.lit(table.removeprefix("ad_")), F.col("partition_time")
+    return table.removeprefix("raw_"), F.col("entity"), F.col("_loaded_at")

@@ -7,13 +7,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tallyhouse import refresh
+from tallyhouse.checks.expected_feeds import check_expected_feeds
 from tallyhouse.ingest import (
     billing,
+    budgets,
     changes,
     devices,
     feeds,
     financial_reports,
     legacy,
+    project_billing,
     projects,
     statements,
     sweep,
@@ -21,8 +25,8 @@ from tallyhouse.ingest import (
     vendor_files,
     workbooks,
 )
+from tallyhouse.marts.leak_movement import movement_since_last_report
 from tallyhouse.models import Tables
-from tallyhouse.refresh import refresh_audit, refresh_cash
 from tallyhouse.reports import REPORTS, publish_reports
 from tallyhouse.results import JobFailed, JobResult
 from tallyhouse.session import build_session
@@ -45,10 +49,12 @@ CURSOR_JOBS = {
 }
 WHOLE_PULL_JOBS = {
     "project-lists": projects.land_project_lists,
+    "budgets": budgets.land_budgets,
     "devices": devices.land_device_customers,
     "timecards": timecards.land_timecards,
     "reports": financial_reports.land_financial_reports,
 }
+SWEEP_JOBS = {"project-billing": project_billing.land_project_billing}
 FILE_JOBS = {
     "uploads": vendor_files.land_uploads,
     "shared-folders": vendor_files.land_shared_folders,
@@ -56,11 +62,17 @@ FILE_JOBS = {
     "legacy": legacy.land_legacy_exports,
     "workbooks": workbooks.land_close_workbooks,
 }
-REFRESHES = {"cash": refresh_cash, "audit": refresh_audit}
+REFRESHES = {
+    "cash": refresh.refresh_cash,
+    "audit": refresh.refresh_audit,
+    "budgets": refresh.refresh_budgets,
+    "receivables": refresh.refresh_receivables,
+    "addresses": refresh.refresh_addresses,
+}
 LIVE_TABLES = {
-    "crm-state": (latest_state.start, "raw_crm"),
-    "timecard-hours": (timecard_hours.start, "raw_timecards"),
-    "web-sessions": (web_sessions.start, "web_events"),
+    "crm-state": latest_state.follow,
+    "timecard-hours": timecard_hours.follow,
+    "web-sessions": web_sessions.follow,
 }
 
 
@@ -89,6 +101,8 @@ class Commands:
         for source in self.options.sources:
             if source in CURSOR_JOBS:
                 self._note(CURSOR_JOBS[source](self.warehouse, pages, self.options.full_refresh))
+            elif source in SWEEP_JOBS:
+                self._note(SWEEP_JOBS[source](self.warehouse, pages, self.settings))
             else:
                 self._note(WHOLE_PULL_JOBS[source](self.warehouse, pages))
 
@@ -128,10 +142,16 @@ class Commands:
         for published in publish_reports(self.warehouse, self.options.names, self.settings):
             published.show()
 
+    def leak_movement(self) -> None:
+        moved = movement_since_last_report(self.warehouse, self.settings)
+        self.warehouse.table("reports", "subscription_leak_movement").replace(moved).show()
+
+    def check_feeds(self) -> None:
+        self._note(check_expected_feeds(self.warehouse, [self.settings.now]))
+
     def stream(self) -> None:
-        start, table = LIVE_TABLES[self.options.name]
-        rows = self.warehouse.stream(table, self.options.files_per_batch)
-        start(self.warehouse, rows, self.options.every).awaitTermination()
+        follow = LIVE_TABLES[self.options.name]
+        follow(self.warehouse, self.options.every, self.options.files_per_batch).awaitTermination()
 
     def watch(self) -> None:
         warehouse, folder = self.warehouse, self.options.folder
@@ -164,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     how_often = "such as '5 minutes'; without it, stop once caught up"
 
     command = commands.add_parser("land-pages", help="land saved API responses")
-    command.add_argument("sources", nargs="+", choices=[*CURSOR_JOBS, *WHOLE_PULL_JOBS])
+    command.add_argument("sources", nargs="+", choices=CURSOR_JOBS | WHOLE_PULL_JOBS | SWEEP_JOBS)
     command.add_argument("--full-refresh", action="store_true", help="ignore the cursors")
     command.set_defaults(run=Commands.land_pages)
 
@@ -199,6 +219,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     command.set_defaults(run=Commands.report)
 
+    command = commands.add_parser("leak-movement", help="compare the leak with the last report's")
+    command.set_defaults(run=Commands.leak_movement)
+
+    command = commands.add_parser("check-feeds", help="find expected feeds that have never landed")
+    command.set_defaults(run=Commands.check_feeds)
+
     command = commands.add_parser("stream", help="keep a live table current")
     command.add_argument("name", choices=LIVE_TABLES)
     command.add_argument("--every", help=how_often)

@@ -4,8 +4,7 @@ The model sees only what is known about a deal regardless of how it ends. Stage,
 expected revenue and dates would give the answer away.
 """
 
-import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,8 +18,6 @@ from tallyhouse.models import model
 from tallyhouse.settings import Settings
 from tallyhouse.staging import crm
 
-log = logging.getLogger(__name__)
-
 CATEGORIES = ("marketing_channel", "lead_source", "owner_name")
 FLAGS = ("is_commercial", "has_tasks", "has_events", "has_calls")
 # Hashing fixes the size of the model, however many owners and channels there are.
@@ -65,10 +62,18 @@ def examples(deals: DataFrame, settings: Settings) -> DataFrame:
 
 @model(examples)
 def deal_win_model(deals: DataFrame) -> DataFrame:
-    """Every real deal's learned chance of being won. Quality on held-out deals is logged."""
-    scored = win_probabilities(deals)
-    log.info("deal win model on held-out deals: %s", held_out_quality(scored))
-    return scored
+    """Every real deal's learned chance of being won. See `deal_win_model_quality` before using it."""
+    return win_probabilities(deals)
+
+
+@model(deal_win_model)
+def deal_win_model_quality(scored: DataFrame) -> DataFrame:
+    """One row on how well the win model ranks and is calibrated on this year's closed deals."""
+    figures = asdict(held_out_quality(scored))
+    return scored.sparkSession.range(1).select(
+        F.lit(figures.pop("deals")).cast("bigint").alias("deals"),
+        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
+    )
 
 
 def win_probabilities(deals: DataFrame) -> DataFrame:

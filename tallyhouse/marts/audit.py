@@ -12,6 +12,7 @@ from tallyhouse.matching.roster import ACCOUNT_COLUMNS, ACCOUNT_DETAILS, ACCOUNT
 from tallyhouse.models import model
 from tallyhouse.operators.joins import lookup
 
+DEACTIVATED = "DEACTIVATED"
 LEAK = "BILLED_NO_SUBSCRIPTION"
 DUPLICATE_PROFILE = "BILLED_DUPLICATE_PROFILE"
 
@@ -19,7 +20,7 @@ DUPLICATE_PROFILE = "BILLED_DUPLICATE_PROFILE"
 def finding() -> Column:
     """What to do about an account. The first rule that holds decides."""
     return (
-        F.when(~F.col("is_active"), "DEACTIVATED")
+        F.when(~F.col("is_active"), DEACTIVATED)
         .when(F.col("customer_id").isNull(), "BILLED_NO_MATCH")
         .when(F.col("active_subscriptions") > 0, "OK")
         .when(F.col("active_on_twins") > 0, DUPLICATE_PROFILE)

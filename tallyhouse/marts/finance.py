@@ -39,6 +39,10 @@ BUSINESS_LINES = {
 MONITORING_INCOME = "Security Monitoring Income"
 CUSTOMER_DEPOSITS = "CUSTOMER DEPOSITS"
 
+MONITORING = {
+    "monitoring_gross": "Monitoring income as invoiced.",
+    "monitoring_net": "Monitoring income after the discounts and costs set off against it.",
+}
 _MONTH = {"month": "The month."}
 _COMPLETE = {"is_complete_month": "Whether the month is over; until then its figures grow."}
 
@@ -52,6 +56,14 @@ def greatest_line(report: str, line_type: str, *labels: str) -> Column:
     return F.max(F.when(is_line(report, line_type) & F.col("label").isin(*labels), F.col("amount")))
 
 
+def monitoring_income() -> list[Column]:
+    """Aggregates: the account's own line, and the total of its section."""
+    return [
+        greatest_line(PROFIT_AND_LOSS, "account", MONITORING_INCOME).alias("monitoring_gross"),
+        greatest_line(PROFIT_AND_LOSS, "total", f"Total {MONITORING_INCOME}").alias("monitoring_net"),
+    ]
+
+
 def outermost_total(amount: Column) -> Column:
     """Aggregate: a group's own total. Its subsections print totals under the same group name."""
     nulls_last = (part for name in ("depth", "row_seq") for part in (F.isnull(name), F.col(name)))
@@ -65,7 +77,8 @@ def group_total(report: str, group: str) -> Column:
     return F.max(F.when(is_group, F.col("total")))
 
 
-def _active(budget_lines: DataFrame) -> DataFrame:
+def lines_in_force(budget_lines: DataFrame) -> DataFrame:
+    """The dated lines of the active profit and loss budgets."""
     in_force = F.col("is_active") & (F.col("budget_type") == PROFIT_AND_LOSS)
     dated = budget_lines.where(in_force).dropna(subset=["month"])
     return dated.select("month", "account_id", F.col("amount").alias("budget_amount"))
@@ -87,7 +100,7 @@ def _active(budget_lines: DataFrame) -> DataFrame:
 def kpi_financial_statements(lines: DataFrame, budgets: DataFrame, settings: Settings) -> DataFrame:
     """Every line of the three statements by month, with the budget beside its account."""
     budgeted = (
-        _active(budgets)
+        lines_in_force(budgets)
         .groupBy("month", F.col("account_id").alias("budgeted_account"))
         .agg(money_total("budget_amount").alias("budget_amount"))
     )
@@ -134,7 +147,8 @@ def kpi_financial_categories(lines: DataFrame, budgets: DataFrame, settings: Set
     )
     place = ["report_group", "category", "subcategory"]
     last_seen = greatest_per_key(actuals, ["account_id"], ["month", -F.col("row_seq"), *place])
-    placed = lookup(_active(budgets), last_seen.select("account_id", *place), "account_id", "inner")
+    places = last_seen.select("account_id", *place)
+    placed = lookup(lines_in_force(budgets), places, "account_id", "inner")
     return (
         stack([actuals, placed])
         .groupBy("month", *place)
@@ -199,7 +213,7 @@ def _budget_by_month(lines: DataFrame, budgets: DataFrame) -> DataFrame:
     operating = gross_profit - budgeted("Expenses")
     other = budgeted("OtherIncome") - budgeted("OtherExpenses")
     return (
-        lookup(_active(budgets), groups, "account_id")
+        lookup(lines_in_force(budgets), groups, "account_id")
         .groupBy("month")
         .agg(
             money(budgeted("Income")).alias("budget_income"),
@@ -230,6 +244,7 @@ def _budget_by_month(lines: DataFrame, budgets: DataFrame) -> DataFrame:
         "monitoring_margin_pct": "Monitoring income after what is set off against it, over gross.",
         "customer_deposits": "Deposits held for work not yet done, at month end.",
     },
+    details=MONITORING,
 )
 def kpi_financial_margins(lines: DataFrame, monthly: DataFrame) -> DataFrame:
     """The sales mix per month, and the margins on equipment, parts, labor and monitoring."""
@@ -246,8 +261,6 @@ def kpi_financial_margins(lines: DataFrame, monthly: DataFrame) -> DataFrame:
         name: sum(or_zero(named(label)) for label in labels)
         for name, (_, labels) in BUSINESS_LINES.items()
     }
-    monitoring_net = greatest_line(PROFIT_AND_LOSS, "total", f"Total {MONITORING_INCOME}")
-    monitoring_gross = greatest_line(PROFIT_AND_LOSS, "account", MONITORING_INCOME)
     margins = lines.groupBy("month").agg(
         sales["equipment"].alias("sales_merchandise"),
         sales["parts"].alias("sales_parts"),
@@ -256,12 +269,13 @@ def kpi_financial_margins(lines: DataFrame, monthly: DataFrame) -> DataFrame:
             percent(sales[name] - costs[name], sales[name]).alias(f"{name}_margin_pct")
             for name in sales
         ),
-        percent(monitoring_net, monitoring_gross).alias("monitoring_margin_pct"),
+        *monitoring_income(),
         greatest_line(BALANCE_SHEET, "account", CUSTOMER_DEPOSITS).alias("customer_deposits"),
     )
     return monthly.join(margins, "month").withColumns(
         {
             "gross_margin_pct": percent("gross_profit", "income"),
+            "monitoring_margin_pct": percent("monitoring_net", "monitoring_gross"),
             "material_mix_pct": percent("sales_merchandise", "income"),
             "parts_mix_pct": percent("sales_parts", "income"),
             "labor_mix_pct": percent("sales_services", "income"),

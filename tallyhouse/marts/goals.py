@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import shift_months
-from tallyhouse.functions.numbers import money, percent
+from tallyhouse.functions.numbers import money, or_zero, percent
 from tallyhouse.marts.audit import DUPLICATE_PROFILE, LEAK, kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
-from tallyhouse.marts.finance import kpi_financial_monthly
+from tallyhouse.marts.finance import kpi_financial_monthly, lines_in_force
 from tallyhouse.marts.sales import kpi_sales_monthly
 from tallyhouse.models import model
 from tallyhouse.operators.periods import to_date_in
 from tallyhouse.settings import Settings
+from tallyhouse.staging import ledger
 
 
 @model(kpi_cash)
@@ -51,6 +52,21 @@ def goal_net_income(monthly: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+@model(goal_net_income, kpi_financial_monthly, ledger.budget_lines)
+def budget_coverage(goal: DataFrame, monthly: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The net income goal's months, with how many budget lines each has and how many fit nowhere."""
+    lines = lines_in_force(budgets).groupBy("month").count()
+    return (
+        goal.join(monthly.select("month", "budget_lines_unplaced"), "month")
+        .join(lines, "month", "left")
+        .select(
+            *("month", "net_income", "budget_net_income", "gap", "is_met", "budget_ytd"),
+            or_zero("count").alias("budget_lines"),
+            "budget_lines_unplaced",
+        )
+    )
+
+
 @model(kpi_sales_monthly)
 def goal_won_revenue(monthly: DataFrame, settings: Settings) -> DataFrame:
     """Won revenue against its target, from a year back to two months ahead.

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import week_ending
+from tallyhouse.functions.dates import month_of, week_ending
+from tallyhouse.functions.numbers import money, money_total, quotient, total
 from tallyhouse.functions.text import holds
 from tallyhouse.marts.sales import CLOSE_RATE, DEAL_FLOW, deal_events, deal_flow, real_deals
 from tallyhouse.models import model
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, tagged
 from tallyhouse.settings import Settings
 from tallyhouse.staging import ads, crm, web
 
@@ -33,6 +34,7 @@ CHANNEL_GROUPS = {
     ),
     "Unattributed / unknown": ("UNKNOWN/CAN'T DETERMINE",),
 }
+PAID_SEARCH = "Paid Search"
 
 
 def is_marketing_sourced() -> Column:
@@ -159,3 +161,60 @@ def kpi_website_traffic(sessions: DataFrame, settings: Settings) -> DataFrame:
         sessions_with(events.booking).alias("booking_sessions"),
         F.max("loaded_at").alias("data_through"),
     )
+
+
+@model(
+    kpi_paid_media,
+    kpi_website_traffic,
+    kpi_deal_attribution,
+    columns={
+        "month": "The month.",
+        "ad_cost": "Ad spend.",
+        "clicks": "Clicks on ads.",
+        "paid_sessions": "Web sessions from paid search; null if no traffic was recorded at all.",
+        "paid_lead_sessions": "Those of them with an event that counts as a lead.",
+        "deals_created": "New deals from any marketing channel, as paid leads are rarely marked.",
+        "new_client_deals": "Those whose contact had no deal before the month.",
+        "deals_won": "Those of the new deals that have been won since.",
+        "won_amount": "Their amount.",
+        "cost_per_session": "Ad spend per paid session.",
+        "cost_per_deal": "Ad spend per deal created.",
+        "cost_per_win": "Ad spend per deal won.",
+    },
+)
+def marketing_cost_per_deal(spend: DataFrame, traffic: DataFrame, deals: DataFrame) -> DataFrame:
+    """One row per month with ad results. The sources meet only by month: no click is tied to a deal."""
+    facts = tagged(
+        "fact",
+        spend=spend.selectExpr("report_date AS day", "cost", "clicks"),
+        traffic=traffic.selectExpr(
+            "session_date AS day", "channel_group", "sessions", "key_event_sessions"
+        ),
+        deal=deals.where(F.col("channel_group") == MARKETING).selectExpr(
+            "created_date AS day", "contact_first_deal_date", "outcome", "amount"
+        ),
+    ).withColumn("month", month_of("day"))
+    fact, is_won = F.col("fact"), F.col("outcome") == "won"
+
+    def paid(sessions: str) -> Column:
+        return F.when(F.bool_or(fact == "traffic"), total(sessions, F.col("channel_group") == PAID_SEARCH))
+
+    units = {"session": "paid_sessions", "deal": "deals_created", "win": "deals_won"}
+    return (
+        facts.groupBy("month")
+        .agg(
+            F.bool_or(fact == "spend").alias("has_ads"),
+            money_total("cost").alias("ad_cost"),
+            total("clicks").alias("clicks"),
+            paid("sessions").alias("paid_sessions"),
+            paid("key_event_sessions").alias("paid_lead_sessions"),
+            F.count_if(fact == "deal").alias("deals_created"),
+            F.count_if(F.col("contact_first_deal_date") >= F.col("month")).alias("new_client_deals"),
+            F.count_if(is_won).alias("deals_won"),
+            money_total("amount", is_won).alias("won_amount"),
+        )
+        .where("has_ads")
+        .withColumns(
+            {f"cost_per_{unit}": money(quotient("ad_cost", count)) for unit, count in units.items()}
+        )
+    )

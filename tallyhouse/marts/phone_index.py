@@ -50,19 +50,38 @@ def kpi_crm_phone_index(
         account=numbered(accounts, "account_id", ["phone"], "account_id"),
     )
     sharing = records.groupBy("phone_key").agg(F.count("*").alias("records_sharing_phone"))
-    records = lookup(records, sharing, "phone_key")
+    indexed, records = records, lookup(records, sharing, "phone_key")
 
     # 'Same account or same contact' would be a nested-loop join. Two lookups of ready-made lists
     # are not. Accounts have the longer lists, so they come last and are never shuffled again.
     for link in ("contact_id", "account_id"):
-        records = lookup(records, _deal_lists(deals, link), link, salt="record_id")
+        records = lookup(records, _deal_lists(deals, indexed, link), link, salt="record_id")
     return records.withColumn("deals", _merged_deals())
 
 
-def _deal_lists(deals: DataFrame, link: str) -> DataFrame:
-    """The real deals of each account or contact, in order."""
+@model(
+    crm.deals,
+    columns={
+        "record_type": "account or contact.",
+        "record_id": "The record's id in the CRM.",
+        **_DEAL,
+    },
+)
+def crm_record_deals(deals: DataFrame) -> DataFrame:
+    """One row per real deal and its account or contact.
+
+    This is the flat form of the phone index's lists, for accounts with too many deals for one row.
+    Join it to the index's `account_id` and `contact_id`.
+    """
+    links = F.create_map(F.lit("account"), "account_id", F.lit("contact"), "contact_id")
+    linked = real_deals(deals).select("*", F.explode(links).alias("record_type", "record_id"))
+    return linked.dropna(subset=["record_id"])
+
+
+def _deal_lists(deals: DataFrame, indexed: DataFrame, link: str) -> DataFrame:
+    """The real deals of each account or contact that an indexed record leads to, in order."""
     sortable = F.struct("created_date", F.struct(*_DEAL).alias("deal"), "account_id")
-    linked = real_deals(deals).dropna(subset=[link])
+    linked = lookup(real_deals(deals), indexed.select(link).distinct(), link, "left_semi")
     return linked.groupBy(link).agg(F.sort_array(F.collect_list(sortable)).alias(f"by_{link}"))
 
 

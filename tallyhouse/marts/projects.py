@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money, or_zero, total
 from tallyhouse.functions.text import folded, holds
 from tallyhouse.marts.sales import real_deals
+from tallyhouse.matching.customers import ledger_customers_by_name
 from tallyhouse.models import model
 from tallyhouse.operators.joins import events_since, lookup
 from tallyhouse.settings import Settings
@@ -40,11 +41,7 @@ UNDATED_INVOICE = date(2000, 1, 1)
 def kpi_project_margin(quoted: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per project, beside what its customer, matched by name, was invoiced and paid."""
     quoted = quoted.withColumn("client", folded("client_name"))
-    number = F.col("customer_id").try_cast("decimal(38,0)")
-    oldest_namesake = F.min_by("customer_id", F.struct(number.isNull(), number, "customer_id"))
-    by_name = customers.groupBy(folded("display_name").alias("client")).agg(
-        oldest_namesake.alias("customer_id")
-    )
+    by_name = ledger_customers_by_name(customers)
     project_counts = quoted.groupBy("client").agg(F.count("*").alias("customer_project_count"))
     balances = invoices.groupBy("customer_id").agg(
         money(total("total_amount")).alias("invoiced_to_date"),

@@ -434,3 +434,89 @@ SELECT finding, count(*) AS accounts, count(DISTINCT customer_id) AS households,
 FROM ({SUBSCRIPTION_AUDIT}) a
 WHERE finding IN ('BILLED_NO_SUBSCRIPTION', 'BILLED_DUPLICATE_PROFILE') GROUP BY finding
 """
+
+RECORD_DEALS = f"""
+SELECT record_type, record_id, deal_id, created_date, outcome, amount, is_service_call
+FROM (UNPIVOT (SELECT *, account_id AS account, contact_id AS contact FROM ({_REAL_DEALS}))
+    ON account, contact INTO NAME record_type VALUE record_id)
+"""
+
+LABOR_UTILIZATION = f"""
+WITH paid AS (SELECT *, {saturday("work_date")} AS week_ending FROM ({staging.TIMECARD_HOURS})),
+    weeks AS (SELECT unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE
+        AS week_ending FROM paid),
+    visits AS (SELECT {saturday("started_on")} AS week_ending, man_hours FROM ({JOB_VISITS}))
+SELECT week_ending, count(DISTINCT [first_name, last_name]) FILTER (is_time_on_clock) AS employees,
+    {total("hours", "is_time_on_clock")} AS clock_hours,
+    {total("hours", "pay_item = 'Overtime'")} AS overtime_hours,
+    {total("hours", "NOT is_time_on_clock")} AS other_hours,
+    job_visits, job_hours,
+    {percent("job_hours", total("hours", "is_time_on_clock"))} AS utilization_pct
+FROM (SELECT week_ending, count(v.week_ending) AS job_visits, {total("man_hours")} AS job_hours
+    FROM weeks LEFT JOIN visits v USING (week_ending) GROUP BY ALL)
+LEFT JOIN paid USING (week_ending) GROUP BY week_ending, job_visits, job_hours
+"""
+
+_EARNED = "max(amount) FILTER (report = 'ProfitAndLoss' AND line_type = '{}' AND label = '{}')".format
+MONTH_END_CLOSE = f"""
+WITH jobs AS (SELECT tab_month AS month, {count("NOT is_superseded")} AS deferred_jobs,
+        sum(amount_to_defer) FILTER (NOT is_superseded) AS inventory_deferred
+        FROM ({staging.INVENTORY_DEFERRALS}) GROUP BY ALL),
+    totals AS (SELECT tab_month AS month, {count("NOT ties")} AS totals_not_tied
+        FROM ({staging.DEFERRAL_CHECKS}) GROUP BY ALL),
+    discounts AS (SELECT month, sum(deferred_month_total) AS discounts_deferred,
+        sum(amortization_month_total) AS discounts_amortized, sum(balance_check) AS discount_balance
+        FROM ({staging.DISCOUNT_SCHEDULE}) GROUP BY ALL),
+    booked AS (SELECT month, {_EARNED("account", "Security Monitoring Income")} AS monitoring_gross,
+        {_EARNED("account", "Security Discounts")} AS discounts_booked,
+        {_EARNED("total", "Total Security Monitoring Income")} AS monitoring_net
+        FROM ({staging.REPORT_LINES}) GROUP BY ALL),
+    months AS (SELECT month FROM ({FINANCIAL_MONTHLY}) UNION SELECT month FROM jobs
+        UNION SELECT month FROM totals UNION SELECT month FROM discounts)
+SELECT month, coalesce(deferred_jobs, 0) AS deferred_jobs, inventory_deferred,
+    inventory_deferred - (SELECT last.inventory_deferred FROM jobs last
+        WHERE last.month = months.month - INTERVAL 1 MONTH) AS inventory_change,
+    coalesce(totals_not_tied, 0) AS totals_not_tied, discounts.* EXCLUDE (month),
+    booked.* EXCLUDE (month)
+FROM months LEFT JOIN jobs USING (month) LEFT JOIN totals USING (month)
+LEFT JOIN discounts USING (month) LEFT JOIN booked USING (month) WHERE month IS NOT NULL
+"""
+
+SALES_HISTORY = f"""
+WITH customers AS ({staging.LEDGER_CUSTOMERS}),
+    old AS (SELECT *, (SELECT customer_id FROM customers
+            WHERE {folded("display_name")} = {folded("customer_name")}
+            ORDER BY TRY_CAST(customer_id AS HUGEINT), customer_id LIMIT 1) AS customer_id
+        FROM ({staging.LEGACY_SALES_LINES}) WHERE line_date < DATE '2022-04-01'),
+    lines AS (SELECT customer_id, if(customer_id IS NULL, {folded("customer_name")}, NULL)
+            AS unmatched_name, line_date AS sold_on, amount, true AS is_old FROM old
+        UNION ALL SELECT party_id, NULL, txn_date, amount, false FROM ({staging.LEDGER_LINES})
+        WHERE entity = 'invoice' AND txn_date >= DATE '2022-04-01')
+SELECT customer_id, unmatched_name, year(sold_on) AS sales_year, display_name,
+    count(*) AS line_count, {total("amount", "is_old")} AS legacy_amount,
+    {total("amount", "NOT is_old")} AS ledger_amount,
+    sum({total("amount")}) OVER (buyer ORDER BY sales_year) AS amount_to_date,
+    min(min(sold_on)) OVER buyer AS first_sale_date
+FROM lines LEFT JOIN customers USING (customer_id) GROUP BY 1, 2, 3, 4
+WINDOW buyer AS (PARTITION BY customer_id, unmatched_name)
+"""
+
+COST_PER_DEAL = f"""
+SELECT *, {rounded_ratio("ad_cost", "paid_sessions", 2)}::{MONEY} AS cost_per_session,
+    {rounded_ratio("ad_cost", "deals_created", 2)}::{MONEY} AS cost_per_deal,
+    {rounded_ratio("ad_cost", "deals_won", 2)}::{MONEY} AS cost_per_win
+FROM (
+    SELECT month, ad_cost, clicks, paid_sessions, paid_lead_sessions, count(deal_id) AS deals_created,
+        {count("contact_first_deal_date >= month")} AS new_client_deals,
+        {count("outcome = 'won'")} AS deals_won, {total("amount", "outcome = 'won'")} AS won_amount
+    FROM (SELECT {month("report_date")} AS month, {total("cost")} AS ad_cost,
+        {total("clicks", as_type="BIGINT")} AS clicks FROM ({PAID_MEDIA}) GROUP BY ALL)
+    LEFT JOIN (SELECT {month("session_date")} AS month,
+        {total("sessions", "channel_group = 'Paid Search'", "BIGINT")} AS paid_sessions,
+        {total("key_event_sessions", "channel_group = 'Paid Search'", "BIGINT")}
+            AS paid_lead_sessions
+        FROM ({WEBSITE_TRAFFIC}) GROUP BY ALL) USING (month)
+    LEFT JOIN ({DEAL_ATTRIBUTION})
+        ON {month("created_date")} = month AND channel_group = 'Marketing & website'
+    GROUP BY 1, 2, 3, 4, 5)
+"""

@@ -140,6 +140,13 @@ def ledger_matches(roster: DataFrame, customers: DataFrame) -> DataFrame:
     return _matches(hits.groupBy(*ACCOUNT_KEY).agg(F.min(_hit(F.col("kind"))).alias("hit")))
 
 
+def ledger_customers_by_name(customers: DataFrame) -> DataFrame:
+    """The `customer_id` for each folded name, as `client`. Of namesakes, the lowest number wins."""
+    number = F.col("customer_id").try_cast("decimal(38,0)")
+    oldest = F.min_by("customer_id", F.struct(number.isNull(), number, "customer_id"))
+    return customers.groupBy(folded("display_name").alias("client")).agg(oldest.alias("customer_id"))
+
+
 def _hit(via: Column) -> Column:
     overlaps = names_overlap("subscriber_name", "display_name").alias("name_overlaps")
     return F.struct("rule", "kind", *_CUSTOMER, via.alias("match_via"), overlaps)

@@ -17,7 +17,7 @@ MONITORING_ACCOUNTS = (
 )
 
 
-@model(billing.subscriptions)
+@model(billing.subscriptions, reused=True)
 def live_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """One row per billing profile that has ever had a subscription, with its live ones."""
     is_live = F.col("is_live")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import months_apart
 from tallyhouse.functions.keys import address_key
 from tallyhouse.functions.numbers import money, quotient
-from tallyhouse.functions.text import distinct_list
+from tallyhouse.functions.text import distinct_list, translated
 from tallyhouse.models import model
 from tallyhouse.operators.joins import stack
 from tallyhouse.settings import Settings
@@ -32,8 +32,11 @@ ACCOUNT_DETAILS = {
     "city": "City of the property.",
     "state": "State of the property.",
     "started_on": "When the account was opened.",
+    "vendor_status": "Active or Pending Termination; or Billed, where the vendor says no more.",
+    "status_source": "Where that comes from: the vendor's statement, api or invoice.",
     "status_as_of": "When the vendor's word on the account was landed.",
 }
+STATUS_SOURCES = {"station": "statement", "device": "api", "support": "invoice"}
 _PROPERTY = ("subscriber_name", "street", "city", "state", "zip")
 
 
@@ -80,9 +83,15 @@ def vendor_roster(
     if settings.newest_support_invoice_only:
         support = support.where(F.col("loaded_at") == support.agg(F.max("loaded_at")).scalar())
     accounts = stack(
-        [_station(statement_lines, stations, devices), _device(devices), _support(support)]
+        [_station(statement_lines, stations, devices), billed_devices(devices), _support(support)]
+    )
+    return accounts.withColumns(
+        {
+            "address_key": address_key("street", "zip"),
+            "vendor_status": F.coalesce("vendor_status", F.lit("Billed")),
+            "status_source": translated("vendor", STATUS_SOURCES),
+        }
     )
-    return accounts.withColumn("address_key", address_key("street", "zip"))
 
 
 def _station(statement_lines: DataFrame, stations: DataFrame, devices: DataFrame) -> DataFrame:
@@ -110,13 +119,16 @@ def _station(statement_lines: DataFrame, stations: DataFrame, devices: DataFrame
     )
 
 
-def _device(devices: DataFrame) -> DataFrame:
+def billed_devices(devices: DataFrame) -> DataFrame:
+    """The roster's rows for the device accounts that have not been terminated."""
+    is_staying = F.isnull("terminates_on")
     return devices.where("is_active").select(
         *_common("device", account_type="service_package", cost="monthly_price"),
         "email",
         "station_account",
         "started_on",
-        F.isnull("terminates_on").alias("is_active"),
+        is_staying.alias("is_active"),
+        F.when(is_staying, "Active").otherwise("Pending Termination").alias("vendor_status"),
     )
 
 

@@ -1,9 +1,12 @@
 """Reconciliation and data-quality checks."""
 
+from collections.abc import Collection
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.checks import old_books
+from tallyhouse.checks import device_charges, discounts, expected_feeds, old_books
 from tallyhouse.checks.freshness import warehouse_freshness
 from tallyhouse.checks.statements import statement_differences
 from tallyhouse.extract import (
@@ -23,12 +26,36 @@ from tallyhouse.sources.pdf import INVOICE_FOLDER, STATEMENT_FOLDER, pdf_runs
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbook import workbook_rows
 
+# The starts of the last two quarters, and today.
+FEEDS_CHECKED_AT = (
+    datetime(2026, 7, 1, 9, 15, tzinfo=UTC),
+    datetime(2026, 10, 1, 9, 15, tzinfo=UTC),
+    DEFAULTS.now,
+)
+
 
 def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feed with its age, and what to do about those that are too old."""
     return warehouse_freshness(Warehouse.over(spark, data_dir), settings)
 
 
+def check_expected_feeds(
+    spark: SparkSession, data_dir: str, checked_at: Collection[datetime] = FEEDS_CHECKED_AT
+) -> DataFrame:
+    """Whether each feed that the business should have had landed or run by each of some times."""
+    return expected_feeds.check_expected_feeds(Warehouse.over(spark, data_dir), checked_at).or_warn()
+
+
+def reconcile_device_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device vendor's latest bill against the plan prices, account by account."""
+    return Tables.over(spark, data_dir).build(device_charges.reconcile_device_charges)
+
+
+def check_discount_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month of the discount schedules is from its own shares and running totals."""
+    return Tables.over(spark, data_dir).build(discounts.check_discount_schedule)
+
+
 def check_statements_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the financial statements disagree with themselves or each other."""
     return Tables.over(spark, data_dir).build(statement_differences)

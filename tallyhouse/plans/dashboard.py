@@ -139,3 +139,10 @@ def approx_web_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_win_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every real deal's learned chance of being won. Quality on held-out deals is logged."""
     return Tables.over(spark, data_dir, settings).build(win_model.deal_win_model)
+
+
+def deal_win_model_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish how well the win model does on deals that it wasn't fitted to."""
+    return Tables.over(spark, data_dir, settings).publish(win_model.deal_win_model_quality, "reports")

@@ -2,9 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marts import audit, cash, finance, goals, marketing, phone_index, projects, sales
+from tallyhouse.marts import (
+    audit,
+    cash,
+    close,
+    customers,
+    finance,
+    goals,
+    labor,
+    leak_movement,
+    marketing,
+    phone_index,
+    projects,
+    sales,
+)
 from tallyhouse.models import Model, Tables
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def kpi_subscription_audit(
@@ -117,6 +131,42 @@ def subscription_leak_worklist(
     return Tables.over(spark, data_dir, settings).build(audit.subscription_leak_worklist)
 
 
+def subscription_leak_movement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The accounts that entered, left or stayed in the leak since the last report, and why."""
+    return leak_movement.movement_since_last_report(Warehouse.over(spark, data_dir), settings)
+
+
+def crm_record_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals behind the phone index as a flat table, by account and by contact."""
+    return Tables.over(spark, data_dir).build(phone_index.crm_record_deals)
+
+
+def labor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's hours on the clock against the hours logged on jobs."""
+    return Tables.over(spark, data_dir).build(labor.labor_utilization)
+
+
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's deferred inventory and discounts, beside gross and net monitoring income."""
+    return Tables.over(spark, data_dir).build(close.month_end_close)
+
+
+def customer_sales_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each customer's yearly sales over the old and the current books, joined by name."""
+    return Tables.over(spark, data_dir, settings).build(customers.customer_sales_history)
+
+
+def marketing_cost_per_deal(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly ad spend per paid visit, per marketing deal and per win."""
+    return Tables.over(spark, data_dir, settings).build(marketing.marketing_cost_per_deal)
+
+
 def goal_receivables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

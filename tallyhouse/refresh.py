@@ -1,37 +1,58 @@
-"""Carrying new input through to one mart, without waiting for the daily transform.
+"""Carrying new input through to the tables that need it, without waiting for the daily transform.
 
-Every stage can be repeated, so a refresh that stopped anywhere is resumed by running it again.
+Every stage can be repeated, so a refresh that stopped anywhere is resumed by running it again. It
+publishes exactly what the transform would over the same landed rows.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest import billing, changes, devices, statements, vendor_files
+from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.text import holds
+from tallyhouse.ingest import (
+    billing,
+    budgets,
+    changes,
+    devices,
+    project_billing,
+    statements,
+    sweep,
+    vendor_files,
+)
+from tallyhouse.ingest.pulls import stored_cursors
+from tallyhouse.marts import finance, goals
 from tallyhouse.marts.audit import kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
+from tallyhouse.marts.projects import kpi_project_receivables
+from tallyhouse.matching.customers import address_index
 from tallyhouse.models import Model, Tables
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import stack, tagged
 from tallyhouse.results import JobResult
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.staging import STAGING_MODELS
+from tallyhouse.staging import STAGING_MODELS, projects
+from tallyhouse.staging.billing import customers as billing_customers
 from tallyhouse.transform import publish_layer
 
 type Job = Callable[[], JobResult]
 
-# Nobody looks at a new customer list before the audit is refreshed from it. If it had been cut
-# short, everyone missing would count as deleted and their accounts would lose their match.
-LEAST_LISTED_SHARE = 0.5
+BUDGETED_MARTS = (
+    finance.kpi_financial_statements,
+    finance.kpi_financial_categories,
+    finance.kpi_financial_monthly,
+)
 
 
 def refresh_cash(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
     """Land new accounting pages, then replace the cash mart and the staging tables behind it."""
     land = partial(changes.land_ledger, warehouse, warehouse.raw("api_pages"))
-    return _refresh(Tables(warehouse, settings), kpi_cash, [[land]])
+    return _refresh(Tables(warehouse, settings), [kpi_cash], [[land]])
 
 
 def refresh_audit(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
@@ -47,20 +68,131 @@ def refresh_audit(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobRes
         [partial(changes.land_crm, warehouse, pages)],
         [partial(changes.land_ledger, warehouse, pages)],
     ]
-    share = settings.least_listed_share or LEAST_LISTED_SHARE
-    tables = Tables(warehouse, replace(settings, least_listed_share=share))
-    return _refresh(tables, kpi_subscription_audit, jobs_by_table)
+    return _refresh(Tables(warehouse, settings), [kpi_subscription_audit], jobs_by_table)
 
 
-def _refresh(tables: Tables, mart: Model, jobs_by_table: Sequence[Sequence[Job]]) -> JobResult:
-    """Jobs that land in the same table take turns; the others run side by side."""
+def refresh_budgets(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
+    """Land pulled budgets, then replace the financial marts that show them.
+
+    The rows are the months of the net income goal, in a `snapshot` from 'before' and one from 'after'.
+    """
+    before = materialize(Tables(warehouse, settings).build(goals.budget_coverage), "before")
+    tables = Tables(warehouse, settings)
+    land = partial(budgets.land_budgets, warehouse, warehouse.raw("api_pages"))
+    result = _refresh(tables, BUDGETED_MARTS, [[land]])
+    after = tables.build(goals.budget_coverage)
+    return replace(result, rows=tagged("snapshot", before=before, after=after))
+
+
+def refresh_receivables(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
+    """Land the billing of swept projects, then replace the project receivables mart.
+
+    The rows say for each project what the newest sweep did and changed, however often this is run.
+    """
+    pages, tables = warehouse.raw("api_pages"), Tables(warehouse, settings)
+    land = partial(project_billing.land_project_billing, warehouse, pages, settings)
+    result = _refresh(tables, [projects.change_orders, kpi_project_receivables], [[land]])
+    return replace(result, rows=_sweep_outcomes(project_billing.sweep_pages(pages), tables))
+
+
+def refresh_addresses(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
+    """Land billing's lists and details, then replace its customer staging table.
+
+    There is a row per run with new pages and customer listed in it: what became of their detail, how
+    far the detail cursor has come, and whether their address can now be matched on.
+    """
+    result, outcomes = billing.land_with_outcomes(warehouse, warehouse.raw("api_pages"))
+    tables = Tables(warehouse, settings, missing_ok=True)
+    streets = tables.publish(billing_customers, "staging").select("customer_id", "street")
+    indexed = tables.build(address_index).selectExpr("customer_id", "true AS is_indexed").distinct()
+    landed = (
+        result.rows.where(billing.is_detail())
+        .groupBy("_run_id", F.col("_source_id").alias("customer_id"))
+        .agg(F.max("_modified_at").alias("modified_at"))
+    )
+    cursor = stored_cursors(warehouse.raw("ingest_log")).where(
+        (F.col("source_name") == "billing") & (F.col("entity") == billing.DETAILS)
+    )
+    rows = (
+        outcomes.withColumnRenamed("request_key", "customer_id")
+        .join(landed, ["_run_id", "customer_id"], "left")
+        .join(streets, "customer_id", "left")
+        .join(indexed, "customer_id", "left")
+        .select(
+            F.col("_run_id").alias("run_id"),
+            "customer_id",
+            "outcome",
+            "modified_at",
+            cursor.agg(F.max("stored_cursor")).scalar().alias("detail_cursor"),
+            "street",
+            holds("is_indexed").alias("is_indexed"),
+        )
+    )
+    return replace(result, rows=rows)
+
+
+def _refresh(
+    tables: Tables, wanted: Sequence[Model], jobs_by_table: Sequence[Sequence[Job]]
+) -> JobResult:
+    """Land, then publish the `wanted` models and the staging behind them; the rows are the last one's.
+
+    Jobs that land in the same table take turns; the others run side by side.
+    """
     spark = tables.warehouse.spark
     landed = concurrently(spark, lambda jobs: [job() for job in jobs], jobs_by_table)
-    needed = [model.name for model in STAGING_MODELS if model in mart.upstream]
-    publish_layer(tables, "staging", needed)
+    needed = set(wanted).union(*(model.upstream for model in wanted))
+    publish_layer(tables, "staging", [model.name for model in STAGING_MODELS if model in needed])
+    published = publish_layer(tables, "marts", [model.name for model in wanted])
     problems = stack(
         result.problems.select(F.lit(result.job).alias("job"), "*")
         for results in landed
         for result in results
     )
-    return JobResult(f"{mart.name} refresh", tables.publish(mart, "marts"), problems)
+    return JobResult(f"{wanted[-1].name} refresh", published[wanted[-1].name], problems)
+
+
+def _sweep_outcomes(pages: DataFrame, after: Tables) -> DataFrame:
+    """Each project before and after the newest sweep. The former is rebuilt from the older rows."""
+    warehouse, settings = after.warehouse, after.settings
+    newest = pages.where(F.col("run_id") == pages.agg(F.max("run_id")).scalar())
+    [began] = newest.agg(F.min(F.unix_micros("fetched_at"))).first()
+    just_before = F.timestamp_micros(F.lit(began).cast("bigint") - 1)
+    before = Tables(warehouse, settings, landed_by=just_before)
+
+    jobs, fetched = after.read(projects.projects), after.read(sweep.fetched_billing)
+    tomorrow = replace(settings, now=settings.now + timedelta(days=1))
+    facts = tagged(
+        "fact",
+        project=jobs.select("project_id"),
+        due=before.build(sweep.billing_worklist),
+        not_found=project_billing.projects_not_found(newest),
+        landed=fetched.where(F.col("loaded_at") > just_before).select("project_id"),
+        invoice=after.read(projects.invoices).select("project_id"),
+        change_order=after.read(projects.change_orders).select("project_id"),
+        owed_before=before.build(kpi_project_receivables).select("project_id", "open_balance"),
+        owed=after.read(kpi_project_receivables).select("project_id", "open_balance", "next_step"),
+        due_next=sweep.billing_worklist(jobs, fetched, settings=tomorrow),
+    )
+    fact = F.col("fact")
+    outcome = (
+        F.when(~F.bool_or(fact == "due"), "not_due")
+        .when(F.bool_or(fact == "not_found"), "not_found")
+        .when(F.bool_or(fact == "landed"), "landed")
+        .otherwise("not_reached")
+    )
+    return (
+        facts.groupBy("project_id")
+        .agg(
+            F.bool_or(fact == "project").alias("is_project"),
+            F.max(F.when(fact == "due", F.col("reason"))).alias("reason"),
+            outcome.alias("outcome"),
+            F.count_if(fact == "invoice").alias("invoices"),
+            F.count_if(fact == "change_order").alias("change_orders"),
+            money_total("open_balance", fact == "owed_before").alias("receivable_before"),
+            money_total("open_balance", fact == "owed").alias("receivable_after"),
+            money_total("open_balance", F.col("next_step") == "collect").alias("to_collect"),
+            F.max(F.when(fact == "due_next", F.col("reason"))).alias("next_reason"),
+        )
+        .where("is_project")
+        .drop("is_project")
+    )

@@ -1,11 +1,12 @@
-"""Goals and dashboard measures on demand, built from what the transform last published."""
+"""Goals, reconciliations and dashboard measures on demand, from what the transform last published."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.checks import device_charges, discounts
 from tallyhouse.dashboard import deals, estimates, scorecard, snapshots, subscriptions, win_model
-from tallyhouse.marts import audit, goals
+from tallyhouse.marts import audit, close, customers, goals, labor, marketing, phone_index
 from tallyhouse.matching import profiles
 from tallyhouse.models import Tables
 from tallyhouse.session import concurrently
@@ -22,6 +23,13 @@ REPORTS = {
         goals.goal_subscription_leak,
         audit.subscription_leak_worklist,
         profiles.duplicate_profile_groups,
+        phone_index.crm_record_deals,
+        labor.labor_utilization,
+        close.month_end_close,
+        customers.customer_sales_history,
+        marketing.marketing_cost_per_deal,
+        device_charges.reconcile_device_charges,
+        discounts.check_discount_schedule,
         scorecard.operating_scorecard,
         scorecard.closed_revenue,
         scorecard.written_business,
@@ -46,6 +54,7 @@ REPORTS = {
         estimates.approx_days_to_win,
         estimates.approx_web_users,
         win_model.deal_win_model,
+        win_model.deal_win_model_quality,
     )
 }
 

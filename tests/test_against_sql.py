@@ -74,6 +74,11 @@ STATEMENTS = {
     marts.kpi_project_margin: marts_sql.PROJECT_MARGIN,
     marts.kpi_project_job_costing: marts_sql.JOB_COSTING,
     marts.kpi_project_receivables: marts_sql.PROJECT_RECEIVABLES,
+    marts.crm_record_deals: marts_sql.RECORD_DEALS,
+    marts.labor_utilization: marts_sql.LABOR_UTILIZATION,
+    marts.month_end_close: marts_sql.MONTH_END_CLOSE,
+    marts.customer_sales_history: marts_sql.SALES_HISTORY,
+    marts.marketing_cost_per_deal: marts_sql.COST_PER_DEAL,
     marts.goal_receivables: marts_sql.RECEIVABLES_GOAL,
     marts.goal_net_income: marts_sql.NET_INCOME_GOAL,
     marts.goal_won_revenue: marts_sql.WON_REVENUE_GOAL,
@@ -100,6 +105,9 @@ STATEMENTS = {
     dashboard.invoice_status_metrics: dashboard_sql.INVOICE_STATUS,
     dashboard.invoice_period_to_date: dashboard_sql.INVOICES_TO_DATE,
     checks.check_freshness: checks_sql.FEED_FRESHNESS,
+    checks.check_expected_feeds: checks_sql.EXPECTED_FEEDS,
+    checks.reconcile_device_charges: checks_sql.DEVICE_BILL,
+    checks.check_discount_schedule: checks_sql.SCHEDULE_GAPS,
     checks.check_statements_tie: checks_sql.STATEMENT_DIFFERENCES,
     streams.stream_latest_state: streaming_sql.CRM_STATE,
     streams.stream_timecard_hours: streaming_sql.DAILY_HOURS,

@@ -8,13 +8,14 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import Tables
+from tallyhouse import Tables, Warehouse
 from tallyhouse.cli import NEEDS_ATTENTION, main
 from tallyhouse.marts import MARTS
+from tallyhouse.marts.audit import kpi_subscription_audit
 from tallyhouse.marts.cash import kpi_cash
-from tallyhouse.marts.sql import CASH
+from tallyhouse.marts.sql import CASH, SUBSCRIPTION_AUDIT
 from tallyhouse.plans import builds, checks, ingest, marts, staging
-from tallyhouse.refresh import refresh_cash
+from tallyhouse.refresh import refresh_audit, refresh_cash
 from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows, stopping_before_append
 
 
@@ -45,19 +46,30 @@ def test_the_transform_publishes_every_mart_and_reports_each_gate(result_of, job
         )
 
 
-@pytest.mark.parametrize("job", [builds.audit_from_uploads])
-def test_refreshing_the_audit_adds_accounts_without_losing_matches(result_of, job):
-    before, after = (
-        {
-            (row["vendor"], row["account_no"]): row["customer_id"]
-            for row in result_of(audit).to_pylist()
-        }
-        for audit in (marts.kpi_subscription_audit, job)
-    )
-    still_billed = [account for account in before.keys() & after.keys() if before[account]]
-    assert len(after) == result_of(job).num_rows and after.keys() - before.keys()
-    assert (
-        sum(after[account] is not None for account in still_billed) >= 0.95 * len(still_billed) > 0
+def test_the_refreshed_audit_is_the_usual_audit_over_the_landed_rows(spark, data_dir, result_of):
+    warehouse = Warehouse.over(spark, data_dir)
+    refreshed = rows(refresh_audit(warehouse).rows)
+    assert_same_rows(refreshed, rows(Tables(warehouse).build(kpi_subscription_audit)))
+    earlier = result_of(marts.kpi_subscription_audit).to_pydict()
+    assert {row[:2] for row in refreshed} - set(zip(earlier["vendor"], earlier["account_no"]))
+
+
+@pytest.mark.parametrize("job", [marts.subscription_leak_movement])
+def test_the_leak_moves_from_the_audit_of_the_rows_landed_by_the_last_report(result_of, data_dir, job):
+    def leaks(landed_by):
+        with duckdb.connect() as database:
+            for name in kpi_subscription_audit.raw_tables:
+                table = database.read_parquet(f"{data_dir}/{name}.parquet")
+                table.filter(f"epoch(_loaded_at) <= epoch(TIMESTAMP '{landed_by}')").create_view(name)
+            audit = database.sql(SUBSCRIPTION_AUDIT).fetchall()
+        return {row[:2] for row in audit if row[-1] == "BILLED_NO_SUBSCRIPTION"}
+
+    before, after = leaks("2026-10-12 09:15:00"), leaks("9999-01-01")
+    moves = {"left": before - after, "entered": after - before, "stayed": before & after}
+    found = result_of(job).select(["vendor", "account_no", "movement"]).to_pylist()
+    assert_same_rows(
+        [tuple(row.values()) for row in found],
+        [(*account, move) for move, accounts in moves.items() for account in accounts],
     )
 
 
