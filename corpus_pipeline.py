@@ -22,7 +22,7 @@ from tallyhouse.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the folder's labels, rejects. Null and blank texts go too."""
+    """Drop what a classifier fitted to the folder's labels rejects, and null or blank texts."""
     return drop_low_quality(docs, quality_classifier(spark, docs, sf_dir))
 
 
@@ -35,7 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts that are 80% alike, keep one row with the least id. Blank texts stay."""
+    """Of each group of texts that are 80% alike, keep one row with the least id. Blanks stay."""
     return drop_near_duplicates(docs)
 
 

@@ -7,12 +7,11 @@ neither a large host nor a common line gathers in one task, and no host's lines
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import let, strip
 from tallyhouse.llm.annotations import annotate, document_key, measured
-from tallyhouse.llm.columns import let
 
 MAX_SHARE = 0.02
 MIN_PAGES = 3
-LINE_PADDING = " \t\v\f\r"
 
 
 def boilerplate_lines(
@@ -49,8 +48,8 @@ def remove_boilerplate(
     A line counts once per page, and goes wherever it stands; exactly `max_share` is not too much.
 
     Every row is a page, even if it is repeated or its text or id is null. Null hosts form one host.
-    A null text stays null, and one of nothing but boilerplate becomes empty. Texts of any length are
-    read whole, and no rows give no rows. Other columns are kept, unless named `count_as`.
+    A null text stays null, and one of nothing but boilerplate becomes empty. Texts of any length
+    are read whole, and no rows give no rows. Other columns are kept, unless named `count_as`.
     """
     boilerplate = boilerplate_lines(docs, host, max_share, min_pages).select("host", "line")
     lines = docs.select(
@@ -83,4 +82,4 @@ def _lines() -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(LINE_PADDING)))
+    return F.xxhash64(strip(line))

@@ -45,9 +45,9 @@ class BytePairEncoding:
     """Column functions between texts and ids, as little-endian unsigned 32-bit integers.
 
     They work row by row and shuffle nothing, so repeated rows, empty tables and other columns are
-    no concern of theirs. Null counts as empty, and empty gives empty. Texts and pieces of any length
-    are encoded whole. Of pairs with equal rank the leftmost merges first. There are no special
-    tokens: their spellings are ordinary text.
+    no concern of theirs. Null counts as empty, and empty gives empty. Texts and pieces of any
+    length are encoded whole. Of pairs with equal rank the leftmost merges first. There are no
+    special tokens: their spellings are ordinary text.
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str | Path, pattern: str = SPLIT_PATTERN):
@@ -92,7 +92,8 @@ class Codec:
 
         spelling = {rank: token for token, rank in ranks.items()}
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
-        self._spellings = pa.array([spelling.get(rank, unknown) for rank in range(max(spelling) + 2)])
+        ids = range(max(spelling) + 2)
+        self._spellings = pa.array([spelling.get(rank, unknown) for rank in ids])
 
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -102,7 +103,8 @@ class Codec:
         }
         self._pairs = pd.Index(list(merges), dtype=np.int64)
         # The last entry is what a pair that isn't found, at index -1, gets.
-        self._pair_leaves = np.array([rank << POSITION_BITS for rank in merges.values()] + [NO_MERGE])
+        leaves = (rank << POSITION_BITS for rank in merges.values())
+        self._pair_leaves = np.array([*leaves, NO_MERGE])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         split = [pa.array([self._split(text.as_py() or "")], PIECES) for text in texts]

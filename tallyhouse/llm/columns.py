@@ -1,6 +1,4 @@
-"""Column expressions that several operators share."""
-
-from collections.abc import Callable
+"""Searching a sorted array within a row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,20 +6,11 @@ from pyspark.sql import functions as F
 STRIDES = f"array({', '.join(str(2**power) for power in reversed(range(31)))})"
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing `value` once. Within a lambda it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def count_below(ordered: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than `value`, by binary search."""
     steps = F.length(F.bin(F.size(ordered)))
     return F.aggregate(
         F.slice(F.expr(STRIDES), -steps, steps),
         F.lit(0),
-        lambda at, stride: F.when(F.get(ordered, at + stride - 1) < value, at + stride).otherwise(at),
+        lambda at, step: F.when(F.get(ordered, at + step - 1) < value, at + step).otherwise(at),
     )

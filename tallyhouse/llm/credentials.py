@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import let
 from tallyhouse.llm.annotations import annotate, document_key, measured
-from tallyhouse.llm.columns import let
 from tallyhouse.session import materialize
 
 REACH = 200
@@ -48,7 +48,8 @@ KINDS = (
     Kind(
         "login",
         "identifier",
-        rf"(?<![A-Za-z])(?i:user(?:_?name)?|login|(?:client|account|key)_?id){IS_SET_TO}[\w.@-]{{3,}}",
+        rf"(?<![A-Za-z])(?i:user(?:_?name)?|login|(?:client|account|key)_?id){IS_SET_TO}"
+        r"[\w.@-]{3,}",
     ),
     Kind(
         "passcode",
@@ -78,12 +79,12 @@ PARAGRAPH_BREAK = Kind("break", None, r"\n[\x20\t\r]*\n")
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add `secrets`: a list of (`kind`, `start`, `end`), by start and then in the order of `KINDS`.
 
-    Positions count code points from 0, and ends are exclusive. Parts are linked if they don't overlap
-    and at most `reach` code points lie between them. Spans of different kinds may overlap.
+    Positions count code points from 0, and ends are exclusive. Parts are linked if they don't
+    overlap and at most `reach` code points lie between them. Spans of different kinds may overlap.
 
-    A null or empty text has no secrets, and texts of any length are read whole. Each row is judged by
-    its own text, even if its id is null or reused. No rows give no rows. Other columns are kept, and
-    a `secrets` is replaced.
+    A null or empty text has no secrets, and texts of any length are read whole. Each row is judged
+    by its own text, even if its id is null or reused. No rows give no rows. Other columns are kept,
+    and a `secrets` is replaced.
     """
 
     def listed(spans: Column) -> dict[str, Column]:
@@ -92,7 +93,9 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return annotate(docs, document_key(), _spans_by_document(docs, reach), listed)
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int = REACH, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """Every row, with `placeholder` in `text` for each stretch that `find_secrets` reports.
 
     Spans that touch or overlap make one stretch. Texts without secrets, null too, stay as they are.
@@ -108,10 +111,8 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, placeholder: str = PLACE
 def _spans_by_document(docs: DataFrame, reach: int) -> DataFrame:
     parts = materialize(_parts(docs), "parts")
     reported = parts.where("is_strong").unionByName(_linked(parts, reach))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end")))
-    spans = F.transform(
-        in_order, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    span = F.struct(F.col("start").alias("at"), "rank", "kind", "start", "end")
+    spans = F.transform(F.sort_array(F.collect_list(span)), lambda s: s.dropFields("at", "rank"))
     return measured(reported.groupBy("key").agg(spans.alias("note")), SPAN_BYTES * F.size("note"))
 
 
@@ -168,8 +169,8 @@ def _matches(kind: Kind, rank: int) -> Column:
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a partner.
 
-    The interval join is an equi-join on stretches of text as long as the reach. Each stretch is near
-    a bounded number of parts, so a document full of them costs no more than their number.
+    The interval join is an equi-join on stretches of text as long as the reach. Each stretch is
+    near a bounded number of parts, so a document full of them costs no more than their number.
     """
 
     def stretch(position: str) -> Column:

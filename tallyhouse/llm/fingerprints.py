@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import count_below, let
+from tallyhouse.functions.text import let, or_empty
+from tallyhouse.llm.columns import count_below
 
 # Kana and Han characters, which are written without spaces, each count as a word.
 WORD = r"[^\s\u3040-\u9fff]+|[\u3040-\u9fff]"
@@ -35,11 +36,11 @@ class OrderMinHash:
         """Eight hex digits per slot. Only the words count, not the white space between them.
 
         This is a function of one text: equal texts get equal fingerprints, nothing is shuffled, and
-        repeated rows, empty tables and other columns make no difference. Null, empty and blank texts
-        share one fingerprint. The k-mers at the end of a text are cut short, so a single word has
-        one too. A text of n words takes O(n log n), however often they repeat.
+        repeated rows, empty tables and other columns make no difference. Null, empty and blank
+        texts share one fingerprint. The k-mers at the end of a text are cut short, so a single word
+        has one too. A text of n words takes O(n log n), however often they repeat.
         """
-        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+        words = F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
         kmers = let(F.transform(words, lambda word: F.xxhash64(word)), self._sorted_kmers)
         return let(let(kmers, _numbered_ring), self._signature)
 
@@ -56,7 +57,8 @@ class OrderMinHash:
             return F.array(*(F.get(ring, (first + step) % size) for step in range(self.tuple_size)))
 
         def by_position(a: Column, b: Column) -> Column:
-            return F.coalesce((a.bitwiseAND(POSITION) - b.bitwiseAND(POSITION)).cast("int"), F.lit(0))
+            lead = a.bitwiseAND(POSITION) - b.bitwiseAND(POSITION)
+            return F.coalesce(lead.cast("int"), F.lit(0))
 
         def slot(point: Column) -> Column:
             in_text_order = F.array_sort(let(count_below(ring, point), least_from), by_position)

@@ -74,13 +74,14 @@ class Grammar:
         ids = np.empty(stop - start, ID)
         while len(symbols) and len(ids):
             # Symbols are in order, so only the outer two can lie outside the range.
-            inside = slice(int(places[0] + span[symbols[0]] <= 0), np.searchsorted(places, len(ids)))
+            is_before = places[0] + span[symbols[0]] <= 0
+            inside = slice(int(is_before), np.searchsorted(places, len(ids)))
             symbols, places = symbols[inside], places[inside]
             # A rule is written too; the id that it starts with will overwrite it.
             ids[np.maximum(places, 0)] = symbols
             nested = np.flatnonzero(symbols >= self.first_rule)
-            halves, places = self.rules.take(symbols[nested] - self.first_rule, axis=0), places[nested]
-            symbols = halves.ravel()
+            halves = self.rules.take(symbols[nested] - self.first_rule, axis=0)
+            symbols, places = halves.ravel(), places[nested]
             places = np.stack([places, places + span[halves[:, 0]]], axis=1).ravel()
         return ids
 
@@ -113,7 +114,7 @@ def _frequent(values: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _without_overlaps(overlaps: np.ndarray, pair: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The occurrences that beat both neighbours; `overlaps[i]` says that i and i + 1 share a symbol.
+    """The occurrences that beat both neighbours. If `overlaps[i]`, i and i + 1 share a symbol.
 
     Between equally frequent pairs an arbitrary order decides. In a run of one symbol, every second
     occurrence is taken.

@@ -30,9 +30,9 @@ SKETCH = "struct<n_shingles: long, digest: binary, bands: array<long>>"
 class Similarity:
     """Two texts are alike if at least `percent` of all their distinct shingles are in both.
 
-    A shingle is `words` consecutive words, or all of them in a shorter text. Words are parted by ASCII
-    white space, and A to Z count as lower case. There are enough bands that texts right at the limit
-    share none with a chance of `miss_chance`; for more alike texts it is far less.
+    A shingle is `words` consecutive words, or all of them in a shorter text. Words are parted by
+    ASCII white space, and A to Z count as lower case. There are enough bands that texts right at
+    the limit share none with a chance of `miss_chance`; for more alike texts it is far less.
     """
 
     percent: int = 80
@@ -70,7 +70,7 @@ class Similarity:
         return to_binary(np.concatenate(sets), starts_of([len(each) for each in sets]))
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `SKETCH`: the size and a 128-bit digest of its set, and a key for each band."""
+        """Each text's `SKETCH`: the size and a 128-bit digest of its set, and a key per band."""
         sets = self.shingle_sets(texts)
         shingles, starts = from_binary(sets, np.uint64)
         minima = signatures(shingles, starts, self.bands * self.bins_per_band)
@@ -92,7 +92,8 @@ class Similarity:
         """Enough pairs of `groups` to connect all those that hold alike `shingle_sets`.
 
         One set after another is the centre of a star, and is compared at once with all sets outside
-        its group. Sets of the largest group needn't be, nor those with too many shingles of their own.
+        its group. Sets of the largest group needn't be, nor those with too many shingles of their
+        own.
         """
         shingles, starts = from_binary(sets, np.uint64)
         sizes, groups = np.diff(starts), groups.copy()
@@ -119,11 +120,12 @@ class Similarity:
 def signatures(shingles: np.ndarray, starts: np.ndarray, bins: int) -> np.ndarray:
     """For each sorted set, the least hash in each of `bins` equal parts of the range of hashes.
 
-    An empty bin borrows from the first filled one in a sequence of probes. That sequence is random, but
-    the same for every set. An empty set gives zeros.
+    An empty bin borrows from the first filled one in a sequence of probes. That sequence is random,
+    but the same for every set. An empty set gives zeros.
     """
     sizes = np.diff(starts)
-    cells = np.repeat(np.arange(len(sizes)) * bins, sizes) + ((shingles >> 32) * bins >> 32).view(int)
+    bin_of = ((shingles >> 32) * bins >> 32).view(int)
+    cells = np.repeat(np.arange(len(sizes)) * bins, sizes) + bin_of
     least = np.flatnonzero(np.diff(cells, prepend=-1))
     minima, is_filled = np.zeros(len(sizes) * bins, np.uint64), np.zeros(len(sizes) * bins, bool)
     minima[cells[least]], is_filled[cells[least]] = shingles[least], True

@@ -31,9 +31,9 @@ BYTE_CLASS = np.array(
 def ngram_features(texts: pa.Array) -> pa.BinaryArray:
     """Each text's distinct n-grams, hashed. A token is a word or a run of punctuation; case counts.
 
-    They are the unigrams and bigrams of tokens, and longer n-grams of their shapes. A shape says only
-    whether a token is a word and whether it echoes one of the two before it, which exposes stuffing
-    with words that no example holds.
+    They are the unigrams and bigrams of tokens, and longer n-grams of their shapes. A shape says
+    only whether a token is a word and whether it echoes one of the two before it, which exposes
+    stuffing with words that no example holds.
     """
     data, starts = from_binary(texts.fill_null(""), np.uint8)
     classes = np.append(BYTE_CLASS[data], np.int8(0))

@@ -36,8 +36,8 @@ def near_duplicate_groups(
     `kept` says that it is the row's own.
 
     A null, empty or blank text has no shingles and is like nothing. Texts of any length are read
-    whole. Each row is grouped by its own text, even if its id is repeated; a null id names a group only
-    if all its ids are null. No rows give no rows, and other columns are ignored.
+    whole. Each row is grouped by its own text, even if its id is repeated; a null id names a group
+    only if all its ids are null. No rows give no rows, and other columns are ignored.
     """
     component_id = F.coalesce("first", "key")["doc_id"]
     return _memberships(docs, similarity, chunk).select(
@@ -79,7 +79,7 @@ def _memberships(docs: DataFrame, similarity: Similarity, chunk: int) -> DataFra
 
     groups = measured(connected_components(_star_links(members, sets, similarity)))
     missed = materialize(_missed_links(members, groups, sets, similarity, chunk), "links")
-    grouped = _regrouped(nodes.select("digest", "first", "copies", F.col("node").alias("group")), groups)
+    grouped = _regrouped(nodes.selectExpr("digest", "first", "copies", "node AS group"), groups)
     if not missed.isEmpty():
         grouped = _regrouped(grouped, measured(connected_components(missed)))
 
@@ -94,7 +94,7 @@ def _memberships(docs: DataFrame, similarity: Similarity, chunk: int) -> DataFra
 
 
 def _nodes(sketched: DataFrame) -> DataFrame:
-    """One per distinct set. Much-copied ones get the least numbers, as they make the best centres."""
+    """One per distinct set. Much-copied ones get the least numbers, as they make good centres."""
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("is_null"), "key")
     popularity = F.shiftleft(F.least("copies", F.lit(127)), 56)
     return (
@@ -157,7 +157,8 @@ def _missed_links(
 
     spokes = members.where("node != centre AND size > 2").withColumn("group", F.col("node"))
     tiles = _tiles(materialize(_regrouped(spokes, groups), "spokes"), chunk)
-    return tiles.join(sets, "node").groupBy("roll", "low", "high").applyInArrow(search, "a long, b long")
+    by_tile = tiles.join(sets, "node").groupBy("roll", "low", "high")
+    return by_tile.applyInArrow(search, "a long, b long")
 
 
 def _tiles(spokes: DataFrame, chunk: int) -> DataFrame:

@@ -123,7 +123,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to `capacity`, and its `doc_ids` and their `lengths`."""
+    """One row per sequence: its `ids` padded to `capacity`, its `doc_ids` and their `lengths`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padding = F.lit(np.array([pad_id], ID).tobytes())

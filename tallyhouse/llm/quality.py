@@ -34,12 +34,12 @@ def fit_quality(
 ) -> Classifier:
     """Learn the `quality`, 0 or 1, that `labels` gives some ids, from those documents' texts alone.
 
-    The log-count ratios are counted over all examples, on the executors. The hyperplane is fitted to
-    at most `max_examples` of them, chosen by a hash. `cost` weighs errors against a wide margin.
+    The log-count ratios are counted over all examples, on the executors. The hyperplane is fitted
+    to at most `max_examples` of them, chosen by a hash. `cost` weighs errors against a wide margin.
 
     Labels with a null id or another quality are ignored, and so are ids whose labels disagree. Each
-    row of `docs` with a labelled id is an example, repeated or not. Without examples of both classes,
-    every text gets their smoothed share of class 1, which for no examples is a half.
+    row of `docs` with a labelled id is an example, repeated or not. Without examples of both
+    classes, every text gets their smoothed share of class 1, which for no examples is a half.
     """
     agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -63,13 +63,15 @@ def fit_quality(
 def quality_score(text: Column, classifier: Classifier) -> Column:
     """The chance, from 0 to 1, that a text is of quality 1.
 
-    It is a function of the whole text and nothing else, so equal texts tie, and repeated rows, empty
-    tables and other columns make no difference. Null, empty and blank texts score 0.
+    It is a function of the whole text and nothing else, so equal texts tie, and repeated rows,
+    empty tables and other columns make no difference. Null, empty and blank texts score 0.
     """
     return map_values(lambda texts: pa.array(classifier.probabilities(texts)), text, "double")
 
 
-def drop_low_quality(docs: DataFrame, classifier: Classifier, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, classifier: Classifier, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows whose `quality_score` is at least `min_score`, unchanged."""
     return docs.where(quality_score(F.col("text"), classifier) >= min_score)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.batches import PerWorker
 from tallyhouse.llm.boilerplate import remove_boilerplate
 from tallyhouse.llm.byte_bpe import BytePairEncoding
-from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.credentials import KINDS, find_secrets
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.nbsvm import Classifier
@@ -44,7 +44,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 ids."""
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), training_encoder(spark))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from training."""
     docs = read_table(spark, sf_dir, "documents")
     score = quality_score(F.col("text"), quality_classifier(spark, docs, sf_dir))
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
@@ -91,8 +93,8 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among 40 shards, and its shard once a 41st opens a sixth region."""
     digests = read_table(spark, sf_dir, "documents").select(
         "doc_id",
-        (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
+        (F.octet_length(or_empty("text")).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     grown = placement(F.col("doc_id"), even_layout(SHARDS + 1))["shard"]

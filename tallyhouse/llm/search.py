@@ -1,7 +1,7 @@
 """Exact top-k search by inner product: branch and bound over vectors stored by dimension.
 
-After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (SIGMOD 2002). Scores are
-summed one block of dimensions at a time. What the other dimensions can still add is at most the
+After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (SIGMOD 2002). Scores
+are summed one block of dimensions at a time. What the other dimensions can still add is at most the
 product of the query's and the candidate's remaining norms. A candidate that can't reach the k-th
 best score even so is dropped, and the survivors are compacted before the next block.
 """
@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 LONG = np.iinfo(np.int64)
@@ -33,26 +33,29 @@ def top_inner_products(
     """(`query_id`, `rank`, `vec_id`, `score`) of each query's `k` best candidates, or all if fewer.
 
     Both inputs have a long `vec_id` and a `vector` of longs. Each is dealt into groups, and a task
-    searches one group of candidates for one group of queries. So neither side needs to fit anywhere,
-    and equal vectors don't gather.
-
-    Ties go to the smaller `vec_id`, and a query never finds its own id. Rows with a null id, vector or
-    component take no part. A shorter vector counts as ending in zeros, and a score beyond a long is
-    reported as the nearest long. Repeated candidates each count; of queries that share an id, the least
-    vector is searched. With no queries or no candidates there are no rows. Other columns are ignored.
+    searches one group of candidates for one group of queries. So neither side needs to fit
+    anywhere, and equal vectors don't gather.
+
+    Ties go to the smaller `vec_id`, and a query never finds its own id. Rows with a null id, vector
+    or component take no part. A shorter vector counts as ending in zeros, and a score beyond a long
+    is reported as the nearest long. Repeated candidates each count; of queries that share an id,
+    the least vector is searched. With no queries or no candidates there are no rows. Other columns
+    are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     candidates = _usable(candidates)
     queries = _usable(queries)
-    query_groups = _groups_for(queries, tile_components / 4)
-    candidate_groups = _groups_for(candidates, tile_components)
+    groups = {
+        "query_group": _groups_for(queries, tile_components / 4),
+        "candidate_group": _groups_for(candidates, tile_components),
+    }
     distinct = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    def dealt(rows: DataFrame, own: str, groups: int, other: str, others: int) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(groups)))
-        return rows.withColumn(other, every_other).groupBy("query_group", "candidate_group")
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(groups[other] - 1)))
+        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(groups[own])))
+        return rows.withColumn(other, every_other).groupBy(*groups)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
@@ -64,11 +67,10 @@ def top_inner_products(
                 hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
-    by_query = dealt(distinct, "query_group", query_groups, "candidate_group", candidate_groups)
-    by_candidate = dealt(candidates, "candidate_group", candidate_groups, "query_group", query_groups)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        by_query.cogroup(by_candidate)
+        dealt(distinct, "query_group", "candidate_group")
+        .cogroup(dealt(candidates, "candidate_group", "query_group"))
         .applyInArrow(search, "query_id long, vec_id long, score long")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)

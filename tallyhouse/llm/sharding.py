@@ -2,9 +2,10 @@
 
 After Weil et al., "CRUSH: Controlled, Scalable, Decentralized Placement of Replicated Data" (2006).
 At each level every child draws a lot from the row's key and its own name, scaled so that it wins in
-proportion to its weight. No draw depends on another child. So when a child is added or gains weight,
-rows move only into it, and when it loses weight only out of it. Within a region that grew, the
-arriving rows spread over all its racks; a shard that opens a region of its own takes all that move.
+proportion to its weight. No draw depends on another child. So when a child is added or gains
+weight, rows move only into it, and when it loses weight only out of it. Within a region that grew,
+the arriving rows spread over all its racks; a shard that opens a region of its own takes all that
+move.
 """
 
 from collections.abc import Mapping
@@ -13,8 +14,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import let
 from tallyhouse.llm.annotations import annotate, measured, unused_name
-from tallyhouse.llm.columns import let
 
 # Region to rack to shard to weight. A shard's number is unique in the whole tree.
 type Layout = Mapping[int, Mapping[int, Mapping[int, float]]]
@@ -53,13 +54,14 @@ def placement(key: Column, layout: Layout) -> Column:
 def assign_shards(docs: DataFrame, layout: Layout, runs: int = RUNS_PER_SHARD) -> DataFrame:
     """Add each row's `shard`, by its `doc_id`, and its `slot` there, numbered from 0 without gaps.
 
-    No task sees a whole shard. Each is cut into `runs` by a hash of the id, rows are numbered within
-    their run, and the runs' sizes, counted from the ids alone, say where each starts. Choose `runs`
-    so that one fits a task; the slots don't depend on it. They follow that hash, which shuffles the
-    documents for training.
+    No task sees a whole shard. Each is cut into `runs` by a hash of the id, rows are numbered
+    within their run, and the runs' sizes, counted from the ids alone, say where each starts. Choose
+    `runs` so that one fits a task; the slots don't depend on it. They follow that hash, which
+    shuffles the documents for training.
 
-    Rows that share an id, null included, share a shard and take adjacent slots in no set order. Texts
-    play no part. No rows give no rows. Columns named `shard` or `slot` are replaced and others kept.
+    Rows that share an id, null included, share a shard and take adjacent slots in no set order.
+    Texts play no part. No rows give no rows. Columns named `shard` or `slot` are replaced and
+    others kept.
     """
     shard, lot, run, rank = (unused_name() for _ in range(4))
     drawn = docs.withColumns(
@@ -74,7 +76,8 @@ def assign_shards(docs: DataFrame, layout: Layout, runs: int = RUNS_PER_SHARD) -
     ends = F.sum("count").over(Window.partitionBy("key.shard").orderBy("key.run"))
     firsts = measured(sizes.select("key", (ends - F.col("count")).alias("note")))
 
-    ranked = drawn.withColumn(rank, F.row_number().over(Window.partitionBy(shard, run).orderBy(lot)))
+    within_run = Window.partitionBy(shard, run).orderBy(lot)
+    ranked = drawn.withColumn(rank, F.row_number().over(within_run))
     placed = annotate(
         ranked, key, firsts, lambda first: {"shard": F.col(shard), "slot": first + F.col(rank) - 1}
     )

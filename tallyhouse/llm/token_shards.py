@@ -5,8 +5,8 @@ The folder holds two Parquet tables, so Spark's commit protocol discards what a
 - `shards` has one row per shard: its `part`, its `offset` in that part and its `n_tokens`; its
   documents' `doc_ids` and `doc_tokens`; and its `Grammar` as `first_rule`, `rules`, `lengths` and
   `symbols`, the last three in the form of `pack_numbers`.
-- `parts` has one row per writing task, with the `part_start` of its ids in the stream. It is written
-  last, so a folder without it is incomplete and can't be read.
+- `parts` has one row per writing task, with the `part_start` of its ids in the stream. It is
+  written last, so a folder without it is incomplete and can't be read.
 """
 
 from collections.abc import Iterator

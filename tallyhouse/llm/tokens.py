@@ -34,8 +34,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class PieceCache:
     """Encodes texts that come cut into pieces, doing the work only for pieces not seen lately.
 
-    A piece's hash picks a slot, which points at the last piece stored there. It is a hit only if the
-    two are equal, so a collision costs time and nothing else. A full cache starts afresh.
+    A piece's hash picks a slot, which points at the last piece stored there. It is a hit only if
+    the two are equal, so a collision costs time and nothing else. A full cache starts afresh.
     """
 
     def __init__(self, size: int = CACHE_BYTES):

@@ -14,7 +14,8 @@ def test_a_line_is_judged_by_its_share_of_each_host(spark):
         texts = [f"Menu\nstory {at}" if at < 3 else None for at in range(pages)]
         return [(first_id + at, text, name) for at, text in enumerate(texts)]
 
-    found = cleaned(spark, host("over", 0, 5) + host("at", 10, 6) + host(None, 20, 3), max_share=0.5)
+    pages = host("over", 0, 5) + host("at", 10, 6) + host(None, 20, 3)
+    found = cleaned(spark, pages, max_share=0.5)
     assert found[0] == found[20] == ("story 0", 1)
     assert found[10] == ("Menu\nstory 0", 0)
     assert found[4] == (None, 0)

@@ -18,7 +18,7 @@ ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module", params=[queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])

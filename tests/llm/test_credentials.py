@@ -15,8 +15,9 @@ from tests.llm.corpus import documents, is_native, keeps_clashes, odd_rows, with
 ACCESS = "AKIA" + "MADEUP00" * 2
 HEX = "0123456789abcdef" * 2
 RANDOM = "MadeUp4Tests/" * 3
+VALUE = r"([\w+/.=-]+)"
 STRONG = {
-    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?""" + VALUE, 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }

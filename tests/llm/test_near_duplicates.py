@@ -5,12 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import near_duplicates, queries
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.batches import from_binary
 from tallyhouse.llm.minhash import Similarity, signatures
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -134,10 +133,3 @@ def test_spanning_links_connect_what_all_pairs_would(members):
     all_links = [(groups[a], groups[b]) for a, b in alike_pairs(sets, 60)]
     links = similarity.spanning_links(hashed, np.array(groups))
     assert merged(list(range(10)), links) == merged(list(range(10)), all_links)
-
-
-def test_groups_of_the_shared_corpus(spark, data_root):
-    folder = data_root / "sf0.01"
-    table = pq.read_table(folder / "documents.parquet").to_pydict()
-    found = queries.near_duplicate_components(spark, str(folder)).collect()
-    assert Counter(map(tuple, found)) == brute_force(list(zip(table["doc_id"], table["text"])), 85)

@@ -32,7 +32,8 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     table(spark, list(texts.items())).write.parquet(f"{path}/documents.parquet")
     labels = [(at, int(at in STORIES)) for at in [*STORIES, *SPOILED]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    marked = spark.createDataFrame(labels, "doc_id long, quality int")
+    marked.write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

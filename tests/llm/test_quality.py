@@ -73,7 +73,8 @@ def test_ratios_cover_all_examples_though_the_plane_sees_a_sample(classifier):
 def test_unseen_spoiled_texts_are_dropped_and_other_columns_kept(spark, classifier):
     docs = with_clashes(documents(spark, [(at, made_up(at)) for at in range(300, 330)] * 2))
     kept = drop_low_quality(docs, classifier).collect()
-    assert sorted(row.doc_id for row in kept) == sorted([at for at in range(300, 330) if at % 3] * 2)
+    sound = [at for at in range(300, 330) if at % 3]
+    assert sorted(row.doc_id for row in kept) == sorted(sound * 2)
     assert keeps_clashes(kept)
 
 

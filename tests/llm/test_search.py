@@ -28,7 +28,7 @@ def searched(spark, queries, candidates, **options):
 
 @settings(max_examples=200, deadline=None)
 @given(
-    arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=14), elements=st.integers(-3, 3)),
+    arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=14), elements=st.integers(-3, 3)),
     st.integers(1, 5),
     st.integers(1, 5),
 )
