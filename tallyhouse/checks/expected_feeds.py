@@ -64,7 +64,7 @@ def check_expected_feeds(
     Its status is 'landed' if it has rows, however old; 'ran_empty' if only a run was logged; else
     'missing'. Those missing at the latest check are the problems. An absent table counts as empty.
     """
-    feeds = F.lit([[source, entity] for source, entities in expected.items() for entity in entities])
+    feeds = F.lit([[source, entity] for source in expected for entity in expected[source]])
     listed = warehouse.spark.range(1, numPartitions=1).select(F.explode(feeds).alias("feed"))
     runs = warehouse.raw("ingest_log", missing_ok=True).groupBy(*_FEED, "run_id")
     signs = [

@@ -113,7 +113,8 @@ WITH charges AS (FROM ({VENDOR_CHARGES})
         FULL JOIN (FROM ({VENDOR_ROSTER}) WHERE vendor = 'device') USING (account_no)
         GROUP BY account_no, is_active, monthly_cost)
 SELECT *, if(recurring_charges > 0, recurring_amount - plan_price, NULL) AS difference,
-    CASE WHEN vendor_status IS NULL THEN 'not_in_roster' WHEN recurring_charges = 0 THEN 'not_billed'
+    CASE WHEN vendor_status IS NULL THEN 'not_in_roster'
+        WHEN recurring_charges = 0 THEN 'not_billed'
         WHEN plan_price IS NULL THEN 'no_price' WHEN difference = 0 THEN 'agrees' ELSE 'differs' END
         AS result
 FROM accounts

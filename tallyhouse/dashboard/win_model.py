@@ -62,7 +62,7 @@ def examples(deals: DataFrame, settings: Settings) -> DataFrame:
 
 @model(examples)
 def deal_win_model(deals: DataFrame) -> DataFrame:
-    """Every real deal's learned chance of being won. See `deal_win_model_quality` before using it."""
+    """Every real deal's learned chance of being won. Judge it by `deal_win_model_quality`."""
     return win_probabilities(deals)
 
 

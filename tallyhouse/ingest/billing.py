@@ -42,8 +42,8 @@ _MODIFIED = "last_modified_time"
 def land_billing(warehouse: Warehouse, pages: DataFrame, full_refresh: bool = False) -> JobResult:
     """Land the whole customer and subscription lists, and the details of changed customers.
 
-    Details are slow to fetch, so they have a cursor of their own that may trail the list's. They may
-    be saved and landed long after their list.
+    Details are slow to fetch, so they have a cursor of their own that may trail the list's. They
+    may be saved and landed long after their list.
     """
     return land_with_outcomes(warehouse, pages, full_refresh)[0]
 

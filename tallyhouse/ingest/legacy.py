@@ -111,7 +111,7 @@ def _land_rows(load: FileLoad, rows: DataFrame) -> DataFrame:
 
 
 def _record_files(load: FileLoad, files: DataFrame, outcomes: DataFrame) -> None:
-    """Record the attempted files, even empty ones, but leave those not yet downloaded for next time."""
+    """Record the attempted files, even empty ones. Those not yet downloaded are tried again."""
     attempted = outcomes.where(F.isnull("skipped"))
     absent = only(files, attempted.where(F.col("rows_landed") == 0)).where(F.isnull("file_bytes"))
     read = materialize(attempted.join(absent, "file_id", "left_anti"), "read-files")

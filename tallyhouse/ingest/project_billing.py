@@ -41,8 +41,9 @@ def land_project_billing(
 ) -> JobResult:
     """Land one record for each due project of which both lists have been fetched.
 
-    Empty lists land too, or a deleted invoice would never go. For that reason an answer of an unknown
-    shape is reported rather than taken for one. Projects that were not found or not reached stay due.
+    Empty lists land too, or a deleted invoice would never go. For that reason an answer of an
+    unknown shape is reported rather than taken for one. Projects that were not found or not reached
+    stay due.
     """
     load = PullLoad(warehouse, "projects", sweep_pages(pages), feed=F.lit(ENTITY), paired=True)
     invoices, change_orders = (_lists(load, name) for name in PULLS)
@@ -62,9 +63,9 @@ def land_project_billing(
     envelope = {"entity": F.lit(ENTITY), "_position": F.col("_source_id"), "payload": record}
     load.land(whole.withColumns(envelope))
 
-    result = load.finish()
+    result, project = load.finish(), ("_run_id", "_source_id")
     misshapen = (
-        fetched.where(f"{name}_is_misshapen").select(F.lit(pull).alias("entity"), "_run_id", "_source_id")
+        fetched.where(f"{name}_is_misshapen").select(F.lit(pull).alias("entity"), *project)
         for name, pull in PULLS.items()
     )
     return replace(result, problems=stack([result.problems, *misshapen]))
@@ -76,7 +77,7 @@ def projects_not_found(pages: DataFrame) -> DataFrame:
 
 
 def _lists(load: PullLoad, name: str) -> DataFrame:
-    """Each project's last answer as a JSON list. It comes bare or under `items`, where null is empty."""
+    """Each project's last answer as a JSON list: bare, or under `items`, where null is empty."""
     is_empty = is_answered() & F.is_variant_null(F.try_variant_get("body", "$.items", "variant"))
     listed = F.when(is_empty, "[]").otherwise(F.to_json(list_at(first_list("$", "$.items"))))
     return with_bodies(last_answers(load.pages(PULLS[name]))).select(

@@ -1,8 +1,8 @@
 """The bookkeeping that every API source shares: what is new, failed pulls, cursors and the run log.
 
 Two small tables hold it. `ingest_log` has the row counts and cursors of the pulls that landed.
-`examined_pulls` has every pull that has been looked at, with the number of pages it had then. A pull
-is new until it is in there with all of its pages, so a slow fetch can be landed bit by bit.
+`examined_pulls` has every pull that has been looked at, with the number of pages it had then. A
+pull is new until it is in there with all of its pages, so a slow fetch can be landed bit by bit.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,9 +53,9 @@ class PullLoad:
     """One run over a source's saved pages: `land` their records, then `finish`.
 
     `feed` is the entity that a pull is logged under, which lets list and detail pulls share a log
-    row and a cursor. If the pulls of a run are `paired`, as a list is with its details, a new page in
-    one opens them all again. `timed_by` names the list path and time field of a source whose cursor
-    moves with each pull. A `full_refresh` ignores cursors, and goes over all pulls again.
+    row and a cursor. If the pulls of a run are `paired`, as a list is with its details, a new page
+    in one opens them all again. `timed_by` names the list path and time field of a source whose
+    cursor moves with each pull. A `full_refresh` ignores cursors, and goes over all pulls again.
 
     The windows here run over one row per pull, so the number of runs bounds them.
     """
@@ -91,7 +91,7 @@ class PullLoad:
         self._landing = Landing(warehouse, self._lands_in, self._sound)
 
     def pages(self, *entities: str) -> DataFrame:
-        """The pages of the open, sound pulls, each once, with their pull's `cursor` and load time."""
+        """The pages of the open, sound pulls, each once, with their `cursor` and load time."""
         pages = self._pages.where(F.col("entity").isin(*entities)) if entities else self._pages
         stamps = self._sound.select(*_PULL, "feed", "_batch", "_loaded_at", "cursor")
         return lookup(pages, stamps, _PULL, "inner").dropDuplicates([*_PULL, "page_no"])
@@ -114,12 +114,12 @@ class PullLoad:
         refused: DataFrame | None = None,
         counted: Column | None = None,
     ) -> JobResult:
-        """Log the open pulls, which moves their cursors. The result has the rows of all saved pulls.
+        """Log the open pulls, which moves their cursors. The result has the rows of all pulls.
 
-        `unsettled` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched; the
-        cursor stops at the earliest, so that they stay due. `refused` are batches that the job itself
-        found fault with; they are reported instead of being logged. `counted` tells records from any
-        other rows that the job lands.
+        `unsettled` are listed records (`feed`, `_modified_at`) whose detail has yet to be fetched;
+        the cursor stops at the earliest, so that they stay due. `refused` are batches that the job
+        itself found fault with; they are reported instead of being logged. `counted` tells records
+        from any other rows that the job lands.
         """
         pulls = self._pulls
         if refused is not None:
@@ -194,10 +194,11 @@ class PullLoad:
         )
 
     def _failures(self) -> DataFrame:
-        """The failed pulls, until a later run of their feed has gone through and made up for them."""
+        """The pulls that failed just now, and earlier ones that no later run has made up for."""
         outcomes = self._examined().join(self._saved_pulls, [*_PULL, "pages"])
         run_failed = F.bool_or("failed").over(Window.partitionBy("feed", "_run_id"))
-        last_sound = F.max(F.when(~F.col("run_failed"), F.col("_run_id"))).over(Window.partitionBy("feed"))
+        sound_run = F.when(~F.col("run_failed"), F.col("_run_id"))
+        last_sound = F.max(sound_run).over(Window.partitionBy("feed"))
         return (
             outcomes.repartition("feed")
             .withColumn("run_failed", run_failed)
@@ -220,7 +221,7 @@ def _with_findings(pages: DataFrame, timed_by: tuple[Column, str] | None) -> Dat
 
 
 def _log_rows(pulls: DataFrame, landed: DataFrame, unsettled: DataFrame | None) -> DataFrame:
-    """A row per batch. One that was logged before gets another only for new rows or a new cursor."""
+    """A row per batch. One that was logged before gets another only if something has changed."""
     about = ("feed", "_run_id", "_loaded_at", "stored_cursor", "rows_logged")
     loaded = landed.groupBy("_batch").agg(
         F.count("*").alias("rows_landed"), F.max("_modified_at").alias("newest")

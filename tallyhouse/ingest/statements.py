@@ -42,7 +42,8 @@ def land_statements(
         F.when(is_sound, F.col("line_count")).otherwise(0).alias("lines_landed"),
         F.when(is_sound, F.col("lines_amount")).alias("lines_amount"),
     )
-    problems = outcomes.where(needs_attention()).select("file_id", "file_name", "outcome", "problems")
+    shown = ("file_id", "file_name", "outcome", "problems")
+    problems = outcomes.where(needs_attention()).select(*shown)
     return JobResult("station statements", rows, problems)
 
 

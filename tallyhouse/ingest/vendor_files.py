@@ -45,8 +45,8 @@ def land_uploads(
     """Land each upload once, or quarantine it: the upload log says which, and why.
 
     This is for drop folders that people upload to. A rejected file is reported once and not tried
-    again, unless it was too large and the limit has been raised; whoever sent it uploads a better one.
-    Empty files are still under way, and are ignored.
+    again, unless it was too large and the limit has been raised; whoever sent it uploads a better
+    one. Empty files are still under way, and are ignored.
     """
     files = files.where(in_folder(*REPORT_TABLES) & is_larger_than(0))
     logged = upload_log(warehouse).selectExpr("file_key", "status", "reason AS logged_reason")

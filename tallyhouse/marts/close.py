@@ -35,7 +35,7 @@ DISCOUNTS = "Security Discounts"
 def month_end_close(
     deferrals: DataFrame, checks: DataFrame, schedule: DataFrame, lines: DataFrame
 ) -> DataFrame:
-    """One row per month of a statement or workbook. An amount that nobody recorded is null, not 0."""
+    """One row per month of a statement or workbook. An amount that nobody recorded is null."""
     rows = tagged(
         "origin",
         deferral=deferrals.selectExpr("tab_month AS month", "is_superseded", "amount_to_defer"),
@@ -46,6 +46,7 @@ def month_end_close(
         statement=lines.select("month", "report", "line_type", "label", "amount"),
     )
     counts, deferred = ~F.col("is_superseded"), F.col("inventory_deferred")
+    deferred_before = month_before(deferred, through_time("month"))
     return (
         rows.dropna(subset=["month"])
         .groupBy("month")
@@ -61,5 +62,5 @@ def month_end_close(
             *monitoring_income(),
         )
         .where("is_reported")
-        .withColumn("inventory_change", money(deferred - month_before(deferred, through_time("month"))))
+        .withColumn("inventory_change", money(deferred - deferred_before))
     )

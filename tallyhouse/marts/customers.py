@@ -55,6 +55,7 @@ def customer_sales_history(
         "unmatched_name", F.when(F.isnull("customer_id"), F.col("client"))
     )
     so_far = Window.partitionBy(*_BUYER).orderBy("sales_year")
+    both_books = F.col("legacy_amount") + F.col("ledger_amount")
     return (
         stack([matched, new])
         .groupBy(*_BUYER, "sales_year")
@@ -66,7 +67,7 @@ def customer_sales_history(
         )
         .withColumns(
             {
-                "amount_to_date": money(F.sum(F.expr("legacy_amount + ledger_amount")).over(so_far)),
+                "amount_to_date": money(F.sum(both_books).over(so_far)),
                 "first_sale_date": F.min("first_day").over(so_far),
             }
         )
@@ -76,5 +77,7 @@ def customer_sales_history(
 
 def _yearly(lines: DataFrame, buyer: str, amount: str) -> DataFrame:
     return lines.groupBy(buyer, F.year("day").alias("sales_year")).agg(
-        F.count("*").alias("line_count"), F.sum("amount").alias(amount), F.min("day").alias("first_day")
+        F.count("*").alias("line_count"),
+        F.sum("amount").alias(amount),
+        F.min("day").alias("first_day"),
     )

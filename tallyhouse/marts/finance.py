@@ -58,9 +58,10 @@ def greatest_line(report: str, line_type: str, *labels: str) -> Column:
 
 def monitoring_income() -> list[Column]:
     """Aggregates: the account's own line, and the total of its section."""
+    section = f"Total {MONITORING_INCOME}"
     return [
         greatest_line(PROFIT_AND_LOSS, "account", MONITORING_INCOME).alias("monitoring_gross"),
-        greatest_line(PROFIT_AND_LOSS, "total", f"Total {MONITORING_INCOME}").alias("monitoring_net"),
+        greatest_line(PROFIT_AND_LOSS, "total", section).alias("monitoring_net"),
     ]
 
 

@@ -54,7 +54,7 @@ def goal_net_income(monthly: DataFrame, settings: Settings) -> DataFrame:
 
 @model(goal_net_income, kpi_financial_monthly, ledger.budget_lines)
 def budget_coverage(goal: DataFrame, monthly: DataFrame, budgets: DataFrame) -> DataFrame:
-    """The net income goal's months, with how many budget lines each has and how many fit nowhere."""
+    """The net income goal's months, with their budget lines and how many of those fit nowhere."""
     lines = lines_in_force(budgets).groupBy("month").count()
     return (
         goal.join(monthly.select("month", "budget_lines_unplaced"), "month")

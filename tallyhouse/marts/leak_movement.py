@@ -24,8 +24,8 @@ def movement_since_last_report(warehouse: Warehouse, settings: Settings = DEFAUL
 def leak_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per account that is a leak in either audit.
 
-    The `cause` of a move is the roster if the account came or went at the vendor, else the match if it
-    now belongs to another customer, else the evidence of payment.
+    The `cause` of a move is the roster if the account came or went at the vendor, else the match if
+    it now belongs to another customer, else the evidence of payment.
     """
     state = F.struct("finding", "customer_id", "ledger_customer_id", "monthly_cost")
     old, new = F.col("before"), F.col("after")

@@ -183,7 +183,7 @@ def kpi_website_traffic(sessions: DataFrame, settings: Settings) -> DataFrame:
     },
 )
 def marketing_cost_per_deal(spend: DataFrame, traffic: DataFrame, deals: DataFrame) -> DataFrame:
-    """One row per month with ad results. The sources meet only by month: no click is tied to a deal."""
+    """One row per month with ads. The sources meet only by month: no click is tied to a deal."""
     facts = tagged(
         "fact",
         spend=spend.selectExpr("report_date AS day", "cost", "clicks"),
@@ -197,7 +197,8 @@ def marketing_cost_per_deal(spend: DataFrame, traffic: DataFrame, deals: DataFra
     fact, is_won = F.col("fact"), F.col("outcome") == "won"
 
     def paid(sessions: str) -> Column:
-        return F.when(F.bool_or(fact == "traffic"), total(sessions, F.col("channel_group") == PAID_SEARCH))
+        is_paid = F.col("channel_group") == PAID_SEARCH
+        return F.when(F.bool_or(fact == "traffic"), total(sessions, is_paid))
 
     units = {"session": "paid_sessions", "deal": "deals_created", "win": "deals_won"}
     return (
@@ -209,7 +210,7 @@ def marketing_cost_per_deal(spend: DataFrame, traffic: DataFrame, deals: DataFra
             paid("sessions").alias("paid_sessions"),
             paid("key_event_sessions").alias("paid_lead_sessions"),
             F.count_if(fact == "deal").alias("deals_created"),
-            F.count_if(F.col("contact_first_deal_date") >= F.col("month")).alias("new_client_deals"),
+            F.count_if(F.expr("contact_first_deal_date >= month")).alias("new_client_deals"),
             F.count_if(is_won).alias("deals_won"),
             money_total("amount", is_won).alias("won_amount"),
         )

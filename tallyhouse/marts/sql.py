@@ -443,7 +443,8 @@ FROM (UNPIVOT (SELECT *, account_id AS account, contact_id AS contact FROM ({_RE
 
 LABOR_UTILIZATION = f"""
 WITH paid AS (SELECT *, {saturday("work_date")} AS week_ending FROM ({staging.TIMECARD_HOURS})),
-    weeks AS (SELECT unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE
+    weeks AS (SELECT
+        unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE
         AS week_ending FROM paid),
     visits AS (SELECT {saturday("started_on")} AS week_ending, man_hours FROM ({JOB_VISITS}))
 SELECT week_ending, count(DISTINCT [first_name, last_name]) FILTER (is_time_on_clock) AS employees,
@@ -457,7 +458,7 @@ FROM (SELECT week_ending, count(v.week_ending) AS job_visits, {total("man_hours"
 LEFT JOIN paid USING (week_ending) GROUP BY week_ending, job_visits, job_hours
 """
 
-_EARNED = "max(amount) FILTER (report = 'ProfitAndLoss' AND line_type = '{}' AND label = '{}')".format
+_EARNED = "max(amount) FILTER ((report, line_type, label) = ('ProfitAndLoss', '{}', '{}'))".format
 MONTH_END_CLOSE = f"""
 WITH jobs AS (SELECT tab_month AS month, {count("NOT is_superseded")} AS deferred_jobs,
         sum(amount_to_defer) FILTER (NOT is_superseded) AS inventory_deferred
@@ -506,7 +507,8 @@ SELECT *, {rounded_ratio("ad_cost", "paid_sessions", 2)}::{MONEY} AS cost_per_se
     {rounded_ratio("ad_cost", "deals_created", 2)}::{MONEY} AS cost_per_deal,
     {rounded_ratio("ad_cost", "deals_won", 2)}::{MONEY} AS cost_per_win
 FROM (
-    SELECT month, ad_cost, clicks, paid_sessions, paid_lead_sessions, count(deal_id) AS deals_created,
+    SELECT month, ad_cost, clicks, paid_sessions, paid_lead_sessions,
+        count(deal_id) AS deals_created,
         {count("contact_first_deal_date >= month")} AS new_client_deals,
         {count("outcome = 'won'")} AS deals_won, {total("amount", "outcome = 'won'")} AS won_amount
     FROM (SELECT {month("report_date")} AS month, {total("cost")} AS ad_cost,

@@ -144,7 +144,8 @@ def ledger_customers_by_name(customers: DataFrame) -> DataFrame:
     """The `customer_id` for each folded name, as `client`. Of namesakes, the lowest number wins."""
     number = F.col("customer_id").try_cast("decimal(38,0)")
     oldest = F.min_by("customer_id", F.struct(number.isNull(), number, "customer_id"))
-    return customers.groupBy(folded("display_name").alias("client")).agg(oldest.alias("customer_id"))
+    by_name = customers.groupBy(folded("display_name").alias("client"))
+    return by_name.agg(oldest.alias("customer_id"))
 
 
 def _hit(via: Column) -> Column:

@@ -77,8 +77,9 @@ def _top_level(descriptions: Mapping[str, str]) -> list[str]:
 class Tables:
     """The models of one warehouse as DataFrames.
 
-    With `lazy`, nothing is computed or written. With `missing_ok`, an absent raw table is empty. With
-    `landed_by`, rows that landed later are left out, which rebuilds the models as they were then.
+    With `lazy`, nothing is computed or written. With `missing_ok`, an absent raw table is empty.
+    With `landed_by`, rows that landed later are left out, which rebuilds the models as they were
+    then.
     """
 
     def __init__(

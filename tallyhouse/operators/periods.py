@@ -34,9 +34,13 @@ def saturdays(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def fill_gaps(
-    series: DataFrame, period: str, step: str, last: date | None = None, keep_null: Sequence[str] = ()
+    series: DataFrame,
+    period: str,
+    step: str,
+    last: date | None = None,
+    keep_null: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the missing periods from a series' first through `last` or its own, with measures of 0."""
+    """Add the missing periods from a series' first through `last` or its own, with zeros."""
     series = series.where(F.col(period) <= last) if last else series
     following = F.lead(period).over(through_time(period))
     until = F.coalesce(F.date_sub(following, 1), F.lit(last), F.col(period))

@@ -43,7 +43,8 @@ def check_expected_feeds(
     spark: SparkSession, data_dir: str, checked_at: Collection[datetime] = FEEDS_CHECKED_AT
 ) -> DataFrame:
     """Whether each feed that the business should have had landed or run by each of some times."""
-    return expected_feeds.check_expected_feeds(Warehouse.over(spark, data_dir), checked_at).or_warn()
+    warehouse = Warehouse.over(spark, data_dir)
+    return expected_feeds.check_expected_feeds(warehouse, checked_at).or_warn()
 
 
 def reconcile_device_charges(spark: SparkSession, data_dir: str) -> DataFrame:

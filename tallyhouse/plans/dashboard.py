@@ -145,4 +145,5 @@ def deal_win_model_quality(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish how well the win model does on deals that it wasn't fitted to."""
-    return Tables.over(spark, data_dir, settings).publish(win_model.deal_win_model_quality, "reports")
+    tables = Tables.over(spark, data_dir, settings)
+    return tables.publish(win_model.deal_win_model_quality, "reports")

@@ -74,7 +74,8 @@ def refresh_audit(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobRes
 def refresh_budgets(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
     """Land pulled budgets, then replace the financial marts that show them.
 
-    The rows are the months of the net income goal, in a `snapshot` from 'before' and one from 'after'.
+    The rows are the months of the net income goal, in a `snapshot` from 'before' and one from
+    'after'.
     """
     before = materialize(Tables(warehouse, settings).build(goals.budget_coverage), "before")
     tables = Tables(warehouse, settings)
@@ -98,8 +99,8 @@ def refresh_receivables(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
 def refresh_addresses(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
     """Land billing's lists and details, then replace its customer staging table.
 
-    There is a row per run with new pages and customer listed in it: what became of their detail, how
-    far the detail cursor has come, and whether their address can now be matched on.
+    There is a row per run with new pages and customer listed in it: what became of their detail,
+    how far the detail cursor has come, and whether their address can now be matched on.
     """
     result, outcomes = billing.land_with_outcomes(warehouse, warehouse.raw("api_pages"))
     tables = Tables(warehouse, settings, missing_ok=True)
@@ -134,7 +135,7 @@ def refresh_addresses(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Jo
 def _refresh(
     tables: Tables, wanted: Sequence[Model], jobs_by_table: Sequence[Sequence[Job]]
 ) -> JobResult:
-    """Land, then publish the `wanted` models and the staging behind them; the rows are the last one's.
+    """Land, then publish the `wanted` models and their staging. The rows are the last model's.
 
     Jobs that land in the same table take turns; the others run side by side.
     """

@@ -1,4 +1,4 @@
-"""Goals, reconciliations and dashboard measures on demand, from what the transform last published."""
+"""Goals, reconciliations and dashboard measures, built from what the transform last published."""
 
 from collections.abc import Collection
 

@@ -19,7 +19,7 @@ _LONG_FRACTION = r"(?<![\d.])(?=[\d.]{17})\d+\.\d"
 
 
 def with_bodies(pages: DataFrame) -> DataFrame:
-    """Add `body`: the parsed response, or null if it isn't JSON. A repeated key's last value counts."""
+    """Add `body`: the parsed response, or null if it isn't JSON. Of equal keys the last counts."""
     # The parser stops after one value; wrapping it makes trailing garbage an error.
     wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), "response_body", F.lit("}]")))
     return computed_once(pages, body=F.try_variant_get(wrapped, "$[0].body", "variant"))

@@ -40,8 +40,8 @@ def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The files whose `file_id` is in `wanted`, which also has their `modified_at`.
 
     In a folder, no other file is opened: the ids become a filter on its listing. Spark holds that
-    listing in memory anyway, and they are no more than a part of it. In a table, bytes can be skipped
-    only by the row group, so the scan gets the oldest time and a join does the rest.
+    listing in memory anyway, and they are no more than a part of it. In a table, bytes can be
+    skipped only by the row group, so the scan gets the oldest time and a join does the rest.
     """
     if files.schema["file_bytes"].metadata.get(_IN_FOLDER):
         ids = (file_id for (file_id,) in wanted.select("file_id").toLocalIterator())

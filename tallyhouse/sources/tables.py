@@ -104,8 +104,9 @@ class Table:
 class SlicedTable(Table):
     """A table in which a load replaces only its own slices, such as shards or days.
 
-    Each load stores the version that now holds each slice, and its marker names the versions that hold
-    any. A read opens that one list, and only for the versions that have lost some of their slices.
+    Each load stores the version that now holds each slice, and its marker names the versions that
+    hold any. A read opens that one list, and only for the versions that have lost some of their
+    slices.
     """
 
     def __init__(
@@ -144,14 +145,15 @@ class SlicedTable(Table):
         """The current rows, or those of them that some `versions` loaded."""
         facts, schema = self._facts(), self.schema
         intact, worn = (
-            [self._folder_of(version) for version in facts[state] if version in (versions or [version])]
+            [self._folder_of(each) for each in facts[state] if versions is None or each in versions]
             for state in ("intact", "worn")
         )
         rows = self._read_versions(intact, schema)
         if worn:
             key = [*self.slice_by, VERSION]
             stored = self._read_versions(worn, schema)
-            rows = rows.unionByName(lookup(stored, self._owners(), key, "left_semi", match_nulls=True))
+            current = lookup(stored, self._owners(), key, "left_semi", match_nulls=True)
+            rows = rows.unionByName(current)
         return rows.select(*schema.names)
 
     def slices(self, versions: Collection[str]) -> DataFrame:
@@ -164,7 +166,7 @@ class SlicedTable(Table):
         return self.spark.readStream.options(**options).text(f"{self.path}/loads").toDF("version")
 
     def _carry_forward(self, loaded: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-        """The slices' owners after a load, and the earlier versions that keep all and some of theirs."""
+        """The owners after a load, and the earlier versions that keep all and some slices."""
         owners = (
             self._owners()
             .withColumn("before", F.col(VERSION))
@@ -179,7 +181,7 @@ class SlicedTable(Table):
         keeps_some = dict(losers.where("NOT keeps_all").drop("keeps_all").collect())
         facts = self._facts()
         intact = [version for version in facts["intact"] if version not in keeps_some]
-        worn = [version for version in {*facts["worn"], *keeps_some} if keeps_some.get(version, True)]
+        worn = [each for each in {*facts["worn"], *keeps_some} if keeps_some.get(each, True)]
         return owners.drop("before"), intact, sorted(worn)
 
     def _live(self) -> list[str]:

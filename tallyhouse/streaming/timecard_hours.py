@@ -48,7 +48,8 @@ def apply_batch(warehouse: Warehouse, landed: DataFrame, batch: Batch) -> None:
     recent = pulls.read().where(F.col("work_date") >= days.agg(F.min("work_date")).scalar())
     touched = recent.join(days, "work_date", "left_semi")
     is_marker = F.isnull("pay_item")
-    hours = daily_hours(latest_pull(touched.where(~is_marker), touched.where(is_marker), "work_date"))
+    in_force = latest_pull(touched.where(~is_marker), touched.where(is_marker), "work_date")
+    hours = daily_hours(in_force)
     table(warehouse).replace_slices(hours, slices=days, batch=batch)
 
 

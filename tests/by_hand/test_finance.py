@@ -41,7 +41,8 @@ AUGUST = [
 def report_line(row_seq, line):
     fields = dict(zip(("report", "group", "depth", "line_type", "label", "amount"), line))
     period = {"period_start": "2026-08-01", "period_end": "2026-08-31"}
-    return landed("report_lines", None, fields | period | {"row_seq": row_seq, "account_id": line[4]})
+    place = {"row_seq": row_seq, "account_id": fields["label"]}
+    return landed("report_lines", None, fields | period | place)
 
 
 def budget(is_active, **amounts):
@@ -61,7 +62,8 @@ def sale(day, amount):
 
 
 def old_sale(day, name, amount):
-    return {"file_id": "old", "kind": "data", "cells": {"Date": day, "Name": name, "Amount": amount}}
+    cells = {"Date": day, "Name": name, "Amount": amount}
+    return {"file_id": "old", "kind": "data", "cells": cells}
 
 
 def sheet(row, **cells):
@@ -78,7 +80,11 @@ RAW = {
     "raw_ledger": [
         *(report_line(*each) for each in enumerate(AUGUST)),
         *records(
-            budgets={"1": budget(True, Rent=80), "2": budget(True, Rent=5), "3": budget(False, Rent=9)},
+            budgets={
+                "1": budget(True, Rent=80),
+                "2": budget(True, Rent=5),
+                "3": budget(False, Rent=9),
+            },
             account={"7": {"AccountType": "Cost of Goods Sold", "Classification": "Expense"}},
             item={"cable": {"ExpenseAccountRef": WIRE}},
             bill={
@@ -127,7 +133,8 @@ RAW = {
         },
         discount_schedule={
             "1": schedule(1, "05", 100, 100, deferred_3yr=100, discount_3yr=2.79),
-            "2": schedule(2, "07", 60, 500, deferred_5yr=60, discount_5yr=1.02, amortized_cumulative=9),
+            "2": schedule(2, "07", 60, 500, deferred_5yr=60, discount_5yr=1.02)
+            | {"amortized_cumulative": 9},
             "3": schedule(3, "08", 20, 525, amortization_month_total=4, amortized_cumulative=13)
             | {"balance_check": 512},
             "4": schedule(4, "08", 1, 1),

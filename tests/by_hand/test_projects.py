@@ -25,8 +25,9 @@ def visit(kind, status, hours, day="2026-09-20", module="Deals"):
 
 
 def card(day, name, **hours):
-    items = [{"payItemName": kind.replace("_", " "), "payItemHours": n} for kind, n in hours.items()]
-    return {"work_date": day, "record": {"employeeLastName": name, "timecardData": [{"payItems": items}]}}
+    items = [{"payItemName": kind.replace("_", " "), "payItemHours": hours[kind]} for kind in hours]
+    record = {"employeeLastName": name, "timecardData": [{"payItems": items}]}
+    return {"work_date": day, "record": record}
 
 
 RAW = {

@@ -1,4 +1,4 @@
-"""Five deals and three leads. The Saturdays are 12, 19 and 26 September and 3, 10 and 17 October."""
+"""Five deals and three leads. Saturdays are 12, 19 and 26 September and 3, 10 and 17 October."""
 
 from datetime import date
 from decimal import Decimal
@@ -79,7 +79,8 @@ RAW = {
     ),
 }
 OUTCOMES = {
-    "won": """Closed Won; Closed Won - Service; Closed Won - Design Retainer; Closed Won - Not Ready;
+    "won": """
+        Closed Won; Closed Won - Service; Closed Won - Design Retainer; Closed Won - Not Ready;
         Closed Won - Cash and Carry; Change Order; Tentatively Scheduled; Tentatively_Scheduled;
         Rough-In; Rough-In Scheduled; Rough-In Complete; Trim-Out; Trim Out Scheduled;
         Trim-Out Complete; Finish-Out; Finish Out Scheduled; Finish-Out Complete;

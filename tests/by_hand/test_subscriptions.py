@@ -11,8 +11,9 @@ from tests.helpers import figures, frame, records
 LEAK = "BILLED_NO_SUBSCRIPTION"
 
 
-def invoice(subscription_id, status, invoice_date, due_date, sub_total, total, discount_percent=None):
-    return locals()
+def invoice(*values):
+    names = "subscription_id status invoice_date due_date sub_total total discount_percent"
+    return dict(zip(names.split(), values))
 
 
 def device(price, **fields):
@@ -20,7 +21,8 @@ def device(price, **fields):
 
 
 def charge(account, day, amount, kind="FutureService"):
-    return {"Customer ID": account, "Charge Date": day, "Charge Amount": amount, "Charge Type": kind}
+    charged = {"Charge Date": day, "Charge Amount": amount, "Charge Type": kind}
+    return {"Customer ID": account, **charged}
 
 
 RAW = {

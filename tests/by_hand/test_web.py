@@ -6,6 +6,7 @@ from tallyhouse.marts import marketing
 from tallyhouse.staging import web
 from tests.helpers import figures, records
 
+VALUE_FIELDS = {int: "int_value", str: "string_value"}
 PAID = {"source": "google", "medium": "cpc", "default_channel_group": "Paid Search"}
 
 
@@ -17,7 +18,7 @@ def event(user, session, at, name, *, click=None, tags=None, shard="20261001", *
         "event_timestamp": at,
         "event_name": name,
         "event_params": [
-            {"key": key, "value": {"int_value" if isinstance(value, int) else "string_value": value}}
+            {"key": key, "value": {VALUE_FIELDS[type(value)]: value}}
             for key, value in values.items()
         ],
         "collected_traffic_source": tags,

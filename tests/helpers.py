@@ -108,7 +108,7 @@ def rows(result, *columns):
 
 
 def figures(result, *columns):
-    """The rows, none repeated, as one would write them down: dates as text, numbers to four places."""
+    """The rows, none repeated, as one would write them: dates as text, numbers to four places."""
 
     def plain(value):
         if isinstance(value, float | Decimal):

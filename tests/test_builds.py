@@ -55,12 +55,13 @@ def test_the_refreshed_audit_is_the_usual_audit_over_the_landed_rows(spark, data
 
 
 @pytest.mark.parametrize("job", [marts.subscription_leak_movement])
-def test_the_leak_moves_from_the_audit_of_the_rows_landed_by_the_last_report(result_of, data_dir, job):
+def test_the_leak_moves_from_the_audit_as_of_the_last_report(result_of, data_dir, job):
     def leaks(landed_by):
         with duckdb.connect() as database:
             for name in kpi_subscription_audit.raw_tables:
                 table = database.read_parquet(f"{data_dir}/{name}.parquet")
-                table.filter(f"epoch(_loaded_at) <= epoch(TIMESTAMP '{landed_by}')").create_view(name)
+                had_landed = f"epoch(_loaded_at) <= epoch(TIMESTAMP '{landed_by}')"
+                table.filter(had_landed).create_view(name)
             audit = database.sql(SUBSCRIPTION_AUDIT).fetchall()
         return {row[:2] for row in audit if row[-1] == "BILLED_NO_SUBSCRIPTION"}
 

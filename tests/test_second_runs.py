@@ -1,6 +1,5 @@
 """What the API ingests do when they run again, on pages made up for the tests."""
 
-import json
 from dataclasses import replace
 from datetime import timedelta
 
@@ -36,7 +35,8 @@ def customers(run, **days):
 
 
 def detail(run, key, status=200, body=None):
-    found = {"customer": {"customer_id": key, "billing_address": {"address": "1 Elm", "zip": "23000"}}}
+    address = {"address": "1 Elm", "zip": "23000"}
+    found = {"customer": {"customer_id": key, "billing_address": address}}
     return page("billing", "customer_detail", run, ord(key), body or found, status, key)
 
 
@@ -58,7 +58,10 @@ SLOW_FETCHES = {
     land_project_costs: (
         "raw_projects",
         [
-            [listed("v2_projects", "projects", a=2, b=3), listed("v2_purchase_orders", "purchaseOrders", a=4)],
+            [
+                listed("v2_projects", "projects", a=2, b=3),
+                listed("v2_purchase_orders", "purchaseOrders", a=4),
+            ],
             [answer("proposal", "b"), answer("proposal_info", "b"), answer("proposal", "a")],
             [answer("proposal_info", "a"), answer("purchase_order_detail", "a", 4)],
         ],
@@ -85,18 +88,19 @@ def test_details_saved_days_after_their_list_landed_are_not_lost(spark, tmp_path
 
     def state(warehouse):
         newest = F.max_by("payload", F.struct("_loaded_at", F.length("payload")))
-        return rows(warehouse.raw(table).groupBy("entity", "_source_id").agg(newest)), cursors(warehouse)
+        current = warehouse.raw(table).groupBy("entity", "_source_id").agg(newest)
+        return rows(current), cursors(warehouse)
 
     assert state(bit_by_bit) == state(at_once)
     assert rows(run_log(bit_by_bit), F.sum("rows_loaded")) == [(bit_by_bit.raw(table).count(),)]
 
 
 @pytest.mark.parametrize(
-    ("status", "body", "cursor"),
-    [(429, {"code": 3004}, 2), (401, {"code": 57}, 2), (400, {"code": 2}, 2), (400, {"code": 3004}, 5)],
+    ("status", "code", "cursor"),
+    [(429, 3004, 2), (401, 57, 2), (400, 2, 2), (400, 3004, 5)],
 )
-def test_only_a_customer_who_is_gone_lets_the_detail_cursor_pass(warehouse, status, body, cursor):
-    pages = [customers(9, a=2, b=5), detail(9, "a", status, body), detail(9, "b")]
+def test_only_a_customer_who_is_gone_lets_the_detail_cursor_pass(warehouse, status, code, cursor):
+    pages = [customers(9, a=2, b=5), detail(9, "a", status, {"code": code}), detail(9, "b")]
     land_billing(warehouse, frame(pages, "api_pages"))
     assert cursors(warehouse)["customer_detail"] == at(cursor)
 
@@ -150,7 +154,8 @@ def test_no_body_is_read_twice_and_a_failure_is_reported_until_made_up_for(wareh
 
     land(deal(1), page("crm", "deals", 2, 1, "<html>"))
     assert rows(land(seen=["run-01", "run-02"]).problems) == [("deals", "run-02")]
-    assert rows(land(deal(3), seen=["run-01", "run-02"]).or_raise(), "_source_id") == [("1",), ("3",)]
+    made_up_for = land(deal(3), seen=["run-01", "run-02"])
+    assert rows(made_up_for.or_raise(), "_source_id") == [("1",), ("3",)]
 
 
 def test_the_last_value_of_a_repeated_key_counts(warehouse):
@@ -178,7 +183,8 @@ def test_a_pulled_budget_replaces_its_earlier_version_in_the_goal(warehouse):
 
     def line(group, line_type):
         month = {"report": "ProfitAndLoss", "period_start": "2026-08-01", "account_id": "1"}
-        return landed("report_lines", None, month | {"group": group, "line_type": line_type, "amount": 50})
+        figure = {"group": group, "line_type": line_type, "amount": 50}
+        return landed("report_lines", None, month | figure)
 
     add_rows(
         warehouse,
@@ -216,9 +222,10 @@ def test_a_sweep_reaches_the_receivables_and_a_restart_changes_nothing(warehouse
         for number, (key, (status, *bodies)) in enumerate(answers.items())
         for pull, body in zip(("project_invoices", "project_change_orders"), bodies)
     ]
+    fetched_before = ("emptied", "misshapen")
     projects = records(
         v2_projects=dict.fromkeys([*answers, "unreached"], {"completedDate": "2026-01-01"}),
-        v2_project_billing={key: {"invoices": [invoice(key, 0)]} for key in ("emptied", "misshapen")},
+        v2_project_billing={key: {"invoices": [invoice(key, 0)]} for key in fetched_before},
     )
     add_rows(warehouse, raw_projects=projects, raw_ledger=[], api_pages=pages)
     settings = Settings(recheck_days=10**6)
