@@ -94,7 +94,7 @@ def _land_rows(load: FileLoad, rows: DataFrame) -> DataFrame:
     fields = ("file_id", "file_key", *_FROM_NAME, "kind", "label", "section_path", "list_name")
     payload = to_payload(*fields, row="row_no", cells=as_map("cells"))
     row_key = F.concat_ws(":", "file_id", "row_no")
-    new_rows = load.about(rows, *_FROM_NAME, "target_table")
+    new_rows = load.about(rows, "file_key", *_FROM_NAME, "target_table")
     load.land(as_records(new_rows, F.col("target_table"), row_key, "row_no", payload))
 
     counts = new_rows.groupBy("file_id").agg(
