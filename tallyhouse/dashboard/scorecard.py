@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.dashboard.snapshots import shown_since, weekly_delivery, weekly_sales
+from tallyhouse.dashboard.snapshots import shown_since, stage_spans, weekly_delivery, weekly_sales
 from tallyhouse.dashboard.subscriptions import weekly_churn
 from tallyhouse.functions.dates import saturday_of, week_ending
 from tallyhouse.functions.numbers import RATE, money_total, total
@@ -54,6 +54,7 @@ def written_business(deals: DataFrame) -> DataFrame:
     weekly_sales,
     weekly_delivery,
     weekly_churn,
+    shares=(crm.deals, stage_spans),
 )
 def operating_scorecard(
     closed: DataFrame,

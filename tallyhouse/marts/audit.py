@@ -36,6 +36,7 @@ def finding() -> Column:
     live_subscriptions,
     subscribed_twins,
     monitoring_revenue,
+    shares=(live_subscriptions,),
     columns={
         **{name: ACCOUNT_COLUMNS[name] for name in (*ACCOUNT_KEY, "monthly_cost")},
         "customer_id": "The billing profile that the account belongs to; null if none was found.",

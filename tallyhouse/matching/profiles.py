@@ -85,7 +85,7 @@ def duplicate_profiles(profiles: DataFrame, twins: DataFrame) -> DataFrame:
     return found.withColumn("active_on_twins", or_zero("active_on_twins"))
 
 
-@model(subscribed_profiles, shared_keys)
+@model(subscribed_profiles, shared_keys, shares=(subscribed_profiles,))
 def duplicate_profile_groups(profiles: DataFrame, keys: DataFrame) -> DataFrame:
     """The merge queue: profiles linked by any chain of shared names, emails or phones."""
     # Linking each holder to the key's first connects the same profiles as linking every pair.

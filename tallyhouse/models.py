@@ -19,7 +19,8 @@ class Model:
 
     `inputs` are other models or names of raw tables. `columns` and `details` map the headline
     and the supporting columns to their descriptions; nested fields go by dotted path. A `reused`
-    model is read several times downstream, so it is worth computing once.
+    model is read several times downstream, so it is worth computing once. `shares` are upstream
+    models for which that holds only when this one is built.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Model:
     columns: Mapping[str, str] = field(default_factory=dict)
     details: Mapping[str, str] = field(default_factory=dict)
     reused: bool = False
+    shares: tuple["Model", ...] = ()
 
     def __call__(self, *frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         wants_settings = "settings" in inspect.signature(self.function).parameters
@@ -95,6 +97,7 @@ class Tables:
         self.settings = settings
         self._lazy, self._missing_ok, self._landed_by = lazy, missing_ok, landed_by
         self._frames: dict[Model | str, DataFrame] = {}
+        self._shared: set[Model] = set()
         self._locks: dict[Model | str, Lock] = {}
 
     @classmethod
@@ -103,6 +106,7 @@ class Tables:
         return cls(Warehouse.over(spark, data_dir), settings)
 
     def build(self, wanted: Model) -> DataFrame:
+        self._shared.update(wanted.shares)
         inputs = concurrently(self.warehouse.spark, self.read, wanted.inputs)
         return wanted(*inputs, settings=self.settings)
 
@@ -136,4 +140,5 @@ class Tables:
             is_cut_off = self._landed_by is not None and "_loaded_at" in rows.columns
             return rows.where(~holds(rows["_loaded_at"] > self._landed_by)) if is_cut_off else rows
         frame = self.build(source)
-        return materialize(frame, source.name) if source.reused and not self._lazy else frame
+        is_read_often = source.reused or source in self._shared
+        return materialize(frame, source.name) if is_read_often and not self._lazy else frame

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.session import Relay, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `component` is one of the component's nodes; which one is arbitrary but repeatable.
     """
-    merges = []
+    merges, remaining = [], Relay("edges")
     for number in count(1):
-        edges = materialize(_simple(edges), "edges")
+        edges = remaining.advance(_simple(edges))
         if merges and edges.isEmpty():
             break
         merges.append(materialize(_representatives(edges, seed=number // 2), "merges"))

@@ -46,7 +46,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which lasts as long as the application."""
-    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -67,10 +67,23 @@ def materialize(frame: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage and survives lost executors. It also tells the planner the true size,
     so a later join broadcasts the result only if it really is small.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_path(frame.sparkSession, label))
+
+
+class Relay:
+    """Materializes the states of a loop, and discards each once the next has been written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        finished = self._folder
+        self._folder = TemporaryFolder(_scratch_folder(state.sparkSession), self._label)
+        stored = _stored(state, f"{self._folder.location}/rows")
+        if finished:
+            finished.discard()
+        return stored
 
 
 def concurrently[T, R](
@@ -88,6 +101,15 @@ def concurrently[T, R](
         return [job.result() for job in running]
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _step_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.checks.descriptions import description_gaps, stored_catalog
-from tallyhouse.session import CHECKPOINT_SETTING, concurrently, materialize, short_lived_scratch
+from tallyhouse.session import (
+    CHECKPOINT_SETTING,
+    Relay,
+    concurrently,
+    materialize,
+    short_lived_scratch,
+)
 from tallyhouse.sources.tables import Batch, MergedTable, SlicedTable
 from tests.helpers import frame, rows
 
@@ -117,6 +123,15 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_relay_keeps_only_its_last_state(spark):
+    relay = Relay("state")
+    first = relay.advance(spark.range(3, numPartitions=1))
+    [path] = first.inputFiles()
+    second = relay.advance(first.where("id > 0"))
+    assert not Path(path.removeprefix("file:")).exists()
+    assert second.count() == 2
+
+
 def test_short_lived_scratch_covers_actions_that_run_side_by_side(spark):
     with short_lived_scratch(spark):
         tables = concurrently(spark, materialize, [spark.range(1), spark.range(2)])
