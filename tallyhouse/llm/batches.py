@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024**2
 SLICE_BYTES = 4 * 1024**2
 
 
@@ -29,17 +31,34 @@ class PerWorker[T]:
 
 def map_values(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
     """Apply a function on arrays to a string or binary column, a few megabytes at a time."""
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(result)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in row_ranges(byte_lengths(batch), SLICE_BYTES):
                 yield function(batch[rows])
+        _release_memory()
 
     # Marked so only to stop Catalyst from computing it again for each filter on its result.
     return in_slices.asNondeterministic()(values)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` for wide rows: in small batches, and leaving no freed memory behind."""
+    _limit_batches(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -110,3 +129,15 @@ def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
     """As `np.unique`, which is several times slower on hashes."""
     ordered = np.sort(numbers)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. A batch is held several times over outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep what that has freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.annotations import document_key, measured, unused_name
-from tallyhouse.llm.batches import map_values
+from tallyhouse.llm.batches import map_batches, map_values
 from tallyhouse.llm.minhash import SKETCH, Similarity
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -139,11 +139,8 @@ def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     spokes = members.where("node != centre").selectExpr("centre AS a", "node AS b").distinct()
-    return (
-        spokes.join(sets.toDF("b", "set_b"), "b")
-        .join(sets.toDF("a", "set_a"), "a")
-        .mapInArrow(confirm, "a long, b long")
-    )
+    paired = spokes.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    return map_batches(paired, confirm, "a long, b long")
 
 
 def _missed_links(

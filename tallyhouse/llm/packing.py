@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import PerWorker, run_positions, slices, starts_of, to_binary
+from tallyhouse.llm.batches import (
+    PerWorker,
+    map_batches,
+    run_positions,
+    slices,
+    starts_of,
+    to_binary,
+)
 from tallyhouse.llm.tokens import ID, WordEncoder
 
 PIECES = (
@@ -82,9 +89,9 @@ def pack_documents(
     included. `offset` counts the sequence's ids before it. Sequence ids are unique but have gaps.
 
     Documents are first dealt out by a hash of their id, so that every task gets the same mix of
-    lengths and sources however the input is sorted. A task holds the ids of `pool_bytes` of text at
-    a time, and its windows stay open from one pool to the next. Its rows are sorted, so a task that
-    is run again makes the same sequences.
+    lengths and sources however the input is sorted. A task holds the ids of up to `pool_bytes` of
+    text at a time, and its windows stay open from one pool to the next. Its rows are sorted, so a
+    task that is run again makes the same sequences.
 
     A null or empty text is the end id alone. A text of any length is packed whole. Every row is
     packed, even if it is repeated or its id is null. No rows give no pieces, and other columns are
@@ -113,13 +120,13 @@ def pack_documents(
                 }
             )
 
-    return (
+    dealt = (
         docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id").alias("lot"))
         .hint("rebalance", "lot")
         .sortWithinPartitions("lot", "doc_id", "text")
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
-        .mapInArrow(pack, PIECES)
     )
+    return map_batches(dealt, pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

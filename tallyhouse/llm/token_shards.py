@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import PerWorker, row_ranges, slices, starts_of, to_binary
+from tallyhouse.llm.batches import PerWorker, map_batches, row_ranges, slices, starts_of, to_binary
 from tallyhouse.llm.grammar import Grammar
 from tallyhouse.llm.tokens import WordEncoder
 
@@ -78,13 +78,13 @@ def write_token_shards(
                 )
             offset += len(ids)
 
-    shards = (
+    in_order = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
-        .mapInArrow(compress, SHARDS)
     )
+    shards = map_batches(in_order, compress, SHARDS)
     shards.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
     written = docs.sparkSession.read.schema(SHARDS).parquet(f"{folder}/shards")
@@ -109,7 +109,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             )
 
     documents = "doc_id long, start long, n_tokens long, ids binary"
-    return _shards(spark, folder).mapInArrow(expand, documents)
+    return map_batches(_shards(spark, folder), expand, documents)
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -136,13 +136,13 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
         )
         .first()
     )
-    return (
+    covering = (
         _shards(spark, folder)
         .where(F.col("part").between(first or 0, last or 0))
         .withColumns(wanted)
         .where("low < high")
-        .mapInArrow(expand, "start long, ids binary")
     )
+    return map_batches(covering, expand, "start long, ids binary")
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Sequence
 from itertools import batched
 from pathlib import Path
@@ -12,11 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import PerWorker, from_binary, scramble, starts_of, to_binary
+from tallyhouse.llm.batches import (
+    PerWorker,
+    byte_lengths,
+    from_binary,
+    row_ranges,
+    scramble,
+    starts_of,
+    to_binary,
+)
 
 ID = np.dtype("<u4")
 CACHE_BYTES = 32 * 1024**2
 SLOT_BITS = 23
+# Encoding takes some twenty times the size of its text, for a moment.
+STEP_BYTES = 1024**2
 WORDS_PER_CALL = 128
 
 # The text rules of a vocabulary with word ends, on which `WordEncoder` relies.
@@ -31,6 +42,29 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _GrowingValues:
+    """Binary values that are added in place, where joining Arrow arrays would copy them all."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, starts = from_binary(values, np.uint8)
+        self._offsets.extend((starts[1:] + len(self._data)).tolist())
+        self._data += data.data
+
+    def take(self, places: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class PieceCache:
     """Encodes texts that come cut into pieces, doing the work only for pieces not seen lately.
 
@@ -51,18 +85,20 @@ class PieceCache:
         pieces = texts.flatten()
         slots = _slots_of(pieces)
         entries = self._entry_in.take(slots)
-        missed = pc.indices_nonzero(pc.not_equal(self._pieces.take(entries), pieces)).to_numpy()
+        differs = pc.not_equal(self._pieces.take(entries), pieces.view(pa.binary()))
+        missed = pc.indices_nonzero(differs).to_numpy()
         if len(missed):
             new = pieces.take(missed).dictionary_encode()
             entries[missed] = len(self._pieces) + new.indices.to_numpy()
             self._entry_in[slots[missed]] = entries[missed]
-            self._pieces = pa.concat_arrays([self._pieces, new.dictionary])
-            self._ids = pa.concat_arrays([self._ids, encode_new(new.dictionary)])
+            self._pieces.extend(new.dictionary)
+            self._ids.extend(encode_new(new.dictionary))
         ids, piece_starts = from_binary(self._ids.take(entries), ID)
         return ids, piece_starts[starts_of(texts.value_lengths().to_numpy())]
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([""]), pa.array([b""])
+        # Both start with an empty value, at which the unused slots point.
+        self._pieces, self._ids = _GrowingValues(), _GrowingValues()
         self._entry_in = np.zeros(1 << SLOT_BITS, np.int32)
 
 
@@ -84,9 +120,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and where those of each text start."""
-        words = pc.ascii_split_whitespace(self._eased(texts.cast(pa.string()).fill_null("")))
-        ids, starts = self._cache.encode(words, self._encode_words)
-        return np.insert(ids, starts[1:], self._end_id), starts + np.arange(len(starts))
+        texts, encoded, counts = texts.cast(pa.string()).fill_null(""), [], []
+        for rows in row_ranges(byte_lengths(texts), STEP_BYTES):
+            words = pc.ascii_split_whitespace(self._eased(texts[rows]))
+            ids, starts = self._cache.encode(words, self._encode_words)
+            encoded.append(np.insert(ids, starts[1:], self._end_id))
+            counts.append(np.diff(starts) + 1)
+        return np.concatenate(encoded), starts_of(np.concatenate(counts))
 
     def _eased(self, texts: pa.StringArray) -> pa.StringArray:
         """`Word,` as `word ,`, whose parts recur more; but not where that could change the ids."""
