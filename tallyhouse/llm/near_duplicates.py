@@ -12,12 +12,13 @@ folder, so a lost executor costs no more than its tasks in the current one.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.annotations import document_key, measured, unused_name
-from tallyhouse.llm.batches import map_batches, map_values
+from tallyhouse.llm.batches import from_binary, map_batches, map_values, run_positions, slices
 from tallyhouse.llm.minhash import SKETCH, Similarity
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -153,18 +154,51 @@ def _missed_links(
         return pa.Table.from_struct_array(pa.array(links, pa.struct({"a": "int64", "b": "int64"})))
 
     spokes = members.where("node != centre AND size > 2").withColumn("group", F.col("node"))
-    tiles = _tiles(materialize(_regrouped(spokes, groups), "spokes"), chunk)
-    by_tile = tiles.join(sets, "node").groupBy("roll", "low", "high")
+    spokes = materialize(_regrouped(spokes, groups), "spokes")
+    mixed = measured(_mixed_buckets(spokes, chunk))
+    is_crowded = F.col("other_chunks") > 1
+    if not mixed.where(is_crowded).isEmpty():
+        crowds, others = (
+            spokes.join(mixed.where(test), "bucket", "left_semi")
+            for test in (is_crowded, ~is_crowded)
+        )
+        spokes = materialize(others.unionByName(_thinned(crowds, sets, similarity)), "spokes")
+        mixed = measured(_mixed_buckets(spokes, chunk))
+    by_tile = _tiles(spokes, mixed).join(sets, "node").groupBy("roll", "low", "high")
     return by_tile.applyInArrow(search, "a long, b long")
 
 
-def _tiles(spokes: DataFrame, chunk: int) -> DataFrame:
-    """Deal the members of each mixed bucket into chunks, and pair those up as (`low`, `high`).
+def _thinned(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members with too many shingles that no other group has: they can't link to one.
 
-    The bucket's largest group has chunks of its own, which needn't meet each other. So a huge group
-    with a few strays costs one pass over it. Buckets with the same members, or `roll`, count once.
+    Texts that only share a passage crowd its buckets, and their chunks would all have to meet. This
+    rules them out exactly, at a cost in proportion to their length.
     """
-    mixed = (
+
+    def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "set"):
+            shingles, starts = from_binary(batch["set"], np.int64)
+            holders = batch.drop_columns("set").take(run_positions(np.diff(starts))[0])
+            yield holders.append_column("shingle", pa.array(shingles))
+
+    nodes = crowds.select("node", "group", "n_shingles").distinct().join(sets, "node")
+    held = map_batches(nodes, unnest, "node long, group long, n_shingles long, shingle long")
+    in_several = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    hopeful = (
+        lookup(held, in_several.where("is_shared"), "shingle", "left_semi")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
+    )
+    return crowds.join(hopeful, "node", "left_semi")
+
+
+def _mixed_buckets(spokes: DataFrame, chunk: int) -> DataFrame:
+    """The buckets with several groups, and the chunks that the largest and the others fill.
+
+    Buckets with the same members, or `roll`, count once.
+    """
+    return (
         spokes.groupBy("bucket", "group")
         .agg(F.sum("n_shingles").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roll"))
         .groupBy("bucket")
@@ -184,6 +218,14 @@ def _tiles(spokes: DataFrame, chunk: int) -> DataFrame:
         )
     )
 
+
+def _tiles(spokes: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Deal the members of each mixed bucket into chunks, and pair those up as (`low`, `high`).
+
+    The chunks of the largest group needn't meet each other. So a huge group with a few strays costs
+    one pass over it.
+    """
+
     def if_in_largest(then: Column, otherwise: Column) -> Column:
         return F.when(F.col("group") == F.col("largest"), then).otherwise(otherwise)
 
@@ -191,7 +233,7 @@ def _tiles(spokes: DataFrame, chunk: int) -> DataFrame:
     own = if_in_largest(others + F.pmod(lot, largest), F.pmod(lot, others))
     partners = F.sequence(F.lit(0).cast("long"), if_in_largest(others, others + largest) - 1)
     return (
-        spokes.join(measured(mixed), "bucket")
+        spokes.join(mixed, "bucket")
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
         .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
         .select("roll", "low", "high", "node", "group")

@@ -69,7 +69,7 @@ def tangled_rows() -> list[tuple]:
     return [*zip(ids, texts), *odd_rows()]
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark):
+def test_groups_are_those_of_comparing_all_pairs(spark, any_join):
     docs = with_clashes(documents(spark, tangled_rows()))
     found = near_duplicate_groups(docs, Similarity(85), chunk=600).collect()
     assert Counter(map(tuple, found)) == brute_force(tangled_rows(), 85)
@@ -104,10 +104,24 @@ def test_a_huge_group_with_a_few_strays_takes_linear_work(spark):
     spokes = spark.range(3000).selectExpr(
         "1L AS bucket", "id AS node", "if(id < 5, id, 5) AS group", "10L AS n_shingles"
     )
-    sizes = near_duplicates._tiles(spokes, chunk=1000).groupBy("low", "high").count().collect()
+    tiles = near_duplicates._tiles(spokes, near_duplicates._mixed_buckets(spokes, chunk=1000))
+    sizes = tiles.groupBy("low", "high").count().collect()
     assert len(sizes) == 30 and max(row["count"] for row in sizes) < 150
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles
+
+    def counted(*tables):
+        tiled.append(tiles(*tables).where("high > 1").count())
+        return tiles(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    rows = [(at, f"{prose(0, 80)} {prose(at, 20, 10**9)}") for at in range(1, 600)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(85), chunk=1000)
+    assert found.where("kept").count() == len(rows) and tiled == [0]
+
+
 @pytest.mark.parametrize(("extra", "alike"), [(3, True), (4, False)])
 def test_the_limit_itself_is_enough(extra, alike):
     words = [f"w{at}" for at in range(21 + extra)]
