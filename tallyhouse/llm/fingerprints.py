@@ -44,6 +44,16 @@ class OrderMinHash:
         kmers = let(F.transform(words, lambda word: F.xxhash64(word)), self._sorted_kmers)
         return let(let(kmers, _numbered_ring), self._signature)
 
+    def likeness(self, a: Column, b: Column) -> Column:
+        """From two fingerprints, the share of k-mers that their texts have in common and in order.
+
+        A slot agrees only if its whole tuple does, so this is a root of the share of slots that
+        agree. It runs from 0 to 1, and is null if either fingerprint is.
+        """
+        slots = (F.regexp_extract_all(side, F.lit("." * DIGITS_PER_SLOT), 0) for side in (a, b))
+        agree = F.zip_with(*slots, lambda left, right: left == right)
+        return (F.array_size(F.array_remove(agree, False)) / self.slots) ** (1 / self.tuple_size)
+
     def _sorted_kmers(self, words: Column) -> Column:
         def kmer(word: Column, at: Column) -> Column:
             following = (F.get(words, at + step) for step in range(1, self.k))
@@ -69,13 +79,6 @@ class OrderMinHash:
         return F.lower(F.array_join(F.transform(F.expr(f"array({', '.join(points)})"), slot), ""))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of slots in which two fingerprints agree; null if either is."""
-    slots = (F.regexp_extract_all(side, F.lit(f".{{{DIGITS_PER_SLOT}}}"), 0) for side in (a, b))
-    agree = F.zip_with(*slots, lambda left, right: left == right)
-    return let(agree, lambda each: F.try_divide(F.size(F.array_remove(each, False)), F.size(each)))
-
-
 def _numbered_ring(kmers: Column) -> Column:
     """Hash each of the sorted k-mers anew with its occurrence number, and sort them by that."""
 

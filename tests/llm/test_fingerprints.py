@@ -4,7 +4,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fingerprints import OrderMinHash, likeness
+from tallyhouse.llm.fingerprints import OrderMinHash
 from tests.llm.corpus import documents, is_native, odd_rows, prose, with_clashes
 
 
@@ -18,7 +18,7 @@ def spark_hash(*values) -> int:
 
 
 def plain_fingerprint(text: str | None, k: int, tuple_size: int, slots: int) -> str:
-    words = re.findall(r"[^\s぀-鿿]+|[぀-鿿]", text or "", re.ASCII)
+    words = re.findall(r"[^\s\u3040-\u9fff]+|[\u3040-\u9fff]", text or "", re.ASCII)
     hashes, seen, numbered = [spark_hash(word) for word in words], Counter(), []
     for at in range(len(words)):
         kmer = spark_hash(*hashes[at : at + k]) >> 32 << 32
@@ -51,16 +51,17 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
         "repeated": f"{first} {second} " * 3,
         "unrelated": prose(3, 800),
     }
-    fingerprint = OrderMinHash(slots=256).fingerprint
-    near = likeness(fingerprint(F.lit(f"{first} {second}")), fingerprint(F.col("text")))
+    sketch = OrderMinHash(slots=256)
+    near = sketch.likeness(*map(sketch.fingerprint, (F.lit(f"{first} {second}"), F.col("text"))))
     docs = documents(spark, [(0, text, name) for name, text in variants.items()])
     found = dict(docs.select("source", near).collect())
-    assert found["respaced"] == 1 and found["touched"] > 0.95 and found["unrelated"] == 0
+    assert found["respaced"] == 1 and found["touched"] > 0.975 and found["unrelated"] == 0
     # Plain MinHash would find these two all but equal to the original.
-    assert 0.35 < found["swapped"] < 0.65
-    assert 0.03 < found["repeated"] < 0.25
+    assert 0.6 < found["swapped"] < 0.8
+    assert 0.2 < found["repeated"] < 0.5
 
 
 def test_a_null_fingerprint_has_no_likeness_and_no_rows_give_none(spark):
-    assert spark.range(1).select(likeness(F.lit(None), F.lit("0" * 8))).first()[0] is None
+    unknown = OrderMinHash().likeness(F.lit(None), F.lit("0" * 512))
+    assert spark.range(1).select(unknown).first()[0] is None
     assert not documents(spark, []).select(OrderMinHash().fingerprint(F.col("text"))).collect()
