@@ -76,7 +76,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from training."""
+    """Each document's quality score and class, and whether its label was kept from training."""
     docs = read_table(spark, sf_dir, "documents")
     score = quality_score(F.col("text"), quality_classifier(spark, docs, sf_dir))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\r\v\f",
     "a",
     "It's two WORDS,  we'll see... don't!!  \n\n  1234 5.6e7 ",
-    "Ünïcödé ÉTÉ straße İstanbul ΟΔΟΣ J̌ é ≠ a  b c\x85d\x1ce",
-    "日本語のテキスト、漢字。 😀👩‍👩‍👧 𝔘𝔫𝔦 \x00\x01",
+    "Ünïcödé ÉTÉ straße İstanbul ΟΔΟΣ J\u030c e\u0301 =\u0338 a\u00a0 b\u2003c\x85d\x1ce",
+    "日本語のテキスト、漢字。 😀👩\u200d👩\u200d👧 𝔘𝔫𝔦 \x00\x01",
     "one<|endoftext|>two <|ENDOFTEXT|> <|startoftext|>",
     "a" * 700 + " " + "ab" * 300 + " " * 90 + "!" * 65,
 ]

@@ -73,7 +73,7 @@ def test_odd_rows_come_back_byte_for_byte(spark, encoding, expected):
 def test_null_and_unknown_ids_decode(spark, encoding):
     ids = spark.createDataFrame([(None,), (b"\x40\0\0\0\xff\xff\xff\xff",)], "ids binary")
     decoded = ids.select(encoding.decode(F.col("ids"))).collect()
-    assert [row[0] for row in decoded] == [b"", "a�".encode()]
+    assert [row[0] for row in decoded] == [b"", "a\ufffd".encode()]
 
 
 def test_no_documents_give_no_rows(spark, encoding):

@@ -1,5 +1,6 @@
 """The texts and the credential here are made up for these tests."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -53,6 +54,11 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, folder, name, s
     expected = {
         "quality": [row for row in odd_rows() if (row[1] or "").strip()],
         "near_dedup": set(odd_rows()),
+        # The long runs of a and b are valid hex.
+        "secrets": [
+            (doc_id, text and re.sub("[ab]{600,}", "[REDACTED]", text), source)
+            for doc_id, text, source in odd_rows()
+        ],
     }.get(name, odd_rows())
     rows = result.collect()
     assert result.dtypes == docs.dtypes and keeps_clashes(rows)

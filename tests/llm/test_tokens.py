@@ -9,7 +9,7 @@ from tallyhouse.llm.queries import END_ID, WORD_VOCABULARY
 from tallyhouse.llm.tokens import PieceCache, WordEncoder, vocabulary_file, word_encoder
 from tests.llm.corpus import ODD_TEXTS
 
-FRAGMENTS = [*"aJhİßé1'.,!<|> \ṉ̸̌ 漢", "'s", "'LL", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aJhİßé1'.,!<|> \n\u030c\u0331\u0338\u00a0漢", "'s", "'LL", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
