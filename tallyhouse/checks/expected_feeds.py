@@ -88,6 +88,7 @@ def check_expected_feeds(
     )
     rows = materialize(
         stack(signs)
+        .where(F.col("source_name").isin(*expected))
         .groupBy(*_FEED)
         .agg(F.bool_or("is_expected").alias("is_expected"), F.array(*checks).alias("checks"))
         .where("is_expected")

@@ -1,9 +1,12 @@
 """Spreadsheets (.xlsx) as rows of cells that keep their place on the sheet."""
 
 import io
+import pickle
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,6 +25,7 @@ _ROWS = pa.schema(
     }
 )
 _OPENED = (None, None, None, None)
+_ROWS_PER_CHUNK = 1000
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 
 
@@ -39,15 +43,20 @@ def workbook_rows(files: DataFrame) -> DataFrame:
     return decode_workbooks(files).where(F.isnotnull("row_no"))
 
 
-def _read(data: bytes) -> list[tuple]:
+def _read(data: bytes) -> Iterator[tuple]:
+    """Rows wait until the whole file has proved sound: compressed, so in about its own size."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            return [_OPENED, *_rows(archive)]
+            chunks = batched(_rows(archive), _ROWS_PER_CHUNK)
+            waiting = [zlib.compress(pickle.dumps(chunk), level=1) for chunk in chunks]
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as almost any error, from the archive, its codecs or the XML in it.
-        return []
+        return
+    yield _OPENED
+    for chunk in waiting:
+        yield from pickle.loads(zlib.decompress(chunk))
 
 
 def _rows(archive: zipfile.ZipFile) -> Iterator[tuple]:

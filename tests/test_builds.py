@@ -16,7 +16,17 @@ from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.marts.sql import CASH, SUBSCRIPTION_AUDIT
 from tallyhouse.plans import builds, checks, ingest, marts, staging
 from tallyhouse.refresh import refresh_audit, refresh_cash
-from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows, stopping_before_append
+from tallyhouse.streaming import web_sessions
+from tests.helpers import (
+    add_rows,
+    assert_same_rows,
+    at,
+    frame,
+    landed,
+    page,
+    rows,
+    stopping_before_append,
+)
 
 
 @pytest.mark.parametrize("job", [builds.build_staging])
@@ -180,6 +190,22 @@ def test_a_watched_folder_lands_each_new_file_once(warehouse, run, tmp_path):
     assert rows(warehouse.raw("raw_vendor"), "_source_id") == [("51",), ("52",)]
 
 
+def test_events_that_were_loaded_can_be_streamed(warehouse, run, tmp_path):
+    event = {
+        "user_pseudo_id": "ann",
+        "event_date": at(1).date(),
+        "event_params": [{"key": "ga_session_id", "value": {"int_value": 1}}],
+    }
+    shard = frame([event] * 2, "web_events").drop("shard_suffix")
+    shard.write.parquet(str(tmp_path / "web" / "events_20261001"))
+    assert run("load-events", str(tmp_path / "web")) == run("stream", "web-sessions") == 0
+    assert rows(web_sessions.sessions(warehouse), "user_pseudo_id", "event_count") == [("ann", 2)]
+
+
+def test_a_feed_that_never_landed_fails_the_check(run):
+    assert run("check-feeds") == NEEDS_ATTENTION
+
+
 def test_a_report_is_built_from_the_published_mart_not_from_newer_raw_rows(warehouse, run):
     add_rows(warehouse, raw_ledger=[landed("invoice", "1", {"Balance": 10})])
     Tables(warehouse).publish(kpi_cash, "marts")
