@@ -54,7 +54,7 @@ def written_business(deals: DataFrame) -> DataFrame:
     weekly_sales,
     weekly_delivery,
     weekly_churn,
-    shares=(crm.deals, stage_spans),
+    shares=(stage_spans,),
 )
 def operating_scorecard(
     closed: DataFrame,

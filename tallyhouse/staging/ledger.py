@@ -314,4 +314,6 @@ def newest_report_loads(landed: DataFrame) -> DataFrame:
 @model("raw_ledger", newest_report_loads, columns=describe([_REPORT], _REPORT_LINE), reused=True)
 def report_lines(landed: DataFrame, newest: DataFrame) -> DataFrame:
     """One row per line and month of the newest whole pull of each financial statement."""
-    return read_payload(latest_snapshot(_pulled_lines(landed), "report", newest), _REPORT_LINE)
+    in_force = latest_snapshot(_pulled_lines(landed), "report", newest)
+    # One load lies in a few files, so its rows are dealt out again before they are parsed in full.
+    return read_payload(in_force.hint("rebalance"), _REPORT_LINE)
