@@ -5,11 +5,13 @@ A piece of text starts as one token per byte. A tree over its byte positions hol
 merge changes three leaves: its own, the absorbed token's and the previous live token's. A piece of
 n bytes thus takes O(n log n), where rescanning it for each merge would take O(n²).
 
-The trees of many pieces are the rows of one array, and advance together, one merge per step.
+The trees of many pieces are the rows of one array, and advance together, one merge per step. Pieces
+with too little company for that, as very long ones always have, are merged one at a time.
 """
 
 import base64
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallyhouse.llm.batches import (
     PerWorker,
@@ -32,6 +36,8 @@ from tallyhouse.llm.tokens import ID, PieceCache
 
 # The split pattern that goes with the public 50,000-token rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A character of no class that Arrow knows: one that Unicode assigned lately, or not yet.
+NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 
 PIECES = pa.list_(pa.string())
 NO_TOKEN = -1
@@ -39,6 +45,8 @@ NO_MERGE = np.iinfo(np.int64).max
 POSITION_BITS = 32
 # So many leaves advance together; more would fall out of the processor's cache.
 LEAVES_PER_STEP = 1 << 16
+# With fewer trees, a step in NumPy costs more than their merges do in plain Python.
+MIN_TREES_PER_STEP = 32
 
 
 class BytePairEncoding:
@@ -80,11 +88,35 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern.
+
+    Regular expression engines disagree on whether the newest characters are letters. The `regex`
+    module is the fastest, but the engine of `tokenizers` has the same Unicode tables as tiktoken.
+    So that one takes the few texts which hold such a character.
+    """
+
+    def __init__(self, pattern: str):
+        self._fast = regex.compile(pattern)
+        self._exact = Split(Regex(pattern), "removed", invert=True)
+
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        texts = texts.cast(pa.string()).fill_null("")
+        has_new = pc.match_substring_regex(texts, NEW_CHARACTER).to_pylist()
+        each = (self._matches(text.as_py(), is_new) for text, is_new in zip(texts, has_new))
+        return pa.concat_arrays([pa.array([matches], PIECES) for matches in each])
+
+    def _matches(self, text: str, has_new: bool) -> list[str]:
+        if has_new:
+            return [piece for piece, _ in self._exact.pre_tokenize_str(text)]
+        return self._fast.findall(text)
+
+
 class Codec:
     """Encodes and decodes the arrays of one worker. A token's id is its rank."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._split = regex.compile(pattern).findall
+        self._splitter = Splitter(pattern)
         self._cache = PieceCache()
         self._tokens = pa.array(list(ranks), pa.binary())
         self._token_ids = to_binary(np.array(list(ranks.values()), ID), np.arange(len(ranks) + 1))
@@ -95,7 +127,7 @@ class Codec:
         ids = range(max(spelling) + 2)
         self._spellings = pa.array([spelling.get(rank, unknown) for rank in ids])
 
-        merges = {
+        self._merges = merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
@@ -107,8 +139,7 @@ class Codec:
         self._pair_leaves = np.array([*leaves, NO_MERGE])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        split = [pa.array([self._split(text.as_py() or "")], PIECES) for text in texts]
-        return to_binary(*self._cache.encode(pa.concat_arrays(split), self._encode_pieces))
+        return to_binary(*self._cache.encode(self._splitter.pieces(texts), self._encode_pieces))
 
     def decode(self, values: pa.Array) -> pa.BinaryArray:
         ids, starts = from_binary(values.fill_null(b""), ID)
@@ -131,6 +162,31 @@ class Codec:
 
     def _merge(self, pieces: pa.BinaryArray, height: int) -> pa.BinaryArray:
         """Merge pieces of at most 2^`height` bytes until none has a pair with a rank."""
+        if len(pieces) >= MIN_TREES_PER_STEP:
+            return self._merge_together(pieces, height)
+        return pa.array([self._merge_alone(piece) for piece in pieces.to_pylist()], pa.binary())
+
+    def _merge_alone(self, piece: bytes) -> bytes:
+        # An empty cell follows the last byte. At index -1, it also precedes the first.
+        tokens = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), NO_TOKEN]
+        before, after = array("i", range(-1, len(piece))), array("i", range(1, len(tokens)))
+
+        def leaf(cell: int) -> int:
+            rank = self._merges.get(tokens[cell] << 32 | tokens[after[cell]])
+            return NO_MERGE if rank is None else rank << POSITION_BITS | cell
+
+        tree = MinimumTree(map(leaf, range(len(piece))))
+        while tree.least() != NO_MERGE:
+            rank, left = divmod(tree.least(), 1 << POSITION_BITS)
+            right, previous = after[left], before[left]
+            tokens[left], tokens[right] = rank, NO_TOKEN
+            after[left] = after[right]
+            before[after[right]] = left
+            for cell in (right, left) if previous < 0 else (right, previous, left):
+                tree.update(cell, leaf(cell))
+        return np.array([token for token in tokens if token != NO_TOKEN], ID).tobytes()
+
+    def _merge_together(self, pieces: pa.BinaryArray, height: int) -> pa.BinaryArray:
         data, starts = from_binary(pieces, np.uint8)
         # Each piece has a row of cells, and at least one empty cell parts it from the next.
         width = (1 << height) + 1
@@ -158,6 +214,26 @@ class Codec:
         return to_binary(grid[live].astype(ID), starts_of(live.sum(axis=1)))
 
 
+class MinimumTree:
+    """A segment tree of minima. Node n has the children 2n and 2n + 1, and the leaves come last."""
+
+    def __init__(self, leaves: Iterable[int]):
+        self._nodes = nodes = (array("q", leaves) or array("q", [NO_MERGE])) * 2
+        self._width = len(nodes) // 2
+        for node in reversed(range(1, self._width)):
+            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
+
+    def least(self) -> int:
+        return self._nodes[1]
+
+    def update(self, position: int, value: int) -> None:
+        nodes, node = self._nodes, position + self._width
+        while node and nodes[node] != value:
+            nodes[node] = value
+            value = min(value, nodes[node ^ 1])
+            node >>= 1
+
+
 class MinimumTrees:
     """One segment tree of minima for each row of `leaves`, whose width is a power of two."""
 

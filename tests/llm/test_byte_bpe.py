@@ -1,4 +1,7 @@
 import hashlib
+import random
+from itertools import batched
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import byte_bpe, queries
 from tallyhouse.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoding, Codec, read_ranks
 from tallyhouse.llm.tokens import vocabulary_file
 from tests.llm.corpus import documents, ids_of, odd_rows, with_clashes
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.characters(exclude_categories=["Cs"])
 
 
 def library(ranks):
@@ -27,6 +30,17 @@ def rivals(request):
     return Codec(ranks, SPLIT_PATTERN), library(ranks)
 
 
+@pytest.fixture(scope="module", params=[0, float("inf")], ids=["together", "alone"])
+def either_way(request):
+    """Encodes with all pieces merged side by side, or with each merged by itself."""
+
+    def encode(codec, texts):
+        with patch.object(byte_bpe, "MIN_TREES_PER_STEP", request.param):
+            return [ids_of(ids) for ids in codec.encode(pa.array(texts)).to_pylist()]
+
+    return encode
+
+
 @pytest.fixture(scope="module")
 def expected():
     return library(read_ranks(vocabulary_file(queries.BYTE_RANKS))).encode_ordinary
@@ -38,9 +52,26 @@ def encoding(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(ASSIGNED) | st.text("the an's\n1é.", max_size=200), min_size=1))
-def test_any_texts_get_the_ids_of_the_library(rivals, texts):
+@given(st.lists(st.text(CHARACTERS) | st.text("the an's\n1é.", max_size=200), min_size=1))
+def test_any_texts_get_the_ids_of_the_library(rivals, either_way, texts):
+    codec, theirs = rivals
+    assert either_way(codec, texts) == [theirs.encode_ordinary(text) for text in texts]
+
+
+def test_old_and_new_characters_are_split_as_the_library_splits_them():
+    # Only a letter joins the "a" before it, and only a number the "1".
+    joined = [lead + bytes([byte]) for lead in (b"a", b"1") for byte in range(256)]
+    ranks = BYTES | {token: 256 + at for at, token in enumerate(joined)}
+    characters = (chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
+    texts = ["".join(f"\na{each}\n1{each}" for each in some) for some in batched(characters, 16)]
+    ours = Codec(ranks, SPLIT_PATTERN).encode(pa.array(texts)).to_pylist()
+    theirs = library(ranks).encode_ordinary
+    assert not [text for text, ids in zip(texts, ours, strict=True) if ids_of(ids) != theirs(text)]
+
+
+def test_pieces_without_a_break_are_merged_whole(rivals):
     codec, theirs = rivals
+    texts = ["".join(random.Random(1).choices("acgt", k=100_001)), "=" * 70_000, "語" * 30_000]
     ours = codec.encode(pa.array(texts)).to_pylist()
     assert [ids_of(ids) for ids in ours] == [theirs.encode_ordinary(text) for text in texts]
 
@@ -55,9 +86,9 @@ def test_any_texts_get_the_ids_of_the_library(rivals, texts):
         ([b"xyz"], "xyzw", [120, 121, 122, 119]),
     ],
 )
-def test_the_least_rank_merges_first_and_then_the_leftmost(tokens, text, ids):
+def test_the_least_rank_merges_first_and_then_the_leftmost(either_way, tokens, text, ids):
     codec = Codec(BYTES | {token: 256 + at for at, token in enumerate(tokens)}, SPLIT_PATTERN)
-    assert ids_of(codec.encode(pa.array([text]))[0].as_py()) == ids
+    assert either_way(codec, [text]) == [ids]
 
 
 def test_odd_rows_come_back_byte_for_byte(spark, encoding, expected):
