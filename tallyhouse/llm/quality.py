@@ -19,6 +19,8 @@ from tallyhouse.llm.nbsvm import (
 )
 from tallyhouse.session import materialize
 
+# So many labels can always be sent to the texts, which therefore stay where they are.
+MAX_LABELS = 500_000
 MAX_EXAMPLES = 10_000
 COST = 1.0
 MIN_SCORE = 0.3
@@ -30,12 +32,17 @@ def is_held_out(doc_id: Column, one_in: int = 5) -> Column:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, cost: float = COST
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    cost: float = COST,
+    max_labels: int = MAX_LABELS,
 ) -> Classifier:
     """Learn the `quality`, 0 or 1, that `labels` gives some ids, from those documents' texts alone.
 
-    The log-count ratios are counted over all examples, on the executors. The hyperplane is fitted
-    to at most `max_examples` of them, chosen by a hash. `cost` weighs errors against a wide margin.
+    The examples are the documents of at most `max_labels` labelled ids. The log-count ratios are
+    counted over all examples, on the executors, and the hyperplane is fitted to at most
+    `max_examples` of them. Both are chosen by a hash. `cost` weighs errors against a wide margin.
 
     Labels with a null id or another quality are ignored, and so are ids whose labels disagree. Each
     row of `docs` with a labelled id is an example, repeated or not. Without examples of both
@@ -46,16 +53,14 @@ def fit_quality(
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
         .where("label = highest")
-        .select("doc_id", "label")
+        .select("doc_id", "label", _lot("doc_id"))
     )
-    labelled = docs.select("doc_id", "text").join(measured(agreed), "doc_id")
+    chosen = measured(_least_lots(agreed, max_labels).drop("lot"))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     features = map_values(ngram_features, F.col("text"), "binary").alias("features")
-    lot = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("lot")
-    examples = materialize(labelled.select(lot, "label", features), "examples")
+    examples = materialize(labelled.select(_lot("doc_id", "text"), "label", features), "examples")
 
-    # The filter keeps each task from sending a full sample of its own to the sort.
-    likely = examples.where(F.col("lot") * examples.count() <= 1.1 * max_examples)
-    sample = likely.orderBy("lot").limit(max_examples).toArrow()
+    sample = _least_lots(examples, max_examples).toArrow()
     rows = [row for chunk in sample["features"].chunks for row in feature_rows(chunk)]
     return fit_classifier(_feature_counts(examples), rows, sample["label"].to_numpy(), cost)
 
@@ -76,6 +81,16 @@ def drop_low_quality(
     return docs.where(quality_score(F.col("text"), classifier) >= min_score)
 
 
+def _lot(*columns: str) -> Column:
+    return (F.xxhash64(*columns) / 2.0**64 + 0.5).alias("lot")
+
+
+def _least_lots(rows: DataFrame, most: int) -> DataFrame:
+    # The filter keeps each task from sending a full sample of its own to the sort.
+    likely = rows.where(F.col("lot") * rows.count() <= 1.1 * most)
+    return likely.orderBy("lot").limit(most)
+
+
 def _feature_counts(examples: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, FEATURES), np.int64)

@@ -70,6 +70,18 @@ def test_ratios_cover_all_examples_though_the_plane_sees_a_sample(classifier):
     assert np.allclose(classifier.plane.ratios, expected, atol=1e-5)
 
 
+def test_a_bound_on_the_labels_picks_the_same_ones_however_they_are_stored(spark):
+    docs = documents(spark, [(at, f"word{at}") for at in range(200)])
+    labels = spark.createDataFrame([(at, at % 2) for at in range(200)], LABELS)
+    first, second = (
+        fit_quality(docs, stored, max_labels=50).plane.ratios
+        for stored in (labels, labels.union(labels).repartition(3))
+    )
+    assert np.array_equal(first, second)
+    # Each text is one feature, and a feature that no example holds has a ratio of about 0.
+    assert 40 <= (abs(first) > 0.5).sum() <= 50
+
+
 def test_unseen_spoiled_texts_are_dropped_and_other_columns_kept(spark, classifier):
     docs = with_clashes(documents(spark, [(at, made_up(at)) for at in range(300, 330)] * 2))
     kept = drop_low_quality(docs, classifier).collect()
