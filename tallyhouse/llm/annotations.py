@@ -28,7 +28,11 @@ def measured(table: DataFrame, list_bytes: Column | None = None) -> DataFrame:
 
     Its rows must be a few numbers wide, apart from lists whose size is given by `list_bytes`.
     """
-    stored = materialize(table, "notes")
+    return broadcast_if_small(materialize(table, "notes"), list_bytes)
+
+
+def broadcast_if_small(stored: DataFrame, list_bytes: Column | None = None) -> DataFrame:
+    """As `measured`, for rows that are stored already."""
     row_bytes = F.lit(ROW_BYTES) if list_bytes is None else list_bytes.cast("long") + ROW_BYTES
     size = stored.select(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
@@ -44,10 +48,11 @@ def annotate(
 
     `notes` has one row per `key`, with a `note`. The columns of `docs` may have any names.
     """
-    noted_key, note = unused_name(), unused_name()
+    own_key, noted_key, note = unused_name(), unused_name(), unused_name()
     renamed = notes.select(F.col("key").alias(noted_key), F.col("note").alias(note))
-    joined = docs.join(renamed, key == F.col(noted_key), "left")
-    return joined.withColumns(dict(columns(F.col(note)))).drop(noted_key, note)
+    # With the key worked out before the join, a text that nobody reads after it isn't shuffled.
+    joined = docs.withColumn(own_key, key).join(renamed, F.col(own_key) == F.col(noted_key), "left")
+    return joined.withColumns(dict(columns(F.col(note)))).drop(own_key, noted_key, note)
 
 
 def unused_name() -> str:

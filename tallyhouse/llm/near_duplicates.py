@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.annotations import document_key, measured, unused_name
+from tallyhouse.llm.annotations import broadcast_if_small, document_key, measured, unused_name
 from tallyhouse.llm.batches import from_binary, map_batches, map_values, run_positions, slices
 from tallyhouse.llm.minhash import SKETCH, Similarity
 from tallyhouse.operators.components import connected_components
@@ -52,21 +52,25 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, one with its least id, unchanged."""
     key, copy = unused_name(), unused_name()
-    surplus = measured(
+    surplus = materialize(
         _memberships(docs, similarity, SHINGLES_PER_CHUNK)
         .where(F.col("first").isNotNull())
         .groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias("stays"))
         .count()
-        .where("NOT stays OR count > 1")
+        .where("NOT stays OR count > 1"),
+        "surplus",
     )
-    is_listed = document_key() == F.col(key)
-    one_of_each_repeated = (
-        docs.join(surplus.where("stays").select(key), is_listed, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id")))
-        .where(F.col(copy) == 1)
-        .drop(copy)
-    )
-    return docs.join(surplus.select(key), is_listed, "left_anti").union(one_of_each_repeated)
+
+    def listed_in(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(keys.select(key)), document_key() == F.col(key), how)
+
+    # Rows that equal a group's first in id and text are few, so they are measured by themselves.
+    unlisted, repeated = listed_in(surplus, "left_anti"), surplus.where("stays")
+    if repeated.isEmpty():
+        return unlisted
+    number = F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id"))
+    numbered = listed_in(repeated, "left_semi").withColumn(copy, number)
+    return unlisted.union(numbered.where(F.col(copy) == 1).drop(copy))
 
 
 def _memberships(docs: DataFrame, similarity: Similarity, chunk: int) -> DataFrame:
