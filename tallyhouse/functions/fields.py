@@ -116,7 +116,9 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
     wanted = [(path, field.kind) for field in _stored(fields) for path in field.alternatives]
     layout = _layout(wanted)
-    parsed = F.from_json(payload, _ddl(layout), STRICT_JSON)
+    # The parser stops after one value. It reaches the member behind it only if no junk is between.
+    wrapped = F.concat(F.lit('{"value":'), payload, F.lit(',"is_whole":true}'))
+    parsed = F.from_json(wrapped, f"value {_ddl(layout)}, is_whole boolean", STRICT_JSON)
 
     def locate(path: Keys) -> _Place:
         node, depth = layout, 0
@@ -131,6 +133,7 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
     # Going through a generator keeps it at one parse per row: Catalyst would otherwise copy
     # from_json into every filter and join condition that mentions one of the fields.
     frame = frame.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    frame = frame.withColumn("_parsed", F.expr("if(_parsed.is_whole, _parsed.value, NULL)"))
     return _add(frame, fields, locate, "_parsed")
 
 

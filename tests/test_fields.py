@@ -74,6 +74,18 @@ def test_text_that_is_not_a_json_object_has_no_fields(spark):
     assert read(payloads, text("value", "v")) == [None] * len(payloads)
 
 
+def test_only_white_space_may_follow_the_object(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    endings = {"": "1", " \r\n": "1", " junk": None, "}": None, '{"v": 2}': None, ",": None}
+    payloads = [f'{{"v": 1}}{ending}' for ending in endings]
+    assert read(payloads, text("value", "v")) == list(endings.values())
+
+
+def test_a_member_of_another_shape_spoils_no_other(spark):
+    payloads = [f'{{"a": {shape}, "v": 1}}' for shape in ("5", '"x"', "[{}]", '{"b": [1]}', "null")]
+    assert read(payloads, text("deep", "a.b.c"), text("value", "v")) == ["1"] * len(payloads)
+
+
 def test_alternatives_pass_over_objects_but_not_over_junk(spark):
     payloads = [
         '{"a": {"x": 1}, "b": 2}',
