@@ -109,6 +109,7 @@ def kpi_deal_attribution(deals: DataFrame) -> DataFrame:
         **ads.METRIC_DESCRIPTIONS,
         "data_through": "The newest transfer in the table.",
     },
+    dated_by="report_date",
 )
 def kpi_paid_media(daily: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Ad spend and results per campaign and day, under the campaign's present name."""
@@ -140,6 +141,7 @@ _TRAFFIC_KEY = ("session_date", "channel_group", "source", "medium", "campaign")
         "booking_sessions": "Sessions that went on to the booking page.",
     },
     details={"data_through": "Time of the newest event in the feed."},
+    dated_by="session_date",
 )
 def kpi_website_traffic(sessions: DataFrame, settings: Settings) -> DataFrame:
     """Web sessions, visitors and lead events per day, channel, source, medium and campaign."""

@@ -1,13 +1,15 @@
 """A model is a named, described function from DataFrames to a DataFrame."""
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.functions.text import holds
+from tallyhouse.operators.tuning import clustered_by_date
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,7 +22,11 @@ class Model:
     `inputs` are other models or names of raw tables. `columns` and `details` map the headline
     and the supporting columns to their descriptions; nested fields go by dotted path. A `reused`
     model is read several times downstream, so it is worth computing once. `shares` are upstream
-    models for which that holds only when this one is built.
+    models for which that holds only when this one is built. A long history that is read by period
+    names the date column that it is `dated_by`, and is published in that order.
+
+    Models that begin alike have one `first_step`: a model over the same inputs, whose rows
+    `function` takes in their place.
     """
 
     name: str
@@ -31,8 +37,20 @@ class Model:
     details: Mapping[str, str] = field(default_factory=dict)
     reused: bool = False
     shares: tuple["Model", ...] = ()
+    dated_by: str | None = None
+    first_step: "Model | None" = None
 
     def __call__(self, *frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        if self.first_step:
+            frames = (self.first_step(*frames, settings=settings),)
+        return self.apply(*frames, settings=settings)
+
+    @property
+    def arguments(self) -> tuple["Model | str", ...]:
+        return (self.first_step,) if self.first_step else self.inputs
+
+    def apply(self, *frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """The model's rows, given those of its `arguments`."""
         wants_settings = "settings" in inspect.signature(self.function).parameters
         frame = self.function(*frames, settings) if wants_settings else self.function(*frames)
         return frame.selectExpr(*_top_level(self.descriptions)) if self.columns else frame
@@ -97,7 +115,7 @@ class Tables:
         self.settings = settings
         self._lazy, self._missing_ok, self._landed_by = lazy, missing_ok, landed_by
         self._frames: dict[Model | str, DataFrame] = {}
-        self._shared: set[Model] = set()
+        self._shared: set[Model | str] = set()
         self._locks: dict[Model | str, Lock] = {}
 
     @classmethod
@@ -107,8 +125,13 @@ class Tables:
 
     def build(self, wanted: Model) -> DataFrame:
         self._shared.update(wanted.shares)
-        inputs = concurrently(self.warehouse.spark, self.read, wanted.inputs)
-        return wanted(*inputs, settings=self.settings)
+        inputs = concurrently(self.warehouse.spark, self.read, wanted.arguments)
+        return wanted.apply(*inputs, settings=self.settings)
+
+    def share_inputs(self, models: Iterable[Model]) -> None:
+        """Compute once whatever more than one of these models reads."""
+        readers = Counter(source for wanted in models for source in wanted.arguments)
+        self._shared.update(source for source, count in readers.items() if count > 1)
 
     def headline(self, wanted: Model) -> DataFrame:
         """A model without its supporting columns, which then aren't computed."""
@@ -124,7 +147,9 @@ class Tables:
     def publish(self, wanted: Model, layer: str) -> DataFrame:
         """Replace the model's table in `layer`. Models built afterwards read that table."""
         table = self.warehouse.table(layer, wanted.name)
-        published = table.replace(self.build(wanted), wanted.description, wanted.descriptions)
+        rows = self.build(wanted)
+        rows = clustered_by_date(rows, wanted.dated_by) if wanted.dated_by else rows
+        published = table.replace(rows, wanted.description, wanted.descriptions)
         self._frames[wanted] = published
         return published
 

@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """`withColumns` for costly expressions, which Catalyst would copy into any filter on them."""
     values = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
     kept = (name for name in rows.columns if name not in columns)
     return rows.select(*kept, F.explode(values).alias("_once")).select("*", "_once.*").drop("_once")
+
+
+def clustered_by_date(rows: DataFrame, day: str) -> DataFrame:
+    """Lay rows out for writing, so that a filter on `day` can skip by Parquet's statistics.
+
+    Adaptive execution splits a large month over many files and puts small ones together. A folder
+    per period would prune as well, but would leave a small table in hundreds of tiny files.
+    """
+    months = rows.withColumn("_month", month_of(day)).hint("rebalance", "_month")
+    return months.drop("_month").sortWithinPartitions(day)

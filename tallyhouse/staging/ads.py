@@ -28,6 +28,7 @@ METRIC_DESCRIPTIONS = {
         **METRIC_DESCRIPTIONS,
         "loaded_at": "The transfer that the figures come from.",
     },
+    dated_by="report_date",
 )
 def ad_campaign_daily(stats: DataFrame) -> DataFrame:
     """One row per campaign and day, from that day's own transfer.

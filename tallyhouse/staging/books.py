@@ -92,6 +92,7 @@ _SALES_LINE = (
         "folder": "The set of books.",
         "source_file": "Name of the export that the line is taken from.",
     },
+    dated_by="line_date",
 )
 def legacy_sales_lines(landed: DataFrame) -> DataFrame:
     """One row per sales line of the old books, stitched together from overlapping exports.

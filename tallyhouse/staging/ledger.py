@@ -243,6 +243,7 @@ def _line_model(entity: str, description: str, kinds: tuple[str, ...], party: Fi
         child=_LINE,
         then=with_detail,
         added=_LINE_DETAIL,
+        dated_by="txn_date",
     )
 
 

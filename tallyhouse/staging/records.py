@@ -1,6 +1,7 @@
 """The two shapes that most staging models have: a row per current record, or per child of one."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,15 +54,26 @@ def current_versions(landed: DataFrame) -> DataFrame:
     return current.select(*record, "payload", "_modified_at", "_loaded_at", "versions")
 
 
+@cache
+def current_model(source: str, entity: str) -> Model:
+    """The one model of an entity's current rows, still unparsed, for all that are read from it."""
+
+    def build(landed: DataFrame) -> DataFrame:
+        return latest_version(entity_rows(landed, entity), version_order(source, entity))
+
+    description = "The landed row of each record's current version."
+    return Model(f"current_{source}_{entity}", description, build, (f"raw_{source}",))
+
+
 def record_model(source: str, entity: str, description: str, fields: Fields) -> Model:
     """The model `<source>_<entity>`: the typed fields of each record's current version."""
     fields = (*fields, LOADED_AT)
 
-    def build(landed: DataFrame) -> DataFrame:
-        current = latest_version(entity_rows(landed, entity), version_order(source, entity))
+    def build(current: DataFrame) -> DataFrame:
         return read_payload(current, fields)
 
-    return Model(f"{source}_{entity}", description, build, (f"raw_{source}",), describe(fields))
+    step, columns = current_model(source, entity), describe(fields)
+    return Model(f"{source}_{entity}", description, build, step.inputs, columns, first_step=step)
 
 
 def child_model(
@@ -75,6 +87,7 @@ def child_model(
     child: Fields,
     then: Callable[[DataFrame], DataFrame] | None = None,
     added: Fields = (),
+    dated_by: str | None = None,
 ) -> Model:
     """A model with one row per element of a list inside each current record.
 
@@ -83,9 +96,9 @@ def child_model(
     parent = (*parent, items("_children", list_path))
     child = (*child, LOADED_AT)
 
-    def build(landed: DataFrame) -> DataFrame:
-        current = latest_version(entity_rows(landed, entity), version_order(source, entity))
+    def build(current: DataFrame) -> DataFrame:
         rows = read_items(read_payload(current, parent), "_children", child)
         return then(rows) if then else rows
 
-    return Model(name, description, build, (f"raw_{source}",), describe(parent, child, added))
+    step, columns = current_model(source, entity), describe(parent, child, added)
+    return Model(name, description, build, step.inputs, columns, dated_by=dated_by, first_step=step)

@@ -61,6 +61,7 @@ def daily_hours(pulled: DataFrame) -> DataFrame:
         "employee_name": "Given and family name together.",
         "loaded_at": "When the day's pull was landed.",
     },
+    dated_by="work_date",
 )
 def timecard_hours(landed: DataFrame) -> DataFrame:
     """Hours per day, employee and pay item. Each day comes from its newest finished pull alone."""

@@ -72,6 +72,7 @@ def session_totals() -> list[Column]:
         "device_category": "Desktop, mobile or tablet.",
         "loaded_at": "Time of the newest event in the feed, which has no load time of its own.",
     },
+    dated_by="session_date",
 )
 def web_sessions(events: DataFrame) -> DataFrame:
     """One row per web session. A session is what the analytics tag says, whatever its gaps."""

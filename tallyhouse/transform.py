@@ -56,6 +56,7 @@ def publish_layer(tables: Tables, layer: str, only: Collection[str] = ()) -> dic
     chosen = _buildable(tables.warehouse, layer, only)
     for model in set(LAYERS[layer]) - set(chosen):
         tables.use_published(model, layer)
+    tables.share_inputs(chosen)
     published = concurrently(tables.warehouse.spark, partial(tables.publish, layer=layer), chosen)
     return {model.name: table for model, table in zip(chosen, published)}
 

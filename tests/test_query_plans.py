@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Tables, Warehouse
@@ -13,7 +14,8 @@ from tallyhouse.plans.extract import (
     extract_statement_lines,
     extract_tiered_invoices,
 )
-from tallyhouse.staging import books, crm, timecards
+from tallyhouse.staging import books, crm, ledger, timecards, web
+from tests.helpers import assert_same_rows
 
 
 def plan(result):
@@ -48,6 +50,24 @@ def test_superseded_timecards_are_dropped_before_their_lists_are_unnested(tables
     assert steps == ["posexplode", "posexplode", "LeftSemi"]
 
 
+def test_invoices_and_their_lines_pick_the_current_versions_once(spark, data_dir):
+    shared, models = Tables.over(spark, data_dir), [ledger.invoices, ledger.invoice_lines]
+    shared.share_inputs([*models, ledger.bills])
+    headers, lines = map(shared.build, models)
+    assert set(headers.inputFiles()) == set(lines.inputFiles())
+    assert "Exchange" not in plan(headers) + plan(lines)
+    assert all("raw_ledger" in path for path in shared.build(ledger.bills).inputFiles())
+
+
+def test_a_history_is_published_in_order_of_date(spark, data_dir, tmp_path):
+    own = Tables(Warehouse(spark, str(tmp_path), base=data_dir))
+    published = own.publish(web.web_sessions, "staging")
+    for path in published.inputFiles():
+        days = pq.read_table(path)["session_date"].drop_null().to_pylist()
+        assert days and days == sorted(days)
+    assert_same_rows(published.collect(), own.build(web.web_sessions).collect())
+
+
 def test_the_freshness_check_reads_no_payloads(spark, data_dir):
     assert "payload" not in plan(check_freshness(spark, data_dir))
 
