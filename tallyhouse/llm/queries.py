@@ -8,6 +8,7 @@ from tallyhouse.llm.batches import PerWorker
 from tallyhouse.llm.boilerplate import remove_boilerplate
 from tallyhouse.llm.byte_bpe import BytePairEncoding
 from tallyhouse.llm.credentials import KINDS, find_secrets
+from tallyhouse.llm.hard_negatives import mine_hard_negatives
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.nbsvm import Classifier
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
@@ -15,6 +16,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import MIN_SCORE, fit_quality, is_held_out, quality_score
 from tallyhouse.llm.search import quantize, top_inner_products
 from tallyhouse.llm.sharding import assign_shards, even_layout, placement
+from tallyhouse.llm.style_trees import extract_main_text
 from tallyhouse.llm.token_shards import read_documents, write_token_shards
 from tallyhouse.llm.tokens import ID, WordEncoder, vocabulary_file, word_encoder
 from tallyhouse.session import scratch_path
@@ -124,3 +126,18 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, a block to a line."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth labelled embedding, five positives with three hard negatives each."""
+    vector = quantize(F.col("embedding"), scale=256).alias("vector")
+    vectors = embeddings.select("vec_id", "label", vector)
+    triples = mine_hard_negatives(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+    return triples.drop("positive_rank")

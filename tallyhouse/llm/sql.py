@@ -54,3 +54,24 @@ SELECT doc_id, source,
     (count(*) FILTER (is_boilerplate))::INT AS lines_removed
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, source
 """
+
+TRAINING_TRIPLES = """
+WITH components AS (
+    SELECT vec_id, label, generate_subscripts(embedding, 1) AS dimension,
+        floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM embeddings WHERE label IS NOT NULL
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    scores AS (
+        SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike,
+            sum(a.value * c.value)::BIGINT AS score
+        FROM components a JOIN components c USING (dimension)
+        WHERE a.vec_id % 50 = 0 AND a.vec_id <> c.vec_id GROUP BY ALL),
+    positives AS (SELECT * FROM scores WHERE is_alike
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3
+"""

@@ -6,7 +6,13 @@ import pytest
 from tallyhouse.llm import queries, sql
 from tests.helpers import assert_same_rows
 
+
+def training_triples(spark, data_dir):
+    return queries.training_triples(queries.read_table(spark, data_dir, "embeddings"))
+
+
 STATEMENTS = {
+    training_triples: sql.TRAINING_TRIPLES,
     queries.nearest_embeddings: sql.NEAREST_EMBEDDINGS,
     queries.near_duplicate_components: sql.NEAR_DUPLICATE_COMPONENTS,
     queries.texts_without_boilerplate: sql.TEXTS_WITHOUT_BOILERPLATE,
