@@ -22,7 +22,10 @@ SPAN_BYTES = 64
 
 @dataclass(frozen=True)
 class Kind:
-    """Matches are leftmost and don't overlap. Then those whose `value` group is too short go."""
+    """Matches are leftmost and don't overlap. Then those whose `value` group is too short go.
+
+    A span is the whole match, less the group that it starts with if that is named as its `lead`.
+    """
 
     name: str
     role: str | None
@@ -30,6 +33,7 @@ class Kind:
     is_strong: bool = False
     value: int = 0
     min_length: int = 0
+    lead: int | None = None
 
 
 IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -56,8 +60,8 @@ KINDS = (
         "secret",
         rf"""(?<![A-Za-z])(?i:pwd|pin|pass(?:word|wd|phrase)?){IS_SET_TO}[^\s"',;]{{3,}}""",
     ),
-    # What stands between "://user:" and "@" in a URL.
-    Kind("userinfo", "secret", r"://[^\s:/@]+:[^\s/@]+(?=@)"),
+    # The password of a URL, with the user's name if there is one.
+    Kind("userinfo", "secret", r"://[^\s:/@]*+:[^\s/@]++(?=@)"),
     # Thirty or more Base64 characters, with a digit and both cases.
     Kind(
         "random",
@@ -65,8 +69,13 @@ KINDS = (
         r"(?<![\w+/.-])(?=[A-Za-z0-9+/]{30})(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])"
         r"(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]++=*",
     ),
-    # The host of a URL, with its port.
-    Kind("url", "endpoint", r"(?:://(?![^\s/@]*+@)|@(?<=:[^\s/@]{1,256}@))[A-Za-z0-9.-]+(?::\d+)?"),
+    # The host of a URL, with its port, behind a name and password of any length.
+    Kind(
+        "url",
+        "endpoint",
+        r"(?:(://[^\s/@]*+)@|://(?![^\s/@]*+@))[A-Za-z0-9.-]+(?::\d+)?",
+        lead=1,
+    ),
     Kind(
         "host",
         "endpoint",
@@ -148,20 +157,25 @@ def _matches(kind: Kind, rank: int) -> Column:
         return F.transform(strings, lambda string: F.length(string)).alias(name)
 
     def described(match: Column) -> Column:
+        lead = match["lead"] if kind.lead else F.lit(0)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             F.lit(rank).alias("rank"),
             F.lit(kind.role).cast("string").alias("role"),
             F.lit(kind.is_strong).alias("is_strong"),
-            match["gap"].alias("gap"),
-            match["length"].alias("length"),
-            (match["value"] >= kind.min_length).alias("is_long_enough"),
+            (match["gap"] + lead).alias("gap"),
+            (match["length"] - lead).alias("length"),
+            (match["value" if kind.value else "length"] >= kind.min_length).alias("is_long_enough"),
         )
 
+    groups = {"length": 0, "value": kind.value or None, "lead": kind.lead}
     sizes = F.arrays_zip(
         lengths(F.split("text", kind.pattern), "gap"),
-        lengths(F.regexp_extract_all("text", F.lit(kind.pattern), 0), "length"),
-        lengths(F.regexp_extract_all("text", F.lit(kind.pattern), kind.value), "value"),
+        *(
+            lengths(F.regexp_extract_all("text", F.lit(kind.pattern), group), name)
+            for name, group in groups.items()
+            if group is not None
+        ),
     )
     return F.transform(F.filter(sizes, lambda match: match["length"].isNotNull()), described)
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.credentials import find_secrets, redact_secrets
+from tallyhouse.llm.credentials import KINDS, find_secrets, redact_secrets
 from tests.llm.corpus import documents, is_native, keeps_clashes, odd_rows, with_clashes
 
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -36,6 +36,9 @@ LINKS = {
     "😀 Login: bob, PWD='x!z'": [("login", "Login: bob"), ("passcode", "PWD='x!z")],
     "server=db1:99;token=abcdef": [("host", "server=db1:99"), ("assign", "token=abcdef")],
     "pg://bob:hunter@db.example.com/x": [("userinfo", "://bob:hunter"), ("url", "@db.example.com")],
+    "redis://:hunter22@cache:6379": [("userinfo", "://:hunter22"), ("url", "@cache:6379")],
+    "ssh://git@host.example pwd=x!z": [("url", "@host.example"), ("passcode", "pwd=x!z")],
+    "mail bob@host.example pwd=x!z": [],
 }
 
 
@@ -74,6 +77,42 @@ def test_strong_spans_are_those_of_a_plain_search(spark, any_join):
         assert [tuple(s) for s in row.secrets if s.kind in STRONG] == strong_spans(row.text)
 
 
+def test_linking_equals_a_comparison_of_all_pairs_of_parts(spark):
+    def parts(text: str):
+        for rank, kind in enumerate(KINDS):
+            for match in re.finditer(kind.pattern, text, re.ASCII):
+                start = match.start() + len(kind.lead and match[kind.lead] or "")
+                if len(match[kind.value]) >= kind.min_length:
+                    yield start, rank, match.end(), len(re.findall(r"\n *\n", text[:start])), kind
+
+    def reported(text: str) -> list[tuple]:
+        found = sorted(parts(text))
+        return [
+            (kind.name, start, end)
+            for start, _, end, paragraph, kind in found
+            if kind.is_strong
+            or any(
+                (kind.role == "secret") != (other.role == "secret")
+                and paragraph == its_paragraph
+                and 0 <= max(start - its_end, its_start - end) <= 30
+                for its_start, _, its_end, its_paragraph, other in found
+            )
+        ]
+
+    bits = [ACCESS, HEX, RANDOM, "user=bob", "pin: 1234", "host=db1", "x://a:b@c", "y://d", "\n\n"]
+    rng = random.Random(1)
+    gaps = [" ", " é😀 ", " " * 29, " " * 30, " " * 31, " " * 70]
+    texts = ["".join(rng.choice(bits) + rng.choice(gaps) for _ in range(20)) for _ in range(100)]
+    for row in find_secrets(documents(spark, list(enumerate(texts))), reach=30).collect():
+        assert list(map(tuple, row.secrets)) == reported(row.text)
+
+
+def test_a_url_password_of_any_length_is_redacted(spark):
+    urls = [f"pg://{user}:{'z' * n}@db/x" for user in ("bob", "") for n in (256, 257, 10_000)]
+    redacted = redact_secrets(documents(spark, list(enumerate(urls))), placeholder="#")
+    assert [row.text for row in redacted.collect()] == ["pg#/x"] * len(urls)
+
+
 def test_a_failing_match_still_uses_up_its_text(spark):
     assert find_secrets(documents(spark, [(1, "token:token:abcdefgh")])).first().secrets == []
 
