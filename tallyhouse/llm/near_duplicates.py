@@ -3,8 +3,9 @@
 1. Each text becomes a sketch. Texts with equal shingle sets become one node, however many they are.
 2. Nodes that agree in a band share a bucket. Each is a candidate only with the bucket's centre, so
    there are no more candidates than members. Candidates are confirmed on their full sets.
-3. A star misses two members that are like each other but not like its centre. So the buckets whose
-   members still lie in several groups are searched exactly, in tiles of bounded size.
+3. A star misses two members that are like each other but not like its centre. So the members of
+   buckets that still hold several groups go through one exact `prefix_filter`, for all bands at
+   once. Pages that merely share a template drop out there. The rest meet in tiles of bounded size.
 
 Only the texts of candidates are read twice or shuffled. Each step is stored in the shared scratch
 folder, so a lost executor costs no more than its tasks in the current one.
@@ -12,16 +13,16 @@ folder, so a lost executor costs no more than its tasks in the current one.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.annotations import broadcast_if_small, document_key, measured, unused_name
-from tallyhouse.llm.batches import from_binary, map_batches, map_values, run_positions, slices
+from tallyhouse.llm.batches import map_batches, map_values
 from tallyhouse.llm.minhash import SKETCH, Similarity
+from tallyhouse.llm.prefix_filter import prefix_buckets
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.session import materialize
 
 # A tile holds about twice as many.
@@ -82,7 +83,8 @@ def _memberships(docs: DataFrame, similarity: Similarity, chunk: int) -> DataFra
     members = materialize(_bucket_members(nodes), "members")
     sets = materialize(_candidate_sets(docs, nodes, members, similarity), "sets")
 
-    groups = measured(connected_components(_star_links(members, sets, similarity)))
+    stars = members.selectExpr("centre", "node", "centre AS a", "node AS b")
+    groups = measured(connected_components(_star_links(stars, sets, similarity)))
     missed = materialize(_missed_links(members, groups, sets, similarity, chunk), "links")
     grouped = _regrouped(nodes.selectExpr("digest", "first", "copies", "node AS group"), groups)
     if not missed.isEmpty():
@@ -136,15 +138,17 @@ def _candidate_sets(
     )
 
 
-def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _star_links(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links (`a`, `b`) for which a `centre` proves to be like a `node`."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["set_a"], batch["set_b"])
             alike = [similarity.are_alike(a.as_py(), b.as_py()) for a, b in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    spokes = members.where("node != centre").selectExpr("centre AS a", "node AS b").distinct()
-    paired = spokes.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    spokes = stars.where("a != b").distinct().join(sets.toDF("node", "set_b"), "node")
+    paired = spokes.join(sets.toDF("centre", "set_a"), "centre")
     return map_batches(paired, confirm, "a long, b long")
 
 
@@ -158,89 +162,71 @@ def _missed_links(
         return pa.Table.from_struct_array(pa.array(links, pa.struct({"a": "int64", "b": "int64"})))
 
     spokes = members.where("node != centre AND size > 2").withColumn("group", F.col("node"))
-    spokes = materialize(_regrouped(spokes, groups), "spokes")
-    mixed = measured(_mixed_buckets(spokes, chunk))
-    is_crowded = F.col("other_chunks") > 1
-    if not mixed.where(is_crowded).isEmpty():
-        crowds, others = (
-            spokes.join(mixed.where(test), "bucket", "left_semi")
-            for test in (is_crowded, ~is_crowded)
-        )
-        spokes = materialize(others.unionByName(_thinned(crowds, sets, similarity)), "spokes")
-        mixed = measured(_mixed_buckets(spokes, chunk))
-    by_tile = _tiles(spokes, mixed).join(sets, "node").groupBy("roll", "low", "high")
-    return by_tile.applyInArrow(search, "a long, b long")
-
-
-def _thinned(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members with too many shingles that no other group has: they can't link to one.
-
-    Texts that only share a passage crowd its buckets, and their chunks would all have to meet. This
-    rules them out exactly, at a cost in proportion to their length.
-    """
-
-    def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "set"):
-            shingles, starts = from_binary(batch["set"], np.int64)
-            holders = batch.drop_columns("set").take(run_positions(np.diff(starts))[0])
-            yield holders.append_column("shingle", pa.array(shingles))
-
-    nodes = crowds.select("node", "group", "n_shingles").distinct().join(sets, "node")
-    held = map_batches(nodes, unnest, "node long, group long, n_shingles long, shingle long")
-    in_several = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    hopeful = (
-        lookup(held, in_several.where("is_shared"), "shingle", "left_semi")
-        .groupBy("node", "n_shingles")
-        .count()
-        .where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
-    )
-    return crowds.join(hopeful, "node", "left_semi")
-
-
-def _mixed_buckets(spokes: DataFrame, chunk: int) -> DataFrame:
-    """The buckets with several groups, and the chunks that the largest and the others fill.
-
-    Buckets with the same members, or `roll`, count once.
+    spokes = _regrouped(spokes, groups)
+    mixed = spokes.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    unresolved = spokes.join(measured(mixed.where("is_mixed")), "bucket", "left_semi")
+    nodes = measured(unresolved.select("node", "group", "n_shingles").distinct())
+    if nodes.isEmpty():
+        return nodes.selectExpr("node AS a", "group AS b")
+    crowds = materialize(prefix_buckets(sets.join(nodes, "node"), similarity.percent), "crowds")
+
+    links, chunks = [], measured(_chunks(crowds, chunk))
+    if not chunks.where("busy_chunks > 1").isEmpty():
+        links.append(materialize(_star_links(_around_smallest(crowds), sets, similarity), "links"))
+        crowds = materialize(_regrouped(crowds, measured(connected_components(*links))), "crowds")
+        chunks = measured(_chunks(crowds, chunk))
+    by_tile = _tiles(crowds, chunks).join(sets, "node").groupBy("bucket", "low", "high")
+    return stack([*links, by_tile.applyInArrow(search, "a long, b long")])
+
+
+def _around_smallest(crowds: DataFrame) -> DataFrame:
+    """A star per bucket. Of pages with one template, the shortest is like all that any other is."""
+    smallest = F.min(F.struct("n_shingles", "node", "group")).alias("smallest")
+    stars = lookup(crowds, crowds.groupBy("bucket").agg(smallest), "bucket")
+    return stars.selectExpr("smallest.node AS centre", "node", "smallest.group AS a", "group AS b")
+
+
+def _chunks(crowds: DataFrame, chunk: int) -> DataFrame:
+    """The buckets that can still give a link, and the chunks that their idle and busy members fill.
+
+    Idle members needn't meet each other: those of the `largest` group or, if they weigh more, those
+    that don't lead. So a huge group with a few strays costs one pass over it.
     """
+    following = F.when(F.col("leads"), 0).otherwise(F.col("n_shingles"))
+    idle = F.greatest("largest.weight", "following")
     return (
-        spokes.groupBy("bucket", "group")
-        .agg(F.sum("n_shingles").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roll"))
+        crowds.groupBy("bucket", "group")
+        .agg(F.sum("n_shingles").alias("weight"), F.sum(following).alias("following"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("weight", "group")).alias("largest"),
             F.sum("weight").alias("weight"),
-            F.bit_xor("roll").alias("roll"),
+            F.sum("following").alias("following"),
         )
-        .where("weight > largest.weight")
-        .dropDuplicates(["roll"])
+        .where(F.col("weight") > idle)
         .select(
             "bucket",
-            "roll",
-            F.col("largest.group").alias("largest"),
-            F.ceil(F.col("largest.weight") / chunk).alias("largest_chunks"),
-            F.ceil((F.col("weight") - F.col("largest.weight")) / chunk).alias("other_chunks"),
+            F.expr("if(largest.weight >= following, largest.group, NULL) AS largest"),
+            F.ceil(idle / chunk).alias("idle_chunks"),
+            F.ceil((F.col("weight") - idle) / chunk).alias("busy_chunks"),
         )
     )
 
 
-def _tiles(spokes: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Deal the members of each mixed bucket into chunks, and pair those up as (`low`, `high`).
-
-    The chunks of the largest group needn't meet each other. So a huge group with a few strays costs
-    one pass over it.
-    """
+def _tiles(crowds: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into its `chunks`, and pair those up as (`low`, `high`)."""
 
-    def if_in_largest(then: Column, otherwise: Column) -> Column:
-        return F.when(F.col("group") == F.col("largest"), then).otherwise(otherwise)
+    def if_idle(then: Column, otherwise: Column) -> Column:
+        return F.when(F.expr("coalesce(group = largest, NOT leads)"), then).otherwise(otherwise)
 
-    lot, others, largest = F.xxhash64("node"), F.col("other_chunks"), F.col("largest_chunks")
-    own = if_in_largest(others + F.pmod(lot, largest), F.pmod(lot, others))
-    partners = F.sequence(F.lit(0).cast("long"), if_in_largest(others, others + largest) - 1)
+    lot, busy, idle = F.xxhash64("node"), F.col("busy_chunks"), F.col("idle_chunks")
+    own = if_idle(busy + F.pmod(lot, idle), F.pmod(lot, busy))
+    partners = F.sequence(F.lit(0).cast("long"), if_idle(busy, busy + idle) - 1)
     return (
-        spokes.join(mixed, "bucket")
+        crowds.join(chunks, "bucket")
         .withColumn("partner", F.explode(F.array_remove(partners, own)))
         .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
-        .select("roll", "low", "high", "node", "group")
+        .select("bucket", "low", "high", "node", "group")
     )
 
 

@@ -13,6 +13,7 @@ from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.batches import from_binary
 from tallyhouse.llm.minhash import Similarity, signatures
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.prefix_filter import prefix_buckets
 from tests.llm.corpus import documents, keeps_clashes, odd_rows, prose, with_clashes
 
 
@@ -100,11 +101,12 @@ def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_a_huge_group_with_a_few_strays_takes_linear_work(spark):
+@pytest.mark.parametrize(("group", "leads"), [("if(id < 5, id, 5)", "true"), ("id", "id < 5")])
+def test_a_huge_group_with_a_few_strays_takes_linear_work(spark, group, leads):
     spokes = spark.range(3000).selectExpr(
-        "1L AS bucket", "id AS node", "if(id < 5, id, 5) AS group", "10L AS n_shingles"
+        "1L AS bucket", "id AS node", f"{group} AS group", "10L AS n_shingles", f"{leads} AS leads"
     )
-    tiles = near_duplicates._tiles(spokes, near_duplicates._mixed_buckets(spokes, chunk=1000))
+    tiles = near_duplicates._tiles(spokes, near_duplicates._chunks(spokes, chunk=1000))
     sizes = tiles.groupBy("low", "high").count().collect()
     assert len(sizes) == 30 and max(row["count"] for row in sizes) < 150
 
@@ -122,6 +124,34 @@ def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark,
     assert found.where("kept").count() == len(rows) and tiled == [0]
 
 
+def buckets_of(spark, texts: list[str], similarity: Similarity) -> dict[int, dict[int, bool]]:
+    """Whether each node leads, by prefix bucket. Every text is a group of its own."""
+    sets = similarity.shingle_sets(pa.array(texts)).to_pylist()
+    rows = [(at, at, len(each) // 8, each) for at, each in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "node long, group long, n_shingles long, set binary")
+    buckets = {}
+    for row in prefix_buckets(frame, similarity.percent).collect():
+        buckets.setdefault(row.bucket, {})[row.node] = row.leads
+    return buckets
+
+
+def test_the_prefix_filter_loses_no_alike_pair(spark):
+    rng, words = random.Random(4), [f"w{at}" for at in range(16)]
+    texts = [" ".join(rng.sample(words, rng.randint(1, 15))) for _ in range(300)]
+    buckets = buckets_of(spark, texts, Similarity(75, words=1)).values()
+    pairs = list(alike_pairs([shingles(text, 1) for text in texts], 75))
+    assert len(pairs) > 500
+    for a, b in pairs:
+        assert any(a in leads and b in leads and (leads[a] or leads[b]) for leads in buckets)
+
+
+def test_of_pages_with_one_template_only_the_twins_are_left_to_compare(spark):
+    texts = [f"{prose(0, 400, 10**9)} {prose(at, 45, 10**9)}" for at in range(1, 1001)]
+    twins = [edited(texts[at], at, 2) for at in range(0, 1000, 100)]
+    buckets = buckets_of(spark, texts + twins, Similarity(85)).values()
+    assert sorted(map(sorted, buckets)) == [[100 * at, 1000 + at] for at in range(10)]
+
+
 @pytest.mark.parametrize(("extra", "alike"), [(3, True), (4, False)])
 def test_the_limit_itself_is_enough(extra, alike):
     words = [f"w{at}" for at in range(21 + extra)]
