@@ -7,31 +7,43 @@ neither a large host nor a common line gathers in one task, and no host's lines
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import let, strip
+from tallyhouse.functions.text import holds, let, strip
 from tallyhouse.llm.annotations import annotate, document_key, measured
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import materialize
 
 MAX_SHARE = 0.02
 MIN_PAGES = 3
+# Texts that are 80% alike have less of their own than this.
+MIN_OWN_SHARE = 0.25
+LINE_END_CHARS = 32
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str = "source",
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """The hashed `host` and `line` of all boilerplate, with its `pages` and the `host_pages`.
 
     A line is boilerplate on a host if more than `max_share` of that host's pages hold it, and at
     least `min_pages` do. Without the latter, everything on a small host would be.
+
+    So would all of a text that is copied often enough. With `spare_copies`, all the pages with less
+    than `MIN_OWN_SHARE` of text of their own count as one, and copies and near copies are such.
     """
+    pages = docs.select(F.xxhash64(host).alias("host"), "text")
     # Each of a page's lines once, and the blank one not at all.
     hashes = F.array_except(F.transform(_lines(), _line_hash), F.array(_line_hash(F.lit(""))))
-    repeated = (
-        docs.select(F.xxhash64(host).alias("host"), F.explode(hashes).alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-    )
-    hosts = docs.select(F.xxhash64(host).alias("host")).groupBy("host")
-    totals = measured(hosts.agg(F.count("*").alias("host_pages")))
+    count = F.count("*")
+    if spare_copies:
+        pages = _with_copies_marked(pages.withColumn("hashes", hashes), min_pages)
+        hashes = F.col("hashes")
+        count = F.count_if(~F.col("is_copy")) + F.bool_or("is_copy").cast("int")
+    repeated = _repeated(pages, hashes, count, min_pages)
+    totals = measured(pages.groupBy("host").agg(count.alias("host_pages")))
     return repeated.join(totals, "host").where(F.col("pages") / F.col("host_pages") > max_share)
 
 
@@ -41,6 +53,7 @@ def remove_boilerplate(
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
     count_as: str = "lines_removed",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Every row, with its host's `boilerplate_lines` cut from `text` and counted in `count_as`.
 
@@ -51,14 +64,14 @@ def remove_boilerplate(
     A null text stays null, and one of nothing but boilerplate becomes empty. Texts of any length
     are read whole, and no rows give no rows. Other columns are kept, unless named `count_as`.
     """
-    boilerplate = boilerplate_lines(docs, host, max_share, min_pages).select("host", "line")
+    boilerplate = boilerplate_lines(docs, host, max_share, min_pages, spare_copies)
     lines = docs.select(
         document_key(host).alias("key"),
         F.xxhash64(host).alias("host"),
         F.posexplode(F.transform(_lines(), _line_hash)).alias("at", "line"),
     )
     removed = (
-        lines.join(measured(boilerplate), ["host", "line"], "left_semi")
+        lines.join(measured(boilerplate.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("at").alias("note"))
     )
@@ -77,6 +90,43 @@ def remove_boilerplate(
     return annotate(docs, document_key(host), measured(removed, 4 * F.size("note")), without)
 
 
+def _repeated(pages: DataFrame, hashes: Column, count: Column, min_pages: int) -> DataFrame:
+    return (
+        pages.withColumn("line", F.explode(hashes))
+        .groupBy("host", "line")
+        .agg(count.alias("pages"))
+        .where(F.col("pages") >= min_pages)
+    )
+
+
+def _with_copies_marked(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Add whether a page `is_copy`: too little of its text is its own.
+
+    A line is borrowed if it starts or ends as lines on `min_pages` of the host's pages do. A near
+    copy may have a changed word in most of its lines, but seldom at both ends of one.
+    """
+
+    def ends(line: Column) -> Column:
+        head, tail = (F.xxhash64(end(line, F.lit(LINE_END_CHARS))) for end in (F.left, F.right))
+        return F.struct(head.alias("head"), tail.alias("tail"), F.octet_length(line).alias("size"))
+
+    lines = F.transform(F.transform(_lines(), lambda line: strip(line)), ends).alias("lines")
+    number = F.monotonically_increasing_id().alias("page")
+    pages = materialize(pages.select(number, "host", "hashes", lines), "lines")
+    common = _repeated(pages, F.array_union("lines.head", "lines.tail"), F.count("*"), min_pages)
+    common = materialize(common.drop("pages"), "ends")
+
+    own = pages.select("page", "host", F.inline("lines"))
+    for end in ("head", "tail"):
+        own = lookup(own, common.toDF("host", end), ["host", end], "left_anti")
+    own_sizes = own.groupBy("page").agg(F.sum("size").alias("own_size"))
+    size = F.aggregate("lines.size", F.lit(0), lambda total, each: total + each)
+    sized = pages.select("page", "host", "hashes", size.alias("size"))
+    is_copy = ~holds(F.col("own_size") >= MIN_OWN_SHARE * F.col("size"))
+    marked = sized.join(own_sizes, "page", "left").withColumn("is_copy", is_copy)
+    return materialize(marked.select("host", "hashes", "is_copy"), "pages")
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from tallyhouse.llm.boilerplate import remove_boilerplate
@@ -48,3 +49,21 @@ def test_odd_rows_lose_only_their_footer(spark, any_join):
 
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == {}
+
+
+def test_equal_to_a_plain_counter(spark):
+    rng = random.Random(2)
+    lines = [f"{pad}line {at}" for at in range(150) for pad in ("", " ")] + ["", "\t"]
+    weights = [1 / (1 + at) for at in range(len(lines))]
+    texts = ("\n".join(rng.choices(lines, weights, k=rng.randint(1, 6))) for _ in range(600))
+    pages = [(at, text, rng.choice(["big"] * 5 + ["small", None])) for at, text in enumerate(texts)]
+    totals = Counter(host for *_, host in pages)
+    holders = Counter()
+    for _, text, host in pages:
+        holders.update({(host, line.strip()) for line in text.split("\n") if line.strip()})
+    common = {key for key, n in holders.items() if n >= 3 and n / totals[key[0]] > 0.02}
+    expected = {}
+    for doc_id, text, host in pages:
+        kept = [line for line in text.split("\n") if (host, line.strip()) not in common]
+        expected[doc_id] = ("\n".join(kept), text.count("\n") + 1 - len(kept))
+    assert cleaned(spark, pages) == expected
