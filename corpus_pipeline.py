@@ -27,9 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source repeats, and drop the documents that this leaves blank."""
+    """Cut the lines that a source repeats, and drop the documents that this leaves blank.
+
+    Copies don't count as repeats: they stay whole, so that the next stage can keep one of them.
+    """
     removed = unused_name()
-    cleaned = remove_boilerplate(docs, count_as=removed)
+    cleaned = remove_boilerplate(docs, count_as=removed, spare_copies=True)
     is_emptied = (F.col(removed) > 0) & ~F.col("text").rlike(r"\S")
     return _recounted(cleaned.where(~is_emptied).drop(removed))
 
@@ -67,4 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
