@@ -1,7 +1,8 @@
 """Arrow and NumPy helpers for the work done within a task."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * 1024**2
 SLICE_BYTES = 4 * 1024**2
+# What a row weighs besides its text, so that empty texts fill a pool too.
+ROW_BYTES = 16
 
 
 class PerWorker[T]:
@@ -68,6 +71,22 @@ def slices(
             yield batch[rows]
 
 
+def pools(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """As `slices`, but cut at the same rows whatever batches they came in."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in batches:
+            starts = seen + starts_of(byte_lengths(batch[column]) + ROW_BYTES)
+            numbers, firsts = np.unique(starts[:-1] // size, return_index=True)
+            for number, (first, stop) in zip(numbers, pairwise([*firsts, len(batch)])):
+                yield number, batch[first:stop]
+            seen = starts[-1]
+
+    for _, pieces in groupby(numbered(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in pieces])
+
+
 def row_ranges(weights: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive ranges of about equal weight, each under `most` but for its last row."""
     total = int(weights.sum()) + 1

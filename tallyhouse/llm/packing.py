@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import (
     PerWorker,
     map_batches,
+    pools,
     run_positions,
-    slices,
     starts_of,
     to_binary,
 )
@@ -102,7 +102,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(capacity)
-        for pool in slices(batches, "text", pool_bytes):
+        for pool in pools(batches, "text", pool_bytes):
             ids, starts = encoder.get().encode(pool["text"])
             doc_tokens = np.diff(starts)
             row, number = run_positions(-(-doc_tokens // capacity))
@@ -130,7 +130,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to `capacity`, its `doc_ids` and their `lengths`."""
+    """One row per sequence: its `ids` padded to `capacity`, its `doc_ids` and their `lengths`.
+
+    Pieces follow their offsets, and one of a null document is listed as null. No pieces give no
+    sequences, and other columns are ignored.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padding = F.lit(np.array([pad_id], ID).tobytes())

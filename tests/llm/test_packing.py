@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.batches import pools
 from tallyhouse.llm.packing import Windows, assemble_sequences, pack_documents
 from tests.llm.corpus import documents, ids_of, odd_rows, prose, with_clashes
 
@@ -67,7 +69,24 @@ def test_sequences_are_assembled_in_order_and_padded(spark, encoder, library_ids
 
 
 def test_no_documents_give_no_pieces(spark, encoder):
-    assert pack_documents(documents(spark, []), encoder).isEmpty()
+    pieces = pack_documents(documents(spark, []), encoder)
+    assert pieces.isEmpty() and assemble_sequences(pieces).isEmpty()
+
+
+def test_a_null_document_is_assembled_as_its_end_id(spark, encoder):
+    pieces = pack_documents(documents(spark, [(None, None)]), encoder, 2)
+    [sequence] = assemble_sequences(pieces, 2).collect()
+    assert (sequence.doc_ids, ids_of(sequence.ids)) == ([None], [1, 0])
+
+
+@given(st.lists(st.none() | st.text(max_size=40)), st.integers(1, 9))
+def test_pools_do_not_depend_on_the_batches_that_rows_come_in(texts, batch_rows):
+    table = pa.table({"text": pa.array(texts, pa.string())})
+    split, whole = (
+        [pool["text"].to_pylist() for pool in pools(table.to_batches(rows), "text", 100)]
+        for rows in (batch_rows, None)
+    )
+    assert split == whole and [text for pool in whole for text in pool] == texts
 
 
 def test_the_shared_corpus_packs_with_little_padding(spark, data_dir, library_ids):
