@@ -22,6 +22,7 @@ from tallyhouse.session import materialize
 # So many labels can always be sent to the texts, which therefore stay where they are.
 MAX_LABELS = 500_000
 MAX_EXAMPLES = 10_000
+MAX_EXAMPLE_BYTES = 128 * 1024**2
 COST = 1.0
 MIN_SCORE = 0.3
 
@@ -37,12 +38,14 @@ def fit_quality(
     max_examples: int = MAX_EXAMPLES,
     cost: float = COST,
     max_labels: int = MAX_LABELS,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> Classifier:
     """Learn the `quality`, 0 or 1, that `labels` gives some ids, from those documents' texts alone.
 
     The examples are the documents of at most `max_labels` labelled ids. The log-count ratios are
     counted over all examples, on the executors, and the hyperplane is fitted to at most
-    `max_examples` of them. Both are chosen by a hash. `cost` weighs errors against a wide margin.
+    `max_examples` of them, whose features take at most `max_example_bytes`. Both are chosen by a
+    hash. `cost` weighs errors against a wide margin.
 
     Labels with a null id or another quality are ignored, and so are ids whose labels disagree. Each
     row of `docs` with a labelled id is an example, repeated or not. Without examples of both
@@ -60,7 +63,10 @@ def fit_quality(
     features = map_values(ngram_features, F.col("text"), "binary").alias("features")
     examples = materialize(labelled.select(_lot("doc_id", "text"), "label", features), "examples")
 
-    sample = _least_lots(examples, max_examples).toArrow()
+    sizes = _least_lots(examples.select("lot", F.length("features")), max_examples).collect()
+    fitting = np.count_nonzero(np.cumsum([size for _, size in sizes]) <= max_example_bytes)
+    last_lot = sizes[fitting - 1].lot if fitting else -1
+    sample = examples.where(F.col("lot") <= last_lot).orderBy("lot").limit(int(fitting)).toArrow()
     rows = [row for chunk in sample["features"].chunks for row in feature_rows(chunk)]
     return fit_classifier(_feature_counts(examples), rows, sample["label"].to_numpy(), cost)
 

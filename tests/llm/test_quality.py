@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import nbsvm, queries
+from tallyhouse.llm import nbsvm, quality, queries
 from tallyhouse.llm.quality import drop_low_quality, fit_quality, quality_score
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, odd_rows, prose, with_clashes
 
@@ -113,3 +113,40 @@ def test_held_out_accuracy_on_the_shared_corpus(spark, data_dir):
     for label, least_recall in ((0, 0.8), (1, 0.97)):
         judged = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert judged.count(label) >= least_recall * len(judged) > 0
+
+
+def test_the_hyperplane_is_that_of_a_dense_solver(monkeypatch):
+    monkeypatch.setattr(nbsvm, "TOLERANCE", 1e-5)
+    rows, labels = features(*map(made_up, range(24))), np.arange(24) % 3 % 2
+    plane = nbsvm.fit_hyperplane(nbsvm.class_counts(rows, labels), rows, labels, cost=0.5)
+
+    seen = np.unique(np.concatenate(rows))
+    dense = np.array([np.isin(seen, row) * plane.ratios[seen] for row in rows], float)
+    dense = np.hstack([dense / np.linalg.norm(dense, axis=1, keepdims=True), np.ones((24, 1))])
+    signed = dense * (2 * labels - 1)[:, None]
+    gram, multipliers = signed @ signed.T, np.zeros(24)
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers - (gram @ multipliers - 1) / np.trace(gram), 0, 0.5)
+    expected = dense @ (multipliers @ signed)
+    assert [plane.margin(row) for row in rows] == pytest.approx(expected, abs=1e-2)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    docs = documents(spark, [(at, made_up(at)) for at in range(60)])
+
+    def fitted(flip: bool):
+        held_out = {at for at in range(60) if zlib.crc32(str(at).encode()) % 5 == 0}
+        marks = [(at, int((at % 3 > 0) != (flip and at in held_out))) for at in range(60)]
+        spark.createDataFrame(marks, LABELS).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        return queries.quality_classifier(spark, docs, f"{tmp_path}/{flip}")
+
+    texts = list(map(made_up, range(60)))
+    assert scores(fitted(False), *texts) == scores(fitted(True), *texts)
+
+
+def test_the_sample_for_the_hyperplane_is_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_classifier", lambda counts, rows, *_: rows)
+    docs = documents(spark, [(at, made_up(at)) for at in range(60)])
+    labels = spark.createDataFrame([(at, at % 2) for at in range(60)], LABELS)
+    sample = fit_quality(docs, labels, max_example_bytes=5000)
+    assert 4000 < sum(row.nbytes for row in sample) <= 5000
