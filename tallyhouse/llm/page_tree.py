@@ -45,8 +45,8 @@ FURNITURE_ROLES = set(
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
     " consent cookie cookies foot footer masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo related replies reply share sharing sidebar social sponsor"
-    " sponsored subscribe toolbar topbar".split()
+    " notice pager pagination popup promo related replies reply share sharing sidebar social"
+    " sponsor sponsored subscribe toolbar topbar".split()
 )
 # Words that make a class describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = set("category has no tag with without".split())

@@ -85,7 +85,10 @@ def assign_shards(docs: DataFrame, layout: Layout, runs: int = RUNS_PER_SHARD) -
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards`: a folder per shard, whose files are in slot order."""
+    """Write the result of `assign_shards`: a folder per shard, whose files are in slot order.
+
+    Every row and column is written as it is, nulls and repeats too. No rows give no shards.
+    """
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -1,5 +1,6 @@
 """The texts and the credential here are made up for these tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -71,6 +72,27 @@ def test_a_page_of_nothing_but_boilerplate_goes_and_the_others_are_recounted(spa
     assert dict(rows.collect()) == {2: 2, 3: 5}
 
 
+def test_copies_on_one_host_leave_one_whole_text_while_its_footer_goes(spark, folder):
+    def article(seed: int) -> str:
+        return "\n".join(prose(10 * seed + at, 60) for at in range(8))
+
+    def near_copy(text: str, seed: int) -> str:
+        words = text.split(" ")
+        for at in random.Random(seed).sample(range(0, len(words), 2), 4):
+            words[at] = words[at].replace("w", f"typo{seed}x")
+        return " ".join(words)
+
+    originals = list(map(article, range(104)))
+    copies = [originals[0]] * 2 + [originals[1]] * 999
+    copies += [near_copy(originals[2 if seed < 2 else 3], seed) for seed in range(1001)]
+    texts = [f"{text}\nAll rights reserved" for text in originals + copies]
+    docs = table(spark, list(enumerate(texts))).drop("n_chars")
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each):
+        docs = materialize(stage(spark, docs, folder))
+    assert sorted(row[:2] for row in docs.collect()) == list(enumerate(originals))
+    assert "n_chars" not in docs.columns
+
+
 def test_no_documents_pass_through_every_stage(spark, folder):
     docs = table(spark, [])
     for _, stage in corpus_pipeline.STAGES:

@@ -1,9 +1,11 @@
 import copy
+import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
@@ -81,3 +83,34 @@ def test_a_forty_first_shard_takes_rows_only_into_itself(spark, data_dir):
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == digests
     assert has_gapless_slots(rows) and {row.shard for row in rows} <= set(range(40))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {40}
+
+
+def test_placement_equals_a_plain_descent_of_the_tree(spark):
+    def hashed(*numbers: tuple[int, int]) -> int:
+        """Spark's xxhash64 of (value, width in bytes) pairs."""
+        seed = 42
+        for value, width in numbers:
+            seed = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), seed)
+        return seed
+
+    def weight(node) -> float:
+        return sum(map(weight, node.values())) if isinstance(node, dict) else node
+
+    def descend(key: int, node, level: int = 0) -> tuple:
+        def draw(name: int) -> float:
+            bits = hashed((hashed((key, 8)), 8), (level, 4), (name, 4)) >> 11
+            return math.log((bits + 1) / 2**53) / weight(node[name])
+
+        winner = max((name for name in node if weight(node[name])), key=draw)
+        return (winner, *descend(key, node[winner], level + 1)) if level < 2 else (winner,)
+
+    layout = {0: {0: {0: 1, 1: 3}, 1: {2: 0, 3: 2}}, 1: {2: {4: 4, 5: 0.5}}}
+    found = [tuple(place) for (place,) in places(spark, layout)]
+    assert found == [descend(key, layout) for key in range(KEYS)]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None)] * 2])
+def test_null_rows_and_no_rows_are_written_as_they_are(spark, tmp_path, rows):
+    write_shards(assign_shards(documents(spark, rows), even_layout(4)), str(tmp_path / "shards"))
+    written = [pq.read_table(file) for file in tmp_path.glob("shards/*/*.parquet")]
+    assert [(r["doc_id"], r["text"]) for table in written for r in table.to_pylist()] == rows

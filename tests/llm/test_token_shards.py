@@ -99,3 +99,19 @@ def test_digests_of_the_shared_corpus(spark, data_dir, library_ids):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     assert sorted(map(tuple, queries.token_shard_round_trip(spark, data_dir).collect())) == expected
+
+
+def test_the_grammar_is_about_as_small_as_that_of_one_pair_at_a_time():
+    rng = np.random.default_rng(0)
+    phrases = [rng.integers(0, 60, rng.integers(1, 9)).tolist() for _ in range(40)]
+    ids = [each for at in rng.zipf(1.3, 700) % 40 for each in phrases[at]]
+
+    symbols, rules = "".join(map(chr, ids)), 0
+    while True:
+        pair = max(sorted(set(map("".join, pairwise(symbols)))), key=symbols.count)
+        if symbols.count(pair) < 4:
+            break
+        symbols, rules = symbols.replace(pair, chr(100 + rules)), rules + 1
+
+    grammar = Grammar.of(np.array(ids), min_count=4)
+    assert 2 * len(grammar.rules) + len(grammar.symbols) <= 1.15 * (2 * rules + len(symbols))
