@@ -1,17 +1,15 @@
 """Exports of the old desktop accounting system: nested reports (.csv) and tagged lists (.iif)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallyhouse.functions.cells import named_cells, numbered_repeats, trimmed
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.text import capture, holds, non_empty, or_empty
 from tallyhouse.operators.documents import Reading
-from tallyhouse.operators.python_rows import shipped
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sections import chunk_of, with_open_sections
+from tallyhouse.session import materialize
 from tallyhouse.sources.delimited import delimited_records, is_filled
 from tallyhouse.sources.files import LEGACY_FOLDERS, has_extension, under
 
@@ -51,31 +49,16 @@ def report_rows(files: DataFrame) -> DataFrame:
     """One row per filled row below the header of the validly named .csv exports.
 
     `kind` is section, total, grand_total or data, `cells` are named after the header, and
-    `truncated` tells whether the exporter cut the file off.
+    `truncated` tells whether the exporter cut the file off. Only decoding is one task per file: the
+    records are then dealt out in chunks, and each file's layout is joined to them.
     """
-    export, first = Reading("file_id", order="row_no"), or_empty(F.get("cells", 0))
-    is_top = F.col("row_no") == 1
-    has_number = F.exists("cells", lambda cell: cell.rlike(PRINTED_NUMBER))
-    # A report that starts with a blank cell has row labels, and perhaps two header rows.
-    could_be_header = (F.col("row_no") == 2) & (first == "") & is_filled() & ~has_number
-    second_header = F.when(first == "", export.next(F.when(could_be_header, F.col("cells"))))
-    layout = F.struct(
-        _column_names("cells", "second_header", "width").alias("names"),
-        (first == "").alias("is_labelled"),
-        F.when(F.isnull("second_header"), 1).otherwise(2).alias("header_rows"),
-    )
+    first = or_empty(F.get("cells", 0))
+    chunks = _records(files, "csv").withColumn("chunk", chunk_of("row_no"))
+    records = materialize(chunks.hint("rebalance", "file_id", "chunk").drop("chunk"), "records")
     body = (
-        _records(files, "csv")
-        .withColumns(
-            {
-                "second_header": second_header,
-                "width": F.max(F.size("cells")).over(export.whole),
-                "truncated": F.max("row_no").over(export.whole) > EXPORT_ROW_LIMIT,
-            }
-        )
-        .withColumn("layout", export.carry(layout, is_top))
-        .where((F.col("row_no") > F.col("layout.header_rows")) & is_filled())
-        .withColumn("label", F.when(F.col("layout.is_labelled"), non_empty(first)))
+        lookup(records, _layouts(records), "file_id", "inner")
+        .where((F.col("row_no") > F.col("header_rows")) & is_filled())
+        .withColumn("label", F.when(F.col("is_labelled"), non_empty(first)))
     )
 
     # A ledger prints an account's opening balance in the last column of its heading.
@@ -87,7 +70,7 @@ def report_rows(files: DataFrame) -> DataFrame:
         .when(F.isnotnull("label") & (filled == 1 + has_opening_balance.cast("int")), "section")
         .otherwise("data")
     )
-    cells = named_cells("layout.names", "cells", skip=F.col("layout.is_labelled").cast("int"))
+    cells = named_cells("names", "cells", skip=F.col("is_labelled").cast("int"))
     return body.select(
         "file_id", "row_no", kind.alias("kind"), "label", cells.alias("cells"), "truncated"
     )
@@ -106,12 +89,12 @@ def outline(rows: DataFrame) -> DataFrame:
 def with_section_paths(rows: DataFrame) -> DataFrame:
     """Add `section_path` to `report_rows`: the sections open around each row, outermost first.
 
-    Sections nest to any depth and may reuse a name, so closing one takes a stack, which no window
-    can hold. The rows stream past it; straight from `report_rows` they need no further shuffle.
+    Sections nest to any depth and may reuse a name. 'Total X' closes the innermost X.
     """
-    schema = StructType(list(rows.schema)).add("section_path", ArrayType(StringType()))
-    in_order = rows.repartition("file_id").sortWithinPartitions("file_id", "row_no")
-    return in_order.mapInArrow(shipped(_track_sections), schema)
+    kind, label = F.col("kind"), F.col("label")
+    opens = F.when(kind == "section", label)
+    closes = F.when(kind == "total", F.substr(label, F.lit(len(TOTAL) + 1)))
+    return with_open_sections(rows, "file_id", "row_no", opens, closes)
 
 
 def list_rows(files: DataFrame) -> DataFrame:
@@ -137,6 +120,32 @@ def _records(files: DataFrame, extension: str) -> DataFrame:
     return records.select("file_id", "row_no", trimmed("cells").alias("cells"))
 
 
+def _layouts(records: DataFrame) -> DataFrame:
+    """One row per file. One that starts blank has row labels, and perhaps two header rows."""
+    starts_blank = or_empty(F.get("cells", 0)) == ""
+    has_number = F.exists("cells", lambda cell: cell.rlike(PRINTED_NUMBER))
+
+    def in_row(number: int, value: Column) -> Column:
+        return F.max(F.when(F.col("row_no") == number, value))
+
+    is_labelled = in_row(1, starts_blank)
+    second_header = in_row(2, F.when(starts_blank & is_filled() & ~has_number, F.col("cells")))
+    files = records.groupBy("file_id").agg(
+        is_labelled.alias("is_labelled"),
+        in_row(1, F.col("cells")).alias("header"),
+        F.when(is_labelled, second_header).alias("second_header"),
+        F.max(F.size("cells")).alias("width"),
+        (F.max("row_no") > EXPORT_ROW_LIMIT).alias("truncated"),
+    )
+    return files.select(
+        "file_id",
+        "is_labelled",
+        "truncated",
+        _column_names("header", "second_header", "width").alias("names"),
+        F.when(F.isnull("second_header"), 1).otherwise(2).alias("header_rows"),
+    )
+
+
 def _column_names(upper: str, lower: str, width: str) -> Column:
     """With two header rows, an upper cell spans the columns up to the next one."""
 
@@ -147,21 +156,3 @@ def _column_names(upper: str, lower: str, width: str) -> Column:
         return F.when(holds(printed != ""), printed).otherwise(F.concat(F.lit("col"), index))
 
     return numbered_repeats(F.transform(F.sequence(F.lit(0), width), name))
-
-
-def _track_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_read, path = None, ()
-    for batch in batches:
-        paths = []
-        columns = (batch[name].to_pylist() for name in ("file_id", "kind", "label"))
-        for file_id, kind, label in zip(*columns):
-            if file_id != file_read:
-                file_read, path = file_id, ()
-            if kind == "total":
-                closed = label.removeprefix(TOTAL).lower()
-                depths = (depth for depth, name in enumerate(path) if name.lower() == closed)
-                path = path[: max(depths, default=len(path))]
-            paths.append(path)
-            if kind == "section":
-                path = (*path, label)
-        yield batch.append_column("section_path", pa.array(paths, pa.list_(pa.string())))
