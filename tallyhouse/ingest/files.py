@@ -66,13 +66,15 @@ class FileLoad:
         self.warehouse = warehouse
         self.run_id = f"files-{settings.now:%Y-%m-%dT%H:%M:%S}"
         listing = files.drop("file_bytes").withColumn("file_key", file_key())
+        fixed = settings.files_loaded_at
+        loaded_at = F.lit(fixed) if fixed else _load_time(F.lit(settings.now))
         plan = listing.join(history, "file_key", "left").withColumns(
             {
                 "skipped": skip,
                 "_batch": F.col("file_key"),
-                "_not_before": F.col("modified_at"),
+                "_not_before": F.least("modified_at", loaded_at),
                 "_run_id": F.lit(self.run_id),
-                "_loaded_at": _load_time(F.lit(settings.now)),
+                "_loaded_at": loaded_at,
             }
         )
         self.plan = materialize(plan, "file-plan")

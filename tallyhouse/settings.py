@@ -39,6 +39,8 @@ class Settings:
     max_report_bytes: int = 25 * MEBIBYTE
     max_statement_bytes: int = 20 * MEBIBYTE
     max_export_bytes: int = 50 * MEBIBYTE
+    # One load time for all files of a run. Without it, the newer of two uploads counts as later.
+    files_loaded_at: datetime | None = None
     # Whether the audit forgets support accounts that the vendor's newest invoice no longer lists.
     newest_support_invoice_only: bool = False
     # Billing of a settled project is fetched again once in this many days.

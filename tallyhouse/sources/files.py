@@ -1,11 +1,16 @@
 """A table of uploaded files: one row each, with its folder, its listing details and its bytes."""
 
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.operators.tuning import computed_once
 from tallyhouse.sources import storage
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -13,6 +18,11 @@ LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
 
 _IN_FOLDER = "in_folder"
+# Arrow's names for the URI schemes of Hadoop.
+_SCHEMES = {
+    **{scheme: scheme for scheme in ("abfs", "abfss", "file", "gs", "hdfs", "s3", "viewfs")},
+    "s3a": "s3",
+}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,7 +38,9 @@ def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     A file is opened only by a query that uses its bytes. There is no checksum for the same
     reason; the modified time tells versions apart.
     """
-    return _as_uploads(spark.read, root)
+    scheme, _, place = storage.qualified(root).partition(":")
+    uri = f"{_SCHEMES[scheme]}:{quote(place, safe='/:@')}" if scheme in _SCHEMES else ""
+    return _as_uploads(spark.read, root).withMetadata("file_bytes", {_IN_FOLDER: uri})
 
 
 def stream_drop_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -39,16 +51,14 @@ def stream_drop_folder(spark: SparkSession, root: str) -> DataFrame:
 def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The files whose `file_id` is in `wanted`, which also has their `modified_at`.
 
-    In a folder, no other file is opened: the ids become a filter on its listing. Spark holds that
-    listing in memory anyway, and they are no more than a part of it. In a table, bytes can be
-    skipped only by the row group, so the scan gets the oldest time and a join does the rest.
+    In a folder, the listing is joined with the ids and the executors open just those files, with
+    Arrow's file systems and their own credentials. In a table, bytes can be skipped only by the row
+    group, so the scan gets the oldest time. A folder that Arrow can't reach is read like a table.
     """
-    if files.schema["file_bytes"].metadata.get(_IN_FOLDER):
-        ids = (file_id for (file_id,) in wanted.select("file_id").toLocalIterator())
-        quoted = ("'" + re.sub(r"['\\{]", r"\\\g<0>", file_id) + "'" for file_id in ids)
-        return files.where(f"file_id IN ({', '.join(quoted) or 'NULL'})")
-    oldest = wanted.agg(F.min("modified_at")).scalar()
     ids = wanted.select("file_id").distinct()
+    if root := files.schema["file_bytes"].metadata.get(_IN_FOLDER):
+        return _opened(files.drop("file_bytes").join(ids, "file_id", "left_semi"), root)
+    oldest = wanted.agg(F.min("modified_at")).scalar()
     return files.where(F.col("modified_at") >= oldest).join(ids, "file_id", "left_semi")
 
 
@@ -77,6 +87,24 @@ def file_key() -> Column:
     return F.concat_ws(":", "file_id", F.coalesce(version, "md5_checksum", modified))
 
 
+def _opened(listed: DataFrame, root: str) -> DataFrame:
+    """Add `file_bytes`, one file at a time; null if the file has gone since it was listed."""
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, folder = FileSystem.from_uri(root)
+        for file_id in (each for batch in batches for each in batch.to_pylist()):
+            try:
+                with file_system.open_input_file(f"{folder}/{file_id}") as file:
+                    yield pa.array([file.read()], pa.binary())
+            except FileNotFoundError:
+                yield pa.nulls(1, pa.binary())
+
+    # With a number of tasks given, Spark doesn't merge them for being so small before the reading.
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return computed_once(listed.repartition(tasks, "file_id"), file_bytes=read("file_id"))
+
+
 def _as_uploads(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     # Taken from the metadata column, so that a filter on it prunes files before they are opened.
@@ -91,5 +119,5 @@ def _as_uploads(reader: DataFrameReader | DataStreamReader, root: str) -> DataFr
         F.lit(None).cast("string").alias("md5_checksum"),
         F.unix_millis("modificationTime").alias("file_version"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes", metadata={_IN_FOLDER: True}),
+        F.col("content").alias("file_bytes"),
     )
