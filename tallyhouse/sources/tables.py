@@ -43,13 +43,17 @@ class Table:
         return bool(self._versions())
 
     def replace(
-        self, rows: DataFrame, description: str = "", columns: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        description: str = "",
+        columns: Mapping[str, str] | None = None,
+        batch: Batch | None = None,
     ) -> DataFrame:
-        """Publish `rows` and return them as read back."""
+        """Publish `rows`, as they stand after a `batch` if given, and return them as read back."""
         schema = described(rows.schema, columns or {})
         folder = self._new_version()
         rows.to(schema).write.parquet(folder)
-        self._commit(folder, schema, description=description)
+        self._commit(folder, schema, description=description, batch=batch)
         return self.spark.read.schema(schema).parquet(folder)
 
     def read(self) -> DataFrame:
@@ -61,9 +65,13 @@ class Table:
 
     def has_batch(self, batch: Batch | None) -> bool:
         """Whether this micro-batch, or a later one of its stream, has been applied already."""
-        last = self._last_batch() if batch else None
+        last = self.last_batch() if batch else None
         return last is not None and batch.stream == last.stream and batch.number <= last.number
 
+    def last_batch(self) -> Batch | None:
+        applied = self._facts().get("batch") if self.exists() else None
+        return Batch(*applied) if applied else None
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self._facts()["schema"])
@@ -79,10 +87,6 @@ class Table:
     def _live(self) -> list[str]:
         return self._versions()[-1:]
 
-    def _last_batch(self) -> Batch | None:
-        applied = self._facts().get("batch") if self.exists() else None
-        return Batch(*applied) if applied else None
-
     def _facts(self) -> dict:
         versions = self._versions()
         if not versions:
@@ -210,9 +214,9 @@ class SlicedTable(Table):
 
 
 class MergedTable(Table):
-    """A keyed table that takes upserts at a cost set by the batch, not by the table.
+    """A keyed table whose changes are cheap to store, and are merged in when it is read.
 
-    `merge` reduces any rows to one per key, and must give the same result however they are
+    `merge` reduces the rows of each key, and must give the same result however they are
     batched. An upsert stores just the changed keys and `read` merges them in; after
     `compact_after` such versions the table is written out whole again. A new stream reads its input
     from the beginning, so its first batch starts the table afresh.
@@ -241,8 +245,9 @@ class MergedTable(Table):
         rows.write.parquet(folder)
         self._commit(folder, rows.schema, batch=batch)
 
-    def read(self) -> DataFrame:
-        rows = super().read()
+    def read(self, narrowed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """All rows, or those of the keys that `narrowed` keeps, in which case no others merge."""
+        rows = narrowed(super().read()) if narrowed else super().read()
         return self.merge(rows) if len(self._live()) > 1 else rows
 
     def _live(self) -> list[str]:

@@ -21,7 +21,8 @@ def start(
 ) -> StreamingQuery:
     """Resume a stream from its checkpoint, to run `every` so often or else until it has caught up.
 
-    Spark may hand over a batch again after a stop, so `apply` must be safe to repeat.
+    Spark may hand over a batch again after a stop, so `apply` must be safe to repeat. Of an
+    aggregate, a batch has the groups that its input touched.
     """
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
 
@@ -33,6 +34,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

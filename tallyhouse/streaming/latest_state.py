@@ -1,18 +1,24 @@
-"""The current version of every CRM record, kept up to date as changes land."""
+"""The current version of every CRM record, kept up to date as changes land.
+
+Spark keeps each record's newest version as the state of an aggregate, partitioned by key. A batch
+shuffles only its own rows to that state, and gives back the records that it touched.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.versions import BY_MODIFIED, latest_version
-from tallyhouse.sources.tables import MergedTable
+from tallyhouse.operators.versions import BY_MODIFIED
+from tallyhouse.sources.patched import PatchedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches
 
 NAME = "crm_state"
+_RECORD = ["entity", "_source_id"]
 
 
-def table(warehouse: Warehouse) -> MergedTable:
-    return MergedTable(warehouse.spark, f"{warehouse.root}/live/{NAME}", _newest)
+def table(warehouse: Warehouse) -> PatchedTable:
+    return PatchedTable(warehouse.spark, f"{warehouse.root}/live/{NAME}", _RECORD)
 
 
 def follow(
@@ -24,9 +30,11 @@ def follow(
 
 def start(warehouse: Warehouse, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of landed rows. An old version that lands late never replaces a newer one."""
-    changes = landed.select("entity", "_source_id", "payload", "_modified_at", "_loaded_at")
-    return batches.start(warehouse, NAME, changes, table(warehouse).upsert, every)
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return latest_version(versions, BY_MODIFIED, within=["entity"])
+    current = (
+        landed.dropna(subset=_RECORD)
+        .groupBy(_RECORD)
+        .agg(F.max(F.struct(*BY_MODIFIED)).alias("newest"))
+        .select(*_RECORD, "newest.payload", "newest._modified_at", "newest._loaded_at")
+    )
+    upsert = table(warehouse).upsert
+    return batches.start(warehouse, f"{NAME}_by_key", current, upsert, every)
