@@ -18,6 +18,7 @@ from tallyhouse.functions.numbers import EXACT, MONEY, RATE
 from tallyhouse.functions.text import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_payload"
 
 # How each type is read, as SQL over a VARIANT <value> and its <text>. Spark's casts alone are
 # too lenient: they take 'yes' for true and '2026' for a date.
@@ -116,9 +117,9 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
     wanted = [(path, field.kind) for field in _stored(fields) for path in field.alternatives]
     layout = _layout(wanted)
-    # The parser stops after one value. It reaches the member behind it only if no junk is between.
-    wrapped = F.concat(F.lit('{"value":'), payload, F.lit(',"is_whole":true}'))
-    parsed = F.from_json(wrapped, f"value {_ddl(layout)}, is_whole boolean", STRICT_JSON)
+    # The parser stops after one value. The marker behind it comes second only if no junk does.
+    wrapped = F.concat(F.lit('{"value":['), payload, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"value array<{_ddl(layout | {_END: 'string'})}>", STRICT_JSON)
 
     def locate(path: Keys) -> _Place:
         node, depth = layout, 0
@@ -133,7 +134,8 @@ def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") ->
     # Going through a generator keeps it at one parse per row: Catalyst would otherwise copy
     # from_json into every filter and join condition that mentions one of the fields.
     frame = frame.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    frame = frame.withColumn("_parsed", F.expr("if(_parsed.is_whole, _parsed.value, NULL)"))
+    is_whole = f"get(_parsed.value, 1).{_END} IS NOT NULL"
+    frame = frame.withColumn("_parsed", F.expr(f"if({is_whole}, _parsed.value[0], NULL)"))
     return _add(frame, fields, locate, "_parsed")
 
 

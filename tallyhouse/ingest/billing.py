@@ -5,15 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import (
-    field_of,
-    json_text,
-    read_payload,
-    read_variant,
-    text,
-    time,
-    with_member,
-)
+from tallyhouse.functions.fields import field_of, json_text, read_payload, read_variant, text, time
 from tallyhouse.ingest.pulls import PullLoad, is_due
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.results import JobResult
@@ -25,8 +17,6 @@ from tallyhouse.sources.api_pages import (
     is_gone,
     is_object,
     listed_records,
-    text_at,
-    with_bodies,
 )
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.records import entity_rows
@@ -60,10 +50,10 @@ def land_with_outcomes(
     customers = _listed(load, "customers", "customer_id")
     subscriptions = _listed(load, "subscriptions", "subscription_id")
 
-    answers = with_bodies(load.pages(DETAILS))
-    outcomes = materialize(_outcomes(customers, answers, load.cursor_of(DETAILS)), "customers")
+    answers = load.pages(DETAILS)
+    outcomes = materialize(_outcomes(load.with_cursor_of(DETAILS, customers), answers), "customers")
     due = outcomes.where("outcome = 'landed'").select(*REQUEST, "listed_time")
-    load.land(stack([customers, subscriptions, _details(load.pages(DETAILS), due)]))
+    load.land(stack([customers, subscriptions, _details(answers, due)]))
 
     unsettled = outcomes.where("outcome IN ('throttled', 'unanswered')")
     result = load.finish(unsettled.withColumn("feed", F.lit(DETAILS)))
@@ -79,14 +69,16 @@ def _listed(load: PullLoad, entity: str, id_field: str) -> DataFrame:
     return listed_records(load.pages(entity), F.lit(f"$.{entity}"), id_field, _MODIFIED)
 
 
-def _outcomes(customers: DataFrame, answers: DataFrame, cursor: Column) -> DataFrame:
+def _outcomes(customers: DataFrame, answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
     is_unknown = (status == 400) & (field_of("integer", "body", "code") == NO_SUCH_CUSTOMER)
-    listed = read_payload(customers, [json_text("listed_time", _MODIFIED)]).select(
+    written = [text("time_text", _MODIFIED), json_text("listed_time", _MODIFIED)]
+    stamp = F.when(F.isnotnull("time_text"), F.col("listed_time")).alias("listed_time")
+    due = is_due(F.col("cursor")).alias("is_due")
+    listed = read_payload(customers, written).select(
         "_run_id",
         F.col("_source_id").alias("request_key"),
-        is_due(cursor).alias("is_due"),
-        F.struct("_modified_at", "listed_time").alias("version"),
+        F.struct(due, "_modified_at", "time_text", stamp).alias("version"),
     )
     answered = answers.select(
         *REQUEST,
@@ -94,7 +86,7 @@ def _outcomes(customers: DataFrame, answers: DataFrame, cursor: Column) -> DataF
         (is_gone() | is_unknown).alias("gone"),
         (status == TOO_MANY_REQUESTS).alias("throttled"),
     )
-    outcome = F.when(~F.bool_or("is_due"), "not_due")
+    outcome = F.when(~F.bool_or("version.is_due"), "not_due")
     for name in ("landed", "gone", "throttled"):
         outcome = outcome.when(F.bool_or(name), name)
     return (
@@ -103,16 +95,18 @@ def _outcomes(customers: DataFrame, answers: DataFrame, cursor: Column) -> DataF
         .groupBy(*REQUEST)
         .agg(outcome.otherwise("unanswered").alias("outcome"), F.max("version").alias("version"))
         .where(F.isnotnull("version"))
-        .select(*REQUEST, "outcome", "version.*")
+        .select(*REQUEST, "outcome", "version._modified_at", "version.listed_time")
     )
 
 
 def _details(pages: DataFrame, due: DataFrame) -> DataFrame:
-    """A detail without a modified time takes its list record's. Otherwise that one would win."""
-    wanted = with_bodies(lookup(pages.where(is_answered()), due, REQUEST, "inner"))
-    record = F.coalesce(text_at(F.lit("$.customer")), field_of("json", "body", "customer"))
-    lacks_time = F.try_variant_get("body", f"$.customer.{_MODIFIED}", "variant").isNull()
-    stamped = F.when(lacks_time, with_member(record, _MODIFIED, "listed_time"))
+    """A detail takes its listing's time. With an older one, or none, it would lose to that row."""
+    wanted = lookup(pages.where(is_answered()), due, REQUEST, "inner")
+    members = F.try_variant_get("body", "$.customer", "map<string, variant>")
+    stamped = F.map_concat(
+        F.map_filter(members, lambda name, _: name != _MODIFIED),
+        F.create_map(F.lit(_MODIFIED), F.try_parse_json("listed_time")),
+    )
     details = read_variant(
         wanted.where(is_object("body", "$.customer")),
         "body",
@@ -121,7 +115,7 @@ def _details(pages: DataFrame, due: DataFrame) -> DataFrame:
         {
             "entity": F.lit("customers"),
             "_position": F.col("page_no").cast("string"),
-            "payload": F.coalesce(stamped, record),
+            "payload": F.to_json(F.when(F.isnull("listed_time"), members).otherwise(stamped)),
         }
     )
     return read_payload(details, [time("_modified_at", _MODIFIED)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.fields import read_variant, text
 from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.results import JobResult
-from tallyhouse.sources.api_pages import page_records, with_bodies
+from tallyhouse.sources.api_pages import page_records
 from tallyhouse.sources.warehouse import Warehouse
 
 BUDGETS = "budgets"
@@ -15,6 +15,6 @@ BUDGETS = "budgets"
 def land_budgets(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     """Land every listed budget, however old. The one loaded last replaces its earlier versions."""
     load = PullLoad(warehouse, "ledger", pages.where(F.col("entity") == BUDGETS))
-    budgets = page_records(with_bodies(load.pages()), F.lit("$.QueryResponse.Budget"))
+    budgets = page_records(load.pages(), F.lit("$.QueryResponse.Budget"))
     load.land(read_variant(budgets, "_item", [text("_source_id", "Id")]))
     return load.finish()

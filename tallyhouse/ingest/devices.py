@@ -23,7 +23,6 @@ from tallyhouse.sources.api_pages import (
     is_object,
     last_answers,
     page_records,
-    with_bodies,
 )
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -58,7 +57,7 @@ def is_stub() -> Column:
 def _listed_ids(load: PullLoad) -> DataFrame:
     """Each run's distinct ids, as text (`request_key`) and as the JSON value that was listed."""
     path = first_list("$", "$.data", "$.items", "$.results", "$.customers")
-    entries = page_records(with_bodies(load.pages("device_ids")), path).drop("request_key")
+    entries = page_records(load.pages("device_ids"), path).drop("request_key")
     fields = [text("request_key", "customerId"), json_text("listed_id", "customerId")]
     return (
         read_variant(entries, "_item", fields)
@@ -71,12 +70,12 @@ def _listed_ids(load: PullLoad) -> DataFrame:
 def _customers(load: PullLoad) -> DataFrame:
     """One row per listed id; its payload is null if there is nothing to land."""
     answers = last_answers(load.pages("device_detail"))
-    answers = answers.select(*REQUEST, "http_status", "response_body")
+    answers = answers.select(*REQUEST, "http_status", "response_body", "body")
     status, message = F.col("http_status"), field_of("text", "body", "message")
     is_terminated = (status == 400) & message.rlike("(?i)terminated")
     stub = json_object(customerId="listed_id", isTerminated=F.lit("true"))
     payload = F.when(is_terminated, stub).when(is_answered() & is_object("body"), _with_its_id())
-    return with_bodies(_listed_ids(load).join(answers, REQUEST, "left")).select(
+    return _listed_ids(load).join(answers, REQUEST, "left").select(
         F.lit(ENTITY).alias("entity"),
         F.col("request_key").alias("_source_id"),
         F.concat_ws("", F.when(is_terminated, _STUB), "request_key").alias("_position"),

@@ -13,7 +13,7 @@ from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.operators.joins import stack
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
-from tallyhouse.sources.api_pages import is_answered, with_bodies
+from tallyhouse.sources.api_pages import is_answered
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def report_load(warehouse: Warehouse, pages: DataFrame) -> PullLoad:
 
 def statement_pages(load: PullLoad) -> DataFrame:
     """The pending pages that hold a statement, each once."""
-    return with_bodies(load.pages().where(is_answered())).withColumns(
+    return load.pages().where(is_answered()).withColumns(
         {
             "report": F.col("entity"),
             "run_id": F.col("_run_id"),

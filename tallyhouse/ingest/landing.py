@@ -1,9 +1,11 @@
 """Appending to the landing tables exactly once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_date
+from tallyhouse.functions.dates import month_of, utc_date
 from tallyhouse.sources import storage
 from tallyhouse.sources.schemas import LANDING, PROVENANCE
 from tallyhouse.sources.warehouse import Warehouse
@@ -12,13 +14,29 @@ _SCHEMA = f"{LANDING}, {PROVENANCE}, load_date date"
 _ROW_KEY = ["entity", "_batch", "_position"]
 
 
+def own_rows(warehouse: Warehouse, source: str) -> DataFrame:
+    """The rows that have landed under the warehouse's root, with where each came from."""
+    return warehouse.own(f"raw_{source}", _SCHEMA)
+
+
+def copy_by_load_date(landed: DataFrame, path: str, daily_from: date) -> None:
+    """Write landed rows to a new folder, partitioned by `load_date`.
+
+    The history before `daily_from` goes by the first of its month, to spare it many small files.
+    """
+    day = utc_date("_loaded_at")
+    dated = landed.withColumn("load_date", F.when(day < daily_from, month_of(day)).otherwise(day))
+    balanced = dated.hint("rebalance", "load_date").sortWithinPartitions("load_date", "entity")
+    balanced.write.partitionBy("load_date").parquet(path)
+
+
 def landed_rows(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:
     """The landed rows of these batches.
 
     Older partitions are skipped if the batches have a `_not_before`: a time before which they can't
     have landed.
     """
-    rows = warehouse.own(f"raw_{source}", _SCHEMA)
+    rows = own_rows(warehouse, source)
     if "_not_before" in batches.columns:
         earliest = batches.agg(F.min(utc_date("_not_before"))).scalar()
         rows = rows.where(F.col("load_date") >= earliest)

@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import json_object, json_text, read_payload
+from tallyhouse.functions.fields import json_object, json_text, json_value, read_payload
 from tallyhouse.functions.text import holds
 from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.ingest.sweep import billing_worklist
 from tallyhouse.models import Tables
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.versions import latest_version
+from tallyhouse.operators.versions import with_version_at
 from tallyhouse.results import JobResult
 from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
@@ -22,7 +22,6 @@ from tallyhouse.sources.api_pages import (
     is_gone,
     last_answers,
     list_at,
-    with_bodies,
 )
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.records import entity_rows
@@ -45,23 +44,35 @@ def land_project_billing(
     unknown shape is reported rather than taken for one. Projects that were not found or not reached
     stay due.
     """
+    return _land(warehouse, pages, Tables(warehouse, settings).build(billing_worklist))
+
+
+def land_billing_backlog(warehouse: Warehouse, pages: DataFrame) -> JobResult:
+    """As `land_project_billing`, but every fetch lands, due or not, and as of its own time.
+
+    So a project's latest fetch becomes its current record, in whatever order they are landed.
+    """
+    return _land(warehouse, pages, None)
+
+
+def projects_not_found(pages: DataFrame) -> DataFrame:
+    """The `project_id` of each project that the source said it doesn't have."""
+    return sweep_pages(pages).where(is_gone()).selectExpr("request_key AS project_id").distinct()
+
+
+def _land(warehouse: Warehouse, pages: DataFrame, worklist: DataFrame | None) -> JobResult:
     load = PullLoad(warehouse, "projects", sweep_pages(pages), feed=F.lit(ENTITY), paired=True)
     invoices, change_orders = (_lists(load, name) for name in PULLS)
     fetched = invoices.join(change_orders, [*REQUEST, "_batch", "_loaded_at"], "full")
     fetched = materialize(fetched.withColumnRenamed("request_key", "_source_id"), "fetched")
 
-    worklist = Tables(warehouse, settings).build(billing_worklist)
-    due = latest_version(entity_rows(warehouse.raw("raw_projects"), "v2_projects")).join(
-        worklist.select(F.col("project_id").alias("_source_id")), "_source_id", "left_semi"
-    )
-    as_listed = [json_text("project_id", "id"), json_text("modified", "modifiedDate")]
-    projects = read_payload(due, as_listed).select("_source_id", "project_id", "modified")
-    record = json_object(
-        project_id="project_id", project_modified_date="modified", **{name: name for name in PULLS}
-    )
-    whole = fetched.dropna(subset=list(PULLS)).join(projects, "_source_id")
-    envelope = {"entity": F.lit(ENTITY), "_position": F.col("_source_id"), "payload": record}
-    load.land(whole.withColumns(envelope))
+    times = [f"{name}_fetched_at" for name in PULLS]
+    whole = fetched.dropna(subset=list(PULLS)).withColumn("fetched_at", F.least(*times))
+    if worklist is None:
+        whole = whole.withColumn("_loaded_at", F.greatest(*times))
+    else:
+        whole = whole.join(worklist, F.col("_source_id") == F.col("project_id"), "left_semi")
+    load.land(_stamped(whole, warehouse.raw("raw_projects", missing_ok=True)))
 
     result, project = load.finish(), ("_run_id", "_source_id")
     misshapen = (
@@ -71,19 +82,28 @@ def land_project_billing(
     return replace(result, problems=stack([result.problems, *misshapen]))
 
 
-def projects_not_found(pages: DataFrame) -> DataFrame:
-    """The `project_id` of each project that the source said it doesn't have."""
-    return sweep_pages(pages).where(is_gone()).selectExpr("request_key AS project_id").distinct()
+def _stamped(fetches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Records stamped with the project as it was when fetched, so a later change leaves it due."""
+    then = with_version_at(fetches, entity_rows(landed, "v2_projects"), "fetched_at")
+    as_listed = [json_text("project_id", "id"), json_text("modified", "modifiedDate")]
+    record = json_object(
+        project_id=F.coalesce("project_id", json_value("_source_id")),
+        project_modified_date="modified",
+        **{name: name for name in PULLS},
+    )
+    envelope = {"entity": F.lit(ENTITY), "_position": F.col("_source_id"), "payload": record}
+    return read_payload(then, as_listed).withColumns(envelope)
 
 
 def _lists(load: PullLoad, name: str) -> DataFrame:
     """Each project's last answer as a JSON list: bare, or under `items`, where null is empty."""
     is_empty = is_answered() & F.is_variant_null(F.try_variant_get("body", "$.items", "variant"))
     listed = F.when(is_empty, "[]").otherwise(F.to_json(list_at(first_list("$", "$.items"))))
-    return with_bodies(last_answers(load.pages(PULLS[name]))).select(
+    return last_answers(load.pages(PULLS[name])).select(
         *REQUEST,
         "_batch",
         "_loaded_at",
         listed.alias(name),
+        F.col("fetched_at").alias(f"{name}_fetched_at"),
         (holds(F.col("http_status") == 200) & listed.isNull()).alias(f"{name}_is_misshapen"),
     )

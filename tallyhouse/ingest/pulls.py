@@ -3,6 +3,10 @@
 Two small tables hold it. `ingest_log` has the row counts and cursors of the pulls that landed.
 `examined_pulls` has every pull that has been looked at, with the number of pages it had then. A
 pull is new until it is in there with all of its pages, so a slow fetch can be landed bit by bit.
+
+A pull keeps the cursor that it first started from. So however its pages are split over landings,
+each is judged as if all had come at once. If a late page shows that the pull has failed, what has
+landed stays, but the cursor goes back to that start and the next pull makes up for the rest.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +48,11 @@ def run_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.own("ingest_log", _LOG_SCHEMA)
 
 
+def examined_pulls(warehouse: Warehouse) -> DataFrame:
+    """Whether each pull had `failed`, once for each number of `pages` that it was examined with."""
+    return warehouse.own(_EXAMINED, f"{_EXAMINED_SCHEMA}, source_name string").distinct()
+
+
 def log_runs(warehouse: Warehouse, source: str, runs: DataFrame) -> None:
     """Append one row per finished pull."""
     _append(warehouse, "ingest_log", source, runs.to(StructType.fromDDL(_LOG_SCHEMA)))
@@ -57,7 +66,8 @@ class PullLoad:
     in one opens them all again. `timed_by` names the list path and time field of a source whose
     cursor moves with each pull. A `full_refresh` ignores cursors, and goes over all pulls again.
 
-    The windows here run over one row per pull, so the number of runs bounds them.
+    New pages are parsed once, and stored with their `body`. All else here has one row per pull, so
+    the number of runs bounds it, and it is kept in one partition to spare it any shuffle.
     """
 
     def __init__(
@@ -82,24 +92,28 @@ class PullLoad:
         self._cursors = stored_cursors(history).selectExpr("entity AS feed", "stored_cursor")
 
         saved = pages.where(self._is_own).withColumnRenamed("run_id", "_run_id")
-        self._saved_pulls = self._pulls_of(saved)
-        self._pages = saved.where(self._is_open(paired))
+        self._saved_pulls = materialize(self._with_verdicts(self._pulls_of(saved)), "saved")
+        self._pages = _parsed(saved.where(self._is_open(paired)), timed_by)
         findings = F.bool_or("failed").alias("failed"), F.max("newest").alias("newest")
-        examined = self._pulls_of(_with_findings(self._pages, timed_by), *findings)
-        self._pulls = materialize(self._with_history(examined), "pulls")
+        examined = self._pulls_of(self._pages, *findings, pages=F.count("*"))
+        self._pulls = materialize(self._with_history(examined), "pulls").coalesce(1)
         self._sound = self._pulls.where("NOT failed")
         self._landing = Landing(warehouse, self._lands_in, self._sound)
 
     def pages(self, *entities: str) -> DataFrame:
-        """The pages of the open, sound pulls, each once, with their `cursor` and load time."""
+        """Each page of the open, sound pulls once, with its `body`, `cursor` and load time."""
         pages = self._pages.where(F.col("entity").isin(*entities)) if entities else self._pages
         stamps = self._sound.select(*_PULL, "feed", "_batch", "_loaded_at", "cursor")
-        return lookup(pages, stamps, _PULL, "inner").dropDuplicates([*_PULL, "page_no"])
+        return lookup(pages.drop("failed", "newest"), stamps, _PULL, "inner")
 
-    def cursor_of(self, feed: str) -> Column:
-        """The stored cursor of any of the source's feeds, whether or not it has pulls."""
+    def with_cursor_of(self, feed: str, rows: DataFrame) -> DataFrame:
+        """Set `cursor` to that of another feed in each row's run, whether or not it has a pull."""
         stored = self._cursors.where((F.col("feed") == feed) & self._is_incremental)
-        return stored.agg(F.max("stored_cursor")).scalar()
+        pulls = self._pulls.where(F.col("feed") == feed)
+        starts = pulls.select("_run_id", F.struct("cursor").alias("start")).distinct()
+        cursor = F.when(F.isnull("start"), stored.agg(F.max("stored_cursor")).scalar())
+        started = lookup(rows, starts, "_run_id")
+        return started.withColumn("cursor", cursor.otherwise(F.col("start.cursor"))).drop("start")
 
     def land(self, records: DataFrame) -> None:
         self._landing.append(records)
@@ -128,8 +142,8 @@ class PullLoad:
                 "batch_failed", F.col("batch_failed") | holds("is_refused")
             )
         landed = self.landed() if counted is None else self.landed().where(counted)
-        finished = pulls.where("NOT batch_failed")
-        log_runs(self.warehouse, self.source, _log_rows(finished, landed, unsettled))
+        finished = _log_rows(pulls.where("NOT batch_failed"), landed, unsettled)
+        log_runs(self.warehouse, self.source, stack([finished, _rewinds(self._pulls)]))
 
         # A refused pull stays open, so that it is judged and reported again.
         examined = pulls if refused is None else pulls.where(~holds("is_refused"))
@@ -141,31 +155,33 @@ class PullLoad:
             failed if refused is None else stack([failed, refused.drop("_batch")]),
         )
 
-    def _pulls_of(self, pages: DataFrame, *findings: Column) -> DataFrame:
-        """One row per pull. Without `findings` this reads none of the bodies."""
+    def _pulls_of(self, rows: DataFrame, *facts: Column, pages: Column | None = None) -> DataFrame:
+        """One row per pull. This reads none of the bodies."""
         return (
-            pages.groupBy(*_PULL)
+            rows.groupBy(*_PULL)
             .agg(
-                F.count_distinct("page_no").alias("pages"),
+                (F.count_distinct("page_no") if pages is None else pages).alias("pages"),
                 F.min("fetched_at").alias("_not_before"),
                 F.max("fetched_at").alias("fetched_at"),
-                *findings,
+                *facts,
             )
             .withColumn("feed", self._feed)
             .withColumn("_batch", F.concat_ws("/", "feed", "_run_id"))
+            .coalesce(1)
         )
 
-    def _examined(self) -> DataFrame:
-        stored = self.warehouse.own(_EXAMINED, f"{_EXAMINED_SCHEMA}, source_name string")
-        return stored.where(self._is_own)
+    def _with_verdicts(self, pulls: DataFrame) -> DataFrame:
+        """Add whether a pull has `failed`; null unless it was examined with all its pages."""
+        known = examined_pulls(self.warehouse).where(self._is_own & self._is_incremental)
+        return pulls.join(known.drop("source_name"), [*_PULL, "pages"], "left")
 
     def _is_open(self, paired: bool) -> Column:
         """Picks the pages of the new pulls. It is made of literals, so that it reaches the scan."""
-        known = self._examined().where(self._is_incremental)
-        new = self._saved_pulls.join(known, [*_PULL, "pages"], "left_anti").select(*_PULL).collect()
+        new = self._saved_pulls.where(F.isnull("failed")).select(*_PULL).collect()
         in_new_run = F.col("_run_id").isin(sorted({run for _, run in new}))
-        is_new_pull = F.concat_ws("/", *_PULL).isin(["/".join(pull) for pull in new])
-        return in_new_run if paired else in_new_run & is_new_pull
+        if paired:
+            return in_new_run
+        return in_new_run & F.concat_ws("/", *_PULL).isin(["/".join(pull) for pull in new])
 
     def _with_history(self, pulls: DataFrame) -> DataFrame:
         """Add what the run log knows of each pull, and the cursor that it starts from."""
@@ -173,56 +189,83 @@ class PullLoad:
             run_log(self.warehouse)
             .where(self._is_own)
             .groupBy(F.concat_ws("/", "entity", "run_id").alias("_batch"))
-            .agg(F.sum("rows_loaded").alias("rows_logged"))
+            .agg(
+                F.sum("rows_loaded").alias("rows_logged"),
+                F.min(F.struct("ran_at", "cursor_before"))["cursor_before"].alias("pinned"),
+            )
         )
         in_order = Window.partitionBy("feed").orderBy("_run_id")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         same_run = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        batch_failed, was_logged = F.bool_or("failed").over(same_run), F.isnotnull("rows_logged")
+        # A null watermark would be passed over, so the way back to no cursor is a very old one.
+        rewound = F.when(batch_failed & was_logged, F.expr("nvl(pinned, timestamp_seconds(0))"))
         # Whatever a pull doesn't land is no newer than its cursor, so the cursor that each pull
         # starts from is a running maximum. No pull has to wait for the one before it.
         seen = F.max(F.when(~F.col("failed"), F.col("newest"))).over(earlier)
+        start = F.when(was_logged, F.col("pinned")).otherwise(F.greatest("stored_cursor", seen))
         return (
             pulls.join(self._cursors, "feed", "left")
             .join(logged, "_batch", "left")
             .withColumns(
                 {
-                    "batch_failed": F.bool_or("failed").over(same_run),
-                    "cursor": F.when(self._is_incremental, F.greatest("stored_cursor", seen)),
+                    "batch_failed": batch_failed,
+                    "rewound": F.when(F.isnotnull("stored_cursor"), rewound),
                     "_loaded_at": F.max("fetched_at").over(same_run),
                 }
             )
+            .withColumn("stored_cursor", F.least("stored_cursor", F.min("rewound").over(in_order)))
+            .withColumn("cursor", F.when(self._is_incremental, start))
         )
 
     def _failures(self) -> DataFrame:
         """The pulls that failed just now, and earlier ones that no later run has made up for."""
-        outcomes = self._examined().join(self._saved_pulls, [*_PULL, "pages"])
+        outcomes = stack([self._saved_pulls, self._pulls.withColumn("is_new", F.lit(True))])
         run_failed = F.bool_or("failed").over(Window.partitionBy("feed", "_run_id"))
         sound_run = F.when(~F.col("run_failed"), F.col("_run_id"))
         last_sound = F.max(sound_run).over(Window.partitionBy("feed"))
         return (
-            outcomes.repartition("feed")
+            outcomes.coalesce(1)
             .withColumn("run_failed", run_failed)
             .withColumn("is_made_up_for", holds(F.col("_run_id") < last_sound))
-            .where("failed AND NOT is_made_up_for")
+            .where("failed AND (is_new OR NOT is_made_up_for)")
             .select(*_PULL)
-            .union(self._pulls.where("failed").select(*_PULL))
             .distinct()
         )
 
 
-def _with_findings(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
-    """Add whether a page has `failed` its pull, and the time of its `newest` record."""
-    pages, newest = with_bodies(pages), F.lit(None).cast("timestamp")
+def _parsed(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
+    """Each page once, stored with its `body`, whether it `failed`, and its `newest` time."""
+    pages = with_bodies(pages.dropDuplicates([*_PULL, "page_no"]))
+    newest = F.lit(None).cast("timestamp")
     if timed_by:
         path, time_field = timed_by
         pages = pages.withColumn("records", list_at(path))
         newest = latest_time("records", time_field)
-    return pages.withColumns({"failed": fails_pull(), "newest": newest})
+    # Within a list, a VARIANT is written as it is, rather than taken apart into columns.
+    pages = pages.withColumns({"failed": fails_pull(), "newest": newest, "body": F.array("body")})
+    return materialize(pages.drop("records"), "pages").withColumn("body", F.get("body", 0))
+
+
+def _rewinds(pulls: DataFrame) -> DataFrame:
+    """A log row that sets the cursor back, for each batch that failed after it had been logged."""
+    return (
+        pulls.dropna(subset=["rewound"])
+        .selectExpr(
+            "feed AS entity",
+            "_run_id AS run_id",
+            "0L AS rows_loaded",
+            "_loaded_at + INTERVAL 1 MICROSECOND AS ran_at",
+            "rewound AS watermark",
+            "pinned AS cursor_before",
+        )
+        .distinct()
+    )
 
 
 def _log_rows(pulls: DataFrame, landed: DataFrame, unsettled: DataFrame | None) -> DataFrame:
     """A row per batch. One that was logged before gets another only if something has changed."""
-    about = ("feed", "_run_id", "_loaded_at", "stored_cursor", "rows_logged")
+    about = ("feed", "_run_id", "_loaded_at", "stored_cursor", "rows_logged", "pinned")
     loaded = landed.groupBy("_batch").agg(
         F.count("*").alias("rows_landed"), F.max("_modified_at").alias("newest")
     )
@@ -251,6 +294,7 @@ def _log_rows(pulls: DataFrame, landed: DataFrame, unsettled: DataFrame | None)
             }
         )
         .where("rows_logged IS NULL OR rows_loaded > 0 OR NOT watermark <=> cursor_before")
+        .withColumn("cursor_before", F.expr("if(rows_logged IS NULL, cursor_before, pinned)"))
     )
 
 

@@ -1,5 +1,7 @@
 """Landing payroll timecards, a day at a time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.ingest.pulls import PullLoad
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.results import JobResult
-from tallyhouse.sources.api_pages import is_answered, page_records, with_bodies
+from tallyhouse.sources.api_pages import is_answered, page_records
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.staging.records import entity_rows
 
@@ -18,27 +20,39 @@ from tallyhouse.staging.records import entity_rows
 def land_timecards(warehouse: Warehouse, pages: DataFrame) -> JobResult:
     """Land each pulled day's timecards, and then the marker that puts them in force.
 
-    Staging reads a day from its newest marked pull, so a stop in between changes nothing.
+    Staging reads a day from its newest marked pull, so a stop in between changes nothing. If more
+    pages of a day follow, so does another marker, which supersedes the first.
     """
     load = PullLoad(warehouse, "timecards", pages, feed=F.lit("timecards"))
     dated = load.pages().withColumnRenamed("request_key", "work_date")
     dated = dated.where(iso_date("work_date").isNotNull())
     load.land(_cards(dated))
     load.land(_markers(dated, entity_rows(load.landed(), "timecards")))
-    return load.finish(counted=F.col("entity") == "timecards")
+    result = load.finish(counted=F.col("entity") == "timecards")
+    return replace(result, rows=without_superseded_markers(result.rows))
+
+
+def without_superseded_markers(landed: DataFrame) -> DataFrame:
+    """Landed rows, with only that marker of each pull and day which has seen the most pages."""
+    is_marker = F.col("entity") == "timecard_days"
+    pages = F.substring_index("_position", ":", -1).try_cast("bigint")
+    newest = greatest_per_key(landed.where(is_marker), ["_batch", "_source_id"], [pages])
+    return landed.where(~is_marker).unionByName(newest)
 
 
 def _cards(pages: DataFrame) -> DataFrame:
     # The API answers some page numbers with a page that it has sent already.
     content = F.sha2(field_of("json", "body", "results"), 256)
-    answered = with_bodies(pages.where(is_answered())).withColumn("content", content)
+    answered = pages.where(is_answered()).withColumn("content", content)
     distinct = greatest_per_key(answered, ["_run_id", "work_date", "content"], [-F.col("page_no")])
 
     first = non_blank(field_of("text", "_item", "employeeFirstName"))
     last = non_blank(field_of("text", "_item", "employeeLastName"))
     key = F.concat("work_date", F.lit("|"), F.concat_ws(" ", first, last))
     card = json_object(key=json_value(key), work_date=json_value("work_date"), record="payload")
-    cards = page_records(distinct, F.lit("$.results"))
+    # Known by their page's content, so that it doesn't matter under which number that came first.
+    position = F.concat_ws(":", "work_date", "content", "_index")
+    cards = page_records(distinct, F.lit("$.results")).withColumn("_position", position)
     return cards.withColumns({"entity": F.lit("timecards"), "_source_id": key, "payload": card})
 
 
@@ -47,14 +61,18 @@ def _markers(pages: DataFrame, landed_cards: DataFrame) -> DataFrame:
     cards = landed_cards.withColumn("work_date", F.substring_index("_source_id", "|", 1))
     return (
         stack([pages, cards])
-        .groupBy("_batch", "_run_id", "_loaded_at", "work_date")
-        .agg(F.count("_position").alias("employees"), F.count("page_no").alias("pages"))
+        .groupBy("_batch", "_run_id", "work_date")
+        .agg(
+            F.count("_position").alias("employees"),
+            F.count("page_no").alias("pages"),
+            F.max("_loaded_at").alias("_loaded_at"),
+        )
         .where(F.col("pages") > 0)
         .withColumns(
             {
                 "entity": F.lit("timecard_days"),
                 "_source_id": F.col("work_date"),
-                "_position": F.col("work_date"),
+                "_position": F.concat_ws(":", "work_date", "pages"),
                 "payload": to_payload("work_date", "employees", "pages"),
             }
         )

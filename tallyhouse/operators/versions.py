@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, holds
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 
 # The payload breaks the last tie, so that the choice never depends on row order.
 BY_MODIFIED = ("_modified_at", "_loaded_at", "payload")
@@ -33,6 +33,28 @@ def latest_version(
     return greatest_per_key(identified, [*within, "_source_id"], order)
 
 
+def with_version_at(rows: DataFrame, landed: DataFrame, time: str) -> DataFrame:
+    """Add the `payload` that was current for each row's `_source_id` at its `time`, or null.
+
+    Rows and versions are never paired. Both are reduced to one row per record and instant, and a
+    running maximum goes through those, so a record's window is bounded by the number of runs.
+    """
+    asked = rows.select("_source_id", time, F.lit(True).alias("is_asked"))
+    versions = lookup(landed, asked.select("_source_id").distinct(), "_source_id", "left_semi")
+    loads = versions.select(
+        "_source_id", F.col("_loaded_at").alias(time), F.struct(*BY_MODIFIED).alias("version")
+    )
+    so_far = Window.partitionBy("_source_id").orderBy(time)
+    answers = (
+        stack([loads, asked])
+        .groupBy("_source_id", time)
+        .agg(F.max("version").alias("version"), F.bool_or("is_asked").alias("is_asked"))
+        .withColumn("payload", F.max("version").over(so_far)["payload"])
+        .where("is_asked")
+    )
+    return lookup(rows, answers.select("_source_id", time, "payload"), ["_source_id", time])
+
+
 def latest_listed(landed: DataFrame, order: Sequence[ColumnOrName] = BY_MODIFIED) -> DataFrame:
     """`latest_version` for a source that lists everything on each run and deletes by omission."""
     identified = landed.where(F.col("_source_id").isNotNull())

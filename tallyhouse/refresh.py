@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fields import items, read_payload, time
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.text import holds
 from tallyhouse.ingest import (
@@ -96,6 +97,33 @@ def refresh_receivables(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     return replace(result, rows=_sweep_outcomes(project_billing.sweep_pages(pages), tables))
 
 
+def backfill_billing(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
+    """Land a backlog of fetched project billing, then publish the fetcher's next worklist.
+
+    There is a row per fetch, with its stamp. That of a project's latest says why it is due again.
+    """
+    result = project_billing.land_billing_backlog(warehouse, warehouse.raw("api_pages"))
+    tables = Tables(warehouse, settings)
+    due = tables.publish(sweep.billing_worklist, "worklists")
+    current = tables.read(sweep.fetched_billing).join(due, "project_id", "left")
+    latest = current.selectExpr("project_id", "loaded_at AS fetched_at", "true AS latest", "reason")
+    lists = [items(name, name, then=F.size) for name in project_billing.PULLS]
+    rows = (
+        read_payload(result.rows, [time("project_modified_at", "project_modified_date"), *lists])
+        .withColumnsRenamed({"_source_id": "project_id", "_loaded_at": "fetched_at"})
+        .join(latest, ["project_id", "fetched_at"], "left")
+        .select(
+            "project_id",
+            "fetched_at",
+            "project_modified_at",
+            *(F.col(name).cast("bigint") for name in project_billing.PULLS),
+            holds("latest").alias("is_current"),
+            F.col("reason").alias("next_reason"),
+        )
+    )
+    return replace(result, rows=rows)
+
+
 def refresh_addresses(warehouse: Warehouse, settings: Settings = DEFAULTS) -> JobResult:
     """Land billing's lists and details, then replace its customer staging table.
 

@@ -20,9 +20,13 @@ _LONG_FRACTION = r"(?<![\d.])(?=[\d.]{17})\d+\.\d"
 
 def with_bodies(pages: DataFrame) -> DataFrame:
     """Add `body`: the parsed response, or null if it isn't JSON. Of equal keys the last counts."""
-    # The parser stops after one value; wrapping it makes trailing garbage an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), "response_body", F.lit("}]")))
-    return computed_once(pages, body=F.try_variant_get(wrapped, "$[0].body", "variant"))
+    # The parser stops after one value, so the body is put in a list with its own hash behind it.
+    # Whatever else follows the value breaks the list, ends it early or takes the hash's place.
+    seal = F.xxhash64("response_body")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get("body", "$[1]", "bigint") == seal
+    body = F.when(is_whole, F.try_variant_get("body", "$[0]", "variant"))
+    return computed_once(pages, body=sealed).withColumn("body", body)
 
 
 def fails_pull() -> Column:
@@ -88,9 +92,9 @@ def page_records(pages: DataFrame, path: Column) -> DataFrame:
 
 
 def listed_records(pages: DataFrame, path: Column, id_field: str, time_field: str) -> DataFrame:
-    """`page_records` of unparsed pages, with their `_source_id` and `_modified_at`."""
+    """`page_records`, with their `_source_id` and `_modified_at`."""
     envelope = [text("_source_id", id_field), time("_modified_at", time_field)]
-    return read_variant(page_records(with_bodies(pages), path), "_item", envelope).drop("_item")
+    return read_variant(page_records(pages, path), "_item", envelope).drop("_item")
 
 
 def latest_time(records: str, field: str) -> Column:
