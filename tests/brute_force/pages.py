@@ -118,15 +118,19 @@ def ingest_billing(tables):
     for (entity, run), pages in sound.items():
         if entity not in ("customers", "subscriptions"):
             continue
-        due = set()
+        due = {}
         for record in (record for page in pages for record in objects(at(page["body"], entity))):
             own_id, time = text(record, f"{entity[:-1]}_id"), instant(record, "last_modified_time")
             yield entity, own_id, time, run, record, False
             if entity == "customers" and own_id and (not time or not cursor or time >= cursor):
-                due.add(own_id)
+                written = text(record, "last_modified_time")
+                listing = ([time] if time else [], [] if written is None else [written])
+                due[own_id] = max(due.get(own_id, listing), listing)
         for page in sound.get(("customer_detail", run), []):
             detail = at(page["body"], "customer")
             if page["request_key"] in due and isinstance(detail, dict):
+                for written in due[page["request_key"]][1]:
+                    detail = {**detail, "last_modified_time": written}
                 yield (
                     entity,
                     text(detail, "customer_id"),
