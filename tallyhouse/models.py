@@ -26,7 +26,7 @@ class Model:
     names the date column that it is `dated_by`, and is published in that order.
 
     Models that begin alike have one `first_step`: a model over the same inputs, whose rows
-    `function` takes in their place.
+    `function` takes in their place. If those are the current records of an `entity`, it says so.
     """
 
     name: str
@@ -39,6 +39,7 @@ class Model:
     shares: tuple["Model", ...] = ()
     dated_by: str | None = None
     first_step: "Model | None" = None
+    entity: str | None = None
 
     def __call__(self, *frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         if self.first_step:
@@ -53,7 +54,7 @@ class Model:
         """The model's rows, given those of its `arguments`."""
         wants_settings = "settings" in inspect.signature(self.function).parameters
         frame = self.function(*frames, settings) if wants_settings else self.function(*frames)
-        return frame.selectExpr(*_top_level(self.descriptions)) if self.columns else frame
+        return frame.selectExpr(*self.names) if self.columns else frame
 
     def describe(self, *names: str) -> dict[str, str]:
         """Descriptions of some columns, for a model that passes them on unchanged."""
@@ -63,6 +64,10 @@ class Model:
     def descriptions(self) -> dict[str, str]:
         return {**self.columns, **self.details}
 
+    @property
+    def names(self) -> list[str]:
+        return _top_level(self.descriptions)
+
     @property
     def headline(self) -> list[str]:
         return _top_level(self.columns)

@@ -3,10 +3,12 @@
     <root>/raw_<source>.parquet/entity=…/load_date=…   append-only landing tables
     <root>/ingest_log.parquet/source_name=…            run log and cursors
     <root>/feeds/<name>                                web events and ad transfers
+    <root>/upkeep/<source>-…                           what incremental staging has taken so far
     <root>/<layer>/<name>                              staging, marts, gates, reports, live tables
 """
 
 import secrets
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +31,21 @@ class Warehouse:
 
     With a base, a raw table is the base's rows plus whatever has been appended under the root.
     That is a working copy of any size for free: jobs run for real, and the base never changes. A
-    feed that has been loaded under the root takes the place of the base's.
+    feed that has been loaded under the root takes the place of the base's. Raw tables that are
+    `disabled` count as absent.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: str | None = None,
+        disabled: Collection[str] = (),
+    ):
         self.spark = spark
         self.root = root
         self.base = base
+        self.disabled = disabled
         # JSON may repeat a key. Without this, Spark would take all of such a text for unreadable.
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
@@ -48,13 +58,13 @@ class Warehouse:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return bool(self._locations(name)) or self.loaded_feed(name) is not None
+        return bool(self.locations(name)) or self.loaded_feed(name) is not None
 
     def raw(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A raw table, read with its declared schema. With `missing_ok`, absent means empty."""
         if feed := self.loaded_feed(name):
             return feed.read()
-        locations = self._locations(name)
+        locations = self.locations(name)
         if not locations and not missing_ok:
             raise FileNotFoundError(f"no table {name} in {self.base or self.root}")
         parts = [self.spark.read.schema(RAW_TABLES[name]).parquet(path) for path in locations]
@@ -79,13 +89,13 @@ class Warehouse:
 
         A checkpoint is tied to its sources, so the root is one of them even before it has any rows.
         """
-        if not self._locations(name):
+        if not self.locations(name):
             raise FileNotFoundError(f"no table {name} in {self.base or self.root}")
         storage.make_folder(self.path(name))
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         schema = PARTITIONED_LANDING if RAW_TABLES[name] == LANDING else RAW_TABLES[name]
         reader = self.spark.readStream.schema(schema).options(**options)
-        sources = (reader.parquet(_streamable(path)) for path in self._locations(name))
+        sources = (reader.parquet(_streamable(path)) for path in self.locations(name))
         return stack(sources).drop("load_date")
 
     def feed(self, name: str) -> SlicedTable:
@@ -93,7 +103,7 @@ class Warehouse:
 
     def loaded_feed(self, name: str) -> SlicedTable | None:
         """The feed that stands in for a raw table, if one has been loaded."""
-        folders = filter(None, (self.root, self.base)) if name in FEEDS else ()
+        folders = reversed(self._folders(name)) if name in FEEDS else ()
         feeds = (Warehouse(self.spark, folder).feed(name) for folder in folders)
         return next((feed for feed in feeds if feed.exists()), None)
 
@@ -111,10 +121,14 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
         return [table.name for table in tables]
 
-    def _locations(self, name: str) -> list[str]:
-        paths = (f"{folder}/{name}.parquet" for folder in (self.base, self.root) if folder)
+    def locations(self, name: str) -> list[str]:
+        """Where the rows of a raw table lie: in the base, under the root, or both."""
+        paths = (f"{folder}/{name}.parquet" for folder in self._folders(name))
         return [path for path in paths if storage.exists(path)]
 
+    def _folders(self, name: str) -> list[str]:
+        return [] if name in self.disabled else list(filter(None, (self.base, self.root)))
+
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 

@@ -19,6 +19,8 @@ from tallyhouse.models import model
 from tallyhouse.operators.versions import latest_listed
 from tallyhouse.staging.records import LOADED_AT, entity_rows, record_id, record_model
 
+BEST_VERSION = ("_modified_at", "_has_address", "_loaded_at", "payload")
+
 _CREATED = time("created_at", "created_time", "When the record was created in billing.")
 _MODIFIED = time("modified_at", "last_modified_time", "When the record last changed in billing.")
 
@@ -45,10 +47,14 @@ def customers(landed: DataFrame) -> DataFrame:
     Only detail fetches carry an address, so among equally recent versions one with an address
     wins over a list row that landed later.
     """
+    versions = rankable(entity_rows(landed, "customers"))
+    return read_payload(latest_listed(versions, BEST_VERSION), _CUSTOMER)
+
+
+def rankable(versions: DataFrame) -> DataFrame:
+    """Landed customers with all the columns of `BEST_VERSION`."""
     has_address = text("_has_address", "billing_address.address", then=F.isnotnull)
-    versions = read_payload(entity_rows(landed, "customers"), [has_address])
-    order = ["_modified_at", "_has_address", "_loaded_at", "payload"]
-    return read_payload(latest_listed(versions, order), _CUSTOMER)
+    return read_payload(versions, [has_address])
 
 
 subscriptions = record_model(

@@ -62,7 +62,8 @@ def current_model(source: str, entity: str) -> Model:
         return latest_version(entity_rows(landed, entity), version_order(source, entity))
 
     description = "The landed row of each record's current version."
-    return Model(f"current_{source}_{entity}", description, build, (f"raw_{source}",))
+    name = f"current_{source}_{entity}"
+    return Model(name, description, build, (f"raw_{source}",), entity=entity)
 
 
 def record_model(source: str, entity: str, description: str, fields: Fields) -> Model:

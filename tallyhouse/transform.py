@@ -18,7 +18,7 @@ from tallyhouse.session import concurrently, materialize
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.descriptions import described
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.staging import STAGING_MODELS
+from tallyhouse.staging import STAGING_MODELS, updates
 
 log = logging.getLogger(__name__)
 
@@ -26,39 +26,51 @@ LAYERS = {"staging": STAGING_MODELS, "marts": MARTS}
 
 
 def transform(
-    warehouse: Warehouse, settings: Settings = DEFAULTS, only: Collection[str] = ()
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    only: Collection[str] = (),
+    *,
+    incremental: bool = False,
+    count_staging: bool = False,
 ) -> JobResult:
     """Rebuild the warehouse, or `only` the models named; one result row per mart and gate.
 
     The gates run last and withdraw nothing: figures with a known flaw are of more use than
     yesterday's, as long as the run is reported as failed. What failed is kept in the `gates` layer.
+
+    An `incremental` run updates all the staging tables of landed records from the new rows alone.
+    With `count_staging`, each staging table has a result row too.
     """
     spark, tables = warehouse.spark, Tables(warehouse, settings)
-    publish_layer(tables, "staging", only)
+    staging = publish_layer(tables, "staging", only, _updated(warehouse) if incremental else ())
     marts = publish_layer(tables, "marts", only)
     gates = _run_gates(tables)
     status = (
-        F.when(F.col("kind") == "mart", "published")
+        F.when(F.col("kind") != "gate", "published")
         .when(F.col("row_count") == 0, "passed")
         .otherwise("failed")
     )
-    counts = tagged("kind", mart=row_counts(spark, marts), gate=row_counts(spark, gates))
+    kinds = {"mart": marts, "gate": gates} | ({"staging": staging} if count_staging else {})
+    counts = tagged("kind", **{kind: row_counts(spark, each) for kind, each in kinds.items()})
     name = F.col("table_name").alias("object_name")
     rows = materialize(counts.select(name, "kind", status.alias("status"), "row_count"), "summary")
     return JobResult("transform", rows, rows.where(F.col("status") == "failed"))
 
 
-def publish_layer(tables: Tables, layer: str, only: Collection[str] = ()) -> dict[str, DataFrame]:
-    """Replace a layer's tables, and return those written by name, as read back.
+def publish_layer(
+    tables: Tables, layer: str, only: Collection[str] = (), current: Collection[Model] = ()
+) -> dict[str, DataFrame]:
+    """Replace a layer's chosen tables, unless `current` already, and return them as read back.
 
     Models that aren't chosen are read as they were last published.
     """
     chosen = _buildable(tables.warehouse, layer, only)
-    for model in set(LAYERS[layer]) - set(chosen):
+    stale = [model for model in chosen if model not in current]
+    for model in set(LAYERS[layer]) - set(stale):
         tables.use_published(model, layer)
-    tables.share_inputs(chosen)
-    published = concurrently(tables.warehouse.spark, partial(tables.publish, layer=layer), chosen)
-    return {model.name: table for model, table in zip(chosen, published)}
+    tables.share_inputs(stale)
+    concurrently(tables.warehouse.spark, partial(tables.publish, layer=layer), stale)
+    return {model.name: tables.read(model) for model in chosen}
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,6 +95,11 @@ def validate(
     return [model.name for model in models]
 
 
+def _updated(warehouse: Warehouse) -> list[Model]:
+    updates.update_tables(warehouse)
+    return [member.model for member in updates.maintained(warehouse)]
+
+
 def _buildable(warehouse: Warehouse, layer: str, only: Collection[str]) -> list[Model]:
     """The chosen models of a layer, less those that need a source this business doesn't have."""
     if unknown := set(only) - {model.name for models in LAYERS.values() for model in models}:
