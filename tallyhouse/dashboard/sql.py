@@ -131,6 +131,25 @@ FROM ({_DEALS}) WHERE probability = 100 AND {equals("Test_Record", "false")}
     AND closing_date BETWEEN DATE '2025-04-14' AND {TODAY}
 """
 
+WON_REVENUE_DIFFERENCES = f"""
+WITH sides AS (
+    SELECT *, outcome = 'won' AND NOT is_test AS mart,
+        definition = 'stage_list' OR {equals("Test_Record", "false")} AS is_real,
+        coalesce(if(definition = 'stage_list', won, probability = 100), false) AND is_real
+            AND closing_date IS NOT NULL AS dashboard
+    FROM ({_DEALS}), (VALUES ('probability'), ('stage_list')) definitions(definition)
+    WHERE closed_date BETWEEN DATE '2025-05-01' AND DATE '2026-09-30')
+SELECT definition, date_trunc('month', closed_date)::DATE AS month,
+    CASE WHEN mart AND dashboard THEN 'agrees' WHEN closing_date IS NULL THEN 'no_closing_date'
+        WHEN is_test OR NOT is_real THEN 'test_flag' ELSE 'won_rule' END AS cause,
+    count(*) FILTER (mart) AS mart_deals,
+    coalesce(sum(amount) FILTER (mart), 0)::{MONEY} AS mart_amount,
+    count(*) FILTER (dashboard) AS dashboard_deals,
+    coalesce(sum(amount) FILTER (dashboard), 0)::{MONEY} AS dashboard_amount,
+    (mart_amount - dashboard_amount)::{MONEY} AS difference
+FROM sides WHERE mart OR dashboard GROUP BY 1, 2, 3
+"""
+
 WRITTEN_BUSINESS = f"""
 SELECT deal_id, deal_name, owner_name, stage,
     coalesce({day("DE_Completed")}, {day("DE_Complete_Date")}) AS design_completed_on,

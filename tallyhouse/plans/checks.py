@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.checks import device_charges, discounts, expected_feeds, old_books
+from tallyhouse.checks import device_charges, discounts, expected_feeds, old_books, won_revenue
 from tallyhouse.checks.freshness import warehouse_freshness
+from tallyhouse.checks.payload_fields import warehouse_profile
 from tallyhouse.checks.statements import statement_differences
 from tallyhouse.extract import (
     close_workbooks,
@@ -118,3 +119,15 @@ def _old_books(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     outline = legacy_exports.outline(legacy_exports.report_rows(exports))
     rows = materialize(legacy_exports.with_section_paths(outline), "outline")
     return materialize(old_books.book_years(exports.drop("file_bytes"), rows), "years"), rows
+
+
+def reconcile_won_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each settled month's won revenue differs between the sales mart and the dashboard."""
+    return Tables.over(spark, data_dir, settings).build(won_revenue.won_revenue_differences)
+
+
+def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the sources have sent, with its types, fill rate and when it was seen."""
+    return warehouse_profile(Warehouse.over(spark, data_dir))

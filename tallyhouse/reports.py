@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.checks import device_charges, discounts
+from tallyhouse.checks import device_charges, discounts, won_revenue
 from tallyhouse.dashboard import deals, estimates, scorecard, snapshots, subscriptions, win_model
 from tallyhouse.marts import audit, close, customers, goals, labor, marketing, phone_index
 from tallyhouse.matching import profiles
@@ -30,6 +30,7 @@ REPORTS = {
         marketing.marketing_cost_per_deal,
         device_charges.reconcile_device_charges,
         discounts.check_discount_schedule,
+        won_revenue.won_revenue_differences,
         scorecard.operating_scorecard,
         scorecard.closed_revenue,
         scorecard.written_business,

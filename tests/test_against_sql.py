@@ -109,6 +109,7 @@ STATEMENTS = {
     checks.reconcile_device_charges: checks_sql.DEVICE_BILL,
     checks.check_discount_schedule: checks_sql.SCHEDULE_GAPS,
     checks.check_statements_tie: checks_sql.STATEMENT_DIFFERENCES,
+    checks.reconcile_won_revenue: dashboard_sql.WON_REVENUE_DIFFERENCES,
     streams.stream_latest_state: streaming_sql.CRM_STATE,
     streams.stream_timecard_hours: streaming_sql.DAILY_HOURS,
     streams.stream_web_sessions: streaming_sql.SESSION_TOTALS,
