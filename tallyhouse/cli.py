@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse import refresh
+from tallyhouse import nightly, refresh
 from tallyhouse.checks.expected_feeds import check_expected_feeds
+from tallyhouse.checks.payload_fields import warehouse_profile
 from tallyhouse.ingest import (
     billing,
     budgets,
@@ -33,7 +34,7 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import Settings, read_settings
 from tallyhouse.sources.files import read_drop_folder, stream_drop_folder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import file_drop, latest_state, timecard_hours, web_sessions
+from tallyhouse.streaming import api_pages, file_drop, latest_state, timecard_hours, web_sessions
 from tallyhouse.transform import transform, validate
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,7 @@ REFRESHES = {
     "audit": refresh.refresh_audit,
     "budgets": refresh.refresh_budgets,
     "receivables": refresh.refresh_receivables,
+    "billing-backlog": refresh.backfill_billing,
     "addresses": refresh.refresh_addresses,
 }
 LIVE_TABLES = {
@@ -96,6 +98,14 @@ class Commands:
         self.warehouse = Warehouse(spark, options.root, options.base)
         self.exit_code = 0
 
+    def nightly(self) -> None:
+        options = self.options
+        files = read_drop_folder(self.spark, options.folder) if options.folder else None
+        result = nightly.run_nightly(
+            self.warehouse, self.settings, options.sources, files, options.incremental
+        )
+        self._note(result)
+
     def land_pages(self) -> None:
         pages = self.warehouse.raw("api_pages")
         for source in self.options.sources:
@@ -131,7 +141,7 @@ class Commands:
         if self.options.validate:
             log.info("%d models are valid", len(validate(*arguments)))
             return
-        result = transform(*arguments)
+        result = transform(*arguments, incremental=self.options.incremental)
         result.rows.show(truncate=False)
         self._note(result)
 
@@ -149,6 +159,15 @@ class Commands:
     def check_feeds(self) -> None:
         self._note(check_expected_feeds(self.warehouse, [self.settings.now]))
 
+    def profile_fields(self) -> None:
+        profile = warehouse_profile(self.warehouse)
+        self.warehouse.table("reports", "payload_fields").replace(profile).show()
+
+    def stream_pages(self) -> None:
+        api_pages.follow(self.warehouse, self.options.every).awaitTermination()
+        for result in api_pages.land_waiting(self.warehouse) if self.options.ended else ():
+            self._note(result)
+
     def stream(self) -> None:
         follow = LIVE_TABLES[self.options.name]
         follow(self.warehouse, self.options.every, self.options.files_per_batch).awaitTermination()
@@ -182,6 +201,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     instead_of_table = "read this folder tree instead of the drop_files table"
     how_often = "such as '5 minutes'; without it, stop once caught up"
+    from_new_rows = "update staging from newly landed rows instead of rebuilding it"
+
+    command = commands.add_parser("nightly", help="land every source, then run the transform")
+    command.add_argument("--sources", nargs="+", choices=nightly.SOURCES, default=nightly.SOURCES)
+    command.add_argument("--folder", help=instead_of_table)
+    command.add_argument("--incremental", action="store_true", help=from_new_rows)
+    command.set_defaults(run=Commands.nightly)
 
     command = commands.add_parser("land-pages", help="land saved API responses")
     command.add_argument("sources", nargs="+", choices=CURSOR_JOBS | WHOLE_PULL_JOBS | SWEEP_JOBS)
@@ -209,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("transform", help="publish staging and marts, then run the gates")
     command.add_argument("models", nargs="*", help="rebuild only these")
     command.add_argument("--validate", action="store_true", help="analyze only; write nothing")
+    command.add_argument("--incremental", action="store_true", help=from_new_rows)
     command.set_defaults(run=Commands.transform)
 
     command = commands.add_parser("refresh", help="land one mart's new input and republish it")
@@ -225,6 +252,15 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("check-feeds", help="find expected feeds that have never landed")
     command.set_defaults(run=Commands.check_feeds)
 
+    command = commands.add_parser("profile-fields", help="list the fields that the sources send")
+    command.set_defaults(run=Commands.profile_fields)
+
+    command = commands.add_parser("stream-pages", help="land each pull once it has ended")
+    when = command.add_mutually_exclusive_group()
+    when.add_argument("--every", help=how_often)
+    when.add_argument("--ended", action="store_true", help="the last run is complete as well")
+    command.set_defaults(run=Commands.stream_pages)
+
     command = commands.add_parser("stream", help="keep a live table current")
     command.add_argument("name", choices=LIVE_TABLES)
     command.add_argument("--every", help=how_often)

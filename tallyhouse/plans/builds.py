@@ -1,21 +1,63 @@
 """Whole builds, and refreshes that run from new input through to a published mart."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse import nightly
+from tallyhouse.ingest.arrivals import FOR_EVER
+from tallyhouse.ingest.landing import copy_by_load_date
 from tallyhouse.marts.cash import kpi_cash
 from tallyhouse.models import Tables
-from tallyhouse.operators.joins import tagged
+from tallyhouse.operators.joins import stack, tagged
 from tallyhouse.refresh import refresh_audit, refresh_cash
+from tallyhouse.session import concurrently, scratch_path
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.staging.updates import update_tables, update_with_report
 from tallyhouse.transform import publish_layer, row_counts, transform
 
+# The morning transforms of three weeks ago and of the last report.
+STAGING_CUTS = (datetime(2026, 9, 23, 9, 15, tzinfo=UTC), DEFAULTS.last_report_at)
+# The file jobs are the last of the night's ingests.
+NIGHT = replace(DEFAULTS, files_loaded_at=DEFAULTS.now.replace(hour=6, minute=50))
+
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every staging table; one row per table, with its number of rows."""
     return row_counts(spark, publish_layer(Tables.over(spark, data_dir), "staging"))
 
 
+def update_staging(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = STAGING_CUTS
+) -> DataFrame:
+    """Build staging as of the first cut, then update it to each later cut and to the present.
+
+    There is a row per update and table, with what that update changed.
+    """
+    given, copies = Warehouse.over(spark, data_dir), scratch_path(spark, "landing")
+
+    def copy(table: str) -> None:
+        copy_by_load_date(given.raw(table), f"{copies}/{table}.parquet", cuts[0].date())
+
+    concurrently(spark, copy, list(filter(given.has, (f"raw_{source}" for source in SOURCES))))
+    warehouse = Warehouse.over(spark, copies)
+    update_tables(warehouse, cuts[0])
+    return stack(
+        update_with_report(warehouse, cut).select(F.lit(number).alias("update_no"), "*")
+        for number, cut in enumerate([*cuts[1:], FOR_EVER], 1)
+    )
+
+
+def run_nightly(spark: SparkSession, data_dir: str, settings: Settings = NIGHT) -> DataFrame:
+    """Land every source and run the transform; a row per ingest, staging table, mart and gate."""
+    return nightly.run_nightly(Warehouse.over(spark, data_dir), settings).or_warn()
+
+
 def transform_warehouse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

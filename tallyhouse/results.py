@@ -24,15 +24,16 @@ class JobResult:
     problems: DataFrame
 
     def or_raise(self) -> DataFrame:
-        if summary := self._summary():
+        if summary := self.summary():
             raise JobFailed(summary)
         return self.rows
 
     def or_warn(self) -> DataFrame:
-        if summary := self._summary():
+        if summary := self.summary():
             log.warning(summary)
         return self.rows
 
-    def _summary(self) -> str | None:
+    def summary(self) -> str | None:
+        """One line on the problems, if there are any."""
         count, example = self.problems.selectExpr("count(*)", "min(to_json(struct(*)))").first()
         return f"{self.job} finished with {count} problem(s), such as {example}" if count else None
