@@ -129,7 +129,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     """Every match, with its place and paragraph, in the documents where any could be reported."""
     opening = (f"(?:{kind.pattern})" for kind in KINDS if kind.is_strong or kind.role == "secret")
     suspects = (
-        docs.where(F.col("text").rlike("|".join(opening)))
+        docs.where(_has_clue() & F.col("text").rlike("|".join(opening)))
         .select(document_key().alias("key"), "text")
         .distinct()
     )
@@ -150,6 +150,13 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_clue() -> Column:
+    """A cheap test that no text with a secret or strong part fails, and that most others do."""
+    text = F.col("text")
+    has_long_run = text.rlike("(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20}")
+    return text.contains(":") | text.contains("=") | has_long_run
+
+
 def _matches(kind: Kind, rank: int) -> Column:
     """The length of each match and of the gap before it, from which a running sum gives places."""
 
