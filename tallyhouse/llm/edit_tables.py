@@ -29,7 +29,7 @@ TRUNCATED, UNUSABLE = 4, 8
 SYMBOLS = range(UNUSABLE + 1)
 BLOCK = 4
 
-type Costs = tuple[int, ...]
+Costs = tuple[int, ...]
 
 
 def due_after(state: int) -> int:

@@ -38,7 +38,7 @@ class Block(NamedTuple):
 
 
 # From some anchors, a block and their scores to one mask per band: the candidates that it admits.
-type Bands = Callable[[pa.RecordBatch, Block, np.ndarray], Iterator[np.ndarray]]
+Bands = Callable[[pa.RecordBatch, Block, np.ndarray], Iterator[np.ndarray]]
 
 
 def mine_hard_negatives(
