@@ -113,6 +113,9 @@ class PageTree(HTMLParser):
             return
 
         attributes = {name: value or "" for name, value in attrs}
+        if tag in HEADINGS:
+            # A heading's id is made from its words, as in "cookies", and says nothing of its place.
+            attributes.pop("id", None)
         is_shown = is_shown and tag not in UNSEEN and not _is_hidden(attributes)
         if is_block and is_shown:
             node = self._node_for(tag, attributes, node)
@@ -193,14 +196,16 @@ class PageTree(HTMLParser):
         self.blocks = [(merged[node.path], text) for node, text in self.blocks]
 
     def _settle_furniture(self) -> None:
-        """All within furniture is furniture. But a box with the title and most text is the page."""
+        """All within furniture is furniture. But a box around the article isn't, by any name."""
         chars = [node.chars for node in self.nodes]
         has_title = [node.has_title for node in self.nodes]
+        has_article = [n.tag == "main" or (n.has_title and n.in_article) for n in self.nodes]
         for node in reversed(self.nodes[1:]):
             chars[node.parent.place] += chars[node.place]
             has_title[node.parent.place] |= has_title[node.place]
-        for node in self.nodes[1:]:
-            is_page = has_title[node.place] and 2 * chars[node.place] > chars[0]
+            has_article[node.parent.place] |= has_article[node.place]
+        for at, node in enumerate(self.nodes[1:], 1):
+            is_page = has_article[at] or (has_title[at] and 2 * chars[at] > chars[0])
             is_page &= node.tag not in ("aside", "footer", "header", "nav")
             node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_page)
 

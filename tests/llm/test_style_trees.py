@@ -124,6 +124,9 @@ def test_the_shared_pages_give_exactly_their_articles(spark, data_dir):
         ("<p hidden>a<p>b<i style='display: none'>c</i><noscript><p>d</noscript>e", ["be"]),
         ("<ul class=menu><li>a<li>b</ul></div></b><li>c<li>d", ["c", "d"]),
         ("<pre><span class=comment># kept</span></pre><p class=download>a", ["# kept", "a"]),
+        ("<h2 id=cookies>Baking</h2><p id=cookies>Accept them", ["Baking"]),
+        ("<article class=comments-open><h1>T</h1></article><div id=comments>Longer", ["T"]),
+        ("<div class=sidebar-left><main>a</main><div class=sidebar>Longer", ["a"]),
         ("1 < 2 <![x y]> &#" + "9" * 5000 + "; <script>never closed", ["1 < 2 \ufffd"]),
     ],
 )
