@@ -4,12 +4,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tallyhouse import nightly, refresh
 from tallyhouse.checks.expected_feeds import check_expected_feeds
 from tallyhouse.checks.payload_fields import warehouse_profile
+from tallyhouse.checks.staging_paths import path_findings
 from tallyhouse.ingest import (
     billing,
     budgets,
@@ -160,8 +162,11 @@ class Commands:
         self._note(check_expected_feeds(self.warehouse, [self.settings.now]))
 
     def profile_fields(self) -> None:
-        profile = warehouse_profile(self.warehouse)
-        self.warehouse.table("reports", "payload_fields").replace(profile).show()
+        report = partial(self.warehouse.table, "reports")
+        profile = report("payload_fields").replace(warehouse_profile(self.warehouse))
+        findings = path_findings(profile, self.settings.field_quiet_days)
+        doubtful = "status NOT IN ('ok', 'no_records')"
+        report("staging_paths").replace(findings).where(doubtful).show(truncate=False)
 
     def stream_pages(self) -> None:
         api_pages.follow(self.warehouse, self.options.every).awaitTermination()

@@ -113,6 +113,14 @@ def describe(*field_lists: Fields) -> dict[str, str]:
     return {field.name: field.description for field in fields if not field.name.startswith("_")}
 
 
+def scalar_paths(fields: Fields, within: str = "$") -> dict[str, list[str]]:
+    """For each field that is a single value, its alternatives as JSON paths."""
+    scalars = (field for field in _stored(fields) if field.kind not in ("items", "json"))
+    return {
+        field.name: [".".join([within, *keys]) for keys in field.alternatives] for field in scalars
+    }
+
+
 def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") -> DataFrame:
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
     wanted = [(path, field.kind) for field in _stored(fields) for path in field.alternatives]

@@ -2,7 +2,7 @@
 
 import inspect
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
@@ -27,6 +27,7 @@ class Model:
 
     Models that begin alike have one `first_step`: a model over the same inputs, whose rows
     `function` takes in their place. If those are the current records of an `entity`, it says so.
+    `paths` gives, for each column that is read from a payload, the JSON paths that are tried.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Model:
     dated_by: str | None = None
     first_step: "Model | None" = None
     entity: str | None = None
+    paths: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __call__(self, *frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         if self.first_step:

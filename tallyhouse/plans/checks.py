@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.checks import device_charges, discounts, expected_feeds, old_books, won_revenue
 from tallyhouse.checks.freshness import warehouse_freshness
 from tallyhouse.checks.payload_fields import warehouse_profile
+from tallyhouse.checks.staging_paths import path_findings
 from tallyhouse.checks.statements import statement_differences
 from tallyhouse.extract import (
     close_workbooks,
@@ -131,3 +132,11 @@ def reconcile_won_revenue(
 def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the sources have sent, with its types, fill rate and when it was seen."""
     return warehouse_profile(Warehouse.over(spark, data_dir))
+
+
+def check_staging_paths(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each staging column of a record, whether the source sends the field that it reads."""
+    profile = materialize(profile_payload_fields(spark, data_dir), "profile")
+    return path_findings(profile, settings.field_quiet_days)

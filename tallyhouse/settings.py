@@ -45,6 +45,8 @@ class Settings:
     newest_support_invoice_only: bool = False
     # Billing of a settled project is fetched again once in this many days.
     recheck_days: int = 7
+    # A field that no record has had for this many days counts as no longer sent.
+    field_quiet_days: int = 30
     # Deals created earlier have no usable stage history.
     stage_history_since: date = date(2023, 1, 1)
     # When the subscription leak was last reported; its movement is shown from then.

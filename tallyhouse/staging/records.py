@@ -14,6 +14,7 @@ from tallyhouse.functions.fields import (
     read_items,
     read_payload,
     renamed,
+    scalar_paths,
 )
 from tallyhouse.models import Model
 from tallyhouse.operators.versions import BY_LOAD, BY_MODIFIED, latest_version
@@ -74,7 +75,8 @@ def record_model(source: str, entity: str, description: str, fields: Fields) ->
         return read_payload(current, fields)
 
     step, columns = current_model(source, entity), describe(fields)
-    return Model(f"{source}_{entity}", description, build, step.inputs, columns, first_step=step)
+    name, paths = f"{source}_{entity}", scalar_paths(fields)
+    return Model(name, description, build, step.inputs, columns, first_step=step, paths=paths)
 
 
 def child_model(
@@ -102,4 +104,6 @@ def child_model(
         return then(rows) if then else rows
 
     step, columns = current_model(source, entity), describe(parent, child, added)
-    return Model(name, description, build, step.inputs, columns, dated_by=dated_by, first_step=step)
+    paths = scalar_paths(parent) | scalar_paths(child, f"$.{list_path}[]")
+    options = {"dated_by": dated_by, "first_step": step, "paths": paths}
+    return Model(name, description, build, step.inputs, columns, **options)

@@ -1,4 +1,5 @@
 from tallyhouse.checks.payload_fields import warehouse_profile
+from tallyhouse.cli import main
 from tallyhouse.functions.fields import read_payload, text
 from tests.helpers import add_rows, at, frame, landed, rows
 
@@ -28,6 +29,30 @@ def test_a_profile_worked_out_by_hand(warehouse):
     }
 
 
+def test_columns_whose_field_is_not_sent_are_found(warehouse, tmp_path):
+    deals = [
+        landed("deals", "1", {"Amount": 5, "Stage": "Won", "Deal_Name": {"text": "Roof"}}),
+        landed("deals", "2", {"Total": 7, "Stage": "Won"}, loaded=9),
+    ]
+    invoices = [landed("invoice", "1", {"Line": [{"Amount": 1}]})]
+    add_rows(warehouse, raw_crm=deals, raw_ledger=invoices)
+    (tmp_path / "own.toml").write_text("field_quiet_days = 7")
+    folders = ["--root", warehouse.root, "--base", warehouse.base]
+    options = ["--as-of", "2026-10-14", "--settings", str(tmp_path / "own.toml")]
+    assert main([*folders, *options, "profile-fields"], warehouse.spark) == 0
+
+    findings = rows(warehouse.table("reports", "staging_paths").read())
+    status = {f"{table}.{column}": finding for table, column, *_, finding in findings}
+    assert status.items() >= {
+        "crm_deals.stage": "ok",
+        "crm_deals.amount": "stopped",
+        "crm_deals.deal_name": "no_value",
+        "crm_deals.probability": "never_sent",
+        "crm_leads.email": "no_records",
+        "invoice_lines.amount": "ok",
+    }.items()
+
+
 def test_a_warehouse_without_rows_has_no_fields(warehouse):
     assert rows(warehouse_profile(warehouse)) == []
 
