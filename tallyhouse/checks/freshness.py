@@ -40,7 +40,9 @@ WATCHED_TABLES = (
 def warehouse_freshness(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """`feed_freshness` for the sources that a warehouse has."""
     tables = {name: warehouse.raw(name) for name in WATCHED_TABLES if warehouse.has(name)}
-    return feed_freshness(tables, warehouse.raw("ingest_log", missing_ok=True), settings)
+    is_disabled = F.concat(F.lit("raw_"), "source_name").isin(*warehouse.disabled)
+    run_log = warehouse.raw("ingest_log", missing_ok=True).where(~is_disabled)
+    return feed_freshness(tables, run_log, settings)
 
 
 def feed_freshness(

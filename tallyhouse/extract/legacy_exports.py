@@ -8,8 +8,9 @@ from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.text import capture, holds, non_empty, or_empty
 from tallyhouse.operators.documents import Reading
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sections import chunk_of, with_open_sections
+from tallyhouse.operators.sections import with_open_sections
 from tallyhouse.session import materialize
+from tallyhouse.settings import MEBIBYTE
 from tallyhouse.sources.delimited import delimited_records, is_filled
 from tallyhouse.sources.files import LEGACY_FOLDERS, has_extension, under
 
@@ -50,11 +51,11 @@ def report_rows(files: DataFrame) -> DataFrame:
 
     `kind` is section, total, grand_total or data, `cells` are named after the header, and
     `truncated` tells whether the exporter cut the file off. Only decoding is one task per file: the
-    records are then dealt out in chunks, and each file's layout is joined to them.
+    records are stored in small row groups that any task can read, and each file's layout is joined
+    to them.
     """
     first = or_empty(F.get("cells", 0))
-    chunks = _records(files, "csv").withColumn("chunk", chunk_of("row_no"))
-    records = materialize(chunks.hint("rebalance", "file_id", "chunk").drop("chunk"), "records")
+    records = materialize(_records(files, "csv"), "records", **{"parquet.block.size": MEBIBYTE})
     body = (
         lookup(records, _layouts(records), "file_id", "inner")
         .where((F.col("row_no") > F.col("header_rows")) & is_filled())

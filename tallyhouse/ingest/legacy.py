@@ -18,6 +18,7 @@ from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.files import has_extension, is_larger_than, only
 from tallyhouse.sources.tables import SlicedTable
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.staging import books
 
 _FROM_NAME = ("report", "basis", "period_start", "period_end", "as_of_date")
 
@@ -95,7 +96,9 @@ def _land_rows(load: FileLoad, rows: DataFrame) -> DataFrame:
     payload = to_payload(*fields, row="row_no", cells=as_map("cells"))
     row_key = F.concat_ws(":", "file_id", "row_no")
     new_rows = load.about(rows, "file_key", *_FROM_NAME, "target_table")
-    load.land(as_records(new_rows, F.col("target_table"), row_key, "row_no", payload))
+    is_sales = F.col("report") == books.SALES_REPORT
+    entity = F.when(is_sales, books.SALES_LINES).otherwise(F.col("target_table"))
+    load.land(as_records(new_rows, entity, row_key, "row_no", payload))
 
     counts = new_rows.groupBy("file_id").agg(
         F.count("*").alias("rows_landed"), F.bool_or("truncated").alias("truncated")

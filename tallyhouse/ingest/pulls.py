@@ -27,6 +27,7 @@ _LOG_SCHEMA = f"{INGEST_LOG}, cursor_before timestamp"
 _EXAMINED = "examined_pulls"
 _EXAMINED_SCHEMA = "entity string, _run_id string, pages bigint, failed boolean"
 _PULL = ["entity", "_run_id"]
+_SHEAF = 64
 
 
 def stored_cursors(run_log: DataFrame) -> DataFrame:
@@ -236,7 +237,9 @@ class PullLoad:
 
 def _parsed(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
     """Each page once, stored with its `body`, whether it `failed`, and its `newest` time."""
-    pages = with_bodies(pages.dropDuplicates([*_PULL, "page_no"]))
+    # Neighbouring pages stay together, or every task would land a small file of every entity.
+    sheaves = pages.selectExpr("*", f"page_no div {_SHEAF} AS sheaf").repartition(*_PULL, "sheaf")
+    pages = with_bodies(sheaves.dropDuplicates([*_PULL, "sheaf", "page_no"]).drop("sheaf"))
     newest = F.lit(None).cast("timestamp")
     if timed_by:
         path, time_field = timed_by

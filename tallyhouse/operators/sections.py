@@ -17,11 +17,7 @@ from tallyhouse.operators.python_rows import shipped
 CHUNK_ROWS = 4096
 PATH = "section_path"
 
-type Path = tuple[str, ...]
-
-
-def chunk_of(order: str, rows: int = CHUNK_ROWS) -> Column:
-    return F.floor(F.col(order) / rows)
+Path = tuple[str, ...]
 
 
 def with_open_sections(
@@ -38,7 +34,8 @@ def with_open_sections(
     or neither if both are null. Closing ends the innermost section of that name, ignoring case, and
     all within it; if none is open, nothing happens. `rows` are read twice.
     """
-    chunk = F.struct(F.col(document).alias("document"), chunk_of(order, chunk_rows).alias("number"))
+    number = F.floor(F.col(order) / chunk_rows)
+    chunk = F.struct(F.col(document).alias("document"), number.alias("number"))
     marked = rows.withColumns({"_chunk": chunk, "_opens": opens, "_closes": closes})
 
     is_step = F.isnotnull("_opens") | F.isnotnull("_closes")

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.storage import TemporaryFolder
+from tallyhouse.sources.storage import UNMARKED, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,13 +66,13 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(frame: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute `frame` once, into a scratch table.
+def materialize(frame: DataFrame, label: str = "rows", **options: int | str) -> DataFrame:
+    """Compute `frame` once, into a scratch table that is written with these `options`.
 
     This cuts the lineage and survives lost executors. It also tells the planner the true size,
     so a later join broadcasts the result only if it really is small.
     """
-    return _stored(frame, scratch_path(frame.sparkSession, label))
+    return _stored(frame, scratch_path(frame.sparkSession, label), **options)
 
 
 class Relay:
@@ -106,8 +106,8 @@ def concurrently[T, R](
         return [job.result() for job in running]
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _stored(frame: DataFrame, path: str, **options: int | str) -> DataFrame:
+    frame.write.options(**UNMARKED, **options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

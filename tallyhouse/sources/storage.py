@@ -4,6 +4,9 @@ import uuid
 
 from pyspark import SparkContext
 
+# Write options for a folder that needs no _SUCCESS file, because its reader knows it to be whole.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class TemporaryFolder:
     """A newly made folder with a name of its own. It goes when the application ends, at latest."""

@@ -52,7 +52,7 @@ class Table:
         """Publish `rows`, as they stand after a `batch` if given, and return them as read back."""
         schema = described(rows.schema, columns or {})
         folder = self._new_version()
-        rows.to(schema).write.parquet(folder)
+        rows.to(schema).write.options(**storage.UNMARKED).parquet(folder)
         self._commit(folder, schema, description=description, batch=batch)
         return self.spark.read.schema(schema).parquet(folder)
 

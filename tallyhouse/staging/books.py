@@ -32,8 +32,9 @@ from tallyhouse.operators.versions import (
 from tallyhouse.staging.records import LOADED_AT, entity_rows, record_id
 
 SALES_REPORT = "sales-by-customer-detail"
-# That report's landing tables: the one that earlier loads filled, and the one named after it.
-SALES_TABLES = ("legacy_sales_lines", "qbd_sales_by_customer_detail")
+SALES_LINES = "legacy_sales_lines"
+# Some earlier loads put that report's lines in a table named after it, like any other report's.
+SALES_TABLES = (SALES_LINES, "qbd_sales_by_customer_detail")
 
 
 def _printed_number(cell: Column, as_type: str, ignore: str = ",") -> Column:

@@ -34,6 +34,7 @@ JOBS = {
     "timecards": timecards.land_timecards,
 }
 _PULL = ["source_name", "entity", "_run_id"]
+_BUDGETS = ("ledger", budgets.BUDGETS)
 
 
 def follow(
@@ -106,8 +107,8 @@ def _land(warehouse: Warehouse, pages: DataFrame) -> list[JobResult]:
     saved = pages.withColumnRenamed("run_id", "_run_id").groupBy(_PULL)
     pulls = saved.agg(F.count_distinct("page_no").alias("pages"))
     new = pulls.join(examined_pulls(warehouse), [*_PULL, "pages"], "left_anti")
-    jobs = {
-        budgets.land_budgets if (source, entity) == ("ledger", budgets.BUDGETS) else JOBS[source]
-        for source, entity in new.select("source_name", "entity").distinct().collect()
-    }
-    return concurrently(warehouse.spark, lambda land: land(warehouse, pages), jobs)
+    feeds = set(map(tuple, new.select("source_name", "entity").distinct().collect()))
+    jobs = {JOBS[source] for source, _ in feeds - {_BUDGETS}}
+    results = concurrently(warehouse.spark, lambda land: land(warehouse, pages), jobs)
+    # Budgets share the ledger's tables, which take one writer at a time.
+    return [*results, budgets.land_budgets(warehouse, pages)] if _BUDGETS in feeds else results

@@ -4,6 +4,7 @@ from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from tallyhouse import Warehouse, build_session
 
@@ -12,6 +13,22 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to run on")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def executors_lack_the_package():
+    """Local workers could import the library, so refuse to send them any of it just by name."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def by_value_only(pickler, value):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and hasattr(value, "__name__"):
+            assert not str(getattr(value, "__module__", "")).startswith("tallyhouse"), value
+        return reduced
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", by_value_only)
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     conf = {

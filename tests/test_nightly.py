@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import nightly
 from tallyhouse.cli import NEEDS_ATTENTION, main
-from tests.helpers import add_rows, landed, page, rows
+from tests.helpers import add_rows, at, landed, page, rows
 
 
 def test_a_failure_stops_no_other_job_and_the_next_night_makes_up_for_it(warehouse, monkeypatch):
@@ -16,6 +16,7 @@ def test_a_failure_stops_no_other_job_and_the_next_night_makes_up_for_it(warehou
     add_rows(
         warehouse,
         raw_ledger=[landed("invoice", "1", {})],
+        ingest_log=[("ledger", "invoice", "long ago", 1, at(1), None)],
         raw_crm=[landed("deals", "old", {})],
         api_pages=[
             page("crm", "deals", 14, 1, {"data": [{"id": "new"}]}),

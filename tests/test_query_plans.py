@@ -14,6 +14,7 @@ from tallyhouse.plans.extract import (
     extract_statement_lines,
     extract_tiered_invoices,
 )
+from tallyhouse.sources.files import only, read_drop_folder
 from tallyhouse.staging import books, crm, ledger, timecards, web
 from tests.helpers import assert_same_rows
 
@@ -72,8 +73,22 @@ def test_the_freshness_check_reads_no_payloads(spark, data_dir):
     assert "payload" not in plan(check_freshness(spark, data_dir))
 
 
-@pytest.mark.parametrize(
-    "read", [extract_sectioned_reports, extract_statement_lines, extract_tiered_invoices]
-)
+@pytest.mark.parametrize("read", [extract_statement_lines, extract_tiered_invoices])
 def test_the_rows_of_a_document_are_shuffled_once(spark, data_dir, read):
     assert plan(read(spark, data_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_the_rows_of_an_export_are_shuffled_once_and_by_chunk(spark, data_dir, capsys):
+    extract_sectioned_reports(spark, data_dir).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
+    [of_rows] = (arguments for columns, arguments in shuffles if "cells" in columns)
+    assert of_rows.startswith("hashpartitioning(_chunk")
+
+
+def test_wanted_files_are_joined_with_the_listing_and_then_opened(spark, tmp_path):
+    for name in ("wanted", "skipped"):
+        (tmp_path / f"{name}.csv").write_text(name)
+    listed = read_drop_folder(spark, str(tmp_path))
+    opened = only(listed, listed.where("size_bytes != 7"))
+    assert not re.findall(r"wanted\.csv|content", plan(opened))
+    assert re.findall(r"ArrowEvalPython|LeftSemi", plan(opened)) == ["ArrowEvalPython", "LeftSemi"]
