@@ -157,7 +157,9 @@ def refresh_addresses(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Jo
             holds("is_indexed").alias("is_indexed"),
         )
     )
-    return replace(result, rows=rows)
+    # Spark takes two scans of one folder for the same, even if it has grown between them. Left
+    # unstored, the rows of two runs would show one cursor when they are read together.
+    return replace(result, rows=materialize(rows, "addresses"))
 
 
 def _refresh(
