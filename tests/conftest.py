@@ -2,6 +2,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
+from types import FunctionType
+from typing import TypeAliasType
 
 import pytest
 from pyspark import cloudpickle
@@ -20,8 +22,8 @@ def executors_lack_the_package():
 
     def by_value_only(pickler, value):
         reduced = reduce(pickler, value)
-        if reduced is NotImplemented and hasattr(value, "__name__"):
-            assert not str(getattr(value, "__module__", "")).startswith("tallyhouse"), value
+        if reduced is NotImplemented and isinstance(value, type | FunctionType | TypeAliasType):
+            assert not str(value.__module__).startswith("tallyhouse"), value
         return reduced
 
     with pytest.MonkeyPatch.context() as patch:
