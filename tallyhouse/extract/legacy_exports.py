@@ -57,7 +57,7 @@ def report_rows(files: DataFrame) -> DataFrame:
     first = or_empty(F.get("cells", 0))
     records = materialize(_records(files, "csv"), "records", **{"parquet.block.size": MEBIBYTE})
     body = (
-        lookup(records, _layouts(records), "file_id", "inner")
+        lookup(records, materialize(_layouts(records), "layouts"), "file_id", "inner")
         .where((F.col("row_no") > F.col("header_rows")) & is_filled())
         .withColumn("label", F.when(F.col("is_labelled"), non_empty(first)))
     )
@@ -131,11 +131,14 @@ def _layouts(records: DataFrame) -> DataFrame:
 
     is_labelled = in_row(1, starts_blank)
     second_header = in_row(2, F.when(starts_blank & is_filled() & ~has_number, F.col("cells")))
-    files = records.groupBy("file_id").agg(
+    tops = records.selectExpr(
+        "file_id", "row_no", "size(cells) AS width", "if(row_no <= 2, cells, NULL) AS cells"
+    )
+    files = tops.groupBy("file_id").agg(
         is_labelled.alias("is_labelled"),
         in_row(1, F.col("cells")).alias("header"),
         F.when(is_labelled, second_header).alias("second_header"),
-        F.max(F.size("cells")).alias("width"),
+        F.max("width").alias("width"),
         (F.max("row_no") > EXPORT_ROW_LIMIT).alias("truncated"),
     )
     return files.select(
