@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import ColumnOrName, column, holds
-from tallyhouse.ingest.landing import Landing, landed_rows
+from tallyhouse.ingest.landing import Landing, landed_since
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.tuning import spread
 from tallyhouse.results import JobResult
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, materialize_observed
 from tallyhouse.sources.api_pages import fails_pull, latest_time, list_at, with_bodies
 from tallyhouse.sources.schemas import INGEST_LOG
 from tallyhouse.sources.warehouse import Warehouse
@@ -68,7 +70,9 @@ class PullLoad:
     cursor moves with each pull. A `full_refresh` ignores cursors, and goes over all pulls again.
 
     New pages are parsed once, and stored with their `body`. All else here has one row per pull, so
-    the number of runs bounds it, and it is kept in one partition to spare it any shuffle.
+    the number of runs bounds it, and it is kept in one partition to spare it any shuffle. Which
+    pulls are open, and since when, is observed while those rows are stored. Later scans get that as
+    plain filters, so they skip the partitions and row groups of all other pulls.
     """
 
     def __init__(
@@ -89,15 +93,33 @@ class PullLoad:
         self._feed = column(feed)
         self._is_own = F.col("source_name") == source
         self._is_incremental = F.lit(not full_refresh)
-        history = warehouse.raw("ingest_log", missing_ok=True).where(self._is_own)
+        history = warehouse.raw("ingest_log", missing_ok=True).where(self._is_own).coalesce(1)
         self._cursors = stored_cursors(history).selectExpr("entity AS feed", "stored_cursor")
 
         saved = pages.where(self._is_own).withColumnRenamed("run_id", "_run_id")
-        self._saved_pulls = materialize(self._with_verdicts(self._pulls_of(saved)), "saved")
-        self._pages = _parsed(saved.where(self._is_open(paired)), timed_by)
+        first_day, is_new = F.min(utc_date("_not_before")), F.isnull("failed")
+        pull = F.concat_ws("/", *_PULL)
+        self._saved_pulls, self._saved = materialize_observed(
+            self._with_verdicts(self._pulls_of(saved)),
+            "saved",
+            first_day=first_day,
+            new_runs=F.collect_set(F.when(is_new, F.col("_run_id"))),
+            new_pulls=F.collect_set(F.when(is_new, pull)),
+        )
+        opened = saved.where(F.col("_run_id").isin(self._saved["new_runs"]))
+        if not paired:
+            opened = opened.where(pull.isin(self._saved["new_pulls"]))
+        self._pages = _parsed(opened, timed_by)
         findings = F.bool_or("failed").alias("failed"), F.max("newest").alias("newest")
         examined = self._pulls_of(self._pages, *findings, pages=F.count("*"))
-        self._pulls = materialize(self._with_history(examined), "pulls").coalesce(1)
+        pulls, self._open = materialize_observed(
+            self._with_history(examined),
+            "pulls",
+            first_day=first_day,
+            sound_batches=F.collect_set(F.when(~F.col("failed"), F.col("_batch"))),
+            has_rewinds=F.bool_or(F.isnotnull("rewound")),
+        )
+        self._pulls = pulls.coalesce(1)
         self._sound = self._pulls.where("NOT failed")
         self._landing = Landing(warehouse, self._lands_in, self._sound)
 
@@ -121,7 +143,8 @@ class PullLoad:
 
     def landed(self) -> DataFrame:
         """The landed rows of the open pulls, whether this run or an earlier one landed them."""
-        return landed_rows(self.warehouse, self._lands_in, self._sound)
+        recent = landed_since(self.warehouse, self._lands_in, self._open["first_day"])
+        return recent.where(F.col("_batch").isin(self._open["sound_batches"]))
 
     def finish(
         self,
@@ -144,15 +167,18 @@ class PullLoad:
             )
         landed = self.landed() if counted is None else self.landed().where(counted)
         finished = _log_rows(pulls.where("NOT batch_failed"), landed, unsettled)
-        log_runs(self.warehouse, self.source, stack([finished, _rewinds(self._pulls)]))
+        if self._open["has_rewinds"]:
+            finished = stack([finished, _rewinds(self._pulls)])
+        log_runs(self.warehouse, self.source, finished)
 
         # A refused pull stays open, so that it is judged and reported again.
         examined = pulls if refused is None else pulls.where(~holds("is_refused"))
         _append(self.warehouse, _EXAMINED, self.source, examined.select(*_PULL, "pages", "failed"))
         failed = self._failures()
+        recent = landed_since(self.warehouse, self._lands_in, self._saved["first_day"])
         return JobResult(
             f"{self.source} ingest",
-            landed_rows(self.warehouse, self._lands_in, self._saved_pulls),
+            recent.join(self._saved_pulls, "_batch", "left_semi"),
             failed if refused is None else stack([failed, refused.drop("_batch")]),
         )
 
@@ -176,19 +202,12 @@ class PullLoad:
         known = examined_pulls(self.warehouse).where(self._is_own & self._is_incremental)
         return pulls.join(known.drop("source_name"), [*_PULL, "pages"], "left")
 
-    def _is_open(self, paired: bool) -> Column:
-        """Picks the pages of the new pulls. It is made of literals, so that it reaches the scan."""
-        new = self._saved_pulls.where(F.isnull("failed")).select(*_PULL).collect()
-        in_new_run = F.col("_run_id").isin(sorted({run for _, run in new}))
-        if paired:
-            return in_new_run
-        return in_new_run & F.concat_ws("/", *_PULL).isin(["/".join(pull) for pull in new])
-
     def _with_history(self, pulls: DataFrame) -> DataFrame:
         """Add what the run log knows of each pull, and the cursor that it starts from."""
         logged = (
             run_log(self.warehouse)
             .where(self._is_own)
+            .coalesce(1)
             .groupBy(F.concat_ws("/", "entity", "run_id").alias("_batch"))
             .agg(
                 F.sum("rows_loaded").alias("rows_logged"),
@@ -238,7 +257,7 @@ class PullLoad:
 def _parsed(pages: DataFrame, timed_by: tuple[Column, str] | None) -> DataFrame:
     """Each page once, stored with its `body`, whether it `failed`, and its `newest` time."""
     # Neighbouring pages stay together, or every task would land a small file of every entity.
-    sheaves = pages.selectExpr("*", f"page_no div {_SHEAF} AS sheaf").repartition(*_PULL, "sheaf")
+    sheaves = spread(pages.selectExpr("*", f"page_no div {_SHEAF} AS sheaf"), *_PULL, "sheaf")
     pages = with_bodies(sheaves.dropDuplicates([*_PULL, "sheaf", "page_no"]).drop("sheaf"))
     newest = F.lit(None).cast("timestamp")
     if timed_by:
@@ -274,6 +293,7 @@ def _log_rows(pulls: DataFrame, landed: DataFrame, unsettled: DataFrame | None)
     )
     runs = (
         stack([pulls.select("_batch", *about, F.lit(0).alias("rows_landed")), loaded])
+        .coalesce(1)
         .groupBy("_batch")
         .agg(*(F.max(name).alias(name) for name in (*about, "rows_landed", "newest")))
         .where(F.isnotnull("feed"))

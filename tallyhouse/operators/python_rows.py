@@ -27,12 +27,13 @@ def expand_rows(
     inputs: Sequence[ColumnOrName],
     outputs: pa.Schema,
     keep: Sequence[str],
+    is_costly: bool = True,
 ) -> DataFrame:
     """Turn each row into the rows that `expand(*inputs)` yields, beside its `keep` columns.
 
-    Results stream back in small batches, so a task holds no more than one input's expansion. The
-    inputs are rebalanced first: Python costs far more per byte than a shuffle does, and a filter
-    may have left all the wanted rows in a few splits.
+    Results stream back in small batches, so a task holds no more than one input's expansion. If
+    `expand` `is_costly` per byte beside a shuffle, the inputs are rebalanced first, because a
+    filter may have left all the wanted rows in a few splits.
     """
     expand, keep, batch_rows = shipped(expand), list(keep), ROWS_PER_BATCH
     names = [f"_input{index}" for index in range(len(inputs))]
@@ -52,4 +53,4 @@ def expand_rows(
 
     schema = StructType([frame.schema[name] for name in keep] + from_arrow_schema(outputs).fields)
     needed = frame.select(*keep, *(column(value).alias(name) for value, name in zip(inputs, names)))
-    return needed.hint("rebalance").mapInArrow(run, schema)
+    return (needed.hint("rebalance") if is_costly else needed).mapInArrow(run, schema)

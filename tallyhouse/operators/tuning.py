@@ -13,6 +13,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.explode(values).alias("_once")).select("*", "_once.*").drop("_once")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition for work that dwarfs the rows' size, for which Spark would merge the partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def clustered_by_date(rows: DataFrame, day: str) -> DataFrame:
     """Lay rows out for writing, so that a filter on `day` can skip by Parquet's statistics.
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources.storage import UNMARKED, TemporaryFolder
 
@@ -75,6 +75,16 @@ def materialize(frame: DataFrame, label: str = "rows", **options: int | str) ->
     return _stored(frame, scratch_path(frame.sparkSession, label), **options)
 
 
+def materialize_observed(frame: DataFrame, label: str, **facts: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and aggregates that are gathered during the write instead of by another job.
+
+    A stage that is run again may be observed twice, so use sets and extremes rather than counts.
+    """
+    observation = Observation()
+    observed = frame.observe(observation, *(fact.alias(name) for name, fact in facts.items()))
+    return materialize(observed, label), observation.get
+
+
 class Relay:
     """Materializes the states of a loop, and discards each once the next has been written."""
 

@@ -2,11 +2,16 @@
 
 Spark's CSV reader won't do: it takes one encoding and delimiter for all files, drops blank lines
 and doesn't number rows, and here a row's position carries meaning.
+
+The task that holds a file only decodes it and finds where records end, which one pattern does
+quickly. That cuts the text into pieces of a known number of records. Splitting them into cells,
+which is most of the work, and all that follows are spread over the tasks piece by piece.
 """
 
 import codecs
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 from itertools import islice
@@ -18,14 +23,18 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.python_rows import expand_rows
 from tallyhouse.sources.files import LEGACY_FOLDERS, has_extension, under
 
+PIECE_RECORDS = 4096
+
+_PIECES = pa.schema({"text": "string", "first": "int32", "delimiter": "string", "quoted": "bool"})
 _RECORDS = pa.schema({"row_no": pa.int32(), "cells": pa.list_(pa.string())})
 
 
-def delimited_records(files: DataFrame) -> DataFrame:
+def delimited_records(files: DataFrame, piece_records: int = PIECE_RECORDS) -> DataFrame:
     """Every record of every file, blank ones too. List exports (.iif) are unquoted and tabbed."""
-    inputs = ["file_bytes", under(LEGACY_FOLDERS), has_extension("iif")]
-    downloaded = files.where(F.isnotnull("file_bytes"))
-    return expand_rows(downloaded, _records, inputs, _RECORDS, keep=["file_id", "folder"])
+    inputs = ["file_bytes", under(LEGACY_FOLDERS), has_extension("iif"), F.lit(piece_records)]
+    downloaded, keep = files.where(F.isnotnull("file_bytes")), ["file_id", "folder"]
+    pieces = expand_rows(downloaded, _pieces, inputs, _PIECES, keep, is_costly=False)
+    return expand_rows(pieces, _records, _PIECES.names, _RECORDS, keep)
 
 
 def delimited_rows(files: DataFrame) -> DataFrame:
@@ -37,14 +46,29 @@ def is_filled() -> Column:
     return F.array_join("cells", "").rlike(r"\S")
 
 
-def _records(data: bytes, is_legacy: bool, is_list: bool) -> Iterator[tuple[int, list[str]]]:
+def cut_between_records(text: str, records: int, delimiter: str, quoted: bool) -> Iterator[str]:
+    """`text` in pieces of exactly so many records, but for the last.
+
+    A quote opens a cell only at its start. Such a cell holds line breaks and doubled quotes, and
+    runs to the end of the text if it is never closed.
+    """
+    quoted_cell = rf'(?<![^{re.escape(delimiter)}\r\n])"[^"]*+(?:""[^"]*+)*+"?'
+    record = rf'(?:[^"\r\n]++|{quoted_cell}|")*+' if quoted else r"[^\r\n]*+"
+    piece = rf"(?:(?!\Z){record}(?:\r\n?|\n|\Z)){{1,{records}}}+"
+    return (match[0] for match in re.finditer(piece, text))
+
+
+def _pieces(data: bytes, is_legacy: bool, is_list: bool, records: int) -> Iterator[tuple]:
     text = _decode(data, is_legacy)
-    if is_list:
-        dialect = {"delimiter": "\t", "quoting": csv.QUOTE_NONE}
-    else:
-        dialect = {"delimiter": "," if is_legacy else _delimiter(text)}
+    delimiter = "\t" if is_list else "," if is_legacy else _delimiter(text)
+    for number, piece in enumerate(cut_between_records(text, records, delimiter, not is_list)):
+        yield piece, number * records + 1, delimiter, not is_list
+
+
+def _records(text: str, first: int, delimiter: str, quoted: bool) -> Iterator[tuple]:
     csv.field_size_limit(sys.maxsize)
-    return enumerate(csv.reader(io.StringIO(text, newline=""), **dialect), start=1)
+    lines, quoting = io.StringIO(text, newline=""), csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE
+    return enumerate(csv.reader(lines, delimiter=delimiter, quoting=quoting), first)
 
 
 def _decode(data: bytes, is_legacy: bool) -> str:

@@ -1,28 +1,20 @@
 """A table of uploaded files: one row each, with its folder, its listing details and its bytes."""
 
 import re
-from collections.abc import Iterator
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.operators.tuning import computed_once
+from tallyhouse.operators.tuning import computed_once, spread
 from tallyhouse.sources import storage
+from tallyhouse.sources.folders import arrow_uri, file_content, list_files
 from tallyhouse.sources.warehouse import Warehouse
 
 LEGACY_FOLDERS = "legacy/"
 SHEET_FOLDERS = "sheets/"
 
 _IN_FOLDER = "in_folder"
-# Arrow's names for the URI schemes of Hadoop.
-_SCHEMES = {
-    **{scheme: scheme for scheme in ("abfs", "abfss", "file", "gs", "hdfs", "s3", "viewfs")},
-    "s3a": "s3",
-}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,17 +27,21 @@ def uploads(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
 def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under `root` in the shape of `drop_files`, with their relative path as id.
 
-    A file is opened only by a query that uses its bytes. There is no checksum for the same
-    reason; the modified time tells versions apart.
+    The executors list the folder, unless Arrow has no file system for it. A file is opened only by
+    a query that uses its bytes. There is no checksum for the same reason; the modified time tells
+    versions apart.
     """
-    scheme, _, place = storage.qualified(root).partition(":")
-    uri = f"{_SCHEMES[scheme]}:{quote(place, safe='/:@')}" if scheme in _SCHEMES else ""
-    return _as_uploads(spark.read, root).withMetadata("file_bytes", {_IN_FOLDER: uri})
+    if not storage.exists(root):
+        raise FileNotFoundError(f"no folder at {root}")
+    if not (uri := arrow_uri(root)):
+        return _as_uploads(_binary_files(spark.read, root))
+    files = list_files(spark, uri).withColumn("content", file_content(uri, "path"))
+    return _as_uploads(files).withMetadata("file_bytes", {_IN_FOLDER: uri})
 
 
 def stream_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     """`read_drop_folder` as a stream of the files that appear. One changed in place isn't seen."""
-    return _as_uploads(spark.readStream, root)
+    return _as_uploads(_binary_files(spark.readStream, root))
 
 
 def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -56,8 +52,9 @@ def only(files: DataFrame, wanted: DataFrame) -> DataFrame:
     group, so the scan gets the oldest time. A folder that Arrow can't reach is read like a table.
     """
     ids = wanted.select("file_id").distinct()
-    if root := files.schema["file_bytes"].metadata.get(_IN_FOLDER):
-        return _opened(files.drop("file_bytes").join(ids, "file_id", "left_semi"), root)
+    if uri := files.schema["file_bytes"].metadata.get(_IN_FOLDER):
+        listed = spread(files.drop("file_bytes").join(ids, "file_id", "left_semi"), "file_id")
+        return computed_once(listed, file_bytes=file_content(uri, "file_id"))
     oldest = wanted.agg(F.min("modified_at")).scalar()
     return files.where(F.col("modified_at") >= oldest).join(ids, "file_id", "left_semi")
 
@@ -87,29 +84,17 @@ def file_key() -> Column:
     return F.concat_ws(":", "file_id", F.coalesce(version, "md5_checksum", modified))
 
 
-def _opened(listed: DataFrame, root: str) -> DataFrame:
-    """Add `file_bytes`, one file at a time; null if the file has gone since it was listed."""
-
-    @F.arrow_udf("binary")
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, folder = FileSystem.from_uri(root)
-        for file_id in (each for batch in batches for each in batch.to_pylist()):
-            try:
-                with file_system.open_input_file(f"{folder}/{file_id}") as file:
-                    yield pa.array([file.read()], pa.binary())
-            except FileNotFoundError:
-                yield pa.nulls(1, pa.binary())
-
-    # With a number of tasks given, Spark doesn't merge them for being so small before the reading.
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return computed_once(listed.repartition(tasks, "file_id"), file_bytes=read("file_id"))
-
-
-def _as_uploads(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+def _binary_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The files as Spark's own source finds them, with their `path` relative to `root`."""
     files = reader.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     # Taken from the metadata column, so that a filter on it prunes files before they are opened.
     location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(location, f"^{re.escape(storage.qualified(root))}/", "")
+    prefix = f"^{re.escape(storage.qualified(root))}/"
+    return files.withColumn("path", F.regexp_replace(location, prefix, ""))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    path = F.col("path")
     return files.select(
         path.alias("file_id"),
         F.regexp_extract(path, "^(.*)/", 1).alias("folder"),

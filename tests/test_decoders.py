@@ -7,8 +7,9 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.delimited import delimited_rows
+from tallyhouse.sources.delimited import cut_between_records, delimited_records, delimited_rows
 from tallyhouse.sources.files import file_key, read_drop_folder
 from tallyhouse.sources.pdf import decode_pdfs, pdf_runs, visual_rows
 from tallyhouse.sources.workbook import decode_workbooks, workbook_rows
@@ -51,6 +52,27 @@ def test_delimited_files_round_trip_in_every_encoding(table):
     assert_same_rows(rows(delimited_rows(files), "row_no", "cells"), filled * 4)
 
 
+@settings(max_examples=3000, deadline=None, derandomize=True, database=None)
+@given(st.text('a,\t""\r\n', max_size=40), st.integers(1, 3), st.sampled_from(",\t"), st.booleans())
+def test_pieces_hold_the_records_of_the_whole_however_it_is_quoted(text, size, delimiter, quoted):
+    def read(part):
+        quoting = csv.QUOTE_MINIMAL if quoted else csv.QUOTE_NONE
+        return list(csv.reader(io.StringIO(part, newline=""), delimiter=delimiter, quoting=quoting))
+
+    whole, pieces = read(text), cut_between_records(text, size, delimiter, quoted)
+    assert list(map(read, pieces)) == [whole[at : at + size] for at in range(0, len(whole), size)]
+
+
+def test_one_large_file_is_split_into_cells_by_several_tasks():
+    table = [[f'line\n"{n}"', "", str(n**9)] if n % 50 else [] for n in range(60_000)]
+    text = io.StringIO()
+    csv.writer(text).writerows(table)
+    records = delimited_records(uploads("legacy/x/a.csv", [text.getvalue()]))
+    found = sorted(rows(records, "row_no", "cells", F.spark_partition_id()))
+    assert [record[:2] for record in found] == list(enumerate(table, 1))
+    assert len({task for *_, task in found}) >= 4
+
+
 def test_bytes_that_are_not_utf8_depend_on_the_folder():
     files = uploads("legacy/x/a.csv", [b"\x80\x81,a\tb\tc"]).union(
         uploads("device/billing/a.csv", [b"\x80,a"])
