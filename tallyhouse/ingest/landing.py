@@ -30,9 +30,9 @@ def copy_by_load_date(landed: DataFrame, path: str, daily_from: date) -> None:
     balanced.write.partitionBy("load_date").parquet(path)
 
 
-def landed_since(warehouse: Warehouse, source: str, day: date | None) -> DataFrame:
-    """The landed rows from a load date on, without opening an older partition. No day, no rows."""
-    return own_rows(warehouse, source).where(F.col("load_date") >= F.lit(day and str(day)))
+def landed_since(warehouse: Warehouse, source: str, day: str | None) -> DataFrame:
+    """The rows loaded from an ISO date on, without opening older partitions. No day, no rows."""
+    return own_rows(warehouse, source).where(F.col("load_date") >= F.lit(day))
 
 
 def landed_rows(warehouse: Warehouse, source: str, batches: DataFrame) -> DataFrame:

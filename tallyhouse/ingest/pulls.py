@@ -97,7 +97,7 @@ class PullLoad:
         self._cursors = stored_cursors(history).selectExpr("entity AS feed", "stored_cursor")
 
         saved = pages.where(self._is_own).withColumnRenamed("run_id", "_run_id")
-        first_day, is_new = F.min(utc_date("_not_before")), F.isnull("failed")
+        first_day, is_new = F.min(utc_date("_not_before")).cast("string"), F.isnull("failed")
         pull = F.concat_ws("/", *_PULL)
         self._saved_pulls, self._saved = materialize_observed(
             self._with_verdicts(self._pulls_of(saved)),
