@@ -30,10 +30,14 @@ MIN_IMPORTANCE = 0.4
 ATTENUATION = 0.9
 # In the search for the main node, how much more a text counts if the markup calls it the article.
 ARTICLE_WEIGHT = 8
+# How much of a page's important text a branch must hold to be taken for an undeclared article.
+ARTICLE_SHARE = 2 / 3
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 _FLAGS = ("is_plain", "is_furniture", "in_article", "has_title")
-_SHAPE = pa.struct({"path": "int64", "parent": "int32", **dict.fromkeys(_FLAGS, "bool")})
+_SHAPE = pa.struct(
+    {"path": "int64", "label": "int64", "parent": "int32", **dict.fromkeys(_FLAGS, "bool")}
+)
 _FEATURE = pa.struct(dict.fromkeys(("path", "feature", "chars", "link_chars"), "int64"))
 _OUTLINE = pa.struct(
     {
@@ -55,8 +59,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     Blocks are joined in page order by line feeds, with character references decoded and white space
     made single. Scripts, styles and hidden elements have no text. A node's importance is that in
     `style_tree`, less the share of its text that is links. Entropy can't tell reader comments or
-    changing adverts from an article, so what the markup names as such, or leaves outside the
-    article that it declares, has no importance.
+    changing adverts from an article, so what the markup names as such has no importance, nor has
+    what lies outside the article. Where none is declared, the article is the smallest branch with
+    an important title and two thirds of the important text, and the like boxes that continue it.
 
     A null or empty page, or one of nothing but template, has an empty text. Malformed markup is
     read as far as it goes, and pages of any length or depth are read whole. A page without a host
@@ -93,12 +98,13 @@ def important_nodes(nodes: list[SimpleNamespace], min_importance: float) -> list
     """Whether the text of each node of a layout stays. Nodes come parents first."""
     for node in nodes:
         node.own = 0 if node.is_furniture else node.content * (1 - node.link_share)
+        node.is_title = node.has_title and not node.is_furniture and node.content >= min_importance
     main = _main_node(nodes, min_importance)
-    is_declared = main is not None and main.in_article
+    if main is None or not main.in_article:
+        _infer_article(nodes)
     for node in nodes:
-        is_title = node.has_title and not node.is_furniture and node.content >= min_importance
-        node.is_vital = node.holds_vital = node is main or is_title
-        node.own *= node.in_article or not is_declared
+        node.is_vital = node.holds_vital = node is main or node.is_title
+        node.own *= node.in_article
         node.weight, node.mass = node.chars, node.chars * node.own
 
     for node in reversed(nodes):
@@ -138,6 +144,23 @@ def _main_node(nodes: list[SimpleNamespace], min_importance: float) -> SimpleNam
     return best if worth(best) else None
 
 
+def _infer_article(nodes: list[SimpleNamespace]) -> None:
+    """Set `in_article` from the importances. Without a title, the whole page is the article."""
+    masses = [node.chars * node.own for node in nodes]
+    holds_title = [node.is_title for node in nodes]
+    for at in range(len(nodes) - 1, 0, -1):
+        masses[nodes[at].parent] += masses[at]
+        holds_title[nodes[at].parent] |= holds_title[at]
+    large = (at for at, mass in enumerate(masses) if mass >= ARTICLE_SHARE * masses[0])
+    first = max((at for at in large if holds_title[at]), default=0)
+
+    for at, node in enumerate(nodes):
+        is_alike = (node.parent, node.label) == (nodes[first].parent, nodes[first].label)
+        # A thread of comments is a box of boxes, whereas a continuation has text of its own.
+        continues = is_alike and at > first and node.chars > 0
+        node.in_article = at == first or continues or (at > 0 and nodes[node.parent].in_article)
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
     """The hashed nodes and blocks of each distinct page of each site."""
     parsed = pages.select(_site().alias("site"), _parsed(_outline, _OUTLINE).alias("outline"))
@@ -216,7 +239,8 @@ def _parsed(describe: Callable[[PageTree], tuple], result: pa.DataType) -> Colum
 
 def _shape(page: PageTree) -> list[tuple]:
     def described(node: Node) -> tuple:
-        return node.path, node.parent and node.parent.place, *map(partial(getattr, node), _FLAGS)
+        flags = map(partial(getattr, node), _FLAGS)
+        return node.path, hashed(node.label), node.parent and node.parent.place, *flags
 
     return list(map(described, page.nodes))
 

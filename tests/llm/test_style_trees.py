@@ -82,6 +82,28 @@ def test_markup_decides_where_entropy_cannot(spark):
     assert texts(spark, pages) == expected
 
 
+def test_unnamed_comments_and_changing_adverts_go_without_a_declared_article(spark):
+    def around(seed: int, middle: str) -> str:
+        remarks = (f"<div><p>{prose(seed * 7 + at, 6)}</p></div>" for at in range(seed % 3))
+        advert, teaser = (prose(seed + offset, 5) for offset in (500, 600))
+        return f"<div>{advert}</div>{middle}<div>{''.join(remarks)}</div><div class=t>{teaser}"
+
+    def in_one_box(blocks: list[str]) -> str:
+        return f"<div>{body(blocks)}</div>"
+
+    def title_apart(blocks: list[str]) -> str:
+        paragraphs = "".join(f"<p class=x>{block}</p>" for block in blocks[2:])
+        return f"<div><div class=a>{body(blocks[:2])}</div><div class=b>{paragraphs}</div></div>"
+
+    def continued(blocks: list[str]) -> str:
+        return f"<section>{body(blocks[:-1])}</section><section><p>{blocks[-1]}</section>"
+
+    articles = {n: [prose(n, 5), *(prose(n * 100 + at, 30) for at in range(5))] for n in range(9)}
+    sites = (in_one_box, title_apart, continued)
+    pages = [(f"//{s.__name__}", around(n, s(each))) for s in sites for n, each in articles.items()]
+    assert texts(spark, pages) == ["\n".join(each) for each in articles.values()] * len(sites)
+
+
 def test_importances_equal_entropies_worked_out_page_by_page(spark):
     pages = [unmarked(article(seed), seed) for seed in range(1, 13)]
     styles, holders = Counter(), Counter()
