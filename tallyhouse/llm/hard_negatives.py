@@ -3,8 +3,8 @@
 Candidates are packed once into blocks of bit planes, at about a byte a component. Anchors and
 blocks are dealt into groups, and a task scores one group of each, exactly. It passes on only each
 anchor's best few, so neither side has to fit anywhere, and a common label or vector gathers
-nowhere. That happens twice: for the positives, and then for the negatives in the band below each
-positive.
+nowhere. Positives are found first: anchors are taken in order of label, and only the candidates of
+their labels are scored. Then all are scored, for the negatives in the band below each positive.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,6 +36,10 @@ class Block(NamedTuple):
     labels: np.ndarray
     planes: np.ndarray
 
+    def of_labels(self, labels: np.ndarray) -> "Block":
+        places = np.flatnonzero(np.isin(self.labels, labels))
+        return self._make(column.take(places, axis=-1) for column in self)
+
 
 # From some anchors, a block and their scores to one mask per band: the candidates that it admits.
 Bands = Callable[[pa.RecordBatch, Block, np.ndarray], Iterator[np.ndarray]]
@@ -70,7 +74,7 @@ def mine_hard_negatives(
     anchors = materialize(anchors.select("anchor_id", "least.*"), "anchors")
     tiles = _Tiles(anchors, blocks, tile_components)
 
-    chosen = tiles.best(anchors, _of_own_label, positives).selectExpr(
+    chosen = tiles.best(anchors, _of_own_label, positives, by_label=True).selectExpr(
         "anchor_id", "rank AS positive_rank", "vec_id AS positive_id", "score AS positive_score"
     )
     chosen = materialize(chosen, "positives")
@@ -104,13 +108,21 @@ class _Tiles:
             "block_group": max(ceil(block_count / BLOCKS_PER_TILE), for_cores, 1),
         }
 
-    def best(self, anchors: DataFrame, bands: Bands, k: int) -> DataFrame:
-        """The `k` best candidates of each anchor and band, with their `rank`."""
+    def best(self, anchors: DataFrame, bands: Bands, k: int, by_label: bool = False) -> DataFrame:
+        """The `k` best candidates of each anchor and band, with their `rank`.
+
+        `by_label` promises that the bands admit only candidates with the anchor's label.
+        """
+
+        def wanted(batch: pa.RecordBatch, blocks: list[Block]) -> list[Block]:
+            labels = np.unique(batch["label"].to_numpy())
+            return [block.of_labels(labels) for block in blocks] if by_label else blocks
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
             blocks = [_unpacked(**block) for block in held.select(Block._fields).to_pylist()]
+            asked = asked.sort_by("label")
             batches = asked.to_batches(ANCHORS_PER_TABLE) if blocks and len(asked) else ()
-            hits = [_best_in_tile(batch, blocks, bands, k) for batch in batches]
+            hits = [_best_in_tile(batch, wanted(batch, blocks), bands, k) for batch in batches]
             return pa.table(list(np.hstack([np.empty((len(_HIT), 0), np.int64), *hits])), _HIT)
 
         in_order = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id")
@@ -136,8 +148,8 @@ def _best_in_tile(anchors: pa.RecordBatch, blocks: list[Block], bands: Bands, k:
     """The rows of `_HIT`, with a column per hit."""
     sums = SubsetSums(padded_matrix(anchors["vector"]), max(len(each.planes) for each in blocks))
     anchor_ids, rows = anchors["anchor_id"].to_numpy(), np.arange(len(anchors))
-    hits = []
-    for block in blocks:
+    hits = [np.empty((len(_HIT), 0), np.int64)]
+    for block in (block for block in blocks if len(block.ids)):
         scores = sums.scores(block.planes)
         for band, is_admitted in enumerate(bands(anchors, block, scores)):
             left = np.where(is_admitted, scores, LONG.min)

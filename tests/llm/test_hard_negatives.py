@@ -63,6 +63,14 @@ def test_equal_to_all_pairs_with_ties_a_common_vector_and_a_common_label(spark,
     assert found and found == all_pairs(rows[::10], rows)
 
 
+def test_equal_to_all_pairs_where_most_blocks_lack_an_anchors_label(spark):
+    vectors = np.random.default_rng(6).integers(-9, 10, (600, 5)).tolist()
+    rows = [(at, 200 - at // 3, vector) for at, vector in enumerate(vectors)]
+    anchors = [*rows[::4], (900, -1, vectors[0])]
+    found = mined(spark, anchors, rows, tile_components=2000)
+    assert found and found == all_pairs(anchors, rows)
+
+
 def test_the_ends_of_the_band_count_and_a_negative_positive_has_none(spark):
     scores = {1: 96, 2: 95, 3: 50, 4: 49, 5: -60, 6: 0}
     rows = [(0, 0, [1]), (10, 0, [100]), (11, 0, [0]), (12, 0, [-100])]
