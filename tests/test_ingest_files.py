@@ -100,8 +100,9 @@ def test_a_file_that_is_not_wanted_stays_unopened_however_many_are(spark, tmp_pa
         (tmp_path / f"{name}.csv").write_text("wanted")
     (tmp_path / "loaded.csv").write_text("x")
     listed = read_drop_folder(spark, str(tmp_path))
-    # It is the smallest and the newest. With a wrong checksum beside it, opening it fails.
-    (tmp_path / ".loaded.csv.crc").write_bytes(b"crc\0\0\0\2\0....")
+    # It is the smallest and the newest. With a folder in its place, any reader fails to open it.
+    (tmp_path / "loaded.csv").unlink()
+    (tmp_path / "loaded.csv").mkdir()
     is_loaded = F.col("file_id") == "loaded.csv"
     with pytest.raises(Exception, match="loaded.csv"):
         listed.where(is_loaded).collect()
