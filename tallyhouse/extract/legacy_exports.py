@@ -50,9 +50,8 @@ def report_rows(files: DataFrame) -> DataFrame:
     """One row per filled row below the header of the validly named .csv exports.
 
     `kind` is section, total, grand_total or data, `cells` are named after the header, and
-    `truncated` tells whether the exporter cut the file off. Only decoding is one task per file: the
-    records are stored in small row groups that any task can read, and each file's layout is joined
-    to them.
+    `truncated` tells whether the exporter cut the file off. The records are stored in small row
+    groups that any task can read, and each file's layout is joined to them.
     """
     first = or_empty(F.get("cells", 0))
     records = materialize(_records(files, "csv"), "records", **{"parquet.block.size": MEBIBYTE})

@@ -29,9 +29,9 @@ _PIECES = pa.schema({"text": "string", "first": "int32", "delimiter": "string",
 _RECORDS = pa.schema({"row_no": pa.int32(), "cells": pa.list_(pa.string())})
 
 
-def delimited_records(files: DataFrame, piece_records: int = PIECE_RECORDS) -> DataFrame:
+def delimited_records(files: DataFrame) -> DataFrame:
     """Every record of every file, blank ones too. List exports (.iif) are unquoted and tabbed."""
-    inputs = ["file_bytes", under(LEGACY_FOLDERS), has_extension("iif"), F.lit(piece_records)]
+    inputs = ["file_bytes", under(LEGACY_FOLDERS), has_extension("iif")]
     downloaded, keep = files.where(F.isnotnull("file_bytes")), ["file_id", "folder"]
     pieces = expand_rows(downloaded, _pieces, inputs, _PIECES, keep, is_costly=False)
     return expand_rows(pieces, _records, _PIECES.names, _RECORDS, keep)
@@ -58,11 +58,12 @@ def cut_between_records(text: str, records: int, delimiter: str, quoted: bool) -
     return (match[0] for match in re.finditer(piece, text))
 
 
-def _pieces(data: bytes, is_legacy: bool, is_list: bool, records: int) -> Iterator[tuple]:
+def _pieces(data: bytes, is_legacy: bool, is_list: bool) -> Iterator[tuple]:
     text = _decode(data, is_legacy)
     delimiter = "\t" if is_list else "," if is_legacy else _delimiter(text)
-    for number, piece in enumerate(cut_between_records(text, records, delimiter, not is_list)):
-        yield piece, number * records + 1, delimiter, not is_list
+    pieces = cut_between_records(text, PIECE_RECORDS, delimiter, not is_list)
+    for number, piece in enumerate(pieces):
+        yield piece, number * PIECE_RECORDS + 1, delimiter, not is_list
 
 
 def _records(text: str, first: int, delimiter: str, quoted: bool) -> Iterator[tuple]:
