@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import EXACT, MONEY, RATE
@@ -121,8 +121,14 @@ def scalar_paths(fields: Fields, within: str = "$") -> dict[str, list[str]]:
     }
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Spark would take JSON that repeats a key for unreadable, and has no option but this one."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_payload(frame: DataFrame, fields: Fields, payload: str = "payload") -> DataFrame:
     """Add `fields`, read from a column of JSON text. Keys that no field names are skipped."""
+    accept_repeated_keys(frame.sparkSession)
     wanted = [(path, field.kind) for field in _stored(fields) for path in field.alternatives]
     layout = _layout(wanted)
     # The parser stops after one value. The marker behind it comes second only if no junk does.

@@ -7,7 +7,7 @@ Fetching is left to whatever can talk to the source. It saves each response as a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.fields import field_sql, read_variant, text, time
+from tallyhouse.functions.fields import accept_repeated_keys, field_sql, read_variant, text, time
 from tallyhouse.operators.tuning import computed_once
 from tallyhouse.operators.versions import greatest_per_key
 
@@ -20,6 +20,7 @@ _LONG_FRACTION = r"(?<![\d.])(?=[\d.]{17})\d+\.\d"
 
 def with_bodies(pages: DataFrame) -> DataFrame:
     """Add `body`: the parsed response, or null if it isn't JSON. Of equal keys the last counts."""
+    accept_repeated_keys(pages.sparkSession)
     # The parser stops after one value, so the body is put in a list with its own hash behind it.
     # Whatever else follows the value breaks the list, ends it early or takes the hash's place.
     seal = F.xxhash64("response_body")
