@@ -1,67 +1,113 @@
-"""A table whose rows are replaced by key, without a small change ever shuffling it."""
+"""A table whose rows are replaced by key, without a small change ever copying or shuffling it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import materialize
+from tallyhouse.sources import storage
+from tallyhouse.sources.descriptions import described
 from tallyhouse.sources.tables import Batch, Table
 
 PATCH_BYTES = 64 * 1024**2
 # What a key takes in a hash table, besides its text.
 _KEY_BYTES = 64
+# Besides its rows, a patch has one for each key that it replaces, with only this column filled.
+_REPLACED = "_replaced"
 
 
 class PatchedTable(Table):
-    """A base, and one patch whose rows take the place of the base's with the same non-null `key`.
+    """A base, and one patch whose rows take the place of the base's with the same `key`.
+
+    The key is a list of columns or SQL expressions. Only a writer needs to know it.
 
     The patch's keys are measured and stay within `patch_bytes`, so a read broadcasts them and only
-    streams past the base. An upsert rewrites just the patch; when that is full, it is folded into a
+    streams past the base. A change rewrites just the patch; when that is full, it is folded into a
     new base in the same way. Only a batch too large to broadcast by itself is joined by a shuffle.
-    A new stream reads its input from the beginning, so its first batch starts the table afresh.
     """
 
     _PATCH = "-patch"
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], patch_bytes: int = PATCH_BYTES
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        patch_bytes: int = PATCH_BYTES,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.patch_bytes = patch_bytes
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Store `rows`, one per key. They are computed exactly once, as a stream's state needs."""
+        """Store `rows`, one per key. They are computed exactly once, as a stream's state needs.
+
+        A new stream reads its input from the beginning, so its first batch starts the table afresh.
+        """
         if batch.number == 0 and not self.has_batch(batch):
             self.replace(rows, batch=batch)
             return
         rows = materialize(rows, "upserts")
+        self.replace_keys(rows.selectExpr(*self.key), rows, batch=batch)
+
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        description: str = "",
+        columns: Mapping[str, str] | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """As `replace`, for just these `keys`. Each may have any number of `rows`, or none left."""
         if self.has_batch(batch):
             return
-        key_bytes = F.octet_length(F.concat_ws("", *self.key)) + _KEY_BYTES
-        size = rows.select(F.sum(key_bytes)).first()[0] or 0
+        keys = keys.select(_as_key([f"`{name}`" for name in keys.columns]).alias(_REPLACED))
+        key_bytes = F.octet_length(F.concat_ws("", _REPLACED)) + _KEY_BYTES
+        size = keys.select(F.sum(key_bytes)).first()[0] or 0
         total = size + self._facts().get("patch_bytes", 0)
+        own_key = _as_key(self.key)
         if total > self.patch_bytes:
-            self.replace(self._overlaid(self.read(), rows, size <= self.patch_bytes), batch=batch)
+            others = _without(self.read(), own_key, keys, is_small=size <= self.patch_bytes)
+            self.replace(rows.unionByName(others), description, columns, batch)
             return
-        _, *patch = self._layers()
+
+        schema = described(rows.schema, columns or {})
+        older = (self._read_patch(folder, schema) for folder in self._live()[1:])
+        others = (_without(patch, F.coalesce(_REPLACED, own_key), keys) for patch in older)
         folder = self._new_version(self._PATCH)
-        (self._overlaid(*patch, rows) if patch else rows).write.parquet(folder)
-        self._commit(folder, rows.schema, batch=batch, patch_bytes=total)
+        stack([rows.to(schema), keys, *others]).write.options(**storage.UNMARKED).parquet(folder)
+        facts = {"description": description, "batch": batch, "key": self.key, "patch_bytes": total}
+        self._commit(folder, schema, **facts)
 
     def read(self) -> DataFrame:
-        base, *patch = self._layers()
-        return self._overlaid(base, *patch) if patch else base
-
-    def _overlaid(self, older: DataFrame, newer: DataFrame, is_small: bool = True) -> DataFrame:
-        keys = F.broadcast(newer.select(self.key)) if is_small else newer.select(self.key)
-        return newer.unionByName(older.join(keys, self.key, "left_anti"))
+        live = self._live()
+        if len(live) < 2:
+            return self.spark.read.schema(self.schema).parquet(*live)
+        facts = self._facts(live[1])
+        schema = StructType.fromJson(facts["schema"])
+        base = self.spark.read.schema(schema).parquet(live[0])
+        patch = self._read_patch(live[1], schema)
+        others = _without(base, _as_key(facts["key"]), patch.select(_REPLACED).dropna())
+        return patch.where(F.isnull(_REPLACED)).drop(_REPLACED).unionByName(others)
 
-    def _layers(self) -> list[DataFrame]:
-        return list(map(self.spark.read.schema(self.schema).parquet, self._live()))
+    def _read_patch(self, folder: str, schema: StructType) -> DataFrame:
+        with_keys = StructType(list(schema)).add(_REPLACED, ArrayType(StringType()))
+        return self.spark.read.schema(with_keys).parquet(folder)
 
     def _live(self) -> list[str]:
         versions = self._versions()
         bases = [folder for folder in versions if not folder.endswith(self._PATCH)]
         return sorted({*bases[-1:], *versions[-1:]})
+
+
+def _as_key(parts: Sequence[str]) -> Column:
+    """Within a list, nulls are equal, so a key with a null in it can be replaced as well."""
+    return F.array(*(F.expr(part).cast("string") for part in parts))
+
+
+def _without(rows: DataFrame, key: Column, keys: DataFrame, is_small: bool = True) -> DataFrame:
+    gone = keys.toDF("_gone")
+    return rows.join(F.broadcast(gone) if is_small else gone, key == F.col("_gone"), "left_anti")

@@ -87,8 +87,8 @@ class Table:
     def _live(self) -> list[str]:
         return self._versions()[-1:]
 
-    def _facts(self) -> dict:
-        versions = self._versions()
+    def _facts(self, version: str | None = None) -> dict:
+        versions = [version] if version else self._versions()
         if not versions:
             raise FileNotFoundError(f"no table at {self.path}")
         return json.loads(storage.read_text(f"{versions[-1]}/{MARKER}"))

@@ -8,13 +8,15 @@
 """
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.fields import accept_repeated_keys
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import scratch_path
 from tallyhouse.sources import storage
+from tallyhouse.sources.patched import PatchedTable
 from tallyhouse.sources.schemas import LANDING, PARTITIONED_LANDING, RAW_TABLES
 from tallyhouse.sources.tables import SlicedTable, Table
 
@@ -46,8 +48,7 @@ class Warehouse:
         self.root = root
         self.base = base
         self.disabled = disabled
-        # JSON may repeat a key. Without this, Spark would take all of such a text for unreadable.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        accept_repeated_keys(spark)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
@@ -107,11 +108,12 @@ class Warehouse:
         feeds = (Warehouse(self.spark, folder).feed(name) for folder in folders)
         return next((feed for feed in feeds if feed.exists()), None)
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+    def table(self, layer: str, name: str, key: Sequence[str] = ()) -> PatchedTable:
+        """A published table. The `key` is for a writer that replaces only some of its rows."""
+        return PatchedTable(self.spark, f"{self.root}/{layer}/{name}", key)
 
     def tables(self, layer: str) -> list[Table]:
-        found = (Table(self.spark, path) for path in storage.glob(f"{self.root}/{layer}/*"))
+        found = (PatchedTable(self.spark, path) for path in storage.glob(f"{self.root}/{layer}/*"))
         return [table for table in found if table.exists()]
 
     def register_views(self, layer: str = "marts") -> list[str]:

@@ -8,7 +8,7 @@ still matter, so that the models give the same from those as from all that ever
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fields import read_payload, text
@@ -57,15 +57,15 @@ class Family:
 
     def rows_of(self, landed: DataFrame) -> DataFrame:
         """The family's landed rows, each with its `PART`."""
-        rows, name = landed.where(F.col("entity").isin(self.entities)), F.col("_source_id")
+        rows, name = landed.where(F.col("entity").isin(self.entities)), "_source_id"
         if self.part_field:
             rows = read_payload(rows, [text(PART, self.part_field)])
-            name = F.when(F.col("entity") == "timecard_days", name).otherwise(F.col(PART))
-        return rows.withColumn(PART, self.part(F.col("entity"), name))
+            name = f"if(entity = 'timecard_days', {name}, {PART})"
+        return rows.withColumn(PART, F.expr(self.part("entity", name)))
 
-    def part(self, entity: Column, name: Column) -> Column:
-        """Each entity has parts of its own, unless the family is one table that combines them."""
-        return F.concat_ws("/", entity, name) if len(self.members) > 1 else F.concat_ws("/", name)
+    def part(self, entity: str, name: str) -> str:
+        """SQL for a part. Each entity has its own, unless the family is one table of them all."""
+        return f"concat_ws('/', {entity if len(self.members) > 1 else 'NULL'}, {name})"
 
 
 def _records(source: str) -> Family:

@@ -1,10 +1,10 @@
 """Keeping the staging tables current from newly landed rows, with the results of a full rebuild.
 
 An update takes a source's new rows, adds them to what their family keeps, and runs the models on
-just the parts that they touch. A table's other rows are copied as they are, neither parsed nor
-ranked, and a table whose entities have nothing new isn't written at all.
+just the parts that they touch. Those go into the table's patch, so its other rows are neither read
+nor written, and a table whose entities have nothing new isn't written at all.
 
-Each table is replaced in one step that also records the update's number. So readers never see half
+Each table is changed in one step that also records the update's number. So readers never see half
 an update, and after a stop only the tables that lack it are brought up to date.
 """
 
@@ -134,12 +134,16 @@ class _Update:
         touched = materialize(self._kept.read(self._in_new_parts), "parts") if patched else None
 
         def write(member: Member) -> None:
-            model, table = member.model, self._warehouse.table(LAYER, member.model.name)
+            model = member.model
             rows = _built(model, touched if member in patched else self._kept.read())
             rows = clustered_by_date(rows, model.dated_by) if model.dated_by else rows
+            content = (rows, model.description, model.descriptions, batch)
             if member in patched:
-                rows = self._outside_new_parts(member, table.read()).unionByName(rows)
-            table.replace(rows, model.description, model.descriptions, batch)
+                part = self._family.part(f"'{member.entities[0]}'", member.part_column)
+                parts = self._new_parts.where(F.col("entity").isin(*member.entities)).select(PART)
+                self._warehouse.table(LAYER, model.name, [part]).replace_keys(parts, *content)
+            else:
+                self._warehouse.table(LAYER, model.name).replace(*content)
 
         concurrently(self._warehouse.spark, write, rebuilt + patched)
 
@@ -149,16 +153,12 @@ class _Update:
 
     @cached_property
     def _new_parts(self) -> DataFrame:
-        return materialize(self._arrived.select(PART).distinct(), "part-names")
+        return materialize(self._arrived.select("entity", PART).distinct(), "part-names")
 
     def _in_new_parts(self, kept: DataFrame) -> DataFrame:
         # Where parts are days, this lets the scan skip all the older files.
         recent = kept.where(F.col(PART) >= self._new_parts.agg(F.min(PART)).scalar())
-        return lookup(recent, self._new_parts, PART, "left_semi")
-
-    def _outside_new_parts(self, member: Member, typed: DataFrame) -> DataFrame:
-        part = self._family.part(F.lit(member.entities[0]), F.col(member.part_column))
-        return lookup(typed.withColumn(PART, part), self._new_parts, PART, "left_anti").drop(PART)
+        return lookup(recent, self._new_parts.select(PART), PART, "left_semi")
 
 
 def _built(model: Model, landed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from tallyhouse.sources.patched import PatchedTable
 from tallyhouse.sources.tables import Batch
-from tests.helpers import frame, rows
+from tests.helpers import assert_same_rows, frame, rows
 
 STATE = "key string, value int"
 
@@ -22,3 +22,23 @@ def test_upserts_replace_by_key_and_no_read_shuffles_the_table(spark, tmp_path):
     assert dict(rows(table.read())) == expected
     table.upsert(frame([("z", 0)], STATE), Batch("another stream", 0))
     assert rows(table.read()) == [("z", 0)]
+
+
+def test_a_key_may_have_many_rows_or_lose_them_all_and_a_reader_need_not_know_it(spark, tmp_path):
+    table = PatchedTable(spark, str(tmp_path), ["lower(key)"], patch_bytes=400)
+    expected = [("a", 0), ("A", 0), ("b", 0), ("c", 0), ("", 0), (None, 0)]
+    table.replace(frame(expected, STATE))
+    for keys, new in [
+        (["a", None], [("a", 1), ("a", 1)]),
+        (["a", "b"], []),
+        ([None], [(None, 3)]),
+        (["b", ""], [("B", 4)]),
+        ([], []),
+    ]:
+        named = frame([(key,) for key in keys], "key string")
+        table.replace_keys(named, frame(new, STATE), "Letters.", {"value": "A number."})
+        expected = [row for row in expected if (row[0] and row[0].lower()) not in keys] + new
+        reader = PatchedTable(spark, str(tmp_path))
+        assert_same_rows(rows(reader.read()), expected)
+        assert reader.description == "Letters."
+        assert reader.read().schema["value"].metadata == {"comment": "A number."}

@@ -30,6 +30,10 @@ def differing_tables(warehouse):
     return list(filter(None, concurrently(warehouse.spark, differs, maintained(warehouse))))
 
 
+def versions(table):
+    return sorted(Path(table.path).glob("_version=*"))
+
+
 def changes(warehouse, *until):
     report = rows(update_with_report(warehouse, *until))
     return {name: tuple(counts) for name, *counts in report if any(counts)}
@@ -64,7 +68,31 @@ def test_an_update_opens_no_old_partition_and_misses_no_late_row(warehouse):
     assert dict(rows(deals.read(), "deal_id", "amount")) == amounts
 
     update_tables(warehouse)
-    assert (len(deals.expired()), len(leads.expired())) == (1, 0)
+    assert (len(versions(deals)), len(versions(leads))) == (2, 1)
+
+
+def test_an_update_neither_reads_nor_writes_the_rows_that_it_leaves_alone(warehouse):
+    def invoice(key, day, *amounts):
+        sale = {"DetailType": "SalesItemLineDetail", "SalesItemLineDetail": {}}
+        lines = [{"Id": number, "Amount": amount, **sale} for number, amount in enumerate(amounts)]
+        return landed("invoice", key, {"Line": lines}, day, day)
+
+    lines = warehouse.table("staging", "invoice_lines")
+    land(warehouse, "ledger", invoice("kept", 1, 1, 2), invoice("cut", 1, 3, 4), invoice("x", 1, 5))
+    update_tables(warehouse)
+    base = {file: file.read_bytes() for file in versions(lines)[0].glob("*.parquet")}
+    for file in base:
+        file.write_text("corrupted for the test, so that opening it fails")
+    land(warehouse, "ledger", invoice("cut", 2, 6), invoice("x", 2), invoice("new", 2, 7))
+    update_tables(warehouse)
+    land(warehouse, "ledger", invoice("new", 3, 8, 9))
+    update_tables(warehouse)
+    for file, content in base.items():
+        file.write_bytes(content)
+
+    expected = [("cut", 6), ("kept", 1), ("kept", 2), ("new", 8), ("new", 9)]
+    assert rows(lines.read(), "document_id", "amount") == expected
+    assert all(field.metadata["comment"] for field in lines.read().schema)
 
 
 def test_what_later_rows_remove_goes_and_what_they_restore_comes_back(warehouse):
@@ -102,17 +130,17 @@ def test_a_stopped_update_is_finished_and_applies_no_row_twice(warehouse, monkey
         marker = landed("timecard_days", card["work_date"], {}, None, day)
         land(warehouse, "timecards", landed("timecards", "card", card, None, day), marker)
 
-    def replace_or_die(table, *arguments, replace=Table.replace, **options):
+    def commit_or_die(table, *arguments, commit=Table._commit, **options):
         if table.name == before:
             raise Stopped
-        return replace(table, *arguments, **options)
+        return commit(table, *arguments, **options)
 
     hours = warehouse.table("staging", "timecard_hours")
     pull(1, 8)
     update_tables(warehouse)
     pull(2, 6)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "replace", replace_or_die)
+        patch.setattr(Table, "_commit", commit_or_die)
         update_tables(warehouse)
     assert rows(hours.read(), "hours") == [(8,)]
     pull(3, 4)
