@@ -4,6 +4,9 @@ Any page may fail its pull, even the last, and a landing table takes nothing bac
 an inbox until their pull has ended, which the first page of the source's next run shows. Then the
 batch jobs land it. They take a page that was saved twice as one and land no row twice, so replays
 and restarts change nothing.
+
+The inbox has a folder per run. A batch opens only the runs that it adds to or ends, so its cost
+doesn't grow with the pages that came before it.
 """
 
 from functools import partial
@@ -14,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.fields import integer, read_payload
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.text import translated
 from tallyhouse.ingest import budgets, changes, timecards
 from tallyhouse.ingest.landing import own_rows
 from tallyhouse.ingest.pulls import examined_pulls, run_log
@@ -22,6 +24,7 @@ from tallyhouse.operators.joins import tagged
 from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.results import JobResult
 from tallyhouse.session import concurrently
+from tallyhouse.sources import storage
 from tallyhouse.sources.schemas import RAW_TABLES
 from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
@@ -33,6 +36,7 @@ JOBS = {
     "ledger": changes.land_ledger,
     "timecards": timecards.land_timecards,
 }
+_PAGE = RAW_TABLES["api_pages"]
 _PULL = ["source_name", "entity", "_run_id"]
 _BUDGETS = ("ledger", budgets.BUDGETS)
 
@@ -51,17 +55,18 @@ def start(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> S
 
 
 def apply_batch(warehouse: Warehouse, pages: DataFrame, _: Batch) -> None:
-    warehouse.append(NAME, pages, "source_name")
-    inbox = _inbox(warehouse)
-    if newest := dict(inbox.groupBy("source_name").agg(F.max("run_id")).collect()):
-        has_ended = F.col("run_id") < translated("source_name", newest)
-        for result in _land(warehouse, inbox.where(has_ended)):
+    # In hex, any run id makes a folder name, and the folders sort as the ids do.
+    pages = pages.withColumn("run", F.concat(F.lit("x"), F.hex("run_id")))
+    warehouse.append(NAME, pages, "source_name", "run")
+    arrived = pages.groupBy("source_name").agg(F.collect_set("run")).collect()
+    if ended := [folder for each in arrived for folder in _ended_runs(warehouse, *each)]:
+        for result in _land(warehouse, _inbox(warehouse, ended)):
             result.or_warn()
 
 
 def land_waiting(warehouse: Warehouse) -> list[JobResult]:
     """Land each source's last run as well, once the input has ended and the stream has stopped."""
-    return _land(warehouse, _inbox(warehouse))
+    return _land(warehouse, warehouse.own(NAME, _PAGE).drop("run"))
 
 
 def pull_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -98,8 +103,16 @@ def pull_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _inbox(warehouse: Warehouse) -> DataFrame:
-    return warehouse.own(NAME, RAW_TABLES["api_pages"])
+def _ended_runs(warehouse: Warehouse, source: str, arrived: list[str]) -> list[str]:
+    """The folders of a batch's runs and of the one that waited before it, but for the newest."""
+    folders = storage.glob(f"{warehouse.path(NAME)}/source_name={source}/run=*")
+    others = [folder for folder in folders if folder.rpartition("=")[2] not in arrived]
+    return sorted(set(folders[:-1]) - set(others[:-1]))
+
+
+def _inbox(warehouse: Warehouse, folders: list[str]) -> DataFrame:
+    reader = warehouse.spark.read.schema(_PAGE).option("basePath", warehouse.path(NAME))
+    return reader.parquet(*folders).drop("run")
 
 
 def _land(warehouse: Warehouse, pages: DataFrame) -> list[JobResult]:

@@ -1,6 +1,7 @@
 """Pulls that are saved, streamed and landed bit by bit. The pages are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,6 +114,19 @@ def test_a_stream_lands_a_pull_only_once_it_has_ended(warehouse, monkeypatch):
     ]
 
 
+def test_a_batch_opens_no_run_that_ended_before_it_unless_it_adds_a_page(warehouse):
+    def arrive(*pages):
+        api_pages.apply_batch(warehouse, frame(pages, "api_pages"), None)
+        return [key for (key,) in rows(warehouse.raw("raw_crm"), "_source_id")]
+
+    assert arrive(deals(8, 1, 1), deals(9, 1, 2), deals(10, 1, 4)) == ["day 1", "day 2"]
+    oldest = min(Path(warehouse.path(api_pages.NAME)).glob("source_name=crm/run=*"))
+    for file in oldest.glob("*.parquet"):
+        file.write_text("corrupted for the test, so that opening it fails")
+    assert arrive(deals(9, 2, 3)) == ["day 1", "day 2", "day 3"]
+    assert arrive(deals(11, 1, 5)) == ["day 1", "day 2", "day 3", "day 4"]
+
+
 def test_a_detail_takes_the_time_of_its_listing_whatever_its_own(warehouse):
     own = {"null": None, "empty": "", "older": str(at(1)), "newer": str(at(8)), "alone": str(at(2))}
     listings = [(key, None if key == "alone" else str(at(5))) for key in own] + [("older", "soon")]
