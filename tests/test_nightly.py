@@ -1,12 +1,52 @@
-"""A night on a small warehouse whose pages are made up for the test."""
+"""Whole nights: on the shared tables, and on a warehouse whose pages are made up for the test."""
 
 from dataclasses import replace
 
+import duckdb
 import pytest
 
-from tallyhouse import nightly
+from tallyhouse import Warehouse, nightly
 from tallyhouse.cli import NEEDS_ATTENTION, main
-from tests.helpers import add_rows, at, landed, page, rows
+from tallyhouse.marts import MARTS
+from tallyhouse.plans.builds import NIGHT
+from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.staging import STAGING_MODELS, sql
+from tallyhouse.staging.updates import update_tables
+from tests.helpers import add_rows, assert_same_rows, at, landed, page, rows
+from tests.test_against_sql import STATEMENTS
+
+# The SQL for each table that has its own. Most are named as their entry points are.
+TABLE_SQL = {job.__name__.removeprefix("stg_"): query for job, query in STATEMENTS.items()} | {
+    "ledger_account": sql.LEDGER_ACCOUNTS,
+    "ledger_customer": sql.LEDGER_CUSTOMERS,
+    "ledger_vendor": sql.LEDGER_VENDORS,
+    "ledger_item": sql.LEDGER_ITEMS,
+    "budget_lines": sql.BUDGET_LINES,
+    "projects_v2_project_proposals": sql.PROJECT_PROPOSALS,
+    "po_lines": sql.ORDER_LINES,
+    "vendor_station_statement_lines": sql.STATION_STATEMENT,
+    "deferral_checks": sql.DEFERRAL_CHECKS,
+}
+
+
+def test_an_incremental_night_publishes_what_sql_makes_of_the_grown_tables(spark, data_root):
+    warehouse = Warehouse.over(spark, str(data_root / "sf0.001"))
+    update_tables(warehouse)
+    outcomes = nightly.run_nightly(warehouse, NIGHT, incremental=True).rows
+    counts = dict(rows(outcomes, "object_name", "row_count"))
+    stated = [model for model in (*STAGING_MODELS, *MARTS) if model.name in TABLE_SQL]
+    assert set(MARTS) < set(stated) and len(stated) == 41
+
+    with duckdb.connect() as database:
+        database.sql("SET TimeZone = 'UTC'")
+        for name in RAW_TABLES:
+            database.from_arrow(warehouse.raw(name).toArrow()).create(name)
+        for model in stated:
+            expected = database.sql(TABLE_SQL[model.name]).to_arrow_table()
+            table = warehouse.table("marts" if model in MARTS else "staging", model.name)
+            published = table.read().select(expected.column_names).toArrow()
+            assert counts[model.name] == len(expected), model.name
+            assert_same_rows(published.to_pylist(), expected.to_pylist())
 
 
 def test_a_failure_stops_no_other_job_and_the_next_night_makes_up_for_it(warehouse, monkeypatch):
