@@ -62,7 +62,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 class Node:
     """`path` is the same on every page for the element at this place of the layout.
 
-    A node `is_plain` if it is an unnamed list, table or figure, such as an article may hold.
+    A node `is_plain` if it is an unnamed list, table or figure, such as an article may hold. It
+    `has_loose_text` if some of its text stands in no paragraph, heading or list item.
     """
 
     tag: str
@@ -72,6 +73,7 @@ class Node:
     is_furniture: bool = False
     in_article: bool = False
     has_title: bool = False
+    has_loose_text: bool = False
     path: int = 0
     place: int = 0
     style: list[str] = field(default_factory=list)
@@ -156,8 +158,9 @@ class PageTree(HTMLParser):
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            node = self._open[-1][1]
+            tag, node, _ = self._open[-1]
             self.blocks.append((node, text))
+            node.has_loose_text |= tag not in PROSE and not self._is_in(*PROSE)
             node.chars += len(text)
             node.link_chars += min(self._link_chars, len(text))
         self._text, self._link_chars = [], 0
@@ -192,6 +195,7 @@ class PageTree(HTMLParser):
                 first.chars += node.chars
                 first.link_chars += node.link_chars
                 first.has_title |= node.has_title
+                first.has_loose_text |= node.has_loose_text
         self.nodes = list(merged.values())
         self.blocks = [(merged[node.path], text) for node, text in self.blocks]
 

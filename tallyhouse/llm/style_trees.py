@@ -34,7 +34,7 @@ ARTICLE_WEIGHT = 8
 ARTICLE_SHARE = 2 / 3
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
-_FLAGS = ("is_plain", "is_furniture", "in_article", "has_title")
+_FLAGS = ("is_plain", "is_furniture", "in_article", "has_title", "has_loose_text")
 _SHAPE = pa.struct(
     {"path": "int64", "label": "int64", "parent": "int32", **dict.fromkeys(_FLAGS, "bool")}
 )
@@ -156,8 +156,10 @@ def _infer_article(nodes: list[SimpleNamespace]) -> None:
 
     for at, node in enumerate(nodes):
         is_alike = (node.parent, node.label) == (nodes[first].parent, nodes[first].label)
-        # A thread of comments is a box of boxes, whereas a continuation has text of its own.
-        continues = is_alike and at > first and node.chars > 0
+        # A continuation has text of its own, set as the article's is. A thread of comments is a
+        # box of boxes, and a footer below paragraphs is a loose line.
+        is_set_alike = nodes[first].has_loose_text or not node.has_loose_text
+        continues = is_alike and is_set_alike and at > first and node.chars > 0
         node.in_article = at == first or continues or (at > 0 and nodes[node.parent].in_article)
 
 

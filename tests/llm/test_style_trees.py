@@ -98,8 +98,12 @@ def test_unnamed_comments_and_changing_adverts_go_without_a_declared_article(spa
     def continued(blocks: list[str]) -> str:
         return f"<section>{body(blocks[:-1])}</section><section><p>{blocks[-1]}</section>"
 
+    def continued_loosely(blocks: list[str]) -> str:
+        start = body(blocks[:1]) + "<br>".join(blocks[1:-1])
+        return f"<section>{start}</section><section>{blocks[-1]}</section>"
+
     articles = {n: [prose(n, 5), *(prose(n * 100 + at, 30) for at in range(5))] for n in range(9)}
-    sites = (in_one_box, title_apart, continued)
+    sites = (in_one_box, title_apart, continued, continued_loosely)
     pages = [(f"//{s.__name__}", around(n, s(each))) for s in sites for n, each in articles.items()]
     assert texts(spark, pages) == ["\n".join(each) for each in articles.values()] * len(sites)
 
@@ -127,15 +131,27 @@ def test_importances_equal_entropies_worked_out_page_by_page(spark):
         assert node.content == pytest.approx(min(novelty(own) / novelty(holders), 1), abs=1e-9)
 
 
-def test_the_shared_pages_give_exactly_their_articles(spark, data_dir):
-    def expected(markup: str | None) -> str:
-        inner = "".join(re.findall(r"(?s)<article>(.*)</article>", markup or ""))
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split(r"<[^>]*>", inner))
-        return "\n".join(filter(None, blocks))
+def declared(markup: str | None) -> str:
+    inner = "".join(re.findall(r"(?s)<article>(.*)</article>", markup or ""))
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split(r"<[^>]*>", inner))
+    return "\n".join(filter(None, blocks))
 
+
+def test_the_shared_pages_give_exactly_their_articles(spark, data_dir):
     pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
     found = {row.page_id: (row.text, row.n_chars) for row in main_texts(spark, data_dir).collect()}
-    assert found == {p["page_id"]: (text := expected(p["html"]), len(text)) for p in pages}
+    assert found == {p["page_id"]: (text := declared(p["html"]), len(text)) for p in pages}
+
+
+def test_the_tree_finds_the_same_articles_when_no_markup_names_anything(spark, data_dir):
+    def nameless(markup: str | None) -> str:
+        return re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", markup or "")
+
+    pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
+    bare = [(page["url"], nameless(page["html"])) for page in pages]
+    nodes = (node for _, markup in bare for node in PageTree(markup).nodes)
+    assert not any(node.is_furniture or node.in_article for node in nodes)
+    assert texts(spark, bare) == [declared(page["html"]) for page in pages]
 
 
 @pytest.mark.parametrize(
