@@ -43,13 +43,15 @@ class Member:
 class Family:
     """`part_field` is the payload field that names a row's part; without one, its id does.
 
-    By default every row is kept, because a later one can bring any of them back into force.
+    By default every row is kept, because a later one can bring any of them back into force. A
+    family that `keeps_one_row` of each part picks it by time, and by payload only in a tie.
     """
 
     name: str
     members: tuple[Member, ...]
     kept: Step = lambda rows: rows
     part_field: str | None = None
+    keeps_one_row: bool = False
 
     @property
     def entities(self) -> list[str]:
@@ -89,7 +91,7 @@ def _records(source: str) -> Family:
         order = [F.when(F.col("entity").isin(timed), F.col("_modified_at")), *BY_LOAD]
         return latest_version(rows, order, within=["entity"])
 
-    family = Family("records", tuple(members()), current)
+    family = Family("records", tuple(members()), current, keeps_one_row=True)
     return family
 
 

@@ -2,7 +2,8 @@
 
 An update takes a source's new rows, adds them to what their family keeps, and runs the models on
 just the parts that they touch. Those go into the table's patch, so its other rows are neither read
-nor written, and a table whose entities have nothing new isn't written at all.
+nor written, and a table whose entities have nothing new isn't written at all. Of a record's
+earlier version only the times are read, and a new one that loses to it isn't parsed.
 
 Each table is changed in one step that also records the update's number. So readers never see half
 an update, and after a stop only the tables that lack it are brought up to date.
@@ -12,7 +13,7 @@ import zlib
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.arrivals import FOR_EVER, Arrivals, Delivery
@@ -131,7 +132,7 @@ class _Update:
                 rebuilt += [member] * adopt
             elif last.number < batch.number and not entities.isdisjoint(member.entities):
                 (patched if member.part_column else rebuilt).append(member)
-        touched = materialize(self._kept.read(self._in_new_parts), "parts") if patched else None
+        touched = materialize(self._kept.read(self._to_build), "parts") if patched else None
 
         def write(member: Member) -> None:
             model = member.model
@@ -153,12 +154,26 @@ class _Update:
 
     @cached_property
     def _new_parts(self) -> DataFrame:
-        return materialize(self._arrived.select("entity", PART).distinct(), "part-names")
-
-    def _in_new_parts(self, kept: DataFrame) -> DataFrame:
-        # Where parts are days, this lets the scan skip all the older files.
-        recent = kept.where(F.col(PART) >= self._new_parts.agg(F.min(PART)).scalar())
-        return lookup(recent, self._new_parts.select(PART), PART, "left_semi")
+        """The parts whose typed rows the delivery may have changed."""
+        parts = materialize(self._arrived.select("entity", PART).distinct(), "part-names")
+        if not self._family.keeps_one_row:
+            return parts
+        times = self._kept.read(lambda kept: _within(kept, parts).withColumn("payload", F.lit("")))
+        return materialize(times.where(self._is_recent).select("entity", PART), "part-names")
+
+    @property
+    def _is_recent(self) -> Column:
+        return F.col("_loaded_at") >= self._delivery.rows.agg(F.min("_loaded_at")).scalar()
+
+    def _to_build(self, kept: DataFrame) -> DataFrame:
+        rows = kept.where(self._is_recent) if self._family.keeps_one_row else kept
+        return _within(rows, self._new_parts)
+
+
+def _within(kept: DataFrame, parts: DataFrame) -> DataFrame:
+    # Where parts are days, this lets the scan skip all the older files.
+    later = kept.where(F.col(PART) >= parts.agg(F.min(PART)).scalar())
+    return lookup(later, parts.select(PART), PART, "left_semi")
 
 
 def _built(model: Model, landed: DataFrame) -> DataFrame:

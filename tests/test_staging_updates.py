@@ -95,6 +95,19 @@ def test_an_update_neither_reads_nor_writes_the_rows_that_it_leaves_alone(wareho
     assert all(field.metadata["comment"] for field in lines.read().schema)
 
 
+def test_an_outdated_version_patches_nothing_and_a_tie_still_goes_by_payload(warehouse):
+    def deal(key, amount, modified, loaded):
+        return landed("deals", key, {"Amount": amount}, modified, loaded)
+
+    land(warehouse, "crm", deal("old", 1, 5, 5), deal("holds", 2, 6, 6), deal("yields", 2, 6, 6))
+    update_tables(warehouse)
+    land(warehouse, "crm", deal("old", 9, 4, 7), deal("holds", 1, 6, 6), deal("yields", 3, 6, 6))
+    update_tables(warehouse)
+    deals = warehouse.table("staging", "crm_deals")
+    assert rows(deals.read(), "deal_id", "amount") == [("holds", 2), ("old", 1), ("yields", 3)]
+    assert ("old",) not in rows(warehouse.spark.read.parquet(str(versions(deals)[-1])), "deal_id")
+
+
 def test_what_later_rows_remove_goes_and_what_they_restore_comes_back(warehouse):
     def customer(key, day, **fields):
         return landed("customers", key, fields, 1, day)
