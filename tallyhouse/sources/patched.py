@@ -90,7 +90,8 @@ class PatchedTable(Table):
         schema = StructType.fromJson(facts["schema"])
         base = self.spark.read.schema(schema).parquet(live[0])
         patch = self._read_patch(live[1], schema)
-        others = _without(base, _as_key(facts["key"]), patch.select(_REPLACED).dropna())
+        keys = patch.select(_REPLACED).where(F.isnotnull(_REPLACED))
+        others = _without(base, _as_key(facts["key"]), keys)
         return patch.where(F.isnull(_REPLACED)).drop(_REPLACED).unionByName(others)
 
     def _read_patch(self, folder: str, schema: StructType) -> DataFrame:

@@ -5,8 +5,8 @@ an inbox until their pull has ended, which the first page of the source's next r
 batch jobs land it. They take a page that was saved twice as one and land no row twice, so replays
 and restarts change nothing.
 
-The inbox has a folder per run. A batch opens only the runs that it adds to or ends, so its cost
-doesn't grow with the pages that came before it.
+The inbox has a folder per run. A batch opens only its own runs and the one before them, so its
+cost doesn't grow with the pages that came earlier.
 """
 
 from functools import partial
