@@ -13,6 +13,9 @@ from tallyhouse.sources.descriptions import described
 from tallyhouse.sources.tables import Batch, Table
 
 PATCH_BYTES = 64 * 1024**2
+# A few keys may have many rows. So a patch is also full once its files pass both of these.
+SMALL_FILE_BYTES = 64 * 1024**2
+SHARE_OF_BASE = 1 / 8
 # What a key takes in a hash table, besides its text.
 _KEY_BYTES = 64
 # Besides its rows, a patch has one for each key that it replaces, with only this column filled.
@@ -69,7 +72,7 @@ class PatchedTable(Table):
         size = keys.select(F.sum(key_bytes)).first()[0] or 0
         total = size + self._facts().get("patch_bytes", 0)
         own_key = _as_key(self.key)
-        if total > self.patch_bytes:
+        if total > self.patch_bytes or self._has_bulky_patch():
             others = _without(self.read(), own_key, keys, is_small=size <= self.patch_bytes)
             self.replace(rows.unionByName(others), description, columns, batch)
             return
@@ -94,6 +97,10 @@ class PatchedTable(Table):
         others = _without(base, _as_key(facts["key"]), keys)
         return patch.where(F.isnull(_REPLACED)).drop(_REPLACED).unionByName(others)
 
+    def _has_bulky_patch(self) -> bool:
+        base, *patch = map(storage.size, self._live())
+        return sum(patch) > max(SMALL_FILE_BYTES, SHARE_OF_BASE * base)
+
     def _read_patch(self, folder: str, schema: StructType) -> DataFrame:
         with_keys = StructType(list(schema)).add(_REPLACED, ArrayType(StringType()))
         return self.spark.read.schema(with_keys).parquet(folder)

@@ -32,6 +32,12 @@ def is_file(location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def size(location: str) -> int:
+    """The bytes in all files at or under a location."""
+    file_system, path = _resolve(location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(location: str) -> str:
     """The location as Spark reports it, absolute and with its scheme."""
     file_system, path = _resolve(location)

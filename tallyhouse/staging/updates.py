@@ -1,9 +1,9 @@
 """Keeping the staging tables current from newly landed rows, with the results of a full rebuild.
 
 An update takes a source's new rows, adds them to what their family keeps, and runs the models on
-just the parts that they touch. Those go into the table's patch, so its other rows are neither read
-nor written, and a table whose entities have nothing new isn't written at all. Of a record's
-earlier version only the times are read, and a new one that loses to it isn't parsed.
+just the parts that they touch. Only the table's patch is rewritten for those, until it is full, and
+a table whose entities have nothing new isn't written at all. Of a record's earlier version only the
+times are read, and a new one that loses to it isn't parsed.
 
 Each table is changed in one step that also records the update's number. So readers never see half
 an update, and after a stop only the tables that lack it are brought up to date.

@@ -42,3 +42,14 @@ def test_a_key_may_have_many_rows_or_lose_them_all_and_a_reader_need_not_know_it
         assert_same_rows(rows(reader.read()), expected)
         assert reader.description == "Letters."
         assert reader.read().schema["value"].metadata == {"comment": "A number."}
+
+
+def test_a_patch_with_few_keys_but_many_rows_is_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.patched.SMALL_FILE_BYTES", 10_000)
+    table = PatchedTable(spark, str(tmp_path), ["key"])
+    table.replace(frame([("a", 0)], STATE))
+    for key, count, expired in [("b", 20_000, 0), ("c", 1, 2), ("d", 1, 2)]:
+        new = frame([(key, number) for number in range(count)], STATE)
+        table.replace_keys(frame([(key,)], "key string"), new)
+        assert len(table.expired()) == expired
+    assert table.read().count() == 20_003
