@@ -6,15 +6,16 @@ expected revenue and dates would give the answer away.
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.sales import real_deals
 from tallyhouse.models import model
+from tallyhouse.session import scratch_path
 from tallyhouse.settings import Settings
 from tallyhouse.staging import crm
 
@@ -88,7 +89,8 @@ def win_probabilities(deals: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     hashed = hasher.transform(deals).withColumn("label", F.col("is_won").cast("double"))
     learner = LogisticRegression(regParam=PRIOR_DEALS / closed, tol=1e-5)
-    scored = learner.fit(hashed.where(is_training)).transform(hashed)
+    fitted = _without_summary(deals.sparkSession, learner.fit(hashed.where(is_training)))
+    scored = fitted.transform(hashed)
     return scored.select(*result, vector_to_array("probability")[1].alias("win_probability"))
 
 
@@ -99,3 +101,16 @@ def held_out_quality(scored: DataFrame) -> Quality:
     has_both_outcomes = deals > 0 and 0 < win_rate < 1
     ranking = BinaryClassificationEvaluator(rawPredictionCol="win_probability")
     return Quality(deals, win_rate, mean, ranking.evaluate(test) if has_both_outcomes else None)
+
+
+def _without_summary(
+    spark: SparkSession, fitted: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model saved and read back, which leaves its training summary behind.
+
+    Scoring sends the model to every task. The summary holds the session, and Spark can't serialize
+    a session in which anything has been observed.
+    """
+    path = scratch_path(spark, "win-model")
+    fitted.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)

@@ -2,10 +2,13 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tallyhouse import Tables
 from tallyhouse.dashboard.win_model import deal_win_model, held_out_quality
 from tallyhouse.functions.dates import saturday_of
 from tallyhouse.plans import dashboard, staging
+from tallyhouse.session import materialize_observed
 from tests.helpers import add_rows, landed, rows
 
 
@@ -75,3 +78,22 @@ def test_without_both_outcomes_to_learn_from_every_deal_gets_the_base_rate(wareh
     scored = Tables(warehouse).build(deal_win_model)
     assert rows(scored) == [("1", "test", True, 0.5), ("2", "open", None, 0.5)]
     assert held_out_quality(scored).area_under_roc is None
+
+
+def add_deals_after_observing(warehouse):
+    """Deals won and lost by their source, in a session that has observed a write as ingests do."""
+    materialize_observed(warehouse.spark.range(1), "observed", last=F.max("id"))
+    deals = [
+        deal(f"{source}{year}-{n}", year, stage, Lead_Source=source)
+        for source, stage in {"Referral": "Closed Won", "Flyer": "Closed Lost"}.items()
+        for year in (2025, 2026)
+        for n in range(5)
+    ]
+    add_rows(warehouse, raw_crm=deals)
+
+
+def test_the_win_model_scores_in_a_session_that_has_observed_a_write(warehouse):
+    add_deals_after_observing(warehouse)
+    scores = rows(Tables(warehouse).build(deal_win_model), "is_won", "win_probability")
+    assert len(scores) == 20
+    assert all(is_won == (chance > 0.5) for is_won, chance in scores)
