@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tallyhouse import Tables
-from tallyhouse.dashboard.win_model import deal_win_model, held_out_quality
+from tallyhouse.dashboard.win_model import deal_win_model, deal_win_model_quality, held_out_quality
 from tallyhouse.functions.dates import saturday_of
 from tallyhouse.plans import dashboard, staging
 from tallyhouse.session import materialize_observed
@@ -97,3 +97,10 @@ def test_the_win_model_scores_in_a_session_that_has_observed_a_write(warehouse):
     scores = rows(Tables(warehouse).build(deal_win_model), "is_won", "win_probability")
     assert len(scores) == 20
     assert all(is_won == (chance > 0.5) for is_won, chance in scores)
+
+
+def test_the_win_models_quality_is_published_in_a_session_that_has_observed_a_write(warehouse):
+    add_deals_after_observing(warehouse)
+    [quality] = Tables(warehouse).publish(deal_win_model_quality, "reports").collect()
+    assert (quality.deals, quality.win_rate, quality.area_under_roc) == (10, 0.5, 1.0)
+    assert abs(quality.mean_probability - 0.5) < 1e-3
