@@ -23,6 +23,8 @@ from tallyhouse.session import materialize
 MAX_LABELS = 500_000
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 128 * 1024**2
+# What one task sends of the sample. Spark's driver holds a task's result several times over.
+PIECE_BYTES = 256 * 1024
 COST = 1.0
 MIN_SCORE = 0.3
 
@@ -63,12 +65,8 @@ def fit_quality(
     features = map_values(ngram_features, F.col("text"), "binary").alias("features")
     examples = materialize(labelled.select(_lot("doc_id", "text"), "label", features), "examples")
 
-    sizes = _least_lots(examples.select("lot", F.length("features")), max_examples).collect()
-    fitting = np.count_nonzero(np.cumsum([size for _, size in sizes]) <= max_example_bytes)
-    last_lot = sizes[fitting - 1].lot if fitting else -1
-    sample = examples.where(F.col("lot") <= last_lot).orderBy("lot").limit(int(fitting)).toArrow()
-    rows = [row for chunk in sample["features"].chunks for row in feature_rows(chunk)]
-    return fit_classifier(_feature_counts(examples), rows, sample["label"].to_numpy(), cost)
+    sample = _sample(examples, max_examples, max_example_bytes)
+    return fit_classifier(_feature_counts(examples), *sample, cost)
 
 
 def quality_score(text: Column, classifier: Classifier) -> Column:
@@ -97,6 +95,25 @@ def _least_lots(rows: DataFrame, most: int) -> DataFrame:
     return likely.orderBy("lot").limit(most)
 
 
+def _sample(examples: DataFrame, most: int, most_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features and labels of the examples with the least lots, in that order.
+
+    They are fetched in small pieces and put in order here; a sort with a limit would send them all
+    as the result of one task. Copies share a lot, so one of the last is enough however many it has.
+    """
+    sizes = _least_lots(examples.select("lot", F.length("features")), most).collect()
+    fitting = sizes[: np.count_nonzero(np.cumsum([size for _, size in sizes]) <= most_bytes)]
+    last_lot = fitting[-1].lot if fitting else -1
+    last = examples.where(F.col("lot") == last_lot).limit(1)
+    pieces = sum(size for _, size in fitting) // PIECE_BYTES + 1
+    fetched = examples.where(F.col("lot") < last_lot).union(last).repartition(pieces).toArrow()
+
+    place_of = {lot: at for at, lot in enumerate(fetched["lot"].to_pylist())}
+    places = [place_of[lot] for lot, _ in fitting]
+    rows = [row for chunk in fetched["features"].chunks for row in feature_rows(chunk)]
+    return [rows[at] for at in places], fetched["label"].to_numpy()[places]
+
+
 def _feature_counts(examples: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, FEATURES), np.int64)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import Relay, materialize
 
+# So few edges are contracted without a shuffle, whose tasks would nearly all be idle.
+FEW_EDGES = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for each node that an edge (`a`, `b`) links to another.
@@ -27,8 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges, remaining = [], Relay("edges")
     for number in count(1):
         edges = remaining.advance(_simple(edges))
-        if merges and edges.isEmpty():
+        left = edges.count()
+        if merges and not left:
             break
+        if left <= FEW_EDGES:
+            edges = edges.coalesce(1)
         merges.append(materialize(_representatives(edges, seed=number // 2), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 

@@ -150,3 +150,29 @@ def test_the_sample_for_the_hyperplane_is_bounded_in_bytes(spark, monkeypatch):
     labels = spark.createDataFrame([(at, at % 2) for at in range(60)], LABELS)
     sample = fit_quality(docs, labels, max_example_bytes=5000)
     assert 4000 < sum(row.nbytes for row in sample) <= 5000
+
+
+def test_the_sample_for_the_hyperplane_is_fetched_in_small_pieces(spark, monkeypatch):
+    docs = documents(spark, [(at, prose(at, 1500)) for at in range(240)])
+    labels = spark.createDataFrame([(at, at % 2) for at in range(240)], LABELS)
+    to_arrow, pieces = type(docs).toArrow, []
+
+    def watched(frame):
+        table = to_arrow(frame)
+        if "features" in table.column_names:
+            pieces.extend(batch.nbytes for batch in table.to_batches())
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", watched)
+    monkeypatch.setattr(quality, "fit_classifier", lambda counts, rows, *_: rows)
+    assert len(fit_quality(docs, labels)) == 240
+    assert sum(pieces) > 1024**2 and max(pieces) < 512 * 1024
+
+
+def test_copies_count_as_examples_up_to_the_bound_on_the_sample(spark):
+    feature = [np.array([at], nbsvm.FEATURE).tobytes() for at in range(3)]
+    rows = [(0.002, 0, feature[1])] * 50 + [(0.001, 1, feature[0])] * 2 + [(0.003, 1, feature[2])]
+    examples = spark.createDataFrame(rows, "lot double, label int, features binary")
+    sample, labels = quality._sample(examples, 5, 1000)
+    assert [row.tolist() for row in sample] == [[0], [0], [1], [1], [1]]
+    assert labels.tolist() == [1, 1, 0, 0, 0]

@@ -4,10 +4,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import versions
+from tallyhouse.operators import components, versions
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import events_since, lookup, unique_key_index
 from tallyhouse.operators.periods import MONTH, fill_gaps
+from tallyhouse.session import materialize
 from tests.helpers import assert_same_rows, frame, landed, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -193,3 +194,19 @@ def test_components_of_a_long_chain_a_hub_and_random_edges():
 
 def test_no_edges_give_no_components():
     assert connected_components(frame([], "a int, b int")).isEmpty()
+
+
+def test_only_few_edges_are_contracted_without_a_shuffle_and_to_the_same_result(monkeypatch):
+    edges, shuffled = frame([(1, 2), (2, 3), (3, 4), (8, 9)], "a int, b int"), []
+
+    def watched(merges, label):
+        shuffled.append("Exchange" in merges._jdf.queryExecution().executedPlan().toString())
+        return materialize(merges, label)
+
+    monkeypatch.setattr(components, "materialize", watched)
+    found = rows(connected_components(edges))
+    assert shuffled and not any(shuffled)
+    shuffled.clear()
+    monkeypatch.setattr(components, "FEW_EDGES", 3)
+    assert rows(connected_components(edges)) == found
+    assert shuffled[0] and not shuffled[-1]
