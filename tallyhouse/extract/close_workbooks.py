@@ -95,6 +95,7 @@ def month_tab_rows(sheet_rows: DataFrame) -> DataFrame:
             {
                 "is_header": is_header,
                 "header": tab.carry("labels", is_header),
+                "names": tab.carry(numbered_repeats(F.col("labels")), is_header),
                 "section": tab.carry(section, (F.size("cells") <= 2) & is_title & ~is_value),
             }
         )
@@ -135,7 +136,7 @@ def deferral_lines(tab_rows: DataFrame) -> DataFrame:
     others = F.transform(
         "cells", lambda cell, index: F.when(~holds(F.array_contains("read", index + 1)), cell)
     )
-    notes = named_cells(numbered_repeats(F.col("header")), others)
+    notes = named_cells("names", others)
     original_month = cell_under("header", "original month")
     return (
         tab_rows.where("is_line")

@@ -14,10 +14,27 @@ from tallyhouse.staging import crm
 _DEAL = crm.deals.describe("deal_id", "created_date", "outcome", "amount", "is_service_call")
 
 
+@model(crm.leads, crm.contacts, crm.accounts, reused=True)
+def phone_records(
+    leads: DataFrame, contacts: DataFrame, accounts: DataFrame, settings: Settings
+) -> DataFrame:
+    """One row per CRM record and hashed phone number of it."""
+
+    def numbered(records: DataFrame, id_column: str, phones: list[str], *links: str) -> DataFrame:
+        keys = F.array(*(hashed_phone(phone, settings.phone_salt) for phone in phones))
+        key = F.explode(F.array_distinct(F.array_compact(keys))).alias("phone_key")
+        return records.select(key, F.col(id_column).alias("record_id"), "created_date", *links)
+
+    return tagged(
+        "record_type",
+        lead=numbered(leads, "lead_id", ["phone"]),
+        contact=numbered(contacts, "contact_id", ["phone", "mobile"], "contact_id", "account_id"),
+        account=numbered(accounts, "account_id", ["phone"], "account_id"),
+    )
+
+
 @model(
-    crm.leads,
-    crm.contacts,
-    crm.accounts,
+    phone_records,
     crm.deals,
     columns={
         "phone_key": "Salted SHA-256 of the ten digits. Hash a caller's number alike to join.",
@@ -33,22 +50,8 @@ _DEAL = crm.deals.describe("deal_id", "created_date", "outcome", "amount", "is_s
         "created_date": "The day the record was created.",
     },
 )
-def kpi_crm_phone_index(
-    leads: DataFrame, contacts: DataFrame, accounts: DataFrame, deals: DataFrame, settings: Settings
-) -> DataFrame:
+def kpi_crm_phone_index(records: DataFrame, deals: DataFrame) -> DataFrame:
     """One row per hashed phone number and CRM record, with its deals. No plain number is kept."""
-
-    def numbered(records: DataFrame, id_column: str, phones: list[str], *links: str) -> DataFrame:
-        keys = F.array(*(hashed_phone(phone, settings.phone_salt) for phone in phones))
-        key = F.explode(F.array_distinct(F.array_compact(keys))).alias("phone_key")
-        return records.select(key, F.col(id_column).alias("record_id"), "created_date", *links)
-
-    records = tagged(
-        "record_type",
-        lead=numbered(leads, "lead_id", ["phone"]),
-        contact=numbered(contacts, "contact_id", ["phone", "mobile"], "contact_id", "account_id"),
-        account=numbered(accounts, "account_id", ["phone"], "account_id"),
-    )
     sharing = records.groupBy("phone_key").agg(F.count("*").alias("records_sharing_phone"))
     indexed, records = records, lookup(records, sharing, "phone_key")
 

@@ -47,8 +47,8 @@ def customers(landed: DataFrame) -> DataFrame:
     Only detail fetches carry an address, so among equally recent versions one with an address
     wins over a list row that landed later.
     """
-    versions = rankable(entity_rows(landed, "customers"))
-    return read_payload(latest_listed(versions, BEST_VERSION), _CUSTOMER)
+    versions = entity_rows(landed, "customers")
+    return read_payload(latest_listed(versions, BEST_VERSION, rankable), _CUSTOMER)
 
 
 def rankable(versions: DataFrame) -> DataFrame:

@@ -257,6 +257,7 @@ _printed_lines = record_model(
         **_printed_lines.columns,
         "is_latest_statement": "Whether it is on the most recent statement.",
     },
+    shares=(_printed_lines,),
 )
 def station_statement_lines(lines: DataFrame) -> DataFrame:
     """One row per line of the station's monthly statements.
